@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazecast.functions.text import ColumnOrName, as_column, trimmed
+from hazecast.functions.text import WHITE_SPACE, ColumnOrName, as_column
 
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _SATURDAY = 5
@@ -12,7 +12,7 @@ _SATURDAY = 5
 def iso_date(text: ColumnOrName) -> Column:
     """The real date that trimmed text of exactly the form ``YYYY-MM-DD`` names, else null."""
     text = as_column(text)
-    bare = trimmed(text)
+    bare = F.btrim(text, F.lit(WHITE_SPACE))
     return F.when(text.rlike(_ISO_DATE), text).when(bare.rlike(_ISO_DATE), bare).try_cast("date")
 
 

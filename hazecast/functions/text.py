@@ -32,7 +32,10 @@ def exact_column(name: str) -> Column:
 
 def trimmed(text: ColumnOrName) -> Column:
     """The text without leading and trailing Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = as_column(text)
+    # Trimming a set of characters is slow, and needless if both ends are visible ASCII.
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def null_if_empty(text: ColumnOrName) -> Column:
@@ -62,6 +65,6 @@ def whole_number(text: ColumnOrName) -> Column:
 
 
 def _any_number(text: Column) -> Column:
-    bare = trimmed(text)
+    bare = F.btrim(text, F.lit(WHITE_SPACE))
     value = bare.try_cast("double")
     return F.when(bare.rlike(_NUMBER) & (F.abs(value) < float("inf")), value)

@@ -18,6 +18,7 @@ from hazecast.session import concurrently
 from hazecast.storage.scratch import checkpointed, staged
 
 SPLITS = ("train", "test")
+MAX_NAMED_COLUMNS = 2000
 
 
 def rows_of(dataset: DataFrame, split: str) -> DataFrame:
@@ -112,7 +113,20 @@ class FeatureEncoder:
             encoded = one_hot.transform(encoded).drop("_category")
             parts.append(f"_{predictor}")
         assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(encoded)
-        return assembled.select(*rows.columns, "features").withMetadata("features", {"ml_attr": {"num_attrs": self.n_features}})
+        # The length alone is declared; a description of every slot would burden each later plan.
+        length_only = {"ml_attr": {"num_attrs": self.n_features}}
+        return assembled.select(*rows.columns, F.col("features").alias("features", metadata=length_only))
+
+    def named_features(self) -> dict[str, Column]:
+        """Every feature as a column of its own, for tools that cannot read vectors.
+
+        Fails beyond ``MAX_NAMED_COLUMNS`` features, where only ``with_vectors`` is practical.
+        """
+        if self.n_features > MAX_NAMED_COLUMNS:
+            raise ValueError(f"{self.n_features} features are too many for a column each; use vectors")
+        indicators = self.indicators.orderBy("predictor", "level_no").collect()
+        flags = {row.feature: F.col(row.predictor).eqNullSafe(row.level).cast("int") for row in indicators}
+        return {**self.numeric_features(), **flags}
 
     def feature_slots(self) -> DataFrame:
         """The ``feature`` name of every ``slot`` of the vectors."""

@@ -51,9 +51,17 @@ LINEUP = (LOGISTIC, TREE, FOREST, BALANCED_LOGISTIC, BALANCED_TREE, BALANCED_FOR
 
 
 def fit_all(training: TrainingSet, candidates: Sequence[Candidate]) -> dict[Candidate, RiskModel]:
-    """Fit each candidate once, side by side, since a single fit leaves cores idle between steps."""
-    fits = (partial(candidate.fit, training, candidate.balanced) for candidate in candidates)
-    return dict(zip(candidates, concurrently(training.vectors.sparkSession, *fits), strict=True))
+    """Fit each candidate once.
+
+    The weightings of one family run side by side, since a single fit leaves cores idle between its
+    steps. Families take turns, or a regression's many short jobs would queue behind a forest's.
+    """
+    models = {}
+    for family in dict.fromkeys(candidate.family for candidate in candidates):
+        twins = [candidate for candidate in candidates if candidate.family == family]
+        fits = (partial(twin.fit, training, twin.balanced) for twin in twins)
+        models.update(zip(twins, concurrently(training.vectors.sparkSession, *fits), strict=True))
+    return models
 
 
 def score_all(rows: DataFrame, encoder: FeatureEncoder, models: Mapping[Candidate, RiskModel]) -> DataFrame:

@@ -1,6 +1,5 @@
 """Logistic regression: fitted by MLlib, then scored, explained and saved as plain tables."""
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -16,11 +15,9 @@ from hazecast.models.training import TrainingSet
 from hazecast.storage.scratch import staged
 
 MAX_ITERATIONS = 2000
-TOLERANCE = 1e-9
+TOLERANCE = 1e-8
 
 _INTERCEPT = "(intercept)"
-# An iteration is a Spark job with little work per row, so it pays to have few, well-filled tasks.
-_ROWS_PER_TASK = 50_000
 # The three-day mean is the mean of the first three lags: this combination is zero in every row.
 _ZERO_COMBINATION = {"lag1_aqhi": 1, "lag2_aqhi": 1, "lag3_aqhi": 1, "rolling3_mean_aqhi": -3}
 
@@ -45,7 +42,7 @@ class LogisticModel:
             maxIter=MAX_ITERATIONS,
             tol=TOLERANCE,
         )
-        fitted = estimator.fit(training.weighted(balanced).coalesce(math.ceil(training.n_rows / _ROWS_PER_TASK)))
+        fitted = estimator.fit(training.for_regression(balanced))
         coefficients = _with_least_penalty(fitted.coefficients.toArray())
 
         encoder = training.encoder

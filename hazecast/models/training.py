@@ -11,9 +11,10 @@ from hazecast.domain import CATEGORICAL_PREDICTORS, DAY_KEY, LABEL
 from hazecast.models.encoding import FeatureEncoder, rows_of
 from hazecast.storage.scratch import checkpointed
 
-# MLlib's trees cache four bytes per row and feature, zeros included: 128 MB per partition.
-_CELLS_PER_PARTITION = 32_000_000
 _MIN_PARTITIONS = 8
+_ROWS_PER_PARTITION = 50_000
+# MLlib's trees cache four bytes per row and feature, zeros included: 128 MB per partition.
+_TREE_CELLS_PER_PARTITION = 32_000_000
 
 
 def class_sizes(rows: DataFrame) -> dict[int, int]:
@@ -48,15 +49,32 @@ class TrainingSet:
         if len(sizes) < 2:
             return None
         encoder = FeatureEncoder.fit(dataset, categorical)
-        width = max(math.ceil(sum(sizes.values()) * encoder.n_features / _CELLS_PER_PARTITION), _MIN_PARTITIONS)
-        laid_out = encoder.with_vectors(train).repartition(width, *DAY_KEY).sortWithinPartitions(*DAY_KEY, "district")
-        return cls(encoder, checkpointed(laid_out.select("features", LABEL)), sizes)
+        place = F.xxhash64(*DAY_KEY, "district").alias("place")
+        vectors = encoder.with_vectors(train).select(place, "features", LABEL)
+        return cls(encoder, checkpointed(_laid_out(vectors, _partitions_for(sum(sizes.values())))), sizes)
 
     @property
     def n_rows(self) -> int:
         """The number of training rows, which is also the sum of their weights."""
         return sum(self.sizes.values())
 
-    def weighted(self, balanced: bool) -> DataFrame:
-        """The vectors with a ``weight`` that is 1, or that balances the classes."""
+    def for_regression(self, balanced: bool) -> DataFrame:
+        """The weighted vectors in well-filled partitions, since each iteration does little per row."""
+        return self._weighted(balanced).coalesce(math.ceil(self.n_rows / _ROWS_PER_PARTITION))
+
+    def for_trees(self, balanced: bool) -> DataFrame:
+        """The weighted vectors in partitions that still fit in memory once they are binned densely."""
+        needed = math.ceil(self.n_rows * self.encoder.n_features / _TREE_CELLS_PER_PARTITION)
+        rows = self._weighted(balanced)
+        return _laid_out(rows, needed) if needed > _partitions_for(self.n_rows) else rows
+
+    def _weighted(self, balanced: bool) -> DataFrame:
         return self.vectors.withColumn("weight", balanced_weight(self.sizes) if balanced else F.lit(1.0))
+
+
+def _partitions_for(n_rows: int) -> int:
+    return max(math.ceil(n_rows / _ROWS_PER_PARTITION), _MIN_PARTITIONS)
+
+
+def _laid_out(vectors: DataFrame, n_partitions: int) -> DataFrame:
+    return vectors.repartition(n_partitions, "place").sortWithinPartitions("place")

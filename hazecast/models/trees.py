@@ -37,7 +37,7 @@ class TreeModel:
     def fit_tree(cls, training: TrainingSet, balanced: bool) -> "TreeModel":
         """Fit one shallow tree."""
         estimator = DecisionTreeRegressor(labelCol=LABEL, weightCol="weight", maxDepth=TREE_DEPTH, seed=SEED)
-        return cls(training.encoder, estimator.fit(training.weighted(balanced)))
+        return cls(training.encoder, estimator.fit(training.for_trees(balanced)))
 
     @classmethod
     def fit_forest(cls, training: TrainingSet, balanced: bool) -> "TreeModel":
@@ -51,7 +51,7 @@ class TreeModel:
             seed=SEED,
             cacheNodeIds=True,
         )
-        return cls(training.encoder, estimator.fit(training.weighted(balanced)))
+        return cls(training.encoder, estimator.fit(training.for_trees(balanced)))
 
     def score(self, rows: DataFrame, name: str = "prob") -> DataFrame:
         """Add the chance of high risk. Rows that already have their ``features`` are not re-encoded."""

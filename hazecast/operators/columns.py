@@ -1,9 +1,9 @@
 """Checking, tidying and aligning the columns of tables."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,16 @@ def trim_columns(df: DataFrame, *names: str) -> DataFrame:
     return df.withColumns({name: trimmed(name) for name in names})
 
 
+def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly expressions whose results are then filtered on.
+
+    Spark moves a filter below a projection by copying the expressions into it, so they run twice.
+    It cannot do that through a generator, here one that yields exactly one row.
+    """
+    one_row = F.array(F.struct(*(value.alias(name) for name, value in columns.items())))
+    return df.select(*(name for name in df.columns if name not in columns), F.inline(one_row))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name, keeping repeated rows."""
     return reduce(DataFrame.unionByName, tables)

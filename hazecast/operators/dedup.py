@@ -1,44 +1,33 @@
-"""Choosing one row per key."""
+"""Choosing one row per key.
 
-from collections.abc import Callable, Sequence
+Every operator here first chooses within each task, so a hot key sends one row per task through the
+shuffle. Null keys count as equal.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.text import ColumnOrName
 
 
-def keep_first(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], also: Sequence[Column] = ()
-) -> DataFrame:
-    """The whole row with the lowest ``order_by`` per key. Null keys count as equal.
-
-    ``also`` adds aggregates over all rows of the key. As an aggregate, the choice is first made
-    within each task, so a hot key sends one row per task through the shuffle.
-    """
-    return _keep(F.min_by, df, keys, order_by, also)
+def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
+    """The whole first row of each key. Spark plans this as a group limit on both sides of the shuffle."""
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+    return df.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
 
 
-def keep_last(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], also: Sequence[Column] = ()
+def first_and_aggregates(
+    df: DataFrame, keys: Sequence[str], ascending: Sequence[ColumnOrName], *aggregates: Column
 ) -> DataFrame:
-    """Like ``keep_first``, for the row with the highest ``order_by``."""
-    return _keep(F.max_by, df, keys, order_by, also)
+    """The whole first row of each key, followed by aggregates over all its rows."""
+    row = F.struct(*(name for name in df.columns if name not in keys))
+    grouped = df.groupBy(*keys).agg(F.min_by(row, F.struct(*ascending)).alias("_row"), *aggregates)
+    return grouped.select(*keys, "_row.*", *grouped.columns[len(keys) + 1 :])
 
 
 def replace_by_key(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows of ``changes``, and the stored rows of other keys. Both have one row per key."""
-    both = stored.withColumn("_is_new", F.lit(False)).unionByName(changes.withColumn("_is_new", F.lit(True)))
-    return keep_last(both, keys, ["_is_new"]).drop("_is_new")
-
-
-def _keep(
-    choose: Callable[[Column, Column], Column],
-    df: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[ColumnOrName],
-    also: Sequence[Column],
-) -> DataFrame:
-    row = F.struct(*(name for name in df.columns if name not in keys))
-    grouped = df.groupBy(*keys).agg(choose(row, F.struct(*order_by)).alias("_row"), *also)
-    return grouped.select(*keys, "_row.*", *grouped.columns[len(keys) + 1 :])
+    both = changes.withColumn("_age", F.lit(0)).unionByName(stored.withColumn("_age", F.lit(1)))
+    return keep_first(both, keys, ["_age"]).drop("_age")

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.operators.ordering import with_running_total
+from hazecast.operators.ordering import with_running_totals
 from hazecast.storage.scratch import staged
 
 CONFUSION = ("tn", "fp", "fn", "tp")
@@ -46,6 +46,27 @@ def threshold_metrics(
     return with_metrics(counted.select(*by, F.inline("counts")))
 
 
+def metrics_at_every_score(scored: DataFrame, by: Sequence[str], label: str, score: str) -> DataFrame:
+    """Like ``threshold_metrics``, with each distinct score of a group as a ``threshold``."""
+    per_score = scored.groupBy(*by, F.col(score).alias("threshold")).agg(*_class_counts(label))
+    amounts = {"fp": F.col("n_negative"), "tp": F.col("n_positive")}
+    alerted = with_running_totals(per_score, amounts, [F.desc("threshold")], by).drop("n_positive", "n_negative")
+    counted = alerted.join(staged(scored.groupBy(*by).agg(*_class_counts(label))), list(by), "left")
+    missed = {"tn": F.col("n_negative") - F.col("fp"), "fn": F.col("n_positive") - F.col("tp")}
+    return with_metrics(counted.withColumns(missed).select(*by, "threshold", *CONFUSION))
+
+
+def calibration(scored: DataFrame, by: Sequence[str], label: str, prob: str, bins: int) -> DataFrame:
+    """The mean probability against the observed rate, in equal bins of the probability."""
+    bin_no = F.least(F.floor(F.col(prob) * bins) + 1, F.lit(bins)).cast("int")
+    return scored.groupBy(*by, bin_no.alias("bin_no")).agg(
+        F.count("*").alias("n_forecasts"),
+        F.avg(prob).alias("mean_prob"),
+        F.avg(label).alias("positive_rate"),
+        F.avg(F.pow(F.col(prob) - F.col(label), 2)).alias("brier_score"),
+    )
+
+
 def rounded(metrics: DataFrame, digits: int = 4) -> DataFrame:
     """Round whichever metrics the table has, half to even."""
     return metrics.withColumns({name: F.bround(name, digits) for name in (*METRICS, "roc_auc") if name in metrics.columns})
@@ -75,7 +96,7 @@ def class_report(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
 def roc_auc(scored: DataFrame, by: Sequence[str], label: str, score: str) -> DataFrame:
     """The exact area under the ROC curve per group, ties counting half; null if a class is absent."""
     per_score = scored.groupBy(*by, score).agg(*_class_counts(label))
-    ranked = with_running_total(per_score, "negatives_so_far", F.col("n_negative"), [score], by)
+    ranked = with_running_totals(per_score, {"negatives_so_far": F.col("n_negative")}, [score], by)
     return ranked.groupBy(*by).agg(
         F.sum("n_positive").alias("n_positive"), F.sum("n_negative").alias("n_negative"), _area().alias("roc_auc")
     )

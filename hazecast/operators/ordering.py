@@ -1,6 +1,6 @@
 """Ranks and running totals that never sort a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,36 +10,32 @@ from hazecast.operators.columns import tagged
 from hazecast.storage.scratch import checkpointed
 
 
-def with_running_total(
-    df: DataFrame, name: str, amount: Column, order_by: Sequence[ColumnOrName], by: Sequence[str] = ()
+def with_running_totals(
+    df: DataFrame, amounts: Mapping[str, Column], order_by: Sequence[ColumnOrName], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the sum of ``amount`` over each group's rows up to and including this one.
+    """Add, under each name, the sum of that amount over the group's rows up to and including this one.
 
     A plain window would send a group to one task. Here the rows are cut into ordered slices of
     similar size, each slice is summed on its own, and the totals of the slices before it are added.
     ``order_by`` must tell the rows of a group apart.
     """
+    # As a struct, a group with null keys still joins to itself.
+    place = {"_group": F.struct(*by) if by else F.lit(0), "_slice": F.spark_partition_id()}
     # The cuts come from a sample. The checkpoint pins them for both readers and for retried tasks.
-    sliced = checkpointed(
-        df.repartitionByRange(*by, *order_by).withColumns(
-            {"_slice": F.spark_partition_id(), "_group": F.struct(*by) if by else F.lit(0), "_amount": amount}
-        )
-    )
+    sliced = checkpointed(df.repartitionByRange(*by, *order_by).withColumns({**place, **amounts}))
+
+    totals = sliced.groupBy(*place).agg(*(F.sum(name).alias(name) for name in amounts))
     earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy("_group", "_slice")
-        .agg(F.sum("_amount").alias("_total"))
-        .select("_group", "_slice", F.coalesce(F.sum("_total").over(earlier_slices), F.lit(0)).alias("_offset"))
-    )
-    so_far = Window.partitionBy("_group", "_slice").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(offsets, ["_group", "_slice"]).select(
-        *df.columns, (F.col("_offset") + F.sum("_amount").over(so_far)).alias(name)
-    )
+    before = F.struct(*(F.zeroifnull(F.sum(name).over(earlier_slices)).alias(name) for name in amounts))
+
+    so_far = Window.partitionBy(*place).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = ((F.col("_before")[name] + F.sum(name).over(so_far)).alias(name) for name in amounts)
+    return sliced.join(totals.select(*place, before.alias("_before")), list(place), "left").select(*df.columns, *running)
 
 
 def with_rank(df: DataFrame, name: str, order_by: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
     """Number each group's rows from 1, for tables that grow with the data."""
-    return with_running_total(df, name, F.lit(1), order_by, by)
+    return with_running_totals(df, {name: F.lit(1)}, order_by, by)
 
 
 def top_rows(df: DataFrame, order_by: Sequence[ColumnOrName], count: int) -> DataFrame:

@@ -2,17 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.operators.columns import tagged, union_all
 
 
-def table_summary(df: DataFrame, day: str, station: str) -> DataFrame:
-    """One row with the table's shape, date range and number of stations."""
+def table_summary(df: DataFrame, day: str, station: str, weight: str | None = None) -> DataFrame:
+    """One row with the table's size, date range and stations. ``weight`` counts pre-aggregated rows."""
     return df.agg(
-        F.count("*").alias("n_rows"),
-        F.lit(len(df.columns)).alias("n_columns"),
+        (F.zeroifnull(F.sum(weight)) if weight else F.count("*")).alias("n_rows"),
         F.min(day).alias("first_date"),
         F.max(day).alias("last_date"),
         F.count_distinct(station).alias("n_stations"),

@@ -11,18 +11,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.operators.ordering import with_running_total
+from hazecast.operators.ordering import with_running_totals
 
 # A buffer of this many values takes a few megabytes.
-MAX_BUFFERED_VALUES = 100_000
+MAX_BUFFERED_VALUES = 200_000
 
 QUARTILES = (0.25, 0.5, 0.75)
 
 
 def has_few_values(df: DataFrame, columns: Sequence[str]) -> bool:
-    """Whether the distinct values of each column, over the whole table, fit one buffer."""
-    estimates = df.agg(*(F.approx_count_distinct(name) for name in columns)).first()
-    return max(estimates) <= MAX_BUFFERED_VALUES
+    """Whether the distinct values of all these columns, over the whole table, would fit one buffer."""
+    values = df.select(F.explode(F.array(*columns)).alias("value"))
+    return values.agg(F.approx_count_distinct("value", 0.1)).first()[0] <= MAX_BUFFERED_VALUES
 
 
 def exact_quantiles(
@@ -80,7 +80,7 @@ def _select_by_rank(
         .agg(F.sum("_n").alias("_n"))
     )
     sizes = tally.groupBy("_key", "_column").agg(F.sum("_n").alias("_size"))
-    ranked = with_running_total(tally, "_end", F.col("_n"), ["_value"], ["_key", "_column"])
+    ranked = with_running_totals(tally, {"_end": F.col("_n")}, ["_value"], ["_key", "_column"])
 
     def value_at(rank: Column) -> Column:
         return F.max(F.when(rank.between(F.col("_end") - F.col("_n"), F.col("_end") - 1), F.col("_value")))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.geometry import bounding_box, ring_edges, strictly_inside
+from hazecast.operators.columns import with_columns_once
 from hazecast.storage.scratch import staged
 
 # A grid of level n has cells 2**n degrees wide. The finest is about ten centimetres.
@@ -16,28 +17,26 @@ _CELL = ("_level", "_cell_x", "_cell_y")
 class RegionGrid:
     """Regions laid out on square grids, ready to be joined with any number of point tables.
 
-    Each polygon goes on the grid whose cells are just smaller than itself, so it covers at most
-    nine cells whether it is an islet or a province. A point looks up its one cell on every grid in
-    use, and is tested exactly against the few polygons found there.
+    Each polygon goes on the grid whose cells are just larger than itself, so it covers at most four
+    cells whether it is an islet or a province. A point looks up its one cell on every grid in use,
+    and is tested exactly against the few polygons found there.
     """
 
     def __init__(self, regions: DataFrame, polygons: str = "polygons") -> None:
         """``regions`` has an array of polygons; its other columns identify and describe a region."""
         self._attributes = [name for name in regions.columns if name != polygons]
+        parts = regions.select(*self._attributes, F.explode_outer(polygons).alias("_rings"))
         extent = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"))
-        self._polygons = staged(
-            regions.select(*self._attributes, F.explode_outer(polygons).alias("_rings"))
-            .withColumns(bounding_box(F.get("_rings", 0)))
+        level = F.greatest(F.ceil(F.log2(extent)), F.lit(_FINEST_LEVEL)).cast("int")
+        self._cells = staged(
+            with_columns_once(parts, bounding_box(F.get("_rings", 0)))
             .where(extent > 0)
-            .withColumns(
-                {
-                    "_rings": F.transform("_rings", ring_edges),
-                    "_level": F.greatest(F.floor(F.log2(extent)), F.lit(_FINEST_LEVEL)).cast("int"),
-                }
-            )
+            .withColumns({"_rings": F.transform("_rings", ring_edges), "_level": level})
+            .withColumn("_cell_x", _cells_between("min_lon", "max_lon"))
+            .withColumn("_cell_y", _cells_between("min_lat", "max_lat"))
         )
-        # At most one value per binary order of magnitude: under thirty for shapes on the globe.
-        self._levels = sorted(level for (level,) in self._polygons.select("_level").distinct().collect())
+        # At most one value per binary order of magnitude: thirty for shapes on the globe.
+        self._levels = sorted(level for (level,) in self._cells.select("_level").distinct().collect())
 
     def matches(self, points: DataFrame, key: Sequence[str], lon: str, lat: str) -> DataFrame:
         """The ``key`` of each point, once with every region that strictly contains it.
@@ -53,7 +52,7 @@ class RegionGrid:
         )
         in_box = x.between(F.col("min_lon"), F.col("max_lon")) & y.between(F.col("min_lat"), F.col("max_lat"))
         return (
-            probes.join(self._covered_cells(), list(_CELL))
+            probes.join(self._cells, list(_CELL))
             .where(in_box & strictly_inside("_rings", x, y))
             .select(*key, *self._attributes)
             .distinct()
@@ -63,14 +62,10 @@ class RegionGrid:
         """Left-join points to their ``matches``: a row per region, or one with null region columns."""
         return points.join(self.matches(points, key, lon, lat), list(key), "left")
 
-    def _covered_cells(self) -> DataFrame:
-        def span(low: str, high: str) -> Column:
-            return F.explode(F.sequence(_cell_number(F.col(low)), _cell_number(F.col(high))))
-
-        return self._polygons.withColumn("_cell_x", span("min_lon", "max_lon")).withColumn(
-            "_cell_y", span("min_lat", "max_lat")
-        )
-
 
 def _cell_number(coordinate: Column) -> Column:
     return F.floor(coordinate / F.pow(F.lit(2.0), F.col("_level")))
+
+
+def _cells_between(low: str, high: str) -> Column:
+    return F.explode(F.sequence(_cell_number(F.col(low)), _cell_number(F.col(high))))

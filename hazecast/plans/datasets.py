@@ -1,16 +1,18 @@
 """Jobs that turn daily records into training and test sets."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.domain import DAY_KEY, HISTORY, LABEL, NUMERIC_PREDICTORS, SPLIT_DATE
+from hazecast.domain import DAY_KEY, HIGH_RISK_INDEX, HISTORY, LABEL, NUMERIC_PREDICTORS, SPLIT_DATE
 from hazecast.functions.dates import calendar_features
 from hazecast.jobs import job
 from hazecast.models.encoding import SPLITS, FeatureEncoder, category_levels, rows_of
 from hazecast.models.training import balanced_weight, class_sizes
 from hazecast.operators.dedup import keep_first
+from hazecast.operators.evaluation import roc_auc, threshold_metrics
 from hazecast.operators.imputation import MedianCascade
 from hazecast.plans.daily import has_full_history, with_history
 from hazecast.plans.gap_filling import fill_weather, fit_weather_medians, split_of
@@ -66,23 +68,27 @@ def summarise_splits(dataset: DataFrame) -> DataFrame:
     )
 
 
-def write_splits(output: OutputFolder, dataset: DataFrame, key: list[str]) -> None:
+def write_splits(output: OutputFolder, dataset: DataFrame, key: Sequence[str], named_columns: bool = False) -> None:
     """Write each split raw, encoded, and as predictors and labels apart that match by ``key``.
 
-    Encoded predictors are sparse vectors, since a column per station would not scale. Both splits
-    have the same slots, which ``feature_slots`` names.
+    Encoded predictors are sparse vectors, whose slots ``feature_slots`` names for both splits. A
+    small network can have ``named_columns`` instead, one per feature.
     """
     names = [f"{split}_{part}" for split in SPLITS for part in ("raw", "encoded", "predictors", "labels")]
     if output.is_finished(*names, "feature_slots", "reports/splits"):
         return
     encoder = FeatureEncoder.fit(dataset)
-    encoded = encoder.with_vectors(dataset)
+    if named_columns:
+        encoded, predictors = dataset, [value.alias(name) for name, value in encoder.named_features().items()]
+    else:
+        encoded, predictors = encoder.with_vectors(dataset), ["features"]
+
     tables = {"feature_slots": encoder.feature_slots()}
     for split in SPLITS:
         tables |= {
             f"{split}_raw": rows_of(dataset, split),
-            f"{split}_encoded": rows_of(encoded, split).select(*dict.fromkeys([*key, "obs_date"]), LABEL, "features"),
-            f"{split}_predictors": rows_of(encoded, split).select(*key, "features"),
+            f"{split}_encoded": rows_of(encoded, split).select(*dict.fromkeys([*key, "obs_date"]), LABEL, *predictors),
+            f"{split}_predictors": rows_of(encoded, split).select(*key, *predictors),
             f"{split}_labels": rows_of(dataset, split).select(*key, LABEL),
         }
     output.write_all(tables, exports={"reports/splits": summarise_splits(dataset)})
@@ -97,12 +103,16 @@ def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def model_datasets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, split_date: date = SPLIT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split_date: date = SPLIT_DATE,
+    named_columns: bool = False,
 ) -> DataFrame:
     """Choose the predictors, drop rows without history, split by date, and write all the sets."""
     output = OutputFolder(spark, output_dir)
     dataset = output.save("dataset", build_dataset(*prepare_days(read_records(spark, data_dir)), split_date))
-    write_splits(output, dataset, ["row_id"])
+    write_splits(output, dataset, ["row_id"], named_columns)
     return dataset
 
 
@@ -112,6 +122,15 @@ def split_summary(spark: SparkSession, data_dir: str, split_date: date = SPLIT_D
     return summarise_splits(_membership(spark, data_dir, split_date))
 
 
+@job
+def persistence_baseline(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
+    """Score the forecast "tomorrow will be like today" on each split: the mark a model has to beat."""
+    rows = _membership(spark, data_dir, split_date).where(F.col("daily_max_aqhi").isNotNull())
+    scored = (staged(rows.select("split", LABEL, "daily_max_aqhi")), ["split"], LABEL, "daily_max_aqhi")
+    metrics = threshold_metrics(*scored, [HIGH_RISK_INDEX]).drop("threshold")
+    return metrics.join(roc_auc(*scored).select("split", "roc_auc"), "split")
+
+
 @job
 def one_hot_levels(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
     """List the districts and stations of both sets, and which of them get an indicator feature."""

@@ -1,6 +1,7 @@
 """What the jobs in ``datasets`` return, in DuckDB SQL."""
 
 from hazecast.domain import LABEL, NUMERIC_PREDICTORS
+from hazecast.plans.forecasts_sql import CONFUSION, METRICS, areas
 from hazecast.plans.gap_filling_sql import MODEL_READY_TABLE, RECORDS, SPLIT
 from hazecast.plans.terms_sql import HISTORY_WINDOWS, WEEKDAY, each
 
@@ -12,7 +13,8 @@ FROM (
 
 MODEL_DATASETS = f"""
 SELECT row_id, {SPLIT}, obs_date, station, district, {LABEL}, {", ".join(NUMERIC_PREDICTORS)}
-FROM ({MODEL_READY_TABLE}) JOIN (SELECT * EXCLUDE (daily_max_aqhi) FROM ({HISTORY_FEATURES})) USING (row_id)
+FROM ({MODEL_READY_TABLE})
+JOIN (SELECT * EXCLUDE (station, obs_date, daily_max_aqhi) FROM ({HISTORY_FEATURES})) USING (row_id)
 WHERE COLUMNS('^(lag|rolling)') IS NOT NULL"""
 
 SPLIT_SUMMARY = f"""
@@ -45,3 +47,11 @@ BALANCED_WEIGHTS = f"""
 SELECT row_id, {LABEL},
     count(*) OVER () / (count(DISTINCT {LABEL}) OVER () * count(*) OVER (PARTITION BY {LABEL})) AS weight
 FROM ({MODEL_DATASETS}) WHERE split = 'train'"""
+
+PERSISTENCE_BASELINE = f"""
+WITH forecasts AS (
+    SELECT split AS model, {LABEL} AS outcome, daily_max_aqhi, (daily_max_aqhi >= 7)::INTEGER AS pred
+    FROM ({MODEL_DATASETS}) WHERE daily_max_aqhi IS NOT NULL)
+SELECT model AS split, * EXCLUDE (model, n_positive, n_negative)
+FROM (SELECT model, {CONFUSION}, {METRICS} FROM forecasts GROUP BY model)
+JOIN ({areas("daily_max_aqhi", "FROM forecasts")}) USING (model)"""

@@ -8,7 +8,9 @@ from hazecast.functions.geometry import bounding_box, dms_to_degrees, point_wkt
 from hazecast.jobs import job
 from hazecast.operators.columns import tagged, union_all
 from hazecast.operators.spatial import RegionGrid
-from hazecast.plans.reports import build_daily
+from hazecast.plans.daily import roll_up_days, with_features
+from hazecast.plans.reports import MonthlyReports
+from hazecast.session import concurrently
 from hazecast.sources.boundaries import PROPERTIES, read_districts
 from hazecast.sources.inputs import read_table
 from hazecast.sources.series import WEATHER_KINDS
@@ -115,9 +117,12 @@ def daily_features_with_district(
 ) -> DataFrame:
     """Give each station-day of the reports its district, and write the result as ``located_daily``."""
     output = OutputFolder(spark, output_dir)
-    districts = output.save("air_station_map", districts_by_station(air_station_districts(spark, data_dir), overrides))
-    daily = build_daily(read_table(spark, data_dir, "report_files"), period)
-    return output.save("located_daily", with_districts(daily, districts))
+    districts, hourly = concurrently(
+        spark,
+        lambda: output.save("air_station_map", districts_by_station(air_station_districts(spark, data_dir), overrides)),
+        MonthlyReports(read_table(spark, data_dir, "report_files"), period).hourly,
+    )
+    return output.save("located_daily", with_districts(with_features(roll_up_days(hourly)), districts))
 
 
 @job

@@ -41,7 +41,8 @@ def write_profile(output: OutputFolder, ready: DataFrame) -> DataFrame:
     )
     with_label = output.read("correlations").where(F.col("column_b") == LABEL)
     label_corr = with_label.select(F.col("column_a").alias("column_name"), F.col("correlation").alias("label_corr"))
-    return output.read("columns").join(label_corr, "column_name")
+    counts = output.read("reports/nulls").select("column_name", "n_values", "n_null")
+    return counts.join(output.read("columns").drop("n_values"), "column_name").join(label_corr, "column_name")
 
 
 @job

@@ -4,22 +4,22 @@ One station may send most of the messages, and one hour may be sent countless ti
 therefore reduces the messages within each task before it shuffles.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hazecast.domain import DAY_KEY, HOUR_KEY
+from hazecast.domain import DAY_KEY, HIGH_RISK_INDEX, HOUR_KEY
 from hazecast.functions.dates import month_text
-from hazecast.functions.readings import reading_columns
+from hazecast.functions.readings import OFF_SCALE_INDEX, index_reading, reading_columns
 from hazecast.jobs import job
 from hazecast.operators.columns import tagged
-from hazecast.operators.dedup import keep_first
+from hazecast.operators.dedup import first_and_aggregates, keep_first
 from hazecast.operators.ordering import with_rank
 from hazecast.operators.timeseries import calendar_gaps
 from hazecast.plans.daily import roll_up_days, strict_rows, with_features
 from hazecast.sources.feed import rejected_messages, type_messages, usable_messages
 from hazecast.sources.inputs import read_table
 from hazecast.storage.output import OutputFolder
-from hazecast.storage.scratch import checkpointed, staged
+from hazecast.storage.scratch import checkpointed
 
 ARRIVAL_ORDER = ("received_at", "cell_id")
 
@@ -43,22 +43,24 @@ def feed_clean_cells(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Writes the usable ones as ``clean_cells``, and the others as sent to ``quarantine/messages``.
     """
-    typed = staged(type_messages(read_table(spark, data_dir, "hourly_cells").distinct()))
-    cells = typed.select("cell_id", *HOUR_KEY, "aqhi", "has_asterisk", "status")
-    OutputFolder(spark, output_dir).write_all(
+    cells = read_table(spark, data_dir, "hourly_cells")
+    columns = ("cell_id", *HOUR_KEY, "aqhi", "has_asterisk")
+    output = OutputFolder(spark, output_dir)
+    output.write_all(
         {
-            "clean_cells": cells.where(F.col("status") == "ok").drop("status"),
-            "quarantine/messages": rejected_messages(typed),
+            "clean_cells": usable_messages(cells).select(*columns).distinct(),
+            "quarantine/messages": rejected_messages(cells).distinct(),
         }
     )
-    return cells
+    rejected = type_messages(output.read("quarantine/messages")).select(*columns, "status")
+    return output.read("clean_cells").withColumn("status", F.lit("ok")).unionByName(rejected)
 
 
 @job
 def feed_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the feed to the first reading of each station and hour, and count the hour's messages."""
     delivered_once = read_messages(spark, data_dir).drop("aqhi_raw").distinct()
-    hours = keep_first(delivered_once, HOUR_KEY, ARRIVAL_ORDER, also=[F.count("*").alias("n_messages")])
+    hours = first_and_aggregates(delivered_once, HOUR_KEY, ARRIVAL_ORDER, F.count("*").alias("n_messages"))
     return hours.drop("received_at")
 
 
@@ -124,11 +126,28 @@ def token_census(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def blank_day_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill down into the hours of every station-day that has no reading at all."""
-    messages = read_messages(spark, data_dir)
-    blank_days = roll_up_days(_first_readings(spark, data_dir)).where(F.col("hourly_count") == 0).select(*DAY_KEY)
-    # Blank days are rare, so reading the feed again for them is cheaper than keeping all hours.
-    hours = first_per_hour(messages.join(staged(blank_days), list(DAY_KEY), "left_semi"))
-    return hours.select(*HOUR_KEY, "cell_id", "aqhi_raw", "has_asterisk")
+    readings_that_day = F.count("aqhi").over(Window.partitionBy(*DAY_KEY))
+    hours = _first_readings(spark, data_dir).withColumn("n_readings", readings_that_day)
+    return hours.where(F.col("n_readings") == 0).select(*HOUR_KEY, "cell_id", "aqhi_raw", "has_asterisk")
+
+
+@job
+def off_scale_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each station-day that loses hours because ``10+`` is no number, and what they would change."""
+    counted = index_reading("aqhi_raw", OFF_SCALE_INDEX)
+    days = (
+        _first_readings(spark, data_dir)
+        .withColumn("counted", F.coalesce("aqhi", counted))
+        .groupBy(*DAY_KEY)
+        .agg(
+            (F.count("counted") - F.count("aqhi")).alias("off_scale_hours"),
+            F.max("aqhi").alias("daily_max_aqhi"),
+            F.avg("aqhi").alias("daily_mean_aqhi"),
+            F.avg("counted").alias("mean_if_counted"),
+        )
+    )
+    is_hidden = F.zeroifnull("daily_max_aqhi") < HIGH_RISK_INDEX
+    return days.where(F.col("off_scale_hours") > 0).withColumn("high_risk_hidden", is_hidden)
 
 
 @job
@@ -146,13 +165,11 @@ def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = {"n_stations": ["station"], "n_station_days": DAY_KEY, "n_station_hours": HOUR_KEY}
     sketches = (F.hll_sketch_agg(F.xxhash64(*key), _SKETCH_BITS).alias(name) for name, key in keys.items())
     by_month = read_messages(spark, data_dir).groupBy(month_text("obs_date").alias("yyyymm"))
-    return (
-        by_month.agg(F.count("*").alias("n_rows"), *sketches)
-        .withColumn("yyyymm", F.explode(F.array("yyyymm", F.lit("all"))))
-        .groupBy("yyyymm")
-        .agg(F.sum("n_rows").alias("n_rows"), *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in keys))
-    )
+    months = checkpointed(by_month.agg(F.count("*").alias("n_rows"), *sketches))
+    merged = (F.hll_union_agg(name).alias(name) for name in keys)
+    overall = tagged(months.agg(F.zeroifnull(F.sum("n_rows")).alias("n_rows"), *merged), yyyymm="all")
+    return months.unionByName(overall).withColumns({name: F.hll_sketch_estimate(name) for name in keys})
 
 
 def _first_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_per_hour(read_messages(spark, data_dir).drop("aqhi_raw"))
+    return first_per_hour(read_messages(spark, data_dir))

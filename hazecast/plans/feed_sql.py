@@ -73,3 +73,10 @@ HISTORY_GAPS = f"""
 SELECT station, obs_date AS date_before, lead(obs_date) OVER (PARTITION BY station ORDER BY obs_date) AS date_after,
     (date_after - date_before - 1)::INTEGER AS days_missing
 FROM (SELECT DISTINCT station, obs_date FROM ({USABLE_MESSAGES})) QUALIFY days_missing > 0"""
+
+OFF_SCALE_IMPACT = f"""
+SELECT station, obs_date, count(*) FILTER (off_scale) AS off_scale_hours, max(aqhi) AS daily_max_aqhi,
+    avg(aqhi) AS daily_mean_aqhi, avg(CASE WHEN off_scale THEN 11 ELSE aqhi END) AS mean_if_counted,
+    count(*) FILTER (aqhi >= 7) = 0 AS high_risk_hidden
+FROM (SELECT *, {trimmed("replace(aqhi_raw, '*', '')")} = '10+' AS off_scale FROM ({first_messages()}))
+GROUP BY station, obs_date HAVING bool_or(off_scale)"""

@@ -9,6 +9,7 @@ from hazecast.functions.readings import reaches
 from hazecast.functions.text import trimmed
 from hazecast.jobs import job
 from hazecast.operators import evaluation
+from hazecast.operators.dedup import keep_first
 from hazecast.operators.ordering import with_rank
 from hazecast.sources.inputs import read_table
 from hazecast.storage.output import OutputFolder
@@ -48,6 +49,19 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.rounded(_metrics(spark, data_dir, *ALERT_THRESHOLDS))
 
 
+@job
+def best_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, among all possible thresholds, the highest that gives each logged model its best F1."""
+    curve = evaluation.metrics_at_every_score(_read_judged(spark, data_dir), ["model"], "outcome", "prob")
+    return keep_first(curve, ["model"], [F.desc("f1"), F.desc("threshold")])
+
+
+@job
+def forecast_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Compare each model's probabilities with how often high risk came. Balanced models overstate."""
+    return evaluation.calibration(_read_judged(spark, data_dir), ["model"], "outcome", "prob", bins)
+
+
 @job
 def per_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report precision, recall, F1 and support for both classes of each logged model."""

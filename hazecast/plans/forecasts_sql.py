@@ -10,7 +10,7 @@ CONFUSION = """
     count(*) FILTER (outcome = 0 AND pred = 0) AS tn, count(*) FILTER (outcome = 0 AND pred = 1) AS fp,
     count(*) FILTER (outcome = 1 AND pred = 0) AS fn, count(*) FILTER (outcome = 1 AND pred = 1) AS tp"""
 
-_METRICS = """
+METRICS = """
     (tp + tn) / (tn + fp + fn + tp) AS accuracy, coalesce(tp / nullif(tp + fp, 0), 0) AS precision,
     coalesce(tp / nullif(tp + fn, 0), 0) AS recall, coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1"""
 
@@ -18,36 +18,37 @@ _METRICS = """
 _ROUNDED = 'round_even(round("{0}" * 10000, 9), 0) / 10000 AS "{0}"'
 
 
-def _areas(score: str) -> str:
+def areas(score: str, log: str = _LOG) -> str:
+    """Each model's area under the ROC curve, by the rank-sum formula."""
     return f"""
     SELECT model, count(*) FILTER (outcome = 1) AS n_positive, count(*) FILTER (outcome = 0) AS n_negative,
         (sum(mid_rank * outcome) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * n_negative, 0) AS roc_auc
     FROM (
         SELECT model, outcome, rank() OVER (PARTITION BY model ORDER BY {score})
             + (count(*) OVER (PARTITION BY model, {score}) - 1) / 2 AS mid_rank
-        FROM ({_LOG}) WHERE outcome IS NOT NULL AND {score} IS NOT NULL)
+        FROM ({log}) WHERE outcome IS NOT NULL AND {score} IS NOT NULL)
     GROUP BY model"""
 
 
-FORECAST_METRICS = f"SELECT model, {CONFUSION}, {_METRICS} FROM ({JUDGED}) GROUP BY model"
+FORECAST_METRICS = f"SELECT model, {CONFUSION}, {METRICS} FROM ({JUDGED}) GROUP BY model"
 
 THRESHOLD_SWEEP = f"""
 SELECT * REPLACE ({each(_ROUNDED, ["accuracy", "precision", "recall", "f1"])})
 FROM (
-    SELECT model, threshold, {CONFUSION}, {_METRICS}
+    SELECT model, threshold, {CONFUSION}, {METRICS}
     FROM (
         SELECT * REPLACE ((prob >= threshold)::INTEGER AS pred)
         FROM (SELECT *, unnest([0.5, 0.4, 0.3, 0.2]::DOUBLE[]) AS threshold FROM ({JUDGED})))
     GROUP BY model, threshold)"""
 
-FORECAST_ROC_AUC = _areas("coalesce(prob, margin)")
+FORECAST_ROC_AUC = areas("coalesce(prob, margin)")
 
 MODEL_RANKING = f"""
 SELECT *, row_number() OVER (ORDER BY recall DESC, f1 DESC, roc_auc DESC NULLS LAST, model)::INTEGER AS rank_no,
     rank_no = 1 AS is_best
 FROM (
     SELECT model, {each(_ROUNDED, ["accuracy", "precision", "recall", "f1", "roc_auc"])}
-    FROM ({FORECAST_METRICS}) JOIN ({_areas("prob")}) USING (model))"""
+    FROM ({FORECAST_METRICS}) JOIN ({areas("prob")}) USING (model))"""
 
 PER_CLASS_REPORT = f"""
 WITH classes AS (
@@ -91,3 +92,17 @@ SELECT *, row_number() OVER (
     PARTITION BY model, dimension
     ORDER BY CASE WHEN dimension = 'month' THEN 0 ELSE false_negative END DESC, group_value) AS rank_no
 FROM counts"""
+
+FORECAST_CALIBRATION = f"""
+SELECT model, least(floor(prob * 10) + 1, 10)::INTEGER AS bin_no, count(*) AS n_forecasts, avg(prob) AS mean_prob,
+    avg(outcome) AS positive_rate, avg((prob - outcome) ^ 2) AS brier_score
+FROM ({JUDGED}) GROUP BY ALL"""
+
+BEST_THRESHOLDS = f"""
+SELECT model, threshold, tn, fp, fn, tp, {METRICS}
+FROM (
+    SELECT DISTINCT model, prob AS threshold,
+        count(*) FILTER (outcome = 1) OVER alerted AS tp, count(*) FILTER (outcome = 0) OVER alerted AS fp,
+        count(*) FILTER (outcome = 1) OVER own - tp AS fn, count(*) FILTER (outcome = 0) OVER own - fp AS tn
+    FROM ({JUDGED}) WINDOW own AS (PARTITION BY model), alerted AS (PARTITION BY model ORDER BY prob DESC))
+QUALIFY row_number() OVER (PARTITION BY model ORDER BY f1 DESC, threshold DESC) = 1"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hazecast.domain import LABEL, MISSING_FLAGS, RAIN, SPLIT_DATE, TEMPERATURES, WIND
 from hazecast.jobs import job
 from hazecast.operators.columns import tagged
+from hazecast.operators.distributions import long_values
 from hazecast.operators.imputation import MedianCascade, with_missing_flags
 from hazecast.operators.quality import null_profile, value_shares
 from hazecast.operators.quantiles import exact_medians
@@ -86,6 +87,27 @@ def train_only_imputation(spark: SparkSession, data_dir: str, split_date: date =
     return medians.fill(records).select("row_id", split_of("obs_date", split_date).alias("split"), *MEDIAN_FILLED)
 
 
+@job
+def imputation_backtest(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
+    """Measure how far the training period's medians are from the weather seen in the test period."""
+    records = labelled(read_records(spark, data_dir))
+    medians = fit_weather_medians(records.where(F.col("obs_date") < split_date))
+    hidden = records.where(F.col("obs_date") >= split_date).withColumns(
+        {"observed": F.struct(*MEDIAN_FILLED), **dict.fromkeys(MEDIAN_FILLED, F.lit(None).cast("double"))}
+    )
+    errors = medians.fill(hidden).withColumns({name: F.col(name) - F.col("observed")[name] for name in MEDIAN_FILLED})
+    return (
+        long_values(errors, MEDIAN_FILLED)
+        .groupBy("column_name")
+        .agg(
+            F.count("*").alias("n_values"),
+            F.avg("value").alias("bias"),
+            F.avg(F.abs("value")).alias("mean_abs_error"),
+            F.sqrt(F.avg(F.pow("value", 2))).alias("rms_error"),
+        )
+    )
+
+
 @job
 def district_month_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach its district's usual wind and temperature for that month to every record."""

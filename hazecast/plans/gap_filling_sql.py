@@ -4,10 +4,10 @@ from hazecast.domain import DAILY_INDEX, RAIN, TEMPERATURES, WEATHER_MEASURES, W
 from hazecast.plans.terms_sql import each, trimmed, without_nan
 
 RECORDS = f"""
-SELECT * REPLACE (
-    {trimmed("station")} AS station, {trimmed("district")} AS district,
-    {", ".join(map(without_nan, (*DAILY_INDEX, *WEATHER_MEASURES)))}),
-    month(obs_date)::INTEGER AS month
+SELECT row_id, obs_date, {trimmed("station")} AS station, {trimmed("district")} AS district,
+    month(obs_date)::INTEGER AS month,
+    * EXCLUDE (row_id, obs_date, station, district)
+        REPLACE ({", ".join(map(without_nan, (*DAILY_INDEX, *WEATHER_MEASURES)))})
 FROM station_days"""
 
 LABELLED = f"SELECT * FROM ({RECORDS}) WHERE high_risk_next_day IS NOT NULL"
@@ -39,6 +39,21 @@ TRAIN_ONLY_IMPUTATION = f"""
 SELECT row_id, split, daily_mean_wspd, daily_mean_temp, daily_max_temp, daily_min_temp
 FROM ({_filled(f"SELECT *, {SPLIT} FROM ({LABELLED}) WHERE obs_date IS NOT NULL", "split = 'train'")})"""
 
+_TEST_WEATHER_HIDDEN = f"""
+SELECT * REPLACE ({each("CASE WHEN split = 'train' THEN {0} END AS {0}", (*WIND, *TEMPERATURES))})
+FROM (
+    SELECT *, {SPLIT}, {each("{0} AS observed_{0}", (*WIND, *TEMPERATURES))}
+    FROM ({LABELLED}) WHERE obs_date IS NOT NULL)"""
+
+IMPUTATION_BACKTEST = f"""
+SELECT column_name, count(*) AS n_values, avg(miss) AS bias, avg(abs(miss)) AS mean_abs_error,
+    sqrt(avg(miss * miss)) AS rms_error
+FROM (
+    SELECT {each("{0} - observed_{0} AS {0}", (*WIND, *TEMPERATURES))}
+    FROM ({_filled(_TEST_WEATHER_HIDDEN, "split = 'train'")}) WHERE split = 'test')
+    UNPIVOT (miss FOR column_name IN ({", ".join((*WIND, *TEMPERATURES))}))
+GROUP BY column_name"""
+
 DISTRICT_MONTH_MEDIANS = f"""
 SELECT row_id, district, month, daily_mean_wspd, wind_median, daily_mean_temp, temp_median
 FROM ({RECORDS}) LEFT JOIN (

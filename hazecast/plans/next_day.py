@@ -12,7 +12,7 @@ from hazecast.jobs import job
 from hazecast.models.logistic import LogisticModel
 from hazecast.models.training import TrainingSet
 from hazecast.operators.columns import empty_table
-from hazecast.operators.dedup import keep_last
+from hazecast.operators.dedup import keep_first
 from hazecast.operators.imputation import MedianCascade
 from hazecast.plans.daily import has_full_history
 from hazecast.plans.datasets import build_dataset, prepare_days
@@ -45,7 +45,7 @@ class Forecaster:
 
     def forecast(self, history: DataFrame) -> DataFrame:
         """Score each station's latest day, unless it lacks history. Nothing is learned here."""
-        latest = keep_last(history, ["station"], ["obs_date"])
+        latest = keep_first(history, ["station"], [F.desc("obs_date")])
         prob = F.when(has_full_history(), F.col("prob"))
         return self.classifier.score(fill_weather(latest, self.weather_medians)).select(
             *DAY_KEY,

@@ -1,13 +1,16 @@
 """Jobs on the monthly reports, from raw files to daily features."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.domain import DAY_KEY, HOUR_KEY, STUDY_PERIOD, Period
+from hazecast.domain import DAILY_INDEX, DAY_KEY, HISTORY, HOUR_COUNTS, HOUR_KEY, LABEL, STUDY_PERIOD, TARGET, Period
 from hazecast.functions.readings import reading_columns
 from hazecast.jobs import job
 from hazecast.operators.columns import tagged, union_all
 from hazecast.operators.dedup import keep_first
+from hazecast.operators.distributions import describe, tally_values
 from hazecast.operators.quality import table_summary
 from hazecast.plans.daily import daily_figures, roll_up_days, rows_with_target, strict_rows, with_features
 from hazecast.session import concurrently
@@ -19,44 +22,63 @@ from hazecast.storage.scratch import staged
 HOURLY_COLUMNS = (*HOUR_KEY, "aqhi", "has_asterisk", "folder", "source_file", "yyyymm")
 # Where reports overlap, the first cell in this order stands for its hour.
 CELL_ORDER = ("yyyymm", "folder", "column_no", "line_no")
+INGEST_FINDINGS = ("reports/ingest_log", "reports/missing_months", "quarantine/reports")
 
 
-def candidate_hours(chosen: DataFrame, off_scale: float | None = None) -> DataFrame:
-    """Every cell of the files chosen for their months, cleaned and traced to its place."""
+def file_hours(chosen: DataFrame, off_scale: float | None = None, repeats: bool = True) -> DataFrame:
+    """The cells of the files chosen for their months, cleaned and traced to their place."""
     files = chosen.select("file_id", "folder", F.col("file_name").alias("source_file"), "yyyymm", "file_bytes")
-    cells = reports.read_cells(files).withColumns(reading_columns("aqhi_raw", off_scale))
+    cells = reports.read_cells(files, repeats).withColumns(reading_columns("aqhi_raw", off_scale))
     return cells.select(*HOURLY_COLUMNS, "column_no", "line_no")
 
 
-def build_hourly(files: DataFrame, period: Period, off_scale: float | None = None) -> DataFrame:
-    """One reading per station, date and hour from the period's reports."""
-    candidates = candidate_hours(reports.choose_files(files, period), off_scale)
-    return keep_first(candidates, HOUR_KEY, CELL_ORDER).select(*HOURLY_COLUMNS)
+class MonthlyReports:
+    """The report files that serve the months of a period."""
 
+    def __init__(self, files: DataFrame, period: Period) -> None:
+        self._files = files
+        self._period = period
 
-def build_daily(files: DataFrame, period: Period) -> DataFrame:
-    """The station-days of the period's reports, with history and labels."""
-    return with_features(roll_up_days(build_hourly(files, period)))
+    @cached_property
+    def manifest(self) -> DataFrame:
+        """One row per folder and month that has a file, saying what that file holds."""
+        return staged(reports.inspect_files(reports.choose_files(self._files, self._period)).drop("file_bytes"))
 
+    def hourly(self, off_scale: float | None = None) -> DataFrame:
+        """One reading per station, date and hour.
 
-def build_ingest_log(files: DataFrame, period: Period) -> DataFrame:
-    """What became of every folder's expected months: ``ok``, ``unreadable`` or ``missing_file``."""
-    inspected = reports.inspect_files(reports.choose_files(files, period))
-    status = F.when(F.col("file_id").isNull(), "missing_file").when(F.col("readable"), "ok").otherwise("unreadable")
-    return (
-        reports.expected_months(files, period)
-        .join(inspected, list(reports.MONTH_KEY), "left")
-        .withColumns({"status": status, "n_candidates": F.zeroifnull("n_candidates"), "n_rows": F.col("n_cells")})
-        .select(*reports.MONTH_KEY, "status", "file_name", "n_candidates", "encoding", "n_rows")
-    )
+        Most files are the only one for their stations and months, so their cells are final and are
+        never shuffled. Only the cells of files that overlap another are compared hour by hour.
+        """
+        slot = list(reports.MONTH_KEY)
+        coverage = reports.station_months(self.manifest, *slot)
+        shared = coverage.groupBy("station_month").count().where(F.col("count") > 1)
+        overlapping = staged(coverage.join(shared, "station_month", "left_semi").select(*slot).distinct())
+
+        def chosen(membership: str) -> DataFrame:
+            slots = self.manifest.join(overlapping, slot, membership)
+            return self._files.join(slots.select("file_id", "yyyymm"), "file_id")
 
+        alone = file_hours(chosen("left_anti"), off_scale, repeats=False)
+        contested = keep_first(file_hours(chosen("left_semi"), off_scale), HOUR_KEY, CELL_ORDER)
+        return alone.unionByName(contested).select(*HOURLY_COLUMNS)
 
-def write_ingest_log(output: OutputFolder, files: DataFrame, period: Period) -> None:
-    """Write the ingest log, and from it the missing months and the files that were set aside."""
-    log = output.save("ingest_log", lambda: build_ingest_log(files, period))
-    missing = log.where(F.col("status") == "missing_file").select(*reports.MONTH_KEY)
-    unreadable = log.where(F.col("status") == "unreadable").select(*reports.MONTH_KEY, "file_name", "encoding")
-    output.write_all(exports={"reports/missing_months": missing, "quarantine/reports": unreadable})
+    def ingest_log(self) -> DataFrame:
+        """What became of every folder's expected months: ``ok``, ``unreadable`` or ``missing_file``."""
+        status = F.when(F.col("file_id").isNull(), "missing_file").when(F.col("readable"), "ok").otherwise("unreadable")
+        return (
+            reports.expected_months(self._files, self._period)
+            .join(self.manifest, list(reports.MONTH_KEY), "left")
+            .withColumns({"status": status, "n_candidates": F.zeroifnull("n_candidates"), "n_rows": F.col("n_cells")})
+            .select(*reports.MONTH_KEY, "status", "file_name", "n_candidates", "encoding", "n_rows")
+        )
+
+    def findings(self) -> dict[str, DataFrame]:
+        """The ingest log, the missing months and the files set aside, by the name of their export."""
+        log = self.ingest_log()
+        missing = log.where(F.col("status") == "missing_file").select(*reports.MONTH_KEY)
+        unreadable = log.where(F.col("status") == "unreadable").select(*reports.MONTH_KEY, "file_name", "encoding")
+        return dict(zip(INGEST_FINDINGS, (log, missing, unreadable), strict=True))
 
 
 @job
@@ -99,7 +121,7 @@ def report_summary_check(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def report_ingest_log(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Log which file serves each folder and month, its encoding and how many cells it gives."""
-    return build_ingest_log(read_table(spark, data_dir, "report_files"), period)
+    return MonthlyReports(read_table(spark, data_dir, "report_files"), period).ingest_log()
 
 
 @job
@@ -131,14 +153,10 @@ def hourly_readings(
     Writes ``hourly``, sorted by station, date and hour, and the ingest log. ``10+`` is read as
     ``off_scale``, by default as missing.
     """
-    files = read_table(spark, data_dir, "report_files")
+    monthly = MonthlyReports(read_table(spark, data_dir, "report_files"), period)
     output = OutputFolder(spark, output_dir)
-    hourly, _ = concurrently(
-        spark,
-        lambda: output.save("hourly", build_hourly(files, period, off_scale).orderBy(*HOUR_KEY)),
-        lambda: write_ingest_log(output, files, period),
-    )
-    return hourly
+    output.write_all(tables={"hourly": monthly.hourly(off_scale).orderBy(*HOUR_KEY)}, exports=monthly.findings())
+    return output.read("hourly")
 
 
 @job
@@ -151,21 +169,30 @@ def daily_features(
 ) -> DataFrame:
     """Build each station-day's peak, recent history and next-day risk label from the reports.
 
-    Exports four sorted CSV tables: ``hourly``, ``daily``, ``model`` (days with a target) and
-    ``strict`` (complete days with full history), and their sizes as ``reports/tables``.
+    Exports ``hourly`` and, sorted by station and date, ``daily``, ``model`` (days with a target) and
+    ``strict`` (complete days with full history), with the size of each in ``reports/tables``.
     """
-    hourly = staged(build_hourly(read_table(spark, data_dir, "report_files"), period, off_scale))
-    daily = staged(with_features(roll_up_days(hourly)))
-    by_day = {"daily": daily, "model": rows_with_target(daily), "strict": strict_rows(daily)}
-    sizes = union_all(
-        tagged(table_summary(rows, "obs_date", "station"), table=name)
-        for name, rows in {"hourly": hourly, **by_day}.items()
-    )
-    OutputFolder(spark, output_dir).write_all(
-        exports={
-            "hourly": hourly.orderBy(*HOUR_KEY),
-            **{name: rows.orderBy(*DAY_KEY) for name, rows in by_day.items()},
-            "reports/tables": sizes,
-        }
-    )
+    output = OutputFolder(spark, output_dir)
+    hourly = MonthlyReports(read_table(spark, data_dir, "report_files"), period).hourly(off_scale)
+
+    def export_days() -> DataFrame:
+        # Parsing the files again for the roll-up is cheaper than storing and re-reading every hour.
+        days = staged(hourly.groupBy(*DAY_KEY).agg(F.count("*").alias("n_hours"), *daily_figures()))
+        daily = output.save("daily_features", with_features(days.dropna(subset="obs_date").drop("n_hours")))
+        tables = {"daily": daily, "model": rows_with_target(daily), "strict": strict_rows(daily)}
+        sizes = [tagged(table_summary(days, "obs_date", "station", weight="n_hours"), table="hourly")]
+        sizes += [tagged(table_summary(rows, "obs_date", "station"), table=name) for name, rows in tables.items()]
+        in_order = {name: rows.orderBy(*DAY_KEY) for name, rows in tables.items()}
+        output.write_all(exports={**in_order, "reports/tables": union_all(sizes)})
+        return daily
+
+    daily, _ = concurrently(spark, export_days, lambda: output.export("hourly", hourly))
     return daily
+
+
+@job
+def model_table_profile(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
+    """Describe the target, label and features of the reports' station-days that have a target."""
+    hourly = MonthlyReports(read_table(spark, data_dir, "report_files"), period).hourly()
+    columns = (TARGET, LABEL, *DAILY_INDEX, *HOUR_COUNTS, *HISTORY)
+    return describe(tally_values(rows_with_target(with_features(roll_up_days(hourly))), columns), columns)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.domain import CATEGORICAL_PREDICTORS, DAY_KEY, HOUR_KEY, SPLIT_DATE, STUDY_PERIOD, Period
 from hazecast.jobs import job
-from hazecast.operators.columns import require_columns
+from hazecast.operators.columns import require_columns, tagged
 from hazecast.plans import districts, master, reports, weather
 from hazecast.plans.daily import roll_up_days, with_features
 from hazecast.plans.datasets import DATASET_COLUMNS, model_rows, write_splits
@@ -43,9 +43,11 @@ class Study:
         self.output = OutputFolder(spark, output_dir, stamp=f"{period.start}..{period.end} {inputs}")
 
     def daily(self) -> DataFrame:
-        """Write ``hourly`` and ``daily`` from the reports."""
-        hourly = self.output.save("hourly", lambda: reports.build_hourly(self._read("report_files"), self.period))
-        readings = require_columns(hourly, (*HOUR_KEY, "aqhi", "has_asterisk"), "the hourly table")
+        """Write ``hourly`` and ``daily`` from the reports, and list the months that gave nothing."""
+        if not self.output.is_finished("hourly", *reports.INGEST_FINDINGS):
+            monthly = reports.MonthlyReports(self._read("report_files"), self.period)
+            self.output.write_all(tables={"hourly": monthly.hourly()}, exports=monthly.findings())
+        readings = require_columns(self.output.read("hourly"), (*HOUR_KEY, "aqhi", "has_asterisk"), "the hourly table")
         return self.output.save("daily", with_features(roll_up_days(readings)))
 
     def station_maps(self) -> None:
@@ -65,9 +67,8 @@ class Study:
         return {kind.name: table for kind, table in zip(WEATHER_KINDS, tables, strict=True)}
 
     def master(self) -> DataFrame:
-        """Write ``located_daily`` and ``master``, with the ingest log and the audits of the merge."""
-        log = partial(reports.write_ingest_log, self.output, self._read("report_files"), self.period)
-        daily, weather_days, _ = concurrently(self.spark, self.daily, self.weather, log)
+        """Write ``located_daily`` and ``master``, with the audits of the merge."""
+        daily, weather_days = concurrently(self.spark, self.daily, self.weather)
         air = self.output.save("located_daily", districts.with_districts(daily, self.output.read("air_station_map")))
         self.output.write_all(
             tables={"master": master.build_master(air, weather_days)},
@@ -110,6 +111,17 @@ def master_table(
     return Study(spark, data_dir, output_dir, period).master()
 
 
+@job
+def master_merge_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = STUDY_PERIOD
+) -> DataFrame:
+    """Count the repeated keys in each input of the weather merge, and the repeats in its result."""
+    study = Study(spark, data_dir, output_dir, period)
+    study.master()
+    before, after = study.output.read("reports/input_repeats"), study.output.read("reports/master_repeats")
+    return tagged(before, stage="before").unionByName(tagged(after, stage="after"))
+
+
 @job
 def raw_to_model_ready(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = STUDY_PERIOD

@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.domain import DAILY_INDEX, DAY_KEY, HOUR_COUNTS, HOUR_KEY, SPLIT_DATE
-from hazecast.functions.dates import month_number
 from hazecast.functions.text import trimmed
 from hazecast.jobs import job
 from hazecast.operators.columns import tagged, union_all
-from hazecast.operators.dedup import keep_first, keep_last, replace_by_key
+from hazecast.operators.dedup import keep_first, replace_by_key
 from hazecast.plans.daily import roll_up_days, with_features
 from hazecast.plans.feed import ARRIVAL_ORDER, first_per_hour, read_messages
 from hazecast.session import concurrently
@@ -28,12 +27,15 @@ from hazecast.storage.tables import PartitionedTable
 
 SERIES_DAY_KEY = ("kind", "entry_no", "obs_date")
 
+# The smallest span that an update rewrites. Large feeds should use one day.
+PARTITION_DAYS = 64
+
 _SAME_NUMBER = 1e-9
 
 
-def monthly_table(output: OutputFolder, name: str) -> PartitionedTable:
-    """A stored table partitioned by the month of ``obs_date``, since new data is mostly recent."""
-    return output.partitioned_table(name, month_number("obs_date"))
+def dated_table(output: OutputFolder, name: str, partition_days: int = PARTITION_DAYS) -> PartitionedTable:
+    """A stored table partitioned by spans of ``obs_date``, since new data is mostly recent."""
+    return output.partitioned_table(name, f"floor(unix_date(obs_date) / {partition_days:d})")
 
 
 def merge_first_messages(stored: DataFrame, messages: DataFrame) -> DataFrame:
@@ -45,23 +47,27 @@ def merge_corrections(table: PartitionedTable, messages: DataFrame) -> None:
     """Keep each hour's latest message in the table, and when the hour was first heard of."""
 
     def latest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        first_heard = F.min("first_received_at").alias("first_heard")
-        hours = keep_last(stored.unionByName(new), HOUR_KEY, ARRIVAL_ORDER, also=[first_heard])
-        return hours.withColumn("first_received_at", F.col("first_heard")).drop("first_heard")
+        last = F.max(F.struct(*ARRIVAL_ORDER, "aqhi", "has_asterisk")).alias("last")
+        hours = stored.unionByName(new).groupBy(*HOUR_KEY).agg(last, F.min("first_received_at").alias("first"))
+        return hours.select(*HOUR_KEY, "last.*", F.col("first").alias("first_received_at"))
 
     table.upsert(messages.drop("aqhi_raw").withColumn("first_received_at", F.col("received_at")), latest)
 
 
 @job
 def feed_corrections_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date = SPLIT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    since: date = SPLIT_DATE,
+    partition_days: int = PARTITION_DAYS,
 ) -> DataFrame:
     """Store the messages received before ``since``, then let the later ones correct them.
 
     ``action`` says whether the later messages ``inserted`` or ``updated`` an hour or it was ``kept``.
     """
     messages = read_messages(spark, data_dir)
-    hourly = monthly_table(OutputFolder(spark, output_dir), "corrected_hourly")
+    hourly = dated_table(OutputFolder(spark, output_dir), "corrected_hourly", partition_days)
     merge_corrections(hourly, messages.where(_before("received_at", since)))
     merge_corrections(hourly, messages.where(~_before("received_at", since)))
     action = (
@@ -72,22 +78,23 @@ def feed_corrections_upsert(
     return hourly.read().select(*HOUR_KEY, "aqhi", "has_asterisk", "cell_id", action.alias("action"))
 
 
-def refresh_features(output: OutputFolder, messages: DataFrame) -> None:
-    """Bring the stored tables ``hourly`` and ``daily_features`` up to date with new messages.
+def refresh_features(hourly: PartitionedTable, features: PartitionedTable, messages: DataFrame) -> None:
+    """Bring a stored hourly table and the daily features made from it up to date with new messages.
 
     Only the days with new messages are rolled up again, and only their stations' histories are
     recomputed, from the stored daily figures. ``action`` is what last happened to a row:
     ``inserted``, ``updated``, or ``kept`` since the first load.
     """
-    hourly, features = monthly_table(output, "hourly"), monthly_table(output, "daily_features")
     messages = messages.drop("aqhi_raw")
-    months = hourly.upsert(messages, merge_first_messages)
     if features.last_commit() is None:
+        hourly.upsert(messages, merge_first_messages)
         features.replace_partitions(with_features(roll_up_days(hourly.read())).withColumn("action", F.lit("kept")))
         return
 
     new_days = staged(messages.select(*DAY_KEY).distinct())
-    revised = roll_up_days(hourly.read_partitions(months, like=messages).join(new_days, list(DAY_KEY), "left_semi"))
+    partitions = hourly.partitions_of(new_days)
+    hourly.upsert(messages, merge_first_messages, partitions)
+    revised = roll_up_days(hourly.read_partitions(partitions).join(new_days, list(DAY_KEY), "left_semi"))
     stored = features.read().join(new_days.select("station").distinct(), "station", "left_semi")
     days = replace_by_key(stored.select(*DAY_KEY, *DAILY_INDEX, *HOUR_COUNTS), revised, DAY_KEY)
     features.upsert(staged(_changed_rows(stored, with_features(days))), partial(replace_by_key, keys=DAY_KEY))
@@ -106,7 +113,11 @@ def _changed_rows(stored: DataFrame, current: DataFrame) -> DataFrame:
 
 @job
 def daily_features_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date = SPLIT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    since: date = SPLIT_DATE,
+    partition_days: int = PARTITION_DAYS,
 ) -> DataFrame:
     """Store the features of the messages received before ``since``, then refresh them with the rest.
 
@@ -114,9 +125,10 @@ def daily_features_refresh(
     """
     messages = read_messages(spark, data_dir)
     output = OutputFolder(spark, output_dir)
-    refresh_features(output, messages.where(_before("received_at", since)))
-    refresh_features(output, messages.where(~_before("received_at", since)))
-    return output.read("daily_features")
+    hourly, features = (dated_table(output, name, partition_days) for name in ("hourly", "daily_features"))
+    refresh_features(hourly, features, messages.where(_before("received_at", since)))
+    refresh_features(hourly, features, messages.where(~_before("received_at", since)))
+    return features.read()
 
 
 def _before(moment: str, day: date) -> Column:
@@ -152,7 +164,7 @@ def merge_revisions(stored: DataFrame, revisions: DataFrame) -> DataFrame:
 @job
 def current_year_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each rain and wind station's history, then merge its fresher current-year series in."""
-    history = OutputFolder(spark, output_dir).partitioned_table("series_history", F.year("obs_date"))
+    history = OutputFolder(spark, output_dir).partitioned_table("series_history", "year(obs_date)")
     _, revisions = concurrently(
         spark,
         lambda: history.replace_partitions(read_series_days(spark, data_dir, "all_year_url").withColumn("action", F.lit("kept"))),

@@ -11,7 +11,7 @@ from hazecast.functions.readings import rain_columns
 from hazecast.functions.text import number
 from hazecast.jobs import job
 from hazecast.operators.columns import tagged, trim_columns, union_all
-from hazecast.operators.dedup import keep_first
+from hazecast.operators.dedup import first_and_aggregates
 from hazecast.plans.districts import district_grid, locate_weather_stations
 from hazecast.session import concurrently
 from hazecast.sources import series, sheets
@@ -166,9 +166,9 @@ def district_weather_sources(spark: SparkSession, data_dir: str, period: Period
         rows = rows.select(*DISTRICT_DAY, *source_order(kind), "station_name", F.col(value).alias("chosen_value"))
 
         extremes = [F.min("chosen_value").alias("low"), F.max("chosen_value").alias("high")]
-        per_entry = keep_first(rows, [*DISTRICT_DAY, "entry_no"], line_columns(kind), also=extremes)
+        per_entry = first_and_aggregates(rows, [*DISTRICT_DAY, "entry_no"], line_columns(kind), *extremes)
         spread = [F.count("*").alias("n_entries"), F.min("low").alias("min_value"), F.max("high").alias("max_value")]
-        chosen = keep_first(per_entry, DISTRICT_DAY, ["entry_no"], also=spread)
+        chosen = first_and_aggregates(per_entry, DISTRICT_DAY, ["entry_no"], *spread)
         return tagged(chosen.drop("low", "high", *line_columns(kind)), kind=kind.name)
 
     return union_all(concurrently(spark, *(partial(sources, kind) for kind in WEATHER_KINDS)))

@@ -7,6 +7,7 @@ from hazecast.domain import HOUR_KEY
 from hazecast.functions.dates import iso_date
 from hazecast.functions.readings import reading_columns
 from hazecast.functions.text import null_if_empty, trimmed, whole_number
+from hazecast.operators.columns import with_columns_once
 
 
 def type_messages(cells: DataFrame, off_scale: float | None = None) -> DataFrame:
@@ -15,22 +16,19 @@ def type_messages(cells: DataFrame, off_scale: float | None = None) -> DataFrame
     The status names the first unusable field (``no_hour``, ``no_date``, ``no_station``) or is
     ``ok``. A message without a reading is still ``ok``. The station as sent stays in ``station_raw``.
     """
-    typed = cells.withColumns(
-        {
-            "station_raw": F.col("station"),
-            "station": null_if_empty(trimmed("station")),
-            "obs_date": iso_date("date_text"),
-            "hour_index": whole_number("hour_text"),
-            **reading_columns("aqhi_raw", off_scale),
-        }
-    )
+    key = {
+        "station": null_if_empty(trimmed("station_raw")),
+        "obs_date": iso_date("date_text"),
+        "hour_index": whole_number("hour_text"),
+    }
+    typed = with_columns_once(cells.withColumnRenamed("station", "station_raw"), key)
     status = (
         F.when(F.col("hour_index").isNull(), "no_hour")
         .when(F.col("obs_date").isNull(), "no_date")
         .when(F.col("station").isNull(), "no_station")
         .otherwise("ok")
     )
-    return typed.withColumn("status", status)
+    return typed.withColumns({**reading_columns("aqhi_raw", off_scale), "status": status})
 
 
 def usable_messages(cells: DataFrame, off_scale: float | None = None) -> DataFrame:
@@ -39,9 +37,10 @@ def usable_messages(cells: DataFrame, off_scale: float | None = None) -> DataFra
     return usable.select(*HOUR_KEY, "aqhi", "has_asterisk", "cell_id", "received_at", "aqhi_raw")
 
 
-def rejected_messages(typed: DataFrame) -> DataFrame:
-    """The unusable rows of ``type_messages`` as they were sent, with the ``reason``."""
-    return typed.where(F.col("status") != "ok").select(
+def rejected_messages(cells: DataFrame) -> DataFrame:
+    """The unusable messages as they were sent, with the ``reason``."""
+    rejected = type_messages(cells).where(F.col("status") != "ok")
+    return rejected.select(
         "cell_id",
         "received_at",
         F.col("station_raw").alias("station"),

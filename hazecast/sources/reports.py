@@ -15,7 +15,8 @@ from hazecast.functions.delimited import (
 )
 from hazecast.functions.readings import index_reading
 from hazecast.functions.text import null_if_empty, trimmed, whole_number
-from hazecast.operators.dedup import keep_first
+from hazecast.operators.columns import with_columns_once
+from hazecast.operators.dedup import first_and_aggregates, keep_first
 from hazecast.operators.timeseries import forward_fill
 from hazecast.sources.decoding import decode_files
 from hazecast.sources.inputs import spread_files
@@ -66,7 +67,7 @@ def choose_files(files: DataFrame, period: Period) -> DataFrame:
     The choice is made from the names alone, so the files that lose are never decoded.
     """
     names = month_candidates(files.select("file_id", "folder", "file_name"), period)
-    chosen = keep_first(names, MONTH_KEY, file_preference(), also=[F.count("*").alias("n_candidates")])
+    chosen = first_and_aggregates(names, MONTH_KEY, file_preference(), F.count("*").alias("n_candidates"))
     return files.join(chosen.select("file_id", "yyyymm", "n_candidates"), "file_id")
 
 
@@ -85,34 +86,46 @@ def describe_encodings(files: DataFrame) -> DataFrame:
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
-    """The files without their bytes, with ``encoding``, ``readable`` and, if so, ``n_cells``."""
-    hours = F.filter("records", lambda fields: whole_number(F.get(fields, F.col("hour_at"))).isNotNull())
-    stations = F.filter("header", _is_station)
-    n_cells = F.when(F.col("readable"), F.array_size(hours).cast("bigint") * F.array_size(stations))
-    return _parse(files).select(*_lineage(files), "encoding", "readable", n_cells.alias("n_cells"))
-
-
-def with_coverage(files: DataFrame) -> DataFrame:
-    """Add ``readable``, and the ``stations`` and ``months`` in which a file can have cells.
+    """Add ``encoding`` and ``readable`` and, for readable files, what they hold.
 
-    A month is given by its first day. Null stands for cells without a date, which any file may have.
+    That is ``n_cells``, and the ``stations`` and ``months`` in which the cells fall. A month is given
+    by its first day, and by null for cells without a date. No file is expanded to rows for this.
     """
-    date_texts = F.array_distinct(F.transform("records", lambda fields: F.get(fields, F.col("date_at"))))
-    months = F.array_distinct(F.transform(date_texts, lambda text: F.trunc(iso_date(text), "month")))
-    stations = F.filter("header", _is_station)
-    return _parse(files).select(*files.columns, "readable", stations.alias("stations"), months.alias("months"))
-
-
-def read_cells(files: DataFrame) -> DataFrame:
+    hours = F.filter("records", lambda fields: whole_number(F.get(fields, F.col("hour_at"))).isNotNull())
+    date_texts = F.transform(hours, lambda fields: F.get(fields, F.col("date_at")))
+    # An empty date repeats the one above it, unless it is the first.
+    stated = F.filter("date_texts", lambda text, position: (position == 0) | (text != ""))
+    contents = {
+        "n_cells": F.array_size("date_texts").cast("bigint") * F.array_size(F.filter("header", _is_station)),
+        "stations": F.array_distinct(F.filter("header", _is_station)),
+        "months": F.array_distinct(F.transform(stated, lambda text: F.trunc(iso_date(text), "month"))),
+    }
+    parsed = _parse(files).withColumn("date_texts", F.when(F.col("readable"), date_texts))
+    return parsed.withColumns(contents).select(*files.columns, "encoding", "readable", *contents)
+
+
+def station_months(inspected: DataFrame, *keep: str) -> DataFrame:
+    """One row per file of ``inspect_files`` and ``station_month``, a struct that is never null."""
+    by_month = inspected.select(*keep, "stations", F.explode("months").alias("obs_date"))
+    by_station = by_month.withColumn("station", F.explode("stations"))
+    return by_station.select(*keep, F.struct("station", "obs_date").alias("station_month"))
+
+
+def read_cells(files: DataFrame, repeats: bool = True) -> DataFrame:
     """One row per hour line and station column of every readable file.
 
     Adds ``line_no``, ``column_no``, ``obs_date``, ``hour_index``, ``station`` and ``aqhi_raw`` to
-    the files' other columns. A day's date stands on its first line only and is carried down.
+    the files' other columns. A day's date stands on its first line only and is carried down. Without
+    ``repeats``, a file gives only its first line for an hour and its first column for a station.
+    A file's lines never leave the task that parsed it.
     """
     hours = _lines(files).where(F.col("hour_index").isNotNull())
-    dated = forward_fill(hours, "date_text", ["file_id"], "line_no").withColumn("obs_date", iso_date("date_text"))
-    columns = ("line_no", "column_no", "obs_date", "hour_index", "station", "aqhi_raw")
-    return _unpivot_stations(dated).select(*_lineage(files), *columns)
+    filled = forward_fill(hours, "date_text", ["file_id"], "line_no")
+    lines = with_columns_once(filled, {"obs_date": iso_date("date_text")})
+    if not repeats:
+        lines = keep_first(lines, ["file_id", "obs_date", "hour_index"], ["line_no"])
+    cells = _unpivot_stations(lines, "station_columns" if repeats else "first_station_columns")
+    return cells.select(*_lineage(files), "line_no", "column_no", "obs_date", "hour_index", "station", "aqhi_raw")
 
 
 def read_summaries(files: DataFrame) -> DataFrame:
@@ -147,8 +160,9 @@ def _is_station(name: Column) -> Column:
 
 def _parse(files: DataFrame) -> DataFrame:
     """A file is readable if its header has a date and an hour and no line is wider than it."""
+    # Decoding comes first because Spark forgets the partitioning across a Python function.
     return (
-        decode_files(spread_files(files, "file_id"))
+        spread_files(decode_files(files), "file_id")
         .withColumn("grid", grid_below_preamble("text", PREAMBLE_LINES))
         .withColumns({"header": header_names("grid"), "records": skip_first("grid", 1)})
         .withColumns({"date_at": position_of("header", DATE_COLUMN), "hour_at": position_of("header", HOUR_COLUMN)})
@@ -157,27 +171,30 @@ def _parse(files: DataFrame) -> DataFrame:
 
 
 def _lines(files: DataFrame) -> DataFrame:
+    """The lines of readable files, each with the header's station names at their positions."""
+
+    def first_station(name: Column, position: Column) -> Column:
+        return F.when(_is_station(name) & (F.array_position("header", name) == position + 1), name)
+
+    layout = {
+        "station_columns": F.transform("header", lambda name: F.when(_is_station(name), name)),
+        "first_station_columns": F.transform("header", first_station),
+    }
     records = F.posexplode(F.when(F.col("readable"), F.col("records"))).alias("position", "fields")
-    return (
-        _parse(files)
-        .select(*_lineage(files), "header", "date_at", "hour_at", records)
-        .withColumns(
-            {
-                "line_no": F.col("position") + _FIRST_RECORD_LINE,
-                "date_text": null_if_empty(F.get("fields", F.col("date_at"))),
-                "hour_text": F.get("fields", F.col("hour_at")),
-            }
-        )
-        .withColumn("hour_index", whole_number("hour_text"))
-    )
+    lines = _parse(files).withColumns(layout).select(*_lineage(files), *layout, "date_at", "hour_at", records)
+    texts = {
+        "line_no": F.col("position") + _FIRST_RECORD_LINE,
+        "date_text": null_if_empty(F.get("fields", F.col("date_at"))),
+        "hour_text": F.get("fields", F.col("hour_at")),
+    }
+    return with_columns_once(lines.withColumns(texts), {"hour_index": whole_number("hour_text")})
 
 
-def _unpivot_stations(lines: DataFrame) -> DataFrame:
+def _unpivot_stations(lines: DataFrame, names: str = "station_columns") -> DataFrame:
     """Wide to long by each file's own header. Fields missing from a short line give null cells."""
+    column_at = F.col("column_at")
     return (
-        lines.select("*", F.posexplode("header").alias("column_at", "station"))
-        .where(_is_station(F.col("station")))
-        .withColumns(
-            {"column_no": F.col("column_at") + 1, "aqhi_raw": null_if_empty(F.get("fields", F.col("column_at")))}
-        )
+        lines.select("*", F.posexplode_outer(names).alias("column_at", "station"))
+        .where(F.col("station").isNotNull())
+        .withColumns({"column_no": column_at + 1, "aqhi_raw": null_if_empty(F.get("fields", column_at))})
     )

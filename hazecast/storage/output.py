@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.session import concurrently
 from hazecast.storage.filesystem import StoragePath
@@ -33,7 +33,7 @@ class OutputFolder:
         """The table of this name, written or not."""
         return StoredTable(self.spark, str(self.path / name))
 
-    def partitioned_table(self, name: str, partition: Column) -> PartitionedTable:
+    def partitioned_table(self, name: str, partition: str) -> PartitionedTable:
         """The table of this name, for updates by partition."""
         return PartitionedTable(self.spark, str(self.path / name), partition)
 

@@ -12,7 +12,7 @@ from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -104,24 +104,25 @@ class StoredTable:
 class PartitionedTable(StoredTable):
     """A table whose updates read and rewrite only the partitions that they touch.
 
-    ``partition`` is an integer expression over the rows. Its values are listed in the commit file,
-    so it must be bounded, like a year or a month, and not grow with the number of stations.
+    ``partition`` is a SQL expression that gives each row an integer. Its values are listed in the
+    commit file, so the calendar must bound them: a year, month or day, but never a station.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column) -> None:
+    def __init__(self, spark: SparkSession, path: str, partition: str) -> None:
         super().__init__(spark, path)
-        self._partition = F.coalesce(partition.cast("int"), F.lit(0))
+        self._layout = f"partitioned by {partition}"
+        self._partition = F.expr(f"coalesce(CAST({partition} AS INT), 0)")
+        commit = self.last_commit()
+        if commit is not None and commit.stamp != self._layout:
+            raise ValueError(f"the table at {path} exists and is not {self._layout}")
 
     def partitions_of(self, df: DataFrame) -> set[str]:
         """The partitions to which the rows of ``df`` belong."""
         return {str(value) for (value,) in df.select(self._partition).distinct().collect()}
 
-    def read_partitions(self, partitions: Collection[str] | None, like: DataFrame) -> DataFrame:
-        """The rows of some partitions or, for ``None``, of all; at first an empty copy of ``like``."""
-        commit = self.last_commit()
-        if commit is None:
-            return empty_table(self.spark, like.schema)
-        return self._scan(commit, commit.folders if partitions is None else partitions)
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """The current rows of some partitions."""
+        return self._scan(self._required_commit(), partitions)
 
     def replace_partitions(self, df: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make ``df`` the whole content of ``partitions``, or of the table if none are named."""
@@ -138,15 +139,17 @@ class PartitionedTable(StoredTable):
             column, _, name = child.partition("=")
             if column == _PARTITION:
                 folders[name] = f"{version}/{child}"
-        self._commit(version, Commit(df.schema.jsonValue(), folders))
+        self._commit(version, Commit(df.schema.jsonValue(), folders, stamp=self._layout))
 
-    def upsert(self, changes: DataFrame, merge: Merge, partitions: Collection[str] | None = None) -> Collection[str]:
+    def upsert(self, changes: DataFrame, merge: Merge, partitions: Collection[str] | None = None) -> None:
         """Replace the partitions that ``changes`` touch by ``merge(their rows, changes)``.
 
-        Returns those partitions. Passing them in, where they are known, saves a pass over the
-        changes. With an idempotent ``merge`` a stopped upsert can simply be run again.
+        Naming those ``partitions``, where they are known, saves a pass over the changes. With an
+        idempotent ``merge`` a stopped upsert can simply be run again.
         """
+        if self.last_commit() is None:
+            self.replace_partitions(merge(empty_table(self.spark, changes.schema), changes))
+            return
         touched = self.partitions_of(changes) if partitions is None else partitions
-        if touched or self.last_commit() is None:
-            self.replace_partitions(merge(self.read_partitions(touched, like=changes), changes), touched)
-        return touched
+        if touched:
+            self.replace_partitions(merge(self.read_partitions(touched), changes), touched)

@@ -1,6 +1,7 @@
 """Tables that are kept current from the live hourly feed."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,64 +14,100 @@ from hazecast.jobs import job
 from hazecast.operators.dedup import replace_by_key
 from hazecast.plans.daily import daily_figures
 from hazecast.plans.districts import air_station_districts, districts_by_station
-from hazecast.plans.updates import merge_first_messages, monthly_table
-from hazecast.sources.feed import rejected_messages, type_messages, usable_messages
-from hazecast.sources.inputs import read_table
+from hazecast.plans.updates import PARTITION_DAYS, dated_table, merge_first_messages
+from hazecast.sources.feed import rejected_messages, usable_messages
 from hazecast.storage.output import OutputFolder
 from hazecast.storage.scratch import staged
 from hazecast.storage.tables import Merge
-from hazecast.streaming.inbox import append_batches, catch_up, merge_batches, replay
-
-
-def hourly_writer(cells: DataFrame, output: OutputFolder) -> DataStreamWriter:
-    """Keep the table ``hourly`` at the earliest message of each station and hour."""
-    hourly = monthly_table(output, "hourly")
-    messages = usable_messages(cells).drop("aqhi_raw")
-    return merge_batches(output, "hourly", messages, lambda batch: hourly.upsert(batch, merge_first_messages))
-
-
-def quarantine_writer(cells: DataFrame, output: OutputFolder) -> DataStreamWriter:
-    """Append every delivery of an unusable message to ``quarantine/messages``."""
-    return append_batches(output, "quarantine/messages", rejected_messages(type_messages(cells)))
-
-
-def daily_writer(cells: DataFrame, output: OutputFolder) -> DataStreamWriter:
-    """Keep each station-day's peak, mean and counts current in the table ``daily``."""
-    figures = [F.count("*").alias("n_hours"), *daily_figures()]
-    messages = usable_messages(cells).drop("aqhi_raw")
-    return _summary_writer(output, "daily", messages, merge_first_messages, DAY_KEY, figures)
-
-
-def alert_writer(cells: DataFrame, output: OutputFolder) -> DataStreamWriter:
-    """Keep one row in ``alerts`` per station-day on which any message reaches high risk.
-
-    Here ``10+`` counts as 11, since the worst hours must not be the ones that raise no alert.
-    """
-    high = usable_messages(cells, OFF_SCALE_INDEX).where(F.col("aqhi") >= HIGH_RISK_INDEX).select(*HOUR_KEY, "aqhi")
-    figures = [
-        F.min("hour_index").alias("first_hour"),
-        F.max("hour_index").alias("last_hour"),
-        F.count("*").alias("n_hours"),
-        F.max("aqhi").alias("peak_aqhi"),
-    ]
-    return _summary_writer(output, "alerts", high, _merge_peaks, DAY_KEY, figures)
-
-
-def district_peak_writer(cells: DataFrame, output: OutputFolder, station_districts: DataFrame) -> DataStreamWriter:
-    """Keep each district's daily peak, and the station that sent it, in ``district_peaks``."""
-    places = station_districts.select("station", "index_right", "district").where(F.col("index_right").isNotNull())
-    readings = usable_messages(cells).where(F.col("aqhi").isNotNull()).select(*DAY_KEY, "aqhi")
-    figures = [
-        F.max("district").alias("district"),
-        F.max("aqhi").alias("peak_aqhi"),
-        F.min_by("station", F.struct(-F.col("aqhi"), "station")).alias("peak_station"),
-        F.count("*").alias("n_stations"),
-    ]
-
-    def locate(batch: DataFrame) -> DataFrame:
-        return staged(_peaks(batch).join(places, "station"))
-
-    return _summary_writer(output, "district_peaks", readings, _merge_peaks, ["index_right", "obs_date"], figures, locate)
+from hazecast.streaming.inbox import append_batches, catch_up, merge_batches, replay_table
+
+
+@dataclass(frozen=True)
+class LiveFeed:
+    """A stream of raw messages. Each method gives the writer of one table, not yet started."""
+
+    cells: DataFrame
+    output: OutputFolder
+    partition_days: int = PARTITION_DAYS
+
+    @classmethod
+    def replayed(cls, spark: SparkSession, data_dir: str, output_dir: str | None, partition_days: int) -> "LiveFeed":
+        """The stored feed, read again as a stream."""
+        output = OutputFolder(spark, output_dir)
+        return cls(replay_table(output, data_dir, "hourly_cells", "received_at"), output, partition_days)
+
+    def hourly(self) -> DataStreamWriter:
+        """Keep ``hourly`` at the earliest message of each station and hour."""
+        table = dated_table(self.output, "hourly", self.partition_days)
+        messages = usable_messages(self.cells).drop("aqhi_raw")
+        return merge_batches(self.output, "hourly", messages, lambda batch: table.upsert(batch, merge_first_messages))
+
+    def quarantine(self) -> DataStreamWriter:
+        """Append every delivery of an unusable message to ``quarantine/messages``."""
+        return append_batches(self.output, "quarantine/messages", rejected_messages(self.cells))
+
+    def daily(self) -> DataStreamWriter:
+        """Keep each station-day's peak, mean and counts current in ``daily``."""
+        figures = [F.count("*").alias("n_hours"), *daily_figures()]
+        messages = usable_messages(self.cells).drop("aqhi_raw")
+        return self._summary("daily", messages, merge_first_messages, DAY_KEY, figures)
+
+    def alerts(self) -> DataStreamWriter:
+        """Keep one row in ``alerts`` per station-day on which any message reaches high risk.
+
+        Here ``10+`` counts as 11, since the worst hours must not be the ones that raise no alert.
+        """
+        high = usable_messages(self.cells, OFF_SCALE_INDEX).where(F.col("aqhi") >= HIGH_RISK_INDEX)
+        figures = [
+            F.min("hour_index").alias("first_hour"),
+            F.max("hour_index").alias("last_hour"),
+            F.count("*").alias("n_hours"),
+            F.max("aqhi").alias("peak_aqhi"),
+        ]
+        return self._summary("alerts", high.select(*HOUR_KEY, "aqhi"), _merge_peaks, DAY_KEY, figures)
+
+    def district_peaks(self, station_districts: DataFrame) -> DataStreamWriter:
+        """Keep each district's daily peak, and the station that sent it, in ``district_peaks``."""
+        places = station_districts.select("station", "index_right", "district").where(F.isnotnull("index_right"))
+        readings = usable_messages(self.cells).where(F.isnotnull("aqhi")).select(*DAY_KEY, "aqhi")
+        figures = [
+            F.max("district").alias("district"),
+            F.max("aqhi").alias("peak_aqhi"),
+            F.min_by("station", F.struct(-F.col("aqhi"), "station")).alias("peak_station"),
+            F.count("*").alias("n_stations"),
+        ]
+
+        def locate(batch: DataFrame) -> DataFrame:
+            return staged(_peaks(batch).join(places, "station"))
+
+        return self._summary("district_peaks", readings, _merge_peaks, ["index_right", "obs_date"], figures, locate)
+
+    def _summary(
+        self,
+        name: str,
+        stream: DataFrame,
+        merge_details: Merge,
+        key: Sequence[str],
+        figures: Sequence[Column],
+        prepare: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataStreamWriter:
+        """Merge each batch into ``<name>_details``, then summarise again the keys that it touched.
+
+        Counts and means cannot be added up batch by batch once messages repeat or displace each
+        other. The details absorb that, and replaying the batch heals a stop between the two writes.
+        """
+        details = dated_table(self.output, f"{name}_details", self.partition_days)
+        summary = dated_table(self.output, name, self.partition_days)
+
+        def merge(batch: DataFrame) -> None:
+            rows = prepare(batch) if prepare else batch
+            touched = staged(rows.select(*key).distinct())
+            partitions = details.partitions_of(touched)
+            details.upsert(rows, merge_details, partitions)
+            affected = details.read_partitions(partitions).join(touched, list(key), "left_semi")
+            summary.upsert(affected.groupBy(*key).agg(*figures), partial(replace_by_key, keys=key), partitions)
+
+        return merge_batches(self.output, name, stream, merge)
 
 
 def _peaks(readings: DataFrame) -> DataFrame:
@@ -81,65 +118,42 @@ def _merge_peaks(stored: DataFrame, readings: DataFrame) -> DataFrame:
     return _peaks(stored.unionByName(readings))
 
 
-def _summary_writer(
-    output: OutputFolder,
-    name: str,
-    stream: DataFrame,
-    merge_details: Merge,
-    key: Sequence[str],
-    figures: Sequence[Column],
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-) -> DataStreamWriter:
-    """Merge each batch into ``<name>_details``, then summarise again the keys that it touched.
-
-    Counts and means cannot be added up batch by batch once messages repeat or displace each other.
-    The details absorb that, and a stop between the two writes is healed when the batch is replayed.
-    """
-    details, summary = monthly_table(output, f"{name}_details"), monthly_table(output, name)
-
-    def merge(batch: DataFrame) -> None:
-        rows = prepare(batch)
-        touched = staged(rows.select(*key).distinct())
-        months = details.upsert(rows, merge_details, details.partitions_of(touched))
-        affected = details.read_partitions(months, like=rows).join(touched, list(key), "left_semi")
-        summary.upsert(affected.groupBy(*key).agg(*figures), partial(replace_by_key, keys=key), months)
-
-    return merge_batches(output, name, stream, merge)
-
-
-def _replay_feed(output: OutputFolder, data_dir: str) -> DataFrame:
-    return replay(output, "hourly_cells", read_table(output.spark, data_dir, "hourly_cells"), "received_at")
-
-
 @job
-def stream_feed_hourly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_feed_hourly(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, partition_days: int = PARTITION_DAYS
+) -> DataFrame:
     """Stream the feed into a table of first readings per station and hour, and a quarantine."""
-    output = OutputFolder(spark, output_dir)
-    cells = _replay_feed(output, data_dir)
-    catch_up(hourly_writer(cells, output), quarantine_writer(cells, output))
-    return output.read("hourly")
+    feed = LiveFeed.replayed(spark, data_dir, output_dir, partition_days)
+    catch_up(feed.hourly(), feed.quarantine())
+    return feed.output.read("hourly")
 
 
 @job
-def stream_daily_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_rollup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, partition_days: int = PARTITION_DAYS
+) -> DataFrame:
     """Stream the feed into daily figures that every late message revises, however old its day."""
-    output = OutputFolder(spark, output_dir)
-    catch_up(daily_writer(_replay_feed(output, data_dir), output))
-    return output.read("daily")
+    feed = LiveFeed.replayed(spark, data_dir, output_dir, partition_days)
+    catch_up(feed.daily())
+    return feed.output.read("daily")
 
 
 @job
-def stream_high_risk_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_high_risk_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, partition_days: int = PARTITION_DAYS
+) -> DataFrame:
     """Stream the feed into one alert per station and day on which the index reaches 7."""
-    output = OutputFolder(spark, output_dir)
-    catch_up(alert_writer(_replay_feed(output, data_dir), output))
-    return output.read("alerts")
+    feed = LiveFeed.replayed(spark, data_dir, output_dir, partition_days)
+    catch_up(feed.alerts())
+    return feed.output.read("alerts")
 
 
 @job
-def stream_district_peaks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_district_peaks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, partition_days: int = PARTITION_DAYS
+) -> DataFrame:
     """Stream the feed into each district's daily peak. The stations are located once, beforehand."""
-    output = OutputFolder(spark, output_dir)
-    station_districts = output.save("air_station_map", districts_by_station(air_station_districts(spark, data_dir)))
-    catch_up(district_peak_writer(_replay_feed(output, data_dir), output, station_districts))
-    return output.read("district_peaks")
+    feed = LiveFeed.replayed(spark, data_dir, output_dir, partition_days)
+    located = feed.output.save("air_station_map", districts_by_station(air_station_districts(spark, data_dir)))
+    catch_up(feed.district_peaks(located))
+    return feed.output.read("district_peaks")

@@ -4,7 +4,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hazecast.domain import DAY_KEY, DEFAULT_THRESHOLD, SPLIT_DATE
@@ -19,10 +18,9 @@ from hazecast.operators.dedup import replace_by_key
 from hazecast.operators.evaluation import confusion_counts, with_metrics
 from hazecast.plans.datasets import read_dataset
 from hazecast.plans.forecasts import judged
-from hazecast.sources.inputs import read_table
 from hazecast.storage.output import OutputFolder
 from hazecast.storage.scratch import checkpointed
-from hazecast.streaming.inbox import append_batches, catch_up, merge_batches, read_appended, replay
+from hazecast.streaming.inbox import append_batches, catch_up, merge_batches, read_appended, replay_rows, replay_table
 
 SCORES_SCHEMA = "row_id bigint, station string, obs_date date, prob double, pred int"
 
@@ -34,7 +32,7 @@ def monitor_writer(log: DataFrame, output: OutputFolder) -> DataStreamWriter:
     """
     monthly = judged(log).groupBy("model", month_text("obs_date").alias("yyyymm"))
     scores = with_metrics(monthly.agg(*confusion_counts("outcome", "prob", DEFAULT_THRESHOLD))).drop("accuracy", "f1")
-    table = output.partitioned_table("monthly_scores", F.col("yyyymm"))
+    table = output.partitioned_table("monthly_scores", "yyyymm")
 
     def merge(changed: DataFrame) -> None:
         table.upsert(checkpointed(changed), partial(replace_by_key, keys=["model", "yyyymm"]))
@@ -52,8 +50,7 @@ def scoring_writer(rows: DataFrame, output: OutputFolder, model: LogisticModel)
 def stream_forecast_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the forecast log into each model's monthly confusion counts, precision and recall."""
     output = OutputFolder(spark, output_dir)
-    log = replay(output, "forecast_log", read_table(spark, data_dir, "forecast_log"), "logged_at")
-    catch_up(monitor_writer(log, output))
+    catch_up(monitor_writer(replay_table(output, data_dir, "forecast_log", "logged_at"), output))
     return output.read("monthly_scores")
 
 
@@ -73,6 +70,6 @@ def stream_risk_scoring(
         if training is None:
             return empty_table(spark, SCORES_SCHEMA)
         saved.replace(LogisticModel.fit(training, balanced=True).to_table())
-    rows = replay(output, "model_rows", rows_of(dataset, "test"), "row_id")
+    rows = replay_rows(output, "model_rows", rows_of(dataset, "test"), "row_id")
     catch_up(scoring_writer(rows, output, LogisticModel.from_table(saved.read())))
     return read_appended(output, "risk_scores", SCORES_SCHEMA)

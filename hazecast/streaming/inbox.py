@@ -2,7 +2,7 @@
 
 None of the streams has a watermark, because no message is ever too late. Keeping every hour in
 Spark's state store for ever would not scale, so the stored tables are the state: each batch is
-merged into the months that it touches. All merges are idempotent, which turns Spark's replay of an
+merged into the partitions that it touches. All merges are idempotent, which turns Spark's replay of an
 unfinished batch into exactly-once results.
 """
 
@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from hazecast.sources.inputs import without_nan
-from hazecast.storage.filesystem import StoragePath
+from hazecast.sources.inputs import read_table, table_path, without_nan
 from hazecast.storage.output import OutputFolder
 
 REPLAY_BATCHES = 3
@@ -28,17 +27,30 @@ def read_inbox(spark: SparkSession, path: str, schema: StructType | str, files_p
     return without_nan(reader.parquet(path))
 
 
-def replay(output: OutputFolder, name: str, rows: DataFrame, spread_by: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stream of stored rows in several batches, to backfill a table through its live job.
+def replay_table(output: OutputFolder, data_dir: str, name: str, arrival: str) -> DataFrame:
+    """An input table as a stream of several batches, to backfill through a live job.
+
+    A table of enough files is streamed where it lies. A single file is first cut up by ``arrival``.
+    """
+    rows = read_table(output.spark, data_dir, name)
+    if len(rows.inputFiles()) < REPLAY_BATCHES:
+        return replay_rows(output, name, rows, arrival)
+    return _in_batches(rows, table_path(data_dir, name))
+
+
+def replay_rows(output: OutputFolder, name: str, rows: DataFrame, arrival: str) -> DataFrame:
+    """Any rows as a stream of several batches, each about one span of the ``arrival`` column.
 
     The rows are copied to ``inbox/<name>`` once, so a restart finds the files it had begun with.
     """
-    spark, inbox = output.spark, output.table(f"inbox/{name}")
+    inbox = output.table(f"inbox/{name}")
     if inbox.last_commit() is None:
-        inbox.replace(rows.repartitionByRange(batches * max(rows.rdd.getNumPartitions(), 1), spread_by))
-    (folder,) = inbox.live_folders()
-    n_files = sum(file.endswith(".parquet") for file in StoragePath(spark, folder).child_names())
-    return read_inbox(spark, folder, rows.schema, math.ceil(n_files / batches))
+        inbox.replace(rows.repartitionByRange(REPLAY_BATCHES * max(rows.rdd.getNumPartitions(), 1), arrival))
+    return _in_batches(inbox.read(), *inbox.live_folders())
+
+
+def _in_batches(stored: DataFrame, folder: str) -> DataFrame:
+    return read_inbox(stored.sparkSession, folder, stored.schema, math.ceil(len(stored.inputFiles()) / REPLAY_BATCHES))
 
 
 def merge_batches(output: OutputFolder, name: str, stream: DataFrame, merge: Callable[[DataFrame], None]) -> DataStreamWriter:

@@ -7,14 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from hazecast.domain import HOUR_KEY, STUDY_PERIOD, Period
 from hazecast.jobs import job
 from hazecast.operators.dedup import keep_first
-from hazecast.plans.reports import CELL_ORDER, HOURLY_COLUMNS, candidate_hours
-from hazecast.plans.updates import monthly_table
+from hazecast.plans.reports import CELL_ORDER, HOURLY_COLUMNS, file_hours
 from hazecast.session import concurrently
 from hazecast.sources import reports
-from hazecast.sources.inputs import read_table
 from hazecast.storage.output import OutputFolder
 from hazecast.storage.scratch import staged
-from hazecast.streaming.inbox import catch_up, merge_batches, replay
+from hazecast.streaming.inbox import catch_up, merge_batches, replay_table
 
 _SLOT = list(reports.MONTH_KEY)
 _FILE = [*_SLOT, "file_id", "file_name"]
@@ -31,34 +29,37 @@ class ReportIngest:
     def __init__(self, output: OutputFolder, period: Period) -> None:
         self._period = period
         self._spark = output.spark
-        self._hourly = monthly_table(output, "hourly")
-        self._in_use = output.partitioned_table("files_in_use", F.col("yyyymm"))
-        self._quarantine = output.partitioned_table("quarantine/reports", F.col("yyyymm"))
+        self._hourly = output.partitioned_table("hourly", "year(obs_date) * 100 + month(obs_date)")
+        self._in_use = output.partitioned_table("files_in_use", "yyyymm")
+        self._quarantine = output.partitioned_table("quarantine/reports", "yyyymm")
 
     def merge(self, files: DataFrame) -> None:
         """Apply one batch. ``files_in_use`` is written last, so a replay decides the same again."""
         arrivals = reports.month_candidates(files, self._period).select(*_FILE, "file_bytes")
-        fresh = staged(reports.with_coverage(arrivals.join(self._new_winners(arrivals), _FILE, "left_semi")))
+        fresh = staged(reports.inspect_files(arrivals.join(self._new_winners(arrivals), _FILE, "left_semi")))
         concurrently(self._spark, lambda: self._merge_hours(fresh), lambda: self._set_aside(fresh))
         self._in_use.upsert(fresh, lambda stored, new: stored.join(new, _SLOT, "left_anti").unionByName(new))
 
+    def _files_in_use(self, like: DataFrame) -> DataFrame:
+        return self._in_use.read().select(*like.columns) if self._in_use.last_commit() else like.limit(0)
+
     def _new_winners(self, arrivals: DataFrame) -> DataFrame:
         names = arrivals.select(*_FILE)
-        known = self._in_use.read_partitions(None, like=names).select(*_FILE)
+        known = self._files_in_use(like=names)
         winners = keep_first(names.unionByName(known), _SLOT, reports.file_preference())
         return winners.join(known, _FILE, "left_anti")
 
     def _merge_hours(self, fresh: DataFrame) -> None:
-        in_use = self._in_use.read_partitions(None, like=fresh)
-        vacated = staged(_station_months(in_use.join(fresh, _SLOT, "left_semi")).select("station", "obs_date").distinct())
+        in_use = self._files_in_use(like=fresh)
+        vacated = reports.station_months(in_use.join(fresh, _SLOT, "left_semi")).distinct()
         staying = in_use.join(fresh, _SLOT, "left_anti")
-        overlapping = _station_months(staying).join(vacated, ["station", "obs_date"], "left_semi")
-        cells = candidate_hours(fresh.unionByName(staying.join(overlapping, _SLOT, "left_semi")))
+        overlapping = reports.station_months(staying, *_SLOT).join(vacated, "station_month", "left_semi")
+        cells = file_hours(fresh.unionByName(staying.join(overlapping, _SLOT, "left_semi")))
 
         def first_cells(stored: DataFrame, new: DataFrame) -> DataFrame:
             return keep_first(stored.join(fresh, _SLOT, "left_anti").unionByName(new), HOUR_KEY, CELL_ORDER)
 
-        months = fresh.select(F.explode("months").alias("obs_date")).unionByName(vacated.select("obs_date"))
+        months = fresh.select(F.explode("months").alias("obs_date")).unionByName(vacated.select("station_month.obs_date"))
         self._hourly.upsert(cells, first_cells, self._hourly.partitions_of(months))
 
     def _set_aside(self, fresh: DataFrame) -> None:
@@ -66,12 +67,6 @@ class ReportIngest:
         self._quarantine.upsert(unreadable, lambda stored, new: stored.unionByName(new).distinct())
 
 
-def _station_months(files: DataFrame) -> DataFrame:
-    """Each file's stations in each of its months, the month given by its first day."""
-    by_month = files.select(*_SLOT, "stations", F.explode("months").alias("obs_date"))
-    return by_month.select(*_SLOT, "obs_date", F.explode("stations").alias("station"))
-
-
 def report_writer(files: DataFrame, output: OutputFolder, period: Period = STUDY_PERIOD) -> DataStreamWriter:
     """Keep the table ``hourly`` equal to what a batch run over all files so far would give."""
     return merge_batches(output, "reports", files, ReportIngest(output, period).merge)
@@ -83,6 +78,5 @@ def stream_report_ingest(
 ) -> DataFrame:
     """Stream report files into the hourly table, replacing a draft when a better file arrives."""
     output = OutputFolder(spark, output_dir)
-    files = replay(output, "report_files", read_table(spark, data_dir, "report_files"), "arrived_at")
-    catch_up(report_writer(files, output, period))
+    catch_up(report_writer(replay_table(output, data_dir, "report_files", "arrived_at"), output, period))
     return output.read("hourly").select(*HOURLY_COLUMNS)

@@ -6,13 +6,16 @@ from pathlib import Path
 import pytest
 
 from hazecast.session import build_session
+from tests.brute_force import BruteForce
+from tests.odd_rows import odd_tables
+from tests.support import load_table, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -23,10 +26,19 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_dir() -> str:
+    """Sample tables with enough rows to train on."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def mixed_dir(tmp_path_factory) -> str:
+    """The smallest sample tables together with the tests' own awkward rows."""
+    smallest = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    tables = {name: load_table(smallest, name) + odd for name, odd in odd_tables().items()}
+    return write_tables(tmp_path_factory.mktemp("mixed"), **tables)
+
+
+@pytest.fixture(scope="session")
+def brute_force(mixed_dir) -> BruteForce:
+    return BruteForce(mixed_dir)

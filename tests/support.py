@@ -4,13 +4,16 @@ import math
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.sources.inputs import SCHEMAS, table_path
+from hazecast.storage.tables import StoredTable
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -45,7 +48,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows(df: DataFrame) -> list[dict]:
@@ -55,10 +58,10 @@ def rows(df: DataFrame) -> list[dict]:
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict], tolerance: float = 1e-9) -> None:
     """The same columns and rows in any order, with doubles equal up to the tolerance."""
     actual, expected = (rows(side) if isinstance(side, DataFrame) else side for side in (actual, expected))
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     if not expected:
         return
-    assert sorted(actual[0]) == sorted(expected[0])
+    assert sorted(actual[0]) == sorted(expected[0]), f"columns {list(actual[0])} instead of {list(expected[0])}"
     inexact = {name for name in expected[0] if any(isinstance(row[name], float) for row in (*actual, *expected))}
     names = sorted(expected[0], key=lambda name: name in inexact)
 
@@ -91,3 +94,43 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def table(spark: SparkSession, schema: str, values: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame from tuples, without starting Python workers."""
+    fields = [field.split() for field in schema.split(",")]
+    arrow_schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in fields])
+    named = [dict(zip(arrow_schema.names, row, strict=True)) for row in values]
+    return spark.createDataFrame(pa.Table.from_pylist(named, arrow_schema), schema)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as it finally ran."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def area_under_roc(labels, scores) -> float:
+    """The share of positive-negative pairs that the scores put in order, ties counting half."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    negatives, positives = np.sort(scores[labels == 0]), scores[labels == 1]
+    outranked = np.searchsorted(negatives, positives, "left") + np.searchsorted(negatives, positives, "right")
+    return outranked.mean() / 2 / len(negatives)
+
+
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+def stop_at_commit(table_name: str, after: bool = False):
+    """A context in which writing this table stops just before its commit, or just ``after`` it."""
+    commit = StoredTable._commit
+
+    def interrupted(self, *arguments):
+        is_target = str(self.path).endswith(f"/{table_name}")
+        if after or not is_target:
+            commit(self, *arguments)
+        if is_target:
+            raise Stopped
+
+    return patch.object(StoredTable, "_commit", interrupted)
