@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.domain import CATEGORICAL_PREDICTORS, NUMERIC_PREDICTORS
-from hazecast.operators.columns import union_all
+from hazecast.operators.columns import constant_table, union_all
 from hazecast.operators.ordering import with_rank
 from hazecast.operators.quantiles import exact_medians
 from hazecast.session import concurrently
@@ -131,7 +131,7 @@ class FeatureEncoder:
     def feature_slots(self) -> DataFrame:
         """The ``feature`` name of every ``slot`` of the vectors."""
         numeric = F.posexplode(F.lit(list(NUMERIC_PREDICTORS))).alias("slot", "feature")
-        parts, offset = [self.indicators.sparkSession.range(1, numPartitions=1).select(numeric)], len(NUMERIC_PREDICTORS)
+        parts, offset = [constant_table(self.indicators.sparkSession, numeric)], len(NUMERIC_PREDICTORS)
         for predictor, width in self.widths.items():
             own = self.indicators.where(F.col("predictor") == predictor)
             parts.append(own.select((F.col("level_no") + offset).alias("slot"), "feature"))

@@ -76,7 +76,9 @@ def score_all(rows: DataFrame, encoder: FeatureEncoder, models: Mapping[Candidat
 def scores_by_model(scored: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
     """The result of ``score_all`` with a row per ``model``, its ``weighting`` and its ``prob``."""
     entries = (
-        F.struct(F.lit(each.name).alias("model"), F.lit(each.weighting).alias("weighting"), F.col(each.column).alias("prob"))
+        F.struct(
+            F.lit(each.name).alias("model"), F.lit(each.weighting).alias("weighting"), F.col(each.column).alias("prob")
+        )
         for each in candidates
     )
     return scored.select("*", F.inline(F.array(*entries))).drop(*(each.column for each in candidates))

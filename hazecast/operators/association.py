@@ -10,6 +10,8 @@ from itertools import combinations, combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.operators.columns import constant_table
+
 type ColumnPair = tuple[str, str]
 
 
@@ -64,7 +66,7 @@ def _compare(df: DataFrame, pairs: Sequence[ColumnPair], *aggregates: Column) ->
         .groupBy("pair_no")
         .agg(*aggregates)
     )
-    labels = df.sparkSession.range(1, numPartitions=1).select(each_pair)
+    labels = constant_table(df.sparkSession, each_pair)
     return labels.join(F.broadcast(aggregated), "pair_no", "left").select(
         F.get(F.lit(names), F.col("a_at")).alias("column_a"),
         F.get(F.lit(names), F.col("b_at")).alias("column_b"),

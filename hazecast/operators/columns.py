@@ -56,3 +56,8 @@ def tagged(df: DataFrame, **tags: str) -> DataFrame:
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, in a form that the optimiser knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+def constant_table(spark: SparkSession, generator: Column) -> DataFrame:
+    """The rows that a generator yields from literals, such as one per column name."""
+    return spark.range(1, numPartitions=1).select(generator)

@@ -41,8 +41,8 @@ def threshold_metrics(
     scored: DataFrame, by: Sequence[str], label: str, score: str, thresholds: Sequence[float]
 ) -> DataFrame:
     """Confusion counts and metrics per group and ``threshold``, from one pass over the scores."""
-    per_threshold = (F.struct(F.lit(cut).alias("threshold"), *confusion_counts(label, score, cut)) for cut in thresholds)
-    counted = scored.groupBy(*by).agg(F.array(*per_threshold).alias("counts"))
+    counts = (F.struct(F.lit(cut).alias("threshold"), *confusion_counts(label, score, cut)) for cut in thresholds)
+    counted = scored.groupBy(*by).agg(F.array(*counts).alias("counts"))
     return with_metrics(counted.select(*by, F.inline("counts")))
 
 
@@ -68,8 +68,9 @@ def calibration(scored: DataFrame, by: Sequence[str], label: str, prob: str, bin
 
 
 def rounded(metrics: DataFrame, digits: int = 4) -> DataFrame:
-    """Round whichever metrics the table has, half to even."""
-    return metrics.withColumns({name: F.bround(name, digits) for name in (*METRICS, "roc_auc") if name in metrics.columns})
+    """The table with whichever metrics it has rounded half to even."""
+    present = [name for name in (*METRICS, "roc_auc") if name in metrics.columns]
+    return metrics.withColumns({name: F.bround(name, digits) for name in present})
 
 
 def class_report(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -120,7 +121,8 @@ def approx_roc_auc(scored: DataFrame, by: Sequence[str], label: str, score: str,
     summaries = scored.groupBy(*by).agg(
         F.struct(*_class_counts(label)).alias("sizes"), F.concat(summary(0), summary(1)).alias("points")
     )
-    per_score = summaries.select(*by, "sizes", F.inline("points")).groupBy(*by, "sizes", score).agg(*_class_counts(label))
+    points = summaries.select(*by, "sizes", F.inline("points"))
+    per_score = points.groupBy(*by, "sizes", score).agg(*_class_counts(label))
     # A group is now at most two summaries long.
     ranked = per_score.withColumn("negatives_so_far", F.sum("n_negative").over(Window.partitionBy(*by).orderBy(score)))
     return ranked.groupBy(*by, "sizes").agg(_area().alias("roc_auc")).select(*by, "sizes.*", "roc_auc")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from hazecast.operators.quantiles import exact_medians, has_few_values
 from hazecast.storage.scratch import staged
 
+type Groupings = Sequence[Sequence[str]]
+
 
 def with_missing_flags(df: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add a flag per name that is 1 where any of its columns is null, else 0."""
@@ -28,7 +30,7 @@ class MedianCascade:
     levels: Sequence[tuple[Sequence[str], DataFrame]]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], groupings: Sequence[Sequence[str]]) -> "MedianCascade":
+    def fit(cls, df: DataFrame, columns: Sequence[str], groupings: Groupings) -> "MedianCascade":
         """Learn exact medians, where each level also counts the fills of the levels before it.
 
         Every grouping must be a subset of the one before. A row with a null key skips that level.
@@ -39,10 +41,9 @@ class MedianCascade:
         keys = list(groupings[0])
         weights = {name: f"{name}_count" for name in columns}
         one = F.lit(1).cast("bigint")
-        pool = df.select(*keys, *columns).withColumns(dict.fromkeys(["_rows_held", *weights.values()], one))
-        gaps = [
-            F.sum(F.col("_rows_held") - F.nvl2(name, weight, F.lit(0))).alias(weight) for name, weight in weights.items()
-        ]
+        pool = df.select(*keys, *columns).withColumns(dict.fromkeys(["_rows", *weights.values()], one))
+        # A group's gaps are its original rows less the weight of all values, observed or filled.
+        gaps = [F.sum(F.col("_rows") - F.nvl2(name, count, F.lit(0))).alias(count) for name, count in weights.items()]
 
         levels, few_values, newest = [], True, pool
         for grouping in groupings:
@@ -53,7 +54,7 @@ class MedianCascade:
             eligible = pool.dropna(subset=keys) if keys else pool
             newest = staged(exact_medians(eligible, columns, keys, weights=weights, also=gaps, few_values=few_values))
             levels.append((tuple(keys), newest.select(*keys, *columns)))
-            pool = pool.unionByName(newest.withColumn("_rows_held", F.lit(0)), allowMissingColumns=True)
+            pool = pool.unionByName(newest.withColumn("_rows", F.lit(0)), allowMissingColumns=True)
         return cls(tuple(columns), levels)
 
     def fill(self, df: DataFrame) -> DataFrame:
@@ -76,7 +77,9 @@ class MedianCascade:
         return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
     @classmethod
-    def from_table(cls, table: DataFrame, columns: Sequence[str], groupings: Sequence[Sequence[str]]) -> "MedianCascade":
+    def from_table(cls, table: DataFrame, columns: Sequence[str], groupings: Groupings) -> "MedianCascade":
         """The cascade that ``to_table`` gave."""
-        levels = [(keys, table.where(F.col("level_no") == no).select(*keys, *columns)) for no, keys in enumerate(groupings)]
+        levels = [
+            (keys, table.where(F.col("level_no") == no).select(*keys, *columns)) for no, keys in enumerate(groupings)
+        ]
         return cls(columns, levels)

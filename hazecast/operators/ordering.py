@@ -27,15 +27,18 @@ def with_running_totals(
     totals = sliced.groupBy(*place).agg(*(F.sum(name).alias(name) for name in amounts))
     earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     before = F.struct(*(F.zeroifnull(F.sum(name).over(earlier_slices)).alias(name) for name in amounts))
+    offsets = totals.select(*place, before.alias("_before"))
 
     so_far = Window.partitionBy(*place).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = ((F.col("_before")[name] + F.sum(name).over(so_far)).alias(name) for name in amounts)
-    return sliced.join(totals.select(*place, before.alias("_before")), list(place), "left").select(*df.columns, *running)
+    return sliced.join(offsets, list(place), "left").select(*df.columns, *running)
 
 
-def with_rank(df: DataFrame, name: str, order_by: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
+def with_rank(
+    df: DataFrame, name: str, order_by: Sequence[ColumnOrName], by: Sequence[str] = (), data_type: str = "bigint"
+) -> DataFrame:
     """Number each group's rows from 1, for tables that grow with the data."""
-    return with_running_totals(df, {name: F.lit(1)}, order_by, by)
+    return with_running_totals(df, {name: F.lit(1)}, order_by, by).withColumn(name, F.col(name).cast(data_type))
 
 
 def top_rows(df: DataFrame, order_by: Sequence[ColumnOrName], count: int) -> DataFrame:

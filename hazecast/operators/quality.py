@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.operators.columns import tagged, union_all
+from hazecast.operators.columns import constant_table, tagged, union_all
 
 
 def table_summary(df: DataFrame, day: str, station: str, weight: str | None = None) -> DataFrame:
@@ -91,5 +91,5 @@ def describe_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def for_every_column(per_column: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Complete a table of one row per ``column_name`` with null rows for the columns it lacks."""
-    names = per_column.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
+    names = constant_table(per_column.sparkSession, F.explode(F.lit(list(columns))).alias("column_name"))
     return names.join(F.broadcast(per_column), "column_name", "left")

@@ -1,5 +1,7 @@
 """Jobs on the station catalogues and the districts in which their stations lie."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from hazecast.plans.reports import MonthlyReports
 from hazecast.session import concurrently
 from hazecast.sources.boundaries import PROPERTIES, read_districts
 from hazecast.sources.inputs import read_table
-from hazecast.sources.series import WEATHER_KINDS
+from hazecast.sources.series import WEATHER_KINDS, WeatherKind
 from hazecast.storage.output import OutputFolder
 
 MAP_COLUMNS = ("entry_no", "station_name", "geometry", "index_right", *PROPERTIES)
@@ -38,6 +40,14 @@ def locate_weather_stations(catalogue: DataFrame, grid: RegionGrid) -> DataFrame
     return grid.locate(entries, ["entry_no"], "longitude", "latitude")
 
 
+def station_maps(
+    spark: SparkSession, data_dir: str, grid: RegionGrid, kinds: Sequence[WeatherKind] = WEATHER_KINDS
+) -> dict[str, DataFrame]:
+    """The located weather catalogues, by the name of their output table."""
+    catalogues = {kind.station_map: read_table(spark, data_dir, kind.catalogue) for kind in kinds}
+    return {name: locate_weather_stations(catalogue, grid) for name, catalogue in catalogues.items()}
+
+
 def districts_by_station(located_sites: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
     """The distinct districts under each catalogue name, as ``station`` and the district columns.
 
@@ -80,12 +90,10 @@ def weather_station_districts(spark: SparkSession, data_dir: str, output_dir: st
 
     Writes one map per kind, ``<kind>_station_map``, with all catalogue columns.
     """
-    grid = district_grid(spark, data_dir)
     output = OutputFolder(spark, output_dir)
-    output.write_all(
-        {kind.station_map: locate_weather_stations(read_table(spark, data_dir, kind.catalogue), grid) for kind in WEATHER_KINDS}
-    )
-    return union_all(tagged(output.read(kind.station_map).select(*MAP_COLUMNS), kind=kind.name) for kind in WEATHER_KINDS)
+    output.write_all(station_maps(spark, data_dir, district_grid(spark, data_dir)))
+    maps = {kind.name: output.read(kind.station_map) for kind in WEATHER_KINDS}
+    return union_all(tagged(located.select(*MAP_COLUMNS), kind=name) for name, located in maps.items())
 
 
 @job

@@ -88,8 +88,8 @@ def model_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Rank the logged models by rounded recall, F1 and ROC area, and export ``model_ranking``."""
     areas = evaluation.roc_auc(_read_judged(spark, data_dir), ["model"], "outcome", "prob")
     metrics = forecast_metrics(spark, data_dir).join(areas, "model").select("model", *evaluation.METRICS, "roc_auc")
-    ranked = with_rank(evaluation.rounded(metrics), "rank_no", [*best_model_first(), "model"])
-    ranked = ranked.withColumns({"rank_no": F.col("rank_no").cast("int"), "is_best": F.col("rank_no") == 1})
+    ranked = with_rank(evaluation.rounded(metrics), "rank_no", [*best_model_first(), "model"], data_type="int")
+    ranked = ranked.withColumn("is_best", F.col("rank_no") == 1)
     OutputFolder(spark, output_dir).export("model_ranking", ranked.orderBy("rank_no"))
     return ranked
 

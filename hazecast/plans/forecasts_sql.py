@@ -75,7 +75,8 @@ FROM ({_LOG}) WHERE prob IS NULL AND margin IS NOT NULL WINDOW own AS (PARTITION
 
 FORECAST_ERRORS = f"""
 SELECT forecast_id, model, obs_date, station, district, prob, outcome, pred,
-    CASE WHEN outcome = pred THEN 'correct' WHEN outcome = 1 THEN 'false_negative' ELSE 'false_positive' END AS error_type
+    CASE WHEN outcome = pred THEN 'correct' WHEN outcome = 1 THEN 'false_negative'
+        ELSE 'false_positive' END AS error_type
 FROM ({JUDGED})"""
 
 ERROR_BREAKDOWN = f"""

@@ -1,6 +1,7 @@
 """Jobs that flag and fill missing weather in daily records."""
 
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,7 +115,7 @@ def district_month_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     keys, medians = ["district", "month"], {"daily_mean_wspd": "wind_median", "daily_mean_temp": "temp_median"}
     records = read_records(spark, data_dir)
     usual = staged(exact_medians(records.dropna(subset=keys), list(medians), keys).withColumnsRenamed(medians))
-    return records.join(usual, keys, "left").select("row_id", *keys, *(name for pair in medians.items() for name in pair))
+    return records.join(usual, keys, "left").select("row_id", *keys, *chain.from_iterable(medians.items()))
 
 
 @job

@@ -54,7 +54,8 @@ def measure(scored: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
     counts = evaluation.threshold_metrics(scores, ["model"], LABEL, "prob", ALERT_THRESHOLDS)
     measured = evaluation.rounded(counts.join(evaluation.roc_auc(scores, ["model"], LABEL, "prob"), "model"))
     n_test = (F.col("n_positive") + F.col("n_negative")).alias("n_test")
-    return measured.select("model", "threshold", n_test, "n_positive", *evaluation.CONFUSION, *evaluation.METRICS, "roc_auc")
+    figures = ("n_positive", *evaluation.CONFUSION, *evaluation.METRICS, "roc_auc")
+    return measured.select("model", "threshold", n_test, *figures)
 
 
 def rank_importances(forest: TreeModel) -> DataFrame:
@@ -71,7 +72,7 @@ def rank_coefficients(model: LogisticModel) -> DataFrame:
 
 
 def _rank_features(features: DataFrame, weight: str) -> DataFrame:
-    return with_rank(features, "rank_no", [F.desc(weight), "feature"]).withColumn("rank_no", F.col("rank_no").cast("int"))
+    return with_rank(features, "rank_no", [F.desc(weight), "feature"], data_type="int")
 
 
 def write_errors(output: OutputFolder, scored: DataFrame) -> DataFrame:
@@ -120,9 +121,8 @@ def run_experiment(output: OutputFolder, dataset: DataFrame, categorical: Sequen
 def _write_comparison(output: OutputFolder, scored: DataFrame, n_train: int) -> DataFrame:
     measured = output.save("measurements", lambda: measure(scored, LINEUP))
     listed = F.array_position(F.lit([candidate.name for candidate in LINEUP]), F.col("model"))
-    comparison = measured.where(F.col("threshold") == DEFAULT_THRESHOLD).select(
-        "model", "threshold", F.lit(n_train).cast("bigint").alias("n_train"), *measured.drop("model", "threshold").columns
-    )
+    figures = (F.lit(n_train).cast("bigint").alias("n_train"), *measured.drop("model", "threshold").columns)
+    comparison = measured.where(F.col("threshold") == DEFAULT_THRESHOLD).select("model", "threshold", *figures)
     ranking = top_rows(comparison, [*best_model_first(), listed], len(LINEUP))
     tuned = measured.where(F.col("model").isin([candidate.name for candidate in TUNED]))
     output.write_all(

@@ -88,7 +88,8 @@ FROM (
     UNION ALL SELECT 'station', station FROM records WHERE station IS NOT NULL)
 GROUP BY column_name, value_text"""
 
-DESCRIBE_NUMERIC = f"SELECT column_name, count(x) AS n_values, {STATISTICS} FROM ({cells(RECORDS, _MEASURES)}) GROUP BY ALL"
+DESCRIBE_NUMERIC = f"""
+SELECT column_name, count(x) AS n_values, {STATISTICS} FROM ({cells(RECORDS, _MEASURES)}) GROUP BY ALL"""
 
 DESCRIBE_TEXT = " UNION ALL ".join(
     f"""
@@ -132,7 +133,8 @@ boxes AS (
         q1 - 1.5 * (q3 - q1) - 1e-9 AS low_fence, q3 + 1.5 * (q3 - q1) + 1e-9 AS high_fence
     FROM cells GROUP BY column_name, {LABEL})
 SELECT column_name, {LABEL}, n_values, q1, median, q3,
-    least(min(x) FILTER (x >= low_fence), q1) AS whisker_low, greatest(max(x) FILTER (x <= high_fence), q3) AS whisker_high,
+    least(min(x) FILTER (x >= low_fence), q1) AS whisker_low,
+    greatest(max(x) FILTER (x <= high_fence), q3) AS whisker_high,
     count(*) FILTER (x < low_fence) AS n_low_outliers, count(*) FILTER (x > high_fence) AS n_high_outliers
 FROM cells JOIN boxes USING (column_name, {LABEL}) GROUP BY 1, 2, 3, 4, 5, 6"""
 

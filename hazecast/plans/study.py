@@ -19,9 +19,8 @@ from hazecast.plans.datasets import DATASET_COLUMNS, model_rows, write_splits
 from hazecast.plans.gap_filling import build_model_ready, export_model_ready
 from hazecast.plans.modelling import run_experiment
 from hazecast.session import concurrently
-from hazecast.sources.inputs import check_table, read_table, table_path
+from hazecast.sources.inputs import check_table, fingerprint, read_table
 from hazecast.sources.series import WEATHER_KINDS
-from hazecast.storage.filesystem import StoragePath
 from hazecast.storage.output import OutputFolder
 
 RAW_TABLES = (
@@ -38,7 +37,7 @@ class Study:
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, period: Period) -> None:
         concurrently(spark, *(partial(check_table, spark, data_dir, name) for name in RAW_TABLES))
-        inputs = " ".join(StoragePath(spark, table_path(data_dir, name)).fingerprint() for name in RAW_TABLES)
+        inputs = fingerprint(spark, data_dir, *RAW_TABLES)
         self.spark, self.data_dir, self.period = spark, data_dir, period
         self.output = OutputFolder(spark, output_dir, stamp=f"{period.start}..{period.end} {inputs}")
 
@@ -56,14 +55,13 @@ class Study:
             return
         grid = districts.district_grid(self.spark, self.data_dir)
         air = districts.districts_by_station(districts.locate_air_stations(self._read("air_stations"), grid))
-        maps = {kind.station_map: districts.locate_weather_stations(self._read(kind.catalogue), grid) for kind in WEATHER_KINDS}
-        self.output.write_all({"air_station_map": air, **maps})
+        self.output.write_all({"air_station_map": air, **districts.station_maps(self.spark, self.data_dir, grid)})
 
     def weather(self) -> dict[str, DataFrame]:
         """Write the daily table of each kind of weather, and the sources that failed."""
         self.station_maps()
         write = partial(weather.write_weather_days, self.output, self.data_dir, period=self.period)
-        tables = concurrently(self.spark, *(partial(write, kind, self.output.read(kind.station_map)) for kind in WEATHER_KINDS))
+        tables = concurrently(self.spark, *(partial(write, kind) for kind in WEATHER_KINDS))
         return {kind.name: table for kind, table in zip(WEATHER_KINDS, tables, strict=True)}
 
     def master(self) -> DataFrame:
@@ -91,7 +89,7 @@ class Study:
         # Other modelling choices redo these stages only.
         stamp = f"{self.output.stamp} {split_date} {sorted(categorical)}"
         output = OutputFolder(self.spark, str(self.output.path), stamp)
-        dataset = output.save("dataset", require_columns(rows, ("index_right", *DATASET_COLUMNS), "the model-ready table"))
+        dataset = output.save("dataset", require_columns(rows, ("index_right", *DATASET_COLUMNS), "the model rows"))
         ranking, _ = concurrently(
             self.spark,
             partial(run_experiment, output, dataset, categorical),

@@ -4,6 +4,7 @@ Each merge rewrites only the partitions that the new data touches, leaves the ta
 is stopped, and changes nothing when it is applied a second time.
 """
 
+from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
 from operator import and_
@@ -18,9 +19,9 @@ from hazecast.operators.columns import tagged, union_all
 from hazecast.operators.dedup import keep_first, replace_by_key
 from hazecast.plans.daily import roll_up_days, with_features
 from hazecast.plans.feed import ARRIVAL_ORDER, first_per_hour, read_messages
+from hazecast.plans.weather import load_series
 from hazecast.session import concurrently
-from hazecast.sources.inputs import read_table
-from hazecast.sources.series import RAIN_KIND, WIND_KIND, WeatherKind, expand_days, load_linked_series
+from hazecast.sources.series import RAIN_KIND, WIND_KIND, WeatherKind, expand_days
 from hazecast.storage.output import OutputFolder
 from hazecast.storage.scratch import staged
 from hazecast.storage.tables import PartitionedTable
@@ -139,9 +140,8 @@ def read_series_days(spark: SparkSession, data_dir: str, link: str) -> DataFrame
     """The first line of each date in the rain and wind series that a catalogue column links."""
 
     def days(kind: WeatherKind) -> DataFrame:
-        lenient = WeatherKind(kind.name, {"value": link}, strict_dates=False)
-        catalogue, files = read_table(spark, data_dir, kind.catalogue), read_table(spark, data_dir, "series_files")
-        lines = expand_days(load_linked_series(catalogue, files, lenient).select("entry_no", "days"))
+        loaded = load_series(spark, data_dir, replace(kind, links={"value": link}, strict_dates=False))
+        lines = expand_days(loaded.select("entry_no", "days"))
         firsts = keep_first(lines, ["entry_no", "obs_date"], ["line_no"])
         return tagged(firsts.select("entry_no", "obs_date", trimmed("value_text").alias("value_text")), kind=kind.name)
 
@@ -165,9 +165,10 @@ def merge_revisions(stored: DataFrame, revisions: DataFrame) -> DataFrame:
 def current_year_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each rain and wind station's history, then merge its fresher current-year series in."""
     history = OutputFolder(spark, output_dir).partitioned_table("series_history", "year(obs_date)")
+    whole_series = read_series_days(spark, data_dir, "all_year_url")
     _, revisions = concurrently(
         spark,
-        lambda: history.replace_partitions(read_series_days(spark, data_dir, "all_year_url").withColumn("action", F.lit("kept"))),
+        lambda: history.replace_partitions(whole_series.withColumn("action", F.lit("kept"))),
         lambda: staged(read_series_days(spark, data_dir, "current_year_url")),
     )
     history.upsert(revisions, merge_revisions)

@@ -18,7 +18,8 @@ WINDOW same_hour AS (PARTITION BY station, obs_date, hour_index)
 QUALIFY row_number() OVER (same_hour ORDER BY received_at DESC, cell_id DESC) = 1"""
 
 DAILY_FEATURES_REFRESH = f"""
-SELECT now.*, CASE WHEN before.station IS NULL THEN 'inserted' WHEN {_UNCHANGED} THEN 'kept' ELSE 'updated' END AS action
+SELECT now.*,
+    CASE WHEN before.station IS NULL THEN 'inserted' WHEN {_UNCHANGED} THEN 'kept' ELSE 'updated' END AS action
 FROM ({daily_features()}) AS now
 LEFT JOIN ({daily_features(f"{USABLE_MESSAGES} AND {_EARLY}")}) AS before
     ON now.station = before.station AND now.obs_date = before.obs_date"""

@@ -12,7 +12,7 @@ from hazecast.functions.text import number
 from hazecast.jobs import job
 from hazecast.operators.columns import tagged, trim_columns, union_all
 from hazecast.operators.dedup import first_and_aggregates
-from hazecast.plans.districts import district_grid, locate_weather_stations
+from hazecast.plans.districts import district_grid, locate_weather_stations, station_maps
 from hazecast.session import concurrently
 from hazecast.sources import series, sheets
 from hazecast.sources.inputs import read_table
@@ -40,14 +40,9 @@ def load_series(spark: SparkSession, data_dir: str, kind: WeatherKind) -> DataFr
 
 
 def build_weather_days(loaded: DataFrame, station_map: DataFrame, kind: WeatherKind, period: Period) -> DataFrame:
-    """The period's daily rows of the stations that loaded, with calendar features and districts.
-
-    A rain entry takes the districts of its own position. Wind and temperature entries are looked up
-    by name, so namesakes get each other's districts too.
-    """
-    key = "entry_no" if kind is RAIN_KIND else "station_name"
+    """The period's daily rows of the stations that loaded, with calendar features and districts."""
     usable = loaded.where(F.col("status") == "ok")
-    located = usable.join(station_map.select(key, *DISTRICT_COLUMNS), key, "left")
+    located = usable.join(station_map.select(kind.located_by, *DISTRICT_COLUMNS), kind.located_by, "left")
     days = _rain_days(located, period) if kind is RAIN_KIND else _measured_days(usable, located, kind, period)
 
     calendar = calendar_features("obs_date", weekday_names=True)
@@ -78,15 +73,13 @@ def _measured_days(usable: DataFrame, located: DataFrame, kind: WeatherKind, per
     return reduce(lambda left, right: left.join(right.hint("merge"), ["entry_no", "obs_date"]), measures)
 
 
-def write_weather_days(
-    output: OutputFolder, data_dir: str, kind: WeatherKind, station_map: DataFrame, period: Period
-) -> DataFrame:
-    """Write ``<kind>_daily`` and list the stations that failed to load in ``quarantine/``."""
+def write_weather_days(output: OutputFolder, data_dir: str, kind: WeatherKind, period: Period) -> DataFrame:
+    """Write ``<kind>_daily`` beside its station map, and the stations that fail to ``quarantine/``."""
     table, quarantine = f"{kind.name}_daily", f"quarantine/{kind.catalogue}"
     if not output.is_finished(table, quarantine):
         loaded = checkpointed(load_series(output.spark, data_dir, kind))
         output.write_all(
-            tables={table: build_weather_days(loaded, station_map, kind, period)},
+            tables={table: build_weather_days(loaded, output.read(kind.station_map), kind, period)},
             exports={quarantine: _failures(series.entry_statuses(loaded, kind))},
         )
     return output.read(table)
@@ -100,8 +93,8 @@ def _run_weather_job(
     spark: SparkSession, data_dir: str, output_dir: str | None, kind: WeatherKind, period: Period
 ) -> DataFrame:
     output = OutputFolder(spark, output_dir)
-    located = locate_weather_stations(read_table(spark, data_dir, kind.catalogue), district_grid(spark, data_dir))
-    return write_weather_days(output, data_dir, kind, output.save(kind.station_map, located), period)
+    output.write_all(station_maps(spark, data_dir, district_grid(spark, data_dir), [kind]))
+    return write_weather_days(output, data_dir, kind, period)
 
 
 @job
@@ -160,10 +153,12 @@ def district_weather_sources(spark: SparkSession, data_dir: str, period: Period
 
     def sources(kind: WeatherKind) -> DataFrame:
         station_map = locate_weather_stations(read_table(spark, data_dir, kind.catalogue), grid)
-        days = build_weather_days(checkpointed(load_series(spark, data_dir, kind)), station_map, kind, period)
-        value = "rain_mm_imputed" if kind is RAIN_KIND else next(iter(kind.links))
-        rows = trim_columns(days, "district").dropna(subset="district")
-        rows = rows.select(*DISTRICT_DAY, *source_order(kind), "station_name", F.col(value).alias("chosen_value"))
+        # Namesakes in one district would only multiply rows that are reduced to one below.
+        places = station_map.select(kind.located_by, *DISTRICT_COLUMNS).distinct()
+        days = build_weather_days(checkpointed(load_series(spark, data_dir, kind)), places, kind, period)
+        rows = trim_columns(days.where(F.isnotnull("district")), "district").select(
+            *DISTRICT_DAY, *source_order(kind), "station_name", F.col(kind.main_measure).alias("chosen_value")
+        )
 
         extremes = [F.min("chosen_value").alias("low"), F.max("chosen_value").alias("high")]
         per_entry = first_and_aggregates(rows, [*DISTRICT_DAY, "entry_no"], line_columns(kind), *extremes)
@@ -176,15 +171,15 @@ def district_weather_sources(spark: SparkSession, data_dir: str, period: Period
 
 def _check_sheets(output: OutputFolder, data_dir: str) -> DataFrame:
     checked = checkpointed(sheets.check_sheets(read_table(output.spark, data_dir, "weather_sheets")))
-    rejected = checked.where(F.col("status") != "ok")
-    output.export("quarantine/sheets", rejected.select("sheet_id", "file_name", "kind", F.col("status").alias("reason")))
+    output.export("quarantine/sheets", _failures(checked.select("sheet_id", "file_name", "kind", "status")))
     return checked
 
 
 @job
 def weather_sheet_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate handed-over weather files before they are merged, and quarantine those that fail."""
-    return _check_sheets(OutputFolder(spark, output_dir), data_dir).select("sheet_id", "encoding", "status", "n_records")
+    checked = _check_sheets(OutputFolder(spark, output_dir), data_dir)
+    return checked.select("sheet_id", "encoding", "status", "n_records")
 
 
 @job

@@ -12,7 +12,9 @@ from hazecast.functions.text import BYTE_ORDER_MARK
 LEGACY_ENCODINGS = ("big5", "cp950", "latin1")
 
 
-def decode_files(files: DataFrame, content: str = "file_bytes", fallbacks: Sequence[str] = LEGACY_ENCODINGS) -> DataFrame:
+def decode_files(
+    files: DataFrame, content: str = "file_bytes", fallbacks: Sequence[str] = LEGACY_ENCODINGS
+) -> DataFrame:
     """Add a binary column's ``encoding``, ``has_bom`` and ``text`` without the byte order mark.
 
     The encoding is the first in which all bytes are valid, so no character is ever replaced; it and

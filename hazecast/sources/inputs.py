@@ -5,6 +5,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from hazecast.functions.text import null_if_nan
 from hazecast.operators.columns import require_columns
+from hazecast.storage.filesystem import StoragePath
 
 _WEATHER_SITE = "entry_no bigint, station_name string, name_zh string, longitude double, latitude double"
 
@@ -49,6 +50,11 @@ def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
     require_columns(stored, StructType.fromDDL(SCHEMAS[name]).names, name)
 
 
+def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """Text that changes when the files of any of these tables do."""
+    return " ".join(StoragePath(spark, table_path(data_dir, name)).fingerprint() for name in names)
+
+
 def without_nan(df: DataFrame) -> DataFrame:
     """Replace NaN by null in every double column."""
     doubles = [field.name for field in df.schema if isinstance(field.dataType, DoubleType)]

@@ -27,11 +27,19 @@ class WeatherKind:
 
     ``links`` names the catalogue column that links each measure's series. With ``strict_dates``,
     one value on an impossible date discredits the whole station instead of just its line.
+    ``located_by`` is the column by which days find their district; by name, namesakes get each
+    other's districts too.
     """
 
     name: str
     links: Mapping[str, str]
-    strict_dates: bool
+    strict_dates: bool = True
+    located_by: str = "station_name"
+
+    @property
+    def main_measure(self) -> str:
+        """The first or only measure."""
+        return next(iter(self.links))
 
     @property
     def catalogue(self) -> str:
@@ -44,12 +52,10 @@ class WeatherKind:
         return f"{self.name}_station_map"
 
 
-RAIN_KIND = WeatherKind("rain", {"rain_mm": "all_year_url"}, strict_dates=False)
-WIND_KIND = WeatherKind("wind", {"daily_mean_wspd": "all_year_url"}, strict_dates=True)
+RAIN_KIND = WeatherKind("rain", {"rain_mm_imputed": "all_year_url"}, strict_dates=False, located_by="entry_no")
+WIND_KIND = WeatherKind("wind", {"daily_mean_wspd": "all_year_url"})
 TEMP_KIND = WeatherKind(
-    "temp",
-    {"daily_mean_temp": "mean_url", "daily_max_temp": "max_url", "daily_min_temp": "min_url"},
-    strict_dates=True,
+    "temp", {"daily_mean_temp": "mean_url", "daily_max_temp": "max_url", "daily_min_temp": "min_url"}
 )
 WEATHER_KINDS = (RAIN_KIND, WIND_KIND, TEMP_KIND)
 
@@ -87,7 +93,7 @@ def load_linked_series(catalogue: DataFrame, series: DataFrame, kind: WeatherKin
 
 def entry_statuses(loaded: DataFrame, kind: WeatherKind) -> DataFrame:
     """One row per catalogue entry of ``load_linked_series``, saying whether it could be loaded."""
-    first_links = loaded.where(F.col("measure") == next(iter(kind.links)))
+    first_links = loaded.where(F.col("measure") == kind.main_measure)
     return first_links.select(F.lit(kind.name).alias("kind"), "entry_no", "station_name", "status", "n_lines")
 
 

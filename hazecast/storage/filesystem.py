@@ -21,6 +21,11 @@ class StoragePath:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_folder(self) -> bool:
+        """Whether what exists here is a folder."""
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).isDirectory()
+
     def child_names(self) -> list[str]:
         """The names directly inside this folder; none if it does not exist."""
         file_system, path = self._resolve()

@@ -18,6 +18,7 @@ from hazecast.operators.dedup import replace_by_key
 from hazecast.operators.evaluation import confusion_counts, with_metrics
 from hazecast.plans.datasets import read_dataset
 from hazecast.plans.forecasts import judged
+from hazecast.sources.inputs import fingerprint
 from hazecast.storage.output import OutputFolder
 from hazecast.storage.scratch import checkpointed
 from hazecast.streaming.inbox import append_batches, catch_up, merge_batches, read_appended, replay_rows, replay_table
@@ -70,6 +71,7 @@ def stream_risk_scoring(
         if training is None:
             return empty_table(spark, SCORES_SCHEMA)
         saved.replace(LogisticModel.fit(training, balanced=True).to_table())
-    rows = replay_rows(output, "model_rows", rows_of(dataset, "test"), "row_id")
+    stamp = f"{split_date} {fingerprint(spark, data_dir, 'station_days')}"
+    rows = replay_rows(output, "model_rows", rows_of(dataset, "test"), "row_id", stamp)
     catch_up(scoring_writer(rows, output, LogisticModel.from_table(saved.read())))
     return read_appended(output, "risk_scores", SCORES_SCHEMA)

@@ -14,12 +14,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from hazecast.sources.inputs import read_table, table_path, without_nan
+from hazecast.storage.filesystem import StoragePath
 from hazecast.storage.output import OutputFolder
 
 REPLAY_BATCHES = 3
 
 
-def read_inbox(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
+def read_inbox(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with a declared schema."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -28,24 +31,30 @@ def read_inbox(spark: SparkSession, path: str, schema: StructType | str, files_p
 
 
 def replay_table(output: OutputFolder, data_dir: str, name: str, arrival: str) -> DataFrame:
-    """An input table as a stream of several batches, to backfill through a live job.
+    """An input table as a stream of several batches.
 
-    A table of enough files is streamed where it lies. A single file is first cut up by ``arrival``.
+    A folder is streamed where it lies, so a later run picks up the files added since. A single file
+    is first cut up by ``arrival``.
     """
-    rows = read_table(output.spark, data_dir, name)
-    if len(rows.inputFiles()) < REPLAY_BATCHES:
-        return replay_rows(output, name, rows, arrival)
-    return _in_batches(rows, table_path(data_dir, name))
+    rows, path = read_table(output.spark, data_dir, name), StoragePath(output.spark, table_path(data_dir, name))
+    if path.is_folder():
+        return _in_batches(rows, str(path))
+    return replay_rows(output, name, rows, arrival, stamp=path.fingerprint())
 
 
-def replay_rows(output: OutputFolder, name: str, rows: DataFrame, arrival: str) -> DataFrame:
+def replay_rows(output: OutputFolder, name: str, rows: DataFrame, arrival: str, stamp: str) -> DataFrame:
     """Any rows as a stream of several batches, each about one span of the ``arrival`` column.
 
     The rows are copied to ``inbox/<name>`` once, so a restart finds the files it had begun with.
+    ``stamp`` identifies the rows; resuming with other rows is refused rather than ignoring them.
     """
     inbox = output.table(f"inbox/{name}")
-    if inbox.last_commit() is None:
-        inbox.replace(rows.repartitionByRange(REPLAY_BATCHES * max(rows.rdd.getNumPartitions(), 1), arrival))
+    commit = inbox.last_commit()
+    if commit is None:
+        n_files = REPLAY_BATCHES * max(rows.rdd.getNumPartitions(), 1)
+        inbox.replace(rows.repartitionByRange(n_files, arrival), stamp=stamp)
+    elif commit.stamp != stamp:
+        raise ValueError(f"{output.path} holds a stream that began with other input; use a new output folder")
     return _in_batches(inbox.read(), *inbox.live_folders())
 
 
@@ -53,7 +62,9 @@ def _in_batches(stored: DataFrame, folder: str) -> DataFrame:
     return read_inbox(stored.sparkSession, folder, stored.schema, math.ceil(len(stored.inputFiles()) / REPLAY_BATCHES))
 
 
-def merge_batches(output: OutputFolder, name: str, stream: DataFrame, merge: Callable[[DataFrame], None]) -> DataStreamWriter:
+def merge_batches(
+    output: OutputFolder, name: str, stream: DataFrame, merge: Callable[[DataFrame], None]
+) -> DataStreamWriter:
     """A writer that hands each batch to an idempotent ``merge``, with progress kept under ``name``."""
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: merge(batch))
     return writer.option("checkpointLocation", _progress_folder(output, name))

@@ -59,8 +59,8 @@ class ReportIngest:
         def first_cells(stored: DataFrame, new: DataFrame) -> DataFrame:
             return keep_first(stored.join(fresh, _SLOT, "left_anti").unionByName(new), HOUR_KEY, CELL_ORDER)
 
-        months = fresh.select(F.explode("months").alias("obs_date")).unionByName(vacated.select("station_month.obs_date"))
-        self._hourly.upsert(cells, first_cells, self._hourly.partitions_of(months))
+        touched = reports.station_months(fresh).unionByName(vacated).select("station_month.obs_date")
+        self._hourly.upsert(cells, first_cells, self._hourly.partitions_of(touched))
 
     def _set_aside(self, fresh: DataFrame) -> None:
         unreadable = fresh.where(~F.col("readable")).select(*_FILE)

@@ -177,7 +177,9 @@ class BruteForce:
                 if (hour := whole(hour_text)) is not None:
                     carried = date_text or carried
                     line = {"file_id": file_id, "line_no": line_no, "obs_date": iso_date(carried), "hour_index": hour}
-                    cells += [{**line, "column_no": no, "station": name, "aqhi_raw": raw or None} for no, name, raw in fields]
+                    cells += [
+                        {**line, "column_no": no, "station": name, "aqhi_raw": raw or None} for no, name, raw in fields
+                    ]
         return cells
 
     @cached_property
@@ -196,7 +198,9 @@ class BruteForce:
                     if whole(hour_text) is not None:
                         block[column_no].append(reading(raw))
                     elif hour_text.strip() == "Daily Max":
-                        stated, hourly = reading(raw)["aqhi"], max(present(block.pop(column_no, []), "aqhi"), default=None)
+                        stated, hourly = reading(raw)["aqhi"], max(
+                            present(block.pop(column_no, []), "aqhi"), default=None
+                        )
                         place = {"file_id": file_id, "line_no": line_no, "column_no": column_no, "station": station}
                         result += [{**place, "stated_max": stated, "hourly_max": hourly}] * (stated != hourly)
         return result
@@ -219,7 +223,9 @@ class BruteForce:
             entry = {"status": "missing_file", "file_name": None, "encoding": None, "n_rows": None}
             if files:
                 file = files[0]
-                entry |= {"status": "unreadable", "file_name": file["file_name"], "encoding": decode(file["file_bytes"])[0]}
+                entry |= {
+                    "status": "unreadable", "file_name": file["file_name"], "encoding": decode(file["file_bytes"])[0]
+                }
                 if file["file_id"] in self.readable_reports:
                     entry |= {"status": "ok", "n_rows": len(cells[(file["file_id"],)])}
             log.append({"folder": folder, "yyyymm": month, "n_candidates": len(files), **entry})
@@ -253,7 +259,9 @@ class BruteForce:
     def daily_features(self):
         result = []
         for (station,), hours in group((hour for hour in self.hourly_readings if hour["obs_date"]), "station").items():
-            days = [{**calendar_of(day), **day_figures(own)} for (day,), own in sorted(group(hours, "obs_date").items())]
+            days = [
+                {**calendar_of(day), **day_figures(own)} for (day,), own in sorted(group(hours, "obs_date").items())
+            ]
             peaks = defaultdict(lambda: None, enumerate(day["daily_max_aqhi"] for day in days))
             for at, day in enumerate(days):
                 row = {"station": station, **day, **{f"lag{back}_aqhi": peaks[at - back] for back in (1, 2, 3, 7)}}
@@ -274,7 +282,9 @@ class BruteForce:
             names = {"district_no": "地區號碼", "district": "District", "district_zh": "地區"}
             place = {"index_right": row["feature_no"], **{name: properties.get(key) for name, key in names.items()}}
             coordinates = geometry.get("coordinates", [])
-            result.append((place, geometry.get("type"), [coordinates] if geometry.get("type") == "Polygon" else coordinates))
+            result.append(
+                (place, geometry.get("type"), [coordinates] if geometry.get("type") == "Polygon" else coordinates)
+            )
         return result
 
     @cached_property
@@ -333,7 +343,9 @@ class BruteForce:
     @cached_property
     def places_by_station(self):
         distinct = [sites[0] for sites in group(self.air_station_districts, "station_name", *PLACE).values()]
-        return {name: [pick(site, *PLACE) for site in sites] for (name,), sites in group(distinct, "station_name").items()}
+        return {
+            name: [pick(site, *PLACE) for site in sites] for (name,), sites in group(distinct, "station_name").items()
+        }
 
     @cached_property
     def daily_features_with_district(self):
@@ -344,14 +356,18 @@ class BruteForce:
     def stream_district_peaks(self):
         located = []
         for cell in self.table("hourly_cells"):
-            message = {"station": trim(cell["station"]), "obs_date": iso_date(cell["date_text"]), **reading(cell["aqhi_raw"])}
+            message = {
+                "station": trim(cell["station"]), "obs_date": iso_date(cell["date_text"]), **reading(cell["aqhi_raw"])
+            }
             if message["station"] and None not in (*message.values(), whole(cell["hour_text"])):
                 places = self.places_by_station.get(message["station"], [])
                 located += [{**message, **place} for place in places if place["index_right"] is not None]
         result = []
         for messages in group(located, "index_right", "obs_date").values():
             top = min(messages, key=lambda message: (-message["aqhi"], message["station"]))
-            peak = {"peak_aqhi": top["aqhi"], "peak_station": top["station"], "n_stations": len(group(messages, "station"))}
+            peak = {
+                "peak_aqhi": top["aqhi"], "peak_station": top["station"], "n_stations": len(group(messages, "station"))
+            }
             result.append({**pick(top, "index_right", "obs_date", "district"), **peak})
         return result
 
@@ -359,17 +375,18 @@ class BruteForce:
     def series(self):
         """The lines of each downloaded series, or ``None`` if it is unreadable."""
         positions = {"year_text": 0, "month_text": 1, "day_text": 2, "value_text": 7}
-        parsed = {}
-        for file in self.table("series_files"):
-            if file["body"] is not None:
-                header, records = padded_records(file["body"], 4)
-                parsed[file["url"]] = None
-                if records is not None and len(header) >= 8:
-                    parsed[file["url"]] = [
-                        {"url": file["url"], "line_no": no, **{name: fields[at] or None for name, at in positions.items()}}
-                        for no, fields in records
-                    ]
-        return parsed
+
+        def lines(url, body):
+            header, records = padded_records(body, 4)
+            if records is None or len(header) < 8:
+                return None
+            return [
+                {"url": url, "line_no": no, **{name: fields[at] or None for name, at in positions.items()}}
+                for no, fields in records
+            ]
+
+        downloaded = (file for file in self.table("series_files") if file["body"] is not None)
+        return {file["url"]: lines(file["url"], file["body"]) for file in downloaded}
 
     @cached_property
     def series_lines(self):
@@ -392,7 +409,9 @@ class BruteForce:
             return "absent"
         if any(self.series[url] is None for url in urls):
             return "unreadable"
-        misdated = any(day is None and number(text) is not None for url in urls for _, day, text in self.dated_lines(url))
+        misdated = any(
+            day is None and number(text) is not None for url in urls for _, day, text in self.dated_lines(url)
+        )
         return "bad_date" if misdated and kind != "rain" else "ok"
 
     @cached_property
@@ -402,7 +421,9 @@ class BruteForce:
             for entry in self.entries(kind):
                 status = self.status_of(kind, entry)
                 n_lines = sum(len(self.series[entry[link]]) for link in links) if status == "ok" else None
-                result.append({"kind": kind, **pick(entry, "entry_no", "station_name"), "status": status, "n_lines": n_lines})
+                result.append(
+                    {"kind": kind, **pick(entry, "entry_no", "station_name"), "status": status, "n_lines": n_lines}
+                )
         return result
 
     def loadable(self, kind, key):
@@ -423,7 +444,9 @@ class BruteForce:
             for line_no, day, text in self.lines_in_period(entry["all_year_url"]):
                 trace = trim(text) in ("Trace", "Tr")
                 amount = 0.025 if trace else number(text) or 0.0
-                rain = {"rain_mm_imputed": amount, "rain_trace_flag": int(trace), "rain_occurrence_flag": int(amount > 0)}
+                rain = {
+                    "rain_mm_imputed": amount, "rain_trace_flag": int(trace), "rain_occurrence_flag": int(amount > 0)
+                }
                 result.append({**station, "line_no": line_no, **calendar_of(day, named=True), **rain})
         return result
 

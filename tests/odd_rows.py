@@ -9,7 +9,9 @@ from itertools import count
 BOM = "\N{BYTE ORDER MARK}"
 WIDE_SPACE = "\N{IDEOGRAPHIC SPACE}"
 NOON = datetime(2026, 5, 1, 12)
-TOKENS = ["3", "5", "7", "9*", "10", "10+", "10+*", "", "-", "-*", "*", " 4 ", "3 *", "6.5", "nan", "2f", "7e0", "1e999"]
+TOKENS = [
+    "3", "5", "7", "9*", "10", "10+", "10+*", "", "-", "-*", "*", " 4 ", "3 *", "6.5", "nan", "2f", "7e0", "1e999"
+]
 
 # Far above the ids of the sample tables, to which these rows are added.
 _FIRST_ID = 10**12
@@ -159,7 +161,7 @@ def _weather(rng: random.Random) -> dict[str, list[dict]]:
 
 def _weather_sheets() -> list[dict]:
     sheets = [
-        ("rain", BOM + '"date", District ,rain_mm_imputed,remark\r\n\r\n2023-01-01,"A,\r\n""B""", 1.5,"x\n\ny"\r\n,\r\n'),
+        ("rain", BOM + '"date", District ,rain_mm_imputed,note\r\n\r\n2023-01-01,"A,\r\n""B""", 1.5,"x\n\ny"\r\n,\r\n'),
         ("wind", "\ndaily_mean_wspd,District,date,daily_mean_wspd,rain_mm_imputed\nnan,東區, 2023-01-02 ,2,3", "big5"),
         ("wind", 'date,District,daily_mean_wspd,WeatherStationName_en\n""\n2023-01-02, ,2f,5" gauge\n'),
         ("wind", "date,District,daily_mean_wspd\n2023-02-30,A,1\n2023-01-01,A,1,\n"),
@@ -175,7 +177,9 @@ def _weather_sheets() -> list[dict]:
 
 def _hourly_cells(rng: random.Random) -> list[dict]:
     stations = ["Quay", "Quay", f"{WIDE_SPACE}Quay\t", "QUAY", "Ridge", "Ridge", " ", None]
-    days = [f"2025-08-{day:02d}" for day in range(1, 25)] + [" 2025-09-30 ", "2025-02-30", "2025-8-1", "0000-01-01", None]
+    days = [f"2025-08-{day:02d}" for day in range(1, 25)] + [
+        " 2025-09-30 ", "2025-02-30", "2025-8-1", "0000-01-01", None
+    ]
     hours = ["01", "2", "2.0", " 3", "24", "25", "1.5", "3000000000", "Daily Max", None]
     moments = [datetime(2025, 9, 5) + timedelta(microseconds=shift) for shift in (-1, 0, 1)]
     cells = [
@@ -189,7 +193,9 @@ def _station_days(rng: random.Random) -> list[dict]:
     def sometimes(value):
         return rng.choices([value, None, math.nan if isinstance(value, float) else None], [18, 1, 1])[0]
 
-    places = [("Quay", "Holed"), (" Quay", f"Holed{WIDE_SPACE}"), ("Late", "New"), ("", ""), ("Lost", None), (None, "nan")]
+    places = [
+        ("Quay", "Holed"), (" Quay", f"Holed{WIDE_SPACE}"), ("Late", "New"), ("", ""), ("Lost", None), (None, "nan")
+    ]
     records = []
     for row_id in range(_FIRST_ID, _FIRST_ID + 400):
         station, district = rng.choice(places)

@@ -22,7 +22,9 @@ few_large_examples = settings(max_examples=8, deadline=None, derandomize=True, d
 
 
 def apply(spark, function, texts):
-    return [row[0] for row in table(spark, "text string", [(text,) for text in texts]).select(function("text")).collect()]
+    return [
+        row[0] for row in table(spark, "text string", [(text,) for text in texts]).select(function("text")).collect()
+    ]
 
 
 @pytest.mark.parametrize(
@@ -70,7 +72,9 @@ def test_very_long_quoted_fields_do_not_overflow_the_pattern_matcher(spark):
 
 
 def test_impossible_date_parts_give_null(spark):
-    parts = table(spark, "y int, m int, d int", [(2024, 2, 29), (2023, 2, 30), (2023, 2, None), (0, 1, 1), (2**30, 1, 1)])
+    parts = table(
+        spark, "y int, m int, d int", [(2024, 2, 29), (2023, 2, 30), (2023, 2, None), (0, 1, 1), (2**30, 1, 1)]
+    )
     days = parts.select(date_from_parts(*map(F.col, "ymd"))).collect()
     assert [row[0] for row in days] == [date(2024, 2, 29), None, None, None, None]
 
@@ -78,7 +82,9 @@ def test_impossible_date_parts_give_null(spark):
 def test_weekdays_by_number_and_by_name(spark):
     days = table(spark, "d date", [(date(2025, 9, 7),), (date(2025, 9, 8),)])
     assert days.select(*calendar_features("d").values()).collect() == [(2025, 9, 7, 6, 1), (2025, 9, 8, 0, 0)]
-    assert days.select(calendar_features("d", weekday_names=True)["day_of_week"]).collect() == [("Sunday",), ("Monday",)]
+    assert days.select(
+        calendar_features("d", weekday_names=True)["day_of_week"]
+    ).collect() == [("Sunday",), ("Monday",)]
 
 
 def test_rain_tokens(spark):

@@ -17,7 +17,9 @@ from hazecast.streaming.forecasts import stream_risk_scoring
 from tests.support import area_under_roc, load_table, run_sql, write_tables
 
 MODEL_NAMES = [
-    f"{family}{suffix}" for suffix in ("", " (balanced)") for family in ("Logistic Regression", "Decision Tree", "Random Forest")
+    f"{family}{suffix}" for suffix in ("", " (balanced)") for family in (
+        "Logistic Regression", "Decision Tree", "Random Forest"
+    )
 ]
 
 
@@ -39,7 +41,9 @@ class Matrix:
     def logistic(self, weighting: str) -> tuple[pd.Series, pd.Series]:
         """Coefficients and probabilities at the penalised optimum, by Newton's method."""
         design = self.features.assign(intercept=1.0)
-        x, y, w = design.loc[self.train.index].to_numpy(), self.train[LABEL].to_numpy(), self.weights(weighting).to_numpy()
+        x, y, w = design.loc[
+            self.train.index
+        ].to_numpy(), self.train[LABEL].to_numpy(), self.weights(weighting).to_numpy()
         beta, penalty = np.zeros(x.shape[1]), np.diag([1.0] * (x.shape[1] - 1) + [0.0])
         for _ in range(25):
             p = 1 / (1 + np.exp(-x @ beta))
@@ -85,7 +89,8 @@ def test_encoded_exports_equal_the_feature_matrix(spark, mixed_dir, tmp_path, na
     names = [row.feature for row in output.read("feature_slots").orderBy("slot").collect()]
     assert names == list(expected.features.columns)
     for split, own in {"train": expected.train, "test": expected.test}.items():
-        predictors = {row[0]: row[1:] if named_columns else row[1].toArray() for row in output.read(f"{split}_predictors").collect()}
+        stored = output.read(f"{split}_predictors").collect()
+        predictors = {row[0]: row[1:] if named_columns else row[1].toArray() for row in stored}
         assert dict(output.read(f"{split}_labels").collect()) == own[LABEL].to_dict()
         assert len(predictors) == len(own)
         assert np.allclose([predictors[row_id] for row_id in own.index], expected.features.loc[own.index])
@@ -125,7 +130,9 @@ def test_forests_are_calibrated_and_rank_the_held_out_days(spark, sample_dir, ma
 def test_neither_test_labels_nor_row_order_affect_the_forest(spark, mixed_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(training, "_TREE_CELLS_PER_PARTITION", 3000)
     flipped = [
-        {**day, LABEL: 1 - day[LABEL]} if day[LABEL] is not None and (day["obs_date"] or date.min) >= date(2025, 9, 5) else day
+        {
+            **day, LABEL: 1 - day[LABEL]
+        } if day[LABEL] is not None and (day["obs_date"] or date.min) >= date(2025, 9, 5) else day
         for day in reversed(load_table(mixed_dir, "station_days"))
     ]
     first, second = (

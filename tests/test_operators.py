@@ -45,7 +45,9 @@ def test_missing_columns_are_all_named(spark):
 def test_the_first_row_wins_whole_even_with_a_null_value(spark):
     df = table(spark, "key string, seq int, value int", [("a", 2, 5), ("a", 1, None), (None, 4, 1), (None, 3, 2)])
     assert set(keep_first(df, ["key"], ["seq"]).collect()) == {("a", 1, None), (None, 3, 2)}
-    assert set(first_and_aggregates(df, ["key"], ["seq"], F.max("value")).collect()) == {("a", 1, None, 5), (None, 3, 2, 2)}
+    assert set(
+        first_and_aggregates(df, ["key"], ["seq"], F.max("value")).collect()
+    ) == {("a", 1, None, 5), (None, 3, 2, 2)}
 
 
 def test_changes_replace_stored_rows_by_key(spark):
@@ -126,9 +128,13 @@ def test_point_in_polygon_join_equals_exact_arithmetic(spark):
         [[box(-170, -80, 170, 3)]],
         [[box(2.9999, 2.9999, 3.0001, 3.0001)]],
     ]
-    shapes = table(spark, "feature_no bigint, feature string", [(no, feature("x", *each)) for no, each in enumerate(regions)])
+    shapes = table(
+        spark, "feature_no bigint, feature string", [(no, feature("x", *each)) for no, each in enumerate(regions)]
+    )
     lattice = [(x / 2, y / 2) for x in range(-8, 18) for y in range(-8, 14)]
-    points = table(spark, "no int, x double, y double", [(no, *point) for no, point in enumerate([*lattice, (None, 1)])])
+    points = table(
+        spark, "no int, x double, y double", [(no, *point) for no, point in enumerate([*lattice, (None, 1)])]
+    )
     located = RegionGrid(read_districts(shapes)).locate(points, ["no"], "x", "y")
 
     expected = [(len(lattice), None)]

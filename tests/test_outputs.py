@@ -25,7 +25,9 @@ def test_the_hourly_table_is_sorted_across_files_and_comes_with_its_log(spark, m
     assert keys == sorted(keys)
 
     log = group(brute_force.report_ingest_log, "status")
-    assert_same_rows(output.read("reports/missing_months"), [pick(row, "folder", "yyyymm") for row in log["missing_file",]])
+    assert_same_rows(
+        output.read("reports/missing_months"), [pick(row, "folder", "yyyymm") for row in log["missing_file",]]
+    )
     assert output.read("quarantine/reports").count() == len(log["unreadable",])
 
 
@@ -57,7 +59,8 @@ def test_the_model_table_profile_describes_the_target(spark, mixed_dir, brute_fo
 
 
 def test_exploration_saves_the_table_behind_every_chart(spark, mixed_dir, tmp_path):
-    n_values = {row.column_name: row.n_values for row in exploration.exploration_report(spark, mixed_dir, str(tmp_path)).collect()}
+    profile = exploration.exploration_report(spark, mixed_dir, str(tmp_path))
+    n_values = dict(profile.select("column_name", "n_values").collect())
     output = OutputFolder(spark, str(tmp_path))
     assert dict(output.read("histograms").groupBy("column_name").sum("n_values").collect()) == n_values
     assert output.read("correlations").count() == 20 * 20

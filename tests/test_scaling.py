@@ -45,7 +45,9 @@ def test_no_python_no_cross_join_and_no_window_over_the_whole_table(spark, mixed
 
 def test_repeats_of_an_hour_are_dropped_before_the_shuffle(spark, mixed_dir):
     plan = plan_of(feed.feed_daily_features(spark, mixed_dir))
-    assert re.search(r"Exchange hashpartitioning\(station\S* obs_date\S* hour_index.*\n.*WindowGroupLimit.*Partial", plan)
+    assert re.search(
+        r"Exchange hashpartitioning\(station\S* obs_date\S* hour_index.*\n.*WindowGroupLimit.*Partial", plan
+    )
 
 
 def test_all_history_features_share_one_window(spark, mixed_dir):
@@ -58,18 +60,24 @@ def test_only_whole_files_and_contested_cells_are_shuffled(spark, mixed_dir):
 
 
 def test_finding_missing_months_does_not_read_the_files(spark, mixed_dir):
-    assert "ReadSchema: struct<folder:string,file_name:string>" in plan_of(reports.missing_report_months(spark, mixed_dir))
+    assert "ReadSchema: struct<folder:string,file_name:string>" in plan_of(
+        reports.missing_report_months(spark, mixed_dir)
+    )
 
 
 def test_a_hot_district_is_split_when_its_medians_cannot_be_broadcast(spark):
     district = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500).alias("district")
-    records = spark.range(60_000, numPartitions=8).select("id", district, F.nullif(F.col("id") % 7 * 1.0, F.lit(0)).alias("x"))
+    records = spark.range(60_000, numPartitions=8).select(
+        "id", district, F.nullif(F.col("id") % 7 * 1.0, F.lit(0)).alias("x")
+    )
     with session_settings(spark, LARGE_CLUSTER):
         assert "skew=true" in plan_of(MedianCascade.fit(records, ["x"], [["district"]]).fill(records))
 
 
 def test_a_crowded_cell_is_split_when_the_polygons_cannot_be_broadcast(spark):
-    shapes = table(spark, "feature_no bigint, feature string", [(x, feature("x", [box(x, 0, x + 1, 1)])) for x in range(90)])
+    shapes = table(
+        spark, "feature_no bigint, feature string", [(x, feature("x", [box(x, 0, x + 1, 1)])) for x in range(90)]
+    )
     x = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 89) + F.rand(1)
     points = spark.range(60_000, numPartitions=8).select("id", x.alias("x"), F.rand(2).alias("y"))
     with session_settings(spark, LARGE_CLUSTER):

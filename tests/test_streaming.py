@@ -91,7 +91,7 @@ def test_a_better_report_displaces_the_draft_and_uncovers_what_it_hid(spark, tmp
     inbox = Inbox(spark, tmp_path, "report_files")
 
     def deliver(*files: tuple) -> None:
-        inbox.deliver(*(report_file(no, folder, name, report_text("Date,Hour,Quay", *lines)) for no, folder, name, *lines in files))
+        inbox.deliver(*(report_file(*file[:3], report_text("Date,Hour,Quay", *file[3:])) for file in files))
 
     def hours() -> set:
         catch_up(report_writer(inbox.stream, inbox.output))

@@ -56,7 +56,9 @@ def test_a_late_hour_changes_its_day_the_target_before_and_the_history_after(spa
 
 def test_merging_the_same_revisions_twice_changes_nothing(spark):
     schema, day = "kind string, entry_no int, obs_date date, value_text string", date(2026, 1, 1)
-    stored = table(spark, f"{schema}, action string", [("rain", no, day, text, "kept") for no, text in enumerate("123")])
+    stored = table(
+        spark, f"{schema}, action string", [("rain", no, day, text, "kept") for no, text in enumerate("123")]
+    )
     revisions = table(spark, schema, [("rain", 1, day, None), ("rain", 2, day, "3"), ("rain", 3, day, None)])
     once = merge_revisions(stored, revisions)
     expected = [("1", "kept"), (None, "updated"), ("3", "kept"), (None, "inserted")]
