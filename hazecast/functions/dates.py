@@ -3,12 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazecast.functions.text import WHITE_SPACE, ColumnOrName, as_column
+from hazecast.functions.building import ColumnOrName, as_column, built_once
+from hazecast.functions.text import WHITE_SPACE
 
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _SATURDAY = 5
 
 
+@built_once
 def iso_date(text: ColumnOrName) -> Column:
     """The real date that trimmed text of exactly the form ``YYYY-MM-DD`` names, else null."""
     text = as_column(text)

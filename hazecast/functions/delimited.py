@@ -8,7 +8,8 @@ an array of fields, with the header first.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazecast.functions.text import ColumnOrName, trimmed
+from hazecast.functions.building import ColumnOrName, built_once
+from hazecast.functions.text import trimmed
 
 # A quote is special only at the start of a field. Possessive quantifiers keep matching linear.
 _QUOTED_CONTENT = r'(?:[^"]++|"")*+'
@@ -49,16 +50,25 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(content, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+@built_once
+def csv_grid(text: ColumnOrName) -> Column:
+    """The grid of ordinary CSV text, in which empty lines mean nothing."""
+    return F.transform(split_records(text), split_fields)
+
+
+@built_once
 def grid_below_preamble(text: ColumnOrName, preamble_lines: int) -> Column:
     """The grid of text with one record per line, blank lines kept so that positions stay true."""
     return F.transform(skip_first(split_lines(text), preamble_lines), split_fields)
 
 
+@built_once
 def header_names(grid: ColumnOrName) -> Column:
     """The trimmed names in a grid's header; none for an empty grid."""
     return F.coalesce(F.transform(F.get(grid, 0), trimmed), F.array())
 
 
+@built_once
 def has_overlong_record(grid: ColumnOrName) -> Column:
     """Whether any record of a grid has more fields than its header."""
     widest = F.array_max(F.transform(grid, F.array_size))

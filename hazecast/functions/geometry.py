@@ -3,10 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hazecast.functions.building import ColumnOrName, as_column, built_once
 from hazecast.functions.delimited import skip_first
-from hazecast.functions.text import ColumnOrName, as_column, number
+from hazecast.functions.text import number
 
 
+@built_once
 def dms_to_degrees(text: ColumnOrName) -> Column:
     """Degrees from ``degrees-minutes-seconds`` text.
 
@@ -36,8 +38,9 @@ def bounding_box(positions: Column) -> dict[str, Column]:
     }
 
 
-def ring_edges(ring: Column) -> Column:
-    """The edges of a closed ring, each from its southern end ``(x1, y1)`` to its northern one.
+@built_once
+def ring_edges(rings: ColumnOrName) -> Column:
+    """The edges of every closed ring, each from its southern end ``(x1, y1)`` to its northern one.
 
     With one direction per edge, neighbours do the same arithmetic on a border that they share and
     cannot both claim a point beside it.
@@ -46,18 +49,22 @@ def ring_edges(ring: Column) -> Column:
     def edge(south: Column, north: Column) -> Column:
         return F.struct(south[0].alias("x1"), south[1].alias("y1"), north[0].alias("x2"), north[1].alias("y2"))
 
-    def northward(end: Column, position: Column) -> Column:
-        start = F.get(ring, position)
+    def northward(start: Column, end: Column) -> Column:
         return F.when(start[1] <= end[1], edge(start, end)).otherwise(edge(end, start))
 
-    return F.transform(skip_first(ring, 1), northward)
+    def edges(ring: Column) -> Column:
+        return F.transform(skip_first(ring, 1), lambda end, position: northward(F.get(ring, position), end))
 
+    return F.transform(rings, edges)
 
-def strictly_inside(rings: ColumnOrName, x: Column, y: Column) -> Column:
+
+@built_once
+def strictly_inside(rings: ColumnOrName, lon: ColumnOrName, lat: ColumnOrName) -> Column:
     """Whether a point is inside a polygon's outline, outside its holes and on none of their edges.
 
     ``rings`` holds the ``ring_edges`` of the outline, then those of each hole.
     """
+    x, y = as_column(lon), as_column(lat)
     as_required = F.transform(rings, lambda edges, position: _encloses(edges, x, y).eqNullSafe(position == 0))
     return F.array_min(as_required)
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazecast.functions.text import ColumnOrName, as_column, number, trimmed
+from hazecast.functions.building import ColumnOrName, as_column, built_once
+from hazecast.functions.text import number, trimmed
 
 # The index is published as 1 to 10, then 10+. A star marks a value borrowed from another station.
 BORROWED_MARK = "*"
@@ -20,6 +21,7 @@ def is_borrowed(token: ColumnOrName) -> Column:
     return F.coalesce(as_column(token).contains(BORROWED_MARK), F.lit(False))
 
 
+@built_once
 def index_reading(token: ColumnOrName, off_scale: float | None = None) -> Column:
     """The token without its marks as a number, else null.
 

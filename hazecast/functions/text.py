@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-type ColumnOrName = Column | str
+from hazecast.functions.building import ColumnOrName, as_column, built_once
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -20,16 +20,7 @@ _PLAIN_DECIMAL = r"\A[0-9]{1,15}+(?:\.[0-9]++)?\z"
 _PLAIN_INTEGER = r"\A[0-9]{1,9}+\z"
 
 
-def as_column(column: ColumnOrName) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(column) if isinstance(column, str) else column
-
-
-def exact_column(name: str) -> Column:
-    """The column with exactly this name, which may hold dots, spaces or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
+@built_once
 def trimmed(text: ColumnOrName) -> Column:
     """The text without leading and trailing Unicode white space."""
     text = as_column(text)
@@ -43,11 +34,13 @@ def null_if_empty(text: ColumnOrName) -> Column:
     return F.nullif(as_column(text), F.lit(""))
 
 
+@built_once
 def null_if_nan(value: ColumnOrName) -> Column:
     """The double, or null if it is NaN, which Spark would otherwise sort above every number."""
     return F.nanvl(value, F.lit(None).cast("double"))
 
 
+@built_once
 def number(text: ColumnOrName) -> Column:
     """The finite decimal number that the trimmed text spells, else null.
 
@@ -57,6 +50,7 @@ def number(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double")).otherwise(_any_number(text))
 
 
+@built_once
 def whole_number(text: ColumnOrName) -> Column:
     """The 32-bit integer that the trimmed text spells (``7``, ``07``, ``7.0``), else null."""
     text = as_column(text)

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazecast.functions.text import BYTE_ORDER_MARK, WHITE_SPACE, exact_column, trimmed
+from hazecast.functions.building import exact_column
+from hazecast.functions.text import BYTE_ORDER_MARK, WHITE_SPACE, trimmed
 
 
 class MissingColumnsError(ValueError):

@@ -49,11 +49,11 @@ def threshold_metrics(
 def metrics_at_every_score(scored: DataFrame, by: Sequence[str], label: str, score: str) -> DataFrame:
     """Like ``threshold_metrics``, with each distinct score of a group as a ``threshold``."""
     per_score = scored.groupBy(*by, F.col(score).alias("threshold")).agg(*_class_counts(label))
-    amounts = {"fp": F.col("n_negative"), "tp": F.col("n_positive")}
-    alerted = with_running_totals(per_score, amounts, [F.desc("threshold")], by).drop("n_positive", "n_negative")
-    counted = alerted.join(staged(scored.groupBy(*by).agg(*_class_counts(label))), list(by), "left")
-    missed = {"tn": F.col("n_negative") - F.col("fp"), "fn": F.col("n_positive") - F.col("tp")}
-    return with_metrics(counted.withColumns(missed).select(*by, "threshold", *CONFUSION))
+    amounts = {"negatives": F.col("n_negative"), "positives": F.col("n_positive")}
+    alerted = with_running_totals(per_score, amounts, [F.desc("threshold")], by)
+    fp, tp = F.col("negatives.so_far"), F.col("positives.so_far")
+    confusion = {"tn": F.col("negatives.total") - fp, "fp": fp, "fn": F.col("positives.total") - tp, "tp": tp}
+    return with_metrics(alerted.withColumns(confusion).select(*by, "threshold", *CONFUSION))
 
 
 def calibration(scored: DataFrame, by: Sequence[str], label: str, prob: str, bins: int) -> DataFrame:
@@ -97,9 +97,9 @@ def class_report(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
 def roc_auc(scored: DataFrame, by: Sequence[str], label: str, score: str) -> DataFrame:
     """The exact area under the ROC curve per group, ties counting half; null if a class is absent."""
     per_score = scored.groupBy(*by, score).agg(*_class_counts(label))
-    ranked = with_running_totals(per_score, {"negatives_so_far": F.col("n_negative")}, [score], by)
+    ranked = with_running_totals(per_score, {"negatives": F.col("n_negative")}, [score], by)
     return ranked.groupBy(*by).agg(
-        F.sum("n_positive").alias("n_positive"), F.sum("n_negative").alias("n_negative"), _area().alias("roc_auc")
+        F.sum("n_positive").alias("n_positive"), F.sum("n_negative").alias("n_negative"), _area("negatives.so_far")
     )
 
 
@@ -125,7 +125,7 @@ def approx_roc_auc(scored: DataFrame, by: Sequence[str], label: str, score: str,
     per_score = points.groupBy(*by, "sizes", score).agg(*_class_counts(label))
     # A group is now at most two summaries long.
     ranked = per_score.withColumn("negatives_so_far", F.sum("n_negative").over(Window.partitionBy(*by).orderBy(score)))
-    return ranked.groupBy(*by, "sizes").agg(_area().alias("roc_auc")).select(*by, "sizes.*", "roc_auc")
+    return ranked.groupBy(*by, "sizes").agg(_area("negatives_so_far")).select(*by, "sizes.*", "roc_auc")
 
 
 def with_unit_scores(df: DataFrame, by: Sequence[str], margin: str, name: str) -> DataFrame:
@@ -164,8 +164,8 @@ def _class_counts(label: str) -> list[Column]:
     return [F.count_if(F.col(label) == 1).alias("n_positive"), F.count_if(F.col(label) == 0).alias("n_negative")]
 
 
-def _area() -> Column:
+def _area(negatives_so_far: str) -> Column:
     """Aggregates counts per score. Doubles, because the products outgrow 64-bit integers."""
     positives, negatives = F.col("n_positive").cast("double"), F.col("n_negative")
-    outranked = F.col("negatives_so_far") - negatives / 2
-    return F.try_divide(F.sum(positives * outranked), F.sum(positives) * F.sum(negatives))
+    outranked = F.col(negatives_so_far) - negatives / 2
+    return F.try_divide(F.sum(positives * outranked), F.sum(positives) * F.sum(negatives)).alias("roc_auc")

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.functions.text import ColumnOrName
+from hazecast.functions.building import ColumnOrName
 from hazecast.operators.columns import tagged
 from hazecast.storage.scratch import checkpointed
 
@@ -13,32 +13,42 @@ from hazecast.storage.scratch import checkpointed
 def with_running_totals(
     df: DataFrame, amounts: Mapping[str, Column], order_by: Sequence[ColumnOrName], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add, under each name, the sum of that amount over the group's rows up to and including this one.
+    """Add, under each name, a struct of two sums of that amount over the row's group.
+
+    ``so_far`` runs up to and including the row, and ``total`` covers the whole group. ``order_by``
+    must tell the rows of a group apart.
 
     A plain window would send a group to one task. Here the rows are cut into ordered slices of
-    similar size, each slice is summed on its own, and the totals of the slices before it are added.
-    ``order_by`` must tell the rows of a group apart.
+    similar size, each slice is summed on its own, and the sums of the slices before it are added.
     """
     # As a struct, a group with null keys still joins to itself.
     place = {"_group": F.struct(*by) if by else F.lit(0), "_slice": F.spark_partition_id()}
     # The cuts come from a sample. The checkpoint pins them for both readers and for retried tasks.
     sliced = checkpointed(df.repartitionByRange(*by, *order_by).withColumns({**place, **amounts}))
 
-    totals = sliced.groupBy(*place).agg(*(F.sum(name).alias(name) for name in amounts))
-    earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.struct(*(F.zeroifnull(F.sum(name).over(earlier_slices)).alias(name) for name in amounts))
-    offsets = totals.select(*place, before.alias("_before"))
+    slices = Window.partitionBy("_group").orderBy("_slice")
+    within_slice = Window.partitionBy(*place).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+
+    def carried(name: str) -> Column:
+        before = F.sum(name).over(slices) - F.col(name)
+        total = F.sum(name).over(slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        return F.struct(before.alias("before"), total.alias("total")).alias(f"_carried_{name}")
+
+    def sums(name: str) -> Column:
+        so_far = F.col(f"_carried_{name}.before") + F.sum(name).over(within_slice)
+        return F.struct(so_far.alias("so_far"), f"_carried_{name}.total").alias(name)
 
-    so_far = Window.partitionBy(*place).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = ((F.col("_before")[name] + F.sum(name).over(so_far)).alias(name) for name in amounts)
-    return sliced.join(offsets, list(place), "left").select(*df.columns, *running)
+    per_slice = sliced.groupBy(*place).agg(*(F.sum(name).alias(name) for name in amounts))
+    offsets = per_slice.select(*place, *map(carried, amounts))
+    return sliced.join(offsets, list(place), "left").select(*df.columns, *map(sums, amounts))
 
 
 def with_rank(
     df: DataFrame, name: str, order_by: Sequence[ColumnOrName], by: Sequence[str] = (), data_type: str = "bigint"
 ) -> DataFrame:
     """Number each group's rows from 1, for tables that grow with the data."""
-    return with_running_totals(df, {name: F.lit(1)}, order_by, by).withColumn(name, F.col(name).cast(data_type))
+    counted = with_running_totals(df, {name: F.lit(1)}, order_by, by)
+    return counted.withColumn(name, F.col(f"{name}.so_far").cast(data_type))
 
 
 def top_rows(df: DataFrame, order_by: Sequence[ColumnOrName], count: int) -> DataFrame:

@@ -79,11 +79,11 @@ def _select_by_rank(
         .groupBy("_key", "_column", "_value")
         .agg(F.sum("_n").alias("_n"))
     )
-    sizes = tally.groupBy("_key", "_column").agg(F.sum("_n").alias("_size"))
-    ranked = with_running_totals(tally, {"_end": F.col("_n")}, ["_value"], ["_key", "_column"])
+    ranked = with_running_totals(tally, {"_rank": F.col("_n")}, ["_value"], ["_key", "_column"])
 
     def value_at(rank: Column) -> Column:
-        return F.max(F.when(rank.between(F.col("_end") - F.col("_n"), F.col("_end") - 1), F.col("_value")))
+        end = F.col("_rank.so_far")
+        return F.max(F.when(rank.between(end - F.col("_n"), end - 1), F.col("_value")))
 
     def quantile(probability: float) -> Column:
         position = (F.col("_size") - 1) * probability
@@ -91,7 +91,7 @@ def _select_by_rank(
         return below + (position - F.floor(position)) * (above - below)
 
     quantiles = (
-        ranked.join(sizes, ["_key", "_column"])
+        ranked.withColumn("_size", F.col("_rank.total"))
         .groupBy("_key", "_column", "_size")
         .agg(F.array(*map(quantile, probabilities)).alias("_quantiles"))
         .groupBy("_key")

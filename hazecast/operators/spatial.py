@@ -31,7 +31,7 @@ class RegionGrid:
         self._cells = staged(
             with_columns_once(parts, bounding_box(F.get("_rings", 0)))
             .where(extent > 0)
-            .withColumns({"_rings": F.transform("_rings", ring_edges), "_level": level})
+            .withColumns({"_rings": ring_edges("_rings"), "_level": level})
             .withColumn("_cell_x", _cells_between("min_lon", "max_lon"))
             .withColumn("_cell_y", _cells_between("min_lat", "max_lat"))
         )
@@ -53,7 +53,7 @@ class RegionGrid:
         in_box = x.between(F.col("min_lon"), F.col("max_lon")) & y.between(F.col("min_lat"), F.col("max_lat"))
         return (
             probes.join(self._cells, list(_CELL))
-            .where(in_box & strictly_inside("_rings", x, y))
+            .where(in_box & strictly_inside("_rings", "_x", "_y"))
             .select(*key, *self._attributes)
             .distinct()
         )

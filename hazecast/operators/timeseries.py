@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.functions.text import ColumnOrName
+from hazecast.functions.building import ColumnOrName
 
 
 def forward_fill(df: DataFrame, column: str, series: Sequence[str], order_by: ColumnOrName) -> DataFrame:

@@ -16,7 +16,6 @@ from hazecast.operators.evaluation import roc_auc, threshold_metrics
 from hazecast.operators.imputation import MedianCascade
 from hazecast.plans.daily import has_full_history, with_history
 from hazecast.plans.gap_filling import fill_weather, fit_weather_medians, split_of
-from hazecast.session import concurrently
 from hazecast.sources.records import labelled, read_records
 from hazecast.storage.output import OutputFolder
 from hazecast.storage.scratch import staged
@@ -35,25 +34,19 @@ def model_rows(days: DataFrame, split_date: date) -> DataFrame:
     return labelled(days).where(has_full_history()).withColumn("split", split_of("obs_date", split_date))
 
 
-def prepare_days(records: DataFrame) -> tuple[DataFrame, MedianCascade]:
-    """The two independent preparations, side by side: history features and weather medians.
+def build_dataset(records: DataFrame, split_date: date, medians: MedianCascade | None = None) -> DataFrame:
+    """The label and predictors of every usable station-day.
 
-    The history is built on whole records, so that the two never have to be joined row by row.
+    Weather is filled with ``medians``, by default those of all labelled records. The history is built
+    on whole records, so the two never have to be joined row by row.
     """
-    history, medians = concurrently(
-        records.sparkSession, lambda: staged(build_history(records)), lambda: fit_weather_medians(labelled(records))
-    )
-    return history, medians
-
-
-def build_dataset(history: DataFrame, medians: MedianCascade, split_date: date) -> DataFrame:
-    """The label and predictors of every usable station-day, from the result of ``prepare_days``."""
-    return fill_weather(model_rows(history, split_date), medians).select("row_id", *DATASET_COLUMNS)
+    medians = medians or fit_weather_medians(labelled(records))
+    return fill_weather(model_rows(build_history(records), split_date), medians).select("row_id", *DATASET_COLUMNS)
 
 
 def read_dataset(spark: SparkSession, data_dir: str, split_date: date) -> DataFrame:
     """The dataset of the daily records, materialised because training reads it many times."""
-    return staged(build_dataset(*prepare_days(read_records(spark, data_dir)), split_date))
+    return staged(build_dataset(read_records(spark, data_dir), split_date))
 
 
 def summarise_splits(dataset: DataFrame) -> DataFrame:
@@ -111,7 +104,7 @@ def model_datasets(
 ) -> DataFrame:
     """Choose the predictors, drop rows without history, split by date, and write all the sets."""
     output = OutputFolder(spark, output_dir)
-    dataset = output.save("dataset", build_dataset(*prepare_days(read_records(spark, data_dir)), split_date))
+    dataset = output.save("dataset", build_dataset(read_records(spark, data_dir), split_date))
     write_splits(output, dataset, ["row_id"], named_columns)
     return dataset
 

@@ -15,9 +15,9 @@ from hazecast.operators.columns import empty_table
 from hazecast.operators.dedup import keep_first
 from hazecast.operators.imputation import MedianCascade
 from hazecast.plans.daily import has_full_history
-from hazecast.plans.datasets import build_dataset, prepare_days
-from hazecast.plans.gap_filling import MEDIAN_FILLED, MEDIAN_GROUPINGS, fill_weather
-from hazecast.sources.records import read_records
+from hazecast.plans.datasets import build_dataset, build_history
+from hazecast.plans.gap_filling import MEDIAN_FILLED, MEDIAN_GROUPINGS, fill_weather, fit_weather_medians
+from hazecast.sources.records import labelled, read_records
 from hazecast.storage.output import OutputFolder
 from hazecast.storage.scratch import staged
 
@@ -43,9 +43,9 @@ class Forecaster:
         medians = MedianCascade.from_table(folder.read("model/weather_medians"), MEDIAN_FILLED, MEDIAN_GROUPINGS)
         return cls(medians, LogisticModel.from_table(folder.read("model/classifier")))
 
-    def forecast(self, history: DataFrame) -> DataFrame:
+    def forecast(self, records: DataFrame) -> DataFrame:
         """Score each station's latest day, unless it lacks history. Nothing is learned here."""
-        latest = keep_first(history, ["station"], [F.desc("obs_date")])
+        latest = keep_first(build_history(records), ["station"], [F.desc("obs_date")])
         prob = F.when(has_full_history(), F.col("prob"))
         return self.classifier.score(fill_weather(latest, self.weather_medians)).select(
             *DAY_KEY,
@@ -61,10 +61,11 @@ def next_day_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, split_date: date = SPLIT_DATE
 ) -> DataFrame:
     """Fit and save the balanced logistic model, load it, and write each station's next-day forecast."""
-    history, medians = prepare_days(read_records(spark, data_dir))
-    training = TrainingSet.prepare(staged(build_dataset(history, medians, split_date)))
+    records = read_records(spark, data_dir)
+    medians = fit_weather_medians(labelled(records))
+    training = TrainingSet.prepare(staged(build_dataset(records, split_date, medians)))
     if training is None:
         return empty_table(spark, _FORECAST_SCHEMA)
     output = OutputFolder(spark, output_dir)
     Forecaster(medians, LogisticModel.fit(training, balanced=True)).save(output)
-    return output.save("forecasts", Forecaster.load(output).forecast(history))
+    return output.save("forecasts", Forecaster.load(output).forecast(records))

@@ -50,18 +50,24 @@ class MonthlyReports:
         Most files are the only one for their stations and months, so their cells are final and are
         never shuffled. Only the cells of files that overlap another are compared hour by hour.
         """
-        slot = list(reports.MONTH_KEY)
-        coverage = reports.station_months(self.manifest, *slot)
-        shared = coverage.groupBy("station_month").count().where(F.col("count") > 1)
-        overlapping = staged(coverage.join(shared, "station_month", "left_semi").select(*slot).distinct())
-
-        def chosen(membership: str) -> DataFrame:
-            slots = self.manifest.join(overlapping, slot, membership)
-            return self._files.join(slots.select("file_id", "yyyymm"), "file_id")
-
-        alone = file_hours(chosen("left_anti"), off_scale, repeats=False)
-        contested = keep_first(file_hours(chosen("left_semi"), off_scale), HOUR_KEY, CELL_ORDER)
-        return alone.unionByName(contested).select(*HOURLY_COLUMNS)
+        slots = staged(self._slots())
+        alone, overlapping = (self._files.join(slots.where(test), "file_id") for test in ("is_alone", "NOT is_alone"))
+        contested = keep_first(file_hours(overlapping, off_scale), HOUR_KEY, CELL_ORDER)
+        return file_hours(alone, off_scale, repeats=False).unionByName(contested).select(*HOURLY_COLUMNS)
+
+    def _slots(self) -> DataFrame:
+        """Each file and month with cells. It ``is_alone`` if it shares none of its station-months."""
+        unshared = (
+            reports.station_months(self.manifest, "file_id")
+            .groupBy("station_month")
+            .agg(F.count("*").alias("n_files"), F.min("file_id").alias("file_id"))
+            .where(F.col("n_files") == 1)
+            .groupBy("file_id")
+            .agg(F.count("*").alias("n_unshared"))
+        )
+        is_alone = F.zeroifnull("n_unshared") == F.array_size("stations") * F.array_size("months")
+        with_cells = self.manifest.where(F.col("n_cells") > 0)
+        return with_cells.join(unshared, "file_id", "left").select("file_id", "yyyymm", is_alone.alias("is_alone"))
 
     def ingest_log(self) -> DataFrame:
         """What became of every folder's expected months: ``ok``, ``unreadable`` or ``missing_file``."""

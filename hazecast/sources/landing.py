@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from hazecast.functions.delimited import header_names, position_of, skip_first, split_fields, split_records
+from hazecast.functions.delimited import csv_grid, header_names, position_of, skip_first
 from hazecast.functions.text import null_if_empty, number
 from hazecast.operators.columns import MissingColumnsError, require_columns, strip_column_names, union_all
 from hazecast.operators.ordering import with_rank
@@ -103,7 +103,7 @@ def scan_catalogue(spark: SparkSession, path: str, table: str) -> DataFrame:
     The order matters, because it decides which station speaks for a district.
     """
     headers = CATALOGUE_HEADERS[table]
-    grids = decode_files(scan_files(spark, path)).withColumn("grid", F.transform(split_records("text"), split_fields))
+    grids = decode_files(scan_files(spark, path)).withColumn("grid", csv_grid("text"))
     grids = checkpointed(grids.select("folder", "file_name", "grid", header_names("grid").alias("header")))
     _require_headers(grids, [header for name, header in headers.items() if name not in _OPTIONAL_COLUMNS])
 

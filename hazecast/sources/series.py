@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazecast.functions.building import built_once
 from hazecast.functions.dates import date_from_parts
 from hazecast.functions.delimited import grid_below_preamble, has_overlong_record, skip_first
 from hazecast.functions.text import null_if_empty, number, whole_number
@@ -82,7 +83,7 @@ def load_linked_series(catalogue: DataFrame, series: DataFrame, kind: WeatherKin
         "station_name",
         "measure",
         "days",
-        _link_standing(kind).alias("standing"),
+        _link_standing(kind.strict_dates).alias("standing"),
         F.array_size("lines").alias("n_lines"),
     )
     entry = Window.partitionBy("entry_no")
@@ -107,6 +108,7 @@ def _with_grid(series: DataFrame) -> DataFrame:
     return series.withColumn("grid", grid_below_preamble("body", PREAMBLE_LINES))
 
 
+@built_once
 def _lines() -> Column:
     """The non-blank lines of ``grid``; null if its header is too narrow or a line is wider."""
 
@@ -118,7 +120,10 @@ def _lines() -> Column:
     return F.when(readable, F.array_compact(F.transform(skip_first("grid", 1), pick)))
 
 
+@built_once
 def _days() -> Column:
+    """``lines`` with their dates. A date is ``impossible`` if its parts are whole numbers but name no day."""
+
     def with_date_parts(line: Column) -> Column:
         parts = F.array(line["year_text"], line["month_text"], line["day_text"])
         return F.struct(line.alias("line"), F.transform(parts, whole_number).alias("parts"))
@@ -136,13 +141,14 @@ def _days() -> Column:
     return F.transform(F.transform("lines", with_date_parts), dated)
 
 
-def _link_standing(kind: WeatherKind) -> Column:
+@built_once
+def _link_standing(strict_dates: bool) -> Column:
     """The position in ``STATUSES`` of one link's status."""
     misdated = F.exists("days", lambda day: day["impossible"] & number(day["value_text"]).isNotNull())
     return (
         F.when(F.col("url").isNull(), STATUSES.index("no_link"))
         .when(F.col("body").isNull(), STATUSES.index("absent"))
         .when(F.col("lines").isNull(), STATUSES.index("unreadable"))
-        .when(F.lit(kind.strict_dates) & misdated, STATUSES.index("bad_date"))
+        .when(F.lit(strict_dates) & misdated, STATUSES.index("bad_date"))
         .otherwise(STATUSES.index("ok"))
     )

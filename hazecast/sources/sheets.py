@@ -5,14 +5,7 @@ from pyspark.sql import functions as F
 
 from hazecast.domain import TEMPERATURES, WEATHER_MEASURES, WIND
 from hazecast.functions.dates import iso_date
-from hazecast.functions.delimited import (
-    has_overlong_record,
-    header_names,
-    position_of,
-    skip_first,
-    split_fields,
-    split_records,
-)
+from hazecast.functions.delimited import csv_grid, has_overlong_record, header_names, position_of, skip_first
 from hazecast.functions.text import null_if_empty, number, trimmed
 from hazecast.sources.decoding import decode_files
 from hazecast.sources.inputs import spread_files
@@ -37,7 +30,7 @@ def check_sheets(sheets: DataFrame) -> DataFrame:
     positions = F.struct(*(position_of("header", header).alias(name) for name, header in HEADER_NAMES.items()))
     parsed = (
         decode_files(spread_files(sheets, "sheet_id"))
-        .withColumn("grid", F.transform(split_records("text"), split_fields))
+        .withColumn("grid", csv_grid("text"))
         .withColumns({"header": header_names("grid"), "records": skip_first("grid", 1)})
         .withColumn("positions", positions)
     )

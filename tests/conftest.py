@@ -16,6 +16,8 @@ def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "3g",
+        # Hundreds of tiny queries never earn back the optimising compiler's time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hazecast.domain import Period
 from hazecast.functions.dates import calendar_features, date_from_parts, iso_date, month_text
-from hazecast.functions.delimited import split_fields, split_records
+from hazecast.functions.delimited import csv_grid
 from hazecast.functions.geometry import dms_to_degrees
 from hazecast.functions.readings import index_reading, is_borrowed, rain_columns
 from hazecast.functions.text import WHITE_SPACE, number, trimmed, whole_number
@@ -62,13 +62,13 @@ def test_numbers_agree_with_plain_python(spark, texts):
 def test_csv_text_reads_back_as_it_was_written(spark, records, quoting):
     text = io.StringIO()
     csv.writer(text, quoting=quoting).writerows(records)
-    assert apply(spark, lambda column: F.transform(split_records(column), split_fields), [text.getvalue()]) == [records]
+    assert apply(spark, csv_grid, [text.getvalue()]) == [records]
 
 
 def test_very_long_quoted_fields_do_not_overflow_the_pattern_matcher(spark):
     field = 'x"\n' * 100_000
     text = 'a,"' + field.replace('"', '""') + '"\n'
-    assert apply(spark, lambda column: F.transform(split_records(column), split_fields), [text]) == [[["a", field]]]
+    assert apply(spark, csv_grid, [text]) == [[["a", field]]]
 
 
 def test_impossible_date_parts_give_null(spark):

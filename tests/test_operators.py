@@ -79,7 +79,9 @@ def test_ranks_and_running_totals_carry_across_slices(spark):
     with session_settings(spark, MANY_SLICES):
         totals = column(with_running_totals(df, {"total": F.col("amount")}, [F.desc("no")], ["key"]), "total", "no")
         ranks = column(with_rank(df, "rank", [F.desc("amount"), "no"]), "no", "rank")
-    assert totals == [sum(amount for other, _, amount in values[no:] if other == key) for key, no, _ in values]
+    for (key, no, _), sums in zip(values, totals, strict=True):
+        assert sums.so_far == sum(amount for other, _, amount in values[no:] if other == key)
+        assert sums.total == sum(amount for other, _, amount in values if other == key)
     assert ranks == [no for _, no, _ in sorted(values, key=lambda row: (-row[2], row[1]))]
 
 
