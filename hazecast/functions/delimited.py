@@ -1,67 +1,82 @@
 """CSV held in a column, for files that Spark's CSV reader cannot take.
 
 That reader applies one header to all files and drops blank lines, whereas these files each have
-their own header below a preamble that is counted in lines. A *grid* is an array of records, each
-an array of fields, with the header first.
+their own header, often below a preamble that is counted in lines. A *grid* is an array of records,
+each an array of fields, with the header first.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazecast.functions.building import ColumnOrName, built_once
+from hazecast.functions.building import ColumnOrName, as_column, built_once
 from hazecast.functions.text import trimmed
 
 # A quote is special only at the start of a field. Possessive quantifiers keep matching linear.
 _QUOTED_CONTENT = r'(?:[^"]++|"")*+'
 _QUOTED = rf'"{_QUOTED_CONTENT}"'
 _FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
+_FIELD_IN_LINE = r'(?:"(?:[^"\n]++|"")*+")?+[^,\n]*+'
 _FIELD_IN_TEXT = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD_IN_TEXT = rf"({_FIELD_IN_TEXT}(?:,{_FIELD_IN_TEXT})*+)(?:\r?\n|\z)"
 
 
-def skip_first(items: ColumnOrName, count: int) -> Column:
-    """The array without its first ``count`` items."""
-    return F.filter(items, lambda _, position: position >= count)
+def with_lf_line_ends(text: ColumnOrName) -> Column:
+    """The text with every CRLF replaced by LF."""
+    return F.replace(text, F.lit("\r\n"), F.lit("\n"))
 
 
-def split_lines(text: ColumnOrName) -> Column:
-    """The pieces between line ends (LF or CRLF). A final line end leaves an empty last piece."""
-    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+def below_preamble(text: ColumnOrName, preamble_lines: int) -> Column:
+    """The text from its header line on, with LF line ends; empty if it ends before that."""
+    header_starts_at = F.length(F.substring_index(text, "\n", preamble_lines)) + 2
+    return with_lf_line_ends(F.substr(text, header_starts_at))
 
 
-def split_records(text: ColumnOrName) -> Column:
-    """The non-empty records of CSV text whose quoted fields may span lines."""
-    records = F.regexp_extract_all(text, F.lit(_RECORD_IN_TEXT), 1)
-    return F.array_remove(records, "")
+def first_line(text: ColumnOrName) -> Column:
+    """The text up to its first LF."""
+    return F.substring_index(text, "\n", 1)
+
+
+def has_line_wider_than(text: ColumnOrName, n_fields: Column) -> Column:
+    """Whether a line after the first has more fields than that. It takes one scan and no splitting."""
+    too_many_commas = F.concat(F.lit(rf"\n(?:{_FIELD_IN_LINE},){{"), n_fields.cast("string"), F.lit("}+"))
+    return F.regexp_like(text, too_many_commas)
+
+
+@built_once
+def raw_fields(record: ColumnOrName) -> Column:
+    """The fields of one record with their quotes, for callers that need only a few ``unquoted``."""
+    record = as_column(record)
+    return F.when(record.contains('"'), _split_around_quotes(record)).otherwise(F.split(record, ","))
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of one record, unquoted but not trimmed. A record without characters has none."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return (
-        F.when(record.contains('"'), F.transform(quoted, _unquote))
-        .when(record != "", F.split(record, ","))
-        .otherwise(F.array())
-    )
+    """The fields of one record, unquoted but not trimmed."""
+    with_quotes = F.transform(_split_around_quotes(record), unquoted)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+
 
+def _split_around_quotes(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
 
-def _unquote(field: Column) -> Column:
+
+def unquoted(field: Column) -> Column:
+    """The content of a field: without enclosing quotes, and with doubled quotes inside them as one."""
     content = F.regexp_replace(field, rf'\A"({_QUOTED_CONTENT})"', "$1")
     return F.when(field.startswith('"'), F.replace(content, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def split_records(text: ColumnOrName) -> Column:
+    """The non-empty records of CSV text whose quoted fields may span lines."""
+    records = F.regexp_extract_all(text, F.lit(_RECORD_IN_TEXT), 1)
+    return F.array_remove(records, "")
+
+
 @built_once
 def csv_grid(text: ColumnOrName) -> Column:
     """The grid of ordinary CSV text, in which empty lines mean nothing."""
     return F.transform(split_records(text), split_fields)
 
 
-@built_once
-def grid_below_preamble(text: ColumnOrName, preamble_lines: int) -> Column:
-    """The grid of text with one record per line, blank lines kept so that positions stay true."""
-    return F.transform(skip_first(split_lines(text), preamble_lines), split_fields)
-
-
 @built_once
 def header_names(grid: ColumnOrName) -> Column:
     """The trimmed names in a grid's header; none for an empty grid."""

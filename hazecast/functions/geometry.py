@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hazecast.functions.arrays import skip_first
 from hazecast.functions.building import ColumnOrName, as_column, built_once
-from hazecast.functions.delimited import skip_first
 from hazecast.functions.text import number
 
 

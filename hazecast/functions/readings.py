@@ -7,6 +7,7 @@ from hazecast.functions.building import ColumnOrName, as_column, built_once
 from hazecast.functions.text import number, trimmed
 
 # The index is published as 1 to 10, then 10+. A star marks a value borrowed from another station.
+SCALE_TOKENS = tuple(str(index) for index in range(1, 11))
 BORROWED_MARK = "*"
 OFF_SCALE_TOKEN = "10+"
 OFF_SCALE_INDEX = 11.0
@@ -27,10 +28,13 @@ def index_reading(token: ColumnOrName, off_scale: float | None = None) -> Column
 
     ``10+`` is no number, so it is null too unless ``off_scale`` gives it a value.
     """
-    bare = F.replace(as_column(token), F.lit(BORROWED_MARK), F.lit(""))
-    if off_scale is None:
-        return number(bare)
-    return F.coalesce(number(bare), F.when(trimmed(bare) == OFF_SCALE_TOKEN, float(off_scale)))
+    token = as_column(token)
+    bare = F.replace(token, F.lit(BORROWED_MARK), F.lit(""))
+    # Nearly every token is a plain step of the scale, which needs no pattern matching.
+    reading = F.when(token.isin(*SCALE_TOKENS), token.try_cast("int").cast("double"))
+    if off_scale is not None:
+        reading = reading.when(trimmed(bare) == OFF_SCALE_TOKEN, float(off_scale))
+    return reading.otherwise(number(bare))
 
 
 def reading_columns(token: ColumnOrName, off_scale: float | None = None) -> dict[str, Column]:

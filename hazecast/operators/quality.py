@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from hazecast.operators.columns import constant_table, tagged, union_all
 
 
-def table_summary(df: DataFrame, day: str, station: str, weight: str | None = None) -> DataFrame:
-    """One row with the table's size, date range and stations. ``weight`` counts pre-aggregated rows."""
-    return df.agg(
+def table_summary(
+    df: DataFrame, day: str, station: str, weight: str | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """The size, date range and stations of a table or its groups. ``weight`` counts pre-aggregated rows."""
+    return df.groupBy(*by).agg(
         (F.zeroifnull(F.sum(weight)) if weight else F.count("*")).alias("n_rows"),
         F.min(day).alias("first_date"),
         F.max(day).alias("last_date"),

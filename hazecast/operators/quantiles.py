@@ -20,9 +20,9 @@ QUARTILES = (0.25, 0.5, 0.75)
 
 
 def has_few_values(df: DataFrame, columns: Sequence[str]) -> bool:
-    """Whether the distinct values of all these columns, over the whole table, would fit one buffer."""
-    values = df.select(F.explode(F.array(*columns)).alias("value"))
-    return values.agg(F.approx_count_distinct("value", 0.1)).first()[0] <= MAX_BUFFERED_VALUES
+    """Whether the distinct values of all these columns, over the whole table, would fit the buffers."""
+    estimates = df.agg(*(F.approx_count_distinct(name, rsd=0.2) for name in columns)).first()
+    return sum(estimates) <= MAX_BUFFERED_VALUES
 
 
 def exact_quantiles(

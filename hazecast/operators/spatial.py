@@ -5,21 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.functions.building import built_once
 from hazecast.functions.geometry import bounding_box, ring_edges, strictly_inside
 from hazecast.operators.columns import with_columns_once
 from hazecast.storage.scratch import staged
 
 # A grid of level n has cells 2**n degrees wide. The finest is about ten centimetres.
 _FINEST_LEVEL = -20
+_WIDTH_TO_HEIGHT = 8
 _CELL = ("_level", "_cell_x", "_cell_y")
 
 
 class RegionGrid:
-    """Regions laid out on square grids, ready to be joined with any number of point tables.
+    """Regions laid out on grids, ready to be joined with any number of point tables.
 
-    Each polygon goes on the grid whose cells are just larger than itself, so it covers at most four
-    cells whether it is an islet or a province. A point looks up its one cell on every grid in use,
-    and is tested exactly against the few polygons found there.
+    Each polygon goes on the grid whose cells are just wider than itself, so it covers at most 18 cells
+    whether it is an islet or a province. The cells are flat, and each holds only the polygon's edges at
+    its own latitudes. A point looks up its one cell on every grid in use, and is tested exactly against
+    the few edges found there.
     """
 
     def __init__(self, regions: DataFrame, polygons: str = "polygons") -> None:
@@ -32,8 +35,9 @@ class RegionGrid:
             with_columns_once(parts, bounding_box(F.get("_rings", 0)))
             .where(extent > 0)
             .withColumns({"_rings": ring_edges("_rings"), "_level": level})
-            .withColumn("_cell_x", _cells_between("min_lon", "max_lon"))
-            .withColumn("_cell_y", _cells_between("min_lat", "max_lat"))
+            .withColumn("_cell_y", F.explode(F.sequence(_cell_y("min_lat"), _cell_y("max_lat"))))
+            .withColumn("_rings", _edges_at_own_latitudes())
+            .withColumn("_cell_x", F.explode(F.sequence(_cell_x("min_lon"), _cell_x("max_lon"))))
         )
         # At most one value per binary order of magnitude: thirty for shapes on the globe.
         self._levels = sorted(level for (level,) in self._cells.select("_level").distinct().collect())
@@ -48,7 +52,7 @@ class RegionGrid:
         probes = (
             points.select(*key, F.col(lon).alias("_x"), F.col(lat).alias("_y"))
             .withColumn("_level", F.explode(F.lit(self._levels).cast("array<int>")))
-            .withColumns({"_cell_x": _cell_number(x), "_cell_y": _cell_number(y)})
+            .withColumns({"_cell_x": _cell_x("_x"), "_cell_y": _cell_y("_y")})
         )
         in_box = x.between(F.col("min_lon"), F.col("max_lon")) & y.between(F.col("min_lat"), F.col("max_lat"))
         return (
@@ -63,9 +67,27 @@ class RegionGrid:
         return points.join(self.matches(points, key, lon, lat), list(key), "left")
 
 
-def _cell_number(coordinate: Column) -> Column:
-    return F.floor(coordinate / F.pow(F.lit(2.0), F.col("_level")))
+def _cell_width() -> Column:
+    return F.pow(F.lit(2.0), F.col("_level"))
 
 
-def _cells_between(low: str, high: str) -> Column:
-    return F.explode(F.sequence(_cell_number(F.col(low)), _cell_number(F.col(high))))
+@built_once
+def _cell_x(lon: str) -> Column:
+    return F.floor(F.col(lon) / _cell_width())
+
+
+@built_once
+def _cell_y(lat: str) -> Column:
+    return F.floor(F.col(lat) * _WIDTH_TO_HEIGHT / _cell_width())
+
+
+@built_once
+def _edges_at_own_latitudes() -> Column:
+    """Cell borders are multiples of a power of two, so no edge is lost to rounding."""
+    height = _cell_width() / _WIDTH_TO_HEIGHT
+    south, north = F.col("_cell_y") * height, (F.col("_cell_y") + 1) * height
+
+    def reaches_cell(edge: Column) -> Column:
+        return (edge["y2"] >= south) & (edge["y1"] <= north)
+
+    return F.transform("_rings", lambda edges: F.filter(edges, reaches_cell))

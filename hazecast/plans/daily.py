@@ -7,6 +7,7 @@ from hazecast.domain import DAY_KEY, HIGH_RISK_INDEX, HISTORY, HOURS_PER_DAY, LA
 from hazecast.functions.dates import calendar_features
 from hazecast.functions.readings import reaches
 from hazecast.operators.timeseries import with_shifted, with_trailing_means
+from hazecast.session import shuffle_width
 
 _PEAK_SERIES = {"value": "daily_max_aqhi", "series": "station", "day": "obs_date"}
 
@@ -38,6 +39,12 @@ def with_features(days: DataFrame) -> DataFrame:
     return with_target.withColumns({LABEL: reaches(TARGET, HIGH_RISK_INDEX), **calendar_features("obs_date")})
 
 
+def sorted_features(days: DataFrame) -> DataFrame:
+    """``with_features`` ordered by station and date. One shuffle serves the windows and the order."""
+    by_station = days.repartitionByRange(shuffle_width(days.sparkSession), "station")
+    return with_features(by_station).sortWithinPartitions(*DAY_KEY)
+
+
 def has_full_history() -> Column:
     """Whether a row has every lag and trailing mean."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in HISTORY))

@@ -11,7 +11,7 @@ from hazecast.jobs import job
 from hazecast.operators.columns import tagged, union_all
 from hazecast.operators.spatial import RegionGrid
 from hazecast.plans.daily import roll_up_days, with_features
-from hazecast.plans.reports import MonthlyReports
+from hazecast.plans.hourly import MonthlyReports
 from hazecast.session import concurrently
 from hazecast.sources.boundaries import PROPERTIES, read_districts
 from hazecast.sources.inputs import read_table

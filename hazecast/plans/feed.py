@@ -16,8 +16,7 @@ from hazecast.operators.dedup import first_and_aggregates, keep_first
 from hazecast.operators.ordering import with_rank
 from hazecast.operators.timeseries import calendar_gaps
 from hazecast.plans.daily import roll_up_days, strict_rows, with_features
-from hazecast.sources.feed import rejected_messages, type_messages, usable_messages
-from hazecast.sources.inputs import read_table
+from hazecast.sources.feed import read_feed, rejected_messages, type_messages, usable_messages
 from hazecast.storage.output import OutputFolder
 from hazecast.storage.scratch import checkpointed
 
@@ -29,7 +28,7 @@ _SKETCH_BITS = 15
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's usable messages, repeats included."""
-    return usable_messages(read_table(spark, data_dir, "hourly_cells"))
+    return usable_messages(read_feed(spark, data_dir))
 
 
 def first_per_hour(messages: DataFrame) -> DataFrame:
@@ -43,7 +42,7 @@ def feed_clean_cells(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Writes the usable ones as ``clean_cells``, and the others as sent to ``quarantine/messages``.
     """
-    cells = read_table(spark, data_dir, "hourly_cells")
+    cells = read_feed(spark, data_dir)
     columns = ("cell_id", *HOUR_KEY, "aqhi", "has_asterisk")
     output = OutputFolder(spark, output_dir)
     output.write_all(
@@ -117,7 +116,7 @@ def feed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def token_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every raw token and show what cleaning makes of it, to reveal readings lost as null."""
-    messages = read_table(spark, data_dir, "hourly_cells")
+    messages = read_feed(spark, data_dir)
     counts = checkpointed(messages.groupBy("aqhi_raw").agg(F.count_distinct("cell_id").alias("n_cells")))
     total = counts.agg(F.sum("n_cells")).scalar()
     return counts.withColumns({"share": F.col("n_cells") / total, **reading_columns("aqhi_raw")})

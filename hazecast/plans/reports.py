@@ -1,90 +1,28 @@
 """Jobs on the monthly reports, from raw files to daily features."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.domain import DAILY_INDEX, DAY_KEY, HISTORY, HOUR_COUNTS, HOUR_KEY, LABEL, STUDY_PERIOD, TARGET, Period
+from hazecast.domain import DAILY_INDEX, DAY_KEY, HISTORY, HOUR_COUNTS, LABEL, STUDY_PERIOD, TARGET, Period
 from hazecast.functions.readings import reading_columns
 from hazecast.jobs import job
 from hazecast.operators.columns import tagged, union_all
-from hazecast.operators.dedup import keep_first
 from hazecast.operators.distributions import describe, tally_values
 from hazecast.operators.quality import table_summary
-from hazecast.plans.daily import daily_figures, roll_up_days, rows_with_target, strict_rows, with_features
+from hazecast.plans.daily import (
+    daily_figures,
+    roll_up_days,
+    rows_with_target,
+    sorted_features,
+    strict_rows,
+    with_features,
+)
+from hazecast.plans.hourly import MonthlyReports, ingest_log
 from hazecast.session import concurrently
 from hazecast.sources import reports
 from hazecast.sources.inputs import read_table
 from hazecast.storage.output import OutputFolder
-from hazecast.storage.scratch import staged
-
-HOURLY_COLUMNS = (*HOUR_KEY, "aqhi", "has_asterisk", "folder", "source_file", "yyyymm")
-# Where reports overlap, the first cell in this order stands for its hour.
-CELL_ORDER = ("yyyymm", "folder", "column_no", "line_no")
-INGEST_FINDINGS = ("reports/ingest_log", "reports/missing_months", "quarantine/reports")
-
-
-def file_hours(chosen: DataFrame, off_scale: float | None = None, repeats: bool = True) -> DataFrame:
-    """The cells of the files chosen for their months, cleaned and traced to their place."""
-    files = chosen.select("file_id", "folder", F.col("file_name").alias("source_file"), "yyyymm", "file_bytes")
-    cells = reports.read_cells(files, repeats).withColumns(reading_columns("aqhi_raw", off_scale))
-    return cells.select(*HOURLY_COLUMNS, "column_no", "line_no")
-
-
-class MonthlyReports:
-    """The report files that serve the months of a period."""
-
-    def __init__(self, files: DataFrame, period: Period) -> None:
-        self._files = files
-        self._period = period
-
-    @cached_property
-    def manifest(self) -> DataFrame:
-        """One row per folder and month that has a file, saying what that file holds."""
-        return staged(reports.inspect_files(reports.choose_files(self._files, self._period)).drop("file_bytes"))
-
-    def hourly(self, off_scale: float | None = None) -> DataFrame:
-        """One reading per station, date and hour.
-
-        Most files are the only one for their stations and months, so their cells are final and are
-        never shuffled. Only the cells of files that overlap another are compared hour by hour.
-        """
-        slots = staged(self._slots())
-        alone, overlapping = (self._files.join(slots.where(test), "file_id") for test in ("is_alone", "NOT is_alone"))
-        contested = keep_first(file_hours(overlapping, off_scale), HOUR_KEY, CELL_ORDER)
-        return file_hours(alone, off_scale, repeats=False).unionByName(contested).select(*HOURLY_COLUMNS)
-
-    def _slots(self) -> DataFrame:
-        """Each file and month with cells. It ``is_alone`` if it shares none of its station-months."""
-        unshared = (
-            reports.station_months(self.manifest, "file_id")
-            .groupBy("station_month")
-            .agg(F.count("*").alias("n_files"), F.min("file_id").alias("file_id"))
-            .where(F.col("n_files") == 1)
-            .groupBy("file_id")
-            .agg(F.count("*").alias("n_unshared"))
-        )
-        is_alone = F.zeroifnull("n_unshared") == F.array_size("stations") * F.array_size("months")
-        with_cells = self.manifest.where(F.col("n_cells") > 0)
-        return with_cells.join(unshared, "file_id", "left").select("file_id", "yyyymm", is_alone.alias("is_alone"))
-
-    def ingest_log(self) -> DataFrame:
-        """What became of every folder's expected months: ``ok``, ``unreadable`` or ``missing_file``."""
-        status = F.when(F.col("file_id").isNull(), "missing_file").when(F.col("readable"), "ok").otherwise("unreadable")
-        return (
-            reports.expected_months(self._files, self._period)
-            .join(self.manifest, list(reports.MONTH_KEY), "left")
-            .withColumns({"status": status, "n_candidates": F.zeroifnull("n_candidates"), "n_rows": F.col("n_cells")})
-            .select(*reports.MONTH_KEY, "status", "file_name", "n_candidates", "encoding", "n_rows")
-        )
-
-    def findings(self) -> dict[str, DataFrame]:
-        """The ingest log, the missing months and the files set aside, by the name of their export."""
-        log = self.ingest_log()
-        missing = log.where(F.col("status") == "missing_file").select(*reports.MONTH_KEY)
-        unreadable = log.where(F.col("status") == "unreadable").select(*reports.MONTH_KEY, "file_name", "encoding")
-        return dict(zip(INGEST_FINDINGS, (log, missing, unreadable), strict=True))
+from hazecast.storage.scratch import checkpointed
 
 
 @job
@@ -100,8 +38,8 @@ def report_cells(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Unreadable files give no cells and are listed in ``quarantine/reports``.
     """
     files = read_table(spark, data_dir, "report_files")
-    inspected = staged(reports.inspect_files(files).select("file_id", "folder", "file_name", "encoding", "readable"))
-    OutputFolder(spark, output_dir).export("quarantine/reports", inspected.where(~F.col("readable")).drop("readable"))
+    checked = checkpointed(reports.check_files(files))
+    OutputFolder(spark, output_dir).export("quarantine/reports", checked.where(~F.col("readable")).drop("readable"))
     return reports.read_cells(files.select("file_id", "file_bytes"))
 
 
@@ -127,7 +65,8 @@ def report_summary_check(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def report_ingest_log(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Log which file serves each folder and month, its encoding and how many cells it gives."""
-    return MonthlyReports(read_table(spark, data_dir, "report_files"), period).ingest_log()
+    files = read_table(spark, data_dir, "report_files")
+    return ingest_log(reports.read_runs(reports.choose_files(files, period)), reports.expected_months(files, period))
 
 
 @job
@@ -161,8 +100,10 @@ def hourly_readings(
     """
     monthly = MonthlyReports(read_table(spark, data_dir, "report_files"), period)
     output = OutputFolder(spark, output_dir)
-    output.write_all(tables={"hourly": monthly.hourly(off_scale).orderBy(*HOUR_KEY)}, exports=monthly.findings())
-    return output.read("hourly")
+    hourly, _ = concurrently(
+        spark, lambda: output.save("hourly", monthly.sorted_hourly(off_scale)), lambda: monthly.write_findings(output)
+    )
+    return hourly
 
 
 @job
@@ -180,19 +121,20 @@ def daily_features(
     """
     output = OutputFolder(spark, output_dir)
     hourly = MonthlyReports(read_table(spark, data_dir, "report_files"), period).hourly(off_scale)
+    days = checkpointed(hourly.groupBy(*DAY_KEY).agg(F.count("*").alias("n_hours"), *daily_figures()))
+    daily, _ = concurrently(spark, lambda: _export_days(output, days), lambda: output.export("hourly", hourly))
+    return daily
+
 
-    def export_days() -> DataFrame:
-        # Parsing the files again for the roll-up is cheaper than storing and re-reading every hour.
-        days = staged(hourly.groupBy(*DAY_KEY).agg(F.count("*").alias("n_hours"), *daily_figures()))
-        daily = output.save("daily_features", with_features(days.dropna(subset="obs_date").drop("n_hours")))
-        tables = {"daily": daily, "model": rows_with_target(daily), "strict": strict_rows(daily)}
-        sizes = [tagged(table_summary(days, "obs_date", "station", weight="n_hours"), table="hourly")]
-        sizes += [tagged(table_summary(rows, "obs_date", "station"), table=name) for name, rows in tables.items()]
-        in_order = {name: rows.orderBy(*DAY_KEY) for name, rows in tables.items()}
-        output.write_all(exports={**in_order, "reports/tables": union_all(sizes)})
-        return daily
-
-    daily, _ = concurrently(spark, export_days, lambda: output.export("hourly", hourly))
+def _export_days(output: OutputFolder, days: DataFrame) -> DataFrame:
+    """``days`` also has a row for each station's hours without a date, which count in the hourly table."""
+    daily = checkpointed(sorted_features(days.dropna(subset="obs_date").drop("n_hours")))
+    tables = {"daily": daily, "model": rows_with_target(daily), "strict": strict_rows(daily)}
+    counted = {name: rows.select(*DAY_KEY, F.lit(1).alias("n")) for name, rows in tables.items()}
+    counted["hourly"] = days.select(*DAY_KEY, F.col("n_hours").alias("n"))
+    together = union_all(tagged(rows, table=name) for name, rows in counted.items())
+    sizes = table_summary(together, "obs_date", "station", weight="n", by=["table"])
+    output.write_all(exports={"reports/tables": sizes, **tables})
     return daily
 
 

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hazecast.domain import CATEGORICAL_PREDICTORS, DAY_KEY, HOUR_KEY, SPLIT_DATE, STUDY_PERIOD, Period
 from hazecast.jobs import job
 from hazecast.operators.columns import require_columns, tagged
-from hazecast.plans import districts, master, reports, weather
-from hazecast.plans.daily import roll_up_days, with_features
+from hazecast.plans import districts, master, weather
+from hazecast.plans.daily import roll_up_days, sorted_features
 from hazecast.plans.datasets import DATASET_COLUMNS, model_rows, write_splits
 from hazecast.plans.gap_filling import build_model_ready, export_model_ready
+from hazecast.plans.hourly import INGEST_FINDINGS, MonthlyReports
 from hazecast.plans.modelling import run_experiment
 from hazecast.session import concurrently
 from hazecast.sources.inputs import check_table, fingerprint, read_table
@@ -43,11 +44,12 @@ class Study:
 
     def daily(self) -> DataFrame:
         """Write ``hourly`` and ``daily`` from the reports, and list the months that gave nothing."""
-        if not self.output.is_finished("hourly", *reports.INGEST_FINDINGS):
-            monthly = reports.MonthlyReports(self._read("report_files"), self.period)
-            self.output.write_all(tables={"hourly": monthly.hourly()}, exports=monthly.findings())
+        if not self.output.is_finished("hourly", *INGEST_FINDINGS):
+            monthly = MonthlyReports(self._read("report_files"), self.period)
+            save_hourly = partial(self.output.save, "hourly", monthly.hourly)
+            concurrently(self.spark, save_hourly, partial(monthly.write_findings, self.output))
         readings = require_columns(self.output.read("hourly"), (*HOUR_KEY, "aqhi", "has_asterisk"), "the hourly table")
-        return self.output.save("daily", with_features(roll_up_days(readings)))
+        return self.output.save("daily", sorted_features(roll_up_days(readings)))
 
     def station_maps(self) -> None:
         """Write the map from stations to districts for the air and each weather catalogue."""
@@ -58,11 +60,8 @@ class Study:
         self.output.write_all({"air_station_map": air, **districts.station_maps(self.spark, self.data_dir, grid)})
 
     def weather(self) -> dict[str, DataFrame]:
-        """Write the daily table of each kind of weather, and the sources that failed."""
-        self.station_maps()
-        write = partial(weather.write_weather_days, self.output, self.data_dir, period=self.period)
-        tables = concurrently(self.spark, *(partial(write, kind) for kind in WEATHER_KINDS))
-        return {kind.name: table for kind, table in zip(WEATHER_KINDS, tables, strict=True)}
+        """Write the station maps, the daily table of each kind of weather, and the sources that failed."""
+        return weather.write_weather(self.output, self.data_dir, WEATHER_KINDS, self.period, self.station_maps)
 
     def master(self) -> DataFrame:
         """Write ``located_daily`` and ``master``, with the audits of the merge."""

@@ -19,9 +19,9 @@ from hazecast.operators.columns import tagged, union_all
 from hazecast.operators.dedup import keep_first, replace_by_key
 from hazecast.plans.daily import roll_up_days, with_features
 from hazecast.plans.feed import ARRIVAL_ORDER, first_per_hour, read_messages
-from hazecast.plans.weather import load_series
+from hazecast.plans.weather import load_lines
 from hazecast.session import concurrently
-from hazecast.sources.series import RAIN_KIND, WIND_KIND, WeatherKind, expand_days
+from hazecast.sources.series import RAIN_KIND, WIND_KIND, WeatherKind
 from hazecast.storage.output import OutputFolder
 from hazecast.storage.scratch import staged
 from hazecast.storage.tables import PartitionedTable
@@ -140,9 +140,8 @@ def read_series_days(spark: SparkSession, data_dir: str, link: str) -> DataFrame
     """The first line of each date in the rain and wind series that a catalogue column links."""
 
     def days(kind: WeatherKind) -> DataFrame:
-        loaded = load_series(spark, data_dir, replace(kind, links={"value": link}, strict_dates=False))
-        lines = expand_days(loaded.select("entry_no", "days"))
-        firsts = keep_first(lines, ["entry_no", "obs_date"], ["line_no"])
+        lines = load_lines(spark, data_dir, replace(kind, links={"value": link}))
+        firsts = keep_first(lines.where(F.isnotnull("obs_date")), ["entry_no", "obs_date"], ["line_no"])
         return tagged(firsts.select("entry_no", "obs_date", trimmed("value_text").alias("value_text")), kind=kind.name)
 
     return union_all(map(days, (RAIN_KIND, WIND_KIND)))

@@ -1,5 +1,6 @@
 """Jobs that load daily weather from catalogued series and from handed-over sheets."""
 
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,13 @@ from hazecast.functions.text import number
 from hazecast.jobs import job
 from hazecast.operators.columns import tagged, trim_columns, union_all
 from hazecast.operators.dedup import first_and_aggregates
-from hazecast.plans.districts import district_grid, locate_weather_stations, station_maps
+from hazecast.plans.districts import district_grid, station_maps
 from hazecast.session import concurrently
 from hazecast.sources import series, sheets
 from hazecast.sources.inputs import read_table
 from hazecast.sources.series import RAIN_KIND, TEMP_KIND, WEATHER_KINDS, WIND_KIND, WeatherKind
 from hazecast.storage.output import OutputFolder
-from hazecast.storage.scratch import checkpointed
+from hazecast.storage.scratch import checkpointed, staged
 
 DISTRICT_DAY = ("district", "obs_date")
 
@@ -33,68 +34,86 @@ def source_order(kind: WeatherKind) -> list[str]:
     return ["entry_no", *line_columns(kind)]
 
 
-def load_series(spark: SparkSession, data_dir: str, kind: WeatherKind) -> DataFrame:
-    """The parsed series and status of every entry in one weather catalogue."""
+def load_lines(spark: SparkSession, data_dir: str, kind: WeatherKind) -> DataFrame:
+    """The parsed lines of every series that one weather catalogue links."""
     catalogue, files = read_table(spark, data_dir, kind.catalogue), read_table(spark, data_dir, "series_files")
-    return series.load_linked_series(catalogue, files, kind)
+    return series.read_linked_lines(catalogue, files, kind)
 
 
-def build_weather_days(loaded: DataFrame, station_map: DataFrame, kind: WeatherKind, period: Period) -> DataFrame:
-    """The period's daily rows of the stations that loaded, with calendar features and districts."""
-    usable = loaded.where(F.col("status") == "ok")
-    located = usable.join(station_map.select(kind.located_by, *DISTRICT_COLUMNS), kind.located_by, "left")
-    days = _rain_days(located, period) if kind is RAIN_KIND else _measured_days(usable, located, kind, period)
+class WeatherSeries:
+    """One catalogue's series within a period. They are parsed once, on creation."""
 
-    calendar = calendar_features("obs_date", weekday_names=True)
-    front = [*source_order(kind), "station_name", "obs_date", *calendar]
-    measures = [name for name in days.columns if name not in (*front, *DISTRICT_COLUMNS)]
-    return days.withColumns(calendar).select(*front, *measures, *DISTRICT_COLUMNS)
-
-
-def _days_in(period: Period, links: DataFrame, *keep: str) -> DataFrame:
-    days = series.expand_days(links.select("entry_no", *keep, "days"))
-    return days.where(F.col("obs_date").between(period.start, period.end))
-
-
-def _rain_days(located: DataFrame, period: Period) -> DataFrame:
-    days = _days_in(period, located, "station_name", *DISTRICT_COLUMNS)
-    return days.withColumns(rain_columns("value_text")).drop("value_text")
+    def __init__(self, spark: SparkSession, data_dir: str, kind: WeatherKind, period: Period) -> None:
+        lines = series.with_entry_status(load_lines(spark, data_dir, kind))
+        # Of a station that fails, only the row that stands for its first link is kept.
+        is_needed = F.when(F.col("status") == "ok", F.col("obs_date").between(period.start, period.end)).otherwise(
+            F.isnull("line_no") & (F.col("measure") == kind.main_measure)
+        )
+        self.kind = kind
+        self._lines = staged(lines.where(is_needed))
+
+    def failures(self) -> DataFrame:
+        """The stations that are left out, with the ``reason``."""
+        return _failures(self._lines.select("entry_no", "station_name", "status"))
+
+    def days(self, station_map: DataFrame) -> DataFrame:
+        """The daily rows of the other stations, with calendar features and districts."""
+        kind, calendar = self.kind, calendar_features("obs_date", weekday_names=True)
+        if kind is RAIN_KIND:
+            measures = rain_columns("value_text")
+            days = self._lines_of(kind.main_measure).withColumns(measures)
+        else:
+            measures, days = kind.links, self._aligned_measures()
+        located = days.join(station_map.select(kind.located_by, *DISTRICT_COLUMNS), kind.located_by, "left")
+        return located.withColumns(calendar).select(
+            *source_order(kind), "station_name", "obs_date", *calendar, *measures, *DISTRICT_COLUMNS
+        )
 
+    def _lines_of(self, measure: str) -> DataFrame:
+        return self._lines.where((F.col("status") == "ok") & (F.col("measure") == measure))
+
+    def _aligned_measures(self) -> DataFrame:
+        """The days on which every series of an entry has a number."""
+        key = ["entry_no", "obs_date"]
+        numbers = (
+            self._lines_of(measure)
+            .select(*key, "station_name", F.col("line_no").alias(line), number("value_text").alias(measure))
+            .where(F.isnotnull(measure))
+            for measure, line in zip(self.kind.links, line_columns(self.kind), strict=True)
+        )
+        return reduce(lambda left, right: left.join(right.drop("station_name").hint("merge"), key), numbers)
 
-def _measured_days(usable: DataFrame, located: DataFrame, kind: WeatherKind, period: Period) -> DataFrame:
-    """The days on which every series of an entry has a number. The first one carries the station."""
-    measures = []
-    for measure, line in zip(kind.links, line_columns(kind), strict=True):
-        links, keep = (usable, ()) if measures else (located, ("station_name", *DISTRICT_COLUMNS))
-        days = _days_in(period, links.where(F.col("measure") == measure), *keep)
-        numbered = days.withColumn(measure, number("value_text")).withColumnRenamed("line_no", line)
-        measures.append(numbered.where(F.col(measure).isNotNull()).drop("value_text"))
-    # Spark's size estimates ignore the expansion to days, so it must not choose a broadcast here.
-    return reduce(lambda left, right: left.join(right.hint("merge"), ["entry_no", "obs_date"]), measures)
 
+def write_weather(
+    output: OutputFolder, data_dir: str, kinds: Sequence[WeatherKind], period: Period, write_maps: Callable[[], None]
+) -> dict[str, DataFrame]:
+    """Write each kind's daily table and quarantine, and return the daily tables by kind.
 
-def write_weather_days(output: OutputFolder, data_dir: str, kind: WeatherKind, period: Period) -> DataFrame:
-    """Write ``<kind>_daily`` beside its station map, and the stations that fail to ``quarantine/``."""
-    table, quarantine = f"{kind.name}_daily", f"quarantine/{kind.catalogue}"
-    if not output.is_finished(table, quarantine):
-        loaded = checkpointed(load_series(output.spark, data_dir, kind))
-        output.write_all(
-            tables={table: build_weather_days(loaded, output.read(kind.station_map), kind, period)},
-            exports={quarantine: _failures(series.entry_statuses(loaded, kind))},
-        )
-    return output.read(table)
+    ``write_maps`` must write the kinds' station maps to ``output``. It runs while the series are parsed.
+    """
+    pending = [kind for kind in kinds if not output.is_finished(kind.daily_table, kind.quarantine)]
+    parsing = (partial(WeatherSeries, output.spark, data_dir, kind, period) for kind in pending)
+    _, *parsed = concurrently(output.spark, write_maps, *parsing)
+    output.write_all(
+        tables={each.kind.daily_table: each.days(output.read(each.kind.station_map)) for each in parsed},
+        exports={each.kind.quarantine: each.failures() for each in parsed},
+    )
+    return {kind.name: output.read(kind.daily_table) for kind in kinds}
 
 
 def _failures(statuses: DataFrame) -> DataFrame:
-    return statuses.where(F.col("status") != "ok").withColumnRenamed("status", "reason").drop("n_lines")
+    return statuses.where(F.col("status") != "ok").withColumnRenamed("status", "reason")
 
 
 def _run_weather_job(
     spark: SparkSession, data_dir: str, output_dir: str | None, kind: WeatherKind, period: Period
 ) -> DataFrame:
     output = OutputFolder(spark, output_dir)
-    output.write_all(station_maps(spark, data_dir, district_grid(spark, data_dir), [kind]))
-    return write_weather_days(output, data_dir, kind, period)
+
+    def write_map() -> None:
+        output.write_all(station_maps(spark, data_dir, district_grid(spark, data_dir), [kind]))
+
+    return write_weather(output, data_dir, [kind], period, write_map)[kind.name]
 
 
 @job
@@ -140,33 +159,36 @@ def series_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_source_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Say for every weather station whether its series load, and quarantine those that do not."""
     output = OutputFolder(spark, output_dir)
-    statuses = union_all(series.entry_statuses(load_series(spark, data_dir, kind), kind) for kind in WEATHER_KINDS)
+    statuses = union_all(series.entry_statuses(load_lines(spark, data_dir, kind), kind) for kind in WEATHER_KINDS)
     log = output.save("source_log", statuses)
-    output.export("quarantine/weather_stations", _failures(log))
+    output.export("quarantine/weather_stations", _failures(log.drop("n_lines")))
     return log
 
 
 @job
 def district_weather_sources(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Show which station speaks for a district each day, and the range over all its stations."""
-    grid = district_grid(spark, data_dir)
-
-    def sources(kind: WeatherKind) -> DataFrame:
-        station_map = locate_weather_stations(read_table(spark, data_dir, kind.catalogue), grid)
+    maps, *parsed = concurrently(
+        spark,
+        lambda: station_maps(spark, data_dir, district_grid(spark, data_dir)),
+        *(partial(WeatherSeries, spark, data_dir, kind, period) for kind in WEATHER_KINDS),
+    )
+
+    def candidates(loaded: WeatherSeries) -> DataFrame:
+        kind = loaded.kind
         # Namesakes in one district would only multiply rows that are reduced to one below.
-        places = station_map.select(kind.located_by, *DISTRICT_COLUMNS).distinct()
-        days = build_weather_days(checkpointed(load_series(spark, data_dir, kind)), places, kind, period)
-        rows = trim_columns(days.where(F.isnotnull("district")), "district").select(
-            *DISTRICT_DAY, *source_order(kind), "station_name", F.col(kind.main_measure).alias("chosen_value")
-        )
-
-        extremes = [F.min("chosen_value").alias("low"), F.max("chosen_value").alias("high")]
-        per_entry = first_and_aggregates(rows, [*DISTRICT_DAY, "entry_no"], line_columns(kind), *extremes)
-        spread = [F.count("*").alias("n_entries"), F.min("low").alias("min_value"), F.max("high").alias("max_value")]
-        chosen = first_and_aggregates(per_entry, DISTRICT_DAY, ["entry_no"], *spread)
-        return tagged(chosen.drop("low", "high", *line_columns(kind)), kind=kind.name)
-
-    return union_all(concurrently(spark, *(partial(sources, kind) for kind in WEATHER_KINDS)))
+        places = staged(maps[kind.station_map].select(kind.located_by, *DISTRICT_COLUMNS).distinct())
+        days = loaded.days(places).where(F.isnotnull("district"))
+        named = days.withColumnsRenamed({line_columns(kind)[0]: "line_no", kind.main_measure: "chosen_value"})
+        values = named.select(*DISTRICT_DAY, "entry_no", "line_no", "station_name", "chosen_value")
+        return tagged(values, kind=kind.name)
+
+    rows = trim_columns(union_all(concurrently(spark, *(partial(candidates, each) for each in parsed))), "district")
+    group = ["kind", *DISTRICT_DAY]
+    extremes = [F.min("chosen_value").alias("low"), F.max("chosen_value").alias("high")]
+    per_entry = first_and_aggregates(rows, [*group, "entry_no"], ["line_no"], *extremes)
+    spread = [F.count("*").alias("n_entries"), F.min("low").alias("min_value"), F.max("high").alias("max_value")]
+    return first_and_aggregates(per_entry, group, ["entry_no"], *spread).drop("line_no", "low", "high")
 
 
 def _check_sheets(output: OutputFolder, data_dir: str) -> DataFrame:

@@ -27,6 +27,11 @@ def build_session(app_name: str = "hazecast", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The configured number of shuffle partitions, for steps whose work their input size understates."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run actions that do not depend on each other at once and return their results in order.
 

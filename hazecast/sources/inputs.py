@@ -5,6 +5,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from hazecast.functions.text import null_if_nan
 from hazecast.operators.columns import require_columns
+from hazecast.session import shuffle_width
 from hazecast.storage.filesystem import StoragePath
 
 _WEATHER_SITE = "entry_no bigint, station_name string, name_zh string, longitude double, latitude double"
@@ -67,5 +68,4 @@ def spread_files(files: DataFrame, *key: str) -> DataFrame:
     A file is at its smallest here and expands a thousandfold later, so the width is fixed rather
     than fitted to the bytes. Windows and aggregates by ``key`` then need no further shuffle.
     """
-    width = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return files.repartition(width, *key)
+    return files.repartition(shuffle_width(files.sparkSession), *key)

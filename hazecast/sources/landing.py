@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from hazecast.functions.delimited import csv_grid, header_names, position_of, skip_first
+from hazecast.functions.arrays import skip_first
+from hazecast.functions.delimited import csv_grid, header_names, position_of
 from hazecast.functions.text import null_if_empty, number
 from hazecast.operators.columns import MissingColumnsError, require_columns, strip_column_names, union_all
 from hazecast.operators.ordering import with_rank

@@ -1,22 +1,28 @@
-"""Monthly air-quality reports: a preamble, then one line per hour and one column per station."""
+"""Monthly air-quality reports: a preamble, then one line per hour and one column per station.
+
+A report is read into *runs*. A run is one row with what one station's column says for consecutive
+hours under one date, normally a whole day. Runs are stored, joined and sorted at a 24th of the rows,
+and only expanded to single cells at the end.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.domain import Period
+from hazecast.functions.arrays import cut_at, positions_where, skip_first
+from hazecast.functions.building import built_once
 from hazecast.functions.dates import iso_date
 from hazecast.functions.delimited import (
-    grid_below_preamble,
-    has_overlong_record,
-    header_names,
+    below_preamble,
+    first_line,
+    has_line_wider_than,
     position_of,
-    skip_first,
-    split_lines,
+    split_fields,
+    with_lf_line_ends,
 )
 from hazecast.functions.readings import index_reading
 from hazecast.functions.text import null_if_empty, trimmed, whole_number
-from hazecast.operators.columns import with_columns_once
-from hazecast.operators.dedup import first_and_aggregates, keep_first
+from hazecast.operators.dedup import first_and_aggregates
 from hazecast.operators.timeseries import forward_fill
 from hazecast.sources.decoding import decode_files
 from hazecast.sources.inputs import spread_files
@@ -73,9 +79,10 @@ def choose_files(files: DataFrame, period: Period) -> DataFrame:
 
 def describe_encodings(files: DataFrame) -> DataFrame:
     """Each file's encoding, byte order mark, length in characters and lines, and header line."""
-    decoded = decode_files(files.select("file_id", "file_bytes")).withColumn("pieces", split_lines("text"))
+    decoded = decode_files(files.select("file_id", "file_bytes"))
+    # A final line end leaves an empty last piece, which is no line.
     n_lines = F.array_size("pieces") - (F.element_at("pieces", -1) == "").cast("int")
-    return decoded.select(
+    return decoded.withColumn("pieces", F.split(with_lf_line_ends("text"), "\n")).select(
         "file_id",
         "encoding",
         "has_bom",
@@ -85,62 +92,74 @@ def describe_encodings(files: DataFrame) -> DataFrame:
     )
 
 
-def inspect_files(files: DataFrame) -> DataFrame:
-    """Add ``encoding`` and ``readable`` and, for readable files, what they hold.
+def check_files(files: DataFrame) -> DataFrame:
+    """Replace each file's bytes by its ``encoding`` and whether it is ``readable``."""
+    return _open(files).select(*_lineage(files), "encoding", "readable")
 
-    That is ``n_cells``, and the ``stations`` and ``months`` in which the cells fall. A month is given
-    by its first day, and by null for cells without a date. No file is expanded to rows for this.
-    """
-    hours = F.filter("records", lambda fields: whole_number(F.get(fields, F.col("hour_at"))).isNotNull())
-    date_texts = F.transform(hours, lambda fields: F.get(fields, F.col("date_at")))
-    # An empty date repeats the one above it, unless it is the first.
-    stated = F.filter("date_texts", lambda text, position: (position == 0) | (text != ""))
-    contents = {
-        "n_cells": F.array_size("date_texts").cast("bigint") * F.array_size(F.filter("header", _is_station)),
-        "stations": F.array_distinct(F.filter("header", _is_station)),
-        "months": F.array_distinct(F.transform(stated, lambda text: F.trunc(iso_date(text), "month"))),
-    }
-    parsed = _parse(files).withColumn("date_texts", F.when(F.col("readable"), date_texts))
-    return parsed.withColumns(contents).select(*files.columns, "encoding", "readable", *contents)
-
-
-def station_months(inspected: DataFrame, *keep: str) -> DataFrame:
-    """One row per file of ``inspect_files`` and ``station_month``, a struct that is never null."""
-    by_month = inspected.select(*keep, "stations", F.explode("months").alias("obs_date"))
-    by_station = by_month.withColumn("station", F.explode("stations"))
-    return by_station.select(*keep, F.struct("station", "obs_date").alias("station_month"))
-
-
-def read_cells(files: DataFrame, repeats: bool = True) -> DataFrame:
-    """One row per hour line and station column of every readable file.
-
-    Adds ``line_no``, ``column_no``, ``obs_date``, ``hour_index``, ``station`` and ``aqhi_raw`` to
-    the files' other columns. A day's date stands on its first line only and is carried down. Without
-    ``repeats``, a file gives only its first line for an hour and its first column for a station.
-    A file's lines never leave the task that parsed it.
+
+def read_runs(files: DataFrame) -> DataFrame:
+    """The runs of all files, after the columns of ``check_files``.
+
+    A run has its ``station``, ``column_no`` and ``obs_date``, the ``line_no`` and ``hour_index`` at
+    which it starts, and ``n_hours`` ``tokens``, one per line of that text. A file without cells stays,
+    with a null station, so that the same pass serves the ingest log.
     """
-    hours = _lines(files).where(F.col("hour_index").isNotNull())
-    filled = forward_fill(hours, "date_text", ["file_id"], "line_no")
-    lines = with_columns_once(filled, {"obs_date": iso_date("date_text")})
-    if not repeats:
-        lines = keep_first(lines, ["file_id", "obs_date", "hour_index"], ["line_no"])
-    cells = _unpivot_stations(lines, "station_columns" if repeats else "first_station_columns")
+    per_file = (*_lineage(files), "encoding", "readable")
+    first = F.get("run", 0)
+    wide = (
+        _open(files)
+        .withColumn("lines", F.filter(_lines(), lambda line: line["hour_index"].isNotNull()))
+        .withColumn("starts", _run_starts())
+        .withColumn("run", F.explode_outer(cut_at("lines", "starts")))
+        .select(
+            *per_file,
+            F.when(first.isNotNull(), F.col("stations")).alias("stations"),
+            first["line_no"].alias("line_no"),
+            first["hour_index"].alias("hour_index"),
+            null_if_empty(_date_text(first)).alias("date_text"),
+            F.col("run.fields").alias("records"),
+        )
+    )
+    # A date stands on its day's first line only.
+    dated = forward_fill(wide, "date_text", ["file_id"], "line_no").withColumn("obs_date", iso_date("date_text"))
+    cells = F.transform("records", lambda fields: F.get(fields, F.col("column_no") - 1))
+    content = {"n_hours": F.array_size("records"), "tokens": F.array_join(cells, "\n", null_replacement="")}
+    return (
+        dated.select("*", F.inline_outer("stations"))
+        .withColumns({name: F.when(F.isnotnull("station"), value) for name, value in content.items()})
+        .select(*per_file, "station", "column_no", "obs_date", "line_no", "hour_index", *content)
+    )
+
+
+def expand_runs(runs: DataFrame) -> DataFrame:
+    """One row per cell, with its own ``line_no``, ``hour_index`` and ``token``."""
+    cells = runs.select("*", F.posexplode(F.split("tokens", "\n")).alias("offset", "token"))
+    moved = {name: F.col(name) + F.col("offset") for name in ("line_no", "hour_index")}
+    return cells.withColumns(moved).drop("offset", "n_hours", "tokens")
+
+
+def read_cells(files: DataFrame) -> DataFrame:
+    """One row per hour line and station column of every readable file. A short line gives null cells."""
+    cells = expand_runs(read_runs(files)).withColumn("aqhi_raw", null_if_empty("token"))
     return cells.select(*_lineage(files), "line_no", "column_no", "obs_date", "hour_index", "station", "aqhi_raw")
 
 
 def read_summaries(files: DataFrame) -> DataFrame:
     """Each summary line's ``stated_max`` per station, beside the ``hourly_max`` of the lines above."""
-    is_summary = trimmed("hour_text") == SUMMARY_HOUR
+    is_summary = trimmed(F.get("fields", F.col("hour_at"))) == SUMMARY_HOUR
     lines = (
-        _lines(files)
-        .where(is_summary | F.col("hour_index").isNotNull())
-        .withColumn("summary_line", F.when(is_summary, F.col("line_no")))
+        _open(files)
+        .select("file_id", "stations", "hour_at", F.inline(_lines()))
+        .where(F.isnotnull("hour_index") | is_summary)
+        .withColumn("summary_line", F.when(F.isnull("hour_index"), F.col("line_no")))
     )
     blocks = forward_fill(lines, "summary_line", ["file_id"], F.desc("line_no")).dropna(subset="summary_line")
     on_summary = F.col("line_no") == F.col("summary_line")
     return (
-        _unpivot_stations(blocks)
-        .withColumn("reading", index_reading("aqhi_raw"))
+        blocks.select("*", F.inline_outer("stations"))
+        .where(F.isnotnull("station"))
+        .withColumn("token", F.get("fields", F.col("column_no") - 1))
+        .withColumn("reading", index_reading("token"))
         .groupBy("file_id", "summary_line", "column_no", "station")
         .agg(
             F.max(F.when(on_summary, F.col("reading"))).alias("stated_max"),
@@ -154,47 +173,57 @@ def _lineage(files: DataFrame) -> list[str]:
     return [name for name in files.columns if name != "file_bytes"]
 
 
-def _is_station(name: Column) -> Column:
-    return ~name.isin(DATE_COLUMN, HOUR_COLUMN)
-
-
-def _parse(files: DataFrame) -> DataFrame:
+def _open(files: DataFrame) -> DataFrame:
     """A file is readable if its header has a date and an hour and no line is wider than it."""
+    has_wider_line = has_line_wider_than("body", F.array_size("header"))
     # Decoding comes first because Spark forgets the partitioning across a Python function.
     return (
         spread_files(decode_files(files), "file_id")
-        .withColumn("grid", grid_below_preamble("text", PREAMBLE_LINES))
-        .withColumns({"header": header_names("grid"), "records": skip_first("grid", 1)})
+        .withColumn("body", below_preamble("text", PREAMBLE_LINES))
+        .withColumn("header", _header())
         .withColumns({"date_at": position_of("header", DATE_COLUMN), "hour_at": position_of("header", HOUR_COLUMN)})
-        .withColumn("readable", (F.least("date_at", "hour_at") >= 0) & ~has_overlong_record("grid"))
+        .withColumns({"readable": (F.least("date_at", "hour_at") >= 0) & ~has_wider_line, "stations": _stations()})
     )
 
 
-def _lines(files: DataFrame) -> DataFrame:
-    """The lines of readable files, each with the header's station names at their positions."""
+@built_once
+def _header() -> Column:
+    return F.transform(split_fields(first_line("body")), trimmed)
 
-    def first_station(name: Column, position: Column) -> Column:
-        return F.when(_is_station(name) & (F.array_position("header", name) == position + 1), name)
 
-    layout = {
-        "station_columns": F.transform("header", lambda name: F.when(_is_station(name), name)),
-        "first_station_columns": F.transform("header", first_station),
-    }
-    records = F.posexplode(F.when(F.col("readable"), F.col("records"))).alias("position", "fields")
-    lines = _parse(files).withColumns(layout).select(*_lineage(files), *layout, "date_at", "hour_at", records)
-    texts = {
-        "line_no": F.col("position") + _FIRST_RECORD_LINE,
-        "date_text": null_if_empty(F.get("fields", F.col("date_at"))),
-        "hour_text": F.get("fields", F.col("hour_at")),
-    }
-    return with_columns_once(lines.withColumns(texts), {"hour_index": whole_number("hour_text")})
+@built_once
+def _stations() -> Column:
+    """The ``station`` and ``column_no`` of every column other than the date and the hour."""
+    columns = F.transform("header", lambda name, at: F.struct(name.alias("station"), (at + 1).alias("column_no")))
+    return F.filter(columns, lambda column: ~column["station"].isin(DATE_COLUMN, HOUR_COLUMN))
 
 
-def _unpivot_stations(lines: DataFrame, names: str = "station_columns") -> DataFrame:
-    """Wide to long by each file's own header. Fields missing from a short line give null cells."""
-    column_at = F.col("column_at")
-    return (
-        lines.select("*", F.posexplode_outer(names).alias("column_at", "station"))
-        .where(F.col("station").isNotNull())
-        .withColumns({"column_no": column_at + 1, "aqhi_raw": null_if_empty(F.get("fields", column_at))})
-    )
+@built_once
+def _lines() -> Column:
+    """The ``line_no``, ``hour_index`` and ``fields`` of each line; null for an unreadable file."""
+
+    def line(fields: Column, position: Column) -> Column:
+        return F.struct(
+            (position + _FIRST_RECORD_LINE).alias("line_no"),
+            whole_number(F.get(fields, F.col("hour_at"))).alias("hour_index"),
+            fields.alias("fields"),
+        )
+
+    records = F.transform(skip_first(F.split("body", "\n"), 1), split_fields)
+    return F.when(F.col("readable"), F.transform(records, line))
+
+
+@built_once
+def _run_starts() -> Column:
+    """The positions of those ``lines`` that state a date or do not directly follow the hour before."""
+
+    def starts_run(line: Column, position: Column) -> Column:
+        before = F.get("lines", position - 1)
+        line_step, hour_step = (line[name].cast("bigint") - before[name] for name in ("line_no", "hour_index"))
+        return (position == 0) | (_date_text(line) != "") | (line_step != 1) | (hour_step != 1)
+
+    return positions_where("lines", starts_run)
+
+
+def _date_text(line: Column) -> Column:
+    return F.get(line["fields"], F.col("date_at"))

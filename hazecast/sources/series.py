@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.building import built_once
 from hazecast.functions.dates import date_from_parts
-from hazecast.functions.delimited import grid_below_preamble, has_overlong_record, skip_first
-from hazecast.functions.text import null_if_empty, number, whole_number
+from hazecast.functions.delimited import below_preamble, first_line, has_line_wider_than, raw_fields, unquoted
+from hazecast.functions.text import number, whole_number
+from hazecast.operators.columns import with_columns_once
 from hazecast.sources.inputs import spread_files
 
 # The publisher's layout: the header follows three lines of text; positions count from zero.
@@ -19,7 +20,7 @@ FIELD_POSITIONS = {"year_text": 0, "month_text": 1, "day_text": 2, "value_text":
 # From worst to best. A station has the worst status of its links.
 STATUSES = ("no_link", "absent", "unreadable", "bad_date", "ok")
 
-_FIRST_RECORD_LINE = PREAMBLE_LINES + 2
+_HEADER_LINE = PREAMBLE_LINES + 1
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,16 @@ class WeatherKind:
         """The name of the output table that gives the stations their districts."""
         return f"{self.name}_station_map"
 
+    @property
+    def daily_table(self) -> str:
+        """The name of the output table with the stations' daily weather."""
+        return f"{self.name}_daily"
+
+    @property
+    def quarantine(self) -> str:
+        """The name of the export that lists the stations whose series fail."""
+        return f"quarantine/{self.catalogue}"
+
 
 RAIN_KIND = WeatherKind("rain", {"rain_mm_imputed": "all_year_url"}, strict_dates=False, located_by="entry_no")
 WIND_KIND = WeatherKind("wind", {"daily_mean_wspd": "all_year_url"})
@@ -63,92 +74,80 @@ WEATHER_KINDS = (RAIN_KIND, WIND_KIND, TEMP_KIND)
 
 def read_lines(series: DataFrame) -> DataFrame:
     """One row per non-blank line of every readable series: ``url``, ``line_no`` and raw fields."""
-    return _with_grid(spread_files(series, "url")).select("url", F.inline(_lines()))
+    lines = _split_bodies(spread_files(series.select("url", "body"), "url"))
+    return lines.where(F.isnotnull("line_no")).select("url", "line_no", *FIELD_POSITIONS)
 
 
-def load_linked_series(catalogue: DataFrame, series: DataFrame, kind: WeatherKind) -> DataFrame:
-    """One row per catalogue entry and ``measure``, holding that link's whole parsed series.
+def read_linked_lines(catalogue: DataFrame, series: DataFrame, kind: WeatherKind) -> DataFrame:
+    """The lines of every series that a catalogue links, with the entry and ``measure`` they are for.
 
-    ``days`` is an array of ``(line_no, obs_date, value_text)``, with a null date where the line
-    names none. ``status`` and ``n_lines`` are the entry's, over all its links. A series stays in one
-    row so that it can be checked and joined to its station before it is expanded to days.
+    A line has its ``line_no``, its ``value_text``, an ``obs_date`` if it names a real one, and a
+    ``standing``: its position in ``STATUSES``. Every link also has one row without a line, so that
+    it is judged even if nothing could be read. An entry's lines stay in the task that parsed them.
     """
-    links = catalogue.select("entry_no", "station_name", *(F.col(url).alias(name) for name, url in kind.links.items()))
-    bodies = links.unpivot(["entry_no", "station_name"], list(kind.links), "measure", "url").join(
-        series.select("url", "body"), "url", "left"
+    entry = ["entry_no", "station_name"]
+    links = catalogue.select(*entry, *(F.col(url).alias(measure) for measure, url in kind.links.items()))
+    # Bodies compress so well that their stored size must not tempt Spark into broadcasting them.
+    bodies = links.unpivot(entry, list(kind.links), "measure", "url").join(
+        series.select("url", "body").hint("merge"), "url", "left"
     )
-    parsed = _with_grid(spread_files(bodies, "entry_no")).withColumn("lines", _lines()).withColumn("days", _days())
-    checked = parsed.select(
-        "entry_no",
-        "station_name",
-        "measure",
-        "days",
-        _link_standing(kind.strict_dates).alias("standing"),
-        F.array_size("lines").alias("n_lines"),
-    )
-    entry = Window.partitionBy("entry_no")
-    status = F.get(F.lit(list(STATUSES)), F.min("standing").over(entry))
-    n_lines = F.when(status == "ok", F.sum("n_lines").over(entry))
-    return checked.withColumns({"status": status, "n_lines": n_lines}).drop("standing")
-
+    lines = _split_bodies(spread_files(bodies, "entry_no"))
+    parts = {name: whole_number(f"{name}_text") for name in ("year", "month", "day")}
+    dated = with_columns_once(lines.withColumns(parts), {"obs_date": date_from_parts(*map(F.col, parts))})
+    return dated.select(*entry, "measure", "line_no", "obs_date", "value_text", _standing(kind.strict_dates))
 
-def entry_statuses(loaded: DataFrame, kind: WeatherKind) -> DataFrame:
-    """One row per catalogue entry of ``load_linked_series``, saying whether it could be loaded."""
-    first_links = loaded.where(F.col("measure") == kind.main_measure)
-    return first_links.select(F.lit(kind.name).alias("kind"), "entry_no", "station_name", "status", "n_lines")
 
+def entry_statuses(lines: DataFrame, kind: WeatherKind) -> DataFrame:
+    """One row per catalogue entry of ``read_linked_lines``: its ``status`` and, if ok, ``n_lines``."""
+    status = _status(F.min("standing"))
+    entries = lines.groupBy("entry_no", "station_name").agg(
+        status.alias("status"), F.when(status == "ok", F.count("line_no")).alias("n_lines")
+    )
+    return entries.select(F.lit(kind.name).alias("kind"), "*")
 
-def expand_days(loaded: DataFrame) -> DataFrame:
-    """One row per line of ``load_linked_series`` that has a real date."""
-    # An outer explode keeps Spark from adding an emptiness filter that would parse each series again.
-    return loaded.select("*", F.inline_outer("days")).where(F.col("obs_date").isNotNull()).drop("days", "impossible")
 
+def with_entry_status(lines: DataFrame) -> DataFrame:
+    """Give each row of ``read_linked_lines`` the ``status`` of its entry, which has at most three files."""
+    worst = F.min("standing").over(Window.partitionBy("entry_no"))
+    return lines.withColumn("status", _status(worst)).drop("standing")
 
-def _with_grid(series: DataFrame) -> DataFrame:
-    return series.withColumn("grid", grid_below_preamble("body", PREAMBLE_LINES))
 
+def _status(standing: Column) -> Column:
+    return F.get(F.lit(list(STATUSES)), standing)
 
-@built_once
-def _lines() -> Column:
-    """The non-blank lines of ``grid``; null if its header is too narrow or a line is wider."""
 
-    def pick(fields: Column, position: Column) -> Column:
-        texts = (null_if_empty(F.get(fields, at)).alias(name) for name, at in FIELD_POSITIONS.items())
-        return F.when(F.array_size(fields) > 0, F.struct((position + _FIRST_RECORD_LINE).alias("line_no"), *texts))
-
-    readable = (F.array_size(F.get("grid", 0)) > max(FIELD_POSITIONS.values())) & ~has_overlong_record("grid")
-    return F.when(readable, F.array_compact(F.transform(skip_first("grid", 1), pick)))
+def _split_bodies(series: DataFrame) -> DataFrame:
+    """Each ``body``'s non-blank lines after a row without one. ``readable`` is null without a body."""
+    n_fields = F.col("n_fields")
+    checked = (
+        series.withColumn("table", below_preamble("body", PREAMBLE_LINES))
+        .withColumn("n_fields", F.array_size(raw_fields(first_line("table"))))
+        .withColumn("readable", (n_fields > max(FIELD_POSITIONS.values())) & ~has_line_wider_than("table", n_fields))
+    )
+    lines = F.posexplode_outer(F.when(F.col("readable"), F.split("table", "\n"))).alias("position", "line")
+    position = F.col("position")
+    return (
+        checked.select(*series.drop("body").columns, "readable", lines)
+        .where(~F.col("line").eqNullSafe(""))
+        .withColumns({"line_no": F.when(position > 0, position + _HEADER_LINE), "fields": raw_fields("line")})
+        .withColumns({name: _field(at) for name, at in FIELD_POSITIONS.items()})
+    )
 
 
 @built_once
-def _days() -> Column:
-    """``lines`` with their dates. A date is ``impossible`` if its parts are whole numbers but name no day."""
-
-    def with_date_parts(line: Column) -> Column:
-        parts = F.array(line["year_text"], line["month_text"], line["day_text"])
-        return F.struct(line.alias("line"), F.transform(parts, whole_number).alias("parts"))
-
-    def dated(item: Column) -> Column:
-        line, parts = item["line"], item["parts"]
-        obs_date = date_from_parts(parts[0], parts[1], parts[2])
-        return F.struct(
-            line["line_no"].alias("line_no"),
-            obs_date.alias("obs_date"),
-            line["value_text"].alias("value_text"),
-            (obs_date.isNull() & F.forall(parts, F.isnotnull)).alias("impossible"),
-        )
-
-    return F.transform(F.transform("lines", with_date_parts), dated)
+def _field(position: int) -> Column:
+    field = F.get("fields", position)
+    return F.when(F.isnotnull("line_no") & ~field.isin("", '""'), unquoted(field))
 
 
 @built_once
-def _link_standing(strict_dates: bool) -> Column:
-    """The position in ``STATUSES`` of one link's status."""
-    misdated = F.exists("days", lambda day: day["impossible"] & number(day["value_text"]).isNotNull())
+def _standing(strict_dates: bool) -> Column:
+    names_no_day = F.isnull("obs_date") & F.isnotnull("year") & F.isnotnull("month") & F.isnotnull("day")
     return (
-        F.when(F.col("url").isNull(), STATUSES.index("no_link"))
-        .when(F.col("body").isNull(), STATUSES.index("absent"))
-        .when(F.col("lines").isNull(), STATUSES.index("unreadable"))
-        .when(F.lit(strict_dates) & misdated, STATUSES.index("bad_date"))
+        F.when(F.isnull("url"), STATUSES.index("no_link"))
+        .when(F.isnull("readable"), STATUSES.index("absent"))
+        .when(~F.col("readable"), STATUSES.index("unreadable"))
+        .when(F.lit(strict_dates) & names_no_day & number("value_text").isNotNull(), STATUSES.index("bad_date"))
         .otherwise(STATUSES.index("ok"))
+        .alias("standing")
     )

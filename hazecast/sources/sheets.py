@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.domain import TEMPERATURES, WEATHER_MEASURES, WIND
+from hazecast.functions.arrays import skip_first
 from hazecast.functions.dates import iso_date
-from hazecast.functions.delimited import csv_grid, has_overlong_record, header_names, position_of, skip_first
+from hazecast.functions.delimited import csv_grid, has_overlong_record, header_names, position_of
 from hazecast.functions.text import null_if_empty, number, trimmed
 from hazecast.sources.decoding import decode_files
 from hazecast.sources.inputs import spread_files

@@ -1,66 +1,60 @@
 """Paths on any file system that Spark can reach: HDFS, an object store or a local disk."""
 
+from contextlib import closing
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class StoragePath:
     """The few metadata operations that DataFrame readers and writers lack. Nothing here deletes."""
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, file_system: JavaObject | None = None) -> None:
         self.spark = spark
         self._location = str(location).rstrip("/")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
+        self._file_system = file_system or self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __str__(self) -> str:
         return self._location
 
     def __truediv__(self, name: str) -> "StoragePath":
-        return StoragePath(self.spark, f"{self._location}/{name}")
+        return StoragePath(self.spark, f"{self._location}/{name}", self._file_system)
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
-        file_system, path = self._resolve()
-        return file_system.exists(path)
+        return self._file_system.exists(self._path)
 
     def is_folder(self) -> bool:
         """Whether what exists here is a folder."""
-        file_system, path = self._resolve()
-        return file_system.getFileStatus(path).isDirectory()
+        return self._file_system.getFileStatus(self._path).isDirectory()
 
     def child_names(self) -> list[str]:
         """The names directly inside this folder; none if it does not exist."""
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
+        if not self.exists():
             return []
-        return [status.getPath().getName() for status in file_system.listStatus(path)]
+        return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
 
     def fingerprint(self) -> str:
         """File count, size and modification time, which tell whether the content was replaced."""
-        file_system, path = self._resolve()
-        summary = file_system.getContentSummary(path)
-        modified = file_system.getFileStatus(path).getModificationTime()
+        summary = self._file_system.getContentSummary(self._path)
+        modified = self._file_system.getFileStatus(self._path).getModificationTime()
         return f"{summary.getFileCount()}:{summary.getLength()}:{modified}"
 
+    def file_size(self) -> int | None:
+        """The number of bytes of the file here, or ``None`` for a folder."""
+        status = self._file_system.getFileStatus(self._path)
+        return None if status.isDirectory() else status.getLen()
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
-        file_system, path = self._resolve()
-        stream = file_system.open(path)
-        try:
+        with closing(self._file_system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, text: str) -> None:
         """Create a small UTF-8 file that readers see either whole or not at all."""
-        file_system, path = self._resolve()
-        pending = path.suffix(".pending")
-        stream = file_system.create(pending, False)
-        try:
+        pending = self._path.suffix(".pending")
+        with closing(self._file_system.create(pending, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        if not file_system.rename(pending, path):
+        if not self._file_system.rename(pending, self._path):
             raise OSError(f"could not create {self}")
-
-    def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
-        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path

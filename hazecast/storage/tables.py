@@ -124,16 +124,22 @@ class PartitionedTable(StoredTable):
         """The current rows of some partitions."""
         return self._scan(self._required_commit(), partitions)
 
-    def replace_partitions(self, df: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Make ``df`` the whole content of ``partitions``, or of the table if none are named."""
+    def replace_partitions(
+        self, df: DataFrame, partitions: Collection[str] | None = None, is_clustered: bool = False
+    ) -> None:
+        """Make ``df`` the whole content of ``partitions``, or of the table if none are named.
+
+        The rows are rebalanced, which gives few files to a small partition and spreads a hot one over
+        many tasks, unless the caller has seen to that and says ``is_clustered``.
+        """
         previous = self.last_commit()
         folders = {}
         if previous and partitions is not None:
             folders = {name: folder for name, folder in previous.folders.items() if name not in partitions}
 
         version = self._next_version()
-        # Rebalancing gives few files to a small partition and spreads a hot one over many tasks.
-        balanced = df.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+        rows = df.withColumn(_PARTITION, self._partition)
+        balanced = rows if is_clustered else rows.hint("rebalance", _PARTITION)
         balanced.write.partitionBy(_PARTITION).parquet(str(self.path / version))
         for child in (self.path / version).child_names():
             column, _, name = child.partition("=")

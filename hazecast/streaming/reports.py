@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hazecast.domain import HOUR_KEY, STUDY_PERIOD, Period
+from hazecast.domain import STUDY_PERIOD, Period
 from hazecast.jobs import job
+from hazecast.operators.columns import empty_table
 from hazecast.operators.dedup import keep_first
-from hazecast.plans.reports import CELL_ORDER, HOURLY_COLUMNS, file_hours
-from hazecast.session import concurrently
+from hazecast.plans.hourly import RUN_COLUMNS, hours_of, settle_runs
+from hazecast.session import concurrently, shuffle_width
 from hazecast.sources import reports
 from hazecast.storage.output import OutputFolder
 from hazecast.storage.scratch import staged
@@ -16,54 +17,56 @@ from hazecast.streaming.inbox import catch_up, merge_batches, replay_table
 
 _SLOT = list(reports.MONTH_KEY)
 _FILE = [*_SLOT, "file_id", "file_name"]
+_IN_USE_SCHEMA = "folder string, yyyymm string, file_id bigint, file_name string, readable boolean, obs_date date"
+_MONTH_OF_READING = "year(obs_date) * 100 + month(obs_date)"
 
 
 class ReportIngest:
-    """Merges batches of report files into two stored tables.
+    """Merges batches of report files into three stored tables.
 
-    ``files_in_use`` holds the best file so far for each folder and month, with its bytes and the
-    stations and months that it covers. ``hourly`` holds the first cell of each hour. Cells that lost
-    are not stored: when a file is displaced, the few files that overlap it are parsed again.
+    ``files_in_use`` names the best file so far for each folder and month, once for every month in which
+    it has readings. ``runs`` holds all that these files say, so that cells which one file hides can come
+    back when it is displaced. ``hourly`` holds the first cell of each hour. A file is parsed once, and
+    only the months that a batch adds to or takes from are rewritten.
     """
 
     def __init__(self, output: OutputFolder, period: Period) -> None:
         self._period = period
         self._spark = output.spark
-        self._hourly = output.partitioned_table("hourly", "year(obs_date) * 100 + month(obs_date)")
-        self._in_use = output.partitioned_table("files_in_use", "yyyymm")
-        self._quarantine = output.partitioned_table("quarantine/reports", "yyyymm")
+        self._in_use = output.partitioned_table("files_in_use", "yyyymm DIV 100")
+        self._runs = output.partitioned_table("runs", _MONTH_OF_READING)
+        self._hourly = output.partitioned_table("hourly", _MONTH_OF_READING)
+        self._quarantine = output.partitioned_table("quarantine/reports", "yyyymm DIV 100")
 
     def merge(self, files: DataFrame) -> None:
         """Apply one batch. ``files_in_use`` is written last, so a replay decides the same again."""
+        in_use = self._in_use.read() if self._in_use.last_commit() else empty_table(self._spark, _IN_USE_SCHEMA)
+        new_runs = staged(reports.read_runs(self._new_winners(files, in_use)))
+        winners = staged(new_runs.select(*_FILE, "readable", F.trunc("obs_date", "month").alias("obs_date")).distinct())
+
+        def displace(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.join(winners, _SLOT, "left_anti").unionByName(new)
+
+        def merge_hours() -> None:
+            months = self._runs.partitions_of(in_use.join(winners, _SLOT, "left_semi").unionByName(winners))
+            self._runs.upsert(new_runs.where(F.isnotnull("station")).select(*RUN_COLUMNS), displace, months)
+            settled = settle_runs(self._runs.read_partitions(months))
+            by_date = settled.repartitionByRange(shuffle_width(self._spark), "obs_date", "station")
+            self._hourly.replace_partitions(hours_of(by_date), months, is_clustered=True)
+
+        concurrently(self._spark, merge_hours, lambda: self._set_aside(winners))
+        self._in_use.upsert(winners, displace)
+
+    def _new_winners(self, files: DataFrame, in_use: DataFrame) -> DataFrame:
+        """The arriving files that outrank all others for a folder and month."""
         arrivals = reports.month_candidates(files, self._period).select(*_FILE, "file_bytes")
-        fresh = staged(reports.inspect_files(arrivals.join(self._new_winners(arrivals), _FILE, "left_semi")))
-        concurrently(self._spark, lambda: self._merge_hours(fresh), lambda: self._set_aside(fresh))
-        self._in_use.upsert(fresh, lambda stored, new: stored.join(new, _SLOT, "left_anti").unionByName(new))
-
-    def _files_in_use(self, like: DataFrame) -> DataFrame:
-        return self._in_use.read().select(*like.columns) if self._in_use.last_commit() else like.limit(0)
-
-    def _new_winners(self, arrivals: DataFrame) -> DataFrame:
-        names = arrivals.select(*_FILE)
-        known = self._files_in_use(like=names)
-        winners = keep_first(names.unionByName(known), _SLOT, reports.file_preference())
-        return winners.join(known, _FILE, "left_anti")
-
-    def _merge_hours(self, fresh: DataFrame) -> None:
-        in_use = self._files_in_use(like=fresh)
-        vacated = reports.station_months(in_use.join(fresh, _SLOT, "left_semi")).distinct()
-        staying = in_use.join(fresh, _SLOT, "left_anti")
-        overlapping = reports.station_months(staying, *_SLOT).join(vacated, "station_month", "left_semi")
-        cells = file_hours(fresh.unionByName(staying.join(overlapping, _SLOT, "left_semi")))
-
-        def first_cells(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return keep_first(stored.join(fresh, _SLOT, "left_anti").unionByName(new), HOUR_KEY, CELL_ORDER)
-
-        touched = reports.station_months(fresh).unionByName(vacated).select("station_month.obs_date")
-        self._hourly.upsert(cells, first_cells, self._hourly.partitions_of(touched))
-
-    def _set_aside(self, fresh: DataFrame) -> None:
-        unreadable = fresh.where(~F.col("readable")).select(*_FILE)
+        known = in_use.select(*_FILE, F.lit(False).alias("is_new"))
+        rivals = known.unionByName(arrivals.select(*_FILE, F.lit(True).alias("is_new")))
+        best = keep_first(rivals, _SLOT, [*reports.file_preference(), "is_new"])
+        return arrivals.join(best.where("is_new"), _FILE, "left_semi")
+
+    def _set_aside(self, winners: DataFrame) -> None:
+        unreadable = winners.where(~F.col("readable")).select(*_FILE)
         self._quarantine.upsert(unreadable, lambda stored, new: stored.unionByName(new).distinct())
 
 
@@ -79,4 +82,4 @@ def stream_report_ingest(
     """Stream report files into the hourly table, replacing a draft when a better file arrives."""
     output = OutputFolder(spark, output_dir)
     catch_up(report_writer(replay_table(output, data_dir, "report_files", "arrived_at"), output, period))
-    return output.read("hourly").select(*HOURLY_COLUMNS)
+    return output.read("hourly")

@@ -9,8 +9,10 @@ from hazecast.domain import STUDY_PERIOD
 from hazecast.operators.imputation import MedianCascade
 from hazecast.operators.spatial import RegionGrid
 from hazecast.plans import datasets, districts, feed, forecasts, profiling, reports, weather
+from hazecast.plans.hourly import MonthlyReports
 from hazecast.sources.boundaries import read_districts
 from hazecast.sources.inputs import read_table
+from hazecast.sources.reports import read_cells
 from tests.odd_rows import box, feature
 from tests.support import plan_of, session_settings, table
 
@@ -54,9 +56,15 @@ def test_all_history_features_share_one_window(spark, mixed_dir):
     assert len(re.findall(r"Window \[(?:lag|count)", plan_of(datasets.history_features(spark, mixed_dir)))) == 1
 
 
-def test_only_whole_files_and_contested_cells_are_shuffled(spark, mixed_dir):
-    plan = plan_of(reports.MonthlyReports(read_table(spark, mixed_dir, "report_files"), STUDY_PERIOD).hourly())
-    assert sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == ["file_id", "file_id", "station"]
+def test_a_report_is_parsed_after_one_shuffle_of_whole_files(spark, mixed_dir):
+    plan = plan_of(read_cells(read_table(spark, mixed_dir, "report_files")))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["file_id"]
+
+
+def test_only_contested_cells_are_shuffled(spark, mixed_dir):
+    plan = plan_of(MonthlyReports(read_table(spark, mixed_dir, "report_files"), STUDY_PERIOD).hourly())
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["station"]
+    assert re.search(r"Exchange hashpartitioning.*WindowGroupLimit.*Partial.*LeftSemi", plan, re.DOTALL)
 
 
 def test_finding_missing_months_does_not_read_the_files(spark, mixed_dir):
