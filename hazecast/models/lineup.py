@@ -53,14 +53,15 @@ LINEUP = (LOGISTIC, TREE, FOREST, BALANCED_LOGISTIC, BALANCED_TREE, BALANCED_FOR
 def fit_all(training: TrainingSet, candidates: Sequence[Candidate]) -> dict[Candidate, RiskModel]:
     """Fit each candidate once.
 
-    The weightings of one family run side by side, since a single fit leaves cores idle between its
-    steps. Families take turns, or a regression's many short jobs would queue behind a forest's.
+    Fits run side by side, since a single one leaves cores idle between its steps. Only the forests
+    wait for their own turn, or a regression's many short jobs would queue behind their long ones.
     """
+    forests = [candidate for candidate in candidates if candidate.family == FOREST.family]
+    others = [candidate for candidate in candidates if candidate not in forests]
     models = {}
-    for family in dict.fromkeys(candidate.family for candidate in candidates):
-        twins = [candidate for candidate in candidates if candidate.family == family]
-        fits = (partial(twin.fit, training, twin.balanced) for twin in twins)
-        models.update(zip(twins, concurrently(training.vectors.sparkSession, *fits), strict=True))
+    for turn in (others, forests):
+        fits = (partial(candidate.fit, training, candidate.balanced) for candidate in turn)
+        models.update(zip(turn, concurrently(training.vectors.sparkSession, *fits), strict=True))
     return models
 
 

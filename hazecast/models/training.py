@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hazecast.domain import CATEGORICAL_PREDICTORS, DAY_KEY, LABEL
 from hazecast.models.encoding import FeatureEncoder, rows_of
+from hazecast.session import concurrently
 from hazecast.storage.scratch import checkpointed
 
 _MIN_PARTITIONS = 8
@@ -45,10 +46,11 @@ class TrainingSet:
         checkpointed, so the same rows give the same model on any cluster and after any lost executor.
         """
         train = rows_of(dataset, "train")
-        sizes = class_sizes(train)
+        sizes, encoder = concurrently(
+            dataset.sparkSession, lambda: class_sizes(train), lambda: FeatureEncoder.fit(dataset, categorical)
+        )
         if len(sizes) < 2:
             return None
-        encoder = FeatureEncoder.fit(dataset, categorical)
         place = F.xxhash64(*DAY_KEY, "district").alias("place")
         vectors = encoder.with_vectors(train).select(place, "features", LABEL)
         return cls(encoder, checkpointed(_laid_out(vectors, _partitions_for(sum(sizes.values())))), sizes)

@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.operators.quantiles import exact_medians, has_few_values
+from hazecast.operators.quantiles import estimate_distinct, exact_medians
 from hazecast.storage.scratch import staged
 
 type Groupings = Sequence[Sequence[str]]
@@ -45,16 +45,19 @@ class MedianCascade:
         # A group's gaps are its original rows less the weight of all values, observed or filled.
         gaps = [F.sum(F.col("_rows") - F.nvl2(name, count, F.lit(0))).alias(count) for name, count in weights.items()]
 
-        levels, few_values, newest = [], True, pool
+        *n_values, n_groups = estimate_distinct(df, [*columns, F.xxhash64(one, *keys)])
+        levels = []
         for grouping in groupings:
             if not set(grouping) <= set(keys):
                 raise ValueError(f"grouping {list(grouping)} is not a subset of {keys}")
             keys = list(grouping)
-            few_values = few_values and has_few_values(newest, columns)
+            # Each earlier level has added at most one value per group and column.
+            n_distinct = sum(n_values) + len(levels) * n_groups * len(columns)
             eligible = pool.dropna(subset=keys) if keys else pool
-            newest = staged(exact_medians(eligible, columns, keys, weights=weights, also=gaps, few_values=few_values))
-            levels.append((tuple(keys), newest.select(*keys, *columns)))
-            pool = pool.unionByName(newest.withColumn("_rows", F.lit(0)), allowMissingColumns=True)
+            medians = exact_medians(eligible, columns, keys, weights=weights, also=gaps, n_distinct=n_distinct)
+            medians = staged(medians) if keys else _single_row(medians)
+            levels.append((tuple(keys), medians.select(*keys, *columns)))
+            pool = pool.unionByName(medians.withColumn("_rows", F.lit(0)), allowMissingColumns=True)
         return cls(tuple(columns), levels)
 
     def fill(self, df: DataFrame) -> DataFrame:
@@ -83,3 +86,8 @@ class MedianCascade:
             (keys, table.where(F.col("level_no") == no).select(*keys, *columns)) for no, keys in enumerate(groupings)
         ]
         return cls(columns, levels)
+
+
+def _single_row(aggregate: DataFrame) -> DataFrame:
+    """The one row of an ungrouped aggregate, computed now and kept in the plan instead of in a file."""
+    return aggregate.sparkSession.createDataFrame(aggregate.toArrow())

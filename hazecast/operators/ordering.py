@@ -20,27 +20,38 @@ def with_running_totals(
 
     A plain window would send a group to one task. Here the rows are cut into ordered slices of
     similar size, each slice is summed on its own, and the sums of the slices before it are added.
+    Rows that one task produced are such a slice already.
     """
     # As a struct, a group with null keys still joins to itself.
-    place = {"_group": F.struct(*by) if by else F.lit(0), "_slice": F.spark_partition_id()}
-    # The cuts come from a sample. The checkpoint pins them for both readers and for retried tasks.
-    sliced = checkpointed(df.repartitionByRange(*by, *order_by).withColumns({**place, **amounts}))
+    rows = checkpointed(df.withColumns({"_group": F.struct(*by) if by else F.lit(0), **amounts}))
+    if rows.rdd.getNumPartitions() <= 1:
+        return rows.select(*df.columns, *(_sums(name, ["_group"], order_by).alias(name) for name in amounts))
 
-    slices = Window.partitionBy("_group").orderBy("_slice")
-    within_slice = Window.partitionBy(*place).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    # The cuts come from a sample. The checkpoint pins them for both readers and for retried tasks.
+    sliced = checkpointed(rows.repartitionByRange(*by, *order_by).withColumn("_slice", F.spark_partition_id()))
+    place = ["_group", "_slice"]
 
     def carried(name: str) -> Column:
-        before = F.sum(name).over(slices) - F.col(name)
-        total = F.sum(name).over(slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        return F.struct(before.alias("before"), total.alias("total")).alias(f"_carried_{name}")
+        slices = _sums(name, ["_group"], ["_slice"])
+        return slices.withField("so_far", slices["so_far"] - F.col(name)).alias(f"_before_{name}")
 
-    def sums(name: str) -> Column:
-        so_far = F.col(f"_carried_{name}.before") + F.sum(name).over(within_slice)
-        return F.struct(so_far.alias("so_far"), f"_carried_{name}.total").alias(name)
+    def continued(name: str) -> Column:
+        before = F.col(f"_before_{name}")
+        return before.withField("so_far", before["so_far"] + _sum_so_far(name, place, order_by)).alias(name)
 
     per_slice = sliced.groupBy(*place).agg(*(F.sum(name).alias(name) for name in amounts))
     offsets = per_slice.select(*place, *map(carried, amounts))
-    return sliced.join(offsets, list(place), "left").select(*df.columns, *map(sums, amounts))
+    return sliced.join(offsets, place, "left").select(*df.columns, *map(continued, amounts))
+
+
+def _sum_so_far(amount: str, group: Sequence[str], order_by: Sequence[ColumnOrName]) -> Column:
+    frame = Window.partitionBy(*group).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(amount).over(frame)
+
+
+def _sums(amount: str, group: Sequence[str], order_by: Sequence[ColumnOrName]) -> Column:
+    total = F.sum(amount).over(Window.partitionBy(*group))
+    return F.struct(_sum_so_far(amount, group, order_by).alias("so_far"), total.alias("total"))
 
 
 def with_rank(

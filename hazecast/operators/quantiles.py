@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.functions.building import ColumnOrName
 from hazecast.operators.ordering import with_running_totals
 
 # A buffer of this many values takes a few megabytes.
@@ -19,10 +20,9 @@ MAX_BUFFERED_VALUES = 200_000
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def has_few_values(df: DataFrame, columns: Sequence[str]) -> bool:
-    """Whether the distinct values of all these columns, over the whole table, would fit the buffers."""
-    estimates = df.agg(*(F.approx_count_distinct(name, rsd=0.2) for name in columns)).first()
-    return sum(estimates) <= MAX_BUFFERED_VALUES
+def estimate_distinct(df: DataFrame, columns: Sequence[ColumnOrName]) -> list[int]:
+    """Roughly how many distinct values each column has, from one pass with tiny sketches."""
+    return list(df.agg(*(F.approx_count_distinct(column, rsd=0.2) for column in columns)).first())
 
 
 def exact_quantiles(
@@ -32,19 +32,22 @@ def exact_quantiles(
     by: Sequence[str] = (),
     weights: Mapping[str, str] | None = None,
     also: Sequence[Column] = (),
-    few_values: bool | None = None,
+    n_distinct: int | None = None,
 ) -> DataFrame:
     """One row per group, in which each column holds the array of its quantiles.
 
     Quantile ``p`` interpolates linearly at position ``p * (n - 1)`` of the sorted non-null values;
     without values the array is null. ``weights`` names, per column, how many times each row counts.
-    ``also`` adds other aggregates. ``few_values`` passes on a known result of ``has_few_values``.
+    ``also`` adds other aggregates. ``n_distinct`` bounds the distinct values of all columns together,
+    and saves the pass that estimates them.
     """
-    counts = {name: F.col(weights[name]) if weights else F.lit(1).cast("bigint") for name in columns}
-    if has_few_values(df, columns) if few_values is None else few_values:
-        quantiles = (F.percentile(name, list(probabilities), count).alias(name) for name, count in counts.items())
-        return df.groupBy(*by).agg(*quantiles, *also)
-    return _select_by_rank(df, counts, probabilities, by, also)
+    once, wanted = F.lit(1).cast("bigint"), F.lit(list(probabilities))
+    counts = {name: F.col(weights[name]) if weights else once for name in columns}
+    if n_distinct is None:
+        n_distinct = sum(estimate_distinct(df, columns))
+    if n_distinct > MAX_BUFFERED_VALUES:
+        return _select_by_rank(df, counts, probabilities, by, also)
+    return df.groupBy(*by).agg(*(F.percentile(name, wanted, n).alias(name) for name, n in counts.items()), *also)
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), **options) -> DataFrame:

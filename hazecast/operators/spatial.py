@@ -12,14 +12,14 @@ from hazecast.storage.scratch import staged
 
 # A grid of level n has cells 2**n degrees wide. The finest is about ten centimetres.
 _FINEST_LEVEL = -20
-_WIDTH_TO_HEIGHT = 8
+_WIDTH_TO_HEIGHT = 4
 _CELL = ("_level", "_cell_x", "_cell_y")
 
 
 class RegionGrid:
     """Regions laid out on grids, ready to be joined with any number of point tables.
 
-    Each polygon goes on the grid whose cells are just wider than itself, so it covers at most 18 cells
+    Each polygon goes on the grid whose cells are just wider than itself, so it covers at most ten cells
     whether it is an islet or a province. The cells are flat, and each holds only the polygon's edges at
     its own latitudes. A point looks up its one cell on every grid in use, and is tested exactly against
     the few edges found there.

@@ -24,6 +24,7 @@ from hazecast.operators.quality import duplicate_counts, null_profile, value_sha
 from hazecast.plans.daily import rows_with_target
 from hazecast.plans.weather import DISTRICT_DAY, source_order
 from hazecast.sources.series import WEATHER_KINDS, WeatherKind
+from hazecast.storage.output import OutputFolder
 
 AIR_COLUMNS = (*DAY_KEY, *DAILY_INDEX, *HOUR_COUNTS, *HISTORY, TARGET, LABEL, *CALENDAR, *DISTRICT_COLUMNS)
 WEATHER_COLUMNS = {"rain": RAIN, "wind": WIND, "temp": TEMPERATURES}
@@ -53,13 +54,17 @@ def repeated_input_keys(air: DataFrame, weather: Mapping[str, DataFrame]) -> Dat
     return union_all(checks)
 
 
-def master_reports(master: DataFrame) -> dict[str, DataFrame]:
-    """The checks on the merged table, by the name of their export."""
-    return {
-        "reports/master_repeats": duplicate_counts(master, {"whole_row": master.columns, "key": _AIR_KEY}),
-        "reports/master_nulls": null_profile(master),
-        "reports/master_counts": value_shares(master, [TARGET, LABEL, "district", "station"], [TARGET, LABEL]),
-    }
+def export_master(output: OutputFolder, master: DataFrame) -> None:
+    """Export the stored table as CSV with its repeats, null rates and most frequent values."""
+    targets = [TARGET, LABEL]
+    output.write_all(
+        exports={
+            "master_csv": master,
+            "reports/master_repeats": lambda: duplicate_counts(master, {"whole_row": master.columns, "key": _AIR_KEY}),
+            "reports/master_nulls": lambda: null_profile(master),
+            "reports/master_counts": lambda: value_shares(master, [*targets, "district", "station"], targets),
+        }
+    )
 
 
 def _air_input(air: DataFrame) -> DataFrame:

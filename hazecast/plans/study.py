@@ -16,6 +16,7 @@ from hazecast.operators.columns import require_columns, tagged
 from hazecast.plans import districts, master, weather
 from hazecast.plans.daily import roll_up_days, sorted_features
 from hazecast.plans.datasets import DATASET_COLUMNS, model_rows, write_splits
+from hazecast.plans.exploration import write_profile
 from hazecast.plans.gap_filling import build_model_ready, export_model_ready
 from hazecast.plans.hourly import INGEST_FINDINGS, MonthlyReports
 from hazecast.plans.modelling import run_experiment
@@ -42,14 +43,22 @@ class Study:
         self.spark, self.data_dir, self.period = spark, data_dir, period
         self.output = OutputFolder(spark, output_dir, stamp=f"{period.start}..{period.end} {inputs}")
 
-    def daily(self) -> DataFrame:
-        """Write ``hourly`` and ``daily`` from the reports, and list the months that gave nothing."""
+    def hourly(self) -> DataFrame:
+        """Write ``hourly`` from the reports, and list the months that gave nothing."""
         if not self.output.is_finished("hourly", *INGEST_FINDINGS):
-            monthly = MonthlyReports(self._read("report_files"), self.period)
+            monthly = self._parse_reports()
             save_hourly = partial(self.output.save, "hourly", monthly.hourly)
             concurrently(self.spark, save_hourly, partial(monthly.write_findings, self.output))
-        readings = require_columns(self.output.read("hourly"), (*HOUR_KEY, "aqhi", "has_asterisk"), "the hourly table")
-        return self.output.save("daily", sorted_features(roll_up_days(readings)))
+        return require_columns(self.output.read("hourly"), (*HOUR_KEY, "aqhi", "has_asterisk"), "the hourly table")
+
+    def daily(self, keep_hourly: bool = True) -> DataFrame:
+        """Write ``daily``. Without ``keep_hourly`` the hours, by far the largest table, are not stored."""
+        stored = self.hourly() if keep_hourly else None
+
+        def features() -> DataFrame:
+            return sorted_features(roll_up_days(self._parse_reports().hourly() if stored is None else stored))
+
+        return self.output.save("daily", features)
 
     def station_maps(self) -> None:
         """Write the map from stations to districts for the air and each weather catalogue."""
@@ -63,25 +72,31 @@ class Study:
         """Write the station maps, the daily table of each kind of weather, and the sources that failed."""
         return weather.write_weather(self.output, self.data_dir, WEATHER_KINDS, self.period, self.station_maps)
 
-    def master(self) -> DataFrame:
-        """Write ``located_daily`` and ``master``, with the audits of the merge."""
-        daily, weather_days = concurrently(self.spark, self.daily, self.weather)
-        air = self.output.save("located_daily", districts.with_districts(daily, self.output.read("air_station_map")))
+    def master(self, keep_hourly: bool = True) -> DataFrame:
+        """Write ``located_daily`` and ``master``, and how often the inputs of the merge repeat a key."""
+        daily, weather_days = concurrently(self.spark, partial(self.daily, keep_hourly), self.weather)
+        air = districts.with_districts(daily, self.output.read("air_station_map"))
         self.output.write_all(
-            tables={"master": master.build_master(air, weather_days)},
-            exports={"reports/input_repeats": master.repeated_input_keys(air, weather_days)},
+            tables={"master": lambda: master.build_master(air, weather_days), "located_daily": air},
+            exports={"reports/input_repeats": lambda: master.repeated_input_keys(air, weather_days)},
         )
-        merged = self.output.read("master")
-        self.output.write_all(exports={"master_csv": merged, **master.master_reports(merged)})
-        return merged
+        return require_columns(self.output.read("master"), master.MASTER_COLUMNS, "the master table")
 
     def model_ready(self) -> DataFrame:
         """Write ``model_ready``: the master table with missing weather flagged and filled."""
-        merged = require_columns(self.master(), master.MASTER_COLUMNS, "the master table")
-        ready = self.output.save("model_ready", lambda: build_model_ready(merged))
+        merged = self.master()
+        ready, _ = concurrently(
+            self.spark,
+            partial(self.output.save, "model_ready", lambda: build_model_ready(merged)),
+            partial(master.export_master, self.output, merged),
+        )
         export_model_ready(self.output, ready)
         return ready
 
+    def profile(self) -> DataFrame:
+        """Write the exploratory tables of ``model_ready`` to ``profile/``, and return that of its columns."""
+        return write_profile(self.output.subfolder("profile"), self.model_ready())
+
     def risk_report(self, split_date: date, categorical: Sequence[str]) -> DataFrame:
         """Write the training and test sets and the findings on them, and return the ranked models."""
         rows = model_rows(self.model_ready(), split_date)
@@ -96,6 +111,9 @@ class Study:
         )
         return ranking
 
+    def _parse_reports(self) -> MonthlyReports:
+        return MonthlyReports(self._read("report_files"), self.period)
+
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
@@ -105,7 +123,10 @@ def master_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = STUDY_PERIOD
 ) -> DataFrame:
     """Join each labelled station-day of the reports to its district's rain, wind and temperature."""
-    return Study(spark, data_dir, output_dir, period).master()
+    study = Study(spark, data_dir, output_dir, period)
+    merged = study.master(keep_hourly=False)
+    master.export_master(study.output, merged)
+    return merged
 
 
 @job
@@ -114,7 +135,7 @@ def master_merge_audit(
 ) -> DataFrame:
     """Count the repeated keys in each input of the weather merge, and the repeats in its result."""
     study = Study(spark, data_dir, output_dir, period)
-    study.master()
+    master.export_master(study.output, study.master(keep_hourly=False))
     before, after = study.output.read("reports/input_repeats"), study.output.read("reports/master_repeats")
     return tagged(before, stage="before").unionByName(tagged(after, stage="after"))
 
@@ -127,6 +148,14 @@ def raw_to_model_ready(
     return Study(spark, data_dir, output_dir, period).model_ready()
 
 
+@job
+def raw_to_exploration_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = STUDY_PERIOD
+) -> DataFrame:
+    """Run or resume all data stages, then save the tables behind the exploratory charts of their result."""
+    return Study(spark, data_dir, output_dir, period).profile()
+
+
 @job
 def raw_to_risk_report(
     spark: SparkSession,

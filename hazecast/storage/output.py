@@ -29,6 +29,10 @@ class OutputFolder:
         self.path = StoragePath(spark, path or new_folder(spark, "output"))
         self.stamp = stamp
 
+    def subfolder(self, name: str) -> "OutputFolder":
+        """A folder inside this one that resumes under the same stamp."""
+        return OutputFolder(self.spark, str(self.path / name), self.stamp)
+
     def table(self, name: str) -> StoredTable:
         """The table of this name, written or not."""
         return StoredTable(self.spark, str(self.path / name))
