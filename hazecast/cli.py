@@ -6,11 +6,14 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from hazecast.domain import CATEGORICAL_PREDICTORS, STUDY_PERIOD, Period
 from hazecast.jobs import Job, all_jobs
 from hazecast.session import build_session
 from hazecast.sources.landing import land_files
 from hazecast.storage.output import OutputFolder
+from hazecast.storage.scratch import staging_scope
 
 # A job gets the option for each of these parameters that it has.
 _OPTIONS = {
@@ -57,10 +60,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hazecast").setLevel(logging.INFO)
     spark = build_session(f"hazecast {arguments.command}")
-    if arguments.command == "land":
-        print("\n".join(land_files(spark, arguments.raw_dir, arguments.data_dir)))
-        return
+    with staging_scope():
+        if arguments.command == "land":
+            print("\n".join(land_files(spark, arguments.raw_dir, arguments.data_dir)))
+        else:
+            _run_job(spark, arguments)
+
 
+def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.command]
     parameters = inspect.signature(job).parameters
     options = {name: value for name, value in vars(arguments).items() if name in parameters}

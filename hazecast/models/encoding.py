@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from hazecast.session import concurrently
 from hazecast.storage.scratch import checkpointed, staged
 
 SPLITS = ("train", "test")
+ENCODED_COLUMNS = ("features", "indicator_slots")
 MAX_NAMED_COLUMNS = 2000
 
 
@@ -87,6 +89,16 @@ class FeatureEncoder:
         """The length of a feature vector."""
         return len(NUMERIC_PREDICTORS) + sum(self.widths.values())
 
+    @property
+    def indicator_slots(self) -> range:
+        """The slots of a feature vector that hold indicators."""
+        return range(len(NUMERIC_PREDICTORS), self.n_features)
+
+    @property
+    def first_slots(self) -> dict[str, int]:
+        """The slot at which the indicators of each predictor in ``widths`` begin."""
+        return dict(zip(self.widths, accumulate(self.widths.values(), initial=len(NUMERIC_PREDICTORS)), strict=False))
+
     def numeric_features(self) -> dict[str, Column]:
         """Each numeric predictor as a double without gaps, for ``withColumns``."""
         return {name: F.coalesce(F.col(name).cast("double"), F.lit(self.medians[name])) for name in NUMERIC_PREDICTORS}
@@ -101,7 +113,10 @@ class FeatureEncoder:
         return joined.select(*rows.columns, *(f"{predictor}_{column}" for predictor in CATEGORICAL_PREDICTORS))
 
     def with_vectors(self, rows: DataFrame) -> DataFrame:
-        """Add the sparse vector ``features``: the numeric predictors, then all indicators."""
+        """Add the sparse vector ``features``: the numeric predictors, then all indicators.
+
+        ``indicator_slots`` has, per predictor, the slot that is 1, or null if none is.
+        """
         filled = {f"_{name}": value for name, value in self.numeric_features().items()}
         encoded, parts = self.look_up(rows, "level_no").withColumns(filled), list(filled)
         for predictor, width in self.widths.items():
@@ -115,7 +130,10 @@ class FeatureEncoder:
         assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(encoded)
         # The length alone is declared; a description of every slot would burden each later plan.
         length_only = {"ml_attr": {"num_attrs": self.n_features}}
-        return assembled.select(*rows.columns, F.col("features").alias("features", metadata=length_only))
+        slots = F.array(*(F.col(f"{predictor}_level_no") + first for predictor, first in self.first_slots.items()))
+        return assembled.select(
+            *rows.columns, F.col("features").alias("features", metadata=length_only), slots.alias("indicator_slots")
+        )
 
     def named_features(self) -> dict[str, Column]:
         """Every feature as a column of its own, for tools that cannot read vectors.
@@ -131,11 +149,10 @@ class FeatureEncoder:
     def feature_slots(self) -> DataFrame:
         """The ``feature`` name of every ``slot`` of the vectors."""
         numeric = F.posexplode(F.lit(list(NUMERIC_PREDICTORS))).alias("slot", "feature")
-        parts, offset = [constant_table(self.indicators.sparkSession, numeric)], len(NUMERIC_PREDICTORS)
-        for predictor, width in self.widths.items():
+        parts = [constant_table(self.indicators.sparkSession, numeric)]
+        for predictor, first in self.first_slots.items():
             own = self.indicators.where(F.col("predictor") == predictor)
-            parts.append(own.select((F.col("level_no") + offset).alias("slot"), "feature"))
-            offset += width
+            parts.append(own.select((F.col("level_no") + first).alias("slot"), "feature"))
         return union_all(parts)
 
     def by_feature(self, values: np.ndarray, name: str) -> DataFrame:

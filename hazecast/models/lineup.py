@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.models.encoding import FeatureEncoder
+from hazecast.models.encoding import ENCODED_COLUMNS, FeatureEncoder
 from hazecast.models.logistic import LogisticModel
 from hazecast.models.training import TrainingSet
 from hazecast.models.trees import TreeModel
@@ -71,7 +71,7 @@ def score_all(rows: DataFrame, encoder: FeatureEncoder, models: Mapping[Candidat
     scored = encoder.with_vectors(rows) if needs_vectors else rows
     for candidate, model in models.items():
         scored = model.score(scored, candidate.column)
-    return scored.drop("features")
+    return scored.drop(*ENCODED_COLUMNS)
 
 
 def scores_by_model(scored: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:

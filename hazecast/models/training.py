@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.domain import CATEGORICAL_PREDICTORS, DAY_KEY, LABEL
-from hazecast.models.encoding import FeatureEncoder, rows_of
+from hazecast.models.encoding import ENCODED_COLUMNS, FeatureEncoder, rows_of
 from hazecast.session import concurrently
 from hazecast.storage.scratch import checkpointed
 
@@ -52,7 +52,7 @@ class TrainingSet:
         if len(sizes) < 2:
             return None
         place = F.xxhash64(*DAY_KEY, "district").alias("place")
-        vectors = encoder.with_vectors(train).select(place, "features", LABEL)
+        vectors = encoder.with_vectors(train).select(place, *ENCODED_COLUMNS, LABEL)
         return cls(encoder, checkpointed(_laid_out(vectors, _partitions_for(sum(sizes.values())))), sizes)
 
     @property
@@ -60,19 +60,20 @@ class TrainingSet:
         """The number of training rows, which is also the sum of their weights."""
         return sum(self.sizes.values())
 
+    def weighted(self, balanced: bool) -> DataFrame:
+        """The vectors with a ``weight`` that is 1, or that gives both classes the same total."""
+        return self.vectors.withColumn("weight", balanced_weight(self.sizes) if balanced else F.lit(1.0))
+
     def for_regression(self, balanced: bool) -> DataFrame:
         """The weighted vectors in well-filled partitions, since each iteration does little per row."""
-        return self._weighted(balanced).coalesce(math.ceil(self.n_rows / _ROWS_PER_PARTITION))
+        return self.weighted(balanced).coalesce(math.ceil(self.n_rows / _ROWS_PER_PARTITION))
 
-    def for_trees(self, balanced: bool) -> DataFrame:
-        """The weighted vectors in partitions that still fit in memory once they are binned densely."""
-        needed = math.ceil(self.n_rows * self.encoder.n_features / _TREE_CELLS_PER_PARTITION)
-        rows = self._weighted(balanced)
+    def for_trees(self, balanced: bool, n_features: int) -> DataFrame:
+        """The weighted vectors in partitions that still fit in memory with that many features binned densely."""
+        needed = math.ceil(self.n_rows * n_features / _TREE_CELLS_PER_PARTITION)
+        rows = self.weighted(balanced)
         return _laid_out(rows, needed) if needed > _partitions_for(self.n_rows) else rows
 
-    def _weighted(self, balanced: bool) -> DataFrame:
-        return self.vectors.withColumn("weight", balanced_weight(self.sizes) if balanced else F.lit(1.0))
-
 
 def _partitions_for(n_rows: int) -> int:
     return max(math.ceil(n_rows / _ROWS_PER_PARTITION), _MIN_PARTITIONS)

@@ -24,6 +24,11 @@ def require_columns(df: DataFrame, names: Iterable[str], table: str) -> DataFram
     return df.select(*map(exact_column, names))
 
 
+def existing_columns(df: DataFrame, wanted: Iterable[str]) -> list[str]:
+    """Those of the wanted columns that the table has, in the wanted order."""
+    return [name for name in wanted if name in df.columns]
+
+
 def strip_column_names(df: DataFrame) -> DataFrame:
     """Remove padding and a stray byte order mark from the column names."""
     return df.toDF(*(name.strip(WHITE_SPACE + BYTE_ORDER_MARK) for name in df.columns))

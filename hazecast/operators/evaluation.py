@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazecast.operators.columns import existing_columns
 from hazecast.operators.ordering import with_running_totals
 from hazecast.storage.scratch import staged
 
@@ -69,7 +70,7 @@ def calibration(scored: DataFrame, by: Sequence[str], label: str, prob: str, bin
 
 def rounded(metrics: DataFrame, digits: int = 4) -> DataFrame:
     """The table with whichever metrics it has rounded half to even."""
-    present = [name for name in (*METRICS, "roc_auc") if name in metrics.columns]
+    present = existing_columns(metrics, (*METRICS, "roc_auc"))
     return metrics.withColumns({name: F.bround(name, digits) for name in present})
 
 

@@ -7,7 +7,6 @@ from hazecast.domain import DAY_KEY, HIGH_RISK_INDEX, HISTORY, HOURS_PER_DAY, LA
 from hazecast.functions.dates import calendar_features
 from hazecast.functions.readings import reaches
 from hazecast.operators.timeseries import with_shifted, with_trailing_means
-from hazecast.session import shuffle_width
 
 _PEAK_SERIES = {"value": "daily_max_aqhi", "series": "station", "day": "obs_date"}
 
@@ -41,8 +40,7 @@ def with_features(days: DataFrame) -> DataFrame:
 
 def sorted_features(days: DataFrame) -> DataFrame:
     """``with_features`` ordered by station and date. One shuffle serves the windows and the order."""
-    by_station = days.repartitionByRange(shuffle_width(days.sparkSession), "station")
-    return with_features(by_station).sortWithinPartitions(*DAY_KEY)
+    return with_features(days.repartitionByRange("station")).sortWithinPartitions(*DAY_KEY)
 
 
 def has_full_history() -> Column:

@@ -7,6 +7,7 @@ from hazecast.domain import DAILY_INDEX, HISTORY, HOUR_COUNTS, LABEL, MISSING_FL
 from hazecast.jobs import job
 from hazecast.operators import distributions, quality
 from hazecast.operators.association import correlation_matrix
+from hazecast.operators.columns import existing_columns
 from hazecast.plans.datasets import history_features
 from hazecast.plans.gap_filling import build_model_ready, label_rate_by_flag
 from hazecast.plans.profiling import summarise_districts, summarise_months, summarise_stations
@@ -19,12 +20,16 @@ PROFILED = (*BOX_PLOTTED, *HOUR_COUNTS, *MISSING_FLAGS)
 
 
 def write_profile(output: OutputFolder, ready: DataFrame) -> DataFrame:
-    """Write every profile of a stored model-ready table, and return that of its numeric columns."""
-    tally = distributions.tally_values(ready, PROFILED, by=[LABEL])
+    """Write every profile of a stored model-ready table, and return that of its numeric columns.
+
+    Profiled columns that the table lacks, such as history it was built without, are left out.
+    """
+    profiled = existing_columns(ready, PROFILED)
+    tally = distributions.tally_values(ready, profiled, by=[LABEL])
     output.write_all(
         tables={
-            "columns": lambda: distributions.describe(tally, PROFILED),
-            "correlations": lambda: correlation_matrix(ready, [*PROFILED, LABEL]),
+            "columns": lambda: distributions.describe(tally, profiled),
+            "correlations": lambda: correlation_matrix(ready, [*profiled, LABEL]),
         },
         exports={
             "station_summary": lambda: summarise_stations(ready),

@@ -29,7 +29,9 @@ def settle_runs(stored_runs: DataFrame) -> DataFrame:
     repeated = runs.groupBy(*DAY_KEY).count().where(F.col("count") > 1)
     contested = staged(repeated.select(F.struct(*DAY_KEY).alias("day")))
 
-    winners = keep_first(reports.expand_runs(runs.join(contested, "day", "left_semi")), HOUR_KEY, CELL_ORDER)
+    # Of runs over the very same hours, as in copies of a file, only the first can win any.
+    rivals = keep_first(runs.join(contested, "day", "left_semi"), [*HOUR_KEY, "n_hours"], CELL_ORDER)
+    winners = keep_first(reports.expand_runs(rivals), HOUR_KEY, CELL_ORDER)
     single_hours = winners.withColumnRenamed("token", "tokens").withColumn("n_hours", F.lit(1))
     return runs.join(contested, "day", "left_anti").unionByName(single_hours).drop("day")
 
@@ -57,7 +59,7 @@ class MonthlyReports:
 
     def __init__(self, files: DataFrame, period: Period) -> None:
         self._expected = reports.expected_months(files, period)
-        self._runs = staged(reports.read_runs(reports.choose_files(files, period)).drop("file_id", "arrived_at"))
+        self._runs = staged(reports.read_runs(reports.open_chosen_files(files, period)).drop("file_id", "arrived_at"))
 
     def hourly(self, off_scale: float | None = None) -> DataFrame:
         """One reading per station, date and hour."""

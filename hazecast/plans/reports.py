@@ -37,16 +37,16 @@ def report_cells(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     Unreadable files give no cells and are listed in ``quarantine/reports``.
     """
-    files = read_table(spark, data_dir, "report_files")
-    checked = checkpointed(reports.check_files(files))
+    opened = _open_all(spark, data_dir)
+    checked = checkpointed(reports.check_files(opened))
     OutputFolder(spark, output_dir).export("quarantine/reports", checked.where(~F.col("readable")).drop("readable"))
-    return reports.read_cells(files.select("file_id", "file_bytes"))
+    return reports.read_cells(opened)
 
 
 @job
 def single_report_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll up each file on its own, repeats included, to inspect a delivery before it is merged."""
-    cells = reports.read_cells(read_table(spark, data_dir, "report_files").select("file_id", "file_bytes"))
+    cells = reports.read_cells(_open_all(spark, data_dir))
     return (
         cells.where(F.col("obs_date").isNotNull())
         .withColumns(reading_columns("aqhi_raw"))
@@ -58,7 +58,7 @@ def single_report_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def report_summary_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the published daily maxima that disagree with the hours above them."""
-    summaries = reports.read_summaries(read_table(spark, data_dir, "report_files").select("file_id", "file_bytes"))
+    summaries = reports.read_summaries(_open_all(spark, data_dir))
     return summaries.where(~F.col("stated_max").eqNullSafe(F.col("hourly_max")))
 
 
@@ -66,7 +66,8 @@ def report_summary_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_ingest_log(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Log which file serves each folder and month, its encoding and how many cells it gives."""
     files = read_table(spark, data_dir, "report_files")
-    return ingest_log(reports.read_runs(reports.choose_files(files, period)), reports.expected_months(files, period))
+    runs = reports.read_runs(reports.open_chosen_files(files, period))
+    return ingest_log(runs, reports.expected_months(files, period))
 
 
 @job
@@ -144,3 +145,7 @@ def model_table_profile(spark: SparkSession, data_dir: str, period: Period = STU
     hourly = MonthlyReports(read_table(spark, data_dir, "report_files"), period).hourly()
     columns = (TARGET, LABEL, *DAILY_INDEX, *HOUR_COUNTS, *HISTORY)
     return describe(tally_values(rows_with_target(with_features(roll_up_days(hourly))), columns), columns)
+
+
+def _open_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.open_files(read_table(spark, data_dir, "report_files"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -27,17 +29,28 @@ def build_session(app_name: str = "hazecast", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def is_local(master: str) -> bool:
+    """Whether this master runs all tasks in one process."""
+    return master == "local" or master.startswith("local[")
+
+
 def shuffle_width(spark: SparkSession) -> int:
-    """The configured number of shuffle partitions, for steps whose work their input size understates."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks for a step that expands its input, which adaptive execution would underrate.
+
+    That is one per core, or on a cluster ``spark.sql.shuffle.partitions`` if that is more.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark.sparkContext.master):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run actions that do not depend on each other at once and return their results in order.
 
     One action's narrow stages then overlap with another's wide ones. The threads inherit the
-    caller's job group and tags, so cancelling the caller cancels them too.
+    caller's context, job group and tags, so cancelling the caller cancels them too.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -67,14 +67,22 @@ def file_preference() -> list[Column]:
     return [name != F.concat("yyyymm", F.lit(OFFICIAL_NAME_SUFFIX)), name]
 
 
-def choose_files(files: DataFrame, period: Period) -> DataFrame:
-    """The file that serves each folder and month, with ``yyyymm`` and ``n_candidates`` added.
+def open_files(files: DataFrame) -> DataFrame:
+    """Replace each file's bytes by its ``encoding`` and ``text``, and spread the files over the tasks."""
+    # Decoding comes first because Spark forgets the partitioning across a Python function.
+    return spread_files(decode_files(files).drop("file_bytes", "has_bom"), "file_id")
+
 
-    The choice is made from the names alone, so the files that lose are never decoded.
+def open_chosen_files(files: DataFrame, period: Period) -> DataFrame:
+    """``open_files`` of the file that serves each folder and month, with ``yyyymm`` and ``n_candidates``.
+
+    The choice is made from the names alone and then joins the files where they lie, so however many
+    files compete for a month, each is shuffled once and by its own id.
     """
     names = month_candidates(files.select("file_id", "folder", "file_name"), period)
     chosen = first_and_aggregates(names, MONTH_KEY, file_preference(), F.count("*").alias("n_candidates"))
-    return files.join(chosen.select("file_id", "yyyymm", "n_candidates"), "file_id")
+    candidates = open_files(files.where(F.array_size(months_in_name(period)) > 0))
+    return candidates.join(chosen.select("file_id", "yyyymm", "n_candidates").hint("shuffle_hash"), "file_id")
 
 
 def describe_encodings(files: DataFrame) -> DataFrame:
@@ -92,22 +100,22 @@ def describe_encodings(files: DataFrame) -> DataFrame:
     )
 
 
-def check_files(files: DataFrame) -> DataFrame:
-    """Replace each file's bytes by its ``encoding`` and whether it is ``readable``."""
-    return _open(files).select(*_lineage(files), "encoding", "readable")
+def check_files(opened: DataFrame) -> DataFrame:
+    """Replace the text of each opened file by whether it is ``readable``."""
+    return _with_layout(opened).select(*_lineage(opened), "readable")
 
 
-def read_runs(files: DataFrame) -> DataFrame:
-    """The runs of all files, after the columns of ``check_files``.
+def read_runs(opened: DataFrame) -> DataFrame:
+    """The runs of all opened files, after the columns of ``check_files``.
 
     A run has its ``station``, ``column_no`` and ``obs_date``, the ``line_no`` and ``hour_index`` at
     which it starts, and ``n_hours`` ``tokens``, one per line of that text. A file without cells stays,
     with a null station, so that the same pass serves the ingest log.
     """
-    per_file = (*_lineage(files), "encoding", "readable")
+    per_file = (*_lineage(opened), "readable")
     first = F.get("run", 0)
     wide = (
-        _open(files)
+        _with_layout(opened)
         .withColumn("lines", F.filter(_lines(), lambda line: line["hour_index"].isNotNull()))
         .withColumn("starts", _run_starts())
         .withColumn("run", F.explode_outer(cut_at("lines", "starts")))
@@ -138,17 +146,17 @@ def expand_runs(runs: DataFrame) -> DataFrame:
     return cells.withColumns(moved).drop("offset", "n_hours", "tokens")
 
 
-def read_cells(files: DataFrame) -> DataFrame:
+def read_cells(opened: DataFrame) -> DataFrame:
     """One row per hour line and station column of every readable file. A short line gives null cells."""
-    cells = expand_runs(read_runs(files)).withColumn("aqhi_raw", null_if_empty("token"))
-    return cells.select(*_lineage(files), "line_no", "column_no", "obs_date", "hour_index", "station", "aqhi_raw")
+    cells = expand_runs(read_runs(opened)).withColumn("aqhi_raw", null_if_empty("token"))
+    return cells.select("file_id", "line_no", "column_no", "obs_date", "hour_index", "station", "aqhi_raw")
 
 
-def read_summaries(files: DataFrame) -> DataFrame:
+def read_summaries(opened: DataFrame) -> DataFrame:
     """Each summary line's ``stated_max`` per station, beside the ``hourly_max`` of the lines above."""
     is_summary = trimmed(F.get("fields", F.col("hour_at"))) == SUMMARY_HOUR
     lines = (
-        _open(files)
+        _with_layout(opened)
         .select("file_id", "stations", "hour_at", F.inline(_lines()))
         .where(F.isnotnull("hour_index") | is_summary)
         .withColumn("summary_line", F.when(F.isnull("hour_index"), F.col("line_no")))
@@ -169,17 +177,15 @@ def read_summaries(files: DataFrame) -> DataFrame:
     )
 
 
-def _lineage(files: DataFrame) -> list[str]:
-    return [name for name in files.columns if name != "file_bytes"]
+def _lineage(opened: DataFrame) -> list[str]:
+    return [name for name in opened.columns if name != "text"]
 
 
-def _open(files: DataFrame) -> DataFrame:
+def _with_layout(opened: DataFrame) -> DataFrame:
     """A file is readable if its header has a date and an hour and no line is wider than it."""
     has_wider_line = has_line_wider_than("body", F.array_size("header"))
-    # Decoding comes first because Spark forgets the partitioning across a Python function.
     return (
-        spread_files(decode_files(files), "file_id")
-        .withColumn("body", below_preamble("text", PREAMBLE_LINES))
+        opened.withColumn("body", below_preamble("text", PREAMBLE_LINES))
         .withColumn("header", _header())
         .withColumns({"date_at": position_of("header", DATE_COLUMN), "hour_at": position_of("header", HOUR_COLUMN)})
         .withColumns({"readable": (F.least("date_at", "hour_at") >= 0) & ~has_wider_line, "stations": _stations()})

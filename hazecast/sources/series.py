@@ -126,12 +126,12 @@ def _split_bodies(series: DataFrame) -> DataFrame:
     )
     lines = F.posexplode_outer(F.when(F.col("readable"), F.split("table", "\n"))).alias("position", "line")
     position = F.col("position")
-    return (
+    records = (
         checked.select(*series.drop("body").columns, "readable", lines)
         .where(~F.col("line").eqNullSafe(""))
         .withColumns({"line_no": F.when(position > 0, position + _HEADER_LINE), "fields": raw_fields("line")})
-        .withColumns({name: _field(at) for name, at in FIELD_POSITIONS.items()})
     )
+    return with_columns_once(records, {name: _field(at) for name, at in FIELD_POSITIONS.items()})
 
 
 @built_once

@@ -27,6 +27,6 @@ def write_csv(df: DataFrame, path: str, bom: bool = True) -> None:
     marked.write.options(**_DIALECT, emptyValue="").csv(path)
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
-    """Read what ``write_csv`` wrote."""
-    return spark.read.options(**_DIALECT, multiLine=True).schema(schema).csv(paths)
+def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | None = None) -> DataFrame:
+    """Read what ``write_csv`` wrote. Without a schema the types are inferred, which takes an extra pass."""
+    return spark.read.options(**_DIALECT, multiLine=True).csv(paths, schema, inferSchema=schema is None)

@@ -1,5 +1,6 @@
 """Paths on any file system that Spark can reach: HDFS, an object store or a local disk."""
 
+import uuid
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -7,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class StoragePath:
-    """The few metadata operations that DataFrame readers and writers lack. Nothing here deletes."""
+    """The few metadata operations that DataFrame readers and writers lack. None of them deletes."""
 
     def __init__(self, spark: SparkSession, location: str, file_system: JavaObject | None = None) -> None:
         self.spark = spark
@@ -58,3 +59,14 @@ class StoragePath:
             stream.write(text.encode())
         if not self._file_system.rename(pending, self._path):
             raise OSError(f"could not create {self}")
+
+
+class OwnFolder(StoragePath):
+    """A folder under a new random name. It can hold only what this run put there, so it may be removed."""
+
+    def __init__(self, parent: StoragePath, label: str) -> None:
+        super().__init__(parent.spark, f"{parent}/{label}-{uuid.uuid4().hex}", parent._file_system)
+
+    def remove(self) -> None:
+        """Delete the folder and its content."""
+        self._file_system.delete(self._path, True)

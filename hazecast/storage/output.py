@@ -26,7 +26,7 @@ class OutputFolder:
 
     def __init__(self, spark: SparkSession, path: str | None = None, stamp: str | None = None) -> None:
         self.spark = spark
-        self.path = StoragePath(spark, path or new_folder(spark, "output"))
+        self.path = StoragePath(spark, path or str(new_folder(spark, "output")))
         self.stamp = stamp
 
     def subfolder(self, name: str) -> "OutputFolder":

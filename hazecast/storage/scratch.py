@@ -2,13 +2,19 @@
 
 import tempfile
 import threading
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazecast.session import is_local
+from hazecast.storage.filesystem import OwnFolder, StoragePath
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
+_staged_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("staged_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,14 +30,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _local_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+    if not is_local(master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     return tempfile.mkdtemp(prefix="hazecast-")
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
+def new_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return OwnFolder(StoragePath(spark, shared_folder(spark)), label)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -47,6 +53,25 @@ def staged(df: DataFrame) -> DataFrame:
     broadcasts the result exactly when that is small enough.
     """
     spark = df.sparkSession
-    path = new_folder(spark, "staged")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = new_folder(spark, "staged")
+    df.write.parquet(str(folder))
+    scope = _staged_in_scope.get()
+    if scope is not None:
+        scope.append(folder)
+    return spark.read.schema(df.schema).parquet(str(folder))
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove, at the end of the block, the folders that ``staged`` made inside it.
+
+    No DataFrame from inside the block may be used after it. Without a scope, staged tables stay.
+    """
+    made: list[OwnFolder] = []
+    token = _staged_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for folder in made:
+            folder.remove()

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from hazecast.sources.inputs import read_table, table_path, without_nan
 from hazecast.storage.filesystem import StoragePath
 from hazecast.storage.output import OutputFolder
+from hazecast.storage.scratch import staging_scope
 
 REPLAY_BATCHES = 3
 
@@ -66,7 +67,12 @@ def merge_batches(
     output: OutputFolder, name: str, stream: DataFrame, merge: Callable[[DataFrame], None]
 ) -> DataStreamWriter:
     """A writer that hands each batch to an idempotent ``merge``, with progress kept under ``name``."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: merge(batch))
+
+    def merge_batch(batch: DataFrame, _batch_id: int) -> None:
+        with staging_scope():
+            merge(batch)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(merge_batch)
     return writer.option("checkpointLocation", _progress_folder(output, name))
 
 

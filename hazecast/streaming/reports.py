@@ -41,7 +41,7 @@ class ReportIngest:
     def merge(self, files: DataFrame) -> None:
         """Apply one batch. ``files_in_use`` is written last, so a replay decides the same again."""
         in_use = self._in_use.read() if self._in_use.last_commit() else empty_table(self._spark, _IN_USE_SCHEMA)
-        new_runs = staged(reports.read_runs(self._new_winners(files, in_use)))
+        new_runs = staged(reports.read_runs(reports.open_files(self._new_winners(files, in_use))))
         winners = staged(new_runs.select(*_FILE, "readable", F.trunc("obs_date", "month").alias("obs_date")).distinct())
 
         def displace(stored: DataFrame, new: DataFrame) -> DataFrame:

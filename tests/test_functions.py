@@ -82,9 +82,8 @@ def test_impossible_date_parts_give_null(spark):
 def test_weekdays_by_number_and_by_name(spark):
     days = table(spark, "d date", [(date(2025, 9, 7),), (date(2025, 9, 8),)])
     assert days.select(*calendar_features("d").values()).collect() == [(2025, 9, 7, 6, 1), (2025, 9, 8, 0, 0)]
-    assert days.select(
-        calendar_features("d", weekday_names=True)["day_of_week"]
-    ).collect() == [("Sunday",), ("Monday",)]
+    named = calendar_features("d", weekday_names=True)["day_of_week"]
+    assert days.select(named).collect() == [("Sunday",), ("Monday",)]
 
 
 def test_rain_tokens(spark):

@@ -1,6 +1,7 @@
 """Every job with an exact result equals its SQL statement or its brute-force version."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,9 +16,22 @@ def sql_of(name: str) -> str | None:
     return getattr(sys.modules.get(f"{JOBS[name].__module__}_sql"), name.upper(), None)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, mixed_dir):
+    """The future result of every selected job. Several run at once, since each leaves most cores idle."""
+
+    def run(name: str):
+        return JOBS[name](spark, mixed_dir).toArrow()
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
-def test_job_equals_its_sql(spark, mixed_dir, name):
-    actual, expected = JOBS[name](spark, mixed_dir).toArrow(), run_sql(mixed_dir, sql_of(name))
+def test_job_equals_its_sql(results, mixed_dir, name):
+    actual, expected = results[name].result(), run_sql(mixed_dir, sql_of(name))
     assert expected.num_rows > 0
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
@@ -25,7 +39,7 @@ def test_job_equals_its_sql(spark, mixed_dir, name):
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if hasattr(BruteForce, name)])
-def test_job_equals_brute_force(spark, mixed_dir, brute_force, name):
+def test_job_equals_brute_force(results, brute_force, name):
     expected = getattr(brute_force, name)
     assert expected
-    assert_same_rows(JOBS[name](spark, mixed_dir), expected)
+    assert_same_rows(results[name].result().to_pylist(), expected)

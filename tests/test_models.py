@@ -9,18 +9,15 @@ import pandas as pd
 import pytest
 
 from hazecast.domain import HISTORY, LABEL, NUMERIC_PREDICTORS
-from hazecast.models import training
+from hazecast.models import training, trees
 from hazecast.plans import datasets, modelling, next_day, study
 from hazecast.plans.datasets_sql import FEATURE_MATRIX, HISTORY_FEATURES
 from hazecast.storage.output import OutputFolder
 from hazecast.streaming.forecasts import stream_risk_scoring
 from tests.support import area_under_roc, load_table, run_sql, write_tables
 
-MODEL_NAMES = [
-    f"{family}{suffix}" for suffix in ("", " (balanced)") for family in (
-        "Logistic Regression", "Decision Tree", "Random Forest"
-    )
-]
+FAMILIES = ["Logistic Regression", "Decision Tree", "Random Forest"]
+MODEL_NAMES = [*FAMILIES, *(f"{family} (balanced)" for family in FAMILIES)]
 
 
 class Matrix:
@@ -41,9 +38,8 @@ class Matrix:
     def logistic(self, weighting: str) -> tuple[pd.Series, pd.Series]:
         """Coefficients and probabilities at the penalised optimum, by Newton's method."""
         design = self.features.assign(intercept=1.0)
-        x, y, w = design.loc[
-            self.train.index
-        ].to_numpy(), self.train[LABEL].to_numpy(), self.weights(weighting).to_numpy()
+        x = design.loc[self.train.index].to_numpy()
+        y, w = self.train[LABEL].to_numpy(), self.weights(weighting).to_numpy()
         beta, penalty = np.zeros(x.shape[1]), np.diag([1.0] * (x.shape[1] - 1) + [0.0])
         for _ in range(25):
             p = 1 / (1 + np.exp(-x @ beta))
@@ -120,6 +116,44 @@ def test_tree_leaves_hold_the_weighted_share_of_high_risk_days(spark, sample_dir
         assert area_under_roc(matrix.test[LABEL], own.prob[matrix.test.index]) >= matrix.baseline_area - 0.1
 
 
+def test_a_tree_over_many_indicators_equals_the_one_that_sees_them_all(spark, sample_dir, tmp_path, monkeypatch):
+    # Made-up labels: some stations are always at risk and others in summer only, so that indicators win splits.
+    records = load_table(sample_dir, "station_days")
+    largest = pd.Series([day["station"] for day in records]).value_counts().index
+    for day in records:
+        in_summer = day["obs_date"] is not None and day["obs_date"].month in (6, 7, 8)
+        if day["station"] in largest[:2] or (in_summer and day["station"] in largest[2:5]):
+            day[LABEL] = 1
+    dataset = datasets.read_dataset(spark, write_tables(tmp_path, station_days=records), date(2025, 9, 5))
+    prepared = training.TrainingSet.prepare(dataset)
+
+    dense = trees.TreeModel.fit_tree(prepared, balanced=True)
+    monkeypatch.setattr(trees, "MAX_INDICATORS_PER_FIT", 5)
+    screened = trees.TreeModel.fit_tree(prepared, balanced=True)
+
+    assert len(screened.groves[0].slots) < len(dense.groves[0].slots) / 2
+    assert screened.importances().where("feature LIKE 'station%' AND importance > 0").count() >= 2
+    expected, actual = (
+        model.score(dataset.where("split = 'train'")).toPandas().sort_values("row_id") for model in (dense, screened)
+    )
+    assert np.allclose(actual.prob, expected.prob, rtol=0, atol=1e-9)
+
+
+def test_a_forest_over_many_indicators_offers_each_to_one_grove(spark, sample_dir, matrix, monkeypatch):
+    monkeypatch.setattr(trees, "MAX_INDICATORS_PER_FIT", (len(matrix.features.columns) - len(NUMERIC_PREDICTORS)) // 2)
+    dataset = datasets.read_dataset(spark, sample_dir, date(2025, 9, 5))
+    forest = trees.TreeModel.fit_forest(training.TrainingSet.prepare(dataset), balanced=True)
+
+    assert len(forest.groves) > 1
+    assert sum(grove.n_trees for grove in forest.groves) == 200
+    offered = [slot for grove in forest.groves for slot in grove.slots[len(NUMERIC_PREDICTORS) :]]
+    assert sorted(offered) == list(forest.encoder.indicator_slots)
+    assert forest.importances().toPandas().importance.sum() == pytest.approx(1)
+    prob = forest.score(dataset).toPandas().set_index("row_id").prob
+    assert np.average(prob[matrix.train.index], weights=matrix.weights("balanced")) == pytest.approx(0.5, abs=0.08)
+    assert area_under_roc(matrix.test[LABEL], prob[matrix.test.index]) >= matrix.baseline_area - 0.05
+
+
 def test_forests_are_calibrated_and_rank_the_held_out_days(spark, sample_dir, matrix):
     for weighting, own in scores_by_weighting(modelling.forest_scores(spark, sample_dir), matrix).items():
         bias = np.average(own.prob[matrix.train.index] - matrix.train[LABEL], weights=matrix.weights(weighting))
@@ -129,12 +163,10 @@ def test_forests_are_calibrated_and_rank_the_held_out_days(spark, sample_dir, ma
 
 def test_neither_test_labels_nor_row_order_affect_the_forest(spark, mixed_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(training, "_TREE_CELLS_PER_PARTITION", 3000)
-    flipped = [
-        {
-            **day, LABEL: 1 - day[LABEL]
-        } if day[LABEL] is not None and (day["obs_date"] or date.min) >= date(2025, 9, 5) else day
-        for day in reversed(load_table(mixed_dir, "station_days"))
-    ]
+    flipped = load_table(mixed_dir, "station_days")[::-1]
+    for day in flipped:
+        if day[LABEL] is not None and (day["obs_date"] or date.min) >= date(2025, 9, 5):
+            day[LABEL] = 1 - day[LABEL]
     first, second = (
         modelling.forest_error_analysis(spark, data_dir).toPandas().set_index("row_id").sort_index()
         for data_dir in (mixed_dir, write_tables(tmp_path, station_days=flipped))

@@ -45,9 +45,8 @@ def test_missing_columns_are_all_named(spark):
 def test_the_first_row_wins_whole_even_with_a_null_value(spark):
     df = table(spark, "key string, seq int, value int", [("a", 2, 5), ("a", 1, None), (None, 4, 1), (None, 3, 2)])
     assert set(keep_first(df, ["key"], ["seq"]).collect()) == {("a", 1, None), (None, 3, 2)}
-    assert set(
-        first_and_aggregates(df, ["key"], ["seq"], F.max("value")).collect()
-    ) == {("a", 1, None, 5), (None, 3, 2, 2)}
+    with_maximum = first_and_aggregates(df, ["key"], ["seq"], F.max("value"))
+    assert set(with_maximum.collect()) == {("a", 1, None, 5), (None, 3, 2, 2)}
 
 
 def test_changes_replace_stored_rows_by_key(spark):
@@ -72,10 +71,11 @@ def test_shifts_reach_across_the_gaps_that_are_reported(spark):
     assert calendar_gaps(df, "s", "day").collect() == [(0, date(2023, 2, 28), date(2023, 4, 1), 31)]
 
 
-def test_ranks_and_running_totals_carry_across_slices(spark):
+@pytest.mark.parametrize("n_partitions", [1, 5])
+def test_ranks_and_running_totals_carry_across_slices(spark, n_partitions):
     rng = random.Random(1)
     values = [(rng.choice(["hot", "hot", "cold", None]), no, rng.randint(0, 9)) for no in range(600)]
-    df = table(spark, "key string, no int, amount int", values)
+    df = table(spark, "key string, no int, amount int", values).repartition(n_partitions)
     with session_settings(spark, MANY_SLICES):
         totals = column(with_running_totals(df, {"total": F.col("amount")}, [F.desc("no")], ["key"]), "total", "no")
         ranks = column(with_rank(df, "rank", [F.desc("amount"), "no"]), "no", "rank")

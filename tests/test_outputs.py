@@ -4,10 +4,11 @@ from datetime import date
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from hazecast.domain import STUDY_PERIOD, Period
+from hazecast.domain import LABEL, STUDY_PERIOD, Period
 from hazecast.operators.columns import MissingColumnsError
 from hazecast.plans import exploration, reports, study
 from hazecast.sources.inputs import table_path
@@ -70,6 +71,17 @@ def test_exploration_saves_the_table_behind_every_chart(spark, mixed_dir, tmp_pa
         assert not output.read(name).isEmpty()
 
 
+def test_the_study_s_profile_describes_its_model_ready_table(spark, mixed_dir, brute_force):
+    ready = pd.DataFrame(brute_force.raw_to_model_ready)
+    profile = rows(study.raw_to_exploration_report(spark, mixed_dir))
+    assert len(profile) == 19
+    for described in profile:
+        column = ready[described["column_name"]].astype(float)
+        n_values, *figures = column.describe()
+        label_corr = column.corr(ready[LABEL]) if column.nunique() > 1 else None
+        assert tuple(described.values())[1:] == pytest.approx((n_values, len(ready) - n_values, *figures, label_corr))
+
+
 def test_a_stopped_study_resumes_without_redoing_finished_stages(spark, mixed_dir, brute_force, tmp_path):
     with stop_at_commit("master"), pytest.raises(Stopped):
         study.raw_to_model_ready(spark, mixed_dir, str(tmp_path))

@@ -12,7 +12,8 @@ from hazecast.plans import datasets, districts, feed, forecasts, profiling, repo
 from hazecast.plans.hourly import MonthlyReports
 from hazecast.sources.boundaries import read_districts
 from hazecast.sources.inputs import read_table
-from hazecast.sources.reports import read_cells
+from hazecast.sources.reports import open_chosen_files, read_cells
+from hazecast.sources.series import TEMP_KIND
 from tests.odd_rows import box, feature
 from tests.support import plan_of, session_settings, table
 
@@ -56,15 +57,25 @@ def test_all_history_features_share_one_window(spark, mixed_dir):
     assert len(re.findall(r"Window \[(?:lag|count)", plan_of(datasets.history_features(spark, mixed_dir)))) == 1
 
 
-def test_a_report_is_parsed_after_one_shuffle_of_whole_files(spark, mixed_dir):
-    plan = plan_of(read_cells(read_table(spark, mixed_dir, "report_files")))
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["file_id"]
+def test_reports_are_shuffled_once_even_if_their_names_cannot_be_broadcast(spark, mixed_dir):
+    with session_settings(spark, LARGE_CLUSTER):
+        plan = plan_of(read_cells(open_chosen_files(read_table(spark, mixed_dir, "report_files"), STUDY_PERIOD)))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["file_id", "file_id", "folder"]
+    assert plan.index("ShuffledHashJoin") < plan.index("Exchange")
 
 
 def test_only_contested_cells_are_shuffled(spark, mixed_dir):
     plan = plan_of(MonthlyReports(read_table(spark, mixed_dir, "report_files"), STUDY_PERIOD).hourly())
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["station"]
-    assert re.search(r"Exchange hashpartitioning.*WindowGroupLimit.*Partial.*LeftSemi", plan, re.DOTALL)
+    steps = re.findall(r"LeftAnti|Exchange hashpartitioning|Partial|LeftSemi", plan)
+    assert steps == ["LeftAnti", *["Exchange hashpartitioning", "Partial"] * 2, "LeftSemi"]
+
+
+def test_the_parsing_loops_are_short_enough_for_the_jvm_to_compile(spark, mixed_dir, capsys):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        weather.load_lines(spark, mixed_dir, TEMP_KIND).explain("codegen")
+        feed.feed_daily_features(spark, mixed_dir).explain("codegen")
+        reports.single_report_rollup(spark, mixed_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
 def test_finding_missing_months_does_not_read_the_files(spark, mixed_dir):
@@ -86,7 +97,8 @@ def test_a_crowded_cell_is_split_when_the_polygons_cannot_be_broadcast(spark):
     shapes = table(
         spark, "feature_no bigint, feature string", [(x, feature("x", [box(x, 0, x + 1, 1)])) for x in range(90)]
     )
+    # A third of the points lie in the southernmost cell of the first square.
     x = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 89) + F.rand(1)
-    points = spark.range(60_000, numPartitions=8).select("id", x.alias("x"), F.rand(2).alias("y"))
+    points = spark.range(60_000, numPartitions=8).select("id", x.alias("x"), (F.rand(2) / 4).alias("y"))
     with session_settings(spark, LARGE_CLUSTER):
         assert "skew=true" in plan_of(RegionGrid(read_districts(shapes)).matches(points, ["id"], "x", "y"))

@@ -1,6 +1,7 @@
 """Stored tables survive stops and reruns, and CSV exports lose nothing."""
 
 import random
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from hazecast.operators.dedup import replace_by_key
 from hazecast.plans.districts import catalogue_csv_round_trip
+from hazecast.session import concurrently
 from hazecast.storage import scratch
+from hazecast.storage.csv_files import read_csv, write_csv
 from hazecast.storage.output import OutputFolder
 from hazecast.storage.tables import PartitionedTable, StoredTable
 from tests.support import assert_same_rows, load_table, table
@@ -57,6 +60,27 @@ def test_scratch_space_is_in_the_shared_folder_and_never_local_on_a_cluster(spar
         scratch._local_folder("yarn")
 
 
+def test_a_scope_removes_what_was_staged_inside_it_and_nothing_else(spark):
+    def stage() -> Path:
+        return Path(scratch.staged(spark.range(1)).inputFiles()[0].removeprefix("file:"))
+
+    before = stage()
+    with scratch.staging_scope():
+        inside = [stage(), *concurrently(spark, stage)]
+        saved = OutputFolder(spark).save("numbers", spark.range(2))
+        assert all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside)
+    assert before.exists()
+    assert saved.count() == 2
+
+
+def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
+    written = table(spark, "no int, day date, x double, name string", [(1, date(2024, 2, 29), 0.5, "a,\n東")])
+    write_csv(written, str(tmp_path / "export"))
+    read = read_csv(spark, str(tmp_path / "export"))
+    assert (read.dtypes, read.collect()) == (written.dtypes, written.collect())
+
+
 def test_the_catalogue_survives_csv_and_every_file_has_a_mark_and_a_header(spark, mixed_dir, tmp_path):
     catalogue_csv_round_trip(spark, mixed_dir, str(tmp_path))
     sites = load_table(mixed_dir, "air_stations")
