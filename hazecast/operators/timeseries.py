@@ -2,12 +2,13 @@
 
 One series is sorted within one task. Callers first reduce it to one row per day (or pass the lines
 of one file), so its length is bounded by the calendar however many raw rows its station sent.
-Offsets count rows, not days, and so reach across gaps; ``calendar_gaps`` finds those.
+Offsets count rows and so reach across gaps, which ``calendar_gaps`` finds. With ``by_calendar`` they
+count days instead, and a day without a row has no value.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazecast.functions.building import ColumnOrName
@@ -19,19 +20,31 @@ def forward_fill(df: DataFrame, column: str, series: Sequence[str], order_by: Co
     return df.withColumn(column, F.last(column, ignorenulls=True).over(so_far))
 
 
-def with_shifted(df: DataFrame, value: str, series: str, day: str, offsets: Mapping[str, int]) -> DataFrame:
-    """Add a column per name with the value that many rows earlier, or later if negative."""
-    in_order = Window.partitionBy(series).orderBy(day)
-    return df.withColumns({name: F.lag(value, rows).over(in_order) for name, rows in offsets.items()})
+def with_shifted(
+    df: DataFrame, value: str, series: str, day: str, offsets: Mapping[str, int], by_calendar: bool = False
+) -> DataFrame:
+    """Add a column per name with the value that many steps earlier, or later if negative."""
+    in_order = _in_order(series, day, by_calendar)
 
+    def shifted(steps: int) -> Column:
+        if by_calendar:
+            return F.max(value).over(in_order.rangeBetween(-steps, -steps))
+        return F.lag(value, steps).over(in_order)
 
-def with_trailing_means(df: DataFrame, value: str, series: str, day: str, sizes: Mapping[str, int]) -> DataFrame:
-    """Add a column per name with the mean of that many previous rows, null unless all have a value."""
-    means = {}
-    for name, rows in sizes.items():
-        frame = Window.partitionBy(series).orderBy(day).rowsBetween(-rows, -1)
-        means[name] = F.when(F.count(value).over(frame) == rows, F.avg(value).over(frame))
-    return df.withColumns(means)
+    return df.withColumns({name: shifted(steps) for name, steps in offsets.items()})
+
+
+def with_trailing_means(
+    df: DataFrame, value: str, series: str, day: str, sizes: Mapping[str, int], by_calendar: bool = False
+) -> DataFrame:
+    """Add a column per name with the mean over that many previous steps, null unless all have a value."""
+    in_order = _in_order(series, day, by_calendar)
+
+    def mean(steps: int) -> Column:
+        frame = in_order.rangeBetween(-steps, -1) if by_calendar else in_order.rowsBetween(-steps, -1)
+        return F.when(F.count(value).over(frame) == steps, F.avg(value).over(frame))
+
+    return df.withColumns({name: mean(steps) for name, steps in sizes.items()})
 
 
 def calendar_gaps(df: DataFrame, series: str, day: str) -> DataFrame:
@@ -42,3 +55,7 @@ def calendar_gaps(df: DataFrame, series: str, day: str) -> DataFrame:
         .withColumn("days_missing", F.datediff("date_after", "date_before") - 1)
         .where(F.col("days_missing") > 0)
     )
+
+
+def _in_order(series: str, day: str, by_calendar: bool) -> WindowSpec:
+    return Window.partitionBy(series).orderBy(F.unix_date(day) if by_calendar else day)

@@ -26,15 +26,19 @@ def roll_up_days(hourly: DataFrame) -> DataFrame:
     return hourly.where(F.col("obs_date").isNotNull()).groupBy(*DAY_KEY).agg(*daily_figures())
 
 
-def with_history(days: DataFrame) -> DataFrame:
+def with_history(days: DataFrame, by_calendar: bool = False) -> DataFrame:
     """Add the lags and trailing means of the daily peak. Later days never change them."""
-    lagged = with_shifted(days, **_PEAK_SERIES, offsets=LAGS)
-    return with_trailing_means(lagged, **_PEAK_SERIES, sizes=TRAILING_MEANS)
+    lagged = with_shifted(days, **_PEAK_SERIES, offsets=LAGS, by_calendar=by_calendar)
+    return with_trailing_means(lagged, **_PEAK_SERIES, sizes=TRAILING_MEANS, by_calendar=by_calendar)
 
 
-def with_features(days: DataFrame) -> DataFrame:
-    """Add history, the next row's peak as target, its high-risk label and calendar features."""
-    with_target = with_shifted(with_history(days), **_PEAK_SERIES, offsets={TARGET: -1})
+def with_features(days: DataFrame, by_calendar: bool = False) -> DataFrame:
+    """Add history, the next peak as target, its high-risk label and calendar features.
+
+    History and target step from row to row, across any gap, or with ``by_calendar`` from day to day.
+    """
+    history = with_history(days, by_calendar)
+    with_target = with_shifted(history, **_PEAK_SERIES, offsets={TARGET: -1}, by_calendar=by_calendar)
     return with_target.withColumns({LABEL: reaches(TARGET, HIGH_RISK_INDEX), **calendar_features("obs_date")})
 
 

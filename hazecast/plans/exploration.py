@@ -3,14 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.domain import DAILY_INDEX, HISTORY, HOUR_COUNTS, LABEL, MISSING_FLAGS, WEATHER_MEASURES
+from hazecast.domain import (
+    CATEGORICAL_PREDICTORS,
+    DAILY_INDEX,
+    HISTORY,
+    HOUR_COUNTS,
+    LABEL,
+    MISSING_FLAGS,
+    TARGET,
+    WEATHER_MEASURES,
+)
 from hazecast.jobs import job
 from hazecast.operators import distributions, quality
-from hazecast.operators.association import correlation_matrix
+from hazecast.operators.association import correlation_matrix, equal_columns
 from hazecast.operators.columns import existing_columns
 from hazecast.plans.datasets import history_features
 from hazecast.plans.gap_filling import build_model_ready, label_rate_by_flag
 from hazecast.plans.profiling import summarise_districts, summarise_months, summarise_stations
+from hazecast.session import concurrently
+from hazecast.sources.inputs import spread_small_scan
 from hazecast.sources.records import read_records
 from hazecast.storage.output import OutputFolder
 from hazecast.storage.scratch import staged
@@ -25,34 +36,54 @@ def write_profile(output: OutputFolder, ready: DataFrame) -> DataFrame:
     Profiled columns that the table lacks, such as history it was built without, are left out.
     """
     profiled = existing_columns(ready, PROFILED)
+    concurrently(
+        output.spark,
+        lambda: output.save("correlations", correlation_matrix(spread_small_scan(ready), [*profiled, LABEL])),
+        lambda: _write_distributions(output, ready, profiled),
+        lambda: _write_summaries(output, ready),
+    )
+    with_label = output.read("correlations").where(F.col("column_b") == LABEL)
+    label_corr = with_label.select(F.col("column_a").alias("column_name"), F.col("correlation").alias("label_corr"))
+    counts = output.read("reports/nulls").select("column_name", "n_values", "n_null")
+    return counts.join(output.read("columns").drop("n_values"), "column_name").join(label_corr, "column_name")
+
+
+def _write_distributions(output: OutputFolder, ready: DataFrame, profiled: list[str]) -> None:
     tally = distributions.tally_values(ready, profiled, by=[LABEL])
     output.write_all(
-        tables={
-            "columns": lambda: distributions.describe(tally, profiled),
-            "correlations": lambda: correlation_matrix(ready, [*profiled, LABEL]),
+        tables={"columns": lambda: distributions.describe(tally, profiled)},
+        exports={
+            "histograms": lambda: distributions.histogram(tally),
+            "box_stats": lambda: distributions.box_stats(tally.where(F.col("column_name").isin(*BOX_PLOTTED)), [LABEL]),
         },
+    )
+
+
+def _write_summaries(output: OutputFolder, ready: DataFrame) -> None:
+    output.write_all(
         exports={
             "station_summary": lambda: summarise_stations(ready),
             "district_summary": lambda: summarise_districts(ready),
             "monthly_summary": lambda: summarise_months(ready),
             "label_shares": lambda: quality.value_shares(ready, [LABEL]),
             "label_rate_by_flag": lambda: label_rate_by_flag(ready),
-            "histograms": lambda: distributions.histogram(tally),
-            "box_stats": lambda: distributions.box_stats(tally.where(F.col("column_name").isin(*BOX_PLOTTED)), [LABEL]),
+            "text_columns": lambda: quality.describe_text(ready, CATEGORICAL_PREDICTORS),
             "reports/size": lambda: quality.table_summary(ready, "obs_date", "station"),
             "reports/nulls": lambda: quality.null_profile(ready),
             "reports/repeats": lambda: quality.duplicate_counts(ready, {"whole_row": ready.drop(*HISTORY).columns}),
-        },
+        }
     )
-    with_label = output.read("correlations").where(F.col("column_b") == LABEL)
-    label_corr = with_label.select(F.col("column_a").alias("column_name"), F.col("correlation").alias("label_corr"))
-    counts = output.read("reports/nulls").select("column_name", "n_values", "n_null")
-    return counts.join(output.read("columns").drop("n_values"), "column_name").join(label_corr, "column_name")
+    if TARGET in ready.columns:
+        output.export("reports/target_against_label", equal_columns(ready, [TARGET, LABEL]))
 
 
 @job
 def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile the filled daily records with their history, and save the tables behind all charts."""
-    history = history_features(spark, data_dir).select("row_id", *HISTORY)
-    ready = build_model_ready(read_records(spark, data_dir)).join(history, "row_id", "left").drop("row_id")
-    return write_profile(OutputFolder(spark, output_dir), staged(ready))
+    history, filled = concurrently(
+        spark,
+        lambda: staged(history_features(spark, data_dir).select("row_id", *HISTORY)),
+        lambda: build_model_ready(read_records(spark, data_dir)),
+    )
+    ready = staged(filled.join(history, "row_id", "left").drop("row_id"))
+    return write_profile(OutputFolder(spark, output_dir), ready)

@@ -10,7 +10,7 @@ SELECT * FROM ({MODEL_READY_TABLE})
 LEFT JOIN (SELECT * EXCLUDE (station, obs_date, daily_max_aqhi) FROM ({HISTORY_FEATURES})) USING (row_id)"""
 
 EXPLORATION_REPORT = f"""
-SELECT column_name, count(x) AS n_values, count(*) - count(x) AS n_null, {STATISTICS},
+SELECT column_name, count(x) AS n_values, count(row_id) - count(x) AS n_null, {STATISTICS},
     CASE WHEN min(x) < max(x) AND count(DISTINCT {LABEL}) FILTER (x IS NOT NULL) > 1
         THEN corr(x, {LABEL}) END AS label_corr
 FROM ({cells(_READY_WITH_HISTORY, (*DAILY_INDEX, *HISTORY, *HOUR_COUNTS, *WEATHER_MEASURES, *MISSING_FLAGS))})

@@ -69,6 +69,12 @@ def feed_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_features(roll_up_days(_first_readings(spark, data_dir)))
 
 
+@job
+def calendar_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the feed's daily features by calendar day, so that no lag or target reaches across a gap."""
+    return with_features(roll_up_days(_first_readings(spark, data_dir)), by_calendar=True)
+
+
 @job
 def strict_model_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the feed's complete station-days that have full history and a target, as ``strict``."""

@@ -1,6 +1,6 @@
 """What the jobs in ``feed`` return, in DuckDB SQL."""
 
-from hazecast.plans.terms_sql import HISTORY_WINDOWS, WEEKDAY, iso_date, number, trimmed, whole_number
+from hazecast.plans.terms_sql import HISTORY_WINDOWS, WEEKDAY, each, iso_date, number, trimmed, whole_number
 
 _READING = f"""
     {number("replace(aqhi_raw, '*', '')")} AS aqhi, coalesce(contains(aqhi_raw, '*'), false) AS has_asterisk"""
@@ -17,6 +17,10 @@ DAILY_FIGURES = """
     max(aqhi) AS daily_max_aqhi, avg(aqhi) AS daily_mean_aqhi, count(aqhi) AS hourly_count,
     count(*) FILTER (has_asterisk) AS starred_hours"""
 
+_LABEL_AND_CALENDAR = f"""
+    (target_next_day >= 7)::INTEGER AS high_risk_next_day, year(obs_date)::INTEGER AS year,
+    month(obs_date)::INTEGER AS month, day(obs_date)::INTEGER AS day, {WEEKDAY}"""
+
 
 def first_messages(messages: str = USABLE_MESSAGES) -> str:
     """The earliest of these messages for each station and hour."""
@@ -25,14 +29,16 @@ def first_messages(messages: str = USABLE_MESSAGES) -> str:
     QUALIFY row_number() OVER (PARTITION BY station, obs_date, hour_index ORDER BY received_at, cell_id) = 1"""
 
 
+def _days(messages: str) -> str:
+    return f"SELECT station, obs_date, {DAILY_FIGURES} FROM ({first_messages(messages)}) GROUP BY ALL"
+
+
 def daily_features(messages: str = USABLE_MESSAGES) -> str:
     """The daily features of these messages."""
     return f"""
     SELECT *, {HISTORY_WINDOWS},
-        lead(daily_max_aqhi) OVER (PARTITION BY station ORDER BY obs_date) AS target_next_day,
-        (target_next_day >= 7)::INTEGER AS high_risk_next_day, year(obs_date)::INTEGER AS year,
-        month(obs_date)::INTEGER AS month, day(obs_date)::INTEGER AS day, {WEEKDAY}
-    FROM (SELECT station, obs_date, {DAILY_FIGURES} FROM ({first_messages(messages)}) GROUP BY ALL)"""
+        lead(daily_max_aqhi) OVER (PARTITION BY station ORDER BY obs_date) AS target_next_day, {_LABEL_AND_CALENDAR}
+    FROM ({_days(messages)})"""
 
 
 FEED_CLEAN_CELLS = f"""
@@ -46,6 +52,20 @@ SELECT station, obs_date, hour_index, aqhi, has_asterisk, cell_id, n_messages FR
 
 FEED_DAILY_FEATURES = daily_features()
 
+_DAYS_BACK = "FROM days AS other WHERE other.station = days.station AND days.obs_date - other.obs_date"
+_CALENDAR_LAG = f"(SELECT other.daily_max_aqhi {_DAYS_BACK} = {{0}}) AS lag{{0}}_aqhi"
+_CALENDAR_MEAN = f"""(
+    SELECT CASE WHEN count(other.daily_max_aqhi) = {{0}} THEN avg(other.daily_max_aqhi) END
+    {_DAYS_BACK} BETWEEN 1 AND {{0}}) AS rolling{{0}}_mean_aqhi"""
+
+CALENDAR_DAILY_FEATURES = f"""
+WITH days AS MATERIALIZED ({_days(USABLE_MESSAGES)})
+SELECT *, {_LABEL_AND_CALENDAR}
+FROM (
+    SELECT *, {each(_CALENDAR_LAG, [1, 2, 3, 7])}, {each(_CALENDAR_MEAN, [3, 7, 14])},
+        (SELECT other.daily_max_aqhi {_DAYS_BACK} = -1) AS target_next_day
+    FROM days)"""
+
 STRICT_MODEL_ROWS = f"""
 SELECT * FROM ({FEED_DAILY_FEATURES}) WHERE hourly_count = 24 AND COLUMNS('^(lag|rolling|target)') IS NOT NULL"""
 

@@ -11,16 +11,20 @@ _TEXT_COLUMNS = {
     "air_stations": ("station_name", "name_zh", "address", "station_type", "longitude", "latitude", "website"),
 }
 
+_SAME_ROW = "cells AS a JOIN cells AS b ON a.row_id IS NOT DISTINCT FROM b.row_id"
 _QUARTILES = "quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3"
 STATISTICS = f"avg(x) AS mean, stddev_samp(x) AS stddev, min(x) AS min_value, {_QUARTILES}, max(x) AS max_value"
 
 
 def cells(rows: str, columns: tuple[str, ...]) -> str:
-    """One row per row and column, null cells included, with the value as ``x``."""
+    """One row per row and column, null cells included, with the value as ``x``.
+
+    An extra row of nulls, without a ``row_id``, keeps the columns of an empty table.
+    """
     return f"""
     SELECT row_id, {LABEL}, unnest([{each("'{0}'", columns)}]) AS column_name,
         unnest([{each("{0}::DOUBLE", columns)}]) AS x
-    FROM ({rows})"""
+    FROM (FROM ({rows}) UNION ALL BY NAME SELECT NULL AS row_id)"""
 
 
 def _ranked_summary(key: str, means: str) -> str:
@@ -103,16 +107,16 @@ DESCRIBE_TEXT = " UNION ALL ".join(
 IDENTICAL_COLUMNS = f"""
 WITH cells AS ({cells(RECORDS, _NUMERIC)})
 SELECT a.column_name AS column_a, b.column_name AS column_b, count(*) FILTER (a.x = b.x) AS n_equal,
-    count(*) FILTER (a.x <> b.x) AS n_different, count(*) - n_equal - n_different AS n_missing,
-    n_equal = count(*) AS identical
-FROM cells AS a JOIN cells AS b ON a.row_id = b.row_id AND a.column_name < b.column_name GROUP BY 1, 2"""
+    count(*) FILTER (a.x <> b.x) AS n_different, count(a.row_id) - n_equal - n_different AS n_missing,
+    n_equal = count(a.row_id) AS identical
+FROM {_SAME_ROW} WHERE a.column_name < b.column_name GROUP BY 1, 2"""
 
 CORRELATION_MATRIX = f"""
 WITH cells AS ({cells(RECORDS, (LABEL, *_MEASURES))})
 SELECT a.column_name AS column_a, b.column_name AS column_b, count(a.x + b.x) AS n_pairs,
     CASE WHEN count(DISTINCT a.x) FILTER (b.x IS NOT NULL) > 1 AND count(DISTINCT b.x) FILTER (a.x IS NOT NULL) > 1
         THEN corr(a.x, b.x) END AS correlation
-FROM cells AS a JOIN cells AS b USING (row_id) GROUP BY 1, 2"""
+FROM {_SAME_ROW} GROUP BY 1, 2"""
 
 HISTOGRAMS = f"""
 WITH cells AS (SELECT * FROM ({cells(RECORDS, _MEASURES)}) WHERE x IS NOT NULL),

@@ -30,8 +30,8 @@ def build_session(app_name: str = "hazecast", settings: Mapping[str, str] | None
 
 
 def is_local(master: str) -> bool:
-    """Whether this master runs all tasks in one process."""
-    return master == "local" or master.startswith("local[")
+    """Whether this master runs all tasks on the machine that submits them."""
+    return master == "local" or master.startswith(("local[", "local-cluster["))
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -8,21 +8,12 @@ from hazecast.functions.dates import iso_date
 from hazecast.functions.readings import reading_columns
 from hazecast.functions.text import null_if_empty, trimmed, whole_number
 from hazecast.operators.columns import with_columns_once
-from hazecast.sources.inputs import read_table, table_path
-from hazecast.storage.filesystem import StoragePath
-
-# Spark reads a file of this size in a few tasks, although it holds millions of messages.
-_SMALL_FILE_BYTES = 16 * 2**20
-_BYTES_PER_TASK = 2**19
+from hazecast.sources.inputs import read_table, spread_small_scan
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages as sent. Those of one small file are spread out, or typing them would use one core."""
-    cells = read_table(spark, data_dir, "hourly_cells")
-    size = StoragePath(spark, table_path(data_dir, "hourly_cells")).file_size()
-    if size is None or not 2 * _BYTES_PER_TASK <= size <= _SMALL_FILE_BYTES:
-        return cells
-    return cells.repartition(min(size // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism), "cell_id")
+    """The messages as they were sent, repeated deliveries included."""
+    return spread_small_scan(read_table(spark, data_dir, "hourly_cells"), "cell_id")
 
 
 def type_messages(cells: DataFrame, off_scale: float | None = None) -> DataFrame:

@@ -8,6 +8,8 @@ from hazecast.operators.columns import require_columns
 from hazecast.session import shuffle_width
 from hazecast.storage.filesystem import StoragePath
 
+_SMALL_SCAN_TASKS = 8
+
 _WEATHER_SITE = "entry_no bigint, station_name string, name_zh string, longitude double, latitude double"
 
 SCHEMAS = {
@@ -69,3 +71,13 @@ def spread_files(files: DataFrame, *key: str) -> DataFrame:
     than fitted to the bytes. Windows and aggregates by ``key`` then need no further shuffle.
     """
     return files.repartition(shuffle_width(files.sparkSession), *key)
+
+
+def spread_small_scan(scan: DataFrame, *key: str) -> DataFrame:
+    """Spread a stored table that fits one or two tasks over several cores, before costly work on each row.
+
+    Any larger table is read in enough tasks already and is not shuffled.
+    """
+    if scan.rdd.getNumPartitions() > 2:
+        return scan
+    return scan.repartition(min(shuffle_width(scan.sparkSession), _SMALL_SCAN_TASKS), *key)

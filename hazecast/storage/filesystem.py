@@ -42,11 +42,6 @@ class StoragePath:
         modified = self._file_system.getFileStatus(self._path).getModificationTime()
         return f"{summary.getFileCount()}:{summary.getLength()}:{modified}"
 
-    def file_size(self) -> int | None:
-        """The number of bytes of the file here, or ``None`` for a folder."""
-        status = self._file_system.getFileStatus(self._path)
-        return None if status.isDirectory() else status.getLen()
-
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._file_system.open(self._path)) as stream:

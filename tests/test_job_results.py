@@ -7,7 +7,7 @@ import pytest
 
 from hazecast.jobs import all_jobs
 from tests.brute_force import BruteForce
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, write_tables
 
 JOBS = all_jobs()
 
@@ -17,29 +17,37 @@ def sql_of(name: str) -> str | None:
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, mixed_dir):
-    """The future result of every selected job. Several run at once, since each leaves most cores idle."""
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
-    def run(name: str):
-        return JOBS[name](spark, mixed_dir).toArrow()
 
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+@pytest.fixture(scope="module")
+def results(request, spark, mixed_dir, empty_dir):
+    """The future result of every selected case. Several jobs run at once, since each leaves most cores idle."""
+
+    def run(name: str, tables: str):
+        return JOBS[name](spark, {"mixed": mixed_dir, "empty": empty_dir}[tables]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(run, name) for name in selected}
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["mixed", "empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
-def test_job_equals_its_sql(results, mixed_dir, name):
-    actual, expected = results[name].result(), run_sql(mixed_dir, sql_of(name))
-    assert expected.num_rows > 0
+def test_job_equals_its_sql(request, results, name, tables):
+    actual = results[name, tables].result()
+    expected = run_sql(request.getfixturevalue(f"{tables}_dir"), sql_of(name))
+    assert expected.num_rows > 0 or tables == "empty"
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
+@pytest.mark.parametrize("tables", ["mixed", "empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if hasattr(BruteForce, name)])
-def test_job_equals_brute_force(results, brute_force, name):
+def test_job_equals_brute_force(results, brute_force, name, tables):
     expected = getattr(brute_force, name)
     assert expected
-    assert_same_rows(results[name].result().to_pylist(), expected)
+    assert_same_rows(results[name, tables].result().to_pylist(), expected if tables == "mixed" else [])

@@ -66,14 +66,16 @@ def test_exploration_saves_the_table_behind_every_chart(spark, mixed_dir, tmp_pa
     assert dict(output.read("histograms").groupBy("column_name").sum("n_values").collect()) == n_values
     assert output.read("correlations").count() == 20 * 20
     assert output.read("box_stats").count() == 14 * 2
+    assert output.read("text_columns").count() == 2
     assert output.read("reports/size").first().n_rows == n_values["rain_missing_flag"]
     for name in ("station_summary", "district_summary", "monthly_summary", "label_shares", "label_rate_by_flag"):
         assert not output.read(name).isEmpty()
 
 
-def test_the_study_s_profile_describes_its_model_ready_table(spark, mixed_dir, brute_force):
+def test_the_study_s_profile_describes_its_model_ready_table(spark, mixed_dir, brute_force, tmp_path):
     ready = pd.DataFrame(brute_force.raw_to_model_ready)
-    profile = rows(study.raw_to_exploration_report(spark, mixed_dir))
+    profile = rows(study.raw_to_exploration_report(spark, mixed_dir, str(tmp_path)))
+    assert not OutputFolder(spark, str(tmp_path)).read("profile/reports/target_against_label").first().identical
     assert len(profile) == 19
     for described in profile:
         column = ready[described["column_name"]].astype(float)
