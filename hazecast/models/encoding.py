@@ -8,13 +8,14 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.domain import CATEGORICAL_PREDICTORS, NUMERIC_PREDICTORS
 from hazecast.operators.columns import constant_table, union_all
+from hazecast.operators.distributions import medians, tally_values
 from hazecast.operators.ordering import with_rank
-from hazecast.operators.quantiles import exact_medians
 from hazecast.session import concurrently
 from hazecast.storage.scratch import checkpointed, staged
 
@@ -68,7 +69,7 @@ class FeatureEncoder:
         train = rows_of(dataset, "train")
 
         def learn_medians() -> dict[str, float]:
-            return exact_medians(train, NUMERIC_PREDICTORS).fillna(0.0).first().asDict()
+            return dict.fromkeys(NUMERIC_PREDICTORS, 0.0) | medians(tally_values(train, NUMERIC_PREDICTORS))
 
         def learn_indicators() -> DataFrame:
             ranked = with_rank(_levels(train, categorical).distinct(), "rank_no", ["level"], by=["predictor"])
@@ -117,8 +118,9 @@ class FeatureEncoder:
 
         ``indicator_slots`` has, per predictor, the slot that is 1, or null if none is.
         """
-        filled = {f"_{name}": value for name, value in self.numeric_features().items()}
-        encoded, parts = self.look_up(rows, "level_no").withColumns(filled), list(filled)
+        numbers = array_to_vector(F.array(*self.numeric_features().values()))
+        encoded = self.look_up(rows, "level_no").select("*", _sized(numbers, "_numbers", len(NUMERIC_PREDICTORS)))
+        parts = ["_numbers"]
         for predictor, width in self.widths.items():
             # Levels without an indicator take the last category, which the encoder leaves all zero.
             category = F.coalesce(f"{predictor}_level_no", F.lit(width))
@@ -128,12 +130,9 @@ class FeatureEncoder:
             encoded = one_hot.transform(encoded).drop("_category")
             parts.append(f"_{predictor}")
         assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(encoded)
-        # The length alone is declared; a description of every slot would burden each later plan.
-        length_only = {"ml_attr": {"num_attrs": self.n_features}}
         slots = F.array(*(F.col(f"{predictor}_level_no") + first for predictor, first in self.first_slots.items()))
-        return assembled.select(
-            *rows.columns, F.col("features").alias("features", metadata=length_only), slots.alias("indicator_slots")
-        )
+        features = _sized(F.col("features"), "features", self.n_features)
+        return assembled.select(*rows.columns, features, slots.alias("indicator_slots"))
 
     def named_features(self) -> dict[str, Column]:
         """Every feature as a column of its own, for tools that cannot read vectors.
@@ -161,6 +160,11 @@ class FeatureEncoder:
         return self.feature_slots().join(self.indicators.sparkSession.createDataFrame(per_slot), "slot").drop("slot")
 
 
+def _sized(vector: Column, name: str, length: int) -> Column:
+    """A vector column that declares its length only; a description of every slot would burden each later plan."""
+    return vector.alias(name, metadata={"ml_attr": {"num_attrs": length}})
+
+
 def _levels(dataset: DataFrame, predictors: Sequence[str]) -> DataFrame:
     cells = dataset.unpivot(["split"], list(CATEGORICAL_PREDICTORS), "predictor", "level")
     return cells.where(F.col("level").isNotNull() & F.col("predictor").isin(*predictors))

@@ -28,6 +28,11 @@ def tally_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     return checkpointed(long_values(df, columns, by).groupBy("column_name", *by, "value").agg(F.count("*").alias("n")))
 
 
+def medians(tally: DataFrame) -> dict[str, float]:
+    """The exact median of each column that has values."""
+    return dict(_quartiles(tally, ["column_name"]).select("column_name", "median").collect())
+
+
 def describe(tally: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of each column."""
     value, n = F.col("value"), F.col("n")

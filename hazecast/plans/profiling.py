@@ -8,7 +8,7 @@ from hazecast.jobs import job
 from hazecast.operators import association, distributions, quality
 from hazecast.operators.columns import tagged, trim_columns, union_all
 from hazecast.operators.ordering import top_and_bottom, with_rank
-from hazecast.sources.inputs import read_table
+from hazecast.sources.inputs import read_table, spread_small_scan
 from hazecast.sources.records import labelled, read_records
 
 DAILY_MEASURES = (*DAILY_INDEX, *HOUR_COUNTS, *WEATHER_MEASURES)
@@ -128,14 +128,15 @@ def describe_text(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def identical_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find numeric columns that repeat one another, so that a redundant one can be dropped."""
-    records = read_table(spark, data_dir, "station_days")
+    records = spread_small_scan(read_table(spark, data_dir, "station_days"), "row_id")
     return association.equal_columns(records, [name for name, kind in records.dtypes if kind in ("int", "double")])
 
 
 @job
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every daily measure with every other and with the label."""
-    return association.correlation_matrix(read_records(spark, data_dir), [LABEL, *DAILY_MEASURES])
+    records = spread_small_scan(read_table(spark, data_dir, "station_days"), "row_id")
+    return association.correlation_matrix(records, [LABEL, *DAILY_MEASURES])
 
 
 @job

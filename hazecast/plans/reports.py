@@ -37,10 +37,9 @@ def report_cells(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     Unreadable files give no cells and are listed in ``quarantine/reports``.
     """
-    opened = _open_all(spark, data_dir)
-    checked = checkpointed(reports.check_files(opened))
+    checked = checkpointed(reports.check_files(read_table(spark, data_dir, "report_files")))
     OutputFolder(spark, output_dir).export("quarantine/reports", checked.where(~F.col("readable")).drop("readable"))
-    return reports.read_cells(opened)
+    return reports.read_cells(_open_all(spark, data_dir))
 
 
 @job

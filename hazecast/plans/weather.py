@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.domain import DISTRICT_COLUMNS, STUDY_PERIOD, Period
@@ -11,7 +11,7 @@ from hazecast.functions.dates import calendar_features
 from hazecast.functions.readings import rain_columns
 from hazecast.functions.text import number
 from hazecast.jobs import job
-from hazecast.operators.columns import tagged, trim_columns, union_all
+from hazecast.operators.columns import trim_columns, union_all
 from hazecast.operators.dedup import first_and_aggregates
 from hazecast.plans.districts import district_grid, station_maps
 from hazecast.session import concurrently
@@ -23,6 +23,8 @@ from hazecast.storage.scratch import checkpointed, staged
 
 DISTRICT_DAY = ("district", "obs_date")
 
+_SITE = ("kind", "site")
+
 
 def line_columns(kind: WeatherKind) -> list[str]:
     """The columns of a daily weather table that say from which line each measure came."""
@@ -56,18 +58,23 @@ class WeatherSeries:
         """The stations that are left out, with the ``reason``."""
         return _failures(self._lines.select("entry_no", "station_name", "status"))
 
-    def days(self, station_map: DataFrame) -> DataFrame:
-        """The daily rows of the other stations, with calendar features and districts."""
-        kind, calendar = self.kind, calendar_features("obs_date", weekday_names=True)
+    def days(self) -> DataFrame:
+        """The daily measures of the other stations, after their ``source_order``, name and date."""
+        kind = self.kind
         if kind is RAIN_KIND:
             measures = rain_columns("value_text")
             days = self._lines_of(kind.main_measure).withColumns(measures)
         else:
             measures, days = kind.links, self._aligned_measures()
-        located = days.join(station_map.select(kind.located_by, *DISTRICT_COLUMNS), kind.located_by, "left")
-        return located.withColumns(calendar).select(
-            *source_order(kind), "station_name", "obs_date", *calendar, *measures, *DISTRICT_COLUMNS
-        )
+        return days.select(*source_order(kind), "station_name", "obs_date", *measures)
+
+    def located_days(self, station_map: DataFrame) -> DataFrame:
+        """``days`` with calendar features, once for every row that the map has for their station."""
+        days, key = self.days(), self.kind.located_by
+        identity = [*source_order(self.kind), "station_name", "obs_date"]
+        calendar = calendar_features("obs_date", weekday_names=True)
+        located = days.join(station_map.select(key, *DISTRICT_COLUMNS), key, "left").withColumns(calendar)
+        return located.select(*identity, *calendar, *days.drop(*identity).columns, *DISTRICT_COLUMNS)
 
     def _lines_of(self, measure: str) -> DataFrame:
         return self._lines.where((F.col("status") == "ok") & (F.col("measure") == measure))
@@ -95,7 +102,7 @@ def write_weather(
     parsing = (partial(WeatherSeries, output.spark, data_dir, kind, period) for kind in pending)
     _, *parsed = concurrently(output.spark, write_maps, *parsing)
     output.write_all(
-        tables={each.kind.daily_table: each.days(output.read(each.kind.station_map)) for each in parsed},
+        tables={each.kind.daily_table: each.located_days(output.read(each.kind.station_map)) for each in parsed},
         exports={each.kind.quarantine: each.failures() for each in parsed},
     )
     return {kind.name: output.read(kind.daily_table) for kind in kinds}
@@ -168,31 +175,53 @@ def series_source_log(spark: SparkSession, data_dir: str, output_dir: str | None
 @job
 def district_weather_sources(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Show which station speaks for a district each day, and the range over all its stations."""
-    maps, *parsed = concurrently(
+    places, *parsed = concurrently(
         spark,
-        lambda: station_maps(spark, data_dir, district_grid(spark, data_dir)),
+        lambda: staged(_districts_of_sites(spark, data_dir)),
         *(partial(WeatherSeries, spark, data_dir, kind, period) for kind in WEATHER_KINDS),
     )
+    # Namesakes share their districts, so they are reduced to one row a day before they are multiplied.
+    per_site = first_and_aggregates(
+        union_all(map(_main_values, parsed)),
+        [*_SITE, "obs_date"],
+        ["entry_no", "line_no"],
+        F.count_distinct("entry_no").alias("n"),
+        F.min("chosen_value").alias("low"),
+        F.max("chosen_value").alias("high"),
+    )
+    per_district = first_and_aggregates(
+        per_site.join(places, list(_SITE)),
+        ["kind", *DISTRICT_DAY],
+        ["entry_no"],
+        F.sum("n").alias("n_entries"),
+        F.min("low").alias("min_value"),
+        F.max("high").alias("max_value"),
+    )
+    return per_district.drop("site", "line_no", "n", "low", "high")
+
+
+def _site(kind: WeatherKind) -> list[Column]:
+    """What the rows of any kind find their districts by."""
+    return [F.lit(kind.name).alias("kind"), F.col(kind.located_by).cast("string").alias("site")]
+
+
+def _districts_of_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    points = union_all(
+        read_table(spark, data_dir, kind.catalogue).select(*_site(kind), "longitude", "latitude")
+        for kind in WEATHER_KINDS
+    )
+    matches = district_grid(spark, data_dir).matches(points, _SITE, "longitude", "latitude")
+    return trim_columns(matches.select(*_SITE, "district").dropna(), "district").distinct()
+
+
+def _main_values(loaded: WeatherSeries) -> DataFrame:
+    kind = loaded.kind
+    named = loaded.days().withColumnsRenamed({line_columns(kind)[0]: "line_no", kind.main_measure: "chosen_value"})
+    return named.select(*_site(kind), "obs_date", "entry_no", "line_no", "station_name", "chosen_value")
+
 
-    def candidates(loaded: WeatherSeries) -> DataFrame:
-        kind = loaded.kind
-        # Namesakes in one district would only multiply rows that are reduced to one below.
-        places = staged(maps[kind.station_map].select(kind.located_by, *DISTRICT_COLUMNS).distinct())
-        days = loaded.days(places).where(F.isnotnull("district"))
-        named = days.withColumnsRenamed({line_columns(kind)[0]: "line_no", kind.main_measure: "chosen_value"})
-        values = named.select(*DISTRICT_DAY, "entry_no", "line_no", "station_name", "chosen_value")
-        return tagged(values, kind=kind.name)
-
-    rows = trim_columns(union_all(concurrently(spark, *(partial(candidates, each) for each in parsed))), "district")
-    group = ["kind", *DISTRICT_DAY]
-    extremes = [F.min("chosen_value").alias("low"), F.max("chosen_value").alias("high")]
-    per_entry = first_and_aggregates(rows, [*group, "entry_no"], ["line_no"], *extremes)
-    spread = [F.count("*").alias("n_entries"), F.min("low").alias("min_value"), F.max("high").alias("max_value")]
-    return first_and_aggregates(per_entry, group, ["entry_no"], *spread).drop("line_no", "low", "high")
-
-
-def _check_sheets(output: OutputFolder, data_dir: str) -> DataFrame:
-    checked = checkpointed(sheets.check_sheets(read_table(output.spark, data_dir, "weather_sheets")))
+def _with_rejects_set_aside(output: OutputFolder, checked: DataFrame) -> DataFrame:
+    checked = checkpointed(checked)
     output.export("quarantine/sheets", _failures(checked.select("sheet_id", "file_name", "kind", "status")))
     return checked
 
@@ -200,7 +229,8 @@ def _check_sheets(output: OutputFolder, data_dir: str) -> DataFrame:
 @job
 def weather_sheet_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate handed-over weather files before they are merged, and quarantine those that fail."""
-    checked = _check_sheets(OutputFolder(spark, output_dir), data_dir)
+    verdicts = sheets.check_sheets(read_table(spark, data_dir, "weather_sheets")).drop("positions", "records")
+    checked = _with_rejects_set_aside(OutputFolder(spark, output_dir), verdicts)
     return checked.select("sheet_id", "encoding", "status", "n_records")
 
 
@@ -208,4 +238,5 @@ def weather_sheet_check(spark: SparkSession, data_dir: str, output_dir: str | No
 def weather_sheet_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Combine the valid weather files, whatever their encoding and column order, as ``sheet_weather``."""
     output = OutputFolder(spark, output_dir)
-    return output.save("sheet_weather", sheets.read_records(_check_sheets(output, data_dir)))
+    checked = _with_rejects_set_aside(output, sheets.check_sheets(read_table(spark, data_dir, "weather_sheets")))
+    return output.save("sheet_weather", sheets.read_records(checked))

@@ -100,13 +100,13 @@ def describe_encodings(files: DataFrame) -> DataFrame:
     )
 
 
-def check_files(opened: DataFrame) -> DataFrame:
-    """Replace the text of each opened file by whether it is ``readable``."""
-    return _with_layout(opened).select(*_lineage(opened), "readable")
+def check_files(files: DataFrame) -> DataFrame:
+    """Replace each file's bytes by its ``encoding`` and whether it is ``readable``. Nothing is shuffled."""
+    return _with_layout(decode_files(files)).select(*files.drop("file_bytes").columns, "encoding", "readable")
 
 
 def read_runs(opened: DataFrame) -> DataFrame:
-    """The runs of all opened files, after the columns of ``check_files``.
+    """The runs of all opened files, each after its file's columns and whether that is ``readable``.
 
     A run has its ``station``, ``column_no`` and ``obs_date``, the ``line_no`` and ``hour_index`` at
     which it starts, and ``n_hours`` ``tokens``, one per line of that text. A file without cells stays,

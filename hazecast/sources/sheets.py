@@ -30,7 +30,7 @@ def check_sheets(sheets: DataFrame) -> DataFrame:
     """
     positions = F.struct(*(position_of("header", header).alias(name) for name, header in HEADER_NAMES.items()))
     parsed = (
-        decode_files(spread_files(sheets, "sheet_id"))
+        spread_files(decode_files(sheets), "sheet_id")
         .withColumn("grid", csv_grid("text"))
         .withColumns({"header": header_names("grid"), "records": skip_first("grid", 1)})
         .withColumn("positions", positions)
