@@ -26,10 +26,6 @@ class StoragePath:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
 
-    def is_folder(self) -> bool:
-        """Whether what exists here is a folder."""
-        return self._file_system.getFileStatus(self._path).isDirectory()
-
     def child_names(self) -> list[str]:
         """The names directly inside this folder; none if it does not exist."""
         if not self.exists():

@@ -17,6 +17,7 @@ from hazecast.sources.inputs import read_table, table_path, without_nan
 from hazecast.storage.filesystem import StoragePath
 from hazecast.storage.output import OutputFolder
 from hazecast.storage.scratch import staging_scope
+from hazecast.storage.tables import StoredTable
 
 REPLAY_BATCHES = 3
 
@@ -34,11 +35,11 @@ def read_inbox(
 def replay_table(output: OutputFolder, data_dir: str, name: str, arrival: str) -> DataFrame:
     """An input table as a stream of several batches.
 
-    A folder is streamed where it lies, so a later run picks up the files added since. A single file
-    is first cut up by ``arrival``.
+    A folder of many files is streamed where it lies, so a later run picks up the files added since.
+    A table with fewer files than batches is first cut up by ``arrival``.
     """
     rows, path = read_table(output.spark, data_dir, name), StoragePath(output.spark, table_path(data_dir, name))
-    if path.is_folder():
+    if len(rows.inputFiles()) >= REPLAY_BATCHES and _inbox(output, name).last_commit() is None:
         return _in_batches(rows, str(path))
     return replay_rows(output, name, rows, arrival, stamp=path.fingerprint())
 
@@ -49,7 +50,7 @@ def replay_rows(output: OutputFolder, name: str, rows: DataFrame, arrival: str,
     The rows are copied to ``inbox/<name>`` once, so a restart finds the files it had begun with.
     ``stamp`` identifies the rows; resuming with other rows is refused rather than ignoring them.
     """
-    inbox = output.table(f"inbox/{name}")
+    inbox = _inbox(output, name)
     commit = inbox.last_commit()
     if commit is None:
         n_files = REPLAY_BATCHES * max(rows.rdd.getNumPartitions(), 1)
@@ -59,6 +60,10 @@ def replay_rows(output: OutputFolder, name: str, rows: DataFrame, arrival: str,
     return _in_batches(inbox.read(), *inbox.live_folders())
 
 
+def _inbox(output: OutputFolder, name: str) -> StoredTable:
+    return output.table(f"inbox/{name}")
+
+
 def _in_batches(stored: DataFrame, folder: str) -> DataFrame:
     return read_inbox(stored.sparkSession, folder, stored.schema, math.ceil(len(stored.inputFiles()) / REPLAY_BATCHES))
 

@@ -43,20 +43,21 @@ class ReportIngest:
         in_use = self._in_use.read() if self._in_use.last_commit() else empty_table(self._spark, _IN_USE_SCHEMA)
         new_runs = staged(reports.read_runs(reports.open_files(self._new_winners(files, in_use))))
         winners = staged(new_runs.select(*_FILE, "readable", F.trunc("obs_date", "month").alias("obs_date")).distinct())
-
-        def displace(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(winners, _SLOT, "left_anti").unionByName(new)
-
-        def merge_hours() -> None:
-            months = self._runs.partitions_of(in_use.join(winners, _SLOT, "left_semi").unionByName(winners))
-            self._runs.upsert(new_runs.where(F.isnotnull("station")).select(*RUN_COLUMNS), displace, months)
+        concurrently(
+            self._spark, lambda: self._merge_hours(new_runs, winners, in_use), lambda: self._set_aside(winners)
+        )
+        self._in_use.upsert(winners, partial(_displace, winners))
+
+    def _merge_hours(self, new_runs: DataFrame, winners: DataFrame, in_use: DataFrame) -> None:
+        displaced = in_use.join(winners, _SLOT, "left_semi")
+        months = self._runs.partitions_of(winners.unionByName(displaced))
+        with_cells = new_runs.where(F.isnotnull("station")).select(*RUN_COLUMNS)
+        self._runs.upsert(with_cells, partial(_displace, winners), months)
+        if months or self._hourly.last_commit() is None:
             settled = settle_runs(self._runs.read_partitions(months))
             by_date = settled.repartitionByRange(shuffle_width(self._spark), "obs_date", "station")
             self._hourly.replace_partitions(hours_of(by_date), months, is_clustered=True)
 
-        concurrently(self._spark, merge_hours, lambda: self._set_aside(winners))
-        self._in_use.upsert(winners, displace)
-
     def _new_winners(self, files: DataFrame, in_use: DataFrame) -> DataFrame:
         """The arriving files that outrank all others for a folder and month."""
         arrivals = reports.month_candidates(files, self._period).select(*_FILE, "file_bytes")
@@ -70,6 +71,11 @@ class ReportIngest:
         self._quarantine.upsert(unreadable, lambda stored, new: stored.unionByName(new).distinct())
 
 
+def _displace(winners: DataFrame, stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The new rows, and the stored ones of every folder and month that has no new winner."""
+    return stored.join(winners, _SLOT, "left_anti").unionByName(new)
+
+
 def report_writer(files: DataFrame, output: OutputFolder, period: Period = STUDY_PERIOD) -> DataStreamWriter:
     """Keep the table ``hourly`` equal to what a batch run over all files so far would give."""
     return merge_batches(output, "reports", files, ReportIngest(output, period).merge)

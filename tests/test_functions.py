@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hazecast.domain import Period
+from hazecast.functions.arrays import cut_at, positions_where
 from hazecast.functions.dates import calendar_features, date_from_parts, iso_date, month_text
-from hazecast.functions.delimited import csv_grid
+from hazecast.functions.delimited import below_preamble, csv_grid, has_line_wider_than
 from hazecast.functions.geometry import dms_to_degrees
 from hazecast.functions.readings import index_reading, is_borrowed, rain_columns
 from hazecast.functions.text import WHITE_SPACE, number, trimmed, whole_number
@@ -22,9 +23,8 @@ few_large_examples = settings(max_examples=8, deadline=None, derandomize=True, d
 
 
 def apply(spark, function, texts):
-    return [
-        row[0] for row in table(spark, "text string", [(text,) for text in texts]).select(function("text")).collect()
-    ]
+    df = table(spark, "text string", [(text,) for text in texts])
+    return [row[0] for row in df.select(function("text")).collect()]
 
 
 @pytest.mark.parametrize(
@@ -71,6 +71,24 @@ def test_very_long_quoted_fields_do_not_overflow_the_pattern_matcher(spark):
     assert apply(spark, csv_grid, [text]) == [[["a", field]]]
 
 
+def test_the_preamble_is_counted_in_lines_blank_ones_too(spark):
+    cases = {"東\r\n\nhead\r\nline\r": "head\nline\r", "one\ntwo\n": "", "one\ntwo": "", "": "", None: None}
+    assert apply(spark, lambda text: below_preamble(text, 2), cases) == list(cases.values())
+
+
+@pytest.mark.parametrize("n_fields", [2, 50_000])
+def test_only_unquoted_commas_make_a_line_wider(spark, n_fields):
+    full = ",".join(['"a,""b"'] * n_fields)
+    cases = {f"h\n{full}\n{full}": False, f"h\n\n{full},": True, f"{full},\nshort": False}
+    assert apply(spark, lambda text: has_line_wider_than(text, F.lit(n_fields)), cases) == list(cases.values())
+
+
+def test_an_array_is_cut_at_the_positions_found(spark):
+    df = spark.range(1).select(F.lit([0, 1, 2, 0, 0, 1]).alias("items"))
+    with_starts = df.withColumn("starts", positions_where("items", lambda item, _: item == 0))
+    assert with_starts.select(cut_at("items", "starts")).first()[0] == [[0, 1, 2], [0], [0, 1]]
+
+
 def test_impossible_date_parts_give_null(spark):
     parts = table(
         spark, "y int, m int, d int", [(2024, 2, 29), (2023, 2, 30), (2023, 2, None), (0, 1, 1), (2**30, 1, 1)]

@@ -68,6 +68,7 @@ def test_a_trailing_mean_needs_every_earlier_row(spark):
 def test_shifts_reach_across_the_gaps_that_are_reported(spark):
     df = table(spark, "s int, day date, x int", [(0, date(2023, 2, 28), 4), (0, date(2023, 4, 1), 8)])
     assert column(with_shifted(df, "x", "s", "day", {"lag": 1}), "lag", "day") == [None, 4]
+    assert column(with_shifted(df, "x", "s", "day", {"lag": 1}, by_calendar=True), "lag", "day") == [None, None]
     assert calendar_gaps(df, "s", "day").collect() == [(0, date(2023, 2, 28), date(2023, 4, 1), 31)]
 
 

@@ -71,6 +71,17 @@ def test_a_table_of_many_files_is_streamed_without_a_copy(spark, mixed_dir, tmp_
     assert not (inbox.output.path / "inbox").exists()
 
 
+def test_a_copied_table_is_not_resumed_with_other_files(spark, mixed_dir, tmp_path):
+    inbox, log = Inbox(spark, tmp_path, "forecast_log"), load_table(mixed_dir, "forecast_log")
+    inbox.deliver(*log[::3])
+    stream_forecast_monitor(spark, str(tmp_path), str(inbox.output.path))
+    assert sorted((inbox.output.path / "progress/monthly_scores/commits").child_names()) == ["0", "1", "2"]
+    for start in (1, 2):
+        inbox.deliver(*log[start::3])
+    with pytest.raises(ValueError, match="began with other input"):
+        stream_forecast_monitor(spark, str(tmp_path), str(inbox.output.path))
+
+
 def test_an_alert_is_raised_at_once_and_updated_later(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "hourly_cells")
     feed = LiveFeed(inbox.stream, inbox.output, partition_days=1)
