@@ -47,12 +47,11 @@ class WeatherSeries:
 
     def __init__(self, spark: SparkSession, data_dir: str, kind: WeatherKind, period: Period) -> None:
         lines = series.with_entry_status(load_lines(spark, data_dir, kind))
-        # Of a station that fails, only the row that stands for its first link is kept.
-        is_needed = F.when(F.col("status") == "ok", F.col("obs_date").between(period.start, period.end)).otherwise(
-            F.isnull("line_no") & (F.col("measure") == kind.main_measure)
-        )
+        in_period = F.col("obs_date").between(period.start, period.end)
+        # Of a station that fails, one row is kept to report it.
+        stands_for_station = F.isnull("line_no") & (F.col("measure") == kind.main_measure)
         self.kind = kind
-        self._lines = staged(lines.where(is_needed))
+        self._lines = staged(lines.where(F.when(F.col("status") == "ok", in_period).otherwise(stands_for_station)))
 
     def failures(self) -> DataFrame:
         """The stations that are left out, with the ``reason``."""
