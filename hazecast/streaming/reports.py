@@ -20,6 +20,7 @@ from hazecast.streaming.inbox import catch_up, merge_batches, replay_table
 _SLOT = list(reports.MONTH_KEY)
 _FILE = [*_SLOT, "file_id", "file_name"]
 _IN_USE_SCHEMA = "folder string, yyyymm string, file_id bigint, file_name string, readable boolean, obs_date date"
+_YEAR_OF_FILE = "left(yyyymm, 4)"
 _MONTH_OF_READING = "year(obs_date) * 100 + month(obs_date)"
 
 
@@ -35,10 +36,10 @@ class ReportIngest:
     def __init__(self, output: OutputFolder, period: Period) -> None:
         self._period = period
         self._spark = output.spark
-        self._in_use = output.partitioned_table("files_in_use", "yyyymm DIV 100")
+        self._in_use = output.partitioned_table("files_in_use", _YEAR_OF_FILE)
         self._runs = output.partitioned_table("runs", _MONTH_OF_READING)
         self._hourly = output.partitioned_table("hourly", _MONTH_OF_READING)
-        self._quarantine = output.partitioned_table("quarantine/reports", "yyyymm DIV 100")
+        self._quarantine = output.partitioned_table("quarantine/reports", _YEAR_OF_FILE)
 
     def merge(self, files: DataFrame) -> None:
         """Apply one batch. ``files_in_use`` is written last, so a replay decides the same again."""

@@ -15,9 +15,9 @@ from hazecast.streaming.feed_sql import STREAM_DAILY_ROLLUP
 from hazecast.streaming.forecasts import monitor_writer, stream_forecast_monitor
 from hazecast.streaming.forecasts_sql import STREAM_FORECAST_MONITOR
 from hazecast.streaming.inbox import catch_up, read_inbox
-from hazecast.streaming.reports import report_writer
+from hazecast.streaming.reports import report_writer, stream_report_ingest
 from tests.odd_rows import NOON, message, report_file, report_text
-from tests.support import arrow_table, assert_same_rows, load_table, run_sql, stop_at_commit
+from tests.support import arrow_table, assert_same_rows, load_table, run_sql, session_settings, stop_at_commit
 
 
 class Inbox:
@@ -98,6 +98,11 @@ def test_an_alert_is_raised_at_once_and_updated_later(spark, tmp_path):
     assert quarantine.select("cell_id", "hour_text", "reason").collect() == [(3, "n/a", "no_hour")]
 
 
+def test_reports_are_streamed_alike_without_ansi_mode(spark, mixed_dir, brute_force):
+    with session_settings(spark, {"spark.sql.ansi.enabled": "false"}):
+        assert_same_rows(stream_report_ingest(spark, mixed_dir), brute_force.hourly_readings)
+
+
 def test_a_better_report_displaces_the_draft_and_uncovers_what_it_hid(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "report_files")
 
