@@ -15,18 +15,17 @@ from pyspark.sql import functions as F
 from hazecast.domain import DAILY_INDEX, DAY_KEY, HOUR_COUNTS, HOUR_KEY, SPLIT_DATE
 from hazecast.functions.text import trimmed
 from hazecast.jobs import job
-from hazecast.operators.columns import tagged, union_all
 from hazecast.operators.dedup import keep_first, replace_by_key
 from hazecast.plans.daily import roll_up_days, with_features
 from hazecast.plans.feed import ARRIVAL_ORDER, first_per_hour, read_messages
 from hazecast.plans.weather import load_lines
 from hazecast.session import concurrently
-from hazecast.sources.series import RAIN_KIND, WIND_KIND, WeatherKind
+from hazecast.sources.series import ENTRY_KEY, RAIN_KIND, WIND_KIND
 from hazecast.storage.output import OutputFolder
 from hazecast.storage.scratch import staged
 from hazecast.storage.tables import PartitionedTable
 
-SERIES_DAY_KEY = ("kind", "entry_no", "obs_date")
+SERIES_DAY_KEY = (*ENTRY_KEY, "obs_date")
 
 # The smallest span that an update rewrites. Large feeds should use one day.
 PARTITION_DAYS = 64
@@ -138,13 +137,10 @@ def _before(moment: str, day: date) -> Column:
 
 def read_series_days(spark: SparkSession, data_dir: str, link: str) -> DataFrame:
     """The first line of each date in the rain and wind series that a catalogue column links."""
-
-    def days(kind: WeatherKind) -> DataFrame:
-        lines = load_lines(spark, data_dir, replace(kind, links={"value": link}))
-        firsts = keep_first(lines.where(F.isnotnull("obs_date")), ["entry_no", "obs_date"], ["line_no"])
-        return tagged(firsts.select("entry_no", "obs_date", trimmed("value_text").alias("value_text")), kind=kind.name)
-
-    return union_all(map(days, (RAIN_KIND, WIND_KIND)))
+    kinds = [replace(kind, links={"value": link}) for kind in (RAIN_KIND, WIND_KIND)]
+    dated = load_lines(spark, data_dir, kinds).where(F.isnotnull("obs_date"))
+    firsts = keep_first(dated, SERIES_DAY_KEY, ["line_no"])
+    return firsts.select(*SERIES_DAY_KEY, trimmed("value_text").alias("value_text"))
 
 
 def merge_revisions(stored: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -36,56 +36,56 @@ def source_order(kind: WeatherKind) -> list[str]:
     return ["entry_no", *line_columns(kind)]
 
 
-def load_lines(spark: SparkSession, data_dir: str, kind: WeatherKind) -> DataFrame:
-    """The parsed lines of every series that one weather catalogue links."""
-    catalogue, files = read_table(spark, data_dir, kind.catalogue), read_table(spark, data_dir, "series_files")
-    return series.read_linked_lines(catalogue, files, kind)
+def load_lines(spark: SparkSession, data_dir: str, kinds: Sequence[WeatherKind]) -> DataFrame:
+    """The lines of every series that these kinds' catalogues link, from one pass over the series."""
+    links = union_all(series.catalogue_links(read_table(spark, data_dir, kind.catalogue), kind) for kind in kinds)
+    return series.read_linked_lines(links, read_table(spark, data_dir, "series_files"))
 
 
 class WeatherSeries:
-    """One catalogue's series within a period. They are parsed once, on creation."""
+    """The series of some kinds of weather within a period. They are parsed once, on creation."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, kind: WeatherKind, period: Period) -> None:
-        lines = series.with_entry_status(load_lines(spark, data_dir, kind))
+    def __init__(self, spark: SparkSession, data_dir: str, kinds: Sequence[WeatherKind], period: Period) -> None:
+        lines = series.with_entry_status(load_lines(spark, data_dir, kinds))
         in_period = F.col("obs_date").between(period.start, period.end)
-        # Of a station that fails, one row is kept to report it.
-        stands_for_station = F.isnull("line_no") & (F.col("measure") == kind.main_measure)
-        self.kind = kind
-        self._lines = staged(lines.where(F.when(F.col("status") == "ok", in_period).otherwise(stands_for_station)))
+        # Of a station that fails, only the row that stands for each link is kept.
+        self._lines = staged(lines.where(F.when(F.col("status") == "ok", in_period).otherwise(F.isnull("line_no"))))
 
-    def failures(self) -> DataFrame:
+    def failures(self, kind: WeatherKind) -> DataFrame:
         """The stations that are left out, with the ``reason``."""
-        return _failures(self._lines.select("entry_no", "station_name", "status"))
+        return _failures(self._rows_of(kind, kind.main_measure).select("entry_no", "station_name", "status"))
 
-    def days(self) -> DataFrame:
+    def days(self, kind: WeatherKind) -> DataFrame:
         """The daily measures of the other stations, after their ``source_order``, name and date."""
-        kind = self.kind
         if kind is RAIN_KIND:
             measures = rain_columns("value_text")
-            days = self._lines_of(kind.main_measure).withColumns(measures)
+            days = self._lines_of(kind, kind.main_measure).withColumns(measures)
         else:
-            measures, days = kind.links, self._aligned_measures()
+            measures, days = kind.links, self._aligned_measures(kind)
         return days.select(*source_order(kind), "station_name", "obs_date", *measures)
 
-    def located_days(self, station_map: DataFrame) -> DataFrame:
+    def located_days(self, kind: WeatherKind, station_map: DataFrame) -> DataFrame:
         """``days`` with calendar features, once for every row that the map has for their station."""
-        days, key = self.days(), self.kind.located_by
-        identity = [*source_order(self.kind), "station_name", "obs_date"]
+        days, key = self.days(kind), kind.located_by
+        identity = [*source_order(kind), "station_name", "obs_date"]
         calendar = calendar_features("obs_date", weekday_names=True)
         located = days.join(station_map.select(key, *DISTRICT_COLUMNS), key, "left").withColumns(calendar)
         return located.select(*identity, *calendar, *days.drop(*identity).columns, *DISTRICT_COLUMNS)
 
-    def _lines_of(self, measure: str) -> DataFrame:
-        return self._lines.where((F.col("status") == "ok") & (F.col("measure") == measure))
+    def _rows_of(self, kind: WeatherKind, measure: str) -> DataFrame:
+        return self._lines.where((F.col("kind") == kind.name) & (F.col("measure") == measure))
 
-    def _aligned_measures(self) -> DataFrame:
+    def _lines_of(self, kind: WeatherKind, measure: str) -> DataFrame:
+        return self._rows_of(kind, measure).where(F.col("status") == "ok")
+
+    def _aligned_measures(self, kind: WeatherKind) -> DataFrame:
         """The days on which every series of an entry has a number."""
         key = ["entry_no", "obs_date"]
         numbers = (
-            self._lines_of(measure)
+            self._lines_of(kind, measure)
             .select(*key, "station_name", F.col("line_no").alias(line), number("value_text").alias(measure))
             .where(F.isnotnull(measure))
-            for measure, line in zip(self.kind.links, line_columns(self.kind), strict=True)
+            for measure, line in zip(kind.links, line_columns(kind), strict=True)
         )
         return reduce(lambda left, right: left.join(right.drop("station_name").hint("merge"), key), numbers)
 
@@ -98,12 +98,13 @@ def write_weather(
     ``write_maps`` must write the kinds' station maps to ``output``. It runs while the series are parsed.
     """
     pending = [kind for kind in kinds if not output.is_finished(kind.daily_table, kind.quarantine)]
-    parsing = (partial(WeatherSeries, output.spark, data_dir, kind, period) for kind in pending)
-    _, *parsed = concurrently(output.spark, write_maps, *parsing)
-    output.write_all(
-        tables={each.kind.daily_table: each.located_days(output.read(each.kind.station_map)) for each in parsed},
-        exports={each.kind.quarantine: each.failures() for each in parsed},
-    )
+    if pending:
+        parse = partial(WeatherSeries, output.spark, data_dir, pending, period)
+        _, parsed = concurrently(output.spark, write_maps, parse)
+        output.write_all(
+            tables={kind.daily_table: parsed.located_days(kind, output.read(kind.station_map)) for kind in pending},
+            exports={kind.quarantine: parsed.failures(kind) for kind in pending},
+        )
     return {kind.name: output.read(kind.daily_table) for kind in kinds}
 
 
@@ -165,8 +166,7 @@ def series_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_source_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Say for every weather station whether its series load, and quarantine those that do not."""
     output = OutputFolder(spark, output_dir)
-    statuses = union_all(series.entry_statuses(load_lines(spark, data_dir, kind), kind) for kind in WEATHER_KINDS)
-    log = output.save("source_log", statuses)
+    log = output.save("source_log", series.entry_statuses(load_lines(spark, data_dir, WEATHER_KINDS)))
     output.export("quarantine/weather_stations", _failures(log.drop("n_lines")))
     return log
 
@@ -174,14 +174,14 @@ def series_source_log(spark: SparkSession, data_dir: str, output_dir: str | None
 @job
 def district_weather_sources(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Show which station speaks for a district each day, and the range over all its stations."""
-    places, *parsed = concurrently(
+    places, parsed = concurrently(
         spark,
         lambda: staged(_districts_of_sites(spark, data_dir)),
-        *(partial(WeatherSeries, spark, data_dir, kind, period) for kind in WEATHER_KINDS),
+        lambda: WeatherSeries(spark, data_dir, WEATHER_KINDS, period),
     )
     # Namesakes share their districts, so they are reduced to one row a day before they are multiplied.
     per_site = first_and_aggregates(
-        union_all(map(_main_values, parsed)),
+        union_all(_main_values(parsed.days(kind), kind) for kind in WEATHER_KINDS),
         [*_SITE, "obs_date"],
         ["entry_no", "line_no"],
         F.count_distinct("entry_no").alias("n"),
@@ -213,9 +213,8 @@ def _districts_of_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return trim_columns(matches.select(*_SITE, "district").dropna(), "district").distinct()
 
 
-def _main_values(loaded: WeatherSeries) -> DataFrame:
-    kind = loaded.kind
-    named = loaded.days().withColumnsRenamed({line_columns(kind)[0]: "line_no", kind.main_measure: "chosen_value"})
+def _main_values(days: DataFrame, kind: WeatherKind) -> DataFrame:
+    named = days.withColumnsRenamed({line_columns(kind)[0]: "line_no", kind.main_measure: "chosen_value"})
     return named.select(*_site(kind), "obs_date", "entry_no", "line_no", "station_name", "chosen_value")
 
 

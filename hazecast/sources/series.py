@@ -10,7 +10,7 @@ from hazecast.functions.building import built_once
 from hazecast.functions.dates import date_from_parts
 from hazecast.functions.delimited import below_preamble, first_line, has_line_wider_than, raw_fields, unquoted
 from hazecast.functions.text import number, whole_number
-from hazecast.operators.columns import with_columns_once
+from hazecast.operators.columns import tagged, with_columns_once
 from hazecast.sources.inputs import spread_files
 
 # The publisher's layout: the header follows three lines of text; positions count from zero.
@@ -20,6 +20,8 @@ FIELD_POSITIONS = {"year_text": 0, "month_text": 1, "day_text": 2, "value_text":
 # From worst to best. A station has the worst status of its links.
 STATUSES = ("no_link", "absent", "unreadable", "bad_date", "ok")
 
+ENTRY_KEY = ("kind", "entry_no")
+
 _HEADER_LINE = PREAMBLE_LINES + 1
 
 
@@ -78,37 +80,40 @@ def read_lines(series: DataFrame) -> DataFrame:
     return lines.where(F.isnotnull("line_no")).select("url", "line_no", *FIELD_POSITIONS)
 
 
-def read_linked_lines(catalogue: DataFrame, series: DataFrame, kind: WeatherKind) -> DataFrame:
-    """The lines of every series that a catalogue links, with the entry and ``measure`` they are for.
+def catalogue_links(catalogue: DataFrame, kind: WeatherKind) -> DataFrame:
+    """One row per catalogue entry and ``measure``, with the ``url`` of its series."""
+    entry = ["entry_no", "station_name"]
+    urls = catalogue.select(*entry, *(F.col(url).alias(measure) for measure, url in kind.links.items()))
+    links = urls.unpivot(entry, list(kind.links), "measure", "url")
+    return tagged(links, kind=kind.name).withColumn("strict_dates", F.lit(kind.strict_dates))
+
+
+def read_linked_lines(links: DataFrame, series: DataFrame) -> DataFrame:
+    """The lines of the series in ``catalogue_links`` of any kinds, with their entry and ``measure``.
 
     A line has its ``line_no``, its ``value_text``, an ``obs_date`` if it names a real one, and a
     ``standing``: its position in ``STATUSES``. Every link also has one row without a line, so that
     it is judged even if nothing could be read. An entry's lines stay in the task that parsed them.
     """
-    entry = ["entry_no", "station_name"]
-    links = catalogue.select(*entry, *(F.col(url).alias(measure) for measure, url in kind.links.items()))
     # Bodies compress so well that their stored size must not tempt Spark into broadcasting them.
-    bodies = links.unpivot(entry, list(kind.links), "measure", "url").join(
-        series.select("url", "body").hint("merge"), "url", "left"
-    )
-    lines = _split_bodies(spread_files(bodies, "entry_no"))
+    bodies = links.join(series.select("url", "body").hint("merge"), "url", "left")
+    lines = _split_bodies(spread_files(bodies, *ENTRY_KEY))
     parts = {name: whole_number(f"{name}_text") for name in ("year", "month", "day")}
     dated = with_columns_once(lines.withColumns(parts), {"obs_date": date_from_parts(*map(F.col, parts))})
-    return dated.select(*entry, "measure", "line_no", "obs_date", "value_text", _standing(kind.strict_dates))
+    return dated.select(*ENTRY_KEY, "station_name", "measure", "line_no", "obs_date", "value_text", _standing())
 
 
-def entry_statuses(lines: DataFrame, kind: WeatherKind) -> DataFrame:
+def entry_statuses(lines: DataFrame) -> DataFrame:
     """One row per catalogue entry of ``read_linked_lines``: its ``status`` and, if ok, ``n_lines``."""
     status = _status(F.min("standing"))
-    entries = lines.groupBy("entry_no", "station_name").agg(
+    return lines.groupBy(*ENTRY_KEY, "station_name").agg(
         status.alias("status"), F.when(status == "ok", F.count("line_no")).alias("n_lines")
     )
-    return entries.select(F.lit(kind.name).alias("kind"), "*")
 
 
 def with_entry_status(lines: DataFrame) -> DataFrame:
     """Give each row of ``read_linked_lines`` the ``status`` of its entry, which has at most three files."""
-    worst = F.min("standing").over(Window.partitionBy("entry_no"))
+    worst = F.min("standing").over(Window.partitionBy(*ENTRY_KEY))
     return lines.withColumn("status", _status(worst)).drop("standing")
 
 
@@ -141,13 +146,13 @@ def _field(position: int) -> Column:
 
 
 @built_once
-def _standing(strict_dates: bool) -> Column:
+def _standing() -> Column:
     names_no_day = F.isnull("obs_date") & F.isnotnull("year") & F.isnotnull("month") & F.isnotnull("day")
     return (
         F.when(F.isnull("url"), STATUSES.index("no_link"))
         .when(F.isnull("readable"), STATUSES.index("absent"))
         .when(~F.col("readable"), STATUSES.index("unreadable"))
-        .when(F.lit(strict_dates) & names_no_day & number("value_text").isNotNull(), STATUSES.index("bad_date"))
+        .when(F.col("strict_dates") & names_no_day & number("value_text").isNotNull(), STATUSES.index("bad_date"))
         .otherwise(STATUSES.index("ok"))
         .alias("standing")
     )

@@ -11,9 +11,9 @@ from hazecast.operators.spatial import RegionGrid
 from hazecast.plans import datasets, districts, feed, forecasts, profiling, reports, weather
 from hazecast.plans.hourly import MonthlyReports
 from hazecast.sources.boundaries import read_districts
-from hazecast.sources.inputs import read_table
+from hazecast.sources.inputs import read_table, spread_small_scan
 from hazecast.sources.reports import open_chosen_files, read_cells
-from hazecast.sources.series import TEMP_KIND
+from hazecast.sources.series import WEATHER_KINDS, entry_statuses
 from tests.odd_rows import box, feature
 from tests.support import plan_of, session_settings, table
 
@@ -70,9 +70,20 @@ def test_only_contested_cells_are_shuffled(spark, mixed_dir):
     assert steps == ["LeftAnti", *["Exchange hashpartitioning", "Partial"] * 2, "LeftSemi"]
 
 
+def test_the_series_of_all_kinds_are_read_once_and_no_line_is_shuffled(spark, mixed_dir):
+    plan = plan_of(entry_statuses(weather.load_lines(spark, mixed_dir, WEATHER_KINDS)))
+    assert plan.count("ReadSchema: struct<url:string,body:string>") == 1
+    assert plan.index("posexplode") < plan.index("Exchange")
+
+
+def test_only_a_scan_of_very_few_tasks_is_spread(spark):
+    assert "Exchange" in plan_of(spread_small_scan(spark.range(9, numPartitions=2)))
+    assert "Exchange" not in plan_of(spread_small_scan(spark.range(9, numPartitions=3)))
+
+
 def test_the_parsing_loops_are_short_enough_for_the_jvm_to_compile(spark, mixed_dir, capsys):
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        weather.load_lines(spark, mixed_dir, TEMP_KIND).explain("codegen")
+        weather.load_lines(spark, mixed_dir, WEATHER_KINDS).explain("codegen")
         feed.feed_daily_features(spark, mixed_dir).explain("codegen")
         reports.single_report_rollup(spark, mixed_dir).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
