@@ -93,7 +93,7 @@ class TreeModel:
         """Fit trees on bootstrap samples, trying the square root of the features at each split.
 
         With many indicators, they and the trees are dealt out to several groves. Every grove has the
-        numeric predictors, and over the whole forest an indicator is tried about as often as before.
+        numeric predictors, and over all trees an indicator is tried about as often as in a single fit.
         """
         indicators = training.encoder.indicator_slots
         n_groves = min(max(math.ceil(len(indicators) / MAX_INDICATORS_PER_FIT), 1), FOREST_TREES)

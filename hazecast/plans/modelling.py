@@ -1,7 +1,8 @@
 """Jobs that train, compare and explain the next-day risk classifiers.
 
 Nothing can be learned from training rows of a single class, and nothing compared on such test rows.
-The jobs then return no rows.
+The jobs then return no rows. ``categorical`` names the predictors that get indicators; a very large
+network trains its forests much faster without those of the stations.
 """
 
 from collections.abc import Sequence
@@ -162,13 +163,20 @@ def tree_scores(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DAT
 
 
 @job
-def forest_scores(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
+def forest_scores(
+    spark: SparkSession,
+    data_dir: str,
+    split_date: date = SPLIT_DATE,
+    categorical: Sequence[str] = CATEGORICAL_PREDICTORS,
+) -> DataFrame:
     """Train a plain and a class-balanced random forest, and score the rows of both splits."""
-    return _twin_scores(read_dataset(spark, data_dir, split_date), (lineup.FOREST, BALANCED_FOREST))
+    return _twin_scores(read_dataset(spark, data_dir, split_date), (lineup.FOREST, BALANCED_FOREST), categorical)
 
 
-def _twin_scores(dataset: DataFrame, twins: Sequence[Candidate]) -> DataFrame:
-    training = TrainingSet.prepare(dataset)
+def _twin_scores(
+    dataset: DataFrame, twins: Sequence[Candidate], categorical: Sequence[str] = CATEGORICAL_PREDICTORS
+) -> DataFrame:
+    training = TrainingSet.prepare(dataset, categorical)
     if training is None:
         return empty_table(dataset.sparkSession, _SCHEMAS["scores"])
     scored = lineup.score_all(dataset, training.encoder, lineup.fit_all(training, twins))
@@ -178,12 +186,16 @@ def _twin_scores(dataset: DataFrame, twins: Sequence[Candidate]) -> DataFrame:
 
 @job
 def threshold_tuning(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, split_date: date = SPLIT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split_date: date = SPLIT_DATE,
+    categorical: Sequence[str] = CATEGORICAL_PREDICTORS,
 ) -> DataFrame:
     """Show what lowering the alert threshold gains and costs for the balanced forest and regression."""
     dataset = read_dataset(spark, data_dir, split_date)
     test = rows_of(dataset, "test")
-    training = TrainingSet.prepare(dataset) if len(class_sizes(test)) == 2 else None
+    training = TrainingSet.prepare(dataset, categorical) if len(class_sizes(test)) == 2 else None
     if training is None:
         return empty_table(spark, _SCHEMAS["thresholds"])
     scored = lineup.score_all(test, training.encoder, lineup.fit_all(training, TUNED))
@@ -195,10 +207,14 @@ def threshold_tuning(
 
 @job
 def forest_importances(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, split_date: date = SPLIT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split_date: date = SPLIT_DATE,
+    categorical: Sequence[str] = CATEGORICAL_PREDICTORS,
 ) -> DataFrame:
     """Rank the predictors by how much the balanced forest relies on them, and export the table."""
-    training = TrainingSet.prepare(read_dataset(spark, data_dir, split_date))
+    training = TrainingSet.prepare(read_dataset(spark, data_dir, split_date), categorical)
     if training is None:
         return empty_table(spark, _SCHEMAS["importances"])
     ranked = rank_importances(TreeModel.fit_forest(training, balanced=True))
@@ -217,11 +233,15 @@ def logistic_coefficients(spark: SparkSession, data_dir: str, split_date: date =
 
 @job
 def forest_error_analysis(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, split_date: date = SPLIT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split_date: date = SPLIT_DATE,
+    categorical: Sequence[str] = CATEGORICAL_PREDICTORS,
 ) -> DataFrame:
     """Mark each test day that the balanced forest gets right, misses or flags falsely."""
     dataset = read_dataset(spark, data_dir, split_date)
-    training = TrainingSet.prepare(dataset)
+    training = TrainingSet.prepare(dataset, categorical)
     if training is None:
         return empty_table(spark, _SCHEMAS["errors"])
     scored = TreeModel.fit_forest(training, balanced=True).score(rows_of(dataset, "test"))

@@ -187,6 +187,11 @@ def test_the_forest_relies_on_the_strongest_predictor(spark, sample_dir, matrix)
     assert result.rank_no[matrix.train[list(NUMERIC_PREDICTORS)].corrwith(matrix.train[LABEL]).abs().idxmax()] <= 5
 
 
+def test_a_forest_can_do_without_indicators(spark, mixed_dir):
+    importances = modelling.forest_importances(spark, mixed_dir, categorical=())
+    assert sorted(row.feature for row in importances.collect()) == sorted(NUMERIC_PREDICTORS)
+
+
 def test_lower_thresholds_never_raise_fewer_alerts(spark, sample_dir, matrix):
     result = modelling.threshold_tuning(spark, sample_dir).toPandas().sort_values("threshold", ascending=False)
     assert_consistent_metrics(result)
