@@ -32,3 +32,8 @@ def as_column(column: ColumnOrName) -> Column:
 def exact_column(name: str) -> Column:
     """The column with exactly this name, which may hold dots, spaces or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body names it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -29,6 +29,14 @@ def existing_columns(df: DataFrame, wanted: Iterable[str]) -> list[str]:
     return [name for name in wanted if name in df.columns]
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """The lower-case name, lengthened until it clashes with no column of the table."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def strip_column_names(df: DataFrame) -> DataFrame:
     """Remove padding and a stray byte order mark from the column names."""
     return df.toDF(*(name.strip(WHITE_SPACE + BYTE_ORDER_MARK) for name in df.columns))

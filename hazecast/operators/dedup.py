@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.building import ColumnOrName
+from hazecast.operators.columns import unused_name
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
     """The whole first row of each key. Spark plans this as a group limit on both sides of the shuffle."""
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-    return df.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
+    name = unused_name(df, "_position")
+    return df.withColumn(name, position).where(F.col(name) == 1).drop(name)
 
 
 def first_and_aggregates(

@@ -4,7 +4,8 @@ import uuid
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class StoragePath:
@@ -33,10 +34,10 @@ class StoragePath:
         return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
 
     def fingerprint(self) -> str:
-        """File count, size and modification time, which tell whether the content was replaced."""
-        summary = self._file_system.getContentSummary(self._path)
-        modified = self._file_system.getFileStatus(self._path).getModificationTime()
-        return f"{summary.getFileCount()}:{summary.getLength()}:{modified}"
+        """A digest of the name, size and modification time of every file, which changes when any is replaced."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._location)
+        count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        return f"{count}:{digest}"
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -52,12 +53,24 @@ class StoragePath:
             raise OSError(f"could not create {self}")
 
 
-class OwnFolder(StoragePath):
-    """A folder under a new random name. It can hold only what this run put there, so it may be removed."""
-
-    def __init__(self, parent: StoragePath, label: str) -> None:
-        super().__init__(parent.spark, f"{parent}/{label}-{uuid.uuid4().hex}", parent._file_system)
+class OwnPath(StoragePath):
+    """A folder that can hold only what this run put there, so it may be removed."""
 
     def remove(self) -> None:
         """Delete the folder and its content."""
         self._file_system.delete(self._path, True)
+
+
+class OwnFolder(OwnPath):
+    """A folder under a new random name."""
+
+    def __init__(self, parent: StoragePath, label: str) -> None:
+        super().__init__(parent.spark, f"{parent}/{label}-{uuid.uuid4().hex}", parent._file_system)
+
+
+class OwnCheckpoint(OwnPath):
+    """The folder that Spark has just made for the result of ``checkpoint()``."""
+
+    def __init__(self, checkpoint: DataFrame) -> None:
+        location = checkpoint._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        super().__init__(checkpoint.sparkSession, location)

@@ -2,19 +2,21 @@
 
 import tempfile
 import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.session import is_local
-from hazecast.storage.filesystem import OwnFolder, StoragePath
+from hazecast.storage.filesystem import OwnCheckpoint, OwnFolder, OwnPath, StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _setup_lock = threading.Lock()
-_staged_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("staged_in_scope", default=None)
+_made_in_scope: ContextVar[list[OwnPath] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,35 +45,72 @@ def new_folder(spark: SparkSession, label: str) -> OwnFolder:
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute a DataFrame now and cut its lineage, keeping its partitions and their row order."""
     shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    result = df.checkpoint(eager=True)
+    _leave_to_scope(OwnCheckpoint(result))
+    return result
 
 
-def staged(df: DataFrame) -> DataFrame:
+def staged(df: DataFrame, release_shuffles: bool = False) -> DataFrame:
     """Write a DataFrame to the shared folder as Parquet and read it back.
 
     Unlike with a checkpoint, readers can prune columns and the planner learns the true size, so it
-    broadcasts the result exactly when that is small enough.
+    broadcasts the result exactly when that is small enough. With ``release_shuffles``, Spark frees
+    the shuffle files behind the table at once instead of at some later garbage collection.
     """
-    spark = df.sparkSession
-    folder = new_folder(spark, "staged")
-    df.write.parquet(str(folder))
-    scope = _staged_in_scope.get()
-    if scope is not None:
-        scope.append(folder)
-    return spark.read.schema(df.schema).parquet(str(folder))
+    folder = new_folder(df.sparkSession, "staged")
+    _leave_to_scope(folder)
+    return _written_to(folder, df, release_shuffles)
 
 
 @contextmanager
 def staging_scope() -> Iterator[None]:
-    """Remove, at the end of the block, the folders that ``staged`` made inside it.
+    """Remove, at the end of the block, what ``staged`` and ``checkpointed`` wrote inside it.
 
     No DataFrame from inside the block may be used after it. Without a scope, staged tables stay.
     """
-    made: list[OwnFolder] = []
-    token = _staged_in_scope.set(made)
+    made: list[OwnPath] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            path.remove()
+
+
+def leaves_only_result[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a step stage its result and remove all the intermediate tables that led to it."""
+
+    @wraps(step)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with staging_scope():
+            result = step(*args, **kwargs)
+            folder = new_folder(result.sparkSession, "staged")
+            result = _written_to(folder, result, release_shuffles=True)
+        _leave_to_scope(folder)
+        return result
+
+    return run
+
+
+def _leave_to_scope(path: OwnPath) -> None:
+    scope = _made_in_scope.get()
+    if scope is not None:
+        scope.append(path)
+
+
+def _written_to(folder: OwnFolder, df: DataFrame, release_shuffles: bool) -> DataFrame:
+    spark = df.sparkSession
+    with _releasing_shuffles(spark) if release_shuffles else nullcontext():
+        df.write.parquet(str(folder))
+    return spark.read.schema(df.schema).parquet(str(folder))
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_RELEASE_SHUFFLES_SETTING)
+    spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
     try:
         yield
     finally:
-        _staged_in_scope.reset(token)
-        for folder in made:
-            folder.remove()
+        spark.conf.set(_RELEASE_SHUFFLES_SETTING, before)
