@@ -1,37 +1,40 @@
-"""Byte-level BPE encoding and decoding with Spark's higher-order functions, and no Python in tasks.
+"""Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
-Texts are split into words, and ``aggregate`` folds the ranked merges over a word's bytes, looking
-pairs up in a literal rank map. The corpus's frequent distinct words are folded once, into a lexicon
-of bounded size that travels with the tasks. Rarer words are folded where they stand, so neither the
-texts nor their tokens are ever shuffled.
+``aggregate`` folds the ranked merges over a word's bytes, looking pairs up in a literal rank map. The
+corpus's frequent distinct words are folded once, into a lexicon of bounded size that is broadcast.
+Rarer words are folded where they stand, so neither the texts nor their tokens are ever shuffled.
+Python only cuts texts into words and looks those up in the lexicon.
 """
 
 import base64
 import json
 import zlib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.building import ColumnOrName, let
 from hazecast.llm.corpus import whole_text
+from hazecast.llm.hashing import small_slices
+from hazecast.llm.word_split import split_words
 from hazecast.session import shuffle_width
-from hazecast.storage.scratch import leaves_only_result, staged
+from hazecast.storage.scratch import staged, staging_scope
 
-# The split pattern that goes with the 50k byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEXICON_WORDS = 500_000
+LEXICON_WORDS = 1_000_000
 
-# With its ids, such a word takes at most 200 bytes of the lexicon, and typically 80.
+# With its ids, such a word takes at most 170 bytes of the lexicon, and typically 40.
 _LEXICON_WORD_BYTES = 32
-# Spark searches a map from its start, so large maps are arrays of small ones, chosen by checksum.
+_BLOCK_BYTES = 8 << 20
+# Spark searches a map from its start, so the rank map is an array of small ones, chosen by checksum.
 _RANK_BUCKETS = 1 << 14
-_LEXICON_BUCKETS = 1 << 17
 _WINDOW_BYTES = 128
 _CARRIED_TOKENS = 8
 _NO_RANK = 1 << 30
@@ -41,23 +44,19 @@ type Lookup = Callable[[Column], Column]
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The rank, which is also the id, of every token, and the pattern that splits texts into words.
-
-    Letters and numbers in the pattern are those that the Java runtime's Unicode version knows.
-    """
+    """The rank, which is also the id, of every token."""
 
     ranks: Mapping[bytes, int]
-    pattern: str = SPLIT_PATTERN
 
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every single byte")
 
     @classmethod
-    def load(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
+    def load(cls, path: str | Path) -> "Vocabulary":
         """Read a file with a token in base 64 and its rank on each line."""
         entries = (line.split() for line in Path(path).read_bytes().splitlines())
-        return cls({base64.b64decode(entry[0]): int(entry[1]) for entry in entries if len(entry) == 2}, pattern)
+        return cls({base64.b64decode(entry[0]): int(entry[1]) for entry in entries if len(entry) == 2})
 
     @cached_property
     def _rank_map(self) -> Column:
@@ -67,16 +66,12 @@ class Vocabulary:
                 buckets[zlib.crc32(token) % _RANK_BUCKETS][token.hex().upper()] = rank
         return _literal(buckets, "array<map<string, int>>")
 
-    def split(self, text: Column) -> Column:
-        """The words of a text. No merge crosses from one into the next."""
-        return F.regexp_extract_all(text, F.lit(f"(?U){self.pattern}"), 0)
-
     def encode_word(self, word: Column) -> Column:
-        """The ids of one word: its own if it is a token, else what merging its bytes by rank leaves."""
+        """The ids of one binary word: its own if it is a token, else what merging its bytes by rank leaves."""
 
         def with_ranks(rank_map: Column) -> Column:
             def rank_of(piece: Column) -> Column:
-                return let(piece, lambda own: rank_map[_bucket(own, _RANK_BUCKETS)][F.hex(own)])
+                return let(piece, lambda own: rank_map[F.crc32(own).bitwiseAND(_RANK_BUCKETS - 1)][F.hex(own)])
 
             def encode(data: Column) -> Column:
                 whole = let(rank_of(data), lambda rank: F.when(rank.isNotNull(), F.array(rank)))
@@ -84,7 +79,7 @@ class Vocabulary:
                 cuts = F.coalesce(in_windows, _merged(data, F.lit(0), F.length(data), rank_of))
                 return F.coalesce(whole, let(cuts, lambda own: _ids_between(data, own, rank_of)))
 
-            return let(word.cast("binary"), encode)
+            return let(word, encode)
 
         return let(self._rank_map, with_ranks)
 
@@ -103,39 +98,56 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int =
     Null and empty texts have no ids, words and texts may have any length, no token is special, and
     every row stays, also with a null or repeated id. ``lexicon_words`` affects only the speed.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("bucket", "entries")))["entries"]
-    as_one_value = F.transform(in_order, lambda entries: F.map_from_entries(entries))
-    lexicon = _lexicon(docs, vocabulary, lexicon_words).agg(as_one_value).scalar()
-
-    def encode(known: Column) -> Column:
-        def ids_of(word: Column) -> Column:
-            return F.coalesce(known[_bucket(word, _LEXICON_BUCKETS)][word], vocabulary.encode_word(word))
-
-        return F.flatten(F.transform(vocabulary.split(whole_text()), ids_of))
-
-    # A subquery may not be written inside a lambda. As a column that is named once, Spark inlines it there.
-    return docs.withColumn("token_ids", lexicon).withColumn("token_ids", let(F.col("token_ids"), encode))
-
-
-@leaves_only_result
-def _lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int) -> DataFrame:
-    """Every ``bucket`` with the ``entries`` of its words and their ids, for at most ``max_words`` of the most frequent."""
-    spark = docs.sparkSession
-    words = docs.select(F.explode(vocabulary.split(whole_text())).alias("word"))
-    counts = words.where(F.octet_length("word") <= _LEXICON_WORD_BYTES).groupBy("word").count()
-    repeated = staged(counts.where(F.col("count") > 1), release_shuffles=True)
-
-    sizes = repeated.groupBy("count").agg(F.count("*").alias("n_words"))
-    levels = sizes.orderBy(F.desc("count")).limit(max_words).collect()
-    n_fitting = sum(total <= max_words for total in accumulate(level.n_words for level in levels))
-    frequent = repeated.where(F.col("count") >= levels[n_fitting - 1]["count"] if n_fitting else F.lit(False))
-
-    spread = frequent.withColumn("bucket", _bucket(F.col("word"), _LEXICON_BUCKETS))
-    entries = spread.repartition(shuffle_width(spark), "bucket").select(
-        "bucket", F.struct("word", vocabulary.encode_word(F.col("word")).alias("ids")).alias("entry")
-    )
-    filled = entries.groupBy("bucket").agg(F.collect_list("entry").alias("entries"))
-    return spark.range(_LEXICON_BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(filled, "bucket", "left")
+    lexicon = docs.sparkSession.sparkContext.broadcast(frequent_words(docs, vocabulary, lexicon_words))
+
+    @F.arrow_udf("array<struct<rare_word: binary, known_ids: array<int>>>")
+    def look_up_words(texts: pa.Array) -> pa.Array:
+        blocks = small_slices(pa.table({"text": texts}), _BLOCK_BYTES, len(texts))
+        return pa.concat_arrays([_stretches(split_words(block), lexicon.value) for block in blocks])
+
+    def ids_of(stretch: Column) -> Column:
+        with_rare_word = F.concat(vocabulary.encode_word(stretch.rare_word), stretch.known_ids)
+        return F.when(stretch.rare_word.isNull(), stretch.known_ids).otherwise(with_rare_word)
+
+    return docs.withColumn("token_ids", F.flatten(F.transform(look_up_words(whole_text()), ids_of)))
+
+
+def frequent_words(docs: DataFrame, vocabulary: Vocabulary, max_words: int) -> pa.Table:
+    """The ``word`` and ``ids`` of the corpus's most frequent repeated words, at most ``max_words`` of them."""
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in small_slices(batch, _BLOCK_BYTES, len(batch)):
+                yield pa.record_batch(split_words(block).flatten().value_counts().flatten(), ["word", "n"])
+
+    words = docs.select(whole_text().alias("text")).mapInArrow(count_words, "word binary, n bigint")
+    counts = words.where(F.length("word") <= _LEXICON_WORD_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
+    with staging_scope():
+        repeated = staged(counts.where(F.col("n") > 1), release_shuffles=True)
+        levels = repeated.groupBy("n").agg(F.count("*").alias("n_words")).orderBy(F.desc("n")).take(max_words)
+        n_fitting = sum(total <= max_words for total in accumulate(level.n_words for level in levels))
+        frequent = repeated.where(F.col("n") >= levels[n_fitting - 1].n if n_fitting else F.lit(False))
+        spread = frequent.repartition(shuffle_width(docs.sparkSession))
+        return spread.select("word", vocabulary.encode_word(F.col("word")).alias("ids")).toArrow().combine_chunks()
+
+
+def _stretches(texts: pa.ListArray, lexicon: pa.Table) -> pa.ListArray:
+    """Each text's words as stretches of the lexicon's ids, each after the rare word, if any, that opens it."""
+    words = texts.flatten()
+    distinct = words.dictionary_encode()
+    places = pc.index_in(lexicon["word"], distinct.dictionary).fill_null(-1).to_numpy()
+    entries = np.full(len(distinct.dictionary) + 1, -1, np.int32)
+    entries[places] = np.arange(len(places))
+    own_ids = lexicon["ids"].take(pa.array(entries[:-1], mask=entries[:-1] < 0)).combine_chunks()
+    ids, is_rare = own_ids.take(distinct.indices), entries.take(distinct.indices.to_numpy()) < 0
+
+    opens = np.append(is_rare, True)
+    opens[texts.offsets.to_numpy()] = True
+    cuts = np.flatnonzero(opens)
+    rare_words = words.take(pa.array(cuts[:-1], mask=~is_rare[cuts[:-1]]))
+    known_ids = pa.ListArray.from_arrays(ids.offsets.take(cuts), ids.values)
+    stretches = pa.StructArray.from_arrays([rare_words, known_ids], ["rare_word", "known_ids"])
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, texts.offsets.to_numpy()), stretches)
 
 
 def _spelled(ids: ColumnOrName, pieces: Mapping[int, bytes]) -> Column:
@@ -150,10 +162,6 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def _bucket(key: Column, n_buckets: int) -> Column:
-    return F.crc32(key.cast("binary")).bitwiseAND(n_buckets - 1).cast("int")
-
-
 def _merged(data: Column, first: Column, last: Column, rank_of: Lookup) -> Column:
     """The offsets from ``first`` to ``last`` that still separate tokens when no more pairs merge.
 

@@ -2,15 +2,21 @@
 
 import hashlib
 import random
+import string
 import struct
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hazecast.llm.bpe import Vocabulary, with_token_ids
 from hazecast.llm.queries import default_vocabulary, token_round_trip
+from hazecast.llm.word_split import SPLIT_PATTERN, split_words
 from tests.llm.corpora import awkward_rows, documents
 from tests.support import load_table
 
@@ -19,7 +25,7 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 def encoder_of(vocabulary: Vocabulary):
     ranks = dict(vocabulary.ranks)
-    return tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 def assert_encoded_alike(spark, vocabulary: Vocabulary, given_rows: list[tuple], lexicon_words: int) -> None:
@@ -49,10 +55,17 @@ def test_merges_out_of_rank_order_and_tokens_that_no_merge_reaches(spark):
 
 
 def test_a_long_word_whose_end_decides_how_its_start_is_paired(spark):
-    run = bytes(range(33, 127))
-    pairs = {run[start : start + 2]: 1000 - start for start in range(len(run) - 1)}
-    texts = ["!" * padding + run.decode()[:length] for padding in (200, 201) for length in (93, 94)]
-    assert_encoded_alike(spark, Vocabulary(BYTES | pairs, r"\S+|\s+"), list(enumerate(texts)), lexicon_words=10)
+    run = string.ascii_letters
+    pairs = {run[start : start + 2].encode(): 1000 - start for start in range(len(run) - 1)}
+    texts = ["a" * padding + run[:length] for padding in (220, 221) for length in (51, 52)]
+    assert_encoded_alike(spark, Vocabulary(BYTES | pairs), list(enumerate(texts)), lexicon_words=10)
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text("'strevmldS  \n\u00a0é7½.😀", max_size=14), min_size=1, max_size=4))
+def test_words_are_the_matches_of_the_split_pattern(texts):
+    expected = [[word.encode() for word in regex.findall(SPLIT_PATTERN, text)] for text in texts]
+    assert split_words(pa.table({"text": texts})).to_pylist() == expected
 
 
 def test_empty_tables_unknown_ids_and_incomplete_vocabularies(spark):
