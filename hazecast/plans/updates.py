@@ -1,12 +1,13 @@
 """Jobs that merge new data into stored tables.
 
-Each merge rewrites only the partitions that the new data touches, leaves the table readable if it
+Each merge writes only the rows or years that the new data touches, leaves the table readable if it
 is stopped, and changes nothing when it is applied a second time.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,41 +18,38 @@ from hazecast.functions.text import trimmed
 from hazecast.jobs import job
 from hazecast.operators.dedup import keep_first, replace_by_key
 from hazecast.plans.daily import roll_up_days, with_features
-from hazecast.plans.feed import ARRIVAL_ORDER, first_per_hour, read_messages
+from hazecast.plans.feed import ARRIVAL_ORDER, read_messages
 from hazecast.plans.weather import load_lines
 from hazecast.session import concurrently
 from hazecast.sources.series import ENTRY_KEY, RAIN_KIND, WIND_KIND
 from hazecast.storage.output import OutputFolder
 from hazecast.storage.scratch import staged
-from hazecast.storage.tables import PartitionedTable
+from hazecast.storage.tables import KeyedTable
 
 SERIES_DAY_KEY = (*ENTRY_KEY, "obs_date")
 
-# The smallest span that an update rewrites. Large feeds should use one day.
+# The smallest span that an update reads and that is compacted. Large feeds should use one day.
 PARTITION_DAYS = 64
 
 _SAME_NUMBER = 1e-9
 
 
-def dated_table(output: OutputFolder, name: str, partition_days: int = PARTITION_DAYS) -> PartitionedTable:
-    """A stored table partitioned by spans of ``obs_date``, since new data is mostly recent."""
-    return output.partitioned_table(name, f"floor(unix_date(obs_date) / {partition_days:d})")
+def dated_table(
+    output: OutputFolder, name: str, key: Sequence[str], order_by: Sequence[str] = (), days: int = PARTITION_DAYS
+) -> KeyedTable:
+    """A keyed table partitioned by spans of ``obs_date``, since new data is mostly recent."""
+    return output.keyed_table(name, f"floor(unix_date(obs_date) / {days:d})", key, order_by)
 
 
-def merge_first_messages(stored: DataFrame, messages: DataFrame) -> DataFrame:
-    """Each hour's earliest message, whether it is stored or new."""
-    return first_per_hour(stored.unionByName(messages))
-
-
-def merge_corrections(table: PartitionedTable, messages: DataFrame) -> None:
+def merge_corrections(table: KeyedTable, messages: DataFrame) -> None:
     """Keep each hour's latest message in the table, and when the hour was first heard of."""
-
-    def latest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        last = F.max(F.struct(*ARRIVAL_ORDER, "aqhi", "has_asterisk")).alias("last")
-        hours = stored.unionByName(new).groupBy(*HOUR_KEY).agg(last, F.min("first_received_at").alias("first"))
-        return hours.select(*HOUR_KEY, "last.*", F.col("first").alias("first_received_at"))
-
-    table.upsert(messages.drop("aqhi_raw").withColumn("first_received_at", F.col("received_at")), latest)
+    rivals = messages.drop("aqhi_raw").withColumn("first_received_at", F.col("received_at"))
+    if table.last_commit() is not None:
+        rivals = staged(rivals)
+        rivals = rivals.unionByName(table.rows_for(rivals.select(*HOUR_KEY).distinct(), table.partitions_of(rivals)))
+    last = F.max(F.struct(*ARRIVAL_ORDER, "aqhi", "has_asterisk")).alias("last")
+    hours = rivals.groupBy(*HOUR_KEY).agg(last, F.min("first_received_at").alias("first"))
+    table.append(hours.select(*HOUR_KEY, "last.*", F.col("first").alias("first_received_at")))
 
 
 @job
@@ -67,7 +65,7 @@ def feed_corrections_upsert(
     ``action`` says whether the later messages ``inserted`` or ``updated`` an hour or it was ``kept``.
     """
     messages = read_messages(spark, data_dir)
-    hourly = dated_table(OutputFolder(spark, output_dir), "corrected_hourly", partition_days)
+    hourly = dated_table(OutputFolder(spark, output_dir), "corrected_hourly", HOUR_KEY, days=partition_days)
     merge_corrections(hourly, messages.where(_before("received_at", since)))
     merge_corrections(hourly, messages.where(~_before("received_at", since)))
     action = (
@@ -78,26 +76,23 @@ def feed_corrections_upsert(
     return hourly.read().select(*HOUR_KEY, "aqhi", "has_asterisk", "cell_id", action.alias("action"))
 
 
-def refresh_features(hourly: PartitionedTable, features: PartitionedTable, messages: DataFrame) -> None:
+def refresh_features(hourly: KeyedTable, features: KeyedTable, messages: DataFrame) -> None:
     """Bring a stored hourly table and the daily features made from it up to date with new messages.
 
     Only the days with new messages are rolled up again, and only their stations' histories are
     recomputed, from the stored daily figures. ``action`` is what last happened to a row:
     ``inserted``, ``updated``, or ``kept`` since the first load.
     """
-    messages = messages.drop("aqhi_raw")
+    hourly.append(messages.drop("aqhi_raw"))
     if features.last_commit() is None:
-        hourly.upsert(messages, merge_first_messages)
-        features.replace_partitions(with_features(roll_up_days(hourly.read())).withColumn("action", F.lit("kept")))
+        features.append(with_features(roll_up_days(hourly.read())).withColumn("action", F.lit("kept")))
         return
 
     new_days = staged(messages.select(*DAY_KEY).distinct())
-    partitions = hourly.partitions_of(new_days)
-    hourly.upsert(messages, merge_first_messages, partitions)
-    revised = roll_up_days(hourly.read_partitions(partitions).join(new_days, list(DAY_KEY), "left_semi"))
-    stored = features.read().join(new_days.select("station").distinct(), "station", "left_semi")
+    revised = roll_up_days(hourly.rows_for(new_days, hourly.partitions_of(new_days)))
+    stored = features.rows_for(new_days.select("station").distinct())
     days = replace_by_key(stored.select(*DAY_KEY, *DAILY_INDEX, *HOUR_COUNTS), revised, DAY_KEY)
-    features.upsert(staged(_changed_rows(stored, with_features(days))), partial(replace_by_key, keys=DAY_KEY))
+    features.append(_changed_rows(stored, with_features(days)))
 
 
 def _changed_rows(stored: DataFrame, current: DataFrame) -> DataFrame:
@@ -125,8 +120,11 @@ def daily_features_refresh(
     """
     messages = read_messages(spark, data_dir)
     output = OutputFolder(spark, output_dir)
-    hourly, features = (dated_table(output, name, partition_days) for name in ("hourly", "daily_features"))
-    refresh_features(hourly, features, messages.where(_before("received_at", since)))
+    hourly = dated_table(output, "hourly", HOUR_KEY, ARRIVAL_ORDER, partition_days)
+    features = dated_table(output, "daily_features", DAY_KEY, days=partition_days)
+    # After a stop, the hourly table may hold later messages already, so the first load is never repeated.
+    if features.last_commit() is None:
+        refresh_features(hourly, features, messages.where(_before("received_at", since)))
     refresh_features(hourly, features, messages.where(~_before("received_at", since)))
     return features.read()
 

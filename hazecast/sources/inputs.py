@@ -6,7 +6,7 @@ from pyspark.sql.types import DoubleType, StructType
 from hazecast.functions.text import null_if_nan
 from hazecast.operators.columns import require_columns
 from hazecast.session import shuffle_width
-from hazecast.storage.filesystem import StoragePath
+from hazecast.storage.filesystem import fingerprint_of
 
 _SMALL_SCAN_TASKS = 8
 
@@ -26,6 +26,8 @@ SCHEMAS = {
     "temp_stations": f"{_WEATHER_SITE}, max_url string, mean_url string, min_url string",
     "series_files": "url string, fetched_at timestamp_ntz, body string",
     "weather_sheets": "sheet_id bigint, file_name string, kind string, file_bytes binary",
+    "catalogue_files": "catalogue_id bigint, folder string, kind string, file_name string, file_bytes binary",
+    "boundary_files": "boundary_id bigint, folder string, file_name string, body string",
     "station_days": """
         row_id bigint, obs_date date, station string, district string, daily_max_aqhi double,
         daily_mean_aqhi double, hourly_count int, starred_hours int, rain_mm double, rain_trace_flag int,
@@ -55,7 +57,7 @@ def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
 
 def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
     """Text that changes when the files of any of these tables do."""
-    return " ".join(StoragePath(spark, table_path(data_dir, name)).fingerprint() for name in names)
+    return fingerprint_of(spark, [table_path(data_dir, name) for name in names])
 
 
 def without_nan(df: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Paths on any file system that Spark can reach: HDFS, an object store or a local disk."""
 
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -8,6 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def fingerprint_of(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the name, size and modification time of every file under these paths. No content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    described = F.xxhash64("_metadata.file_name", "length", "modificationTime")
+    count, digest = files.agg(F.count("*"), F.bit_xor(described)).first()
+    return f"{count}:{digest}"
+
+
 class StoragePath:
     """The few metadata operations that DataFrame readers and writers lack. None of them deletes."""
 
@@ -27,18 +36,16 @@ class StoragePath:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether what is here is a folder."""
+        return self._file_system.getFileStatus(self._path).isDirectory()
+
     def child_names(self) -> list[str]:
         """The names directly inside this folder; none if it does not exist."""
         if not self.exists():
             return []
         return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
 
-    def fingerprint(self) -> str:
-        """A digest of the name, size and modification time of every file, which changes when any is replaced."""
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._location)
-        count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-        return f"{count}:{digest}"
-
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._file_system.open(self._path)) as stream:

@@ -1,7 +1,7 @@
 """The folder to which one job writes its tables, exports and reports."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazecast.session import concurrently
 from hazecast.storage.filesystem import StoragePath
 from hazecast.storage.scratch import new_folder
-from hazecast.storage.tables import FileFormat, PartitionedTable, StoredTable
+from hazecast.storage.tables import FileFormat, KeyedTable, PartitionedTable, StoredTable
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +33,10 @@ class OutputFolder:
         """A folder inside this one that resumes under the same stamp."""
         return OutputFolder(self.spark, str(self.path / name), self.stamp)
 
+    def restamped(self, *choices: object) -> "OutputFolder":
+        """The same folder, for tables that depend on these further choices and are redone when one changes."""
+        return OutputFolder(self.spark, str(self.path), " ".join(map(str, (self.stamp, *choices))))
+
     def table(self, name: str) -> StoredTable:
         """The table of this name, written or not."""
         return StoredTable(self.spark, str(self.path / name))
@@ -41,6 +45,10 @@ class OutputFolder:
         """The table of this name, for updates by partition."""
         return PartitionedTable(self.spark, str(self.path / name), partition)
 
+    def keyed_table(self, name: str, partition: str, key: Sequence[str], order_by: Sequence[str] = ()) -> KeyedTable:
+        """The table of this name, for updates by row."""
+        return KeyedTable(self.spark, str(self.path / name), partition, key, order_by)
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table or export."""
         return self.table(name).read()

@@ -8,8 +8,8 @@ the newest commit. Nothing is ever deleted, and a table has one writer at a time
 import json
 import logging
 import re
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazecast.operators.columns import empty_table
+from hazecast.operators.dedup import keep_first
 from hazecast.storage.csv_files import read_csv, write_csv
 from hazecast.storage.filesystem import StoragePath
 
@@ -28,16 +29,32 @@ type Merge = Callable[[DataFrame, DataFrame], DataFrame]
 _COMMIT_FILE = "_commit.json"
 _WHOLE_TABLE = "all"
 _PARTITION = "part"
+_VERSION = "_version"
+_REMOVED = "_removed"
+# A partition is compacted when it has this many deltas, which bounds what a read has to resolve.
+MAX_DELTAS = 32
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished state of a table. ``folders`` says where each partition's files are."""
+    """One finished state of a table.
+
+    ``folders`` says where each partition's files are, and ``deltas`` where later changes to it are.
+    Of the rows with the same ``key``, the first by the SQL expressions ``order_by`` counts, then the newest.
+    """
 
     schema: dict
     folders: dict[str, str]
     file_format: FileFormat = "parquet"
     stamp: str | None = None
+    deltas: dict[str, list[str]] = field(default_factory=dict)
+    key: Sequence[str] = ()
+    order_by: Sequence[str] = ()
+
+    def folders_of(self, partitions: Collection[str]) -> list[str]:
+        """The folders, deltas included, of those of these partitions that exist."""
+        own = (name for name in self.folders if name in partitions)
+        return [folder for name in own for folder in (self.folders[name], *self.deltas.get(name, ()))]
 
 
 class StoredTable:
@@ -46,9 +63,12 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = StoragePath(spark, path)
+        self._last_written: tuple[str, Commit] | None = None
 
     def last_commit(self) -> Commit | None:
         """The newest finished state, or ``None`` if no write has finished."""
+        if self._knows_newest():
+            return self._last_written[1]
         for version in reversed(self._versions()):
             commit_file = self.path / version / _COMMIT_FILE
             if commit_file.exists():
@@ -56,8 +76,20 @@ class StoredTable:
         return None
 
     def live_folders(self) -> list[str]:
-        """The folders that hold the current rows, for other tools and for retention rules."""
-        return [str(self.path / folder) for folder in self._required_commit().folders.values()]
+        """The folders that hold the current rows, for other tools."""
+        commit = self._required_commit()
+        return [str(self.path / folder) for folder in commit.folders_of(commit.folders)]
+
+    def superseded_folders(self) -> list[str]:
+        """The version folders that a retention rule may remove, once no earlier reader needs them."""
+        versions = self._versions()
+        while versions and not (self.path / versions[-1] / _COMMIT_FILE).exists():
+            versions.pop()
+        if not versions:
+            return []
+        commit = Commit(**json.loads((self.path / versions.pop() / _COMMIT_FILE).read_text()))
+        live = {folder.partition("/")[0] for folder in commit.folders_of(commit.folders)}
+        return [f"{self.path}/{version}" for version in versions if version not in live]
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
@@ -80,24 +112,39 @@ class StoredTable:
         return commit
 
     def _scan(self, commit: Commit, partitions: Collection[str]) -> DataFrame:
+        """Partitions without deltas are read as they are, and only the others are resolved."""
         schema = StructType.fromJson(commit.schema)
-        paths = [str(self.path / folder) for name, folder in commit.folders.items() if name in partitions]
+        settled = self._read_folders(commit, [name for name in partitions if name not in commit.deltas], schema)
+        changed = [name for name in partitions if name in commit.deltas]
+        return settled.unionByName(_resolved(self._all_versions(commit, changed), commit)) if changed else settled
+
+    def _all_versions(self, commit: Commit, partitions: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(commit.schema).add(_VERSION, "integer").add(_REMOVED, "boolean")
+        return self._read_folders(commit, partitions, schema)
+
+    def _read_folders(self, commit: Commit, partitions: Collection[str], schema: StructType) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in commit.folders_of(partitions)]
         if not paths:
             return empty_table(self.spark, schema)
         if commit.file_format == "csv":
             return read_csv(self.spark, paths, schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
+    def _knows_newest(self) -> bool:
+        """Whether nothing was written since this object's own last write, which spares a stream all listing."""
+        return self._last_written is not None and not (self.path / _successor(self._last_written[0])).exists()
+
     def _versions(self) -> list[str]:
         names = (name for name in self.path.child_names() if re.fullmatch(r"v[0-9]+", name))
         return sorted(names, key=lambda name: int(name[1:]))
 
     def _next_version(self) -> str:
-        versions = self._versions()
-        return f"v{int(versions[-1][1:]) + 1 if versions else 1:06d}"
+        versions = [self._last_written[0]] if self._knows_newest() else self._versions()
+        return _successor(versions[-1] if versions else "v0")
 
     def _commit(self, version: str, commit: Commit) -> None:
         (self.path / version / _COMMIT_FILE).create_text(json.dumps(asdict(commit)))
+        self._last_written = version, commit
         logger.info("wrote %s", self.path / version)
 
 
@@ -124,28 +171,23 @@ class PartitionedTable(StoredTable):
         """The current rows of some partitions."""
         return self._scan(self._required_commit(), partitions)
 
-    def replace_partitions(
-        self, df: DataFrame, partitions: Collection[str] | None = None, is_clustered: bool = False
-    ) -> None:
-        """Make ``df`` the whole content of ``partitions``, or of the table if none are named.
-
-        The rows are rebalanced, which gives few files to a small partition and spreads a hot one over
-        many tasks, unless the caller has seen to that and says ``is_clustered``.
-        """
-        previous = self.last_commit()
-        folders = {}
-        if previous and partitions is not None:
-            folders = {name: folder for name, folder in previous.folders.items() if name not in partitions}
-
+    def replace_partitions(self, df: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Make ``df`` the whole content of ``partitions``, or of the table if none are named."""
+        kept = self.last_commit()
+        if kept is None or partitions is None:
+            kept = Commit({}, {}, stamp=self._layout)
+        folders = {name: folder for name, folder in kept.folders.items() if name not in partitions}
+        deltas = {name: own for name, own in kept.deltas.items() if name not in partitions}
         version = self._next_version()
-        rows = df.withColumn(_PARTITION, self._partition)
-        balanced = rows if is_clustered else rows.hint("rebalance", _PARTITION)
-        balanced.write.partitionBy(_PARTITION).parquet(str(self.path / version))
-        for child in (self.path / version).child_names():
-            column, _, name = child.partition("=")
-            if column == _PARTITION:
-                folders[name] = f"{version}/{child}"
-        self._commit(version, Commit(df.schema.jsonValue(), folders, stamp=self._layout))
+        folders |= self._write(df, version)
+        self._commit(version, replace(kept, schema=df.schema.jsonValue(), folders=folders, deltas=deltas))
+
+    def _write(self, df: DataFrame, version: str) -> dict[str, str]:
+        """Each written partition's folder. Rebalancing gives a small one few files and spreads a hot one."""
+        rows = df.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+        rows.write.partitionBy(_PARTITION).parquet(str(self.path / version))
+        children = (child.partition("=") for child in (self.path / version).child_names())
+        return {name: f"{version}/{column}={name}" for column, _, name in children if column == _PARTITION}
 
     def upsert(self, changes: DataFrame, merge: Merge, partitions: Collection[str] | None = None) -> None:
         """Replace the partitions that ``changes`` touch by ``merge(their rows, changes)``.
@@ -159,3 +201,59 @@ class PartitionedTable(StoredTable):
         touched = self.partitions_of(changes) if partitions is None else partitions
         if touched:
             self.replace_partitions(merge(self.read_partitions(touched), changes), touched)
+
+
+class KeyedTable(PartitionedTable):
+    """A table with one row per ``key``, whose updates write no more rows than they bring.
+
+    Of a key's rows, the first by the ascending SQL expressions ``order_by`` counts, and else the
+    newest. Updates are appended as deltas, which readers resolve until they are compacted.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, partition: str, key: Sequence[str], order_by: Sequence[str] = ()
+    ) -> None:
+        super().__init__(spark, path, partition)
+        self._key, self._order_by = list(key), list(order_by)
+
+    def append(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Offer rows, and take away the other keys in ``removed``. Doing that twice changes nothing.
+
+        Without an ``order_by``, the rows must have distinct keys. Only then can keys be removed.
+        """
+        if removed is not None and self._order_by:
+            raise ValueError("keys can be removed only where the newest row counts")
+        commit = self.last_commit() or Commit(rows.schema.jsonValue(), {}, stamp=self._layout)
+        commit = replace(commit, key=self._key, order_by=self._order_by)
+        version = self._next_version()
+        changes = keep_first(rows, self._key, list(map(F.expr, self._order_by))) if self._order_by else rows
+        if removed is not None:
+            marks = removed.select(*self._key, F.lit(True).alias(_REMOVED))
+            changes = changes.unionByName(marks.where(self._partition.isin(*map(int, commit.folders))), True)
+
+        written = self._write(changes.withColumn(_VERSION, F.lit(int(version[1:]))), version)
+        later = {name: [*commit.deltas.get(name, ()), own] for name, own in written.items() if name in commit.folders}
+        self._commit(version, replace(commit, folders=written | commit.folders, deltas=commit.deltas | later))
+        self.compact(MAX_DELTAS)
+
+    def rows_for(self, keys: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows that match ``keys``, a table of some key columns. Only those are resolved."""
+        commit = self._required_commit()
+        stored = self._all_versions(commit, commit.folders if partitions is None else partitions)
+        wanted = keys.select(F.struct(*keys.columns).alias("_wanted"))
+        return _resolved(stored.join(wanted, F.struct(*keys.columns) == F.col("_wanted"), "left_semi"), commit)
+
+    def compact(self, min_deltas: int = 1) -> None:
+        """Rewrite the partitions with at least so many deltas, so that each is plain Parquet again."""
+        due = [name for name, deltas in self._required_commit().deltas.items() if len(deltas) >= min_deltas]
+        if due:
+            self.replace_partitions(self.read_partitions(due), due)
+
+
+def _resolved(versions: DataFrame, commit: Commit) -> DataFrame:
+    precedence = [*map(F.expr, commit.order_by), F.desc_nulls_last(_VERSION), F.asc_nulls_first(_REMOVED)]
+    return keep_first(versions, commit.key, precedence).where(F.isnull(_REMOVED)).drop(_VERSION, _REMOVED)
+
+
+def _successor(version: str) -> str:
+    return f"v{int(version[1:]) + 1:06d}"

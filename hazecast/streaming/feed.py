@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +10,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from hazecast.domain import DAY_KEY, HIGH_RISK_INDEX, HOUR_KEY
 from hazecast.functions.readings import OFF_SCALE_INDEX
 from hazecast.jobs import job
-from hazecast.operators.dedup import replace_by_key
 from hazecast.plans.daily import daily_figures
 from hazecast.plans.districts import air_station_districts, districts_by_station
-from hazecast.plans.updates import PARTITION_DAYS, dated_table, merge_first_messages
+from hazecast.plans.feed import ARRIVAL_ORDER
+from hazecast.plans.updates import PARTITION_DAYS, dated_table
 from hazecast.sources.feed import rejected_messages, usable_messages
 from hazecast.storage.output import OutputFolder
 from hazecast.storage.scratch import staged
-from hazecast.storage.tables import Merge
-from hazecast.streaming.inbox import append_batches, catch_up, merge_batches, replay_table
+from hazecast.storage.tables import KeyedTable
+from hazecast.streaming.inbox import FILES_PER_BATCH, append_batches, catch_up, merge_batches, replay_table
+
+_HIGHEST_FIRST = ("-aqhi",)
 
 
 @dataclass(frozen=True)
@@ -31,16 +32,19 @@ class LiveFeed:
     partition_days: int = PARTITION_DAYS
 
     @classmethod
-    def replayed(cls, spark: SparkSession, data_dir: str, output_dir: str | None, partition_days: int) -> "LiveFeed":
+    def replayed(
+        cls, spark: SparkSession, data_dir: str, output_dir: str | None, partition_days: int, files_per_batch: int
+    ) -> "LiveFeed":
         """The stored feed, read again as a stream."""
         output = OutputFolder(spark, output_dir)
-        return cls(replay_table(output, data_dir, "hourly_cells", "received_at"), output, partition_days)
+        cells = replay_table(output, data_dir, "hourly_cells", "received_at", files_per_batch)
+        return cls(cells, output, partition_days)
 
     def hourly(self) -> DataStreamWriter:
         """Keep ``hourly`` at the earliest message of each station and hour."""
-        table = dated_table(self.output, "hourly", self.partition_days)
+        table = self._table("hourly", HOUR_KEY, ARRIVAL_ORDER)
         messages = usable_messages(self.cells).drop("aqhi_raw")
-        return merge_batches(self.output, "hourly", messages, lambda batch: table.upsert(batch, merge_first_messages))
+        return merge_batches(self.output, "hourly", messages, table.append)
 
     def quarantine(self) -> DataStreamWriter:
         """Append every delivery of an unusable message to ``quarantine/messages``."""
@@ -50,7 +54,8 @@ class LiveFeed:
         """Keep each station-day's peak, mean and counts current in ``daily``."""
         figures = [F.count("*").alias("n_hours"), *daily_figures()]
         messages = usable_messages(self.cells).drop("aqhi_raw")
-        return self._summary("daily", messages, merge_first_messages, DAY_KEY, figures)
+        hours = self._table("daily_details", HOUR_KEY, ARRIVAL_ORDER)
+        return self._summary("daily", messages, hours, DAY_KEY, figures)
 
     def alerts(self) -> DataStreamWriter:
         """Keep one row in ``alerts`` per station-day on which any message reaches high risk.
@@ -64,7 +69,8 @@ class LiveFeed:
             F.count("*").alias("n_hours"),
             F.max("aqhi").alias("peak_aqhi"),
         ]
-        return self._summary("alerts", high.select(*HOUR_KEY, "aqhi"), _merge_peaks, DAY_KEY, figures)
+        hours = self._table("alerts_details", HOUR_KEY, _HIGHEST_FIRST)
+        return self._summary("alerts", high.select(*HOUR_KEY, "aqhi"), hours, DAY_KEY, figures)
 
     def district_peaks(self, station_districts: DataFrame) -> DataStreamWriter:
         """Keep each district's daily peak, and the station that sent it, in ``district_peaks``."""
@@ -78,82 +84,91 @@ class LiveFeed:
         ]
 
         def locate(batch: DataFrame) -> DataFrame:
-            return staged(_peaks(batch).join(places, "station"))
+            return staged(batch.groupBy(*DAY_KEY).agg(F.max("aqhi").alias("aqhi")).join(places, "station"))
+
+        stations = self._table("district_peaks_details", [*DAY_KEY, "index_right"], _HIGHEST_FIRST)
+        return self._summary("district_peaks", readings, stations, ["index_right", "obs_date"], figures, locate)
 
-        return self._summary("district_peaks", readings, _merge_peaks, ["index_right", "obs_date"], figures, locate)
+    def _table(self, name: str, key: Sequence[str], order_by: Sequence[str] = ()) -> KeyedTable:
+        return dated_table(self.output, name, key, order_by, self.partition_days)
 
     def _summary(
         self,
         name: str,
         stream: DataFrame,
-        merge_details: Merge,
+        details: KeyedTable,
         key: Sequence[str],
         figures: Sequence[Column],
         prepare: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataStreamWriter:
-        """Merge each batch into ``<name>_details``, then summarise again the keys that it touched.
+        """Merge each batch into ``details``, then summarise again the keys that it touched.
 
         Counts and means cannot be added up batch by batch once messages repeat or displace each
         other. The details absorb that, and replaying the batch heals a stop between the two writes.
         """
-        details = dated_table(self.output, f"{name}_details", self.partition_days)
-        summary = dated_table(self.output, name, self.partition_days)
+        summary = self._table(name, key)
 
         def merge(batch: DataFrame) -> None:
             rows = prepare(batch) if prepare else batch
             touched = staged(rows.select(*key).distinct())
-            partitions = details.partitions_of(touched)
-            details.upsert(rows, merge_details, partitions)
-            affected = details.read_partitions(partitions).join(touched, list(key), "left_semi")
-            summary.upsert(affected.groupBy(*key).agg(*figures), partial(replace_by_key, keys=key), partitions)
+            details.append(rows)
+            summary.append(details.rows_for(touched, details.partitions_of(touched)).groupBy(*key).agg(*figures))
 
         return merge_batches(self.output, name, stream, merge)
 
 
-def _peaks(readings: DataFrame) -> DataFrame:
-    return readings.groupBy(*readings.drop("aqhi").columns).agg(F.max("aqhi").alias("aqhi"))
-
-
-def _merge_peaks(stored: DataFrame, readings: DataFrame) -> DataFrame:
-    return _peaks(stored.unionByName(readings))
-
-
 @job
 def stream_feed_hourly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, partition_days: int = PARTITION_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    partition_days: int = PARTITION_DAYS,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream the feed into a table of first readings per station and hour, and a quarantine."""
-    feed = LiveFeed.replayed(spark, data_dir, output_dir, partition_days)
+    feed = LiveFeed.replayed(spark, data_dir, output_dir, partition_days, files_per_batch)
     catch_up(feed.hourly(), feed.quarantine())
     return feed.output.read("hourly")
 
 
 @job
 def stream_daily_rollup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, partition_days: int = PARTITION_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    partition_days: int = PARTITION_DAYS,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream the feed into daily figures that every late message revises, however old its day."""
-    feed = LiveFeed.replayed(spark, data_dir, output_dir, partition_days)
+    feed = LiveFeed.replayed(spark, data_dir, output_dir, partition_days, files_per_batch)
     catch_up(feed.daily())
     return feed.output.read("daily")
 
 
 @job
 def stream_high_risk_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, partition_days: int = PARTITION_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    partition_days: int = PARTITION_DAYS,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream the feed into one alert per station and day on which the index reaches 7."""
-    feed = LiveFeed.replayed(spark, data_dir, output_dir, partition_days)
+    feed = LiveFeed.replayed(spark, data_dir, output_dir, partition_days, files_per_batch)
     catch_up(feed.alerts())
     return feed.output.read("alerts")
 
 
 @job
 def stream_district_peaks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, partition_days: int = PARTITION_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    partition_days: int = PARTITION_DAYS,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream the feed into each district's daily peak. The stations are located once, beforehand."""
-    feed = LiveFeed.replayed(spark, data_dir, output_dir, partition_days)
+    feed = LiveFeed.replayed(spark, data_dir, output_dir, partition_days, files_per_batch)
     located = feed.output.save("air_station_map", districts_by_station(air_station_districts(spark, data_dir)))
     catch_up(feed.district_peaks(located))
     return feed.output.read("district_peaks")

@@ -21,7 +21,15 @@ from hazecast.plans.forecasts import judged
 from hazecast.sources.inputs import fingerprint
 from hazecast.storage.output import OutputFolder
 from hazecast.storage.scratch import checkpointed
-from hazecast.streaming.inbox import append_batches, catch_up, merge_batches, read_appended, replay_rows, replay_table
+from hazecast.streaming.inbox import (
+    FILES_PER_BATCH,
+    append_batches,
+    catch_up,
+    merge_batches,
+    read_appended,
+    replay_rows,
+    replay_table,
+)
 
 SCORES_SCHEMA = "row_id bigint, station string, obs_date date, prob double, pred int"
 
@@ -48,10 +56,12 @@ def scoring_writer(rows: DataFrame, output: OutputFolder, model: LogisticModel)
 
 
 @job
-def stream_forecast_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_forecast_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Stream the forecast log into each model's monthly confusion counts, precision and recall."""
     output = OutputFolder(spark, output_dir)
-    catch_up(monitor_writer(replay_table(output, data_dir, "forecast_log", "logged_at"), output))
+    catch_up(monitor_writer(replay_table(output, data_dir, "forecast_log", "logged_at", files_per_batch), output))
     return output.read("monthly_scores")
 
 

@@ -2,49 +2,68 @@
 
 None of the streams has a watermark, because no message is ever too late. Keeping every hour in
 Spark's state store for ever would not scale, so the stored tables are the state: each batch is
-merged into the partitions that it touches. All merges are idempotent, which turns Spark's replay of an
+merged into them at the cost of its own rows. All merges are idempotent, which turns Spark's replay of an
 unfinished batch into exactly-once results.
 """
 
+import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from hazecast.sources.inputs import read_table, table_path, without_nan
-from hazecast.storage.filesystem import StoragePath
+from hazecast.storage.filesystem import StoragePath, fingerprint_of
 from hazecast.storage.output import OutputFolder
 from hazecast.storage.scratch import staging_scope
 from hazecast.storage.tables import StoredTable
 
 REPLAY_BATCHES = 3
+FILES_PER_BATCH = 1000
 
 
 def read_inbox(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    files_per_batch: int = FILES_PER_BATCH,
+    ignored: Collection[str] = (),
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return without_nan(reader.parquet(path))
+    """The Parquet files that arrive in a folder, but for those with ``ignored`` names, as a stream."""
+    files = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return without_nan(files.where(~F.col("_metadata.file_name").isin(*ignored)) if ignored else files)
 
 
-def replay_table(output: OutputFolder, data_dir: str, name: str, arrival: str) -> DataFrame:
-    """An input table as a stream of several batches.
+def replay_table(
+    output: OutputFolder, data_dir: str, name: str, arrival: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """An input table as a stream of several batches. A later run takes up the files added since.
 
-    A folder of many files is streamed where it lies, so a later run picks up the files added since.
-    A table with fewer files than batches is first cut up by ``arrival``.
+    Files are streamed where they lie. Only if the table starts with too few for several batches are
+    those few first cut up by ``arrival``, and they must then not be replaced.
     """
-    rows, path = read_table(output.spark, data_dir, name), StoragePath(output.spark, table_path(data_dir, name))
-    if len(rows.inputFiles()) >= REPLAY_BATCHES and _inbox(output, name).last_commit() is None:
-        return _in_batches(rows, str(path))
-    return replay_rows(output, name, rows, arrival, stamp=path.fingerprint())
+    spark, inbox = output.spark, _inbox(output, name)
+    rows, path = read_table(spark, data_dir, name), StoragePath(spark, table_path(data_dir, name))
+    commit = inbox.last_commit()
+    if commit is None and len(rows.inputFiles()) >= REPLAY_BATCHES:
+        return _in_batches(rows, str(path), files_per_batch)
 
+    first_files = json.loads(commit.stamp) if commit else sorted(rows.inputFiles())
+    stamp = json.dumps({file: fingerprint_of(spark, [unquote(file)]) for file in first_files})
+    copied = replay_rows(output, name, rows, arrival, stamp, files_per_batch)
+    if not path.is_folder():
+        return copied
+    ignored = [file.rpartition("/")[2] for file in first_files]
+    return copied.unionByName(read_inbox(spark, str(path), rows.schema, files_per_batch, ignored))
 
-def replay_rows(output: OutputFolder, name: str, rows: DataFrame, arrival: str, stamp: str) -> DataFrame:
+
+def replay_rows(
+    output: OutputFolder, name: str, rows: DataFrame, arrival: str, stamp: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Any rows as a stream of several batches, each about one span of the ``arrival`` column.
 
     The rows are copied to ``inbox/<name>`` once, so a restart finds the files it had begun with.
@@ -57,15 +76,16 @@ def replay_rows(output: OutputFolder, name: str, rows: DataFrame, arrival: str,
         inbox.replace(rows.repartitionByRange(n_files, arrival), stamp=stamp)
     elif commit.stamp != stamp:
         raise ValueError(f"{output.path} holds a stream that began with other input; use a new output folder")
-    return _in_batches(inbox.read(), *inbox.live_folders())
+    return _in_batches(inbox.read(), *inbox.live_folders(), files_per_batch)
 
 
 def _inbox(output: OutputFolder, name: str) -> StoredTable:
     return output.table(f"inbox/{name}")
 
 
-def _in_batches(stored: DataFrame, folder: str) -> DataFrame:
-    return read_inbox(stored.sparkSession, folder, stored.schema, math.ceil(len(stored.inputFiles()) / REPLAY_BATCHES))
+def _in_batches(stored: DataFrame, folder: str, files_per_batch: int) -> DataFrame:
+    n_files = min(math.ceil(len(stored.inputFiles()) / REPLAY_BATCHES) or 1, files_per_batch)
+    return read_inbox(stored.sparkSession, folder, stored.schema, n_files)
 
 
 def merge_batches(

@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hazecast.domain import STUDY_PERIOD, Period
+from hazecast.domain import DAY_KEY, HOUR_KEY, STUDY_PERIOD, Period
 from hazecast.jobs import job
 from hazecast.operators.columns import empty_table
 from hazecast.operators.dedup import keep_first
 from hazecast.plans.hourly import RUN_COLUMNS, hours_of, settle_runs
-from hazecast.session import concurrently, shuffle_width
+from hazecast.session import concurrently
 from hazecast.sources import reports
 from hazecast.storage.output import OutputFolder
 from hazecast.storage.scratch import staged
-from hazecast.streaming.inbox import catch_up, merge_batches, replay_table
+from hazecast.streaming.inbox import FILES_PER_BATCH, catch_up, merge_batches, replay_table
 
 _SLOT = list(reports.MONTH_KEY)
 _FILE = [*_SLOT, "file_id", "file_name"]
+_NAMED_FILE = [*_SLOT, "file_name"]
+_RUN_KEY = [*DAY_KEY, *_NAMED_FILE, "column_no", "line_no"]
 _IN_USE_SCHEMA = "folder string, yyyymm string, file_id bigint, file_name string, readable boolean, obs_date date"
 _YEAR_OF_FILE = "left(yyyymm, 4)"
 _MONTH_OF_READING = "year(obs_date) * 100 + month(obs_date)"
@@ -28,17 +30,17 @@ class ReportIngest:
     """Merges batches of report files into three stored tables.
 
     ``files_in_use`` names the best file so far for each folder and month, once for every month in which
-    it has readings. ``runs`` holds all that these files say, so that cells which one file hides can come
+    it has readings. ``runs`` holds all that such files said, so that cells which one file hides can come
     back when it is displaced. ``hourly`` holds the first cell of each hour. A file is parsed once, and
-    only the months that a batch adds to or takes from are rewritten.
+    only the station-days that a batch adds to or takes from are settled and written again.
     """
 
     def __init__(self, output: OutputFolder, period: Period) -> None:
         self._period = period
         self._spark = output.spark
         self._in_use = output.partitioned_table("files_in_use", _YEAR_OF_FILE)
-        self._runs = output.partitioned_table("runs", _MONTH_OF_READING)
-        self._hourly = output.partitioned_table("hourly", _MONTH_OF_READING)
+        self._runs = output.keyed_table("runs", _MONTH_OF_READING, _RUN_KEY)
+        self._hourly = output.keyed_table("hourly", _MONTH_OF_READING, HOUR_KEY)
         self._quarantine = output.partitioned_table("quarantine/reports", _YEAR_OF_FILE)
 
     def merge(self, files: DataFrame) -> None:
@@ -54,12 +56,12 @@ class ReportIngest:
     def _merge_hours(self, new_runs: DataFrame, winners: DataFrame, in_use: DataFrame) -> None:
         displaced = in_use.join(winners, _SLOT, "left_semi")
         months = self._runs.partitions_of(winners.unionByName(displaced))
-        with_cells = new_runs.where(F.isnotnull("station")).select(*RUN_COLUMNS)
-        self._runs.upsert(with_cells, partial(_displace, winners), months)
-        if months or self._hourly.last_commit() is None:
-            settled = settle_runs(self._runs.read_partitions(months))
-            by_date = settled.repartitionByRange(shuffle_width(self._spark), "obs_date", "station")
-            self._hourly.replace_partitions(hours_of(by_date), months, is_clustered=True)
+        added = new_runs.where(F.isnotnull("station")).select(*RUN_COLUMNS)
+        self._runs.append(added)
+        withdrawn = staged(self._runs.rows_for(displaced.select(*_NAMED_FILE), months))
+        days = added.unionByName(withdrawn).select(*DAY_KEY).distinct()
+        rivals = self._runs.rows_for(days, months).join(_displace(winners, in_use, winners), _NAMED_FILE, "left_semi")
+        self._hourly.append(hours_of(settle_runs(staged(rivals))), removed=reports.expand_runs(withdrawn))
 
     def _new_winners(self, files: DataFrame, in_use: DataFrame) -> DataFrame:
         """The arriving files that outrank all others for a folder and month."""
@@ -86,9 +88,14 @@ def report_writer(files: DataFrame, output: OutputFolder, period: Period = STUDY
 
 @job
 def stream_report_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = STUDY_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: Period = STUDY_PERIOD,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream report files into the hourly table, replacing a draft when a better file arrives."""
     output = OutputFolder(spark, output_dir)
-    catch_up(report_writer(replay_table(output, data_dir, "report_files", "arrived_at"), output, period))
+    files = replay_table(output, data_dir, "report_files", "arrived_at", files_per_batch)
+    catch_up(report_writer(files, output, period))
     return output.read("hourly")

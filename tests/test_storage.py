@@ -1,6 +1,8 @@
 """Stored tables survive stops and reruns, and CSV exports lose nothing."""
 
+import os
 import random
+import shutil
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -11,10 +13,11 @@ from pyspark.sql import functions as F
 from hazecast.operators.dedup import replace_by_key
 from hazecast.plans.districts import catalogue_csv_round_trip
 from hazecast.session import concurrently
-from hazecast.storage import scratch
+from hazecast.storage import scratch, tables
 from hazecast.storage.csv_files import read_csv, write_csv
+from hazecast.storage.filesystem import fingerprint_of
 from hazecast.storage.output import OutputFolder
-from hazecast.storage.tables import PartitionedTable, StoredTable
+from hazecast.storage.tables import KeyedTable, PartitionedTable, StoredTable
 from tests.support import assert_same_rows, load_table, table
 
 
@@ -47,6 +50,42 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path)
         PartitionedTable(spark, str(tmp_path), "key")
 
 
+def test_deltas_are_resolved_and_compacted_and_retention_spares_live_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_DELTAS", 2)
+    stored, rows = KeyedTable(spark, str(tmp_path), "year", ["year", "key"]), partial(table, spark, "year int, key int, value int")
+
+    def after_retention() -> set:
+        for folder in stored.superseded_folders():
+            shutil.rmtree(folder)
+        return set(StoredTable(spark, str(tmp_path)).read().collect())
+
+    stored.append(rows([(2024, 1, 1), (2024, 2, 2), (None, 3, 3)]))
+    stored.append(rows([(2024, 1, 10), (None, 3, 30)]), removed=rows([(2024, 1, 0), (2024, 2, 0), (1999, 9, 0)]))
+    assert after_retention() == {(2024, 1, 10), (None, 3, 30)} and len(stored.live_folders()) == 4
+    stored.append(rows([(2024, 4, 4)]))
+    assert len(stored.live_folders()) == 3
+    stored.compact()
+    stored.append(rows([(2024, 4, 40)]))
+    assert after_retention() == {(2024, 1, 10), (2024, 4, 40), (None, 3, 30)}
+    assert sorted(os.listdir(tmp_path)) == ["v000004", "v000005", "v000006"]
+
+
+def test_a_correction_of_the_same_size_changes_the_fingerprint(spark, tmp_path):
+    def fingerprint_after(text: str, moment: int) -> str:
+        (tmp_path / "part").write_text(text)
+        os.utime(tmp_path / "part", (moment, moment))
+        return fingerprint_of(spark, [str(tmp_path)])
+
+    assert fingerprint_after("old", 1000) == fingerprint_after("old", 1000) != fingerprint_after("new", 2000)
+
+
+def test_a_step_can_leave_only_its_result_behind(spark):
+    shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    result = scratch.leaves_only_result(lambda: scratch.checkpointed(scratch.staged(spark.range(3))))()
+    assert len(set(shared.iterdir()) - before) == 1 and result.count() == 3
+
+
 def test_a_stamped_folder_keeps_only_what_was_finished_under_the_same_stamp(spark, tmp_path):
     def save(stamp, n_rows):
         return OutputFolder(spark, str(tmp_path), stamp).save("numbers", lambda: spark.range(n_rows)).count()

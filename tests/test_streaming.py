@@ -71,13 +71,17 @@ def test_a_table_of_many_files_is_streamed_without_a_copy(spark, mixed_dir, tmp_
     assert not (inbox.output.path / "inbox").exists()
 
 
-def test_a_copied_table_is_not_resumed_with_other_files(spark, mixed_dir, tmp_path):
+def test_a_folder_that_starts_with_one_file_takes_up_later_ones(spark, mixed_dir, tmp_path):
     inbox, log = Inbox(spark, tmp_path, "forecast_log"), load_table(mixed_dir, "forecast_log")
     inbox.deliver(*log[::3])
     stream_forecast_monitor(spark, str(tmp_path), str(inbox.output.path))
     assert sorted((inbox.output.path / "progress/monthly_scores/commits").child_names()) == ["0", "1", "2"]
     for start in (1, 2):
         inbox.deliver(*log[start::3])
+    result = stream_forecast_monitor(spark, str(tmp_path), str(inbox.output.path))
+    assert_same_rows(result, run_sql(mixed_dir, STREAM_FORECAST_MONITOR).to_pylist())
+
+    pq.write_table(arrow_table("forecast_log", log[:5]), inbox.folder / "0.parquet")
     with pytest.raises(ValueError, match="began with other input"):
         stream_forecast_monitor(spark, str(tmp_path), str(inbox.output.path))
 
@@ -128,3 +132,27 @@ def test_a_better_report_displaces_the_draft_and_uncovers_what_it_hid(spark, tmp
     deliver((5, "a", "202303_Eng.csv", "2023-03-01,01,too,wide"))
     assert len(hours()) == 3
     assert inbox.output.read("quarantine/reports").select("file_id").collect() == [(5,)]
+
+
+def rows_in_newest_version(output: OutputFolder, name: str) -> int:
+    newest = max(Path(str(output.path / name)).iterdir())
+    return sum(pq.read_metadata(file).num_rows for file in newest.rglob("*.parquet"))
+
+
+def test_one_late_message_writes_one_row_per_table(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "hourly_cells")
+    inbox.deliver(*(message(no + 1, NOON, f"Site {no // 24}", "2025-01-01", str(no % 24 + 1), "3") for no in range(2400)))
+    catch_up(LiveFeed(inbox.stream, inbox.output).daily())
+    inbox.deliver(message(0, NOON, "Site 7", "2025-01-01", "5", "9"))
+    catch_up(LiveFeed(inbox.stream, inbox.output).daily())
+    assert [rows_in_newest_version(inbox.output, name) for name in ("daily_details", "daily")] == [1, 1]
+    assert dict(inbox.output.read("daily").groupBy("daily_mean_aqhi").count().collect()) == {3: 99, 3.25: 1}
+
+
+def test_one_report_writes_only_its_own_stations_hours(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "report_files")
+    for networks in (range(30), [30]):
+        texts = {no: report_text(f"Date,Hour,Site {no}", "2023-01-01,01,3", ",02,4") for no in networks}
+        inbox.deliver(*(report_file(no, f"network {no}", "202301_Eng.csv", text) for no, text in texts.items()))
+        catch_up(report_writer(inbox.stream, inbox.output))
+    assert (rows_in_newest_version(inbox.output, "hourly"), inbox.output.read("hourly").count()) == (2, 62)

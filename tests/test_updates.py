@@ -4,12 +4,21 @@ from datetime import date, timedelta
 
 import pytest
 
-from hazecast.plans.updates import dated_table, merge_corrections, merge_revisions, refresh_features
+from hazecast.domain import DAY_KEY, HOUR_KEY
+from hazecast.plans.feed import ARRIVAL_ORDER
+from hazecast.plans.updates import (
+    daily_features_refresh,
+    dated_table,
+    merge_corrections,
+    merge_revisions,
+    refresh_features,
+)
+from hazecast.plans.updates_sql import DAILY_FEATURES_REFRESH
 from hazecast.sources.feed import usable_messages
 from hazecast.sources.inputs import SCHEMAS
 from hazecast.storage.output import OutputFolder
-from tests.odd_rows import NOON
-from tests.support import Stopped, assert_same_rows, rows, stop_at_commit, table
+from tests.odd_rows import NOON, message
+from tests.support import Stopped, assert_same_rows, rows, run_sql, stop_at_commit, table, write_tables
 
 
 def messages(spark, *readings: tuple):
@@ -22,7 +31,7 @@ def messages(spark, *readings: tuple):
 
 
 def test_corrections_replace_readings_even_with_nothing(spark, tmp_path):
-    hourly = dated_table(OutputFolder(spark, str(tmp_path)), "hourly")
+    hourly = dated_table(OutputFolder(spark, str(tmp_path)), "hourly", HOUR_KEY)
     merge_corrections(hourly, messages(spark, (1, "Quay", 1, "3"), (1, "Quay", 2, "4")))
     corrections = messages(spark, (2, "Quay", 1, "-"), (0, "Quay", 2, "9"))
     with stop_at_commit("hourly"), pytest.raises(Stopped):
@@ -38,7 +47,7 @@ def test_corrections_replace_readings_even_with_nothing(spark, tmp_path):
 
 def test_a_late_hour_changes_its_day_the_target_before_and_the_history_after(spark, tmp_path):
     output = OutputFolder(spark, str(tmp_path))
-    hourly, features = dated_table(output, "hourly"), dated_table(output, "features")
+    hourly, features = dated_table(output, "hourly", HOUR_KEY, ARRIVAL_ORDER), dated_table(output, "features", DAY_KEY)
     month = [(1, station, day, "3") for station in ("Quay", "Ridge") for day in range(1, 32)]
     refresh_features(hourly, features, messages(spark, *month))
     late = messages(spark, (0, "Quay", 15, "9"))
@@ -54,6 +63,19 @@ def test_a_late_hour_changes_its_day_the_target_before_and_the_history_after(spa
     assert features.live_folders() == folders
 
 
+def test_the_refresh_stopped_after_each_commit_in_turn_equals_a_clean_run(spark, tmp_path):
+    on_time = [message(day, NOON.replace(2025), "Quay", f"2025-01-{day:02d}", "01", "3") for day in range(1, 32) if day != 20]
+    late = [message(40, NOON, "Quay", "2025-01-10", "02", "9"), message(41, NOON, "Quay", "2025-01-20", "01", "3")]
+    data_dir, output_dir = write_tables(tmp_path / "data", hourly_cells=on_time + late), str(tmp_path / "output")
+    for name in ("hourly", "daily_features") * 2:
+        with stop_at_commit(name, after=True), pytest.raises(Stopped):
+            daily_features_refresh(spark, data_dir, output_dir)
+    refreshed = rows(daily_features_refresh(spark, data_dir, output_dir))
+    assert_same_rows(refreshed, run_sql(data_dir, DAILY_FEATURES_REFRESH).to_pylist())
+    actions = {row["day"]: row["action"] for row in refreshed}
+    assert (actions[10], actions[20], actions[25]) == ("updated", "inserted", "kept")
+
+
 def test_merging_the_same_revisions_twice_changes_nothing(spark):
     schema, day = "kind string, entry_no int, obs_date date, value_text string", date(2026, 1, 1)
     stored = table(
