@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.domain import CATEGORICAL_PREDICTORS, NUMERIC_PREDICTORS
+from hazecast.domain import CATEGORICAL_PREDICTORS, DAILY_INDEX, NUMERIC_PREDICTORS
 from hazecast.operators.columns import constant_table, union_all
 from hazecast.operators.distributions import medians, tally_values
 from hazecast.operators.ordering import with_rank
@@ -20,8 +20,6 @@ from hazecast.session import concurrently
 from hazecast.storage.scratch import checkpointed, staged
 
 SPLITS = ("train", "test")
-ENCODED_COLUMNS = ("features", "indicator_slots")
-MAX_NAMED_COLUMNS = 2000
 
 
 def rows_of(dataset: DataFrame, split: str) -> DataFrame:
@@ -62,14 +60,15 @@ class FeatureEncoder:
 
     @classmethod
     def fit(cls, dataset: DataFrame, categorical: Sequence[str] = CATEGORICAL_PREDICTORS) -> "FeatureEncoder":
-        """Learn from the training rows. A numeric predictor without any value is filled with 0.
+        """Learn from the training rows. Only the predictors in ``categorical`` get indicators.
 
-        Only the predictors in ``categorical`` get indicators.
+        Only the day's own index needs medians. In a dataset, any other numeric predictor is either
+        complete or has no value at all, and is then filled with 0.
         """
         train = rows_of(dataset, "train")
 
         def learn_medians() -> dict[str, float]:
-            return dict.fromkeys(NUMERIC_PREDICTORS, 0.0) | medians(tally_values(train, NUMERIC_PREDICTORS))
+            return dict.fromkeys(NUMERIC_PREDICTORS, 0.0) | medians(tally_values(train, DAILY_INDEX))
 
         def learn_indicators() -> DataFrame:
             ranked = with_rank(_levels(train, categorical).distinct(), "rank_no", ["level"], by=["predictor"])
@@ -114,10 +113,7 @@ class FeatureEncoder:
         return joined.select(*rows.columns, *(f"{predictor}_{column}" for predictor in CATEGORICAL_PREDICTORS))
 
     def with_vectors(self, rows: DataFrame) -> DataFrame:
-        """Add the sparse vector ``features``: the numeric predictors, then all indicators.
-
-        ``indicator_slots`` has, per predictor, the slot that is 1, or null if none is.
-        """
+        """Add the sparse vector ``features``: the numeric predictors, then all indicators."""
         numbers = array_to_vector(F.array(*self.numeric_features().values()))
         encoded = self.look_up(rows, "level_no").select("*", _sized(numbers, "_numbers", len(NUMERIC_PREDICTORS)))
         parts = ["_numbers"]
@@ -130,20 +126,27 @@ class FeatureEncoder:
             encoded = one_hot.transform(encoded).drop("_category")
             parts.append(f"_{predictor}")
         assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(encoded)
-        slots = F.array(*(F.col(f"{predictor}_level_no") + first for predictor, first in self.first_slots.items()))
-        features = _sized(F.col("features"), "features", self.n_features)
-        return assembled.select(*rows.columns, features, slots.alias("indicator_slots"))
+        return assembled.select(*rows.columns, _sized(F.col("features"), "features", self.n_features))
 
-    def named_features(self) -> dict[str, Column]:
-        """Every feature as a column of its own, for tools that cannot read vectors.
+    def long_features(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns with every ``feature`` whose ``value`` is not 0, for tools that cannot read vectors."""
+        cells = [(F.lit(name), value) for name, value in self.numeric_features().items()]
+        cells += [(F.col(f"{predictor}_feature"), F.lit(1.0)) for predictor in CATEGORICAL_PREDICTORS]
+        named = F.array(*(F.struct(name.alias("feature"), value.alias("value")) for name, value in cells))
+        listed = self.look_up(rows, "feature").select(*keep, F.inline(named))
+        return listed.where(F.col("feature").isNotNull() & (F.col("value") != 0))
 
-        Fails beyond ``MAX_NAMED_COLUMNS`` features, where only ``with_vectors`` is practical.
-        """
-        if self.n_features > MAX_NAMED_COLUMNS:
-            raise ValueError(f"{self.n_features} features are too many for a column each; use vectors")
-        indicators = self.indicators.orderBy("predictor", "level_no").collect()
-        flags = {row.feature: F.col(row.predictor).eqNullSafe(row.level).cast("int") for row in indicators}
-        return {**self.numeric_features(), **flags}
+    def to_table(self) -> DataFrame:
+        """The indicators and the medians as one table, for saving."""
+        fixed = pa.table({"feature": list(self.medians), "median": list(self.medians.values())})
+        return self.indicators.unionByName(self.indicators.sparkSession.createDataFrame(fixed), allowMissingColumns=True)
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "FeatureEncoder":
+        """The encoder that ``to_table`` gave."""
+        is_indicator = F.col("predictor").isNotNull()
+        fixed = table.where(~is_indicator).select("feature", "median")
+        return cls(dict(fixed.collect()), table.where(is_indicator).drop("median"))
 
     def feature_slots(self) -> DataFrame:
         """The ``feature`` name of every ``slot`` of the vectors."""

@@ -1,28 +1,38 @@
 """The six classifiers that are compared, and fitting and scoring several at once."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.models.encoding import ENCODED_COLUMNS, FeatureEncoder
+from hazecast.models.encoding import FeatureEncoder
 from hazecast.models.logistic import LogisticModel
-from hazecast.models.training import TrainingSet
+from hazecast.models.training import DEFAULT_SETTINGS, Settings, TrainingSet
 from hazecast.models.trees import TreeModel
 from hazecast.session import concurrently
 
 type RiskModel = LogisticModel | TreeModel
 
+_FITS = {
+    "Logistic Regression": LogisticModel.fit,
+    "Decision Tree": TreeModel.fit_tree,
+    "Random Forest": TreeModel.fit_forest,
+}
+
 
 @dataclass(frozen=True)
 class Candidate:
-    """A kind of classifier with plain or class-balanced weights."""
+    """A kind of classifier with plain or class-balanced weights, which identify it whatever its settings."""
 
     family: str
-    fit: Callable[[TrainingSet, bool], RiskModel]
     balanced: bool = False
+    settings: Settings = field(default=DEFAULT_SETTINGS, compare=False)
+
+    def fit(self, training: TrainingSet) -> RiskModel:
+        """The fitted model."""
+        return _FITS[self.family](training, self.balanced, self.settings)
 
     @property
     def name(self) -> str:
@@ -34,15 +44,18 @@ class Candidate:
         """``plain`` or ``balanced``."""
         return "balanced" if self.balanced else "plain"
 
+    @property
+    def key(self) -> str:
+        """The name of its saved model."""
+        return f"{self.family}_{self.weighting}".lower().replace(" ", "_")
+
     @property
     def column(self) -> str:
         """The column that holds this model's probability in a table scored by several."""
-        return f"prob_{self.family}_{self.weighting}".lower().replace(" ", "_")
+        return f"prob_{self.key}"
 
 
-LOGISTIC = Candidate("Logistic Regression", LogisticModel.fit)
-TREE = Candidate("Decision Tree", TreeModel.fit_tree)
-FOREST = Candidate("Random Forest", TreeModel.fit_forest)
+LOGISTIC, TREE, FOREST = map(Candidate, _FITS)
 BALANCED_LOGISTIC = replace(LOGISTIC, balanced=True)
 BALANCED_TREE = replace(TREE, balanced=True)
 BALANCED_FOREST = replace(FOREST, balanced=True)
@@ -50,19 +63,28 @@ BALANCED_FOREST = replace(FOREST, balanced=True)
 LINEUP = (LOGISTIC, TREE, FOREST, BALANCED_LOGISTIC, BALANCED_TREE, BALANCED_FOREST)
 
 
-def fit_all(training: TrainingSet, candidates: Sequence[Candidate]) -> dict[Candidate, RiskModel]:
-    """Fit each candidate once.
+def with_settings(candidates: Sequence[Candidate], settings: Settings) -> list[Candidate]:
+    """The same candidates, to be fitted with these settings."""
+    return [replace(candidate, settings=settings) for candidate in candidates]
+
+
+def fit_each(training: TrainingSet, candidates: Sequence[Candidate]) -> list[RiskModel]:
+    """The model of each candidate, in their order.
 
     Fits run side by side, since a single one leaves cores idle between its steps. Only the forests
     wait for their own turn, or a regression's many short jobs would queue behind their long ones.
     """
-    forests = [candidate for candidate in candidates if candidate.family == FOREST.family]
-    others = [candidate for candidate in candidates if candidate not in forests]
     models = {}
-    for turn in (others, forests):
-        fits = (partial(candidate.fit, training, candidate.balanced) for candidate in turn)
+    for forests in (False, True):
+        turn = {place: each for place, each in enumerate(candidates) if (each.family == FOREST.family) == forests}
+        fits = (partial(candidate.fit, training) for candidate in turn.values())
         models.update(zip(turn, concurrently(training.vectors.sparkSession, *fits), strict=True))
-    return models
+    return [models[place] for place in range(len(candidates))]
+
+
+def fit_all(training: TrainingSet, candidates: Sequence[Candidate]) -> dict[Candidate, RiskModel]:
+    """The model of each of several different candidates."""
+    return dict(zip(candidates, fit_each(training, candidates), strict=True))
 
 
 def score_all(rows: DataFrame, encoder: FeatureEncoder, models: Mapping[Candidate, RiskModel]) -> DataFrame:
@@ -71,7 +93,7 @@ def score_all(rows: DataFrame, encoder: FeatureEncoder, models: Mapping[Candidat
     scored = encoder.with_vectors(rows) if needs_vectors else rows
     for candidate, model in models.items():
         scored = model.score(scored, candidate.column)
-    return scored.drop(*ENCODED_COLUMNS)
+    return scored.drop("features")
 
 
 def scores_by_model(scored: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:

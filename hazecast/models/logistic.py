@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hazecast.domain import CATEGORICAL_PREDICTORS, LABEL, NUMERIC_PREDICTORS
 from hazecast.models.encoding import FeatureEncoder
-from hazecast.models.training import TrainingSet
+from hazecast.models.training import DEFAULT_SETTINGS, Settings, TrainingSet
 from hazecast.storage.scratch import staged
 
 MAX_ITERATIONS = 2000
@@ -31,13 +31,13 @@ class LogisticModel:
     numeric_coefficients: Mapping[str, float]
 
     @classmethod
-    def fit(cls, training: TrainingSet, balanced: bool) -> "LogisticModel":
-        """Minimise the weighted sum of log losses plus half the sum of squared coefficients."""
+    def fit(cls, training: TrainingSet, balanced: bool, settings: Settings = DEFAULT_SETTINGS) -> "LogisticModel":
+        """Minimise the weighted sum of log losses plus the penalty, half the sum of squared coefficients."""
         # MLlib averages the losses, so the penalty is divided by their total weight as well.
         estimator = LogisticRegression(
             labelCol=LABEL,
             weightCol="weight",
-            regParam=1 / training.n_rows,
+            regParam=1 / (settings.inverse_penalty * training.n_rows),
             standardization=False,
             maxIter=MAX_ITERATIONS,
             tol=TOLERANCE,

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.domain import CATEGORICAL_PREDICTORS, DAY_KEY, LABEL
-from hazecast.models.encoding import ENCODED_COLUMNS, FeatureEncoder, rows_of
+from hazecast.domain import CATEGORICAL_PREDICTORS, DAY_KEY, LABEL, NUMERIC_PREDICTORS
+from hazecast.models.encoding import FeatureEncoder, rows_of
 from hazecast.session import concurrently
 from hazecast.storage.scratch import checkpointed
 
@@ -18,6 +18,25 @@ _ROWS_PER_PARTITION = 50_000
 _TREE_CELLS_PER_PARTITION = 32_000_000
 
 
+@dataclass(frozen=True)
+class Settings:
+    """How the classifiers are fitted.
+
+    ``inverse_penalty`` divides the logistic penalty. Trees and forests learn from about
+    ``max_train_rows`` training rows at most, picked by a hash of their key, and score every row.
+    """
+
+    inverse_penalty: float = 1.0
+    tree_depth: int = 5
+    forest_depth: int = 8
+    forest_trees: int = 200
+    max_train_rows: int = 1_000_000
+    seed: int = 42
+
+
+DEFAULT_SETTINGS = Settings()
+
+
 def class_sizes(rows: DataFrame) -> dict[int, int]:
     """The number of rows with each label that occurs, of the two that there are."""
     return dict(rows.groupBy(LABEL).count().collect())
@@ -39,20 +58,23 @@ class TrainingSet:
     sizes: Mapping[int, int]
 
     @classmethod
-    def prepare(cls, dataset: DataFrame, categorical: Sequence[str] = CATEGORICAL_PREDICTORS) -> "TrainingSet | None":
+    def prepare(
+        cls, dataset: DataFrame, categorical: Sequence[str] = CATEGORICAL_PREDICTORS, encoder: FeatureEncoder | None = None
+    ) -> "TrainingSet | None":
         """Encode a dataset's training rows; ``None`` if they lack a class and nothing can be learned.
 
+        Without an ``encoder``, one with indicators for the ``categorical`` predictors is fitted.
         Bootstrap samples depend on where each row lies. The rows are therefore laid out by key and
         checkpointed, so the same rows give the same model on any cluster and after any lost executor.
         """
         train = rows_of(dataset, "train")
         sizes, encoder = concurrently(
-            dataset.sparkSession, lambda: class_sizes(train), lambda: FeatureEncoder.fit(dataset, categorical)
+            dataset.sparkSession, lambda: class_sizes(train), lambda: encoder or FeatureEncoder.fit(dataset, categorical)
         )
         if len(sizes) < 2:
             return None
         place = F.xxhash64(*DAY_KEY, "district").alias("place")
-        vectors = encoder.with_vectors(train).select(place, *ENCODED_COLUMNS, LABEL)
+        vectors = encoder.with_vectors(train).select(place, "features", LABEL)
         return cls(encoder, checkpointed(_laid_out(vectors, _partitions_for(sum(sizes.values())))), sizes)
 
     @property
@@ -68,11 +90,21 @@ class TrainingSet:
         """The weighted vectors in well-filled partitions, since each iteration does little per row."""
         return self.weighted(balanced).coalesce(math.ceil(self.n_rows / _ROWS_PER_PARTITION))
 
-    def for_trees(self, balanced: bool, n_features: int) -> DataFrame:
-        """The weighted vectors in partitions that still fit in memory with that many features binned densely."""
-        needed = math.ceil(self.n_rows * n_features / _TREE_CELLS_PER_PARTITION)
-        rows = self.weighted(balanced)
-        return _laid_out(rows, needed) if needed > _partitions_for(self.n_rows) else rows
+    def for_trees(self, balanced: bool, max_rows: int) -> DataFrame:
+        """About ``max_rows`` weighted vectors at most, in partitions that fit in memory when binned densely.
+
+        The indicators are declared binary. MLlib would otherwise look for their thresholds in a small
+        sample of the rows, and never split on a station that the sample lacks.
+        """
+        n_rows, n_features = min(self.n_rows, max_rows), self.encoder.n_features
+        slots = {
+            "numeric": [{"idx": slot} for slot in range(len(NUMERIC_PREDICTORS))],
+            "binary": [{"idx": slot} for slot in self.encoder.indicator_slots],
+        }
+        chosen = self.weighted(balanced).where(F.pmod("place", F.lit(self.n_rows)) < n_rows)
+        n_partitions = max(math.ceil(n_rows * n_features / _TREE_CELLS_PER_PARTITION), _partitions_for(n_rows))
+        described = {"ml_attr": {"attrs": slots, "num_attrs": n_features}}
+        return _laid_out(chosen, n_partitions).withMetadata("features", described)
 
 
 def _partitions_for(n_rows: int) -> int:

@@ -4,144 +4,62 @@ They are fitted with MLlib's regressors. On a 0/1 label the variance is half the
 the splits are those of a Gini classifier. MLlib's classifiers would go on to merge sibling leaves
 that predict the same class, which for a rare label flattens most of the probabilities.
 
-MLlib caches four bytes per row and feature, zeros included, and there is an indicator per station.
-Beyond ``MAX_INDICATORS_PER_FIT`` of them, no single fit therefore gets all indicators.
+Each model is one fit on all predictors. MLlib caches four bytes per row and feature, zeros included,
+and there is an indicator per station, so ``Settings.max_train_rows`` is what bounds the cost.
 """
 
-import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    DecisionTreeRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.domain import LABEL, NUMERIC_PREDICTORS
+from hazecast.domain import LABEL
 from hazecast.models.encoding import FeatureEncoder
-from hazecast.models.training import TrainingSet
-
-SEED = 42
-TREE_DEPTH = 5
-FOREST_DEPTH = 8
-FOREST_TREES = 200
-MAX_INDICATORS_PER_FIT = 1000
-
-# MLlib adds the partition number to the seed, so neighbouring seeds would repeat each other's samples.
-_SEEDS_PER_GROVE = 10_000_000
-_HALF_THE_LIGHTEST_ROW = 0.25
-
-
-@dataclass(frozen=True)
-class Grove:
-    """Trees that were fitted together, on these ``slots`` of the feature vectors."""
-
-    slots: Sequence[int]
-    fitted: PipelineModel
-    n_trees: int
-
-    @classmethod
-    def fit(
-        cls,
-        estimator: DecisionTreeRegressor | RandomForestRegressor,
-        training: TrainingSet,
-        balanced: bool,
-        indicators: Sequence[int],
-    ) -> "Grove":
-        """Fit on the numeric predictors and the indicators in these slots."""
-        slots = [*range(len(NUMERIC_PREDICTORS)), *indicators]
-        stages = [estimator.setLabelCol(LABEL).setWeightCol("weight")]
-        if len(slots) < training.encoder.n_features:
-            slicer = VectorSlicer(inputCol="features", outputCol="_sliced", indices=slots)
-            stages = [slicer, estimator.setFeaturesCol("_sliced")]
-        n_trees = estimator.getNumTrees() if isinstance(estimator, RandomForestRegressor) else 1
-        return cls(slots, Pipeline(stages=stages).fit(training.for_trees(balanced, len(slots))), n_trees)
+from hazecast.models.training import DEFAULT_SETTINGS, Settings, TrainingSet
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted tree or forest with the encoder of its features. It averages all trees of its groves."""
+    """A fitted tree or forest with the encoder of its features."""
 
     encoder: FeatureEncoder
-    groves: Sequence[Grove]
+    fitted: DecisionTreeRegressionModel | RandomForestRegressionModel
 
     @classmethod
-    def fit_tree(cls, training: TrainingSet, balanced: bool) -> "TreeModel":
-        """Fit one shallow tree that takes the best split among all features at every node.
-
-        With many indicators the tree is grown a level at a time. A grouped sum finds the one indicator
-        that could win at each leaf, and only those are handed to MLlib, which gives the same tree.
-        """
-
-        def grow(depth: int, indicators: Sequence[int]) -> Grove:
-            return Grove.fit(DecisionTreeRegressor(maxDepth=depth, seed=SEED), training, balanced, indicators)
-
-        indicators = training.encoder.indicator_slots
-        if len(indicators) > MAX_INDICATORS_PER_FIT:
-            rows = training.weighted(balanced)
-            indicators = _best_indicators(rows.withColumn("leaf", F.lit(0)))
-            for depth in range(1, TREE_DEPTH):
-                so_far = grow(depth, indicators).fitted
-                so_far.stages[-1].setLeafCol("leaf")
-                indicators = sorted({*indicators, *_best_indicators(so_far.transform(rows))})
-        return cls(training.encoder, [grow(TREE_DEPTH, indicators)])
+    def fit_tree(cls, training: TrainingSet, balanced: bool, settings: Settings = DEFAULT_SETTINGS) -> "TreeModel":
+        """Fit one shallow tree that takes the best split among all features at every node."""
+        estimator = DecisionTreeRegressor(
+            labelCol=LABEL, weightCol="weight", maxDepth=settings.tree_depth, seed=settings.seed
+        )
+        return cls(training.encoder, estimator.fit(training.for_trees(balanced, settings.max_train_rows)))
 
     @classmethod
-    def fit_forest(cls, training: TrainingSet, balanced: bool) -> "TreeModel":
-        """Fit trees on bootstrap samples, trying the square root of the features at each split.
-
-        With many indicators, they and the trees are dealt out to several groves. Every grove has the
-        numeric predictors, and over all trees an indicator is tried about as often as in a single fit.
-        """
-        indicators = training.encoder.indicator_slots
-        n_groves = min(max(math.ceil(len(indicators) / MAX_INDICATORS_PER_FIT), 1), FOREST_TREES)
-
-        def grow(grove_no: int) -> Grove:
-            estimator = RandomForestRegressor(
-                numTrees=len(range(grove_no, FOREST_TREES, n_groves)),
-                maxDepth=FOREST_DEPTH,
-                featureSubsetStrategy=str(math.ceil(math.sqrt(training.encoder.n_features))),
-                seed=SEED + grove_no * _SEEDS_PER_GROVE,
-                cacheNodeIds=True,
-            )
-            return Grove.fit(estimator, training, balanced, indicators[grove_no::n_groves])
-
-        return cls(training.encoder, [grow(grove_no) for grove_no in range(n_groves)])
+    def fit_forest(cls, training: TrainingSet, balanced: bool, settings: Settings = DEFAULT_SETTINGS) -> "TreeModel":
+        """Fit trees on bootstrap samples, trying the square root of the features at each split."""
+        estimator = RandomForestRegressor(
+            labelCol=LABEL,
+            weightCol="weight",
+            numTrees=settings.forest_trees,
+            maxDepth=settings.forest_depth,
+            featureSubsetStrategy="sqrt",
+            seed=settings.seed,
+            cacheNodeIds=True,
+        )
+        return cls(training.encoder, estimator.fit(training.for_trees(balanced, settings.max_train_rows)))
 
     def score(self, rows: DataFrame, name: str = "prob") -> DataFrame:
         """Add the chance of high risk. Rows that already have their ``features`` are not re-encoded."""
         encoded = rows if "features" in rows.columns else self.encoder.with_vectors(rows)
-        n_trees = sum(grove.n_trees for grove in self.groves)
-        scored = encoded.withColumn(name, F.lit(0.0))
-        for grove in self.groves:
-            chance = F.col(name) + F.col("prediction") * (grove.n_trees / n_trees)
-            scored = grove.fitted.transform(scored).select(*encoded.columns, chance.alias(name))
         # Leaf sums come from subtractions and can miss 0 or 1 by a rounding error.
-        return scored.select(*rows.columns, F.least(F.greatest(name, F.lit(0.0)), F.lit(1.0)).alias(name))
+        chance = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
+        return self.fitted.transform(encoded).select(*rows.columns, chance.alias(name))
 
     def importances(self) -> DataFrame:
         """Every ``feature`` with its ``importance``, its share of the decrease in impurity."""
-        shares = np.zeros(self.encoder.n_features)
-        for grove in self.groves:
-            shares[grove.slots] += grove.n_trees * grove.fitted.stages[-1].featureImportances.toArray()
-        return self.encoder.by_feature(shares / (shares.sum() or 1), "importance")
-
-
-def _best_indicators(rows: DataFrame) -> list[int]:
-    """For each ``leaf`` of a shallow tree, the slot of the indicator that would lower its impurity most."""
-    whole_leaf = F.lit(-1)
-    slots = F.explode(F.array_append(F.array_compact("indicator_slots"), whole_leaf)).alias("slot")
-    sums = (
-        rows.select("leaf", "weight", LABEL, slots)
-        .groupBy("leaf", "slot")
-        .agg(F.sum("weight").alias("weight"), F.sum(F.col("weight") * F.col(LABEL)).alias("high"))
-    )
-    one_row_per_leaf = sums.where(F.col("slot") == whole_leaf).select("leaf", F.struct("weight", "high").alias("all"))
-    rest = {name: F.col("all")[name] - F.col(name) for name in ("weight", "high")}
-    # The impurity of a split is a constant of the leaf less this. Less than a row is no split at all.
-    purity = F.pow("high", 2) / F.col("weight") + F.pow(rest["high"], 2) / rest["weight"]
-    splits = sums.join(F.broadcast(one_row_per_leaf), "leaf").where(rest["weight"] > _HALF_THE_LIGHTEST_ROW)
-    best_per_leaf = splits.groupBy("leaf").agg(F.min_by("slot", F.struct(-purity, "slot")))
-    return sorted({slot for _, slot in best_per_leaf.collect()})
+        return self.encoder.by_feature(self.fitted.featureImportances.toArray(), "importance")

@@ -61,30 +61,37 @@ def summarise_splits(dataset: DataFrame) -> DataFrame:
     )
 
 
-def write_splits(output: OutputFolder, dataset: DataFrame, key: Sequence[str], named_columns: bool = False) -> None:
-    """Write each split raw, encoded, and as predictors and labels apart that match by ``key``.
+def split_tables(
+    dataset: DataFrame, encoder: FeatureEncoder, key: Sequence[str], long_form: bool = False
+) -> dict[str, DataFrame]:
+    """Each split encoded, and as predictors and labels apart that match by ``key``.
 
-    Encoded predictors are sparse vectors, whose slots ``feature_slots`` names for both splits. A
-    small network can have ``named_columns`` instead, one per feature.
+    Encoded predictors are sparse vectors, whose slots ``feature_slots`` names for both splits. In
+    ``long_form`` they are a row per ``feature`` and ``value`` instead, without the zeros.
     """
-    names = [f"{split}_{part}" for split in SPLITS for part in ("raw", "encoded", "predictors", "labels")]
-    if output.is_finished(*names, "feature_slots", "reports/splits"):
-        return
-    encoder = FeatureEncoder.fit(dataset)
-    if named_columns:
-        encoded, predictors = dataset, [value.alias(name) for name, value in encoder.named_features().items()]
-    else:
-        encoded, predictors = encoder.with_vectors(dataset), ["features"]
+    vectors = None if long_form else encoder.with_vectors(dataset)
+
+    def encoded(split: str, *keep: str) -> DataFrame:
+        if long_form:
+            return encoder.long_features(rows_of(dataset, split), keep)
+        return rows_of(vectors, split).select(*keep, "features")
 
     tables = {"feature_slots": encoder.feature_slots()}
     for split in SPLITS:
         tables |= {
-            f"{split}_raw": rows_of(dataset, split),
-            f"{split}_encoded": rows_of(encoded, split).select(*dict.fromkeys([*key, "obs_date"]), LABEL, *predictors),
-            f"{split}_predictors": rows_of(encoded, split).select(*key, *predictors),
+            f"{split}_encoded": encoded(split, *dict.fromkeys([*key, "obs_date"]), LABEL),
+            f"{split}_predictors": encoded(split, *key),
             f"{split}_labels": rows_of(dataset, split).select(*key, LABEL),
         }
-    output.write_all(tables, exports={"reports/splits": summarise_splits(dataset)})
+    return tables
+
+
+def write_splits(
+    output: OutputFolder, dataset: DataFrame, encoder: FeatureEncoder, key: Sequence[str], long_form: bool = False
+) -> None:
+    """Write each split raw and as ``split_tables``, and the size, period and risk of both."""
+    raw = {f"{split}_raw": rows_of(dataset, split) for split in SPLITS}
+    output.write_all(raw | split_tables(dataset, encoder, key, long_form), {"reports/splits": summarise_splits(dataset)})
 
 
 @job
@@ -100,12 +107,12 @@ def model_datasets(
     data_dir: str,
     output_dir: str | None = None,
     split_date: date = SPLIT_DATE,
-    named_columns: bool = False,
+    long_form: bool = False,
 ) -> DataFrame:
     """Choose the predictors, drop rows without history, split by date, and write all the sets."""
     output = OutputFolder(spark, output_dir)
     dataset = output.save("dataset", build_dataset(read_records(spark, data_dir), split_date))
-    write_splits(output, dataset, ["row_id"], named_columns)
+    write_splits(output, dataset, FeatureEncoder.fit(dataset), ["row_id"], long_form)
     return dataset
 
 

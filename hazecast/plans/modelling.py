@@ -7,18 +7,20 @@ network trains its forests much faster without those of the stations.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.domain import ALERT_THRESHOLDS, CATEGORICAL_PREDICTORS, DEFAULT_THRESHOLD, LABEL, SPLIT_DATE
 from hazecast.functions.readings import reaches
 from hazecast.jobs import job
 from hazecast.models import lineup
-from hazecast.models.encoding import rows_of
+from hazecast.models.encoding import FeatureEncoder, rows_of
 from hazecast.models.lineup import BALANCED_FOREST, BALANCED_LOGISTIC, LINEUP, Candidate
 from hazecast.models.logistic import LogisticModel
-from hazecast.models.training import TrainingSet, class_sizes
+from hazecast.models.store import ModelStore, SavedModel
+from hazecast.models.training import DEFAULT_SETTINGS, Settings, TrainingSet, class_sizes
 from hazecast.models.trees import TreeModel
 from hazecast.operators import evaluation
 from hazecast.operators.columns import empty_table
@@ -49,16 +51,27 @@ _SCHEMAS = {
 }
 
 
-def measure(scored: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
-    """Rounded metrics of each model at every alert threshold, from stored test scores."""
+def measure(
+    scored: DataFrame, candidates: Sequence[Candidate], thresholds: Sequence[float] = ALERT_THRESHOLDS
+) -> DataFrame:
+    """Rounded metrics of each model at every threshold, from stored test scores."""
     scores = lineup.scores_by_model(scored, candidates)
-    counts = evaluation.threshold_metrics(scores, ["model"], LABEL, "prob", ALERT_THRESHOLDS)
+    counts = evaluation.threshold_metrics(scores, ["model"], LABEL, "prob", thresholds)
     measured = evaluation.rounded(counts.join(evaluation.roc_auc(scores, ["model"], LABEL, "prob"), "model"))
     n_test = (F.col("n_positive") + F.col("n_negative")).alias("n_test")
     figures = ("n_positive", *evaluation.CONFUSION, *evaluation.METRICS, "roc_auc")
     return measured.select("model", "threshold", n_test, *figures)
 
 
+def rank_models(measured: DataFrame) -> DataFrame:
+    """The six models' metrics at one threshold with their ``rank_no``. Ties keep the listed order."""
+    return top_rows(measured, [*best_model_first(), _listed_order()], len(LINEUP))
+
+
+def _listed_order() -> Column:
+    return F.array_position(F.lit([candidate.name for candidate in LINEUP]), F.col("model"))
+
+
 def rank_importances(forest: TreeModel) -> DataFrame:
     """The features by how much the forest relies on them."""
     ranked = _rank_features(forest.importances(), "importance")
@@ -88,19 +101,20 @@ def write_errors(output: OutputFolder, scored: DataFrame) -> DataFrame:
     return errors
 
 
-def run_experiment(output: OutputFolder, dataset: DataFrame, categorical: Sequence[str]) -> DataFrame:
+def run_experiment(output: OutputFolder, dataset: DataFrame, encoder: FeatureEncoder, settings: Settings) -> DataFrame:
     """Compare the six models on a stored dataset, write all findings and return the ranking.
 
-    Each model is fitted once and scores the test rows once. Every table after that comes from the
-    stored ``test_scores``, so a resumed run does not train again.
+    Each model is fitted once, is saved and scores the test rows once. Every table after that comes
+    from the stored ``test_scores``, so a resumed run does not train again.
     """
-    spark = output.spark
+    spark, store = output.spark, ModelStore(output)
     if not output.is_finished("test_scores", "forest_importances", "logistic_coefficients"):
         testable = len(class_sizes(rows_of(dataset, "test"))) == 2
-        training = TrainingSet.prepare(dataset, categorical) if testable else None
+        training = TrainingSet.prepare(dataset, encoder=encoder) if testable else None
         if training is None:
             return empty_table(spark, _SCHEMAS["comparison"])
-        models = lineup.fit_all(training, LINEUP)
+        models = lineup.fit_all(training, lineup.with_settings(LINEUP, settings))
+        concurrently(spark, *(partial(store.save, SavedModel(*fit, DEFAULT_THRESHOLD)) for fit in models.items()))
         output.write_all(
             tables={"test_scores": lambda: lineup.score_all(rows_of(dataset, "test"), training.encoder, models)},
             exports={
@@ -116,19 +130,20 @@ def run_experiment(output: OutputFolder, dataset: DataFrame, categorical: Sequen
         lambda: _write_comparison(output, scored, n_train=rows_of(dataset, "train").count()),
         lambda: write_errors(output, forest_scored),
     )
+    best = output.read("reports/best_model").first().model
+    store.mark_best(next(candidate for candidate in LINEUP if candidate.name == best))
     return ranking
 
 
 def _write_comparison(output: OutputFolder, scored: DataFrame, n_train: int) -> DataFrame:
     measured = output.save("measurements", lambda: measure(scored, LINEUP))
-    listed = F.array_position(F.lit([candidate.name for candidate in LINEUP]), F.col("model"))
     figures = (F.lit(n_train).cast("bigint").alias("n_train"), *measured.drop("model", "threshold").columns)
     comparison = measured.where(F.col("threshold") == DEFAULT_THRESHOLD).select("model", "threshold", *figures)
-    ranking = top_rows(comparison, [*best_model_first(), listed], len(LINEUP))
+    ranking = rank_models(comparison)
     tuned = measured.where(F.col("model").isin([candidate.name for candidate in TUNED]))
     output.write_all(
         exports={
-            "comparison": comparison.orderBy(listed),
+            "comparison": comparison.orderBy(_listed_order()),
             "comparison_ranked": ranking,
             "threshold_tuning": tuned.orderBy("model", F.desc("threshold")),
             "reports/best_model": ranking.where(F.col("rank_no") == 1),
@@ -145,21 +160,29 @@ def risk_experiment(
     output_dir: str | None = None,
     split_date: date = SPLIT_DATE,
     categorical: Sequence[str] = CATEGORICAL_PREDICTORS,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Train six classifiers, rank them on the later period, tune thresholds and explain the errors."""
-    return run_experiment(OutputFolder(spark, output_dir), read_dataset(spark, data_dir, split_date), categorical)
+    dataset = read_dataset(spark, data_dir, split_date)
+    return run_experiment(OutputFolder(spark, output_dir), dataset, FeatureEncoder.fit(dataset, categorical), settings)
 
 
 @job
-def logistic_scores(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
+def logistic_scores(
+    spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Train plain and class-balanced logistic regression, and score the rows of both splits."""
-    return _twin_scores(read_dataset(spark, data_dir, split_date), (lineup.LOGISTIC, BALANCED_LOGISTIC))
+    twins = lineup.with_settings((lineup.LOGISTIC, BALANCED_LOGISTIC), settings)
+    return _twin_scores(read_dataset(spark, data_dir, split_date), twins)
 
 
 @job
-def tree_scores(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
+def tree_scores(
+    spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Train a plain and a class-balanced decision tree, and score the rows of both splits."""
-    return _twin_scores(read_dataset(spark, data_dir, split_date), (lineup.TREE, lineup.BALANCED_TREE))
+    twins = lineup.with_settings((lineup.TREE, lineup.BALANCED_TREE), settings)
+    return _twin_scores(read_dataset(spark, data_dir, split_date), twins)
 
 
 @job
@@ -168,9 +191,11 @@ def forest_scores(
     data_dir: str,
     split_date: date = SPLIT_DATE,
     categorical: Sequence[str] = CATEGORICAL_PREDICTORS,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Train a plain and a class-balanced random forest, and score the rows of both splits."""
-    return _twin_scores(read_dataset(spark, data_dir, split_date), (lineup.FOREST, BALANCED_FOREST), categorical)
+    twins = lineup.with_settings((lineup.FOREST, BALANCED_FOREST), settings)
+    return _twin_scores(read_dataset(spark, data_dir, split_date), twins, categorical)
 
 
 def _twin_scores(
@@ -191,6 +216,7 @@ def threshold_tuning(
     output_dir: str | None = None,
     split_date: date = SPLIT_DATE,
     categorical: Sequence[str] = CATEGORICAL_PREDICTORS,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Show what lowering the alert threshold gains and costs for the balanced forest and regression."""
     dataset = read_dataset(spark, data_dir, split_date)
@@ -198,7 +224,7 @@ def threshold_tuning(
     training = TrainingSet.prepare(dataset, categorical) if len(class_sizes(test)) == 2 else None
     if training is None:
         return empty_table(spark, _SCHEMAS["thresholds"])
-    scored = lineup.score_all(test, training.encoder, lineup.fit_all(training, TUNED))
+    scored = lineup.score_all(test, training.encoder, lineup.fit_all(training, lineup.with_settings(TUNED, settings)))
     measured = measure(staged(scored.select(LABEL, *(candidate.column for candidate in TUNED))), TUNED)
     output = OutputFolder(spark, output_dir)
     output.export("threshold_tuning", measured.orderBy("model", F.desc("threshold")))
@@ -212,23 +238,26 @@ def forest_importances(
     output_dir: str | None = None,
     split_date: date = SPLIT_DATE,
     categorical: Sequence[str] = CATEGORICAL_PREDICTORS,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Rank the predictors by how much the balanced forest relies on them, and export the table."""
     training = TrainingSet.prepare(read_dataset(spark, data_dir, split_date), categorical)
     if training is None:
         return empty_table(spark, _SCHEMAS["importances"])
-    ranked = rank_importances(TreeModel.fit_forest(training, balanced=True))
+    ranked = rank_importances(TreeModel.fit_forest(training, balanced=True, settings=settings))
     OutputFolder(spark, output_dir).export("forest_importances", ranked.orderBy("rank_no"))
     return ranked
 
 
 @job
-def logistic_coefficients(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
+def logistic_coefficients(
+    spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Show which predictors raise and lower the risk most in the balanced logistic regression."""
     training = TrainingSet.prepare(read_dataset(spark, data_dir, split_date))
     if training is None:
         return empty_table(spark, _SCHEMAS["coefficients"])
-    return rank_coefficients(LogisticModel.fit(training, balanced=True))
+    return rank_coefficients(LogisticModel.fit(training, balanced=True, settings=settings))
 
 
 @job
@@ -238,12 +267,13 @@ def forest_error_analysis(
     output_dir: str | None = None,
     split_date: date = SPLIT_DATE,
     categorical: Sequence[str] = CATEGORICAL_PREDICTORS,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Mark each test day that the balanced forest gets right, misses or flags falsely."""
     dataset = read_dataset(spark, data_dir, split_date)
     training = TrainingSet.prepare(dataset, categorical)
     if training is None:
         return empty_table(spark, _SCHEMAS["errors"])
-    scored = TreeModel.fit_forest(training, balanced=True).score(rows_of(dataset, "test"))
+    scored = TreeModel.fit_forest(training, balanced=True, settings=settings).score(rows_of(dataset, "test"))
     errors = write_errors(OutputFolder(spark, output_dir), scored)
     return errors.select("row_id", "obs_date", "month", "station", "district", LABEL, "prob", "pred", "error_type")

@@ -7,10 +7,15 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from hazecast.domain import HISTORY, LABEL, NUMERIC_PREDICTORS
 from hazecast.models import training, trees
-from hazecast.plans import datasets, modelling, next_day, study
+from hazecast.models.encoding import FeatureEncoder
+from hazecast.models.lineup import BALANCED_FOREST, BALANCED_LOGISTIC, TREE
+from hazecast.models.store import ModelStore
+from hazecast.models.training import Settings
+from hazecast.plans import datasets, model_choice, modelling, next_day, study
 from hazecast.plans.datasets_sql import FEATURE_MATRIX, HISTORY_FEATURES
 from hazecast.storage.output import OutputFolder
 from hazecast.streaming.forecasts import stream_risk_scoring
@@ -77,16 +82,18 @@ def assert_ranked_comparison(ranking: pd.DataFrame) -> pd.DataFrame:
     return listed
 
 
-@pytest.mark.parametrize("named_columns", [False, True])
-def test_encoded_exports_equal_the_feature_matrix(spark, mixed_dir, tmp_path, named_columns):
+@pytest.mark.parametrize("long_form", [False, True])
+def test_encoded_exports_equal_the_feature_matrix(spark, mixed_dir, tmp_path, long_form):
     expected = Matrix(mixed_dir)
-    datasets.model_datasets(spark, mixed_dir, str(tmp_path), named_columns=named_columns)
+    datasets.model_datasets(spark, mixed_dir, str(tmp_path), long_form=long_form)
     output = OutputFolder(spark, str(tmp_path))
     names = [row.feature for row in output.read("feature_slots").orderBy("slot").collect()]
     assert names == list(expected.features.columns)
     for split, own in {"train": expected.train, "test": expected.test}.items():
         stored = output.read(f"{split}_predictors").collect()
-        predictors = {row[0]: row[1:] if named_columns else row[1].toArray() for row in stored}
+        predictors = {row.row_id: np.zeros(len(names)) if long_form else row.features.toArray() for row in stored}
+        for row in stored if long_form else ():
+            predictors[row.row_id][names.index(row.feature)] = row.value
         assert dict(output.read(f"{split}_labels").collect()) == own[LABEL].to_dict()
         assert len(predictors) == len(own)
         assert np.allclose([predictors[row_id] for row_id in own.index], expected.features.loc[own.index])
@@ -116,44 +123,39 @@ def test_tree_leaves_hold_the_weighted_share_of_high_risk_days(spark, sample_dir
         assert area_under_roc(matrix.test[LABEL], own.prob[matrix.test.index]) >= matrix.baseline_area - 0.1
 
 
-def test_a_tree_over_many_indicators_equals_the_one_that_sees_them_all(spark, sample_dir, tmp_path, monkeypatch):
-    # Made-up labels: some stations are always at risk and others in summer only, so that indicators win splits.
-    records = load_table(sample_dir, "station_days")
-    largest = pd.Series([day["station"] for day in records]).value_counts().index
-    for day in records:
-        in_summer = day["obs_date"] is not None and day["obs_date"].month in (6, 7, 8)
-        if day["station"] in largest[:2] or (in_summer and day["station"] in largest[2:5]):
-            day[LABEL] = 1
-    dataset = datasets.read_dataset(spark, write_tables(tmp_path, station_days=records), date(2025, 9, 5))
-    prepared = training.TrainingSet.prepare(dataset)
+def made_up_dataset(spark, n_rows: int, **columns):
+    """Training rows for the test whose numeric predictors are 0, except for those given."""
+    defaults = {"split": F.lit("train"), "district": F.lit("Harbour"), "obs_date": F.date_from_unix_date(F.col("id").cast("int"))}
+    return spark.range(n_rows).withColumns(dict.fromkeys(NUMERIC_PREDICTORS, F.lit(0.0)) | defaults | columns)
 
-    dense = trees.TreeModel.fit_tree(prepared, balanced=True)
-    monkeypatch.setattr(trees, "MAX_INDICATORS_PER_FIT", 5)
-    screened = trees.TreeModel.fit_tree(prepared, balanced=True)
 
-    assert len(screened.groves[0].slots) < len(dense.groves[0].slots) / 2
-    assert screened.importances().where("feature LIKE 'station%' AND importance > 0").count() >= 2
-    expected, actual = (
-        model.score(dataset.where("split = 'train'")).toPandas().sort_values("row_id") for model in (dense, screened)
-    )
-    assert np.allclose(actual.prob, expected.prob, rtol=0, atol=1e-9)
+def test_a_tree_can_split_on_stations_too_rare_for_any_sample(spark):
+    is_rare = F.col("id") < 10
+    station = F.when(is_rare, F.concat(F.lit("Rare "), F.col("id") % 5)).otherwise("Common")
+    dataset = made_up_dataset(spark, 120_000, station=station, **{LABEL: is_rare.cast("int")})
+    prepared = training.TrainingSet.prepare(dataset)
+    scored = trees.TreeModel.fit_tree(prepared, balanced=False).score(dataset.where("id < 20"))
+    assert all(row.prob == pytest.approx(row[LABEL]) for row in scored.collect())
+    assert prepared.for_trees(False, max_rows=5000).count() == pytest.approx(5000, rel=0.05)
 
 
-def test_a_forest_over_many_indicators_offers_each_to_one_grove(spark, sample_dir, matrix, monkeypatch):
-    monkeypatch.setattr(trees, "MAX_INDICATORS_PER_FIT", (len(matrix.features.columns) - len(NUMERIC_PREDICTORS)) // 2)
-    dataset = datasets.read_dataset(spark, sample_dir, date(2025, 9, 5))
+def test_one_forest_takes_over_a_thousand_stations_and_still_ranks_well(spark, sample_dir, matrix):
+    # The sample's days are dealt out to made-up stations.
+    station = (F.abs(F.hash("row_id")) % 1100).cast("string")
+    dataset = datasets.read_dataset(spark, sample_dir, date(2025, 9, 5)).withColumn("station", station)
     forest = trees.TreeModel.fit_forest(training.TrainingSet.prepare(dataset), balanced=True)
-
-    assert len(forest.groves) > 1
-    assert sum(grove.n_trees for grove in forest.groves) == 200
-    offered = [slot for grove in forest.groves for slot in grove.slots[len(NUMERIC_PREDICTORS) :]]
-    assert sorted(offered) == list(forest.encoder.indicator_slots)
-    assert forest.importances().toPandas().importance.sum() == pytest.approx(1)
+    assert forest.fitted.getNumTrees == 200 and forest.fitted.numFeatures == forest.encoder.n_features > 1100
     prob = forest.score(dataset).toPandas().set_index("row_id").prob
     assert np.average(prob[matrix.train.index], weights=matrix.weights("balanced")) == pytest.approx(0.5, abs=0.08)
     assert area_under_roc(matrix.test[LABEL], prob[matrix.test.index]) >= matrix.baseline_area - 0.05
 
 
+def test_the_long_export_takes_thousands_of_features(spark):
+    dataset = made_up_dataset(spark, 3001, station=F.col("id").cast("string"), rain_mm=F.lit(2.0))
+    counts = FeatureEncoder.fit(dataset).long_features(dataset, ["id"]).groupBy("value").agg(F.count_distinct("feature"))
+    assert dict(counts.collect()) == {1.0: 3000, 2.0: 1}
+
+
 def test_forests_are_calibrated_and_rank_the_held_out_days(spark, sample_dir, matrix):
     for weighting, own in scores_by_weighting(modelling.forest_scores(spark, sample_dir), matrix).items():
         bias = np.average(own.prob[matrix.train.index] - matrix.train[LABEL], weights=matrix.weights(weighting))
@@ -218,13 +220,51 @@ def test_the_experiment_ranks_six_useful_models_and_writes_its_findings(spark, s
     sizes |= {"forest_importances": n_features, "logistic_coefficients": n_features}
     assert {name: output.read(name).count() for name in sizes} == sizes
 
+    store, scored = ModelStore(output), output.read("test_scores")
+    assert store.load().candidate.name == listed.rank_no.idxmin()
+    for candidate in (BALANCED_LOGISTIC, TREE, BALANCED_FOREST):
+        again = store.load(candidate.key).predict(scored).toPandas()
+        assert len(again) == len(matrix.test) and np.allclose(again.prob, again[candidate.column], rtol=0, atol=1e-12)
+
 
-def test_the_whole_study_trains_once_and_then_only_reads(spark, mixed_dir, brute_force, tmp_path):
-    first, again = (study.raw_to_risk_report(spark, mixed_dir, str(tmp_path)).toPandas() for _ in range(2))
+def test_loaded_models_score_like_the_fitted_ones_and_one_is_best(spark, mixed_dir, tmp_path):
+    quick = Settings(inverse_penalty=0.001, forest_trees=3)
+    scores = model_choice.saved_model_scores(spark, mixed_dir, str(tmp_path), settings=quick, threshold=0.4).toPandas()
+    assert scores.groupby("model").size().to_dict() == dict.fromkeys(MODEL_NAMES, len(Matrix(mixed_dir).test))
+    assert np.allclose(scores.prob, scores.fitted_prob, rtol=0, atol=1e-12) and (scores.pred == (scores.prob >= 0.4)).all()
+    best, recalls = ModelStore(OutputFolder(spark, str(tmp_path))).load(), scores[scores[LABEL] == 1].groupby("model").pred.mean()
+    assert set(scores[scores.is_best].model) == {best.candidate.name} and recalls[best.candidate.name] == recalls.max()
+    assert (best.threshold, best.candidate.settings) == (0.4, quick)
+
+
+def test_the_search_validates_on_late_training_dates_and_tests_only_its_winner(spark, sample_dir, matrix, tmp_path):
+    found = model_choice.model_settings_search(spark, sample_dir, str(tmp_path), settings=Settings(forest_trees=5))
+    ranked, dates = found.toPandas().sort_values("rank_no"), sorted(set(matrix.train.obs_date))
+    validation = matrix.train[matrix.train.obs_date >= dates[len(dates) * 4 // 5]]
+    sizes = (len(matrix.train) - len(validation), len(validation), validation[LABEL].sum())
+    assert list(zip(ranked.n_fit, ranked.n_valid, ranked.n_positive, strict=True)) == [sizes] * 6
+    assert ranked.recall.is_monotonic_decreasing and (ranked.roc_auc > 0.5).all() and ranked.roc_auc.nunique() == 6
+    assert list(ranked.test_roc_auc.notna()) == [True] + [False] * 5
+
+    test = datasets.read_dataset(spark, sample_dir, date(2025, 9, 5)).where("split = 'test'")
+    scored = ModelStore(OutputFolder(spark, str(tmp_path))).load().predict(test).toPandas()
+    assert area_under_roc(scored[LABEL], scored.prob) == pytest.approx(ranked.test_roc_auc.iloc[0], abs=5.1e-5)
+
+
+def test_the_whole_study_trains_once_and_then_only_reads(spark, sample_dir, tmp_path):
+    first, again = (
+        study.raw_to_risk_report(spark, sample_dir, str(tmp_path), categorical=["district"]).toPandas() for _ in range(2)
+    )
     listed = assert_ranked_comparison(first)
-    days = [row["obs_date"] for row in brute_force.raw_to_model_ready if all(row[name] is not None for name in HISTORY)]
-    n_train = sum(day < date(2025, 9, 5) for day in days)
-    assert set(zip(listed.n_train, listed.n_test, strict=True)) == {(n_train, len(days) - n_train)}
+    output = OutputFolder(spark, str(tmp_path))
+    days = output.read("model_ready").toPandas().dropna(subset=list(HISTORY))
+    test = days[days.obs_date >= date(2025, 9, 5)]
+    assert set(zip(listed.n_train, listed.n_test, strict=True)) == {(len(days) - len(test), len(test))}
+    assert (listed.recall.to_numpy()[3:] >= listed.recall.to_numpy()[:3]).all() and (listed.roc_auc > 0.5).all()
+    without_trees = listed.roc_auc[~listed.index.str.contains("Tree")]
+    assert (without_trees >= area_under_roc(test[LABEL], test.daily_max_aqhi.fillna(0)) - 0.1).all()
+    exported, used = (set(output.read(name).toPandas().feature) for name in ("feature_slots", "forest_importances"))
+    assert exported == used and not any(name.startswith("station") for name in used)
     assert first.equals(again)
     assert not list(Path(tmp_path).rglob("v000002"))
 
