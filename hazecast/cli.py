@@ -4,12 +4,15 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from hazecast.domain import CATEGORICAL_PREDICTORS, STUDY_PERIOD, Period
 from hazecast.jobs import Job, all_jobs
+from hazecast.models.training import Settings
+from hazecast.operators.columns import strip_column_names
 from hazecast.session import build_session
 from hazecast.sources.landing import land_files
 from hazecast.storage.output import OutputFolder
@@ -21,7 +24,13 @@ _OPTIONS = {
     "since": {"type": date.fromisoformat, "help": "messages received from this day on are the update"},
     "off_scale": {"type": float, "help": "the reading that 10+ counts as"},
     "categorical": {"nargs": "*", "choices": CATEGORICAL_PREDICTORS, "help": "predictors that get indicators"},
-    "named_columns": {"action": "store_true", "help": "write a column per feature instead of vectors"},
+    "long_form": {"action": "store_true", "help": "write a row per feature and value instead of vectors"},
+    "overrides": {"metavar": "CSV", "help": "headed file that assigns each station in it to a feature, index_right"},
+    "threshold": {"type": float, "help": "the least probability that raises an alert"},
+    "inverse_penalties": {"nargs": "+", "type": float, "help": "settings to try for logistic regression"},
+    "depths": {"nargs": "+", "type": int, "help": "depths to try for trees and forests"},
+    "max_km": {"type": float, "help": "the greatest distance over which weather is borrowed"},
+    "files_per_batch": {"type": int, "help": "the most files in one batch of the stream"},
     "partition_days": {"type": int, "help": "days per partition of the stored tables"},
     "bins": {"type": int, "help": "number of bins"},
     "count": {"type": int, "help": "rows on each side"},
@@ -49,6 +58,9 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     if "period" in parameters:
         command.add_argument("--start", type=date.fromisoformat, default=STUDY_PERIOD.start, help="first day")
         command.add_argument("--end", type=date.fromisoformat, default=STUDY_PERIOD.end, help="last day")
+    for field in fields(Settings) if "settings" in parameters else ():
+        option = f"--{field.name.replace('_', '-')}"
+        command.add_argument(option, type=field.type, default=field.default, help="model setting, by default %(default)s")
     for name, settings in _OPTIONS.items():
         if name in parameters:
             command.add_argument(f"--{name.replace('_', '-')}", default=parameters[name].default, **settings)
@@ -73,6 +85,10 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = {name: value for name, value in vars(arguments).items() if name in parameters}
     if "period" in parameters:
         options["period"] = Period(arguments.start, arguments.end)
+    if "settings" in parameters:
+        options["settings"] = Settings(**{field.name: getattr(arguments, field.name) for field in fields(Settings)})
+    if options.get("overrides"):
+        options["overrides"] = strip_column_names(spark.read.csv(arguments.overrides, header=True, escape='"'))
     result = job(spark, **options)
     if arguments.output_dir and "output_dir" not in parameters:
         result = OutputFolder(spark, arguments.output_dir).save(arguments.command, result)

@@ -29,6 +29,11 @@ def trimmed(text: ColumnOrName) -> Column:
     return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
+def without_byte_order_mark(text: Column) -> Column:
+    """The text without the byte order mark that it may begin with."""
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def null_if_empty(text: ColumnOrName) -> Column:
     """The text, or null if it has no characters."""
     return F.nullif(as_column(text), F.lit(""))

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, StringType, StructField
 
 from hazecast.operators.columns import constant_table, tagged, union_all
 
@@ -47,8 +48,12 @@ def null_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_counts(df: DataFrame, checks: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Per named key, the rows beyond each key's first and the keys that repeat. Nulls are equal."""
+def duplicate_counts(df: DataFrame, checks: Mapping[str, Sequence[str]], weight: str | None = None) -> DataFrame:
+    """Per named key, the rows beyond each key's first and the keys that repeat. Nulls are equal.
+
+    ``weight`` counts pre-aggregated rows.
+    """
+    count = (F.sum(weight) if weight else F.count("*")).alias("count")
     n_rows = F.coalesce(F.sum("count"), F.lit(0))
     figures = (
         n_rows.alias("n_rows"),
@@ -56,7 +61,24 @@ def duplicate_counts(df: DataFrame, checks: Mapping[str, Sequence[str]]) -> Data
         (n_rows - F.count("*")).alias("n_duplicates"),
         F.count_if(F.col("count") > 1).alias("n_repeated_keys"),
     )
-    return union_all(tagged(df.groupBy(*key).count().agg(*figures), check_name=name) for name, key in checks.items())
+    return union_all(tagged(df.groupBy(*key).agg(count).agg(*figures), check_name=name) for name, key in checks.items())
+
+
+def control_totals(df: DataFrame) -> DataFrame:
+    """Per column the rows and nulls, and the ``n_distinct`` values of a text or date or the ``total`` of a number."""
+
+    def entry(field: StructField) -> Column:
+        is_counted = isinstance(field.dataType, StringType | DateType)
+        amount = F.col(field.name) if isinstance(field.dataType, NumericType) else F.lit(None)
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.count("*").alias("n_rows"),
+            F.count_if(F.isnull(field.name)).alias("n_null"),
+            (F.count_distinct(field.name) if is_counted else F.lit(None).cast("bigint")).alias("n_distinct"),
+            F.sum(amount.cast("double")).alias("total"),
+        )
+
+    return df.agg(F.array(*map(entry, df.schema)).alias("entries")).select(F.inline("entries"))
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -26,6 +26,12 @@ def roll_up_days(hourly: DataFrame) -> DataFrame:
     return hourly.where(F.col("obs_date").isNotNull()).groupBy(*DAY_KEY).agg(*daily_figures())
 
 
+def day_completeness(days: DataFrame) -> DataFrame:
+    """How many station-days have each number of hours, from their ``rows`` and their ``readings``."""
+    counts = days.unpivot([], ["rows", "readings"], "measure", "n_hours")
+    return counts.groupBy("measure", "n_hours").agg(F.count("*").alias("n_station_days"))
+
+
 def with_history(days: DataFrame, by_calendar: bool = False) -> DataFrame:
     """Add the lags and trailing means of the daily peak. Later days never change them."""
     lagged = with_shifted(days, **_PEAK_SERIES, offsets=LAGS, by_calendar=by_calendar)

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.domain import DISTRICT_COLUMNS, STUDY_PERIOD, Period
-from hazecast.functions.geometry import bounding_box, dms_to_degrees, point_wkt
+from hazecast.functions.geometry import dms_to_degrees, point_wkt
 from hazecast.jobs import job
-from hazecast.operators.columns import tagged, union_all
+from hazecast.operators.columns import require_columns, tagged, union_all
 from hazecast.operators.spatial import RegionGrid
 from hazecast.plans.daily import roll_up_days, with_features
 from hazecast.plans.hourly import MonthlyReports
 from hazecast.session import concurrently
-from hazecast.sources.boundaries import PROPERTIES, read_districts
+from hazecast.sources.boundaries import PROPERTIES, read_districts, with_size_and_extent
 from hazecast.sources.inputs import read_table
 from hazecast.sources.series import WEATHER_KINDS, WeatherKind
 from hazecast.storage.output import OutputFolder
+from hazecast.storage.scratch import staged
 
 MAP_COLUMNS = ("entry_no", "station_name", "geometry", "index_right", *PROPERTIES)
 
@@ -60,6 +61,22 @@ def districts_by_station(located_sites: DataFrame, overrides: DataFrame | None =
     return listed.distinct()
 
 
+def resolve_overrides(overrides: DataFrame, data_dir: str) -> DataFrame:
+    """Complete a table of ``station`` and ``index_right`` with that feature's names. An unknown feature is an error."""
+    wanted = require_columns(overrides, ("station", "index_right"), "the overrides")
+    wanted = wanted.select(F.col("station").cast("string"), F.col("index_right").cast("bigint")).distinct()
+    features = read_districts(read_table(overrides.sparkSession, data_dir, "district_shapes")).select(*DISTRICT_COLUMNS)
+    if unknown := wanted.join(features, "index_right", "left_anti").first():
+        raise ValueError(f"the override of {unknown.station} names feature {unknown.index_right}, which does not exist")
+    return staged(wanted.join(features, "index_right").select("station", *DISTRICT_COLUMNS))
+
+
+def without_district(located_days: DataFrame) -> DataFrame:
+    """The stations none of whose days has a district, with their ``n_days``."""
+    counts = located_days.groupBy("station").agg(F.count("*").alias("n_days"), F.count("index_right").alias("n_located"))
+    return counts.where(F.col("n_located") == 0).drop("n_located")
+
+
 def with_districts(days: DataFrame, station_districts: DataFrame) -> DataFrame:
     """Each station-day once per district of its station; an unlisted station keeps its rows."""
     return days.join(station_districts, "station", "left")
@@ -68,14 +85,7 @@ def with_districts(days: DataFrame, station_districts: DataFrame) -> DataFrame:
 @job
 def district_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the GeoJSON boundaries as a table of each district's properties, size and extent."""
-    districts = read_districts(read_table(spark, data_dir, "district_shapes"))
-    rings = F.flatten("polygons")
-    sizes = {
-        "n_polygons": F.array_size("polygons"),
-        "n_holes": F.aggregate("polygons", F.lit(0), lambda n, part: n + F.greatest(F.array_size(part) - 1, F.lit(0))),
-        "n_vertices": F.array_size(F.flatten(rings)),
-    }
-    return districts.withColumns({**sizes, **bounding_box(F.flatten(rings))}).drop("polygons")
+    return with_size_and_extent(read_districts(read_table(spark, data_dir, "district_shapes")))
 
 
 @job
@@ -125,6 +135,7 @@ def daily_features_with_district(
 ) -> DataFrame:
     """Give each station-day of the reports its district, and write the result as ``located_daily``."""
     output = OutputFolder(spark, output_dir)
+    overrides = None if overrides is None else resolve_overrides(overrides, data_dir)
     districts, hourly = concurrently(
         spark,
         lambda: output.save("air_station_map", districts_by_station(air_station_districts(spark, data_dir), overrides)),

@@ -15,7 +15,7 @@ from hazecast.operators.columns import tagged
 from hazecast.operators.dedup import first_and_aggregates, keep_first
 from hazecast.operators.ordering import with_rank
 from hazecast.operators.timeseries import calendar_gaps
-from hazecast.plans.daily import roll_up_days, strict_rows, with_features
+from hazecast.plans.daily import day_completeness, roll_up_days, strict_rows, with_features
 from hazecast.sources.feed import read_feed, rejected_messages, type_messages, usable_messages
 from hazecast.storage.output import OutputFolder
 from hazecast.storage.scratch import checkpointed
@@ -85,12 +85,7 @@ def strict_model_rows(spark: SparkSession, data_dir: str, output_dir: str | None
 def completeness_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count station-days by how many hours they have, and by how many of those hold a reading."""
     days = _first_readings(spark, data_dir).groupBy(*DAY_KEY)
-    return (
-        days.agg(F.count("*").alias("rows"), F.count("aqhi").alias("readings"))
-        .unpivot([], ["rows", "readings"], "measure", "n_hours")
-        .groupBy("measure", "n_hours")
-        .agg(F.count("*").alias("n_station_days"))
-    )
+    return day_completeness(days.agg(F.count("*").alias("rows"), F.count("aqhi").alias("readings")))
 
 
 @job

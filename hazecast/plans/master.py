@@ -19,10 +19,9 @@ from hazecast.domain import (
     WIND,
 )
 from hazecast.operators.columns import require_columns, trim_columns, union_all
-from hazecast.operators.dedup import keep_first
 from hazecast.operators.quality import duplicate_counts, null_profile, value_shares
 from hazecast.plans.daily import rows_with_target
-from hazecast.plans.weather import DISTRICT_DAY, source_order
+from hazecast.plans.weather import DISTRICT_DAY
 from hazecast.sources.series import WEATHER_KINDS, WeatherKind
 from hazecast.storage.output import OutputFolder
 
@@ -36,21 +35,21 @@ _AIR_KEY = (*DISTRICT_DAY, "station")
 def build_master(air: DataFrame, weather: Mapping[str, DataFrame]) -> DataFrame:
     """Every labelled station-day with the rain, wind and temperature of its district.
 
-    ``weather`` holds the daily table of each kind. A district's weather is that of its first station
+    ``weather`` holds each kind by district and day. A district's weather is that of its first station
     in catalogue order with a row that day, never an average, so the joins add and remove no rows.
     All three joins share one key and so one shuffle of the station-days.
     """
     master = rows_with_target(_air_input(air)).withColumn(TARGET, F.col(TARGET).try_cast("int"))
     for kind in WEATHER_KINDS:
-        chosen = keep_first(_weather_input(weather, kind), DISTRICT_DAY, source_order(kind))
-        master = master.join(chosen.drop(*source_order(kind)), list(DISTRICT_DAY), "left")
+        master = master.join(_weather_input(weather, kind).drop("n_rows"), list(DISTRICT_DAY), "left")
     return master.select(*MASTER_COLUMNS)
 
 
 def repeated_input_keys(air: DataFrame, weather: Mapping[str, DataFrame]) -> DataFrame:
     """How often each input of the merge repeats its key. For weather, these rows go unused."""
     checks = [duplicate_counts(_air_input(air), {"air": _AIR_KEY})]
-    checks += [duplicate_counts(_weather_input(weather, kind), {kind.name: DISTRICT_DAY}) for kind in WEATHER_KINDS]
+    for kind in WEATHER_KINDS:
+        checks.append(duplicate_counts(_weather_input(weather, kind), {kind.name: DISTRICT_DAY}, weight="n_rows"))
     return union_all(checks)
 
 
@@ -72,6 +71,5 @@ def _air_input(air: DataFrame) -> DataFrame:
 
 
 def _weather_input(weather: Mapping[str, DataFrame], kind: WeatherKind) -> DataFrame:
-    days = weather[kind.name].withColumnRenamed("rain_mm_imputed", "rain_mm")
-    required = (*DISTRICT_DAY, *source_order(kind), *WEATHER_COLUMNS[kind.name])
-    return trim_columns(require_columns(days, required, f"the daily {kind.name} table"), "district")
+    required = (*DISTRICT_DAY, "n_rows", *WEATHER_COLUMNS[kind.name])
+    return require_columns(weather[kind.name], required, f"the {kind.name} table by district")

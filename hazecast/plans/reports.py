@@ -1,9 +1,19 @@
 """Jobs on the monthly reports, from raw files to daily features."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.domain import DAILY_INDEX, DAY_KEY, HISTORY, HOUR_COUNTS, LABEL, STUDY_PERIOD, TARGET, Period
+from hazecast.domain import (
+    DAILY_INDEX,
+    DAY_KEY,
+    HISTORY,
+    HOUR_COUNTS,
+    HOURS_PER_DAY,
+    LABEL,
+    STUDY_PERIOD,
+    TARGET,
+    Period,
+)
 from hazecast.functions.readings import reading_columns
 from hazecast.jobs import job
 from hazecast.operators.columns import tagged, union_all
@@ -11,6 +21,7 @@ from hazecast.operators.distributions import describe, tally_values
 from hazecast.operators.quality import table_summary
 from hazecast.plans.daily import (
     daily_figures,
+    day_completeness,
     roll_up_days,
     rows_with_target,
     sorted_features,
@@ -146,5 +157,49 @@ def model_table_profile(spark: SparkSession, data_dir: str, period: Period = STU
     return describe(tally_values(rows_with_target(with_features(roll_up_days(hourly))), columns), columns)
 
 
+@job
+def report_hourly_audit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: Period = STUDY_PERIOD,
+    off_scale: float | None = None,
+) -> DataFrame:
+    """Give the size, period, gaps and complete days of the reports' hourly table, per station and in all.
+
+    Exports the sorted stations, the station-days by number of hours and of readings, and the hours of blank days.
+    """
+    hourly = MonthlyReports(read_table(spark, data_dir, "report_files"), period).hourly(off_scale)
+    counts = (F.count("*").alias("rows"), F.count("aqhi").alias("readings"), F.count_if("has_asterisk").alias("starred"))
+    days = staged(hourly.groupBy(*DAY_KEY).agg(*counts))
+    is_dated, rows, readings = F.col("obs_date").isNotNull(), F.col("rows"), F.col("readings")
+    OutputFolder(spark, output_dir).write_all(
+        exports={
+            "reports/stations": days.select("station").distinct().orderBy("station"),
+            "reports/completeness": day_completeness(days.where(is_dated)).orderBy("measure", "n_hours"),
+            "blank_day_hours": hourly.join(staged(days.where(readings == 0)), list(DAY_KEY), "left_semi"),
+        }
+    )
+
+    def total(amount: Column) -> Column:
+        return F.zeroifnull(F.sum(amount))
+
+    figures = (
+        total(rows).alias("n_rows"),
+        F.count_distinct("station").alias("n_stations"),
+        total(rows - readings).alias("n_missing"),
+        total(F.col("starred")).alias("n_starred"),
+        total(F.when(~is_dated, rows)).alias("n_undated"),
+        F.min("obs_date").alias("first_date"),
+        F.max("obs_date").alias("last_date"),
+        F.count_if(is_dated).alias("n_days"),
+        F.count_if(is_dated & (rows == HOURS_PER_DAY)).alias("n_days_24_rows"),
+        F.count_if(is_dated & (readings == HOURS_PER_DAY)).alias("n_days_24_readings"),
+        F.count_if(is_dated & (readings == 0)).alias("n_blank_days"),
+    )
+    per_station = tagged(days.groupBy("station").agg(*figures), scope="station")
+    return per_station.unionByName(tagged(days.agg(*figures), scope="all"), allowMissingColumns=True)
+
+
 def _open_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.open_files(read_table(spark, data_dir, "report_files"))

@@ -9,9 +9,12 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazecast.domain import CATEGORICAL_PREDICTORS, DAY_KEY, HOUR_KEY, SPLIT_DATE, STUDY_PERIOD, Period
 from hazecast.jobs import job
+from hazecast.models.encoding import FeatureEncoder
+from hazecast.models.training import DEFAULT_SETTINGS, Settings
 from hazecast.operators.columns import require_columns, tagged
 from hazecast.plans import districts, master, weather
 from hazecast.plans.daily import roll_up_days, sorted_features
@@ -35,20 +38,40 @@ RAW_TABLES = (
 
 
 class Study:
-    """The stages of one run. Each method brings its own tables, and those before it, up to date."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, period: Period) -> None:
-        concurrently(spark, *(partial(check_table, spark, data_dir, name) for name in RAW_TABLES))
-        inputs = fingerprint(spark, data_dir, *RAW_TABLES)
-        self.spark, self.data_dir, self.period = spark, data_dir, period
-        self.output = OutputFolder(spark, output_dir, stamp=f"{period.start}..{period.end} {inputs}")
+    """The stages of one run. Each method brings its own tables, and those before it, up to date.
+
+    ``10+`` is read as ``off_scale``, by default as missing. ``overrides`` assigns each ``station`` in it
+    to the district feature ``index_right``, whatever the catalogue says. Changing either redoes only
+    the stages that depend on it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None,
+        period: Period,
+        off_scale: float | None = None,
+        overrides: DataFrame | None = None,
+    ) -> None:
+        inputs, *_ = concurrently(
+            spark,
+            partial(fingerprint, spark, data_dir, *RAW_TABLES),
+            *(partial(check_table, spark, data_dir, name) for name in RAW_TABLES),
+        )
+        self.spark, self.data_dir, self.period, self.off_scale = spark, data_dir, period, off_scale
+        self.overrides = None if overrides is None else districts.resolve_overrides(overrides, data_dir)
+        assigned = None if overrides is None else self.overrides.agg(F.bit_xor(F.xxhash64("*"))).first()[0]
+        self._sources = OutputFolder(spark, output_dir, stamp=f"{period.start}..{period.end} {inputs}")
+        self._readings, self._places = self._sources.restamped(off_scale), self._sources.restamped(assigned)
+        self.output = self._sources.restamped(off_scale, assigned)
 
     def hourly(self) -> DataFrame:
         """Write ``hourly`` from the reports, and list the months that gave nothing."""
-        if not self.output.is_finished("hourly", *INGEST_FINDINGS):
+        if not (self._readings.is_finished("hourly") and self._sources.is_finished(*INGEST_FINDINGS)):
             monthly = self._parse_reports()
-            save_hourly = partial(self.output.save, "hourly", monthly.hourly)
-            concurrently(self.spark, save_hourly, partial(monthly.write_findings, self.output))
+            save_hourly = partial(self._readings.save, "hourly", partial(monthly.hourly, self.off_scale))
+            concurrently(self.spark, save_hourly, partial(monthly.write_findings, self._sources))
         return require_columns(self.output.read("hourly"), (*HOUR_KEY, "aqhi", "has_asterisk"), "the hourly table")
 
     def daily(self, keep_hourly: bool = True) -> DataFrame:
@@ -56,35 +79,51 @@ class Study:
         stored = self.hourly() if keep_hourly else None
 
         def features() -> DataFrame:
-            return sorted_features(roll_up_days(self._parse_reports().hourly() if stored is None else stored))
+            hours = self._parse_reports().hourly(self.off_scale) if stored is None else stored
+            return sorted_features(roll_up_days(hours))
 
-        return self.output.save("daily", features)
+        return self._readings.save("daily", features)
 
     def station_maps(self) -> None:
-        """Write the map from stations to districts for the air and each weather catalogue."""
-        if self.output.is_finished("air_station_map", *(kind.station_map for kind in WEATHER_KINDS)):
+        """Write the overrides, and the map from stations to districts for the air and each weather catalogue."""
+        weather_maps = (kind.station_map for kind in WEATHER_KINDS)
+        if self._places.is_finished("air_station_map") and self._sources.is_finished(*weather_maps):
             return
+        if self.overrides is not None:
+            self._places.export("overrides", self.overrides)
         grid = districts.district_grid(self.spark, self.data_dir)
-        air = districts.districts_by_station(districts.locate_air_stations(self._read("air_stations"), grid))
-        self.output.write_all({"air_station_map": air, **districts.station_maps(self.spark, self.data_dir, grid)})
+        sites = districts.locate_air_stations(self._read("air_stations"), grid)
+        concurrently(
+            self.spark,
+            partial(self._places.save, "air_station_map", districts.districts_by_station(sites, self.overrides)),
+            partial(self._sources.write_all, districts.station_maps(self.spark, self.data_dir, grid)),
+        )
 
-    def weather(self) -> dict[str, DataFrame]:
-        """Write the station maps, the daily table of each kind of weather, and the sources that failed."""
-        return weather.write_weather(self.output, self.data_dir, WEATHER_KINDS, self.period, self.station_maps)
+    def master(self, keep_hourly: bool = True, also: Sequence[str] = ()) -> DataFrame:
+        """Write ``located_daily`` and ``master``, the stations without a district, and the repeats in the inputs.
 
-    def master(self, keep_hourly: bool = True) -> DataFrame:
-        """Write ``located_daily`` and ``master``, and how often the inputs of the merge repeat a key."""
-        daily, weather_days = concurrently(self.spark, partial(self.daily, keep_hourly), self.weather)
+        The weather is written by district, and ``also`` in these forms.
+        """
+        forms = [weather.BY_DISTRICT, *also]
+        daily, _ = concurrently(
+            self.spark,
+            partial(self.daily, keep_hourly),
+            partial(weather.write_weather, self._sources, self.data_dir, WEATHER_KINDS, forms, self.period, self.station_maps),
+        )
+        weather_days = {kind.name: self.output.read(kind.table(weather.BY_DISTRICT)) for kind in WEATHER_KINDS}
         air = districts.with_districts(daily, self.output.read("air_station_map"))
         self.output.write_all(
             tables={"master": lambda: master.build_master(air, weather_days), "located_daily": air},
-            exports={"reports/input_repeats": lambda: master.repeated_input_keys(air, weather_days)},
+            exports={
+                "reports/input_repeats": lambda: master.repeated_input_keys(air, weather_days),
+                "reports/unlocated_stations": districts.without_district(air),
+            },
         )
         return require_columns(self.output.read("master"), master.MASTER_COLUMNS, "the master table")
 
     def model_ready(self) -> DataFrame:
         """Write ``model_ready``: the master table with missing weather flagged and filled."""
-        merged = self.master()
+        merged = self.master(also=[weather.DAILY])
         ready, _ = concurrently(
             self.spark,
             partial(self.output.save, "model_ready", lambda: build_model_ready(merged)),
@@ -97,17 +136,19 @@ class Study:
         """Write the exploratory tables of ``model_ready`` to ``profile/``, and return that of its columns."""
         return write_profile(self.output.subfolder("profile"), self.model_ready())
 
-    def risk_report(self, split_date: date, categorical: Sequence[str]) -> DataFrame:
+    def dataset(self, split_date: date) -> DataFrame:
+        """Write ``dataset``: the label and predictors of the days with full history, in two splits."""
+        rows = require_columns(model_rows(self.model_ready(), split_date), ("index_right", *DATASET_COLUMNS), "model rows")
+        return self.output.restamped(split_date).save("dataset", rows)
+
+    def risk_report(self, split_date: date, categorical: Sequence[str], settings: Settings) -> DataFrame:
         """Write the training and test sets and the findings on them, and return the ranked models."""
-        rows = model_rows(self.model_ready(), split_date)
-        # Other modelling choices redo these stages only.
-        stamp = f"{self.output.stamp} {split_date} {sorted(categorical)}"
-        output = OutputFolder(self.spark, str(self.output.path), stamp)
-        dataset = output.save("dataset", require_columns(rows, ("index_right", *DATASET_COLUMNS), "the model rows"))
+        dataset = self.dataset(split_date)
+        encoder, output = FeatureEncoder.fit(dataset, categorical), self.output.restamped(split_date, sorted(categorical))
         ranking, _ = concurrently(
             self.spark,
-            partial(run_experiment, output, dataset, categorical),
-            partial(write_splits, output, dataset, [*DAY_KEY, "index_right"]),
+            partial(run_experiment, output.restamped(settings), dataset, encoder, settings),
+            partial(write_splits, output, dataset, encoder, [*DAY_KEY, "index_right"]),
         )
         return ranking
 
@@ -120,10 +161,15 @@ class Study:
 
 @job
 def master_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = STUDY_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: Period = STUDY_PERIOD,
+    off_scale: float | None = None,
+    overrides: DataFrame | None = None,
 ) -> DataFrame:
     """Join each labelled station-day of the reports to its district's rain, wind and temperature."""
-    study = Study(spark, data_dir, output_dir, period)
+    study = Study(spark, data_dir, output_dir, period, off_scale, overrides)
     merged = study.master(keep_hourly=False)
     master.export_master(study.output, merged)
     return merged
@@ -131,10 +177,15 @@ def master_table(
 
 @job
 def master_merge_audit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = STUDY_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: Period = STUDY_PERIOD,
+    off_scale: float | None = None,
+    overrides: DataFrame | None = None,
 ) -> DataFrame:
     """Count the repeated keys in each input of the weather merge, and the repeats in its result."""
-    study = Study(spark, data_dir, output_dir, period)
+    study = Study(spark, data_dir, output_dir, period, off_scale, overrides)
     master.export_master(study.output, study.master(keep_hourly=False))
     before, after = study.output.read("reports/input_repeats"), study.output.read("reports/master_repeats")
     return tagged(before, stage="before").unionByName(tagged(after, stage="after"))
@@ -142,18 +193,28 @@ def master_merge_audit(
 
 @job
 def raw_to_model_ready(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = STUDY_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: Period = STUDY_PERIOD,
+    off_scale: float | None = None,
+    overrides: DataFrame | None = None,
 ) -> DataFrame:
     """Run or resume all data stages, from raw files to the table without gaps in its weather."""
-    return Study(spark, data_dir, output_dir, period).model_ready()
+    return Study(spark, data_dir, output_dir, period, off_scale, overrides).model_ready()
 
 
 @job
 def raw_to_exploration_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = STUDY_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: Period = STUDY_PERIOD,
+    off_scale: float | None = None,
+    overrides: DataFrame | None = None,
 ) -> DataFrame:
     """Run or resume all data stages, then save the tables behind the exploratory charts of their result."""
-    return Study(spark, data_dir, output_dir, period).profile()
+    return Study(spark, data_dir, output_dir, period, off_scale, overrides).profile()
 
 
 @job
@@ -164,6 +225,10 @@ def raw_to_risk_report(
     period: Period = STUDY_PERIOD,
     split_date: date = SPLIT_DATE,
     categorical: Sequence[str] = CATEGORICAL_PREDICTORS,
+    settings: Settings = DEFAULT_SETTINGS,
+    off_scale: float | None = None,
+    overrides: DataFrame | None = None,
 ) -> DataFrame:
     """Run or resume the whole study, from raw files to the ranked comparison of six classifiers."""
-    return Study(spark, data_dir, output_dir, period).risk_report(split_date, categorical)
+    study = Study(spark, data_dir, output_dir, period, off_scale, overrides)
+    return study.risk_report(split_date, categorical, settings)

@@ -12,7 +12,7 @@ from hazecast.functions.readings import rain_columns
 from hazecast.functions.text import number
 from hazecast.jobs import job
 from hazecast.operators.columns import trim_columns, union_all
-from hazecast.operators.dedup import first_and_aggregates
+from hazecast.operators.dedup import first_and_aggregates, keep_first
 from hazecast.plans.districts import district_grid, station_maps
 from hazecast.session import concurrently
 from hazecast.sources import series, sheets
@@ -22,6 +22,8 @@ from hazecast.storage.output import OutputFolder
 from hazecast.storage.scratch import checkpointed, staged
 
 DISTRICT_DAY = ("district", "obs_date")
+# The forms in which a kind's weather can be written.
+DAILY, BY_DISTRICT, BY_ENTRY = "daily", "by_district", "by_entry"
 
 _SITE = ("kind", "site")
 
@@ -72,6 +74,26 @@ class WeatherSeries:
         located = days.join(station_map.select(key, *DISTRICT_COLUMNS), key, "left").withColumns(calendar)
         return located.select(*identity, *calendar, *days.drop(*identity).columns, *DISTRICT_COLUMNS)
 
+    def district_days(self, kind: WeatherKind, station_map: DataFrame) -> DataFrame:
+        """The first of ``located_days`` for each trimmed district and date, and the ``n_rows`` there are.
+
+        Namesakes share all their districts, so their days and their districts are each reduced before
+        the two meet, and the counts are multiplied instead of the rows.
+        """
+        key, order = kind.located_by, source_order(kind)
+        per_site = first_and_aggregates(self._measures(kind), [key, "obs_date"], order, F.count("*").alias("n_days"))
+        places = trim_columns(station_map, "district").groupBy(key, "district").agg(F.count("*").alias("n_places"))
+        n_rows = F.sum(F.col("n_days") * F.coalesce("n_places", F.lit(1))).alias("n_rows")
+        per_district = first_and_aggregates(per_site.join(places, key, "left"), DISTRICT_DAY, order, n_rows)
+        return per_district.drop("n_days", "n_places")
+
+    def entry_days(self, kind: WeatherKind) -> DataFrame:
+        """The first of ``days`` for each catalogue entry and date."""
+        return keep_first(self._measures(kind), ["entry_no", "obs_date"], line_columns(kind))
+
+    def _measures(self, kind: WeatherKind) -> DataFrame:
+        return self.days(kind).withColumnRenamed("rain_mm_imputed", "rain_mm")
+
     def _rows_of(self, kind: WeatherKind, measure: str) -> DataFrame:
         return self._lines.where((F.col("kind") == kind.name) & (F.col("measure") == measure))
 
@@ -91,21 +113,32 @@ class WeatherSeries:
 
 
 def write_weather(
-    output: OutputFolder, data_dir: str, kinds: Sequence[WeatherKind], period: Period, write_maps: Callable[[], None]
-) -> dict[str, DataFrame]:
-    """Write each kind's daily table and quarantine, and return the daily tables by kind.
+    output: OutputFolder,
+    data_dir: str,
+    kinds: Sequence[WeatherKind],
+    forms: Sequence[str],
+    period: Period,
+    write_maps: Callable[[], None],
+) -> None:
+    """Write each kind's weather in these forms, and its quarantine.
 
     ``write_maps`` must write the kinds' station maps to ``output``. It runs while the series are parsed.
     """
-    pending = [kind for kind in kinds if not output.is_finished(kind.daily_table, kind.quarantine)]
-    if pending:
-        parse = partial(WeatherSeries, output.spark, data_dir, pending, period)
-        _, parsed = concurrently(output.spark, write_maps, parse)
-        output.write_all(
-            tables={kind.daily_table: parsed.located_days(kind, output.read(kind.station_map)) for kind in pending},
-            exports={kind.quarantine: parsed.failures(kind) for kind in pending},
-        )
-    return {kind.name: output.read(kind.daily_table) for kind in kinds}
+    pending = [kind for kind in kinds if not output.is_finished(*map(kind.table, forms), kind.quarantine)]
+    if not pending:
+        write_maps()
+        return
+    _, parsed = concurrently(output.spark, write_maps, partial(WeatherSeries, output.spark, data_dir, pending, period))
+
+    def table(kind: WeatherKind, form: str) -> DataFrame:
+        if form == BY_ENTRY:
+            return parsed.entry_days(kind)
+        return {DAILY: parsed.located_days, BY_DISTRICT: parsed.district_days}[form](kind, output.read(kind.station_map))
+
+    output.write_all(
+        tables={kind.table(form): partial(table, kind, form) for kind in pending for form in forms},
+        exports={kind.quarantine: parsed.failures(kind) for kind in pending},
+    )
 
 
 def _failures(statuses: DataFrame) -> DataFrame:
@@ -120,7 +153,8 @@ def _run_weather_job(
     def write_map() -> None:
         output.write_all(station_maps(spark, data_dir, district_grid(spark, data_dir), [kind]))
 
-    return write_weather(output, data_dir, [kind], period, write_map)[kind.name]
+    write_weather(output, data_dir, [kind], [DAILY], period, write_map)
+    return output.read(kind.table(DAILY))
 
 
 @job

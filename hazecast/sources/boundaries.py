@@ -1,16 +1,30 @@
 """District boundaries given as GeoJSON features."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.functions.building import let
+from hazecast.functions.geometry import bounding_box
+
 # The feature property behind each district column: its letter, English name and Chinese name.
 PROPERTIES = {"district_no": "地區號碼", "district": "District", "district_zh": "地區"}
 
 _POLYGON = "array<array<array<double>>>"
 
 
-def read_districts(shapes: DataFrame) -> DataFrame:
-    """One row per feature: ``index_right``, its properties, ``geometry_type`` and ``polygons``.
+def collection_features(text: Column) -> Column:
+    """The features of a collection as JSON texts; null unless the whole text is an object with a list of them."""
+    # The parser stops after the first value. Reaching a marker behind it proves that nothing else follows.
+    marked = F.concat(F.lit("["), text, F.lit(', {"features": []}]'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    values = F.from_json(marked, "array<struct<features: array<string>>>", strict)
+    return let(values, lambda both: F.when(F.array_size(both) == 2, both[0].features))
+
+
+def read_districts(shapes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per feature: ``keep``, ``index_right``, its properties, ``geometry_type`` and ``polygons``.
 
     ``polygons`` nests polygon, ring, position and coordinate for both geometry types, and is empty
     for a feature without geometry.
@@ -18,7 +32,7 @@ def read_districts(shapes: DataFrame) -> DataFrame:
     # The two geometry types nest to different depths, so the coordinates are first kept as text.
     properties = ", ".join(f"`{name}`: string" for name in PROPERTIES.values())
     schema = f"geometry struct<type: string, coordinates: string>, properties struct<{properties}>"
-    features = shapes.select("feature_no", F.from_json("feature", schema).alias("feature"))
+    features = shapes.select(*keep, "feature_no", F.from_json("feature", schema).alias("feature"))
 
     geometry_type, coordinates = F.col("feature.geometry.type"), F.col("feature.geometry.coordinates")
     polygons = (
@@ -27,8 +41,20 @@ def read_districts(shapes: DataFrame) -> DataFrame:
         .otherwise(F.array())
     )
     return features.select(
+        *keep,
         F.col("feature_no").alias("index_right"),
         *(F.col("feature.properties")[source].alias(name) for name, source in PROPERTIES.items()),
         geometry_type.alias("geometry_type"),
         polygons.alias("polygons"),
     )
+
+
+def with_size_and_extent(districts: DataFrame) -> DataFrame:
+    """Replace ``polygons`` by the numbers of polygons, holes and vertices, and by their bounding box."""
+    positions = F.flatten(F.flatten("polygons"))
+    sizes = {
+        "n_polygons": F.array_size("polygons"),
+        "n_holes": F.aggregate("polygons", F.lit(0), lambda n, part: n + F.greatest(F.array_size(part) - 1, F.lit(0))),
+        "n_vertices": F.array_size(positions),
+    }
+    return districts.withColumns({**sizes, **bounding_box(positions)}).drop("polygons")

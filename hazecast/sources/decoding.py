@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.functions.text import BYTE_ORDER_MARK
+from hazecast.functions.text import BYTE_ORDER_MARK, without_byte_order_mark
 
 # Tried in this order on files that are not valid UTF-8. Latin-1 accepts any bytes.
 LEGACY_ENCODINGS = ("big5", "cp950", "latin1")
@@ -31,8 +31,7 @@ def decode_files(
         }
     )
     has_bom = F.col("text").startswith(BYTE_ORDER_MARK)
-    text = F.when(has_bom, F.substr("text", F.lit(2))).otherwise(F.col("text"))
-    return decoded.withColumns({"has_bom": has_bom, "text": text}).drop("_legacy")
+    return decoded.withColumns({"has_bom": has_bom, "text": without_byte_order_mark(F.col("text"))}).drop("_legacy")
 
 
 def _decode_legacy(content: Column, encodings: tuple[str, ...]) -> Column:

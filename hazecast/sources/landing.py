@@ -64,7 +64,7 @@ CATALOGUE_HEADERS = {
         "min_url": "DailyMinimumTemperature_AllYear_url",
     },
 }
-_OPTIONAL_COLUMNS = ("name_zh", "address", "station_type", "website", "current_year_url")
+OPTIONAL_COLUMNS = ("name_zh", "address", "station_type", "website", "current_year_url")
 
 
 def scan_files(spark: SparkSession, path: str) -> DataFrame:
@@ -106,7 +106,7 @@ def scan_catalogue(spark: SparkSession, path: str, table: str) -> DataFrame:
     headers = CATALOGUE_HEADERS[table]
     grids = decode_files(scan_files(spark, path)).withColumn("grid", csv_grid("text"))
     grids = checkpointed(grids.select("folder", "file_name", "grid", header_names("grid").alias("header")))
-    _require_headers(grids, [header for name, header in headers.items() if name not in _OPTIONAL_COLUMNS])
+    _require_headers(grids, [header for name, header in headers.items() if name not in OPTIONAL_COLUMNS])
 
     entry_number, *columns = StructType.fromDDL(SCHEMAS[table])
     values = {}

@@ -55,10 +55,9 @@ class WeatherKind:
         """The name of the output table that gives the stations their districts."""
         return f"{self.name}_station_map"
 
-    @property
-    def daily_table(self) -> str:
-        """The name of the output table with the stations' daily weather."""
-        return f"{self.name}_daily"
+    def table(self, form: str) -> str:
+        """The name of the output table with the stations' weather in this form."""
+        return f"{self.name}_{form}"
 
     @property
     def quarantine(self) -> str:
@@ -95,8 +94,9 @@ def read_linked_lines(links: DataFrame, series: DataFrame) -> DataFrame:
     ``standing``: its position in ``STATUSES``. Every link also has one row without a line, so that
     it is judged even if nothing could be read. An entry's lines stay in the task that parsed them.
     """
+    linked = series.select("url", "body").join(links.select("url"), "url", "left_semi")
     # Bodies compress so well that their stored size must not tempt Spark into broadcasting them.
-    bodies = links.join(series.select("url", "body").hint("merge"), "url", "left")
+    bodies = links.join(linked.hint("merge"), "url", "left")
     lines = _split_bodies(spread_files(bodies, *ENTRY_KEY))
     parts = {name: whole_number(f"{name}_text") for name in ("year", "month", "day")}
     dated = with_columns_once(lines.withColumns(parts), {"obs_date": date_from_parts(*map(F.col, parts))})

@@ -6,7 +6,7 @@ import io
 import json
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 from fractions import Fraction
 from functools import cached_property
@@ -21,6 +21,28 @@ PLACE = ("index_right", "district_no", "district")
 NOWHERE = dict.fromkeys(PLACE)
 TEMPERATURES = {"daily_mean_temp": "mean_url", "daily_max_temp": "max_url", "daily_min_temp": "min_url"}
 LINKS = {"rain": ["all_year_url"], "wind": ["all_year_url"], "temp": list(TEMPERATURES.values())}
+WEATHER_SITE = {
+    "station_name": "WeatherStationName_en",
+    "name_zh": "WeatherStationName_uc",
+    "lon": "GeometryLongitude",
+    "lat": "GeometryLatitude",
+}
+CATALOGUE_HEADERS = {
+    "air": dict(zip((*WEATHER_SITE, "address"), "StationName 中文名稱 LONGITUDE LATITUDE ENGLISH_ADDRESS".split(), strict=True)),
+    **{
+        kind: WEATHER_SITE | {"all_year_url": f"Daily{name}_AllYear_url", "current_year_url": f"Daily{name}_CurrentYear_url"}
+        for kind, name in {"rain": "TotalRainfall", "wind": "MeanWindSpeed"}.items()
+    },
+    "temp": WEATHER_SITE | {
+        f"{link}_url": f"Daily{name}Temperature_AllYear_url"
+        for link, name in {"max": "Maximum", "mean": "Mean", "min": "Minimum"}.items()
+    },
+}
+WEATHER = {
+    "rain": ["rain_mm_imputed", "rain_trace_flag", "rain_occurrence_flag"],
+    "wind": ["daily_mean_wspd"],
+    "temp": list(TEMPERATURES),
+}
 
 
 def trim(text):
@@ -133,11 +155,42 @@ def calendar_of(day, named=False):
     return {**parts, "day_of_week": weekday, "is_weekend": int(day.weekday() >= 5)}
 
 
+def shape_of(index_right, feature):
+    properties, geometry = feature.get("properties") or {}, feature.get("geometry") or {}
+    names = {"district_no": "地區號碼", "district": "District", "district_zh": "地區"}
+    place = {"index_right": index_right, **{name: properties.get(key) for name, key in names.items()}}
+    coordinates = geometry.get("coordinates", [])
+    return place, geometry.get("type"), [coordinates] if geometry.get("type") == "Polygon" else coordinates
+
+
+def describe_shape(place, kind, polygons):
+    positions = [position for polygon in polygons for ring in polygon for position in ring]
+    row = {**place, "geometry_type": kind, "n_polygons": len(polygons), "n_vertices": len(positions)}
+    for (axis, name), extreme in product(enumerate(("lon", "lat")), (min, max)):
+        row[f"{extreme.__name__}_{name}"] = extreme((position[axis] for position in positions), default=None)
+    return {**row, "n_holes": sum(len(polygon) - 1 for polygon in polygons)}
+
+
+def named_records(text):
+    """A CSV text's trimmed header, its records by name, and whether one is too wide."""
+    reader = csv.reader(io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline=""))
+    header, *records = [record for record in reader if record] or [[]]
+    names = [name.strip() for name in header]
+    named = [dict(reversed(list(zip(names, record, strict=False)))) for record in records]
+    return names, named, any(len(record) > len(names) for record in records)
+
+
+def km_between(*points):
+    angles = [tuple(map(math.radians, point)) for point in points]
+    ends = [(math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)) for lon, lat in angles]
+    return 2 * 6371 * math.asin(math.dist(*ends) / 2)
+
+
 class BruteForce:
     """The expected rows of each job over one data folder, as an attribute of the job's name."""
 
-    def __init__(self, data_dir):
-        self.data_dir = data_dir
+    def __init__(self, data_dir, overrides=None):
+        self.data_dir, self.overrides = data_dir, overrides or {}
 
     def table(self, name):
         return load_table(self.data_dir, name)
@@ -275,27 +328,46 @@ class BruteForce:
 
     @cached_property
     def shapes(self):
-        result = []
-        for row in self.table("district_shapes"):
-            feature = json.loads(row["feature"])
-            properties, geometry = feature.get("properties") or {}, feature.get("geometry") or {}
-            names = {"district_no": "地區號碼", "district": "District", "district_zh": "地區"}
-            place = {"index_right": row["feature_no"], **{name: properties.get(key) for name, key in names.items()}}
-            coordinates = geometry.get("coordinates", [])
-            result.append(
-                (place, geometry.get("type"), [coordinates] if geometry.get("type") == "Polygon" else coordinates)
-            )
-        return result
+        return [shape_of(row["feature_no"], json.loads(row["feature"])) for row in self.table("district_shapes")]
 
     @cached_property
     def district_table(self):
-        result = []
-        for place, kind, polygons in self.shapes:
-            positions = [position for polygon in polygons for ring in polygon for position in ring]
-            row = {**place, "geometry_type": kind, "n_polygons": len(polygons), "n_vertices": len(positions)}
-            for (axis, name), extreme in product(enumerate(("lon", "lat")), (min, max)):
-                row[f"{extreme.__name__}_{name}"] = extreme((position[axis] for position in positions), default=None)
-            result.append({**row, "n_holes": sum(len(polygon) - 1 for polygon in polygons)})
+        return [describe_shape(*shape) for shape in self.shapes]
+
+    @cached_property
+    def boundary_landing(self):
+        result, nothing = [], dict.fromkeys(describe_shape(*shape_of(None, {})))
+        for file in self.table("boundary_files"):
+            try:
+                features = json.loads(file["body"].removeprefix("\N{BYTE ORDER MARK}"))["features"] + []
+                status = "ok" if features else "no_features"
+            except (AttributeError, KeyError, TypeError, ValueError):
+                features, status = [], "absent" if file["body"] is None else "unreadable"
+            for row in [describe_shape(*shape_of(*numbered)) for numbered in enumerate(features)] or [dict(nothing)]:
+                row["feature_no"] = row.pop("index_right")
+                result.append({**pick(file, "boundary_id", "folder"), "status": status, **row})
+        return result
+
+    @cached_property
+    def catalogue_landing(self):
+        result, nothing = [], dict.fromkeys({"entry_no"}.union(*CATALOGUE_HEADERS.values()))
+        for file in self.table("catalogue_files"):
+            headers, (encoding, text) = CATALOGUE_HEADERS[file["kind"]], decode(file["file_bytes"])
+            names, records, is_too_wide = named_records(text)
+            absent = {column for column, name in headers.items() if name not in names}
+            faults = {
+                "bad_encoding": encoding != "utf-8",
+                "missing_column": absent - {"name_zh", "address", "current_year_url"},
+                "bad_record": is_too_wide,
+                "no_records": not records,
+            }
+            status = next((fault for fault, applies in faults.items() if applies), "ok")
+            row = {**pick(file, "catalogue_id", "folder", "kind"), "status": status, **nothing}
+            convert = degrees if file["kind"] == "air" else number
+            for entry_no, record in enumerate(records if status == "ok" else []):
+                values = {column: record.get(name) or None for column, name in headers.items()}
+                result.append(row | values | {"entry_no": entry_no} | {axis: convert(values[axis]) for axis in ("lon", "lat")})
+            result += [row] * (status != "ok")
         return result
 
     def places_of(self, x, y):
@@ -343,9 +415,10 @@ class BruteForce:
     @cached_property
     def places_by_station(self):
         distinct = [sites[0] for sites in group(self.air_station_districts, "station_name", *PLACE).values()]
-        return {
-            name: [pick(site, *PLACE) for site in sites] for (name,), sites in group(distinct, "station_name").items()
-        }
+        listed = {name: sites for (name,), sites in group(distinct, "station_name").items()}
+        features = group(self.district_table, "index_right")
+        assigned = {station: features[index_right,] for station, index_right in self.overrides.items()}
+        return {name: [pick(place, *PLACE) for place in places] for name, places in (listed | assigned).items()}
 
     @cached_property
     def daily_features_with_district(self):
@@ -497,17 +570,59 @@ class BruteForce:
 
     @cached_property
     def master_table(self):
-        rain = ["rain_mm_imputed", "rain_trace_flag", "rain_occurrence_flag"]
         result = []
         for day in self.daily_features_with_district:
             if day["target_next_day"] is not None:
                 row = {**day, "target_next_day": int(day["target_next_day"]), "district": trim(day["district"])}
-                for kind, names in {"rain": rain, "wind": ["daily_mean_wspd"], "temp": TEMPERATURES}.items():
+                for kind, names in WEATHER.items():
                     first = self.district_days.get((kind, row["district"], row["obs_date"]), [{}])[0]
                     row |= {name.removesuffix("_imputed"): first.get(name) for name in names}
                 result.append(row)
         return result
 
+    @cached_property
+    def input_repeats(self):
+        """Per kind of weather its rows, distinct district-days, surplus rows and repeated district-days."""
+        result = {}
+        for kind, table in {"rain": self.rainfall_daily, "wind": self.wind_daily, "temp": self.temperature_daily}.items():
+            sizes = Counter((trim(row["district"]), row["obs_date"]) for row in table).values()
+            result[kind] = (len(table), len(sizes), len(table) - len(sizes), sum(size > 1 for size in sizes))
+        return result
+
+    def entries_by_distance(self, district, kind):
+        if district["min_lon"] is None:
+            return []
+        centre = [(district[f"min_{axis}"] + district[f"max_{axis}"]) / 2 for axis in ("lon", "lat")]
+        placed = [(entry, (entry["longitude"], entry["latitude"])) for entry in self.entries(kind)]
+        usable = [(entry, at) for entry, at in placed if None not in at and abs(at[0]) <= 180 and abs(at[1]) <= 90]
+        measured = [(km_between(centre, at), entry["entry_no"], entry["station_name"]) for entry, at in usable]
+        return sorted(measured, key=lambda site: (round(site[0], 8), site[1]))
+
+    @cached_property
+    def nearest_weather_station(self):
+        served, result = group(self.weather_station_districts, "index_right", "kind"), []
+        for district, kind in product(self.district_table, LINKS):
+            if not served[district["index_right"], kind]:
+                nearest = (self.entries_by_distance(district, kind) or [(None, None, None)])[0]
+                named = dict(zip(("distance_km", "entry_no", "station_name"), nearest, strict=True))
+                result.append({**pick(district, "index_right", "district"), "kind": kind, **named})
+        return result
+
+    @cached_property
+    def nearest_weather_fill(self):
+        tables = {"rain": self.rainfall_daily, "wind": self.wind_daily, "temp": self.temperature_daily}
+        result = [pick(day, "station", "obs_date", "index_right", "district") for day in self.master_table]
+        for kind, names in WEATHER.items():
+            measured, columns = group(tables[kind], "entry_no", "obs_date"), [name.removesuffix("_imputed") for name in names]
+            nearby = {district["index_right"]: self.entries_by_distance(district, kind) for district in self.district_table}
+            for day, row in zip(self.master_table, result, strict=True):
+                row |= {**pick(day, *columns), f"{kind}_entry_no": None, f"{kind}_km": None}
+                for km, entry_no, _ in nearby.get(day["index_right"], []):
+                    if row[columns[0]] is None and km <= 50 and (lines := measured[entry_no, day["obs_date"]]):
+                        row |= dict(zip(columns, map(lines[0].get, names), strict=True))
+                        row |= {f"{kind}_entry_no": entry_no, f"{kind}_km": km}
+        return result
+
     @cached_property
     def raw_to_model_ready(self):
         result = [dict(row) for row in self.master_table]
@@ -544,13 +659,10 @@ class BruteForce:
         result = []
         for sheet in self.table("weather_sheets"):
             encoding, text = decode(sheet["file_bytes"])
-            reader = csv.reader(io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline=""))
-            header, *records = [record for record in reader if record] or [[]]
-            names = [name.strip() for name in header]
-            named = [dict(reversed(list(zip(names, record, strict=False)))) for record in records]
+            names, named, is_too_wide = named_records(text)
             if not {"date", "District", *measures[sheet["kind"]]} <= set(names):
                 status = "missing_column"
-            elif any(len(record) > len(names) for record in records):
+            elif is_too_wide:
                 status = "bad_record"
             elif any(record.get("date") and not iso_date(record["date"]) for record in named):
                 status = "bad_date"

@@ -236,6 +236,34 @@ def _forecast_log(rng: random.Random) -> list[dict]:
     return forecasts
 
 
+def _catalogue_files() -> list[dict]:
+    air = "StationName,LONGITUDE,LATITUDE"
+    wind = "GeometryLatitude,GeometryLongitude,WeatherStationName_en,DailyMeanWindSpeed_AllYear_url"
+    files = [
+        ("air", f'{BOM} {air},ENGLISH_ADDRESS,StationName\r\n\r\n Quay ,114-30-0,22.5,"1 ""A"",\n\nB",x\n,\n'.encode()),
+        ("air", f"{air},中文名稱\nQuay,,,東區".encode("big5")),
+        ("air", f"{air}\nQuay,,,too wide".encode()),
+        ("air", f"{air.lower()}\nQuay,,,too wide".encode()),
+        ("air", f"{air}\n\n".encode()),
+        ("wind", f"{wind}\n 22.5 ,114-0-0,Ridge,link\n22.5,nan,,".encode()),
+        ("rain", f"{wind}\n22.5,114,Ridge,link".encode()),
+        ("temp", b""),
+    ]
+    return [
+        {"catalogue_id": _FIRST_ID + no, "folder": "odd", "kind": kind, "file_name": f"{no}.csv", "file_bytes": content}
+        for no, (kind, content) in enumerate(files)
+    ]
+
+
+def _boundary_files() -> list[dict]:
+    high = feature('Odd "]" ', [[[*position, 900] for position in box(0, 0, 1, 2)]])
+    whole = f'{{"id": [1], "features": [{high},\n{feature(None)}, {high}, {{}}], "type": "FeatureCollection"}}'
+    broken = [whole[:-1], whole[: len(high) + 40], whole + "}", whole + " x", f"{whole},{whole}", f"[{whole}]", whole + "]"]
+    others = [None, "", "null", "<html>", '{"error": {"features": [{}]}}', '{"features": {}}', "{'features': [{}]}"]
+    bodies = [f"{BOM} {whole}\n", '{"features": []}', '{"features": null}', whole.replace("[1]", "[1,]"), *broken, *others]
+    return [{"boundary_id": _FIRST_ID + no, "folder": "odd", "file_name": "x", "body": body} for no, body in enumerate(bodies)]
+
+
 def odd_tables() -> dict[str, list[dict]]:
     """The same awkward rows on every call, by table."""
     rng = random.Random(7)
@@ -248,4 +276,6 @@ def odd_tables() -> dict[str, list[dict]]:
         "hourly_cells": _hourly_cells(rng),
         "station_days": _station_days(rng),
         "forecast_log": _forecast_log(rng),
+        "catalogue_files": _catalogue_files(),
+        "boundary_files": _boundary_files(),
     }

@@ -8,12 +8,15 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from hazecast.domain import LABEL, STUDY_PERIOD, Period
+from hazecast import cli
+from hazecast.domain import HISTORY, LABEL, SPLIT_DATE, STUDY_PERIOD, Period
+from hazecast.models.training import Settings
 from hazecast.operators.columns import MissingColumnsError
-from hazecast.plans import exploration, reports, study
+from hazecast.plans import exploration, handover, reports, study
 from hazecast.sources.inputs import table_path
 from hazecast.storage.output import OutputFolder
-from tests.brute_force import group, pick, present
+from tests.brute_force import BruteForce, group, pick, present
+from tests.odd_rows import box, feature, report_file, report_text, series_text
 from tests.support import Stopped, assert_same_rows, rows, stop_at_commit, write_tables
 
 
@@ -91,7 +94,7 @@ def test_a_stopped_study_resumes_without_redoing_finished_stages(spark, mixed_di
     audit = {row.check_name: row for row in study.master_merge_audit(spark, mixed_dir, str(tmp_path)).collect()}
     assert [path.parent.name for path in tmp_path.rglob("v000002")] == ["master"]
 
-    assert audit["rain"].n_rows == len(brute_force.rainfall_daily)
+    assert {kind: audit[kind][2:] for kind in ("rain", "wind", "temp")} == brute_force.input_repeats
     assert audit["key"].n_distinct == len(group(brute_force.master_table, "obs_date", "district", "station"))
     failed = OutputFolder(spark, str(tmp_path)).read("quarantine/wind_stations").select("entry_no", "reason").collect()
     log = [row for row in brute_force.series_source_log if row["kind"] == "wind" and row["status"] != "ok"]
@@ -106,3 +109,74 @@ def test_the_study_refuses_an_input_that_lacks_a_column(spark, tmp_path):
     pq.write_table(pq.read_table(path).drop_columns("latitude"), path)
     with pytest.raises(MissingColumnsError, match="air_stations lacks the columns latitude"):
         study.master_table(spark, str(tmp_path))
+
+
+def test_namesakes_are_counted_rather_than_multiplied_and_an_override_gets_weather(spark, tmp_path):
+    days = [f"2023-01-0{day},01,3,10+" for day in (1, 2, 3)]
+    namesake = {"station_name": "Pier", "latitude": 0.5, "all_year_url": "wind"}
+    data_dir = write_tables(
+        tmp_path / "data",
+        report_files=[report_file(1, "a", "202301_Eng.csv", report_text("Date,Hour,Quay,Unlisted", *days))],
+        air_stations=[{"object_id": 1, "station_name": "Quay", "longitude": "0-30-0", "latitude": "0-30-0"}],
+        district_shapes=[{"feature_no": x, "feature": feature(f"Area {x}", [box(x, 0, x + 1, 1)])} for x in (0, 1)],
+        wind_stations=[{"entry_no": no, "longitude": no % 3 + 0.5, **namesake} for no in range(200)],
+        series_files=[{"url": "wind", "body": series_text((2023, 1, 1, 12), (2023, 1, 2, 14))}],
+    )
+    output_dir, expected = tmp_path / "output", BruteForce(data_dir)
+    output = OutputFolder(spark, str(output_dir))
+    audit = {row.check_name: row[2:] for row in study.master_merge_audit(spark, data_dir, str(output_dir)).collect()}
+    assert audit["wind"] == expected.input_repeats["wind"] == (80_000, 6, 79_994, 6)
+    assert_same_rows(output.read("master"), expected.master_table)
+    assert output.read("wind_by_district").count() == 6 and not (output_dir / "wind_daily").exists()
+    assert output.read("reports/unlocated_stations").collect() == [("Unlisted", 3)]
+
+    (tmp_path / "overrides.csv").write_text("station,index_right\nUnlisted,1\n")
+    options = ["--output", str(output_dir), "--overrides", str(tmp_path / "overrides.csv"), "--off-scale", "11"]
+    cli.main(["master_table", data_dir, *options])
+    placed = output.read("master").where("station = 'Unlisted'").select("district", "daily_max_aqhi", "daily_mean_wspd")
+    assert sorted(placed.collect()) == [("Area 1", 11, 12), ("Area 1", 11, 14)]
+    redone = {path.parent.name for path in output_dir.rglob("v000002")}
+    assert {"daily", "air_station_map", "master"} <= redone and not {"wind_by_district", "wind_station_map"} & redone
+
+
+def test_the_hourly_audit_counts_per_station_and_lists_blank_days(spark, mixed_dir, brute_force, tmp_path):
+    def figures(hours: list[dict]) -> tuple:
+        dates = present(hours, "obs_date")
+        days = [(len(day), len(present(day, "aqhi"))) for day in dated_days(hours)]
+        sizes = (len(hours), len(group(hours, "station")), len(hours) - len(present(hours, "aqhi")))
+        marks = (sum(hour["has_asterisk"] for hour in hours), len(hours) - len(dates))
+        kinds = (sum(day[measure] == wanted for day in days) for measure, wanted in ((0, 24), (1, 24), (1, 0)))
+        return (*sizes, *marks, min(dates, default=None), max(dates, default=None), len(days), *kinds)
+
+    def dated_days(hours: list[dict]) -> list[list[dict]]:
+        return [day for (_, obs_date), day in group(hours, "station", "obs_date").items() if obs_date]
+
+    hourly = brute_force.hourly_readings
+    expected = {("station", station): figures(own) for (station,), own in group(hourly, "station").items()}
+    audit = reports.report_hourly_audit(spark, mixed_dir, str(tmp_path)).collect()
+    assert {row[:2]: row[2:] for row in audit} == expected | {("all", None): figures(hourly)}
+    blank = [hour for day in dated_days(hourly) if not present(day, "aqhi") for hour in day]
+    assert_same_rows(OutputFolder(spark, str(tmp_path)).read("blank_day_hours"), blank)
+
+
+def test_the_handover_s_totals_are_those_of_the_tables_themselves(spark, mixed_dir, brute_force):
+    totals = group(rows(handover.study_csv_handover(spark, mixed_dir, settings=Settings(forest_trees=3))), "table_name")
+    usable = [day for day in brute_force.raw_to_model_ready if None not in pick(day, *HISTORY).values()]
+    test = [day for day in usable if day["obs_date"] >= SPLIT_DATE]
+    tables = {
+        "located_days": brute_force.daily_features_with_district,
+        "rain": brute_force.rainfall_daily,
+        "wind": brute_force.wind_daily,
+        "temp": brute_force.temperature_daily,
+    }
+    sets = {"train": [day for day in usable if day["obs_date"] < SPLIT_DATE], "test": test, "errors": test}
+    assert all({total["column_name"] for total in totals[name,]} == set(table[0]) for name, table in tables.items())
+    assert [len(totals[name,]) for name in sets] == [27, 27, 30]
+    for name, table in (tables | sets).items():
+        for total in totals[name,]:
+            column, expected = total["column_name"], (len(table), 0, None, None)
+            if column in table[0]:
+                values = [value for value in present(table, column) if value != ""]
+                figures = (len(set(values)), None) if isinstance(values[0], str | date) else (None, sum(values))
+                expected = (len(table), len(table) - len(values), *figures)
+            assert tuple(total.values())[2:] == pytest.approx(expected)

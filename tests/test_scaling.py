@@ -76,6 +76,11 @@ def test_the_series_of_all_kinds_are_read_once_and_no_line_is_shuffled(spark, mi
     assert plan.index("posexplode") < plan.index("Exchange")
 
 
+def test_series_that_no_catalogue_links_are_not_shuffled(spark, mixed_dir):
+    plan = plan_of(weather.load_lines(spark, mixed_dir, WEATHER_KINDS[:1]))
+    assert re.search(r"Exchange hashpartitioning\(url.*\n.*BroadcastHashJoin.*LeftSemi", plan)
+
+
 def test_only_a_scan_of_very_few_tasks_is_spread(spark):
     assert "Exchange" in plan_of(spread_small_scan(spark.range(9, numPartitions=2)))
     assert "Exchange" not in plan_of(spread_small_scan(spark.range(9, numPartitions=3)))
