@@ -69,11 +69,13 @@ def near_duplicate_groups(
     return groups.select("row_key.doc_id", "n_shingles", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
+) -> DataFrame:
     """One whole row of each group of ``near_duplicate_groups``, that with the smallest id."""
     groups = _groups(docs, shingle_words, min_percent, TILE_SHINGLES, SHARD_BYTES)
-    firsts = groups.where(F.col("row_key.doc_id") == F.col("component_id"))
-    joined, found = attach(docs, keep_first(firsts, ["component_id"], ["row_key"]).select("row_key", "component_id"), once=True)
+    firsts = keep_first(groups.where(F.col("row_key.doc_id") == F.col("component_id")), ["component_id"], ["row_key"])
+    joined, found = attach(docs, firsts.select("row_key", "component_id"), once=True)
     return joined.where(F.col(found).component_id.isNotNull()).drop(found)
 
 
@@ -87,7 +89,9 @@ def _groups(docs: DataFrame, shingle_words: int, min_percent: int, tile_shingles
     # Equal sets are joined once, under the smallest of their ids.
     suspects = profiles.where(F.col("digest").isNotNull()).withColumn("set_id", doc_id).drop("row_key")
     sets = staged(keep_first(suspects, ["digest"], ["set_id"]), release_shuffles=True)
-    copies = suspects.select("digest", F.col("set_id").alias("copy_id")).join(sets, "digest").select("copy_id", "set_id")
+    copies = suspects.select(
+        "digest", F.col("set_id").alias("copy_id")
+    ).join(sets, "digest").select("copy_id", "set_id")
 
     members = _block_members(sets, tile_shingles)
     roots = connected_components(copies.union(_links(_first_tiles(members), sets, min_percent)))

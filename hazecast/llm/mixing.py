@@ -48,7 +48,9 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float = 1.0, max
     return sources.select("source", "source_size", target.alias("target"))
 
 
-def draw_copies(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0) -> DataFrame:
+def draw_copies(
+    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0
+) -> DataFrame:
     """Every row's ``doc_id``, ``source``, ``size`` in words, ``source_size``, ``target`` and ``copies``.
 
     Null is a source of its own. Texts without words, null ones included, have size 0 and no copies,
@@ -60,7 +62,9 @@ def draw_copies(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epo
     return draws.select(each_row, "source", "size", "source_size", "target", "copies")
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0
+) -> DataFrame:
     """The mix itself: every row, with all its columns, as often as ``draw_copies`` says."""
     taken = _draws(docs, weights, share, max_epochs, seed).where(F.col("copies") > 0)
     joined, found = attach(docs, taken.select("row_key", "copies"), "source")

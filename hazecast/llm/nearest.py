@@ -114,7 +114,9 @@ class BitIndex:
 
         def search_tile(rows: pa.Table, asked: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
             ids, vectors = rows["vec_id"].to_numpy(), as_matrix(rows["vector"])
-            codes = Codes(as_matrix(rows["code"]).view(np.uint64), rows["radius"].to_numpy(), rows["alignment"].to_numpy())
+            codes = Codes(
+                as_matrix(rows["code"]).view(np.uint64), rows["radius"].to_numpy(), rows["alignment"].to_numpy()
+            )
             errors = confidence * codes.standard_errors()
             targets = as_matrix(asked["vector"])
             found = []

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.llm.corpus import ROW_KEY_TYPE, attach, row_key, whole_text
@@ -25,7 +25,13 @@ THRESHOLDS = {"email": 0.7, "ip": 0.7, "card": 0.7, "phone": 0.85}
 
 _FITTING_TASKS = 2
 _CANDIDATE = pa.struct(
-    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "is_base": pa.bool_(), "values": pa.list_(pa.float64())}
+    {
+        "kind": pa.string(),
+        "start": pa.int32(),
+        "end": pa.int32(),
+        "is_base": pa.bool_(),
+        "values": pa.list_(pa.float64()),
+    }
 )
 
 
@@ -94,5 +100,5 @@ def with_pii_spans(docs: DataFrame, model: PiiModel, thresholds: Mapping[str, fl
 
 def redact_pii(docs: DataFrame, model: PiiModel, thresholds: Mapping[str, float] = THRESHOLDS) -> DataFrame:
     """Like ``with_pii_spans``, with a marker such as ``<email>`` in place of each span. Null texts stay null."""
-    text: Column = F.when(F.col("text").isNotNull(), redacted(whole_text(), F.col("spans")))
+    text = F.when(F.col("text").isNotNull(), redacted(whole_text(), F.col("spans")))
     return with_pii_spans(docs, model, thresholds).withColumn("text", text)

@@ -77,7 +77,8 @@ class Generator:
 
 _SPELLED_AT = r"(?: ?[\[(]at[\])] ?| at | @ |@)"
 _SPELLED_DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
-_SPELLED_ADDRESS = rf"(?<![\w.+-])[\w.+-]{{1,64}}+{_SPELLED_AT}[\w-]{{1,63}}+(?:{_SPELLED_DOT}[a-z][\w-]{{1,62}}+){{1,4}}"
+_SPELLED_DOMAIN = rf"[\w-]{{1,63}}+(?:{_SPELLED_DOT}[a-z][\w-]{{1,62}}+){{1,4}}"
+_SPELLED_ADDRESS = rf"(?<![\w.+-])[\w.+-]{{1,64}}+{_SPELLED_AT}{_SPELLED_DOMAIN}"
 
 GENERATORS = (
     Generator("email", "@", _mail_addresses, lambda _: True),

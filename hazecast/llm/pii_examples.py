@@ -14,12 +14,35 @@ from hazecast.llm.pii_candidates import CUES, KINDS, OTHER_CUES, passes_luhn
 
 PERSONAL_FORMATS = {
     "email": ("W.W@W.com", "W##@W.W.org", "W [at] W [dot] com", "W(at)W.de", "W at W dot org", "W.W @ W.net"),
-    "ip": ("B.B.B.B", "B[.]B[.]B[.]B", "B.B.B[.]B", "2001:db8:xxxx:xxx:xxxx:xx:xxxx:xxxx", "fe80::xxxx:xxx", "2a0x:xxx::x"),
-    "card": ("4##############L", "5### #### #### ###L", "4###.####.####.###L", "5###/####/####/###L", "4###_####_####_###L"),
-    "phone": ("+1 (###) ###-####", "+## ## #######", "(###) ###-####", "###-###-####", "0# ## ## ## ##", "0## #### ####"),
+    "ip": (
+        "B.B.B.B",
+        "B[.]B[.]B[.]B",
+        "B.B.B[.]B",
+        "2001:db8:xxxx:xxx:xxxx:xx:xxxx:xxxx",
+        "fe80::xxxx:xxx",
+        "2a0x:xxx::x",
+    ),
+    "card": (
+        "4##############L",
+        "5### #### #### ###L",
+        "4###.####.####.###L",
+        "5###/####/####/###L",
+        "4###_####_####_###L",
+    ),
+    "phone": (
+        "+1 (###) ###-####",
+        "+## ## #######",
+        "(###) ###-####",
+        "###-###-####",
+        "0# ## ## ## ##",
+        "0## #### ####",
+    ),
 }
 # Formats that are personal only where a cue says so.
-AMBIGUOUS_FORMATS = {"card": ("4###############", "5### #### #### ####"), "phone": ("##########", "#### ####", "### ### ###")}
+AMBIGUOUS_FORMATS = {
+    "card": ("4###############", "5### #### #### ####"),
+    "phone": ("##########", "#### ####", "### ### ###"),
+}
 LOOK_ALIKE_FORMATS = (
     "################",
     "#############",
@@ -72,4 +95,6 @@ def _filled(form: str, rng: random.Random) -> str:
     }
     text = "".join(draws[mark]() if mark in draws else mark for mark in form)
     digits = "".join(filter(str.isdigit, text))
-    return text.replace("L", next(digit for digit in string.digits if passes_luhn(digits + digit))) if "L" in text else text
+    return text.replace(
+        "L", next(digit for digit in string.digits if passes_luhn(digits + digit))
+    ) if "L" in text else text

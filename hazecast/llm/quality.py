@@ -73,7 +73,7 @@ def _gram_buckets(characters: np.ndarray) -> dict[int, np.ndarray]:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """One matrix of ``weights``: a vector per bucket, the two classes' vectors, and a row that begins with their biases."""
+    """One matrix of ``weights``: a vector per bucket, one per class, and a row with the classes' biases."""
 
     weights: np.ndarray
 
@@ -174,11 +174,15 @@ def _score(docs: DataFrame, model: QualityModel) -> Column:
 
 def _training_sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     place = F.xxhash64("doc_id", F.lit(training.seed))
-    known = labels.where(F.col("quality").isin(0, 1)).groupBy(document_id()).agg(F.min("quality").cast("int").alias("label"))
+    known = labels.where(F.col("quality").isin(0, 1)).groupBy(document_id()).agg(
+        F.min("quality").cast("int").alias("label")
+    )
     present = known.join(docs.select(document_id()), "doc_id", "left_semi")
     chosen = present.orderBy(place, "doc_id").limit(training.max_documents)
     texts = docs.select(document_id(), "text").join(F.broadcast(chosen), "doc_id").withColumn("text", whole_text())
-    return keep_first(texts, ["doc_id"], ["text"]).withColumn("shard", F.pmod(place, F.lit(training.n_shards)).cast("int"))
+    return keep_first(texts, ["doc_id"], ["text"]).withColumn(
+        "shard", F.pmod(place, F.lit(training.n_shards)).cast("int")
+    )
 
 
 def _averaged_pass(model: QualityModel, sample: DataFrame, training: Training, pass_no: int) -> QualityModel:

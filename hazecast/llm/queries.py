@@ -108,7 +108,9 @@ def is_held_out() -> Column:
 
 def fitted_quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
     """The classifier learned from the folder's labels that are not held out."""
-    return quality.fit_quality_model(docs, read_corpus_table(docs.sparkSession, data_dir, "labels").where(~is_held_out()))
+    return quality.fit_quality_model(
+        docs, read_corpus_table(docs.sparkSession, data_dir, "labels").where(~is_held_out())
+    )
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

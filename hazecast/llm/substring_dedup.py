@@ -116,8 +116,11 @@ def _repeats_across_parts(parted: DataFrame, window: int) -> DataFrame:
     windows = parted.select("passage", "owner", F.explode(offsets).alias("offset"))
     windows = windows.withColumn("window", F.substring("passage", F.col("offset") + 1, window))
     owners = windows.groupBy("window").agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
-    later = windows.join(staged(owners.where(F.col("first") < F.col("last"))), "window").where(F.col("owner") > F.col("first"))
-    return later.groupBy("passage").agg(F.collect_list(_span(F.col("offset"), F.col("offset") + window)).alias("repeats"))
+    contested = staged(owners.where(F.col("first") < F.col("last")))
+    later = windows.join(contested, "window").where(F.col("owner") > F.col("first"))
+    return later.groupBy("passage").agg(
+        F.collect_list(_span(F.col("offset"), F.col("offset") + window)).alias("repeats")
+    )
 
 
 def _maximal_runs(starts: Column, ends: Column) -> Column:

@@ -58,7 +58,9 @@ class SortedLists:
         self.rows = np.vstack((ascending[:, ::-1], ascending))
         self.values = np.vstack((values[:, ::-1], -values))
 
-    def read_until_settled(self, queries: np.ndarray, barred: np.ndarray, k: int) -> tuple[list[np.ndarray], np.ndarray]:
+    def read_until_settled(
+        self, queries: np.ndarray, barred: np.ndarray, k: int
+    ) -> tuple[list[np.ndarray], np.ndarray]:
         """For each query, the rows that can be among its best, and how deep the lists were read for it.
 
         All queries share one pass over the lists. ``barred`` marks the rows that each may not find.

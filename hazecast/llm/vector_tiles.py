@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hazecast.operators.dedup import keep_first
 
@@ -21,7 +23,8 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
         F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector")
     )
     is_finite = F.forall("vector", lambda component: F.abs(component) < float("inf"))
-    return keep_first(rows.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & is_finite), ["vec_id"], ["vector"])
+    usable = rows.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & is_finite)
+    return keep_first(usable, ["vec_id"], ["vector"])
 
 
 def usual_length(vectors: DataFrame) -> int:
@@ -43,16 +46,18 @@ def search_in_tiles(
     score_type: str,
     tile: tuple[int, int],
 ) -> DataFrame:
-    """The ``query_id``, ``vec_id`` and ``score`` of what ``search`` finds in each tile of about so many rows and queries.
+    """The ``query_id``, ``vec_id`` and ``score`` of what ``search`` finds in each tile.
 
-    ``search`` gets the rows sorted by id, and returns the positions and scores of each query's best.
-    Both sides are dealt to blocks by id, so neither is broadcast and copies of a vector spread out.
+    A ``tile`` has about so many rows and queries. ``search`` gets the rows sorted by id, and returns
+    the positions and scores of each query's best. Both sides are dealt to blocks by id, so neither
+    is broadcast and copies of a vector spread out.
     """
     n_blocks = {
         name: max(math.ceil(side.count() / size), 1)
         for name, side, size in zip(("row_block", "query_block"), (rows, queries), tile, strict=True)
     }
-    found = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": {"double": "double", "bigint": "int64"}[score_type]})
+    schema = StructType.fromDDL(f"query_id bigint, vec_id bigint, score {score_type}")
+    found = to_arrow_schema(schema)
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         block = F.pmod(F.hash("vec_id"), F.lit(n_blocks[own])).alias(own)
@@ -69,7 +74,7 @@ def search_in_tiles(
 
     row_tiles = dealt(rows, "row_block", "query_block").groupBy(*n_blocks)
     query_tiles = dealt(queries, "query_block", "row_block").groupBy(*n_blocks)
-    return row_tiles.cogroup(query_tiles).applyInArrow(search_tile, f"query_id bigint, vec_id bigint, score {score_type}")
+    return row_tiles.cogroup(query_tiles).applyInArrow(search_tile, schema)
 
 
 def best_per_query(found: DataFrame, best_first: Column, k: int) -> DataFrame:

@@ -40,7 +40,26 @@ def assert_encoded_alike(spark, vocabulary: Vocabulary, given_rows: list[tuple],
 
 def test_awkward_texts_and_very_long_words(spark):
     rng = random.Random(1)
-    alphabet = ["a", "e", "th", "'s", "'S", " ", "  ", "\n", "\r", "\x1c", "\x85", "\u00a0", "\u2028", "7", "½", "é", "語", "😀"]
+    alphabet = [
+        "a",
+        "e",
+        "th",
+        "'s",
+        "'S",
+        " ",
+        "  ",
+        "\n",
+        "\r",
+        "\x1c",
+        "\x85",
+        "\u00a0",
+        "\u2028",
+        "7",
+        "½",
+        "é",
+        "語",
+        "😀",
+    ]
     texts = ["".join(rng.choices(alphabet, k=60)) for _ in range(200)]
     texts += ["<|endoftext|>", "a" * 20_001, " " * 3000, "=-" * 700, "".join(rng.choices("etaoinshr日本", k=20_000))]
     assert_encoded_alike(spark, default_vocabulary(), [*enumerate(texts), *awkward_rows(5000)], lexicon_words=50)
@@ -81,6 +100,8 @@ def test_the_query_digests_ids_and_decoded_bytes(spark, sample_dir):
     expected = []
     for row in load_table(sample_dir, "documents"):
         ids = encode(row["text"])
-        digests = (hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), row["text"].encode()))
+        digests = (
+            hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), row["text"].encode())
+        )
         expected.append((row["doc_id"], len(ids), *digests))
     assert sorted(map(tuple, token_round_trip(spark, sample_dir).collect())) == sorted(expected)

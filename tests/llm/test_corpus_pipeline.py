@@ -33,7 +33,9 @@ def test_a_stopped_run_resumes_and_every_stage_takes_effect(spark, sample_dir, t
     assert set(mixed) < set(distinct) and 1 < max(Counter(mixed).values()) <= 3
 
     encode = encoder_of(default_vocabulary())
-    assert sorted((row.doc_id, row.token_ids) for row in tokens) == sorted((row.doc_id, encode(row.text)) for row in mixed)
+    assert sorted((row.doc_id, row.token_ids) for row in tokens) == sorted(
+        (row.doc_id, encode(row.text)) for row in mixed
+    )
     assert all(row.round_trips for row in tokens)
 
 

@@ -45,7 +45,18 @@ def corpus() -> list[tuple]:
     texts = [edited(article, rng.randrange(6)) for _ in range(150)]
     texts += [f"{banner} {words(rng, rng.randrange(6))}" for _ in range(60)]
     texts += [" ".join(stream[start : start + 60]) for start in range(0, 340, 7)]
-    texts += [" ".join(edge), " ".join(edge[:10]), " ".join(edge[:8]), "One two", "one\tTWO ", "two one", "É", "é", "a a a a a a", "a a a a a"]
+    texts += [
+        " ".join(edge),
+        " ".join(edge[:10]),
+        " ".join(edge[:8]),
+        "One two",
+        "one\tTWO ",
+        "two one",
+        "É",
+        "é",
+        "a a a a a a",
+        "a a a a a",
+    ]
     awkward = awkward_rows()
     texts.append(edited(awkward[-1][1], 100))
     return [*zip(rng.sample(range(1000), len(texts)), texts, strict=True), *awkward]
@@ -58,7 +69,9 @@ def test_groups_equal_all_pairs_whether_or_not_blocks_are_cut(spark, corpus, siz
 
 
 def test_one_whole_row_of_each_group_stays(spark):
-    docs = documents(spark, [(2, "same text"), (1, "Same text"), (1, "Same text"), (3, ""), (4, ""), (4, "x"), (None, "y")])
+    docs = documents(
+        spark, [(2, "same text"), (1, "Same text"), (1, "Same text"), (3, ""), (4, ""), (4, "x"), (None, "y")]
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [1, 3, 4]
@@ -67,7 +80,9 @@ def test_one_whole_row_of_each_group_stays(spark):
 
 def test_the_query_equals_all_pairs(spark, sample_dir):
     given_rows = [(row["doc_id"], row["text"]) for row in load_table(sample_dir, "documents")]
-    assert Counter(map(tuple, near_duplicate_components(spark, sample_dir).collect())) == groups_from_all_pairs(given_rows)
+    assert Counter(
+        map(tuple, near_duplicate_components(spark, sample_dir).collect())
+    ) == groups_from_all_pairs(given_rows)
 
 
 def test_the_tree_rules_out_unrelated_sets_and_keeps_similar_ones():

@@ -32,7 +32,9 @@ CLEANED = [
 
 def cleaned(spark, given_rows, **options) -> Counter:
     result = remove_widespread_lines(documents(spark, given_rows), min_sites=3, **options)
-    return Counter(map(tuple, result.where(F.col("site") == "extra").select("doc_id", "text", "n_removed_lines").collect()))
+    return Counter(
+        map(tuple, result.where(F.col("site") == "extra").select("doc_id", "text", "n_removed_lines").collect())
+    )
 
 
 def test_only_lines_on_enough_sites_go(spark):
@@ -47,7 +49,9 @@ def test_the_first_document_can_keep_a_widespread_line(spark):
 
 def test_estimates_near_the_threshold_are_settled_by_exact_counts(spark):
     spreads = (20, *range(195, 206), 900)
-    pages = [(site, "\n".join(f"line {spread}" for spread in spreads if site < spread), str(site)) for site in range(900)]
+    pages = [
+        (site, "\n".join(f"line {spread}" for spread in spreads if site < spread), str(site)) for site in range(900)
+    ]
     found = widespread_lines(hashed_lines(documents(spark, pages)), min_sites=200, sketch_bits=7).collect()
     assert sorted(row.n_sites for row in found if row.is_exact) == list(range(200, 206))
     assert [row.n_sites > 600 for row in found if not row.is_exact] == [True]

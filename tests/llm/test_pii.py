@@ -44,7 +44,12 @@ def base_spans(text: str) -> list[tuple]:
         ("card", r"[0-9]([\x20-]?[0-9])+", lambda value: 13 <= len(digits(value)) <= 19 and luhn(value)),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     )
-    return [(kind, *match.span()) for kind, pattern, holds in rules for match in re.finditer(pattern, text) if holds(match[0])]
+    return [
+        (kind, *match.span())
+        for kind, pattern, holds in rules
+        for match in re.finditer(pattern, text)
+        if holds(match[0])
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +67,12 @@ def test_base_candidates_are_the_leftmost_matches_that_pass(text):
 
 
 def test_redaction_uses_format_and_context_and_keeps_every_row(spark, model):
-    given_rows = [*enumerate(REDACTIONS), (0, next(iter(REDACTIONS))), (None, "call (555) 555-0100 now"), *awkward_rows()]
+    given_rows = [
+        *enumerate(REDACTIONS),
+        (0, next(iter(REDACTIONS))),
+        (None, "call (555) 555-0100 now"),
+        *awkward_rows(),
+    ]
     found = redact_pii(documents(spark, given_rows), model).collect()
     expected = Counter((row[0], REDACTIONS.get(row[1], row[1])) for row in given_rows)
     assert Counter((row.doc_id, row.text) for row in found) == expected

@@ -22,7 +22,9 @@ def test_held_out_documents_are_classified_right(spark, sample_dir):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in scored)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in scored)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scored if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        assert np.mean(
+            [row.predicted == label for row in scored if row.held_out and labels.get(row.doc_id) == label]
+        ) > 0.9
 
 
 def test_awkward_rows_and_labels_give_the_same_model_in_any_layout(spark):

@@ -43,7 +43,18 @@ def corpus() -> list[tuple]:
         return pool[start : start + rng.choice((30, 45, 60, 200, 600))]
 
     texts = [" ".join(rng.choice((excerpt(), words(rng, 6))) for _ in range(4)) for _ in range(300)]
-    texts += ["x" * 49, "x" * 49, "y" * 50, "y" * 50, "ab" * 400, "ba" * 30, "q" * 50 + "é", "q" * 50 + "è", "z" * 25, "z" * 25]
+    texts += [
+        "x" * 49,
+        "x" * 49,
+        "y" * 50,
+        "y" * 50,
+        "ab" * 400,
+        "ba" * 30,
+        "q" * 50 + "é",
+        "q" * 50 + "è",
+        "z" * 25,
+        "z" * 25,
+    ]
     awkward = awkward_rows()
     texts += [awkward[-1][1][-3000:], awkward[6][1]]
     return [*zip(rng.sample(range(1000), len(texts)), texts, strict=True), *awkward]
@@ -78,5 +89,7 @@ def test_the_construction_equals_sorting_all_suffixes(tmp_path_factory, texts, b
     starts, common = suffix_array(np.frombuffer(b"".join(texts), np.uint8), offsets, work_dir.as_uri(), block_cells)
     suffixes = sorted((text[at:], offsets[number] + at) for number, text in enumerate(texts) for at in range(len(text)))
     assert list(starts) == [start for _, start in suffixes]
-    assert list(common) == [len(os.path.commonprefix(pair)) for pair in pairwise([b"", *(text for text, _ in suffixes)])]
+    assert list(common) == [
+        len(os.path.commonprefix(pair)) for pair in pairwise([b"", *(text for text, _ in suffixes)])
+    ]
     assert not any(work_dir.iterdir())

@@ -26,7 +26,9 @@ def recall(found, vectors: np.ndarray, queries: range) -> float:
 
 def test_bit_codes_reach_the_recall_on_clusters_with_odd_rows(spark):
     rng = np.random.default_rng(1)
-    vectors = (rng.normal(size=(3000, 70)) + 3 * rng.normal(size=(6, 70))[rng.integers(6, size=3000)]).astype(np.float32)
+    vectors = (
+        rng.normal(size=(3000, 70)) + 3 * rng.normal(size=(6, 70))[rng.integers(6, size=3000)]
+    ).astype(np.float32)
     given = [*enumerate(vectors), (0, vectors[0]), (200_000, [0.0] * 70), *unusable_vectors(70)]
     table = embeddings(spark, given)
     found = BitIndex.build(table).search(table.where(F.col("vec_id") % 20 == 0), tile=(1000, 64)).collect()
