@@ -28,7 +28,8 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     cleaned = line_dedup.remove_widespread_lines(docs.select(*DOCUMENT_COLUMNS), keep_first=True)
     is_untouched = F.col("n_removed_lines") == 0
     n_chars = F.when(is_untouched, F.col("n_chars")).otherwise(F.length("text"))
-    return cleaned.where(is_untouched | F.col("text").rlike(WORD)).withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
+    kept = cleaned.where(is_untouched | F.col("text").rlike(WORD))
+    return kept.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
