@@ -139,7 +139,9 @@ class FeatureEncoder:
     def to_table(self) -> DataFrame:
         """The indicators and the medians as one table, for saving."""
         fixed = pa.table({"feature": list(self.medians), "median": list(self.medians.values())})
-        return self.indicators.unionByName(self.indicators.sparkSession.createDataFrame(fixed), allowMissingColumns=True)
+        return self.indicators.unionByName(
+            self.indicators.sparkSession.createDataFrame(fixed), allowMissingColumns=True
+        )
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "FeatureEncoder":

@@ -69,7 +69,9 @@ class TrainingSet:
         """
         train = rows_of(dataset, "train")
         sizes, encoder = concurrently(
-            dataset.sparkSession, lambda: class_sizes(train), lambda: encoder or FeatureEncoder.fit(dataset, categorical)
+            dataset.sparkSession, lambda: class_sizes(train), lambda: encoder or FeatureEncoder.fit(
+                dataset, categorical
+            )
         )
         if len(sizes) < 2:
             return None

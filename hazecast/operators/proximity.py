@@ -22,7 +22,9 @@ def great_circle_km(lon: Column, lat: Column, other_lon: Column, other_lat: Colu
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
 
 
-def nearest_site(points: DataFrame, sites: DataFrame, key: Sequence[str], by: Sequence[str], tie_break: str) -> DataFrame:
+def nearest_site(
+    points: DataFrame, sites: DataFrame, key: Sequence[str], by: Sequence[str], tie_break: str
+) -> DataFrame:
     """Each point's ``key`` and ``by`` columns with the nearest site that shares ``by``, and its ``distance_km``.
 
     Both sides have ``lon`` and ``lat``. Points and sites without usable coordinates are left out.
@@ -31,7 +33,9 @@ def nearest_site(points: DataFrame, sites: DataFrame, key: Sequence[str], by: Se
     return keep_first(_near_sites(points, distinct, key, by, None), [*key, *by], ["distance_km", tie_break])
 
 
-def sites_within(points: DataFrame, sites: DataFrame, key: Sequence[str], by: Sequence[str], max_km: float) -> DataFrame:
+def sites_within(
+    points: DataFrame, sites: DataFrame, key: Sequence[str], by: Sequence[str], max_km: float
+) -> DataFrame:
     """Like ``nearest_site``, with a row for every site that is at most so far away."""
     return _near_sites(points, sites, key, by, max_km).where(F.col("distance_km") <= max_km)
 
@@ -79,4 +83,6 @@ def _cube(level: int) -> Column:
     """The number of the cube that holds ``_at``. Level -1 is the whole globe."""
     if level < 0:
         return F.lit(0).cast("bigint")
-    return sum(F.shiftleft(F.floor((F.col("_at")[axis] + 1) * _CUBES_PER_RADIUS[level]), 16 * axis) for axis in range(3))
+    return sum(
+        F.shiftleft(F.floor((F.col("_at")[axis] + 1) * _CUBES_PER_RADIUS[level]), 16 * axis) for axis in range(3)
+    )

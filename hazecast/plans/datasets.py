@@ -91,7 +91,9 @@ def write_splits(
 ) -> None:
     """Write each split raw and as ``split_tables``, and the size, period and risk of both."""
     raw = {f"{split}_raw": rows_of(dataset, split) for split in SPLITS}
-    output.write_all(raw | split_tables(dataset, encoder, key, long_form), {"reports/splits": summarise_splits(dataset)})
+    output.write_all(
+        raw | split_tables(dataset, encoder, key, long_form), {"reports/splits": summarise_splits(dataset)}
+    )
 
 
 @job

@@ -76,7 +76,9 @@ def read_boundary_features(files: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     checked = with_columns_once(spread_files(files, "boundary_id"), features).withColumn("status", status)
-    listed = checked.select("boundary_id", "folder", "status", F.posexplode_outer("features").alias("feature_no", "feature"))
+    listed = checked.select(
+        "boundary_id", "folder", "status", F.posexplode_outer("features").alias("feature_no", "feature")
+    )
     return listed.withColumn("feature_no", F.col("feature_no").cast("bigint"))
 
 
@@ -96,7 +98,9 @@ def catalogue_landing(spark: SparkSession, data_dir: str, output_dir: str | None
 def boundary_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land GeoJSON downloads as ``shapes``, ready for locating stations, and quarantine those that fail."""
     features = read_boundary_features(read_table(spark, data_dir, "boundary_files"))
-    shapes = read_districts(spread_files(features, "boundary_id", "feature_no"), keep=("boundary_id", "folder", "status"))
+    shapes = read_districts(
+        spread_files(features, "boundary_id", "feature_no"), keep=("boundary_id", "folder", "status")
+    )
     shapes = staged(shapes.withColumnRenamed("index_right", "feature_no"))
     landed, failed = shapes.where(F.col("status") == "ok"), shapes.where(F.col("status") != "ok")
     OutputFolder(spark, output_dir).write_all(

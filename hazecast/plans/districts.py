@@ -73,7 +73,9 @@ def resolve_overrides(overrides: DataFrame, data_dir: str) -> DataFrame:
 
 def without_district(located_days: DataFrame) -> DataFrame:
     """The stations none of whose days has a district, with their ``n_days``."""
-    counts = located_days.groupBy("station").agg(F.count("*").alias("n_days"), F.count("index_right").alias("n_located"))
+    counts = located_days.groupBy("station").agg(
+        F.count("*").alias("n_days"), F.count("index_right").alias("n_located")
+    )
     return counts.where(F.col("n_located") == 0).drop("n_located")
 
 

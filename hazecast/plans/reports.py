@@ -170,7 +170,11 @@ def report_hourly_audit(
     Exports the sorted stations, the station-days by number of hours and of readings, and the hours of blank days.
     """
     hourly = MonthlyReports(read_table(spark, data_dir, "report_files"), period).hourly(off_scale)
-    counts = (F.count("*").alias("rows"), F.count("aqhi").alias("readings"), F.count_if("has_asterisk").alias("starred"))
+    counts = (
+        F.count("*").alias("rows"),
+        F.count("aqhi").alias("readings"),
+        F.count_if("has_asterisk").alias("starred"),
+    )
     days = staged(hourly.groupBy(*DAY_KEY).agg(*counts))
     is_dated, rows, readings = F.col("obs_date").isNotNull(), F.col("rows"), F.col("readings")
     OutputFolder(spark, output_dir).write_all(

@@ -108,7 +108,15 @@ class Study:
         daily, _ = concurrently(
             self.spark,
             partial(self.daily, keep_hourly),
-            partial(weather.write_weather, self._sources, self.data_dir, WEATHER_KINDS, forms, self.period, self.station_maps),
+            partial(
+                weather.write_weather,
+                self._sources,
+                self.data_dir,
+                WEATHER_KINDS,
+                forms,
+                self.period,
+                self.station_maps,
+            ),
         )
         weather_days = {kind.name: self.output.read(kind.table(weather.BY_DISTRICT)) for kind in WEATHER_KINDS}
         air = districts.with_districts(daily, self.output.read("air_station_map"))
@@ -138,13 +146,17 @@ class Study:
 
     def dataset(self, split_date: date) -> DataFrame:
         """Write ``dataset``: the label and predictors of the days with full history, in two splits."""
-        rows = require_columns(model_rows(self.model_ready(), split_date), ("index_right", *DATASET_COLUMNS), "model rows")
+        rows = require_columns(
+            model_rows(self.model_ready(), split_date), ("index_right", *DATASET_COLUMNS), "model rows"
+        )
         return self.output.restamped(split_date).save("dataset", rows)
 
     def risk_report(self, split_date: date, categorical: Sequence[str], settings: Settings) -> DataFrame:
         """Write the training and test sets and the findings on them, and return the ranked models."""
         dataset = self.dataset(split_date)
-        encoder, output = FeatureEncoder.fit(dataset, categorical), self.output.restamped(split_date, sorted(categorical))
+        encoder, output = FeatureEncoder.fit(dataset, categorical), self.output.restamped(
+            split_date, sorted(categorical)
+        )
         ranking, _ = concurrently(
             self.spark,
             partial(run_experiment, output.restamped(settings), dataset, encoder, settings),

@@ -133,7 +133,9 @@ def write_weather(
     def table(kind: WeatherKind, form: str) -> DataFrame:
         if form == BY_ENTRY:
             return parsed.entry_days(kind)
-        return {DAILY: parsed.located_days, BY_DISTRICT: parsed.district_days}[form](kind, output.read(kind.station_map))
+        return {DAILY: parsed.located_days, BY_DISTRICT: parsed.district_days}[form](
+            kind, output.read(kind.station_map)
+        )
 
     output.write_all(
         tables={kind.table(form): partial(table, kind, form) for kind in pending for form in forms},

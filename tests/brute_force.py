@@ -28,9 +28,14 @@ WEATHER_SITE = {
     "lat": "GeometryLatitude",
 }
 CATALOGUE_HEADERS = {
-    "air": dict(zip((*WEATHER_SITE, "address"), "StationName 中文名稱 LONGITUDE LATITUDE ENGLISH_ADDRESS".split(), strict=True)),
+    "air": dict(
+        zip((*WEATHER_SITE, "address"), "StationName 中文名稱 LONGITUDE LATITUDE ENGLISH_ADDRESS".split(), strict=True)
+    ),
     **{
-        kind: WEATHER_SITE | {"all_year_url": f"Daily{name}_AllYear_url", "current_year_url": f"Daily{name}_CurrentYear_url"}
+        kind: WEATHER_SITE | {
+            "all_year_url": f"Daily{name}_AllYear_url",
+            "current_year_url": f"Daily{name}_CurrentYear_url",
+        }
         for kind, name in {"rain": "TotalRainfall", "wind": "MeanWindSpeed"}.items()
     },
     "temp": WEATHER_SITE | {
@@ -366,7 +371,9 @@ class BruteForce:
             convert = degrees if file["kind"] == "air" else number
             for entry_no, record in enumerate(records if status == "ok" else []):
                 values = {column: record.get(name) or None for column, name in headers.items()}
-                result.append(row | values | {"entry_no": entry_no} | {axis: convert(values[axis]) for axis in ("lon", "lat")})
+                result.append(
+                    row | values | {"entry_no": entry_no} | {axis: convert(values[axis]) for axis in ("lon", "lat")}
+                )
             result += [row] * (status != "ok")
         return result
 
@@ -584,7 +591,11 @@ class BruteForce:
     def input_repeats(self):
         """Per kind of weather its rows, distinct district-days, surplus rows and repeated district-days."""
         result = {}
-        for kind, table in {"rain": self.rainfall_daily, "wind": self.wind_daily, "temp": self.temperature_daily}.items():
+        for kind, table in {
+            "rain": self.rainfall_daily,
+            "wind": self.wind_daily,
+            "temp": self.temperature_daily,
+        }.items():
             sizes = Counter((trim(row["district"]), row["obs_date"]) for row in table).values()
             result[kind] = (len(table), len(sizes), len(table) - len(sizes), sum(size > 1 for size in sizes))
         return result
@@ -613,8 +624,12 @@ class BruteForce:
         tables = {"rain": self.rainfall_daily, "wind": self.wind_daily, "temp": self.temperature_daily}
         result = [pick(day, "station", "obs_date", "index_right", "district") for day in self.master_table]
         for kind, names in WEATHER.items():
-            measured, columns = group(tables[kind], "entry_no", "obs_date"), [name.removesuffix("_imputed") for name in names]
-            nearby = {district["index_right"]: self.entries_by_distance(district, kind) for district in self.district_table}
+            measured, columns = group(tables[kind], "entry_no", "obs_date"), [
+                name.removesuffix("_imputed") for name in names
+            ]
+            nearby = {
+                district["index_right"]: self.entries_by_distance(district, kind) for district in self.district_table
+            }
             for day, row in zip(self.master_table, result, strict=True):
                 row |= {**pick(day, *columns), f"{kind}_entry_no": None, f"{kind}_km": None}
                 for km, entry_no, _ in nearby.get(day["index_right"], []):

@@ -258,10 +258,28 @@ def _catalogue_files() -> list[dict]:
 def _boundary_files() -> list[dict]:
     high = feature('Odd "]" ', [[[*position, 900] for position in box(0, 0, 1, 2)]])
     whole = f'{{"id": [1], "features": [{high},\n{feature(None)}, {high}, {{}}], "type": "FeatureCollection"}}'
-    broken = [whole[:-1], whole[: len(high) + 40], whole + "}", whole + " x", f"{whole},{whole}", f"[{whole}]", whole + "]"]
+    broken = [
+        whole[:-1],
+        whole[: len(high) + 40],
+        whole + "}",
+        whole + " x",
+        f"{whole},{whole}",
+        f"[{whole}]",
+        whole + "]",
+    ]
     others = [None, "", "null", "<html>", '{"error": {"features": [{}]}}', '{"features": {}}', "{'features': [{}]}"]
-    bodies = [f"{BOM} {whole}\n", '{"features": []}', '{"features": null}', whole.replace("[1]", "[1,]"), *broken, *others]
-    return [{"boundary_id": _FIRST_ID + no, "folder": "odd", "file_name": "x", "body": body} for no, body in enumerate(bodies)]
+    bodies = [
+        f"{BOM} {whole}\n",
+        '{"features": []}',
+        '{"features": null}',
+        whole.replace("[1]", "[1,]"),
+        *broken,
+        *others,
+    ]
+    return [
+        {"boundary_id": _FIRST_ID + no, "folder": "odd", "file_name": "x", "body": body}
+        for no, body in enumerate(bodies)
+    ]
 
 
 def odd_tables() -> dict[str, list[dict]]:

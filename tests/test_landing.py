@@ -59,9 +59,7 @@ def test_sheets_and_large_tables_are_typed(spark, landed_dir):
 
 
 def test_overrides_place_unlisted_stations(spark, landed_dir):
-    overrides = table(
-        spark, "station string, index_right bigint, district_no string, district string", [("Lost", 1, "E", "東")]
-    )
+    overrides = table(spark, "station string, index_right bigint", [("Lost", 1)])
     days = districts.daily_features_with_district(spark, landed_dir, overrides=overrides)
     assert set(days.select("station", "district").collect()) == {("Quay", "West"), ("Lost", "東")}
 

@@ -125,7 +125,11 @@ def test_tree_leaves_hold_the_weighted_share_of_high_risk_days(spark, sample_dir
 
 def made_up_dataset(spark, n_rows: int, **columns):
     """Training rows for the test whose numeric predictors are 0, except for those given."""
-    defaults = {"split": F.lit("train"), "district": F.lit("Harbour"), "obs_date": F.date_from_unix_date(F.col("id").cast("int"))}
+    defaults = {
+        "split": F.lit("train"),
+        "district": F.lit("Harbour"),
+        "obs_date": F.date_from_unix_date(F.col("id").cast("int")),
+    }
     return spark.range(n_rows).withColumns(dict.fromkeys(NUMERIC_PREDICTORS, F.lit(0.0)) | defaults | columns)
 
 
@@ -152,7 +156,9 @@ def test_one_forest_takes_over_a_thousand_stations_and_still_ranks_well(spark, s
 
 def test_the_long_export_takes_thousands_of_features(spark):
     dataset = made_up_dataset(spark, 3001, station=F.col("id").cast("string"), rain_mm=F.lit(2.0))
-    counts = FeatureEncoder.fit(dataset).long_features(dataset, ["id"]).groupBy("value").agg(F.count_distinct("feature"))
+    counts = FeatureEncoder.fit(dataset).long_features(dataset, ["id"]).groupBy("value").agg(
+        F.count_distinct("feature")
+    )
     assert dict(counts.collect()) == {1.0: 3000, 2.0: 1}
 
 
@@ -231,8 +237,12 @@ def test_loaded_models_score_like_the_fitted_ones_and_one_is_best(spark, mixed_d
     quick = Settings(inverse_penalty=0.001, forest_trees=3)
     scores = model_choice.saved_model_scores(spark, mixed_dir, str(tmp_path), settings=quick, threshold=0.4).toPandas()
     assert scores.groupby("model").size().to_dict() == dict.fromkeys(MODEL_NAMES, len(Matrix(mixed_dir).test))
-    assert np.allclose(scores.prob, scores.fitted_prob, rtol=0, atol=1e-12) and (scores.pred == (scores.prob >= 0.4)).all()
-    best, recalls = ModelStore(OutputFolder(spark, str(tmp_path))).load(), scores[scores[LABEL] == 1].groupby("model").pred.mean()
+    assert np.allclose(scores.prob, scores.fitted_prob, rtol=0, atol=1e-12) and (
+        scores.pred == (scores.prob >= 0.4)
+    ).all()
+    best, recalls = ModelStore(
+        OutputFolder(spark, str(tmp_path))
+    ).load(), scores[scores[LABEL] == 1].groupby("model").pred.mean()
     assert set(scores[scores.is_best].model) == {best.candidate.name} and recalls[best.candidate.name] == recalls.max()
     assert (best.threshold, best.candidate.settings) == (0.4, quick)
 
@@ -253,7 +263,9 @@ def test_the_search_validates_on_late_training_dates_and_tests_only_its_winner(s
 
 def test_the_whole_study_trains_once_and_then_only_reads(spark, sample_dir, tmp_path):
     first, again = (
-        study.raw_to_risk_report(spark, sample_dir, str(tmp_path), categorical=["district"]).toPandas() for _ in range(2)
+        study.raw_to_risk_report(
+            spark, sample_dir, str(tmp_path), categorical=["district"]
+        ).toPandas() for _ in range(2)
     )
     listed = assert_ranked_comparison(first)
     output = OutputFolder(spark, str(tmp_path))

@@ -52,7 +52,9 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path)
 
 def test_deltas_are_resolved_and_compacted_and_retention_spares_live_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_DELTAS", 2)
-    stored, rows = KeyedTable(spark, str(tmp_path), "year", ["year", "key"]), partial(table, spark, "year int, key int, value int")
+    stored, rows = KeyedTable(spark, str(tmp_path), "year", ["year", "key"]), partial(
+        table, spark, "year int, key int, value int"
+    )
 
     def after_retention() -> set:
         for folder in stored.superseded_folders():

@@ -141,7 +141,9 @@ def rows_in_newest_version(output: OutputFolder, name: str) -> int:
 
 def test_one_late_message_writes_one_row_per_table(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "hourly_cells")
-    inbox.deliver(*(message(no + 1, NOON, f"Site {no // 24}", "2025-01-01", str(no % 24 + 1), "3") for no in range(2400)))
+    inbox.deliver(
+        *(message(no + 1, NOON, f"Site {no // 24}", "2025-01-01", str(no % 24 + 1), "3") for no in range(2400))
+    )
     catch_up(LiveFeed(inbox.stream, inbox.output).daily())
     inbox.deliver(message(0, NOON, "Site 7", "2025-01-01", "5", "9"))
     catch_up(LiveFeed(inbox.stream, inbox.output).daily())

@@ -64,7 +64,9 @@ def test_a_late_hour_changes_its_day_the_target_before_and_the_history_after(spa
 
 
 def test_the_refresh_stopped_after_each_commit_in_turn_equals_a_clean_run(spark, tmp_path):
-    on_time = [message(day, NOON.replace(2025), "Quay", f"2025-01-{day:02d}", "01", "3") for day in range(1, 32) if day != 20]
+    on_time = [
+        message(day, NOON.replace(2025), "Quay", f"2025-01-{day:02d}", "01", "3") for day in range(1, 32) if day != 20
+    ]
     late = [message(40, NOON, "Quay", "2025-01-10", "02", "9"), message(41, NOON, "Quay", "2025-01-20", "01", "3")]
     data_dir, output_dir = write_tables(tmp_path / "data", hourly_cells=on_time + late), str(tmp_path / "output")
     for name in ("hourly", "daily_features") * 2:

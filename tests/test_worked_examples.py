@@ -91,7 +91,14 @@ def test_persistence_baseline(spark, tmp_path):
 
 
 def test_off_scale_impact(spark, tmp_path):
-    hours = [("01", "1", "4"), ("01", "2", "6"), ("01", "3", "10+"), ("02", "1", "9"), ("02", "2", "10+*"), ("03", "1", "5")]
+    hours = [
+        ("01", "1", "4"),
+        ("01", "2", "6"),
+        ("01", "3", "10+"),
+        ("02", "1", "9"),
+        ("02", "2", "10+*"),
+        ("03", "1", "5"),
+    ]
     cells = [message(number, NOON, "Quay", f"2025-01-{day}", *rest) for number, (day, *rest) in enumerate(hours)]
     days = feed.off_scale_impact(spark, write_tables(tmp_path, hourly_cells=cells)).orderBy("obs_date")
     figures = days.select("off_scale_hours", "daily_mean_aqhi", "mean_if_counted", "high_risk_hidden")
