@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
 ``aggregate`` folds the ranked merges over a word's bytes, looking pairs up in a literal rank map. The
-corpus's frequent distinct words are folded once, into a lexicon of bounded size that is broadcast.
-Rarer words are folded where they stand, so neither the texts nor their tokens are ever shuffled.
-Python only cuts texts into words and looks those up in the lexicon.
+corpus's frequent distinct words are folded once, into a lexicon of bounded size that every task reads
+from the shared folder. Rarer words are folded where they stand, so neither the texts nor their tokens
+are ever shuffled. Python only cuts texts into words and looks those up in the lexicon.
 """
 
 import base64
@@ -18,20 +18,23 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.building import ColumnOrName, let
 from hazecast.llm.corpus import whole_text
 from hazecast.llm.hashing import small_slices
+from hazecast.llm.task_files import open_store
 from hazecast.llm.word_split import split_words
 from hazecast.session import shuffle_width
-from hazecast.storage.scratch import staged, staging_scope
+from hazecast.storage.scratch import leaves_only_result, staged
 
 LEXICON_WORDS = 1_000_000
 
 # With its ids, such a word takes at most 170 bytes of the lexicon, and typically 40.
 _LEXICON_WORD_BYTES = 32
+_LEXICON_FILES = 16
 _BLOCK_BYTES = 8 << 20
 # Spark searches a map from its start, so the rank map is an array of small ones, chosen by checksum.
 _RANK_BUCKETS = 1 << 14
@@ -98,12 +101,14 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int =
     Null and empty texts have no ids, words and texts may have any length, no token is special, and
     every row stays, also with a null or repeated id. ``lexicon_words`` affects only the speed.
     """
-    lexicon = docs.sparkSession.sparkContext.broadcast(frequent_words(docs, vocabulary, lexicon_words))
+    lexicon_files = frequent_words(docs, vocabulary, lexicon_words).inputFiles()
 
     @F.arrow_udf("array<struct<rare_word: binary, known_ids: array<int>>>")
-    def look_up_words(texts: pa.Array) -> pa.Array:
-        blocks = small_slices(pa.table({"text": texts}), _BLOCK_BYTES, len(texts))
-        return pa.concat_arrays([_stretches(split_words(block), lexicon.value) for block in blocks])
+    def look_up_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        lexicon = _read_lexicon(lexicon_files)
+        for texts in batches:
+            blocks = small_slices(pa.table({"text": texts}), _BLOCK_BYTES, len(texts))
+            yield from (_stretches(split_words(block), lexicon) for block in blocks)
 
     def ids_of(stretch: Column) -> Column:
         with_rare_word = F.concat(vocabulary.encode_word(stretch.rare_word), stretch.known_ids)
@@ -112,7 +117,8 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int =
     return docs.withColumn("token_ids", F.flatten(F.transform(look_up_words(whole_text()), ids_of)))
 
 
-def frequent_words(docs: DataFrame, vocabulary: Vocabulary, max_words: int) -> pa.Table:
+@leaves_only_result
+def frequent_words(docs: DataFrame, vocabulary: Vocabulary, max_words: int) -> DataFrame:
     """The ``word`` and ``ids`` of the corpus's most frequent repeated words, at most ``max_words`` of them."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,13 +128,17 @@ def frequent_words(docs: DataFrame, vocabulary: Vocabulary, max_words: int) -> p
 
     words = docs.select(whole_text().alias("text")).mapInArrow(count_words, "word binary, n bigint")
     counts = words.where(F.length("word") <= _LEXICON_WORD_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
-    with staging_scope():
-        repeated = staged(counts.where(F.col("n") > 1), release_shuffles=True)
-        levels = repeated.groupBy("n").agg(F.count("*").alias("n_words")).orderBy(F.desc("n")).take(max_words)
-        n_fitting = sum(total <= max_words for total in accumulate(level.n_words for level in levels))
-        frequent = repeated.where(F.col("n") >= levels[n_fitting - 1].n if n_fitting else F.lit(False))
-        spread = frequent.repartition(shuffle_width(docs.sparkSession))
-        return spread.select("word", vocabulary.encode_word(F.col("word")).alias("ids")).toArrow().combine_chunks()
+    repeated = staged(counts.where(F.col("n") > 1), release_shuffles=True)
+    levels = repeated.groupBy("n").agg(F.count("*").alias("n_words")).orderBy(F.desc("n")).take(max_words)
+    n_fitting = sum(total <= max_words for total in accumulate(level.n_words for level in levels))
+    frequent = repeated.where(F.col("n") >= levels[n_fitting - 1].n if n_fitting else F.lit(False))
+    spread = frequent.repartition(min(shuffle_width(docs.sparkSession), _LEXICON_FILES))
+    return spread.select("word", vocabulary.encode_word(F.col("word")).alias("ids"))
+
+
+def _read_lexicon(files: list[str]) -> pa.Table:
+    parts = (pq.ParquetFile(path, filesystem=store).read(use_threads=False) for store, path in map(open_store, files))
+    return pa.concat_tables(parts).combine_chunks()
 
 
 def _stretches(texts: pa.ListArray, lexicon: pa.Table) -> pa.ListArray:

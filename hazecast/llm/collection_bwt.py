@@ -17,9 +17,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
-from pyarrow import fs
 
 from hazecast.llm.hashing import offsets_of
+from hazecast.llm.task_files import open_store
 
 MAX_TEXT_BYTES = 255
 BLOCK_CELLS = 1 << 17
@@ -160,7 +160,7 @@ class _Files:
     """The numbered files of one construction, in a folder that belongs to it alone."""
 
     def __init__(self, work_dir: str) -> None:
-        self.store, parent = fs.FileSystem.from_uri(work_dir.replace("s3a://", "s3://"))
+        self.store, parent = open_store(work_dir)
         self.folder = f"{parent}/{uuid.uuid4().hex}"
         self.n_written = 0
 

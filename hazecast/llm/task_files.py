@@ -1,0 +1,8 @@
+"""Reaching the cluster's shared folder from the Python side of a task."""
+
+from pyarrow import fs
+
+
+def open_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of a Hadoop URI, and the path within it."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1).replace(" ", "%20"))
