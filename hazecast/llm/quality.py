@@ -186,18 +186,25 @@ def _training_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
 
 
 def _averaged_pass(model: QualityModel, sample: DataFrame, training: Training, pass_no: int) -> QualityModel:
-    """Only one model of fixed size per shard comes back from the cluster."""
+    """The shards' models, which have a fixed size and number, are averaged in one more task."""
     start = sample.sparkSession.sparkContext.broadcast(model.weights)
 
     def descend(shard: pa.Table) -> pa.Table:
         fitted = QualityModel(start.value).descended(shard.sort_by("doc_id"), training, pass_no)
         return pa.table({"shard": shard["shard"][:1], "size": [len(shard)], "weights": [fitted.weights.tobytes()]})
 
+    def average(fitted: pa.Table) -> pa.Table:
+        fitted = fitted.sort_by("shard")
+        sizes, models = fitted["size"].to_pylist(), (
+            np.frombuffer(own.as_py(), np.float32) for own in fitted["weights"]
+        )
+        mean = sum(own * (size / sum(sizes)) for own, size in zip(models, sizes, strict=True))
+        return pa.table({"weights": [mean.tobytes()]})
+
     shards = sample.repartitionById(training.n_shards, "shard").groupBy("shard")
-    fitted = sorted(shards.applyInArrow(descend, "shard int, size bigint, weights binary").collect())
+    models = shards.applyInArrow(descend, "shard int, size bigint, weights binary")
+    averaged = models.groupBy().applyInArrow(average, "weights binary").collect()
     start.destroy()
-    if not fitted:
+    if not averaged:
         return model
-    total = sum(row.size for row in fitted)
-    mean = sum(np.frombuffer(row.weights, np.float32) * (row.size / total) for row in fitted)
-    return QualityModel(mean.reshape(model.weights.shape))
+    return QualityModel(np.frombuffer(averaged[0].weights, np.float32).reshape(model.weights.shape))
