@@ -94,7 +94,7 @@ def _groups(docs: DataFrame, shingle_words: int, min_percent: int, tile_shingles
     ).join(sets, "digest").select("copy_id", "set_id")
 
     members = _block_members(sets, tile_shingles)
-    roots = connected_components(copies.union(_links(_first_tiles(members), sets, min_percent)))
+    roots = connected_components(staged(copies).union(_links(_first_tiles(members), sets, min_percent)))
     crowded = members.where(F.col("n_tiles") > 1)
     if not crowded.isEmpty():
         missed = _links(_stray_tiles(crowded, roots, tile_shingles), sets, min_percent)
