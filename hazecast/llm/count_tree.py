@@ -55,7 +55,8 @@ class CountTree:
             nodes = nodes[nodes < n_children]
         found = self.order[nodes]
         found = found[among[found]]
-        return found[is_similar(np.minimum(self.points[found], point).sum(axis=1), size, self.sizes[found], min_percent)]
+        overlap = np.minimum(self.points[found], point).sum(axis=1)
+        return found[is_similar(overlap, size, self.sizes[found], min_percent)]
 
     def similar(self, probe: int, among: np.ndarray, min_percent: int) -> np.ndarray:
         """Those of the candidates whose true overlap with ``probe`` suffices."""

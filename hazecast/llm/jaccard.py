@@ -104,7 +104,7 @@ def _groups(docs: DataFrame, shingle_words: int, min_percent: int, tile_shingles
 
 
 def _profiles(docs: DataFrame, shingle_words: int, min_percent: int, shard_bytes: int) -> DataFrame:
-    """Each document's ``n_shingles`` and, only if it can have a link, its ``shingles``, their ``digest`` and ``prefix``.
+    """Each document's ``n_shingles`` and, if it can have a link, its ``shingles``, ``digest`` and ``prefix``.
 
     The prefix holds those of its rarest shingles that another document has too. So many of the
     rarest are considered that a set without any of them cannot overlap enough.

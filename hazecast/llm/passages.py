@@ -25,7 +25,7 @@ _CHUNK_BYTES = 1 << 15
 
 @dataclass(frozen=True)
 class Runs:
-    """Runs of windows that begin from ``starts`` to before ``ends`` in a shard's bytes, all with one of the ``keys``."""
+    """Runs of windows that begin from ``starts`` to before ``ends`` in a shard's bytes, each with its key."""
 
     text_nos: np.ndarray
     starts: np.ndarray

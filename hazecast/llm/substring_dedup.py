@@ -5,8 +5,6 @@ Each task builds its collection's suffix array column by column. There, equal wi
 neighbours with a long enough common prefix, and all but those of the run's first document go.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame

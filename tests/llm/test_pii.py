@@ -26,7 +26,7 @@ REDACTIONS = {
     "phone: 5555550100": "phone: <phone>",
     "invoice: 5555550100": "invoice: 5555550100",
     "seen 192[.]0[.]2[.]7 and fe80::1a2b:3c4": "seen <ip> and <ip>",
-    "on 2024-05-06 at 10:11:12 we sold 8273645510293841 of them": "on 2024-05-06 at 10:11:12 we sold 8273645510293841 of them",
+    "2024-05-06 at 10:11:12 sold 8273645510293841": "2024-05-06 at 10:11:12 sold 8273645510293841",
     "a" * 300_000 + " x@example.org": "a" * 300_000 + " <email>",
 }
 
