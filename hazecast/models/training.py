@@ -59,7 +59,10 @@ class TrainingSet:
 
     @classmethod
     def prepare(
-        cls, dataset: DataFrame, categorical: Sequence[str] = CATEGORICAL_PREDICTORS, encoder: FeatureEncoder | None = None
+        cls,
+        dataset: DataFrame,
+        categorical: Sequence[str] = CATEGORICAL_PREDICTORS,
+        encoder: FeatureEncoder | None = None,
     ) -> "TrainingSet | None":
         """Encode a dataset's training rows; ``None`` if they lack a class and nothing can be learned.
 

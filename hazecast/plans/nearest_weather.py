@@ -39,7 +39,7 @@ def weather_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def choose_donors(gaps: DataFrame, nearby: DataFrame, measured: DataFrame) -> DataFrame:
-    """For each district, kind and date in ``gaps``, the nearest of its ``nearby`` stations that ``measured`` that day."""
+    """For each district, kind and date in ``gaps``, the nearest ``nearby`` station that ``measured`` that day."""
     nearest_first = Window.partitionBy("index_right", "kind").orderBy("distance_km", "entry_no")
     ranked = staged(nearby.withColumn("rank_no", F.row_number().over(nearest_first)))
     chosen = []

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.domain import CATEGORICAL_PREDICTORS, DAY_KEY, HOUR_KEY, SPLIT_DATE, STUDY_PERIOD, Period
+from hazecast.domain import CATEGORICAL_PREDICTORS, DAY_KEY, SPLIT_DATE, STUDY_PERIOD, Period
 from hazecast.jobs import job
 from hazecast.models.encoding import FeatureEncoder
 from hazecast.models.training import DEFAULT_SETTINGS, Settings
@@ -21,7 +21,7 @@ from hazecast.plans.daily import roll_up_days, sorted_features
 from hazecast.plans.datasets import DATASET_COLUMNS, model_rows, write_splits
 from hazecast.plans.exploration import write_profile
 from hazecast.plans.gap_filling import build_model_ready, export_model_ready
-from hazecast.plans.hourly import INGEST_FINDINGS, MonthlyReports
+from hazecast.plans.hourly import HOURLY_COLUMNS, INGEST_FINDINGS, MonthlyReports
 from hazecast.plans.modelling import run_experiment
 from hazecast.session import concurrently
 from hazecast.sources.inputs import check_table, fingerprint, read_table
@@ -72,7 +72,7 @@ class Study:
             monthly = self._parse_reports()
             save_hourly = partial(self._readings.save, "hourly", partial(monthly.hourly, self.off_scale))
             concurrently(self.spark, save_hourly, partial(monthly.write_findings, self._sources))
-        return require_columns(self.output.read("hourly"), (*HOUR_KEY, "aqhi", "has_asterisk"), "the hourly table")
+        return require_columns(self.output.read("hourly"), HOURLY_COLUMNS, "the hourly table")
 
     def daily(self, keep_hourly: bool = True) -> DataFrame:
         """Write ``daily``. Without ``keep_hourly`` the hours, by far the largest table, are not stored."""

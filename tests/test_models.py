@@ -16,7 +16,7 @@ from hazecast.models.lineup import BALANCED_FOREST, BALANCED_LOGISTIC, TREE
 from hazecast.models.store import ModelStore
 from hazecast.models.training import Settings
 from hazecast.plans import datasets, model_choice, modelling, next_day, study
-from hazecast.plans.datasets_sql import FEATURE_MATRIX, HISTORY_FEATURES
+from hazecast.plans.datasets_sql import FEATURE_MATRIX, HISTORY_FEATURES, MODEL_DATASETS
 from hazecast.storage.output import OutputFolder
 from hazecast.streaming.forecasts import stream_risk_scoring
 from tests.support import area_under_roc, load_table, run_sql, write_tables
@@ -249,8 +249,9 @@ def test_loaded_models_score_like_the_fitted_ones_and_one_is_best(spark, mixed_d
 
 def test_the_search_validates_on_late_training_dates_and_tests_only_its_winner(spark, sample_dir, matrix, tmp_path):
     found = model_choice.model_settings_search(spark, sample_dir, str(tmp_path), settings=Settings(forest_trees=5))
-    ranked, dates = found.toPandas().sort_values("rank_no"), sorted(set(matrix.train.obs_date))
-    validation = matrix.train[matrix.train.obs_date >= dates[len(dates) * 4 // 5]]
+    train = run_sql(sample_dir, f"FROM ({MODEL_DATASETS}) WHERE split = 'train'").to_pandas()
+    ranked, dates = found.toPandas().sort_values("rank_no"), sorted(set(train.obs_date))
+    validation = train[train.obs_date >= dates[len(dates) * 4 // 5]]
     sizes = (len(matrix.train) - len(validation), len(validation), validation[LABEL].sum())
     assert list(zip(ranked.n_fit, ranked.n_valid, ranked.n_positive, strict=True)) == [sizes] * 6
     assert ranked.recall.is_monotonic_decreasing and (ranked.roc_auc > 0.5).all() and ranked.roc_auc.nunique() == 6
