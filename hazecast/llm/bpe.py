@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from hazecast.functions.building import ColumnOrName, let
 from hazecast.llm.corpus import whole_text
 from hazecast.llm.hashing import small_slices
-from hazecast.llm.task_files import open_store
+from hazecast.llm.tasks import BATCH_BYTES, open_store, prefer_small_batches, release_memory
 from hazecast.llm.word_split import split_words
 from hazecast.session import shuffle_width
 from hazecast.storage.scratch import leaves_only_result, staged
@@ -35,7 +35,7 @@ LEXICON_WORDS = 1_000_000
 # With its ids, such a word takes at most 170 bytes of the lexicon, and typically 40.
 _LEXICON_WORD_BYTES = 32
 _LEXICON_FILES = 16
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 2 * BATCH_BYTES
 # Spark searches a map from its start, so the rank map is an array of small ones, chosen by checksum.
 _RANK_BUCKETS = 1 << 14
 _WINDOW_BYTES = 128
@@ -101,12 +101,14 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int =
     Null and empty texts have no ids, words and texts may have any length, no token is special, and
     every row stays, also with a null or repeated id. ``lexicon_words`` affects only the speed.
     """
+    prefer_small_batches(docs.sparkSession)
     lexicon_files = frequent_words(docs, vocabulary, lexicon_words).inputFiles()
 
     @F.arrow_udf("array<struct<rare_word: binary, known_ids: array<int>>>")
     def look_up_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lexicon = _read_lexicon(lexicon_files)
         for texts in batches:
+            release_memory()
             blocks = small_slices(pa.table({"text": texts}), _BLOCK_BYTES, len(texts))
             yield from (_stretches(split_words(block), lexicon) for block in blocks)
 

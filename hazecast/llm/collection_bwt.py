@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from hazecast.llm.hashing import offsets_of
-from hazecast.llm.task_files import open_store
+from hazecast.llm.tasks import open_store
 
 MAX_TEXT_BYTES = 255
 BLOCK_CELLS = 1 << 17

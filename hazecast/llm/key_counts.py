@@ -5,7 +5,7 @@ sends each distinct key once, packed with all others for the same bucket. A buck
 and answers only for those that occur more than once. However common a key is, it costs one entry
 per shard.
 
-Only 32 bits of a key travel beside its bucket number, so about one key in 4,000 is counted together
+Only 32 bits of a key travel beside its bucket number, so about one key in 7,000 is counted together
 with another. Equal keys always get equal answers, and no count is ever too low.
 """
 
@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.corpus import row_key, whole_text
 from hazecast.llm.hashing import run_starts, text_bytes
+from hazecast.llm.tasks import release_memory
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 
 _ROW_BYTES = 32
 _PACKED = "shard int, bucket int, keys binary, counts binary, tags binary"
@@ -60,6 +61,7 @@ def map_with_corpus_counts(
     n_parts = math.ceil((total or 1) / shard_bytes)
 
     def announce(shard: pa.Table) -> pa.Table:
+        release_memory()
         keys, tags = keys_of(shard)
         slots = _slots(keys, n_parts)
         order = np.argsort(slots)

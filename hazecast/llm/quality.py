@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.corpus import document_id, whole_text
 from hazecast.llm.hashing import GOLDEN, mix, offsets_of, run_starts, small_slices, word_hashes
+from hazecast.llm.tasks import prefer_small_batches, release_memory
 from hazecast.operators.dedup import keep_first
 from hazecast.storage.scratch import staged, staging_scope
 
@@ -140,6 +141,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training: Training | N
     Labels other than 0 and 1 are ignored, a repeated id counts once with its lowest label, and
     without any labelled document the model stays untrained.
     """
+    prefer_small_batches(docs.sparkSession)
     training = training or Training()
     model = QualityModel.untrained(training.dimensions, training.seed)
     with staging_scope():
@@ -163,6 +165,7 @@ def keep_good_quality(docs: DataFrame, model: QualityModel, min_score: float = M
 
 
 def _score(docs: DataFrame, model: QualityModel) -> Column:
+    prefer_small_batches(docs.sparkSession)
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
 
     @F.arrow_udf("double")
@@ -191,6 +194,7 @@ def _averaged_pass(model: QualityModel, sample: DataFrame, training: Training, p
 
     def descend(shard: pa.Table) -> pa.Table:
         fitted = QualityModel(start.value).descended(shard.sort_by("doc_id"), training, pass_no)
+        release_memory()
         return pa.table({"shard": shard["shard"][:1], "size": [len(shard)], "weights": [fitted.weights.tobytes()]})
 
     def average(fitted: pa.Table) -> pa.Table:
