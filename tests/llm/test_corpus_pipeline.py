@@ -43,7 +43,9 @@ def test_each_stage_has_a_defined_result_for_awkward_rows(spark, tmp_path):
     rng = random.Random(1)
     given_rows = [*((number, "Shared banner", f"site{number}") for number in range(12)), (20, words(rng, 9), "odd")]
     given_rows += awkward_rows(2000)
-    table(spark, "doc_id bigint, quality int", [(20, 1), (9003, 1)]).write.parquet(table_path(str(tmp_path), "labels"))
+    # The first two labels teach that everything is good. The last two are held out, and must teach nothing.
+    labels = table(spark, "doc_id bigint, quality int", [(0, 1), (1, 1), (20, 0), (9003, 0)])
+    labels.write.parquet(table_path(str(tmp_path), "labels"))
     docs, everything = staged(documents(spark, given_rows)), Counter(row[0] for row in given_rows)
 
     ids = {}
