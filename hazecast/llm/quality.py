@@ -146,6 +146,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training: Training | N
     model = QualityModel.untrained(training.dimensions, training.seed)
     with staging_scope():
         sample = staged(_training_sample(docs, labels, training))
+        # Starting from the classes' shares, a text unlike any in the sample scores like the sample as a whole.
+        sizes = dict(sample.groupBy("label").count().collect())
+        model.biases[:] = np.log1p([sizes.get(label, 0) for label in (0, 1)])
         for pass_no in range(training.n_passes):
             model = _averaged_pass(model, sample, training, pass_no)
     return model
