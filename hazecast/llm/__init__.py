@@ -4,5 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with the task, so executors do not need this package installed.
+# Task code travels with the task, so executors do not need this package installed. Its annotations
+# must not name aliases made by a ``type`` statement, which can only be pickled by reference.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-type Texts = pa.Array | pa.ChunkedArray
+Texts = pa.Array | pa.ChunkedArray
+Rows = pa.Table | pa.RecordBatch
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -22,9 +23,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def small_slices[T: (pa.Table, pa.RecordBatch)](
-    rows: T, max_bytes: int = _SLICE_BYTES, max_rows: int = 4096
-) -> Iterator[T]:
+def small_slices(rows: Rows, max_bytes: int = _SLICE_BYTES, max_rows: int = 4096) -> Iterator[Rows]:
     """Consecutive slices with few enough bytes of ``text`` for the processor's cache, or with one longer text."""
     before = offsets_of(pc.binary_length(rows["text"]).to_numpy())
     start = 0

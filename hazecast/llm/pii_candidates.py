@@ -23,7 +23,7 @@ _DIGITS = re.compile(r"[0-9]+")
 _DATE_OR_TIME = re.compile(r"(?:19|20)\d\d[./-]\d\d[./-]\d\d|\d\d[./-]\d\d[./-](?:19|20)\d\d|\d\d?:\d\d:\d\d")
 _LETTERS = re.compile(r"[^\W\d_]+(?:-[^\W\d_]+)?")
 
-type Span = tuple[int, int]
+Span = tuple[int, int]
 
 
 def passes_luhn(digits: str) -> bool:
