@@ -22,7 +22,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.functions.building import ColumnOrName, let
+from hazecast.functions.building import ColumnOrName, as_column, let
 from hazecast.llm.corpus import whole_text
 from hazecast.llm.hashing import small_slices
 from hazecast.llm.tasks import BATCH_BYTES, open_store, prefer_small_batches, release_memory
@@ -41,6 +41,7 @@ _RANK_BUCKETS = 1 << 14
 _WINDOW_BYTES = 128
 _CARRIED_TOKENS = 8
 _NO_RANK = 1 << 30
+_PRINTED_FIELDS = 12
 
 type Lookup = Callable[[Column], Column]
 
@@ -72,19 +73,16 @@ class Vocabulary:
     def encode_word(self, word: Column) -> Column:
         """The ids of one binary word: its own if it is a token, else what merging its bytes by rank leaves."""
 
-        def with_ranks(rank_map: Column) -> Column:
+        def encode(data: Column, rank_map: Column) -> Column:
             def rank_of(piece: Column) -> Column:
                 return let(piece, lambda own: rank_map[F.crc32(own).bitwiseAND(_RANK_BUCKETS - 1)][F.hex(own)])
 
-            def encode(data: Column) -> Column:
-                whole = let(rank_of(data), lambda rank: F.when(rank.isNotNull(), F.array(rank)))
-                in_windows = F.when(F.length(data) > 2 * _WINDOW_BYTES, _merged_in_windows(data, rank_of))
-                cuts = F.coalesce(in_windows, _merged(data, F.lit(0), F.length(data), rank_of))
-                return F.coalesce(whole, let(cuts, lambda own: _ids_between(data, own, rank_of)))
+            whole = let(rank_of(data), lambda rank: F.when(rank.isNotNull(), F.array(rank)))
+            in_windows = F.when(F.length(data) > 2 * _WINDOW_BYTES, _merged_in_windows(data, rank_of))
+            cuts = F.coalesce(in_windows, _merged(data, F.lit(0), F.length(data), rank_of))
+            return F.coalesce(whole, let(cuts, lambda own: _ids_between(data, own, rank_of)))
 
-            return let(word, encode)
-
-        return let(self._rank_map, with_ranks)
+        return _with_literal(word, self._rank_map, encode)
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The bytes that an array of ids stands for. Null gives null, and an id without a token nothing."""
@@ -166,7 +164,8 @@ def _spelled(ids: ColumnOrName, pieces: Mapping[int, bytes]) -> Column:
     """The binary pieces of these ids, concatenated. The casts to and from strings leave all bytes alone."""
     encoded = [base64.b64encode(pieces.get(rank, b"")).decode() for rank in range(max(pieces) + 1)]
     by_id = _literal(encoded, "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda token: F.get(by_id, token)), "").cast("binary")
+    spelled = _with_literal(as_column(ids), by_id, lambda own, table: F.transform(own, lambda each: F.get(table, each)))
+    return F.array_join(spelled, "").cast("binary")
 
 
 def _literal(value: list, data_type: str) -> Column:
@@ -174,6 +173,17 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
+def _with_literal(value: Column, literal: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """``body(value, literal)``, without the literal being spelled out in descriptions of the plan.
+
+    Spark describes a plan anew at every adaptive step, then logs and keeps the text, which costs
+    megabytes each time for a vocabulary. It prints only the first fields of a struct, so the
+    literal goes behind those.
+    """
+    fields = [value.alias("value"), *[F.lit(0)] * _PRINTED_FIELDS, literal.alias("literal")]
+    return let(F.struct(*fields), lambda bound: body(bound["value"], bound["literal"]))
+
+
 def _merged(data: Column, first: Column, last: Column, rank_of: Lookup) -> Column:
     """The offsets from ``first`` to ``last`` that still separate tokens when no more pairs merge.
 

@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import gc
 import tempfile
 import threading
 from collections.abc import Callable, Iterator
@@ -88,6 +89,8 @@ def leaves_only_result[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFra
             folder = new_folder(result.sparkSession, "staged")
             result = _written_to(folder, result, release_shuffles=True)
         _leave_to_scope(folder)
+        # Handles to the JVM form reference cycles, which keep the step's plans and broadcasts alive there.
+        gc.collect()
         return result
 
     return run

@@ -105,3 +105,16 @@ def test_the_query_digests_ids_and_decoded_bytes(spark, sample_dir):
         )
         expected.append((row["doc_id"], len(ids), *digests))
     assert sorted(map(tuple, token_round_trip(spark, sample_dir).collect())) == sorted(expected)
+
+
+def test_the_description_of_a_plan_does_not_spell_out_the_vocabulary(spark, capsys):
+    vocabulary = default_vocabulary()
+    encoded = spark.range(3).select(vocabulary.encode_word(F.col("id").cast("string").cast("binary")).alias("ids"))
+    encoded.select(vocabulary.decode("ids").alias("word"), vocabulary.packed("ids").alias("ids")).explain("formatted")
+    assert len(capsys.readouterr().out) < 50_000
+
+
+def test_null_ids_decode_to_null_and_unknown_ids_to_nothing(spark):
+    rows = spark.createDataFrame([(None,), ([],), ([104, 300, None, -1, 105],)], "ids array<int>")
+    decoded = rows.select(Vocabulary(BYTES).decode("ids").alias("text"))
+    assert [row.text for row in decoded.collect()] == [None, b"", b"hi"]
