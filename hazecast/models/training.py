@@ -72,9 +72,9 @@ class TrainingSet:
         """
         train = rows_of(dataset, "train")
         sizes, encoder = concurrently(
-            dataset.sparkSession, lambda: class_sizes(train), lambda: encoder or FeatureEncoder.fit(
-                dataset, categorical
-            )
+            dataset.sparkSession,
+            lambda: class_sizes(train),
+            lambda: encoder or FeatureEncoder.fit(dataset, categorical),
         )
         if len(sizes) < 2:
             return None
@@ -108,7 +108,8 @@ class TrainingSet:
         }
         chosen = self.weighted(balanced).where(F.pmod("place", F.lit(self.n_rows)) < n_rows)
         n_partitions = max(math.ceil(n_rows * n_features / _TREE_CELLS_PER_PARTITION), _partitions_for(n_rows))
-        described = {"ml_attr": {"attrs": slots, "num_attrs": n_features}}
+        # Spark reads an empty list in metadata as one of numbers, which MLlib cannot take for attributes.
+        described = {"ml_attr": {"attrs": {kind: own for kind, own in slots.items() if own}, "num_attrs": n_features}}
         return _laid_out(chosen, n_partitions).withMetadata("features", described)
 
 

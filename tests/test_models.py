@@ -237,12 +237,10 @@ def test_loaded_models_score_like_the_fitted_ones_and_one_is_best(spark, mixed_d
     quick = Settings(inverse_penalty=0.001, forest_trees=3)
     scores = model_choice.saved_model_scores(spark, mixed_dir, str(tmp_path), settings=quick, threshold=0.4).toPandas()
     assert scores.groupby("model").size().to_dict() == dict.fromkeys(MODEL_NAMES, len(Matrix(mixed_dir).test))
-    assert np.allclose(scores.prob, scores.fitted_prob, rtol=0, atol=1e-12) and (
-        scores.pred == (scores.prob >= 0.4)
-    ).all()
-    best, recalls = ModelStore(
-        OutputFolder(spark, str(tmp_path))
-    ).load(), scores[scores[LABEL] == 1].groupby("model").pred.mean()
+    assert np.allclose(scores.prob, scores.fitted_prob, rtol=0, atol=1e-12)
+    assert (scores.pred == (scores.prob >= 0.4)).all()
+    best = ModelStore(OutputFolder(spark, str(tmp_path))).load()
+    recalls = scores[scores[LABEL] == 1].groupby("model").pred.mean()
     assert set(scores[scores.is_best].model) == {best.candidate.name} and recalls[best.candidate.name] == recalls.max()
     assert (best.threshold, best.candidate.settings) == (0.4, quick)
 
