@@ -39,9 +39,8 @@ class CountTree:
         while len(corners) > 1 or not self.levels:
             first_children = np.arange(0, len(corners), _FAN_OUT)
             n_children, corners = len(corners), np.maximum.reduceat(corners, first_children)
-            smallest, largest = np.minimum.reduceat(smallest, first_children), np.maximum.reduceat(
-                largest, first_children
-            )
+            smallest = np.minimum.reduceat(smallest, first_children)
+            largest = np.maximum.reduceat(largest, first_children)
             self.levels.insert(0, (corners, smallest, largest, n_children))
 
     def candidates(self, probe: int, among: np.ndarray, min_percent: int) -> np.ndarray:

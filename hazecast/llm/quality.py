@@ -180,15 +180,13 @@ def _score(docs: DataFrame, model: QualityModel) -> Column:
 
 def _training_sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     place = F.xxhash64("doc_id", F.lit(training.seed))
-    known = labels.where(F.col("quality").isin(0, 1)).groupBy(document_id()).agg(
-        F.min("quality").cast("int").alias("label")
-    )
+    label = F.min("quality").cast("int").alias("label")
+    known = labels.where(F.col("quality").isin(0, 1)).groupBy(document_id()).agg(label)
     present = known.join(docs.select(document_id()), "doc_id", "left_semi")
     chosen = present.orderBy(place, "doc_id").limit(training.max_documents)
     texts = docs.select(document_id(), "text").join(F.broadcast(chosen), "doc_id").withColumn("text", whole_text())
-    return keep_first(texts, ["doc_id"], ["text"]).withColumn(
-        "shard", F.pmod(place, F.lit(training.n_shards)).cast("int")
-    )
+    shard = F.pmod(place, F.lit(training.n_shards)).cast("int")
+    return keep_first(texts, ["doc_id"], ["text"]).withColumn("shard", shard)
 
 
 def _averaged_pass(model: QualityModel, sample: DataFrame, training: Training, pass_no: int) -> QualityModel:
@@ -202,9 +200,8 @@ def _averaged_pass(model: QualityModel, sample: DataFrame, training: Training, p
 
     def average(fitted: pa.Table) -> pa.Table:
         fitted = fitted.sort_by("shard")
-        sizes, models = fitted["size"].to_pylist(), (
-            np.frombuffer(own.as_py(), np.float32) for own in fitted["weights"]
-        )
+        sizes = fitted["size"].to_pylist()
+        models = (np.frombuffer(own.as_py(), np.float32) for own in fitted["weights"])
         mean = sum(own * (size / sum(sizes)) for own, size in zip(models, sizes, strict=True))
         return pa.table({"weights": [mean.tobytes()]})
 
