@@ -33,7 +33,9 @@ def document_id() -> Column:
 
 def row_key(*also: str) -> Column:
     """What tells documents apart even where ids are null or repeated: the id, the text and these columns."""
-    return F.struct(document_id(), F.xxhash64("text", *also).alias("text_hash")).alias("row_key")
+    # The hash skips nulls, so it has to be told where they are.
+    text_hash = F.xxhash64("text", *also, *map(F.isnull, also))
+    return F.struct(document_id(), text_hash.alias("text_hash")).alias("row_key")
 
 
 def attach(docs: DataFrame, results: DataFrame, *also: str, once: bool = False) -> tuple[DataFrame, str]:

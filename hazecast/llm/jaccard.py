@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm.components import connected_components
-from hazecast.llm.corpus import ROW_KEY_TYPE, attach
+from hazecast.llm.corpus import ROW_KEY_TYPE, attach, row_key
 from hazecast.llm.count_tree import CountTree
 from hazecast.llm.hashing import GOLDEN, mix, offsets_of, run_starts, small_slices, word_hashes
 from hazecast.llm.key_counts import SHARD_BYTES, CorpusCounts, map_with_corpus_counts
@@ -66,7 +66,7 @@ def near_duplicate_groups(
     no rows. The sizes of tiles and shards affect only memory and speed.
     """
     groups = _groups(docs, shingle_words, min_percent, tile_shingles, shard_bytes)
-    return groups.select("row_key.doc_id", "n_shingles", "component_id")
+    return docs.select(row_key()).join(groups, "row_key").select("row_key.doc_id", "n_shingles", "component_id")
 
 
 def drop_near_duplicates(
@@ -89,9 +89,8 @@ def _groups(docs: DataFrame, shingle_words: int, min_percent: int, tile_shingles
     # Equal sets are joined once, under the smallest of their ids.
     suspects = profiles.where(F.col("digest").isNotNull()).withColumn("set_id", doc_id).drop("row_key")
     sets = staged(keep_first(suspects, ["digest"], ["set_id"]), release_shuffles=True)
-    copies = suspects.select(
-        "digest", F.col("set_id").alias("copy_id")
-    ).join(sets, "digest").select("copy_id", "set_id")
+    digests = suspects.select("digest", F.col("set_id").alias("copy_id"))
+    copies = digests.join(sets, "digest").select("copy_id", "set_id")
 
     members = _block_members(sets, tile_shingles)
     roots = connected_components(staged(copies).union(_links(_first_tiles(members), sets, min_percent)))
@@ -99,7 +98,7 @@ def _groups(docs: DataFrame, shingle_words: int, min_percent: int, tile_shingles
     if not crowded.isEmpty():
         missed = _links(_stray_tiles(crowded, roots, tile_shingles), sets, min_percent)
         roots = connected_components(roots.union(missed))
-    placed = profiles.join(roots, doc_id == F.col("node"), "left")
+    placed = profiles.select("row_key", "n_shingles").distinct().join(roots, doc_id == F.col("node"), "left")
     return placed.select("row_key", "n_shingles", F.coalesce("root", doc_id).alias("component_id"))
 
 

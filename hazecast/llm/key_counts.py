@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from hazecast.llm.corpus import row_key, whole_text
 from hazecast.llm.hashing import run_starts, text_bytes
 from hazecast.llm.tasks import release_memory
+from hazecast.storage.scratch import staged
 
 SHARD_BYTES = 4 << 20
 
@@ -55,10 +56,10 @@ def map_with_corpus_counts(
 
     ``keys_of`` gives a shard's evenly spread 64-bit keys and a 32-bit tag for each occurrence. Both
     functions read the same single shuffle of the texts, in which copies of a text spread out by id.
+    A row that is repeated with its id comes at least once.
     """
-    texts = docs.where(F.col("doc_id").isNotNull()).select(row_key(), whole_text().alias("text"))
-    total = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0]
-    n_parts = math.ceil((total or 1) / shard_bytes)
+    texts, total_bytes = _texts_to_shard(docs, shard_bytes)
+    n_parts = max(math.ceil(total_bytes / shard_bytes), 1)
 
     def announce(shard: pa.Table) -> pa.Table:
         release_memory()
@@ -92,6 +93,24 @@ def map_with_corpus_counts(
     return shards.cogroup(answered.groupBy("shard")).applyInArrow(conclude, schema)
 
 
+def _texts_to_shard(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """The ``row_key`` and ``text`` of the documents with an id, and their size in bytes.
+
+    No hash can part equal rows, so a row whose repeats would overflow a shard is taken only once.
+    """
+    texts = docs.where(F.col("doc_id").isNotNull()).select(row_key(), whole_text().alias("text"))
+    size = F.octet_length("text") + _ROW_BYTES
+    sizes = texts.groupBy("row_key").agg(F.max(size).alias("once"), F.sum(size).alias("in_all"))
+    overflows = F.col("in_all") - F.col("once") > shard_bytes
+    taken = F.when(overflows, F.col("once")).otherwise(F.col("in_all"))
+    total_bytes, n_overflowing = sizes.agg(F.zeroifnull(F.sum(taken)), F.count_if(overflows)).first()
+    if n_overflowing:
+        overflowing = staged(sizes.where(overflows).select("row_key"))
+        once = texts.join(overflowing, "row_key", "left_semi").distinct()
+        texts = texts.join(overflowing, "row_key", "left_anti").union(once)
+    return texts, total_bytes
+
+
 def _slots(keys: np.ndarray, n_buckets: int) -> np.ndarray:
     """A key's bucket above its low 32 bits."""
     return ((keys >> 32) * np.uint64(n_buckets) & np.uint64(0xFFFFFFFF00000000)) | (keys & np.uint64(0xFFFFFFFF))

@@ -57,9 +57,8 @@ def draw_copies(
     and a text of any length is taken whole or not at all. Equal sizes are ordered by a seeded hash.
     Rows with the same id, text and source each count, and are drawn together. No rows give no rows.
     """
-    draws = _draws(docs, weights, share, max_epochs, seed)
-    each_row = F.explode(F.array_repeat("row_key.doc_id", F.col("n_rows").cast("int"))).alias("doc_id")
-    return draws.select(each_row, "source", "size", "source_size", "target", "copies")
+    drawn = docs.select(row_key("source")).join(_draws(docs, weights, share, max_epochs, seed), "row_key")
+    return drawn.select("row_key.doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def mix_sources(

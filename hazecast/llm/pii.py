@@ -86,7 +86,9 @@ def with_pii_spans(docs: DataFrame, model: PiiModel, thresholds: Mapping[str, fl
     of any length are searched whole, and every row stays, also with a null or repeated id.
     """
     threshold = F.create_map(*(F.lit(part) for kind in KINDS for part in (kind, thresholds.get(kind, float("inf")))))
-    chosen = model.score(candidate_spans(docs)).where(F.col("is_base") | (F.col("chance") >= threshold[F.col("kind")]))
+    is_chosen = F.col("is_base") | (F.col("chance") >= threshold[F.col("kind")])
+    # The spans of a repeated row merge within each task, so the window sees them once.
+    chosen = model.score(candidate_spans(docs)).where(is_chosen).drop("features").distinct()
 
     widest_first = Window.partitionBy("row_key").orderBy("start", F.desc("end"), F.desc("is_base"), "kind")
     reach = F.max("end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
