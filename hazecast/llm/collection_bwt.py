@@ -1,10 +1,14 @@
 """The suffix array of a collection of short texts, built column by column through sequential files.
 
-Step j inserts the suffix of length j of every text, one more symbol each, into the Burrows-Wheeler
-transform of all shorter suffixes. The transform and the lengths of the prefixes that neighbouring
-suffixes have in common lie in a file. A step reads it once from start to end while it writes the
-next, and learns on the way where the following suffixes belong. See Bauer, Cox, Rosone and
-Sciortino, "Lightweight LCP Construction for Next-Generation Sequencing Datasets".
+Columns are taken from the last to the first. Each step inserts the suffix that begins in its column,
+one more symbol of every text that reaches so far, into the Burrows-Wheeler transform of the suffixes
+inserted before. A short text thus joins late, and its cells are not copied through steps that add
+nothing to it.
+
+The transform and the lengths of the prefixes that neighbouring suffixes have in common lie in a file.
+A step reads it once from start to end while it writes the next, and learns on the way where the
+following suffixes belong. See Bauer, Cox, Rosone and Sciortino, "Lightweight LCP Construction for
+Next-Generation Sequencing Datasets".
 
 A cell of the file has 16 bits: a suffix's common prefix with the suffix before it, above the symbol
 that precedes it in its text.
@@ -50,15 +54,14 @@ def suffix_array(
     lengths, n_texts = np.diff(offsets), len(offsets) - 1
     if lengths.max() > MAX_TEXT_BYTES:
         raise ValueError(f"texts must be cut to {MAX_TEXT_BYTES} bytes")
-    changes = Changes(np.arange(n_texts), np.zeros(n_texts, np.uint16), np.arange(n_texts))
-    n_cells = 0
+    scan, n_cells = _Scan(), 0
     with _Files(work_dir) as files:
-        for length in range(lengths.max() + 1):
+        for column in range(lengths.max(), -1, -1):
+            begun = np.flatnonzero(lengths >= column)
+            changes = scan.changes(begun, np.flatnonzero(lengths[begun] == column))
             is_new = changes.texts != _NO_TEXT
             new_rows, texts = changes.rows[is_new], changes.texts[is_new]
-            goes_on = lengths[texts] > length
-            symbols = np.full(len(texts), _START, np.uint8)
-            symbols[goes_on] = data[offsets[texts[goes_on] + 1] - length - 1]
+            symbols = data[offsets[texts] + column - 1] if column else np.full(len(texts), _START, np.uint8)
             n_cells += len(texts)
             scan = _Scan()
             with files.rewritten() as (old, new):
@@ -75,7 +78,6 @@ def suffix_array(
                     cells[updated] = cells[updated] & 0xFF | changes.common[changed] << 8
                     new.write(cells.data)
                     scan.read(cells, is_old, places, texts[inserted])
-            changes = scan.changes(n_texts)
         with files.current() as last:
             cells = np.frombuffer(last.read(2 * n_cells), np.uint16)
     return _suffix_starts(cells.astype(np.uint8), offsets)[n_texts:], (cells >> 8)[n_texts:]
@@ -91,7 +93,7 @@ class _Scan:
     def __init__(self) -> None:
         self.occurrences = np.zeros(256, np.int64)
         self.least_since = np.full(256, -1, np.int16)
-        self.found = []
+        self.found = [tuple(np.empty(0, kind) for kind in (np.uint8, np.int64, np.int16, np.int32))]
 
     def read(self, cells: np.ndarray, is_old: np.ndarray, places: np.ndarray, texts: np.ndarray) -> None:
         """Take in a block, whose new suffixes are at ``places`` and belong to ``texts``."""
@@ -124,12 +126,19 @@ class _Scan:
         np.minimum(self.least_since, int(cells.min() >> 8), out=self.least_since)
         self.least_since[present] = tails
 
-    def changes(self, n_texts: int) -> Changes:
-        """What the next step inserts and updates. The texts' empty suffixes come before all others."""
+    def changes(self, begun: np.ndarray, joining: np.ndarray) -> Changes:
+        """What the next step inserts and updates.
+
+        The first rows are the empty suffixes of the texts ``begun``, and those at ``joining`` are new.
+        """
         symbol, ranks, common, texts = map(np.concatenate, zip(*self.found, strict=True))
         order = np.argsort(symbol, kind="stable")
-        rows = n_texts + offsets_of(self.occurrences)[symbol] + ranks
-        return Changes(rows[order], common[order].astype(np.uint16), texts[order])
+        rows = len(begun) + offsets_of(self.occurrences)[symbol] + ranks
+        return Changes(
+            np.concatenate((joining, rows[order])),
+            np.concatenate((np.zeros(len(joining), np.uint16), common[order].astype(np.uint16))),
+            np.concatenate((begun[joining], texts[order])),
+        )
 
 
 def _least_common(cells: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
