@@ -7,6 +7,7 @@ neighbours with a long enough common prefix, and all but those of the run's firs
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,14 +80,14 @@ def _dealt(passages: DataFrame, collection_bytes: int) -> DataFrame:
     part = F.pmod(F.xxhash64("passage"), F.col("n_parts"))
     collection = F.pmod(F.xxhash64("home", part), F.lit(n_collections)).alias("collection")
     is_parted = F.col("n_parts").isNotNull().alias("is_parted")
-    return passages.join(crowded, "home", "left").select(collection, "passage", "owner", is_parted)
+    return passages.join(crowded, "home", "left").select(collection, "home", "passage", "owner", is_parted)
 
 
 def _judged(collections: DataFrame, window: int, work_dir: str) -> DataFrame:
     """Add the ``repeats`` of each passage: the spans whose windows a smaller owner in its collection has too."""
 
     def judge(collection: pa.Table) -> pa.Table:
-        data, offsets = text_bytes(collection["passage"])
+        data, offsets = text_bytes(pc.if_else(_is_contested(collection), collection["passage"], b""))
         starts, common = suffix_array(data, offsets, work_dir)
         owners = np.repeat(collection["owner"].to_numpy(), np.diff(offsets))[starts]
         firsts = np.flatnonzero(common < window)
@@ -98,12 +99,18 @@ def _judged(collections: DataFrame, window: int, work_dir: str) -> DataFrame:
         origins = np.repeat(offsets[:-1], np.diff(first_spans))
         edges = [(edge - origins).astype(np.int32) for edge in (begins, ends + window - 1)]
         repeats = pa.ListArray.from_arrays(first_spans, pa.StructArray.from_arrays(edges, ["start", "end"]))
-        return collection.drop_columns("collection").append_column("repeats", repeats)
+        return collection.drop_columns(["collection", "home"]).append_column("repeats", repeats)
 
     schema = "passage binary, owner bigint, is_parted boolean, repeats array<struct<start: int, end: int>>"
     return collections.groupBy("collection").applyInArrow(judge, schema)
 
 
+def _is_contested(collection: pa.Table) -> pa.ChunkedArray:
+    """Whether each passage's home has several owners. Equal windows share a home, so no other holds a repeat."""
+    homes = collection.group_by("home", use_threads=False).aggregate([("owner", "min"), ("owner", "max")])
+    return pc.is_in(collection["home"], homes["home"].filter(pc.less(homes["owner_min"], homes["owner_max"])))
+
+
 def _repeats_across_parts(parted: DataFrame, window: int) -> DataFrame:
     """The further ``repeats`` of parted homes: windows that came first in their collection, but not in all."""
 

@@ -93,3 +93,9 @@ def test_the_construction_equals_sorting_all_suffixes(tmp_path_factory, texts, b
         len(os.path.commonprefix(pair)) for pair in pairwise([b"", *(text for text, _ in suffixes)])
     ]
     assert not any(work_dir.iterdir())
+
+
+def test_a_corpus_of_nothing_but_copies_keeps_the_first(spark):
+    text = words(random.Random(5), 60)
+    cut = remove_repeated_substrings(documents(spark, [(1, text), (2, text), (3, text)]))
+    assert {row.doc_id: row.kept.decode() for row in cut.select("doc_id", "kept").collect()} == {1: text, 2: "", 3: ""}
