@@ -35,17 +35,18 @@ class MedianCascade:
 
         Every grouping must be a subset of the one before. A row with a null key skips that level.
 
-        The rows are never joined to the medians while learning. A group's fills are all the same
-        value, so they enter the next level as one extra row, weighted by the number of gaps.
+        The rows are read once, into a tally of equal rows from which every level is learned. A group's
+        fills are all the same value, so they enter the next level as one extra row, weighted by the
+        number of gaps.
         """
         keys = list(groupings[0])
         weights = {name: f"{name}_count" for name in columns}
-        one = F.lit(1).cast("bigint")
-        pool = df.select(*keys, *columns).withColumns(dict.fromkeys(["_rows", *weights.values()], one))
+        tally = staged(df.groupBy(*keys, *columns).agg(F.count("*").alias("_rows")))
+        pool = tally.withColumns(dict.fromkeys(weights.values(), F.col("_rows")))
         # A group's gaps are its original rows less the weight of all values, observed or filled.
         gaps = [F.sum(F.col("_rows") - F.nvl2(name, count, F.lit(0))).alias(count) for name, count in weights.items()]
 
-        *n_values, n_groups = estimate_distinct(df, [*columns, F.xxhash64(one, *keys)])
+        *n_values, n_groups = estimate_distinct(tally, [*columns, F.xxhash64(F.lit(1), *keys)])
         levels = []
         for grouping in groupings:
             if not set(grouping) <= set(keys):

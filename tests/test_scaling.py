@@ -109,6 +109,19 @@ def test_a_hot_district_is_split_when_its_medians_cannot_be_broadcast(spark):
         assert "skew=true" in plan_of(MedianCascade.fit(records, ["x"], [["district"]]).fill(records))
 
 
+def test_all_levels_of_medians_come_from_one_pass_over_the_rows(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    records = spark.range(600).selectExpr("id % 5 AS district", "id % 12 AS month", "double(nullif(id % 7, 0)) AS x")
+    MedianCascade.fit(records.mapInArrow(counted, records.schema), ["x"], [["district", "month"], ["month"], []])
+    assert n_read.value == 600
+
+
 def test_a_crowded_cell_is_split_when_the_polygons_cannot_be_broadcast(spark):
     shapes = table(
         spark, "feature_no bigint, feature string", [(x, feature("x", [box(x, 0, x + 1, 1)])) for x in range(90)]
