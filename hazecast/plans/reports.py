@@ -129,11 +129,13 @@ def daily_features(
 
     Exports ``hourly`` and, sorted by station and date, ``daily``, ``model`` (days with a target) and
     ``strict`` (complete days with full history), with the size of each in ``reports/tables``.
+    Very large exports are gzipped.
     """
     output = OutputFolder(spark, output_dir)
     hourly = MonthlyReports(read_table(spark, data_dir, "report_files"), period).hourly(off_scale)
-    days = checkpointed(hourly.groupBy(*DAY_KEY).agg(F.count("*").alias("n_hours"), *daily_figures()))
-    daily, _ = concurrently(spark, lambda: _export_days(output, days), lambda: output.export("hourly", hourly))
+    days = staged(hourly.groupBy(*DAY_KEY).agg(F.count("*").alias("n_hours"), *daily_figures()))
+    n_hours = days.agg(F.zeroifnull(F.sum("n_hours"))).first()[0]
+    daily, _ = concurrently(spark, lambda: _export_days(output, days), lambda: output.export("hourly", hourly, n_hours))
     return daily
 
 
@@ -145,7 +147,7 @@ def _export_days(output: OutputFolder, days: DataFrame) -> DataFrame:
     counted["hourly"] = days.select(*DAY_KEY, F.col("n_hours").alias("n"))
     together = union_all(tagged(rows, table=name) for name, rows in counted.items())
     sizes = table_summary(together, "obs_date", "station", weight="n", by=["table"])
-    output.write_all(exports={"reports/tables": sizes, **tables})
+    output.write_all(exports={"reports/tables": sizes, **tables}, n_rows=dict.fromkeys(tables, days.count()))
     return daily
 
 

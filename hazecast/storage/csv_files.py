@@ -14,17 +14,23 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
 
+# About 300 MB of text, which is far more than a spreadsheet opens.
+MAX_PLAIN_CELLS = 32_000_000
 
-def write_csv(df: DataFrame, path: str, bom: bool = True) -> None:
+
+def write_csv(df: DataFrame, path: str, bom: bool = True, n_rows: int = 0) -> None:
     """Write a new folder of UTF-8 files, each with a header. Null and empty text look alike.
 
     Spreadsheets need the byte order mark to recognise UTF-8. It rides on the first column name, so
-    every task writes its own and no file is touched twice.
+    every task writes its own and no file is touched twice. If the expected ``n_rows`` make more than
+    ``MAX_PLAIN_CELLS`` cells, the same files are written gzipped.
     """
     first, *others = df.columns
     marked = df.toDF(BYTE_ORDER_MARK + first, *others) if bom else df
-    marked.write.options(**_DIALECT, emptyValue="").csv(path)
+    packing = _GZIP if n_rows * len(df.columns) > MAX_PLAIN_CELLS else {}
+    marked.write.options(**_DIALECT, **packing, emptyValue="").csv(path)
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | None = None) -> DataFrame:

@@ -65,18 +65,24 @@ class OutputFolder:
         self._write(name, rows, "parquet")
         return self.read(name)
 
-    def export(self, name: str, rows: Rows) -> None:
-        """Write a table for people: headed UTF-8 CSV with a byte order mark."""
-        self._write(name, rows, "csv")
-
-    def write_all(self, tables: Mapping[str, Rows] | None = None, exports: Mapping[str, Rows] | None = None) -> None:
-        """Write independent Parquet tables and CSV exports side by side."""
+    def export(self, name: str, rows: Rows, n_rows: int = 0) -> None:
+        """Write a table for people: headed UTF-8 CSV with a byte order mark, gzipped if ``n_rows`` is very large."""
+        self._write(name, rows, "csv", n_rows)
+
+    def write_all(
+        self,
+        tables: Mapping[str, Rows] | None = None,
+        exports: Mapping[str, Rows] | None = None,
+        n_rows: Mapping[str, int] | None = None,
+    ) -> None:
+        """Write independent Parquet tables and CSV exports side by side. ``n_rows`` estimates the large exports."""
+        sizes = n_rows or {}
         writes = [partial(self._write, name, rows, "parquet") for name, rows in (tables or {}).items()]
-        writes += [partial(self._write, name, rows, "csv") for name, rows in (exports or {}).items()]
+        writes += [partial(self._write, name, rows, "csv", sizes.get(name, 0)) for name, rows in (exports or {}).items()]
         concurrently(self.spark, *writes)
 
-    def _write(self, name: str, rows: Rows, file_format: FileFormat) -> None:
+    def _write(self, name: str, rows: Rows, file_format: FileFormat, n_rows: int = 0) -> None:
         if self.is_finished(name):
             logger.info("keeping finished table %s", self.path / name)
             return
-        self.table(name).replace(rows if isinstance(rows, DataFrame) else rows(), file_format, self.stamp)
+        self.table(name).replace(rows if isinstance(rows, DataFrame) else rows(), file_format, self.stamp, n_rows)

@@ -96,11 +96,13 @@ class StoredTable:
         commit = self._required_commit()
         return self._scan(commit, commit.folders)
 
-    def replace(self, df: DataFrame, file_format: FileFormat = "parquet", stamp: str | None = None) -> None:
-        """Make ``df`` the table's content. ``stamp`` records what it was computed from."""
+    def replace(
+        self, df: DataFrame, file_format: FileFormat = "parquet", stamp: str | None = None, n_rows: int = 0
+    ) -> None:
+        """Make ``df``, of about ``n_rows``, the table's content. ``stamp`` records what it was computed from."""
         version = self._next_version()
         if file_format == "csv":
-            write_csv(df, str(self.path / version))
+            write_csv(df, str(self.path / version), n_rows=n_rows)
         else:
             df.write.parquet(str(self.path / version))
         self._commit(version, Commit(df.schema.jsonValue(), {_WHOLE_TABLE: version}, file_format, stamp))

@@ -1,5 +1,6 @@
 """What the jobs write besides their result, and how the staged study resumes."""
 
+import gzip
 from datetime import date
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from hazecast.models.training import Settings
 from hazecast.operators.columns import MissingColumnsError
 from hazecast.plans import exploration, handover, reports, study
 from hazecast.sources.inputs import table_path
+from hazecast.storage import csv_files
 from hazecast.storage.output import OutputFolder
 from tests.brute_force import BruteForce, group, pick, present
 from tests.odd_rows import box, feature, report_file, report_text, series_text
@@ -52,6 +54,23 @@ def test_daily_features_exports_four_tables_and_their_sizes(spark, mixed_dir, br
         assert sizes[name] == (len(table), min(dates), max(dates), len(group(table, "station")))
 
 
+def assert_gzipped_with_mark_and_header(output: OutputFolder, name: str) -> None:
+    (folder,) = output.table(name).live_folders()
+    first_lines = {gzip.decompress(file.read_bytes()).partition(b"\n")[0] for file in Path(folder).glob("part-*")}
+    assert first_lines == {",".join(output.read(name).columns).encode("utf-8-sig")}
+
+
+def test_large_exports_are_the_same_csv_gzipped(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_PLAIN_CELLS", 1000)
+    hours = [f"2023-01-{day:02d},{hour:02d},3" for day in range(1, 21) for hour in range(1, 25)]
+    files = [report_file(1, "a", "202301_Eng.csv", report_text("Date,Hour,Quay", *hours))]
+    reports.daily_features(spark, write_tables(tmp_path / "in", report_files=files), str(tmp_path / "out"))
+    output = OutputFolder(spark, str(tmp_path / "out"))
+    assert_gzipped_with_mark_and_header(output, "hourly")
+    assert output.read("hourly").where("station = 'Quay' AND aqhi = 3").distinct().count() == len(hours)
+    assert {file.suffix for file in (tmp_path / "out" / "daily").rglob("part-*")} == {".csv"}
+
+
 def test_the_model_table_profile_describes_the_target(spark, mixed_dir, brute_force):
     profile = {row["column_name"]: row for row in rows(reports.model_table_profile(spark, mixed_dir))}
     model_table = [day for day in brute_force.daily_features if day["target_next_day"] is not None]
