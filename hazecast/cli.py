@@ -60,9 +60,8 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:
         command.add_argument("--end", type=date.fromisoformat, default=STUDY_PERIOD.end, help="last day")
     for field in fields(Settings) if "settings" in parameters else ():
         option = f"--{field.name.replace('_', '-')}"
-        command.add_argument(
-            option, type=field.type, default=field.default, help="model setting, by default %(default)s"
-        )
+        kind = float if field.type is float else int
+        command.add_argument(option, type=kind, default=field.default, help="model setting, by default %(default)s")
     for name, settings in _OPTIONS.items():
         if name in parameters:
             command.add_argument(f"--{name.replace('_', '-')}", default=parameters[name].default, **settings)

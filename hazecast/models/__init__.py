@@ -1 +1,8 @@
-"""Feature encoding, the MLlib classifiers and the saved forecasting model."""
+"""Feature encoding, the classifiers and the saved forecasting model."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task code travels with the task, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -20,6 +20,7 @@ from hazecast.session import concurrently
 from hazecast.storage.scratch import checkpointed, staged
 
 SPLITS = ("train", "test")
+SLOT_COLUMNS = tuple(f"{predictor}_slot" for predictor in CATEGORICAL_PREDICTORS)
 
 
 def rows_of(dataset: DataFrame, split: str) -> DataFrame:
@@ -27,6 +28,11 @@ def rows_of(dataset: DataFrame, split: str) -> DataFrame:
     return dataset.where(F.col("split") == split)
 
 
+def stacked(table: pa.Table | pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
+    """These complete columns as a matrix with a line for each."""
+    return np.stack([table[name].to_numpy() for name in names])
+
+
 def category_levels(dataset: DataFrame) -> DataFrame:
     """Every level of the categorical predictors with its role and its rows in each split.
 
@@ -112,6 +118,14 @@ class FeatureEncoder:
             joined = joined.join(found, predictor, "left")
         return joined.select(*rows.columns, *(f"{predictor}_{column}" for predictor in CATEGORICAL_PREDICTORS))
 
+    def with_slots(self, rows: DataFrame) -> DataFrame:
+        """Add the ``SLOT_COLUMNS``: the slot of each categorical predictor's indicator that is 1, or else -1."""
+        slots = (
+            F.coalesce(F.col(f"{predictor}_level_no") + self.first_slots.get(predictor, 0), F.lit(-1)).alias(name)
+            for predictor, name in zip(CATEGORICAL_PREDICTORS, SLOT_COLUMNS, strict=True)
+        )
+        return self.look_up(rows, "level_no").select(*rows.columns, *slots)
+
     def with_vectors(self, rows: DataFrame) -> DataFrame:
         """Add the sparse vector ``features``: the numeric predictors, then all indicators."""
         numbers = array_to_vector(F.array(*self.numeric_features().values()))

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.models.encoding import FeatureEncoder
+from hazecast.models.encoding import SLOT_COLUMNS, FeatureEncoder
 from hazecast.models.logistic import LogisticModel
 from hazecast.models.training import DEFAULT_SETTINGS, Settings, TrainingSet
 from hazecast.models.trees import TreeModel
@@ -78,7 +78,7 @@ def fit_each(training: TrainingSet, candidates: Sequence[Candidate]) -> list[Ris
     for forests in (False, True):
         turn = {place: each for place, each in enumerate(candidates) if (each.family == FOREST.family) == forests}
         fits = (partial(candidate.fit, training) for candidate in turn.values())
-        models.update(zip(turn, concurrently(training.vectors.sparkSession, *fits), strict=True))
+        models.update(zip(turn, concurrently(training.rows.sparkSession, *fits), strict=True))
     return [models[place] for place in range(len(candidates))]
 
 
@@ -89,11 +89,11 @@ def fit_all(training: TrainingSet, candidates: Sequence[Candidate]) -> dict[Cand
 
 def score_all(rows: DataFrame, encoder: FeatureEncoder, models: Mapping[Candidate, RiskModel]) -> DataFrame:
     """Add every model's probability column in one pass over the rows."""
-    needs_vectors = any(isinstance(model, TreeModel) for model in models.values())
-    scored = encoder.with_vectors(rows) if needs_vectors else rows
+    needs_slots = any(isinstance(model, TreeModel) for model in models.values())
+    scored = encoder.with_slots(rows) if needs_slots else rows
     for candidate, model in models.items():
         scored = model.score(scored, candidate.column)
-    return scored.drop("features")
+    return scored.drop(*SLOT_COLUMNS)
 
 
 def scores_by_model(scored: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:

@@ -4,21 +4,19 @@ import json
 import uuid
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.readings import reaches
 from hazecast.models.encoding import FeatureEncoder
-from hazecast.models.lineup import FOREST, TREE, Candidate, RiskModel
+from hazecast.models.forest import Forest
+from hazecast.models.lineup import Candidate, RiskModel
 from hazecast.models.logistic import LogisticModel
 from hazecast.models.training import Settings
 from hazecast.models.trees import TreeModel
 from hazecast.operators.columns import constant_table
 from hazecast.storage.output import OutputFolder
 
-_TREE_READERS = {TREE.family: DecisionTreeRegressionModel, FOREST.family: RandomForestRegressionModel}
-
 
 @dataclass(frozen=True)
 class SavedModel:
@@ -45,7 +43,8 @@ class ModelStore:
         table = self._folder.table(saved.candidate.key)
         if isinstance(saved.model, TreeModel):
             details["trees"] = f"trees-{uuid.uuid4().hex}"
-            saved.model.fitted.save(str(table.path / details["trees"]))
+            leaves = self._folder.spark.createDataFrame(saved.model.fitted.to_arrow())
+            leaves.write.parquet(str(table.path / details["trees"]))
             rows = saved.model.encoder.to_table()
         else:
             rows = saved.model.to_table()
@@ -63,8 +62,9 @@ class ModelStore:
         described = details["candidate"]
         candidate = Candidate(described["family"], described["balanced"], Settings(**described["settings"]))
         if "trees" in details:
-            fitted = _TREE_READERS[candidate.family].load(str(table.path / details["trees"]))
-            model = TreeModel(FeatureEncoder.from_table(rows), fitted)
+            encoder = FeatureEncoder.from_table(rows)
+            leaves = self._folder.spark.read.parquet(str(table.path / details["trees"]))
+            model = TreeModel(encoder, Forest.from_arrow(leaves.toArrow(), encoder.n_features))
         else:
             model = LogisticModel.from_table(rows)
         return SavedModel(candidate, model, details["threshold"])

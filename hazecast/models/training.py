@@ -1,4 +1,4 @@
-"""The training rows in the form that MLlib needs, prepared once for any number of models."""
+"""The training rows in encoded form, prepared once for any number of models."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -8,29 +8,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.domain import CATEGORICAL_PREDICTORS, DAY_KEY, LABEL, NUMERIC_PREDICTORS
-from hazecast.models.encoding import FeatureEncoder, rows_of
+from hazecast.models.encoding import SLOT_COLUMNS, FeatureEncoder, rows_of
 from hazecast.session import concurrently
-from hazecast.storage.scratch import checkpointed
+from hazecast.storage.scratch import staged
 
-_MIN_PARTITIONS = 8
 _ROWS_PER_PARTITION = 50_000
-# MLlib's trees cache four bytes per row and feature, zeros included: 128 MB per partition.
-_TREE_CELLS_PER_PARTITION = 32_000_000
+# Trees hold a byte per row and numeric predictor, whatever the number of indicators.
+_TREE_CELLS_PER_PARTITION = 2_000_000
 
 
 @dataclass(frozen=True)
 class Settings:
     """How the classifiers are fitted.
 
-    ``inverse_penalty`` divides the logistic penalty. Trees and forests learn from about
-    ``max_train_rows`` training rows at most, picked by a hash of their key, and score every row.
+    ``inverse_penalty`` divides the logistic penalty. Every model learns from all training rows. For a
+    quick trial, ``max_train_rows`` holds trees and forests to about so many, picked by a hash of their key.
     """
 
     inverse_penalty: float = 1.0
     tree_depth: int = 5
     forest_depth: int = 8
     forest_trees: int = 200
-    max_train_rows: int = 1_000_000
+    max_train_rows: int | None = None
     seed: int = 42
 
 
@@ -51,10 +50,10 @@ def balanced_weight(sizes: Mapping[int, int]) -> Column:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Feature vectors and labels of the training rows, with the encoder that made them."""
+    """Each training row's key hash (``place``), label, numbers and indicator slots, with their encoder."""
 
     encoder: FeatureEncoder
-    vectors: DataFrame
+    rows: DataFrame
     sizes: Mapping[int, int]
 
     @classmethod
@@ -67,8 +66,7 @@ class TrainingSet:
         """Encode a dataset's training rows; ``None`` if they lack a class and nothing can be learned.
 
         Without an ``encoder``, one with indicators for the ``categorical`` predictors is fitted.
-        Bootstrap samples depend on where each row lies. The rows are therefore laid out by key and
-        checkpointed, so the same rows give the same model on any cluster and after any lost executor.
+        A station's rows are stored together, so each task of a fit reports on its own few indicators only.
         """
         train = rows_of(dataset, "train")
         sizes, encoder = concurrently(
@@ -78,44 +76,33 @@ class TrainingSet:
         )
         if len(sizes) < 2:
             return None
+        numeric = (value.alias(name) for name, value in encoder.numeric_features().items())
         place = F.xxhash64(*DAY_KEY, "district").alias("place")
-        vectors = encoder.with_vectors(train).select(place, "features", LABEL)
-        return cls(encoder, checkpointed(_laid_out(vectors, _partitions_for(sum(sizes.values())))), sizes)
+        n_partitions = math.ceil(sum(sizes.values()) / _ROWS_PER_PARTITION)
+        by_station = encoder.with_slots(train).repartition(n_partitions, "station").sortWithinPartitions(*SLOT_COLUMNS)
+        columns = (place, LABEL, *numeric, *SLOT_COLUMNS, *CATEGORICAL_PREDICTORS)
+        return cls(encoder, staged(by_station.select(*columns)), sizes)
 
     @property
     def n_rows(self) -> int:
         """The number of training rows, which is also the sum of their weights."""
         return sum(self.sizes.values())
 
+    def class_weights(self, balanced: bool) -> list[float]:
+        """The weight of a row with label 0 and of one with label 1."""
+        return [self.n_rows / (2 * self.sizes[label]) if balanced else 1.0 for label in (0, 1)]
+
     def weighted(self, balanced: bool) -> DataFrame:
-        """The vectors with a ``weight`` that is 1, or that gives both classes the same total."""
-        return self.vectors.withColumn("weight", balanced_weight(self.sizes) if balanced else F.lit(1.0))
+        """The rows with a ``weight`` that is 1, or that gives both classes the same total."""
+        return self.rows.withColumn("weight", balanced_weight(self.sizes) if balanced else F.lit(1.0))
 
     def for_regression(self, balanced: bool) -> DataFrame:
-        """The weighted vectors in well-filled partitions, since each iteration does little per row."""
-        return self.weighted(balanced).coalesce(math.ceil(self.n_rows / _ROWS_PER_PARTITION))
-
-    def for_trees(self, balanced: bool, max_rows: int) -> DataFrame:
-        """About ``max_rows`` weighted vectors at most, in partitions that fit in memory when binned densely.
-
-        The indicators are declared binary. MLlib would otherwise look for their thresholds in a small
-        sample of the rows, and never split on a station that the sample lacks.
-        """
-        n_rows, n_features = min(self.n_rows, max_rows), self.encoder.n_features
-        slots = {
-            "numeric": [{"idx": slot} for slot in range(len(NUMERIC_PREDICTORS))],
-            "binary": [{"idx": slot} for slot in self.encoder.indicator_slots],
-        }
-        chosen = self.weighted(balanced).where(F.pmod("place", F.lit(self.n_rows)) < n_rows)
-        n_partitions = max(math.ceil(n_rows * n_features / _TREE_CELLS_PER_PARTITION), _partitions_for(n_rows))
-        # Spark reads an empty list in metadata as one of numbers, which MLlib cannot take for attributes.
-        described = {"ml_attr": {"attrs": {kind: own for kind, own in slots.items() if own}, "num_attrs": n_features}}
-        return _laid_out(chosen, n_partitions).withMetadata("features", described)
-
-
-def _partitions_for(n_rows: int) -> int:
-    return max(math.ceil(n_rows / _ROWS_PER_PARTITION), _MIN_PARTITIONS)
-
-
-def _laid_out(vectors: DataFrame, n_partitions: int) -> DataFrame:
-    return vectors.repartition(n_partitions, "place").sortWithinPartitions("place")
+        """The weighted rows in well-filled partitions, since each iteration does little per row."""
+        return self.encoder.with_vectors(self.weighted(balanced)).coalesce(math.ceil(self.n_rows / _ROWS_PER_PARTITION))
+
+    def for_trees(self, balanced: bool, max_rows: int | None = None) -> DataFrame:
+        """All weighted rows, or about ``max_rows``, in well-filled partitions, since each counts every split."""
+        rows, n_rows = self.weighted(balanced), self.n_rows
+        if max_rows is not None and max_rows < n_rows:
+            rows, n_rows = rows.where(F.pmod("place", F.lit(n_rows)) < max_rows), max_rows
+        return rows.coalesce(math.ceil(n_rows * len(NUMERIC_PREDICTORS) / _TREE_CELLS_PER_PARTITION))

@@ -1,26 +1,19 @@
 """Decision trees and random forests whose leaves give the weighted share of high-risk days.
 
-They are fitted with MLlib's regressors. On a 0/1 label the variance is half the Gini impurity, so
-the splits are those of a Gini classifier. MLlib's classifiers would go on to merge sibling leaves
-that predict the same class, which for a rare label flattens most of the probabilities.
-
-Each model is one fit on all predictors. MLlib caches four bytes per row and feature, zeros included,
-and there is an indicator per station, so ``Settings.max_train_rows`` is what bounds the cost.
+Each model is one fit on all predictors. There is an indicator per station, and MLlib's trees would
+store every one of them for every row, so these are grown from sparse counts instead.
 """
 
 from dataclasses import dataclass
 
-from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
-    DecisionTreeRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.domain import LABEL
-from hazecast.models.encoding import FeatureEncoder
+from hazecast.models.encoding import SLOT_COLUMNS, FeatureEncoder
+from hazecast.models.forest import N_NUMERIC, FeatureBlock, Forest
+from hazecast.models.growing import Growth, grow
 from hazecast.models.training import DEFAULT_SETTINGS, Settings, TrainingSet
 
 
@@ -29,37 +22,38 @@ class TreeModel:
     """A fitted tree or forest with the encoder of its features."""
 
     encoder: FeatureEncoder
-    fitted: DecisionTreeRegressionModel | RandomForestRegressionModel
+    fitted: Forest
 
     @classmethod
     def fit_tree(cls, training: TrainingSet, balanced: bool, settings: Settings = DEFAULT_SETTINGS) -> "TreeModel":
         """Fit one shallow tree that takes the best split among all features at every node."""
-        estimator = DecisionTreeRegressor(
-            labelCol=LABEL, weightCol="weight", maxDepth=settings.tree_depth, seed=settings.seed
-        )
-        return cls(training.encoder, estimator.fit(training.for_trees(balanced, settings.max_train_rows)))
+        growth = Growth(1, settings.tree_depth, training.encoder.n_features, randomised=False, seed=settings.seed)
+        return cls._fit(training, balanced, settings, growth)
 
     @classmethod
     def fit_forest(cls, training: TrainingSet, balanced: bool, settings: Settings = DEFAULT_SETTINGS) -> "TreeModel":
         """Fit trees on bootstrap samples, trying the square root of the features at each split."""
-        estimator = RandomForestRegressor(
-            labelCol=LABEL,
-            weightCol="weight",
-            numTrees=settings.forest_trees,
-            maxDepth=settings.forest_depth,
-            featureSubsetStrategy="sqrt",
-            seed=settings.seed,
-            cacheNodeIds=True,
-        )
-        return cls(training.encoder, estimator.fit(training.for_trees(balanced, settings.max_train_rows)))
+        shape = (settings.forest_trees, settings.forest_depth, training.encoder.n_features)
+        return cls._fit(training, balanced, settings, Growth(*shape, randomised=True, seed=settings.seed))
+
+    @classmethod
+    def _fit(cls, training: TrainingSet, balanced: bool, settings: Settings, growth: Growth) -> "TreeModel":
+        rows = training.for_trees(balanced, settings.max_train_rows)
+        return cls(training.encoder, grow(rows, training.class_weights(balanced), growth))
 
     def score(self, rows: DataFrame, name: str = "prob") -> DataFrame:
-        """Add the chance of high risk. Rows that already have their ``features`` are not re-encoded."""
-        encoded = rows if "features" in rows.columns else self.encoder.with_vectors(rows)
-        # Leaf sums come from subtractions and can miss 0 or 1 by a rounding error.
-        chance = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
-        return self.fitted.transform(encoded).select(*rows.columns, chance.alias(name))
+        """Add the chance of high risk. Rows that already have their ``SLOT_COLUMNS`` are not re-encoded."""
+        forest = self.fitted
+
+        @F.arrow_udf("double")
+        def chance(*columns: pa.Array) -> pa.Array:
+            lines = [column.to_numpy() for column in columns]
+            return pa.array(forest.predict(FeatureBlock(np.stack(lines[:N_NUMERIC]), np.stack(lines[N_NUMERIC:]))))
+
+        encoded = rows if set(SLOT_COLUMNS) <= set(rows.columns) else self.encoder.with_slots(rows)
+        features = (*self.encoder.numeric_features().values(), *SLOT_COLUMNS)
+        return encoded.select(*rows.columns, chance(*features).alias(name))
 
     def importances(self) -> DataFrame:
         """Every ``feature`` with its ``importance``, its share of the decrease in impurity."""
-        return self.encoder.by_feature(self.fitted.featureImportances.toArray(), "importance")
+        return self.encoder.by_feature(self.fitted.importances(), "importance")

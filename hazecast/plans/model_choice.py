@@ -121,7 +121,7 @@ def model_settings_search(
     encoder = FeatureEncoder.fit(dataset)
     training = TrainingSet.prepare(fitting, encoder=encoder)
     models = lineup.fit_each(training, list(grid.values()))
-    measured = _measure_each(encoder.with_vectors(validation), dict(zip(grid, models, strict=True)), threshold)
+    measured = _measure_each(encoder.with_slots(validation), dict(zip(grid, models, strict=True)), threshold)
     ranked = staged(top_rows(measured, [*best_model_first(), "listed_no"], len(grid)))
 
     is_best = F.col("rank_no") == 1

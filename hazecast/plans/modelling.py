@@ -1,8 +1,7 @@
 """Jobs that train, compare and explain the next-day risk classifiers.
 
 Nothing can be learned from training rows of a single class, and nothing compared on such test rows.
-The jobs then return no rows. ``categorical`` names the predictors that get indicators; a very large
-network trains its forests much faster without those of the stations.
+The jobs then return no rows. ``categorical`` names the predictors that get indicators.
 """
 
 from collections.abc import Sequence

@@ -143,6 +143,43 @@ def test_a_tree_can_split_on_stations_too_rare_for_any_sample(spark):
     assert prepared.for_trees(False, max_rows=5000).count() == pytest.approx(5000, rel=0.05)
 
 
+def test_a_tree_learns_from_every_row_of_a_network_with_tens_of_thousands_of_stations(spark):
+    station_no = F.col("id") % 30_000
+    label = (station_no == 7) | (F.pmod(F.hash("id"), F.lit(10)) < F.col("id") % 3)
+    columns = {"station": station_no.cast("string"), "rain_mm": F.col("id") % 3 * 1.0, LABEL: label.cast("int")}
+    dataset = made_up_dataset(spark, 1_200_000, **columns)
+    tree = trees.TreeModel.fit_tree(training.TrainingSet.prepare(dataset), False, Settings(tree_depth=3))
+    leaves = tree.score(dataset).groupBy("prob").agg(F.avg(LABEL), F.count("*")).collect()
+    assert all(prob == pytest.approx(share, abs=1e-12) for prob, share, _ in leaves)
+    assert (1.0, 1.0, 40) in leaves
+
+
+@pytest.mark.parametrize("balanced", [False, True])
+def test_every_split_is_the_best_by_gini_impurity(spark, balanced):
+    def noise(salt: int, size: int):
+        return F.pmod(F.hash("id", F.lit(salt)), F.lit(size))
+
+    label = noise(4, 60) < noise(1, 9) + noise(2, 20) / 2 + noise(3, 12) % 4 * 4
+    numbers = {"rain_mm": noise(1, 9) - 4.0, "lag1_aqhi": noise(2, 20) / 4}
+    dataset = made_up_dataset(spark, 3000, station=noise(3, 12).cast("string"), **numbers, **{LABEL: label.cast("int")})
+    prepared = training.TrainingSet.prepare(dataset)
+    scored = trees.TreeModel.fit_tree(prepared, balanced, Settings(tree_depth=3)).score(dataset).toPandas()
+    features = np.hstack([scored[list(numbers)], pd.get_dummies(scored.station, drop_first=True)]).T
+    sides = [feature > value for feature in features for value in np.unique(feature)]
+    labels = scored[LABEL].to_numpy()
+    weights = 1 / np.bincount(labels)[labels] if balanced else np.ones(len(labels))
+
+    def impurity(rows: np.ndarray) -> float:
+        return np.bincount(labels[rows], weights[rows], 2).prod() / (weights[rows].sum() or 1)
+
+    leaves = [np.full(len(labels), True)]
+    for _ in range(3):
+        halves = ([(leaf & side, leaf & ~side) for side in sides] for leaf in leaves)
+        leaves = [half for own in halves for half in min(own, key=lambda pair: sum(map(impurity, pair)))]
+    for leaf in leaves:
+        assert np.allclose(scored.prob[leaf], np.average(labels[leaf], weights=weights[leaf]), rtol=0, atol=1e-12)
+
+
 def test_one_forest_takes_over_a_thousand_stations_and_still_ranks_well(spark, sample_dir, matrix):
     # The sample's days are dealt out to made-up stations.
     station = (F.abs(F.hash("row_id")) % 1100).cast("string")
