@@ -1,7 +1,7 @@
 """What the jobs write besides their result, and how the staged study resumes."""
 
 import gzip
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -199,3 +199,20 @@ def test_the_handover_s_totals_are_those_of_the_tables_themselves(spark, mixed_d
                 figures = (len(set(values)), None) if isinstance(values[0], str | date) else (None, sum(values))
                 expected = (len(table), len(table) - len(values), *figures)
             assert tuple(total.values())[2:] == pytest.approx(expected)
+
+
+def forty_days_of_one_station(folder: Path) -> str:
+    days = [f"{date(2023, 1, 1) + timedelta(no)},01,{8 if no % 3 else 3}" for no in range(40)]
+    report = report_file(1, "a", "202301_Eng.csv", report_text("Date,Hour,Quay", *days))
+    return write_tables(folder, report_files=[report])
+
+
+def test_a_large_handover_is_gzipped_and_still_totalled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_PLAIN_CELLS", 100)
+    data_dir, quick = forty_days_of_one_station(tmp_path / "in"), Settings(forest_trees=1, forest_depth=1)
+    totals = handover.study_csv_handover(spark, data_dir, str(tmp_path), split_date=date(2023, 2, 1), settings=quick)
+    output = OutputFolder(spark, str(tmp_path))
+    for name in ("located_days", "train", "errors", "train_encoded", "test_predictors"):
+        assert_gzipped_with_mark_and_header(output, f"handover/{name}")
+    sizes = {row.table_name: row.n_rows for row in totals.collect() if row.n_rows}
+    assert sizes == {"located_days": 40, "train": 17, "test": 8, "errors": 8}
