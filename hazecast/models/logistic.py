@@ -1,25 +1,19 @@
-"""Logistic regression: fitted by MLlib, then scored, explained and saved as plain tables."""
+"""Logistic regression: fitted by Newton's method, then scored, explained and saved as plain tables."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.domain import CATEGORICAL_PREDICTORS, LABEL, NUMERIC_PREDICTORS
+from hazecast.domain import CATEGORICAL_PREDICTORS, NUMERIC_PREDICTORS
 from hazecast.models.encoding import FeatureEncoder
+from hazecast.models.newton import minimise_log_loss
 from hazecast.models.training import DEFAULT_SETTINGS, Settings, TrainingSet
 from hazecast.storage.scratch import staged
 
-MAX_ITERATIONS = 2000
-TOLERANCE = 1e-8
-
 _INTERCEPT = "(intercept)"
-# The three-day mean is the mean of the first three lags: this combination is zero in every row.
-_ZERO_COMBINATION = {"lag1_aqhi": 1, "lag2_aqhi": 1, "lag3_aqhi": 1, "rolling3_mean_aqhi": -3}
 
 
 @dataclass(frozen=True)
@@ -33,22 +27,14 @@ class LogisticModel:
     @classmethod
     def fit(cls, training: TrainingSet, balanced: bool, settings: Settings = DEFAULT_SETTINGS) -> "LogisticModel":
         """Minimise the weighted sum of log losses plus the penalty, half the sum of squared coefficients."""
-        # MLlib averages the losses, so the penalty is divided by their total weight as well.
-        estimator = LogisticRegression(
-            labelCol=LABEL,
-            weightCol="weight",
-            regParam=1 / (settings.inverse_penalty * training.n_rows),
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
-        )
-        fitted = estimator.fit(training.for_regression(balanced))
-        coefficients = _with_least_penalty(fitted.coefficients.toArray())
+        encoder, (weight_0, weight_1) = training.encoder, training.class_weights(balanced)
+        odds = weight_1 * training.sizes[1] / (weight_0 * training.sizes[0])
+        rows = training.for_regression(balanced)
+        coefficients, intercept = minimise_log_loss(rows, encoder.n_features, 1 / settings.inverse_penalty, odds)
 
-        encoder = training.encoder
         indicators = staged(encoder.indicators.join(encoder.by_feature(coefficients, "coefficient"), "feature"))
         numeric = {name: float(coefficients[slot]) for slot, name in enumerate(NUMERIC_PREDICTORS)}
-        return cls(FeatureEncoder(encoder.medians, indicators), fitted.intercept, numeric)
+        return cls(FeatureEncoder(encoder.medians, indicators), intercept, numeric)
 
     def score(self, rows: DataFrame, name: str = "prob") -> DataFrame:
         """Add the chance of high risk to a batch or a stream, with two lookups and no vectors."""
@@ -83,14 +69,3 @@ class LogisticModel:
         numeric = {name: fixed[name].coefficient for name in NUMERIC_PREDICTORS}
         encoder = FeatureEncoder(medians, table.where(is_indicator).drop("median"))
         return cls(encoder, fixed[_INTERCEPT].coefficient, numeric)
-
-
-def _with_least_penalty(coefficients: np.ndarray) -> np.ndarray:
-    """Finish the one direction in which the solver crawls, because only the penalty depends on it.
-
-    Removing that component changes no score and gives exactly the smallest penalty.
-    """
-    direction = np.zeros_like(coefficients)
-    for name, factor in _ZERO_COMBINATION.items():
-        direction[NUMERIC_PREDICTORS.index(name)] = factor
-    return coefficients - direction * (coefficients @ direction) / (direction @ direction)

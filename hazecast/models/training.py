@@ -80,8 +80,7 @@ class TrainingSet:
         place = F.xxhash64(*DAY_KEY, "district").alias("place")
         n_partitions = math.ceil(sum(sizes.values()) / _ROWS_PER_PARTITION)
         by_station = encoder.with_slots(train).repartition(n_partitions, "station").sortWithinPartitions(*SLOT_COLUMNS)
-        columns = (place, LABEL, *numeric, *SLOT_COLUMNS, *CATEGORICAL_PREDICTORS)
-        return cls(encoder, staged(by_station.select(*columns)), sizes)
+        return cls(encoder, staged(by_station.select(place, LABEL, *numeric, *SLOT_COLUMNS)), sizes)
 
     @property
     def n_rows(self) -> int:
@@ -98,7 +97,7 @@ class TrainingSet:
 
     def for_regression(self, balanced: bool) -> DataFrame:
         """The weighted rows in well-filled partitions, since each iteration does little per row."""
-        return self.encoder.with_vectors(self.weighted(balanced)).coalesce(math.ceil(self.n_rows / _ROWS_PER_PARTITION))
+        return self.weighted(balanced).coalesce(math.ceil(self.n_rows / _ROWS_PER_PARTITION))
 
     def for_trees(self, balanced: bool, max_rows: int | None = None) -> DataFrame:
         """All weighted rows, or about ``max_rows``, in well-filled partitions, since each counts every split."""

@@ -13,6 +13,7 @@ from hazecast.domain import HISTORY, LABEL, NUMERIC_PREDICTORS
 from hazecast.models import training, trees
 from hazecast.models.encoding import FeatureEncoder
 from hazecast.models.lineup import BALANCED_FOREST, BALANCED_LOGISTIC, TREE
+from hazecast.models.logistic import LogisticModel
 from hazecast.models.store import ModelStore
 from hazecast.models.training import Settings
 from hazecast.plans import datasets, model_choice, modelling, next_day, study
@@ -191,6 +192,26 @@ def test_one_forest_takes_over_a_thousand_stations_and_still_ranks_well(spark, s
     assert area_under_roc(matrix.test[LABEL], prob[matrix.test.index]) >= matrix.baseline_area - 0.05
 
 
+def test_a_regression_on_thousands_of_stations_reaches_its_optimum_in_a_few_passes(spark):
+    station_no = F.col("id") % 3000
+    label = F.pmod(F.hash("id"), F.lit(30)) < station_no % 5 + F.col("id") % 7
+    places = {"station": station_no.cast("string"), "district": (station_no % 40).cast("string")}
+    dataset = made_up_dataset(spark, 60_000, **places, rain_mm=F.col("id") % 7 * 50.0, **{LABEL: label.cast("int")})
+    prepared, context = training.TrainingSet.prepare(dataset), spark.sparkContext
+    context.setJobGroup("regression", "one fit")
+    try:
+        model = LogisticModel.fit(prepared, balanced=False)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("regression")) < 25
+
+    # At the optimum, each coefficient equals what its rows' labels exceed their probabilities by.
+    by_station = model.score(dataset).groupBy(F.concat(F.lit("station_"), "station").alias("feature"))
+    excess = by_station.agg(F.sum(F.col(LABEL) - F.col("prob")).alias("excess"))
+    both = excess.join(model.coefficients(), "feature").toPandas()
+    assert len(both) == 2999 and np.allclose(both.excess, both.coefficient, rtol=0, atol=1e-3)
+
+
 def test_the_long_export_takes_thousands_of_features(spark):
     dataset = made_up_dataset(spark, 3001, station=F.col("id").cast("string"), rain_mm=F.lit(2.0))
     counts = FeatureEncoder.fit(dataset).long_features(dataset, ["id"]).groupBy("value").agg(
