@@ -45,9 +45,11 @@ class OutputFolder:
         """The table of this name, for updates by partition."""
         return PartitionedTable(self.spark, str(self.path / name), partition)
 
-    def keyed_table(self, name: str, partition: str, key: Sequence[str], order_by: Sequence[str] = ()) -> KeyedTable:
+    def keyed_table(
+        self, name: str, partition: str, key: Sequence[str], order_by: Sequence[str] = (), rebalance: bool = True
+    ) -> KeyedTable:
         """The table of this name, for updates by row."""
-        return KeyedTable(self.spark, str(self.path / name), partition, key, order_by)
+        return KeyedTable(self.spark, str(self.path / name), partition, key, order_by, rebalance)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table or export."""

@@ -154,11 +154,13 @@ class PartitionedTable(StoredTable):
     """A table whose updates read and rewrite only the partitions that they touch.
 
     ``partition`` is a SQL expression that gives each row an integer. Its values are listed in the
-    commit file, so the calendar must bound them: a year, month or day, but never a station.
+    commit file, so the calendar must bound them: a year, month or day, but never a station. Without
+    ``rebalance`` rows are written where they lie, for a writer that lays them out by partition itself.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, partition: str, rebalance: bool = True) -> None:
         super().__init__(spark, path)
+        self._rebalance = rebalance
         self._layout = f"partitioned by {partition}"
         self._partition = F.expr(f"coalesce(CAST({partition} AS INT), 0)")
         commit = self.last_commit()
@@ -186,7 +188,9 @@ class PartitionedTable(StoredTable):
 
     def _write(self, df: DataFrame, version: str) -> dict[str, str]:
         """Each written partition's folder. Rebalancing gives a small one few files and spreads a hot one."""
-        rows = df.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+        rows = df.withColumn(_PARTITION, self._partition)
+        if self._rebalance:
+            rows = rows.hint("rebalance", _PARTITION)
         rows.write.partitionBy(_PARTITION).parquet(str(self.path / version))
         children = (child.partition("=") for child in (self.path / version).child_names())
         return {name: f"{version}/{column}={name}" for column, _, name in children if column == _PARTITION}
@@ -213,9 +217,15 @@ class KeyedTable(PartitionedTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition: str, key: Sequence[str], order_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        partition: str,
+        key: Sequence[str],
+        order_by: Sequence[str] = (),
+        rebalance: bool = True,
     ) -> None:
-        super().__init__(spark, path, partition)
+        super().__init__(spark, path, partition, rebalance)
         self._key, self._order_by = list(key), list(order_by)
 
     def append(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
@@ -245,11 +255,14 @@ class KeyedTable(PartitionedTable):
         wanted = keys.select(F.struct(*keys.columns).alias("_wanted"))
         return _resolved(stored.join(wanted, F.struct(*keys.columns) == F.col("_wanted"), "left_semi"), commit)
 
-    def compact(self, min_deltas: int = 1) -> None:
-        """Rewrite the partitions with at least so many deltas, so that each is plain Parquet again."""
+    def compact(self, min_deltas: int = 1, rows_of: Callable[[Collection[str]], DataFrame] | None = None) -> None:
+        """Rewrite the partitions with at least so many deltas, so that each is plain Parquet again.
+
+        ``rows_of`` gives the current rows of partitions, where there is a cheaper way than resolving them.
+        """
         due = [name for name, deltas in self._required_commit().deltas.items() if len(deltas) >= min_deltas]
         if due:
-            self.replace_partitions(self.read_partitions(due), due)
+            self.replace_partitions((rows_of or self.read_partitions)(due), due)
 
 
 def _resolved(versions: DataFrame, commit: Commit) -> DataFrame:

@@ -1,5 +1,6 @@
 """The hourly table, kept current as report files arrive and replace each other."""
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ _RUN_KEY = [*DAY_KEY, *_NAMED_FILE, "column_no", "line_no"]
 _IN_USE_SCHEMA = "folder string, yyyymm string, file_id bigint, file_name string, readable boolean, obs_date date"
 _YEAR_OF_FILE = "left(yyyymm, 4)"
 _MONTH_OF_READING = "year(obs_date) * 100 + month(obs_date)"
+_RUNS_PER_TASK = 20_000
 
 
 class ReportIngest:
@@ -32,7 +34,8 @@ class ReportIngest:
     ``files_in_use`` names the best file so far for each folder and month, once for every month in which
     it has readings. ``runs`` holds all that such files said, so that cells which one file hides can come
     back when it is displaced. ``hourly`` holds the first cell of each hour. A file is parsed once, and
-    only the station-days that a batch adds to or takes from are settled and written again.
+    only the station-days that a batch adds to or takes from are settled and written again. They are shuffled
+    as runs, and become single hours only in the task that writes them.
     """
 
     def __init__(self, output: OutputFolder, period: Period) -> None:
@@ -40,7 +43,7 @@ class ReportIngest:
         self._spark = output.spark
         self._in_use = output.partitioned_table("files_in_use", _YEAR_OF_FILE)
         self._runs = output.keyed_table("runs", _MONTH_OF_READING, _RUN_KEY)
-        self._hourly = output.keyed_table("hourly", _MONTH_OF_READING, HOUR_KEY)
+        self._hourly = output.keyed_table("hourly", _MONTH_OF_READING, HOUR_KEY, rebalance=False)
         self._quarantine = output.partitioned_table("quarantine/reports", _YEAR_OF_FILE)
 
     def merge(self, files: DataFrame) -> None:
@@ -53,6 +56,15 @@ class ReportIngest:
         )
         self._in_use.upsert(winners, partial(_displace, winners))
 
+    def compact(self) -> None:
+        """Write the months of ``hourly`` that have deltas afresh from their runs. No batch may be unfinished."""
+
+        def hours_in(months: Collection[str]) -> DataFrame:
+            return _settled_hours(self._runs.rows_for(staged(self._in_use.read().select(*_NAMED_FILE)), months))
+
+        if self._hourly.last_commit():
+            self._hourly.compact(rows_of=hours_in)
+
     def _merge_hours(self, new_runs: DataFrame, winners: DataFrame, in_use: DataFrame) -> None:
         displaced = in_use.join(winners, _SLOT, "left_semi")
         months = self._runs.partitions_of(winners.unionByName(displaced))
@@ -61,7 +73,8 @@ class ReportIngest:
         withdrawn = staged(self._runs.rows_for(displaced.select(*_NAMED_FILE), months))
         days = added.unionByName(withdrawn).select(*DAY_KEY).distinct()
         rivals = self._runs.rows_for(days, months).join(_displace(winners, in_use, winners), _NAMED_FILE, "left_semi")
-        self._hourly.append(hours_of(settle_runs(staged(rivals))), removed=reports.expand_runs(withdrawn))
+        removed = reports.expand_runs(_by_month(withdrawn, withdrawn.count()))
+        self._hourly.append(_settled_hours(rivals), removed)
 
     def _new_winners(self, files: DataFrame, in_use: DataFrame) -> DataFrame:
         """The arriving files that outrank all others for a folder and month."""
@@ -76,6 +89,18 @@ class ReportIngest:
         self._quarantine.upsert(unreadable, lambda stored, new: stored.unionByName(new).distinct())
 
 
+def _settled_hours(runs: DataFrame) -> DataFrame:
+    """The first reading of each hour in these runs, laid out by month."""
+    stored = staged(runs)
+    return hours_of(_by_month(settle_runs(stored), stored.count()))
+
+
+def _by_month(runs: DataFrame, n_runs: int) -> DataFrame:
+    """About ``n_runs`` runs in tasks that each hold few months, and few enough hours to sort them in memory."""
+    ranges = runs.repartitionByRange(n_runs // _RUNS_PER_TASK + 1, F.expr(_MONTH_OF_READING), "station")
+    return ranges.sortWithinPartitions(*HOUR_KEY)
+
+
 def _displace(winners: DataFrame, stored: DataFrame, new: DataFrame) -> DataFrame:
     """The new rows, and the stored ones of every folder and month that has no new winner."""
     return stored.join(winners, _SLOT, "left_anti").unionByName(new)
@@ -98,4 +123,5 @@ def stream_report_ingest(
     output = OutputFolder(spark, output_dir)
     files = replay_table(output, data_dir, "report_files", "arrived_at", files_per_batch)
     catch_up(report_writer(files, output, period))
+    ReportIngest(output, period).compact()
     return output.read("hourly")

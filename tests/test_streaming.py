@@ -17,7 +17,16 @@ from hazecast.streaming.forecasts_sql import STREAM_FORECAST_MONITOR
 from hazecast.streaming.inbox import catch_up, read_inbox
 from hazecast.streaming.reports import report_writer, stream_report_ingest
 from tests.odd_rows import NOON, message, report_file, report_text
-from tests.support import arrow_table, assert_same_rows, load_table, run_sql, session_settings, stop_at_commit
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    load_table,
+    plan_of,
+    run_sql,
+    session_settings,
+    stop_at_commit,
+    write_tables,
+)
 
 
 class Inbox:
@@ -158,3 +167,14 @@ def test_one_report_writes_only_its_own_stations_hours(spark, tmp_path):
         inbox.deliver(*(report_file(no, f"network {no}", "202301_Eng.csv", text) for no, text in texts.items()))
         catch_up(report_writer(inbox.stream, inbox.output))
     assert (rows_in_newest_version(inbox.output, "hourly"), inbox.output.read("hourly").count()) == (2, 62)
+
+
+def test_reports_of_one_month_from_several_batches_are_read_without_a_shuffle(spark, tmp_path):
+    texts = [report_text(f"Date,Hour,Site {no % 2}", f"2023-01-01,01,{no + 1}") for no in range(3)]
+    files = [
+        report_file(no, f"network {no}", "202301_Eng.csv", text) | {"arrived_at": NOON.replace(hour=9 - no)}
+        for no, text in enumerate(texts)
+    ]
+    hourly = stream_report_ingest(spark, write_tables(tmp_path, report_files=files))
+    assert sorted(hourly.select("station", "aqhi").collect()) == [("Site 0", 1), ("Site 1", 2)]
+    assert "Exchange" not in plan_of(hourly)
