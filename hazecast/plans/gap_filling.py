@@ -67,7 +67,8 @@ def export_model_ready(output: OutputFolder, ready: DataFrame) -> None:
             "reports/model_ready_nulls": lambda: null_profile(ready),
             "reports/label_shares": lambda: value_shares(ready, [LABEL]),
             "reports/missing_flag_rates": lambda: flag_rates(ready),
-        }
+        },
+        n_rows={"model_ready_csv": ready.count()},
     )
 
 

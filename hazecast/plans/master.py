@@ -62,7 +62,8 @@ def export_master(output: OutputFolder, master: DataFrame) -> None:
             "reports/master_repeats": lambda: duplicate_counts(master, {"whole_row": master.columns, "key": _AIR_KEY}),
             "reports/master_nulls": lambda: null_profile(master),
             "reports/master_counts": lambda: value_shares(master, [*targets, "district", "station"], targets),
-        }
+        },
+        n_rows={"master_csv": master.count()},
     )
 
 

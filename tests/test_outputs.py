@@ -214,5 +214,7 @@ def test_a_large_handover_is_gzipped_and_still_totalled(spark, tmp_path, monkeyp
     output = OutputFolder(spark, str(tmp_path))
     for name in ("located_days", "train", "errors", "train_encoded", "test_predictors"):
         assert_gzipped_with_mark_and_header(output, f"handover/{name}")
+    for name in ("master_csv", "model_ready_csv"):
+        assert_gzipped_with_mark_and_header(output, name)
     sizes = {row.table_name: row.n_rows for row in totals.collect() if row.n_rows}
     assert sizes == {"located_days": 40, "train": 17, "test": 8, "errors": 8}
