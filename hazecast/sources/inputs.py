@@ -9,6 +9,7 @@ from hazecast.session import shuffle_width
 from hazecast.storage.filesystem import fingerprint_of
 
 _SMALL_SCAN_TASKS = 8
+_FILES_PER_TASK = 1000
 
 _WEATHER_SITE = "entry_no bigint, station_name string, name_zh string, longitude double, latitude double"
 
@@ -66,13 +67,13 @@ def without_nan(df: DataFrame) -> DataFrame:
     return df.withColumns({name: null_if_nan(name) for name in doubles}) if doubles else df
 
 
-def spread_files(files: DataFrame, *key: str) -> DataFrame:
+def spread_files(files: DataFrame, *key: str, n_files: int = 0) -> DataFrame:
     """Spread rows that each hold a whole file evenly over the tasks, before they are parsed.
 
-    A file is at its smallest here and expands a thousandfold later, so the width is fixed rather
-    than fitted to the bytes. Windows and aggregates by ``key`` then need no further shuffle.
+    A file is at its smallest here and expands a thousandfold later, so the width follows the cores and
+    ``n_files`` rather than the bytes. Windows and aggregates by ``key`` then need no further shuffle.
     """
-    return files.repartition(shuffle_width(files.sparkSession), *key)
+    return files.repartition(max(shuffle_width(files.sparkSession), n_files // _FILES_PER_TASK), *key)
 
 
 def spread_small_scan(scan: DataFrame, *key: str) -> DataFrame:

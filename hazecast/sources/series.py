@@ -97,7 +97,7 @@ def read_linked_lines(links: DataFrame, series: DataFrame) -> DataFrame:
     linked = series.select("url", "body").join(links.select("url"), "url", "left_semi")
     # Bodies compress so well that their stored size must not tempt Spark into broadcasting them.
     bodies = links.join(linked.hint("merge"), "url", "left")
-    lines = _split_bodies(spread_files(bodies, *ENTRY_KEY))
+    lines = _split_bodies(spread_files(bodies, *ENTRY_KEY, n_files=links.count()))
     parts = {name: whole_number(f"{name}_text") for name in ("year", "month", "day")}
     dated = with_columns_once(lines.withColumns(parts), {"obs_date": date_from_parts(*map(F.col, parts))})
     return dated.select(*ENTRY_KEY, "station_name", "measure", "line_no", "obs_date", "value_text", _standing())

@@ -15,7 +15,7 @@ from hazecast.sources.inputs import read_table, spread_small_scan
 from hazecast.sources.reports import open_chosen_files, read_cells
 from hazecast.sources.series import WEATHER_KINDS, entry_statuses
 from tests.odd_rows import box, feature
-from tests.support import plan_of, session_settings, table
+from tests.support import plan_of, session_settings, table, write_tables
 
 # Nothing counts as small, and a few kilobytes already count as a skewed partition.
 LARGE_CLUSTER = {
@@ -81,6 +81,14 @@ def test_series_that_no_catalogue_links_are_not_shuffled(spark, mixed_dir):
     assert re.search(r"Exchange hashpartitioning\(url.*\n.*BroadcastHashJoin.*LeftSemi", plan)
 
 
+def test_a_larger_catalogue_is_parsed_in_more_tasks_not_in_larger_ones(spark, tmp_path):
+    n_thousands = 3 * spark.sparkContext.defaultParallelism
+    entries = [{"entry_no": no, "all_year_url": f"series {no}"} for no in range(1000 * n_thousands)]
+    lines = weather.load_lines(spark, write_tables(tmp_path, rain_stations=entries), WEATHER_KINDS[:1])
+    per_task = [count for _, count in lines.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == len(entries) and max(per_task) < 1500
+
+
 def test_only_a_scan_of_very_few_tasks_is_spread(spark):
     assert "Exchange" in plan_of(spread_small_scan(spark.range(9, numPartitions=2)))
     assert "Exchange" not in plan_of(spread_small_scan(spark.range(9, numPartitions=3)))
