@@ -24,6 +24,7 @@ from hazecast.plans.daily import rows_with_target
 from hazecast.plans.weather import DISTRICT_DAY
 from hazecast.sources.series import WEATHER_KINDS, WeatherKind
 from hazecast.storage.output import OutputFolder
+from hazecast.storage.scratch import staged
 
 AIR_COLUMNS = (*DAY_KEY, *DAILY_INDEX, *HOUR_COUNTS, *HISTORY, TARGET, LABEL, *CALENDAR, *DISTRICT_COLUMNS)
 WEATHER_COLUMNS = {"rain": RAIN, "wind": WIND, "temp": TEMPERATURES}
@@ -53,13 +54,22 @@ def repeated_input_keys(air: DataFrame, weather: Mapping[str, DataFrame]) -> Dat
     return union_all(checks)
 
 
+def repeated_rows(master: DataFrame) -> DataFrame:
+    """How often the stored table repeats a whole row, and its key. Only rows that share a key are compared whole."""
+    key, n_rows = F.struct(*_AIR_KEY), F.lit(master.count()).cast("bigint")
+    repeated = staged(master.groupBy(*_AIR_KEY).count().where(F.col("count") > 1).select(key.alias("_repeated")))
+    suspects = staged(master.join(repeated, key == F.col("_repeated"), "left_semi"))
+    counts = duplicate_counts(suspects, {"whole_row": master.columns, "key": _AIR_KEY})
+    return counts.withColumns({"n_rows": n_rows, "n_distinct": n_rows - F.col("n_duplicates")})
+
+
 def export_master(output: OutputFolder, master: DataFrame) -> None:
     """Export the stored table as CSV with its repeats, null rates and most frequent values."""
     targets = [TARGET, LABEL]
     output.write_all(
         exports={
             "master_csv": master,
-            "reports/master_repeats": lambda: duplicate_counts(master, {"whole_row": master.columns, "key": _AIR_KEY}),
+            "reports/master_repeats": lambda: repeated_rows(master),
             "reports/master_nulls": lambda: null_profile(master),
             "reports/master_counts": lambda: value_shares(master, [*targets, "district", "station"], targets),
         },

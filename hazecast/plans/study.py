@@ -119,9 +119,9 @@ class Study:
             ),
         )
         weather_days = {kind.name: self.output.read(kind.table(weather.BY_DISTRICT)) for kind in WEATHER_KINDS}
-        air = districts.with_districts(daily, self.output.read("air_station_map"))
+        air = self.output.save("located_daily", districts.with_districts(daily, self.output.read("air_station_map")))
         self.output.write_all(
-            tables={"master": lambda: master.build_master(air, weather_days), "located_daily": air},
+            tables={"master": lambda: master.build_master(air, weather_days)},
             exports={
                 "reports/input_repeats": lambda: master.repeated_input_keys(air, weather_days),
                 "reports/unlocated_stations": districts.without_district(air),

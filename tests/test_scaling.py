@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from hazecast.domain import STUDY_PERIOD
 from hazecast.operators.imputation import MedianCascade
+from hazecast.operators.quality import duplicate_counts
 from hazecast.operators.spatial import RegionGrid
-from hazecast.plans import datasets, districts, feed, forecasts, profiling, reports, weather
+from hazecast.plans import datasets, districts, feed, forecasts, master, profiling, reports, weather
 from hazecast.plans.hourly import MonthlyReports
 from hazecast.sources.boundaries import read_districts
 from hazecast.sources.inputs import read_table, spread_small_scan
 from hazecast.sources.reports import open_chosen_files, read_cells
 from hazecast.sources.series import WEATHER_KINDS, entry_statuses
 from tests.odd_rows import box, feature
-from tests.support import plan_of, session_settings, table, write_tables
+from tests.support import assert_same_rows, plan_of, session_settings, table, write_tables
 
 # Nothing counts as small, and a few kilobytes already count as a skewed partition.
 LARGE_CLUSTER = {
@@ -108,6 +109,15 @@ def test_finding_missing_months_does_not_read_the_files(spark, mixed_dir):
     )
 
 
+def test_only_master_rows_that_share_a_key_are_compared_whole(spark):
+    repeats = [(None, None, "Quay", 1.0)] * 2 + [(None, None, "Quay", 2.0)] + [("Harbour", None, "Quay", None)] * 2
+    others = [("Harbour", None, f"Site {no}", 1.0) for no in range(50)]
+    days = table(spark, "district string, obs_date date, station string, rain_mm double", repeats + others)
+    counts = master.repeated_rows(days)
+    assert_same_rows(counts, duplicate_counts(days, {"whole_row": days.columns, "key": days.columns[:3]}))
+    assert spark.read.parquet(*counts.inputFiles()).count() == len(repeats)
+
+
 def test_a_hot_district_is_split_when_its_medians_cannot_be_broadcast(spark):
     district = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500).alias("district")
     records = spark.range(60_000, numPartitions=8).select(
