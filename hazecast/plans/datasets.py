@@ -18,7 +18,7 @@ from hazecast.plans.daily import has_full_history, with_history
 from hazecast.plans.gap_filling import fill_weather, fit_weather_medians, split_of
 from hazecast.sources.records import labelled, read_records
 from hazecast.storage.output import OutputFolder
-from hazecast.storage.scratch import staged
+from hazecast.storage.scratch import leaves_only_result, staged
 
 DATASET_COLUMNS = ("split", "obs_date", "station", "district", LABEL, *NUMERIC_PREDICTORS)
 
@@ -44,9 +44,10 @@ def build_dataset(records: DataFrame, split_date: date, medians: MedianCascade |
     return fill_weather(model_rows(build_history(records), split_date), medians).select("row_id", *DATASET_COLUMNS)
 
 
+@leaves_only_result
 def read_dataset(spark: SparkSession, data_dir: str, split_date: date) -> DataFrame:
     """The dataset of the daily records, materialised because training reads it many times."""
-    return staged(build_dataset(read_records(spark, data_dir), split_date))
+    return build_dataset(read_records(spark, data_dir), split_date)
 
 
 def summarise_splits(dataset: DataFrame) -> DataFrame:
