@@ -126,6 +126,20 @@ class FeatureEncoder:
         )
         return self.look_up(rows, "level_no").select(*rows.columns, *slots)
 
+    def with_slots_by_station(self, stored: DataFrame, n_partitions: int) -> DataFrame:
+        """``with_slots`` for a stored table, in partitions that each hold whole stations.
+
+        Only the distinct levels are looked up, so the rows are shuffled once even if nothing can be broadcast.
+        """
+        # As structs, a missing station or district still finds itself.
+        station, district = F.struct("station").alias("_station"), F.struct("district")
+        pairs = self.with_slots(stored.select(*CATEGORICAL_PREDICTORS).distinct()).select("*", station)
+        by_district = F.map_from_entries(F.collect_list(F.struct(district, F.struct(*SLOT_COLUMNS))))
+        slots = pairs.repartition(n_partitions, "_station").groupBy("_station").agg(by_district.alias("_slots"))
+        rows = stored.select("*", station).repartition(n_partitions, "_station")
+        joined = rows.join(slots.hint("shuffle_hash"), "_station", "left")
+        return joined.select(*stored.columns, *(F.col("_slots")[district][name].alias(name) for name in SLOT_COLUMNS))
+
     def with_vectors(self, rows: DataFrame) -> DataFrame:
         """Add the sparse vector ``features``: the numeric predictors, then all indicators."""
         numbers = array_to_vector(F.array(*self.numeric_features().values()))

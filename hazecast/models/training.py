@@ -79,8 +79,9 @@ class TrainingSet:
         numeric = (value.alias(name) for name, value in encoder.numeric_features().items())
         place = F.xxhash64(*DAY_KEY, "district").alias("place")
         n_partitions = math.ceil(sum(sizes.values()) / _ROWS_PER_PARTITION)
-        by_station = encoder.with_slots(train).repartition(n_partitions, "station").sortWithinPartitions(*SLOT_COLUMNS)
-        return cls(encoder, staged(by_station.select(place, LABEL, *numeric, *SLOT_COLUMNS)), sizes)
+        by_station = encoder.with_slots_by_station(train, n_partitions).sortWithinPartitions(*SLOT_COLUMNS)
+        rows = staged(by_station.select(place, LABEL, *numeric, *SLOT_COLUMNS), release_shuffles=True)
+        return cls(encoder, rows, sizes)
 
     @property
     def n_rows(self) -> int:

@@ -1,7 +1,8 @@
 """Helpers for building input tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -110,6 +111,21 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffle_sizes(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """The rows in each shuffle that an action writes when no table is small enough to be broadcast."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [size for stage in sorted(stages) if (size := store.lastStageAttempt(stage).shuffleWriteRecords())]
+
+
 def area_under_roc(labels, scores) -> float:
     """The share of positive-negative pairs that the scores put in order, ties counting half."""
     labels, scores = np.asarray(labels), np.asarray(scores)

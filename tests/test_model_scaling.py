@@ -5,11 +5,14 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from hazecast.domain import LABEL, SPLIT_DATE
+from hazecast.models.encoding import FeatureEncoder, rows_of
+from hazecast.models.training import TrainingSet
 from hazecast.plans import datasets
 from hazecast.storage.scratch import shared_folder
-from tests.support import write_tables
+from tests.support import assert_same_rows, shuffle_sizes, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -30,8 +33,29 @@ def records_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("records"), station_days=records)
 
 
+@pytest.fixture(scope="module")
+def dataset(spark, records_dir):
+    return datasets.read_dataset(spark, records_dir, SPLIT_DATE)
+
+
+@pytest.fixture(scope="module")
+def encoder(dataset) -> FeatureEncoder:
+    return FeatureEncoder.fit(dataset)
+
+
 def test_building_the_dataset_leaves_only_the_dataset_on_disk(spark, records_dir):
     shared = Path(urlparse(shared_folder(spark)).path)
     before = set(shared.glob("staged*"))
     dataset = datasets.read_dataset(spark, records_dir, SPLIT_DATE)
     assert set(shared.glob("staged*")) - before == {Path(urlparse(file).path).parent for file in dataset.inputFiles()}
+
+
+def test_training_rows_are_shuffled_once(spark, dataset, encoder):
+    sizes = shuffle_sizes(spark, lambda: TrainingSet.prepare(dataset, encoder=encoder))
+    assert sizes.count(rows_of(dataset, "train").count()) == 1
+
+
+def test_rows_laid_out_by_station_keep_their_slots_with_missing_unseen_and_repeated_levels(dataset, encoder):
+    station = F.when(F.col("row_id") % 7 > 1, F.col("station")).when(F.col("row_id") % 7 == 1, "Unseen")
+    odd = dataset.withColumn("station", station).unionByName(dataset)
+    assert_same_rows(encoder.with_slots_by_station(odd, 3), encoder.with_slots(odd))
