@@ -1,6 +1,7 @@
 """The thresholds at which trees may split, and the training rows reduced to a byte per numeric predictor."""
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hazecast.domain import LABEL, NUMERIC_PREDICTORS
 from hazecast.models.encoding import SLOT_COLUMNS, stacked
+from hazecast.storage.scratch import checkpointed
 
 N_BINS = 32
 
@@ -19,6 +21,20 @@ _BATCHES_PER_BLOCK = 16
 _BLOCK_TYPES = {"bins": "uint8", "slots": "int32", "labels": "uint8", "places": "uint64"}
 
 
+@dataclass(frozen=True)
+class BinnedRows:
+    """Training rows in stored blocks, with the thresholds of their bins. They serve trees of any shape and weights."""
+
+    thresholds: Sequence[np.ndarray]
+    blocks: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "BinnedRows":
+        """Bin encoded training rows, in two passes over them."""
+        thresholds = learn_thresholds(rows)
+        return cls(thresholds, checkpointed(pack_blocks(rows, thresholds)))
+
+
 def learn_thresholds(rows: DataFrame) -> list[np.ndarray]:
     """Per numeric predictor, the ascending values that cut all rows into at most ``N_BINS`` similar parts."""
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from hazecast.models.binning import N_BINS, learn_thresholds, pack_blocks, unpack_block
+from hazecast.models.binning import N_BINS, BinnedRows, unpack_block
 from hazecast.models.forest import LEAF, N_NUMERIC, FeatureBlock, Forest
 from hazecast.operators.dedup import keep_first
 from hazecast.storage.scratch import checkpointed, staging_scope
@@ -114,18 +114,18 @@ class _Sapling:
         return np.random.default_rng([self.growth.seed % 2**64, self.number, stage])
 
 
-def grow(rows: DataFrame, weights: Sequence[float], growth: Growth) -> Forest:
-    """Fit trees to encoded training rows, which weigh ``weights[label]`` each."""
-    thresholds = learn_thresholds(rows)
+def grow(rows: BinnedRows, weights: Sequence[float], growth: Growth) -> Forest:
+    """Fit trees to binned training rows, which weigh ``weights[label]`` each."""
+    thresholds, blocks = rows.thresholds, rows.blocks
     saplings = [_Sapling(number, growth) for number in range(growth.n_trees)]
     # With fewer partitions than cores, several tasks take the same rows and each a share of the trees.
-    n_partitions = max(rows.rdd.getNumPartitions(), 1)
-    n_shares = min(max(rows.sparkSession.sparkContext.defaultParallelism // n_partitions, 1), growth.n_trees)
+    n_partitions = max(blocks.rdd.getNumPartitions(), 1)
+    n_shares = min(max(blocks.sparkSession.sparkContext.defaultParallelism // n_partitions, 1), growth.n_trees)
     shares = [saplings[first::n_shares] for first in range(n_shares)]
-    blocks = pack_blocks(rows, thresholds).withColumn("share", F.explode(F.lit(list(range(n_shares)))))
+    blocks = blocks.withColumn("share", F.explode(F.lit(list(range(n_shares)))))
 
     with staging_scope():
-        blocks = checkpointed(blocks.repartition(n_shares * n_partitions) if n_shares > 1 else blocks)
+        blocks = checkpointed(blocks.repartition(n_shares * n_partitions)) if n_shares > 1 else blocks
         for tree, *sizes in _sample_sizes(blocks, shares).collect():
             saplings[tree].sizes, saplings[tree].open_leaves = [tuple(sizes)], [0]
         for _ in range(growth.depth):

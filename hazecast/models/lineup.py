@@ -12,6 +12,7 @@ from hazecast.models.logistic import LogisticModel
 from hazecast.models.training import DEFAULT_SETTINGS, Settings, TrainingSet
 from hazecast.models.trees import TreeModel
 from hazecast.session import concurrently
+from hazecast.storage.scratch import staging_scope
 
 type RiskModel = LogisticModel | TreeModel
 
@@ -71,14 +72,22 @@ def with_settings(candidates: Sequence[Candidate], settings: Settings) -> list[C
 def fit_each(training: TrainingSet, candidates: Sequence[Candidate]) -> list[RiskModel]:
     """The model of each candidate, in their order.
 
-    Fits run side by side, since a single one leaves cores idle between its steps. Only the forests
-    wait for their own turn, or a regression's many short jobs would queue behind their long ones.
+    Fits run side by side, since a single one leaves cores idle between its steps. All trees and
+    forests grow from one binned copy of the rows, which is removed when the last is finished.
     """
-    models = {}
-    for forests in (False, True):
-        turn = {place: each for place, each in enumerate(candidates) if (each.family == FOREST.family) == forests}
-        fits = (partial(candidate.fit, training) for candidate in turn.values())
-        models.update(zip(turn, concurrently(training.rows.sparkSession, *fits), strict=True))
+    spark, models = training.rows.sparkSession, {}
+    regressions = {place: each for place, each in enumerate(candidates) if each.family == LOGISTIC.family}
+    trees = {place: each for place, each in enumerate(candidates) if place not in regressions}
+
+    def fit(group: Mapping[int, Candidate], rows: TrainingSet) -> None:
+        fitted = concurrently(spark, *(partial(candidate.fit, rows) for candidate in group.values()))
+        models.update(zip(group, fitted, strict=True))
+
+    def fit_trees() -> None:
+        with staging_scope():
+            fit(trees, training.with_bins(each.settings.max_train_rows for each in trees.values()))
+
+    concurrently(spark, partial(fit, regressions, training), fit_trees)
     return [models[place] for place in range(len(candidates))]
 
 

@@ -1,13 +1,14 @@
 """The training rows in encoded form, prepared once for any number of models."""
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.domain import CATEGORICAL_PREDICTORS, DAY_KEY, LABEL, NUMERIC_PREDICTORS
+from hazecast.models.binning import BinnedRows
 from hazecast.models.encoding import SLOT_COLUMNS, FeatureEncoder, rows_of
 from hazecast.session import concurrently
 from hazecast.storage.scratch import staged
@@ -55,6 +56,7 @@ class TrainingSet:
     encoder: FeatureEncoder
     rows: DataFrame
     sizes: Mapping[int, int]
+    bins: Mapping[int | None, BinnedRows] = field(default_factory=dict)
 
     @classmethod
     def prepare(
@@ -106,3 +108,11 @@ class TrainingSet:
         if max_rows is not None and max_rows < n_rows:
             rows, n_rows = rows.where(F.pmod("place", F.lit(n_rows)) < max_rows), max_rows
         return rows.coalesce(math.ceil(n_rows * len(NUMERIC_PREDICTORS) / _TREE_CELLS_PER_PARTITION))
+
+    def binned(self, max_rows: int | None = None) -> BinnedRows:
+        """The rows of ``for_trees`` in bins. They are binned now, unless ``with_bins`` has done so."""
+        return self.bins.get(max_rows) or BinnedRows.of(self.for_trees(balanced=False, max_rows=max_rows))
+
+    def with_bins(self, row_limits: Iterable[int | None]) -> "TrainingSet":
+        """The same set, binned once for all the trees and forests that have one of these ``max_train_rows``."""
+        return replace(self, bins={max_rows: self.binned(max_rows) for max_rows in set(row_limits)})

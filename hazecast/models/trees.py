@@ -15,6 +15,7 @@ from hazecast.models.encoding import SLOT_COLUMNS, FeatureEncoder
 from hazecast.models.forest import N_NUMERIC, FeatureBlock, Forest
 from hazecast.models.growing import Growth, grow
 from hazecast.models.training import DEFAULT_SETTINGS, Settings, TrainingSet
+from hazecast.storage.scratch import staging_scope
 
 
 @dataclass(frozen=True)
@@ -38,8 +39,9 @@ class TreeModel:
 
     @classmethod
     def _fit(cls, training: TrainingSet, balanced: bool, settings: Settings, growth: Growth) -> "TreeModel":
-        rows = training.for_trees(balanced, settings.max_train_rows)
-        return cls(training.encoder, grow(rows, training.class_weights(balanced), growth))
+        with staging_scope():
+            rows = training.binned(settings.max_train_rows)
+            return cls(training.encoder, grow(rows, training.class_weights(balanced), growth))
 
     def score(self, rows: DataFrame, name: str = "prob") -> DataFrame:
         """Add the chance of high risk. Rows that already have their ``SLOT_COLUMNS`` are not re-encoded."""

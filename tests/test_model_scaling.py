@@ -2,18 +2,22 @@
 
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from hazecast.domain import LABEL, SPLIT_DATE
+from hazecast.models import binning, lineup
 from hazecast.models.encoding import FeatureEncoder, rows_of
-from hazecast.models.training import TrainingSet
+from hazecast.models.training import Settings, TrainingSet
 from hazecast.plans import datasets
 from hazecast.storage.scratch import shared_folder
 from tests.support import assert_same_rows, shuffle_sizes, write_tables
 
+SMALL_MODELS = Settings(tree_depth=2, forest_depth=2, forest_trees=4)
+
 
 @pytest.fixture(scope="module")
 def records_dir(tmp_path_factory) -> str:
@@ -59,3 +63,12 @@ def test_rows_laid_out_by_station_keep_their_slots_with_missing_unseen_and_repea
     station = F.when(F.col("row_id") % 7 > 1, F.col("station")).when(F.col("row_id") % 7 == 1, "Unseen")
     odd = dataset.withColumn("station", station).unionByName(dataset)
     assert_same_rows(encoder.with_slots_by_station(odd, 3), encoder.with_slots(odd))
+
+
+def test_trees_fitted_together_bin_the_rows_once_and_equal_those_fitted_alone(dataset, encoder):
+    training = TrainingSet.prepare(dataset, encoder=encoder)
+    candidates = lineup.with_settings([lineup.TREE, lineup.FOREST, lineup.BALANCED_FOREST], SMALL_MODELS)
+    with patch.object(binning, "learn_thresholds", wraps=binning.learn_thresholds) as learned:
+        together = lineup.fit_each(training, candidates)
+    assert learned.call_count == 1
+    assert together[-1].fitted.to_arrow() == candidates[-1].fit(training).fitted.to_arrow()
