@@ -53,6 +53,20 @@ def category_levels(dataset: DataFrame) -> DataFrame:
     )
 
 
+def look_up_all(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``<predictor>_<name>``, the ``value`` that each named table has for the row's level, or else null.
+
+    All joins on one predictor follow each other, so together they shuffle the rows once at most.
+    """
+    joined, added = rows, []
+    for predictor in CATEGORICAL_PREDICTORS:
+        for name, values in tables.items():
+            added.append(f"{predictor}_{name}")
+            own = values.where(F.col("predictor") == predictor).select("level", "value")
+            joined = joined.join(own.toDF(predictor, added[-1]), predictor, "left")
+    return joined.select(*rows.columns, *added)
+
+
 @dataclass(frozen=True)
 class FeatureEncoder:
     """The training medians of the numeric predictors and the indicators of the categorical ones.
@@ -111,20 +125,23 @@ class FeatureEncoder:
 
     def look_up(self, rows: DataFrame, column: str) -> DataFrame:
         """Add ``<predictor>_<column>`` of each row's indicators; null for any other level."""
-        joined = rows
-        for predictor in CATEGORICAL_PREDICTORS:
-            own = self.indicators.where(F.col("predictor") == predictor)
-            found = own.select(F.col("level").alias(predictor), F.col(column).alias(f"{predictor}_{column}"))
-            joined = joined.join(found, predictor, "left")
-        return joined.select(*rows.columns, *(f"{predictor}_{column}" for predictor in CATEGORICAL_PREDICTORS))
+        return look_up_all(rows, {column: self.values_of(column)})
+
+    def values_of(self, column: str) -> DataFrame:
+        """The ``predictor`` and ``level`` of every indicator with this column as ``value``, for ``look_up_all``."""
+        return self.indicators.select("predictor", "level", F.col(column).alias("value"))
 
-    def with_slots(self, rows: DataFrame) -> DataFrame:
-        """Add the ``SLOT_COLUMNS``: the slot of each categorical predictor's indicator that is 1, or else -1."""
+    def with_slots(self, rows: DataFrame, also: Mapping[str, DataFrame] | None = None) -> DataFrame:
+        """Add the ``SLOT_COLUMNS``: the slot of each categorical predictor's indicator that is 1, or else -1.
+
+        ``also`` has further tables for ``look_up_all``, which then cost no further shuffle.
+        """
         slots = (
             F.coalesce(F.col(f"{predictor}_level_no") + self.first_slots.get(predictor, 0), F.lit(-1)).alias(name)
             for predictor, name in zip(CATEGORICAL_PREDICTORS, SLOT_COLUMNS, strict=True)
         )
-        return self.look_up(rows, "level_no").select(*rows.columns, *slots)
+        found = look_up_all(rows, {"level_no": self.values_of("level_no"), **(also or {})})
+        return found.select("*", *slots).drop(*(f"{predictor}_level_no" for predictor in CATEGORICAL_PREDICTORS))
 
     def with_slots_by_station(self, stored: DataFrame, n_partitions: int) -> DataFrame:
         """``with_slots`` for a stored table, in partitions that each hold whole stations.

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.models.encoding import SLOT_COLUMNS, FeatureEncoder
+from hazecast.models.encoding import SLOT_COLUMNS, FeatureEncoder, look_up_all
 from hazecast.models.logistic import LogisticModel
 from hazecast.models.training import DEFAULT_SETTINGS, Settings, TrainingSet
 from hazecast.models.trees import TreeModel
@@ -96,13 +96,20 @@ def fit_all(training: TrainingSet, candidates: Sequence[Candidate]) -> dict[Cand
     return dict(zip(candidates, fit_each(training, candidates), strict=True))
 
 
+def score_each(rows: DataFrame, encoder: FeatureEncoder, models: Mapping[str, RiskModel]) -> DataFrame:
+    """Add each model's probability under its name. Stations and districts are looked up for all models at once."""
+    regressions = {name: model for name, model in models.items() if isinstance(model, LogisticModel)}
+    lookups = {key: values for name, model in regressions.items() for key, values in model.lookups(name).items()}
+    needs_slots = len(regressions) < len(models)
+    scored = encoder.with_slots(rows, also=lookups) if needs_slots else look_up_all(rows, lookups)
+    for name, model in models.items():
+        scored = model.score(scored, name)
+    return scored.drop(*SLOT_COLUMNS)
+
+
 def score_all(rows: DataFrame, encoder: FeatureEncoder, models: Mapping[Candidate, RiskModel]) -> DataFrame:
     """Add every model's probability column in one pass over the rows."""
-    needs_slots = any(isinstance(model, TreeModel) for model in models.values())
-    scored = encoder.with_slots(rows) if needs_slots else rows
-    for candidate, model in models.items():
-        scored = model.score(scored, candidate.column)
-    return scored.drop(*SLOT_COLUMNS)
+    return score_each(rows, encoder, {candidate.column: model for candidate, model in models.items()})
 
 
 def scores_by_model(scored: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:

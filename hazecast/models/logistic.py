@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.domain import CATEGORICAL_PREDICTORS, NUMERIC_PREDICTORS
-from hazecast.models.encoding import FeatureEncoder
+from hazecast.models.encoding import FeatureEncoder, look_up_all
 from hazecast.models.newton import minimise_log_loss
 from hazecast.models.training import DEFAULT_SETTINGS, Settings, TrainingSet
 from hazecast.storage.scratch import staged
@@ -38,11 +38,15 @@ class LogisticModel:
 
     def score(self, rows: DataFrame, name: str = "prob") -> DataFrame:
         """Add the chance of high risk to a batch or a stream, with two lookups and no vectors."""
-        numeric = self.encoder.numeric_features()
+        numeric, found = self.encoder.numeric_features(), [f"{each}_{name}_term" for each in CATEGORICAL_PREDICTORS]
         terms = [numeric[predictor] * coefficient for predictor, coefficient in self.numeric_coefficients.items()]
-        terms += [F.zeroifnull(f"{predictor}_coefficient") for predictor in CATEGORICAL_PREDICTORS]
-        chance = 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
-        return self.encoder.look_up(rows, "coefficient").select(*rows.columns, chance.alias(name))
+        joined = rows if set(found) <= set(rows.columns) else look_up_all(rows, self.lookups(name))
+        chance = 1 / (1 + F.exp(-sum([*terms, *map(F.zeroifnull, found)], F.lit(self.intercept))))
+        return joined.select(*rows.drop(*found).columns, chance.alias(name))
+
+    def lookups(self, name: str) -> dict[str, DataFrame]:
+        """What ``score`` looks up for a column of this name, unless ``look_up_all`` has already added it."""
+        return {f"{name}_term": self.encoder.values_of("coefficient")}
 
     def coefficients(self) -> DataFrame:
         """The ``coefficient`` of every ``feature``, without the intercept."""

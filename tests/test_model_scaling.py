@@ -72,3 +72,13 @@ def test_trees_fitted_together_bin_the_rows_once_and_equal_those_fitted_alone(da
         together = lineup.fit_each(training, candidates)
     assert learned.call_count == 1
     assert together[-1].fitted.to_arrow() == candidates[-1].fit(training).fitted.to_arrow()
+
+
+def test_models_scored_together_share_their_shuffles_and_score_as_they_do_alone(spark, dataset, encoder):
+    candidates = lineup.with_settings([lineup.LOGISTIC, lineup.TREE, lineup.BALANCED_LOGISTIC], SMALL_MODELS)
+    models = lineup.fit_all(TrainingSet.prepare(dataset, encoder=encoder), candidates)
+    together, alone = lineup.score_all(dataset, encoder, models), dataset
+    assert shuffle_sizes(spark, together.collect).count(dataset.count()) == 2
+    for candidate, model in models.items():
+        alone = model.score(alone, candidate.column)
+    assert_same_rows(together, alone, tolerance=0)
