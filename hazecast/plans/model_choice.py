@@ -121,7 +121,7 @@ def model_settings_search(
     encoder = FeatureEncoder.fit(dataset)
     training = TrainingSet.prepare(fitting, encoder=encoder)
     models = lineup.fit_each(training, list(grid.values()))
-    measured = _measure_each(encoder.with_slots(validation), dict(zip(grid, models, strict=True)), threshold)
+    measured = _measure_each(validation, encoder, dict(zip(grid, models, strict=True)), threshold)
     ranked = staged(top_rows(measured, [*best_model_first(), "listed_no"], len(grid)))
 
     is_best = F.col("rank_no") == 1
@@ -131,7 +131,7 @@ def model_settings_search(
     store = ModelStore(output)
     store.save(SavedModel(grid[best], winner, threshold))
     store.mark_best(grid[best])
-    tested = _measure_each(test, {best: winner}, threshold).first()
+    tested = _measure_each(test, encoder, {best: winner}, threshold).first()
 
     report = ranked.select(
         "family",
@@ -156,11 +156,13 @@ def _split_by_dates(train: DataFrame) -> tuple[DataFrame, DataFrame]:
     return train.where(is_early), train.where(~is_early)
 
 
-def _measure_each(rows: DataFrame, models: dict[tuple[str, float], RiskModel], threshold: float) -> DataFrame:
+def _measure_each(
+    rows: DataFrame, encoder: FeatureEncoder, models: dict[tuple[str, float], RiskModel], threshold: float
+) -> DataFrame:
     """The rounded metrics of each ``family`` and ``setting``, from one pass over the rows."""
+    rows = lineup.score_each(rows, encoder, {f"prob_{no}": model for no, model in enumerate(models.values())})
     entries = []
-    for listed_no, ((family, setting), model) in enumerate(models.items()):
-        rows = model.score(rows, f"prob_{listed_no}")
+    for listed_no, (family, setting) in enumerate(models):
         names = {"listed_no": listed_no, "family": family, "setting": setting, "prob": F.col(f"prob_{listed_no}")}
         entries.append(F.struct(*(F.lit(value).alias(name) for name, value in names.items())))
     scores, by = staged(rows.select(LABEL, F.inline(F.array(*entries)))), ["listed_no", "family", "setting"]

@@ -1,6 +1,7 @@
 """What preparing, fitting and scoring may shuffle, repeat and leave on disk. All records are made up for the tests."""
 
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 from urllib.parse import urlparse
@@ -12,7 +13,7 @@ from hazecast.domain import LABEL, SPLIT_DATE
 from hazecast.models import binning, lineup
 from hazecast.models.encoding import FeatureEncoder, rows_of
 from hazecast.models.training import Settings, TrainingSet
-from hazecast.plans import datasets
+from hazecast.plans import datasets, model_choice
 from hazecast.storage.scratch import shared_folder
 from tests.support import assert_same_rows, shuffle_sizes, write_tables
 
@@ -82,3 +83,11 @@ def test_models_scored_together_share_their_shuffles_and_score_as_they_do_alone(
     for candidate, model in models.items():
         alone = model.score(alone, candidate.column)
     assert_same_rows(together, alone, tolerance=0)
+
+
+def test_the_search_shuffles_its_validation_rows_twice_however_many_settings_it_tries(spark, records_dir):
+    ranked = []
+    options = {"inverse_penalties": (0.01, 1.0), "depths": (1,), "settings": SMALL_MODELS}
+    search = partial(model_choice.model_settings_search, spark, records_dir, **options)
+    sizes = shuffle_sizes(spark, lambda: ranked.extend(search().collect()))
+    assert sizes.count(ranked[0].n_valid) == 2
