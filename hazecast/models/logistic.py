@@ -40,8 +40,10 @@ class LogisticModel:
         """Add the chance of high risk to a batch or a stream, with two lookups and no vectors."""
         numeric, found = self.encoder.numeric_features(), [f"{each}_{name}_term" for each in CATEGORICAL_PREDICTORS]
         terms = [numeric[predictor] * coefficient for predictor, coefficient in self.numeric_coefficients.items()]
-        joined = rows if set(found) <= set(rows.columns) else look_up_all(rows, self.lookups(name))
-        chance = 1 / (1 + F.exp(-sum([*terms, *map(F.zeroifnull, found)], F.lit(self.intercept))))
+        # Summed before the lookups, predictors that the caller does not keep stay out of their shuffles.
+        summed = rows.withColumn("_margin", sum(terms, F.lit(self.intercept)))
+        joined = summed if set(found) <= set(rows.columns) else look_up_all(summed, self.lookups(name))
+        chance = 1 / (1 + F.exp(-sum(map(F.zeroifnull, found), F.col("_margin"))))
         return joined.select(*rows.drop(*found).columns, chance.alias(name))
 
     def lookups(self, name: str) -> dict[str, DataFrame]:

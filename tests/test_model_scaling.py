@@ -1,5 +1,6 @@
 """What preparing, fitting and scoring may shuffle, repeat and leave on disk. All records are made up for the tests."""
 
+import re
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -15,7 +16,7 @@ from hazecast.models.encoding import FeatureEncoder, rows_of
 from hazecast.models.training import Settings, TrainingSet
 from hazecast.plans import datasets, model_choice
 from hazecast.storage.scratch import shared_folder
-from tests.support import assert_same_rows, shuffle_sizes, write_tables
+from tests.support import assert_same_rows, session_settings, shuffle_sizes, write_tables
 
 SMALL_MODELS = Settings(tree_depth=2, forest_depth=2, forest_trees=4)
 
@@ -91,3 +92,11 @@ def test_the_search_shuffles_its_validation_rows_twice_however_many_settings_it_
     search = partial(model_choice.model_settings_search, spark, records_dir, **options)
     sizes = shuffle_sizes(spark, lambda: ranked.extend(search().collect()))
     assert sizes.count(ranked[0].n_valid) == 2
+
+
+def test_a_regression_shuffles_no_predictors_to_score_rows(spark, dataset, encoder, capsys):
+    model = lineup.LOGISTIC.fit(TrainingSet.prepare(dataset, encoder=encoder))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        model.score(dataset).select("row_id", "prob").explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("aqhi" in columns for columns in shuffled)
