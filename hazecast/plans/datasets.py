@@ -40,8 +40,12 @@ def build_dataset(records: DataFrame, split_date: date, medians: MedianCascade |
     Weather is filled with ``medians``, by default those of all labelled records. The history is built
     on whole records, so the two never have to be joined row by row.
     """
-    medians = medians or fit_weather_medians(labelled(records))
-    return fill_weather(model_rows(build_history(records), split_date), medians).select("row_id", *DATASET_COLUMNS)
+    return dataset_of_days(build_history(records), split_date, medians or fit_weather_medians(labelled(records)))
+
+
+def dataset_of_days(days: DataFrame, split_date: date, medians: MedianCascade) -> DataFrame:
+    """``build_dataset`` from the result of ``build_history``, for a job that has another use for that too."""
+    return fill_weather(model_rows(days, split_date), medians).select("row_id", *DATASET_COLUMNS)
 
 
 @leaves_only_result

@@ -15,7 +15,7 @@ from hazecast.operators.columns import empty_table
 from hazecast.operators.dedup import keep_first
 from hazecast.operators.imputation import MedianCascade
 from hazecast.plans.daily import has_full_history
-from hazecast.plans.datasets import build_dataset, build_history
+from hazecast.plans.datasets import build_history, dataset_of_days
 from hazecast.plans.gap_filling import MEDIAN_FILLED, MEDIAN_GROUPINGS, fill_weather, fit_weather_medians
 from hazecast.sources.records import labelled, read_records
 from hazecast.storage.output import OutputFolder
@@ -45,7 +45,11 @@ class Forecaster:
 
     def forecast(self, records: DataFrame) -> DataFrame:
         """Score each station's latest day, unless it lacks history. Nothing is learned here."""
-        latest = keep_first(build_history(records), ["station"], [F.desc("obs_date")])
+        return self.forecast_days(build_history(records))
+
+    def forecast_days(self, days: DataFrame) -> DataFrame:
+        """``forecast`` from the result of ``build_history``."""
+        latest = keep_first(days, ["station"], [F.desc("obs_date")])
         prob = F.when(has_full_history(), F.col("prob"))
         return self.classifier.score(fill_weather(latest, self.weather_medians)).select(
             *DAY_KEY,
@@ -63,9 +67,10 @@ def next_day_forecast(
     """Fit and save the balanced logistic model, load it, and write each station's next-day forecast."""
     records = read_records(spark, data_dir)
     medians = fit_weather_medians(labelled(records))
-    training = TrainingSet.prepare(staged(build_dataset(records, split_date, medians)))
+    days = staged(build_history(records), release_shuffles=True)
+    training = TrainingSet.prepare(staged(dataset_of_days(days, split_date, medians), release_shuffles=True))
     if training is None:
         return empty_table(spark, _FORECAST_SCHEMA)
     output = OutputFolder(spark, output_dir)
     Forecaster(medians, LogisticModel.fit(training, balanced=True)).save(output)
-    return output.save("forecasts", Forecaster.load(output).forecast(records))
+    return output.save("forecasts", Forecaster.load(output).forecast_days(days))

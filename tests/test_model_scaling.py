@@ -14,7 +14,9 @@ from hazecast.domain import LABEL, SPLIT_DATE
 from hazecast.models import binning, lineup
 from hazecast.models.encoding import FeatureEncoder, rows_of
 from hazecast.models.training import Settings, TrainingSet
-from hazecast.plans import datasets, model_choice
+from hazecast.plans import datasets, model_choice, next_day
+from hazecast.sources.records import read_records
+from hazecast.storage.output import OutputFolder
 from hazecast.storage.scratch import shared_folder
 from tests.support import assert_same_rows, session_settings, shuffle_sizes, write_tables
 
@@ -100,3 +102,11 @@ def test_a_regression_shuffles_no_predictors_to_score_rows(spark, dataset, encod
         model.score(dataset).select("row_id", "prob").explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
     assert shuffled and not any("aqhi" in columns for columns in shuffled)
+
+
+def test_training_and_forecasting_share_one_history(spark, records_dir, tmp_path):
+    records, output = read_records(spark, records_dir), OutputFolder(spark, str(tmp_path))
+    of_history = shuffle_sizes(spark, datasets.build_history(records).collect)
+    of_job = shuffle_sizes(spark, lambda: next_day.next_day_forecast(spark, records_dir, str(tmp_path)))
+    assert of_job.count(records.count()) == len(of_history)
+    assert_same_rows(output.read("forecasts"), next_day.Forecaster.load(output).forecast(records))
