@@ -9,11 +9,13 @@ from hazecast.functions.readings import reading_columns
 from hazecast.functions.text import null_if_empty, trimmed, whole_number
 from hazecast.operators.columns import with_columns_once
 from hazecast.sources.inputs import read_table, spread_small_scan
+from hazecast.storage.splits import in_small_splits
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages as they were sent, repeated deliveries included."""
-    return spread_small_scan(read_table(spark, data_dir, "hourly_cells"), "cell_id")
+    cells = in_small_splits(spark, lambda reader: read_table(reader, data_dir, "hourly_cells"))
+    return spread_small_scan(cells, "cell_id")
 
 
 def type_messages(cells: DataFrame, off_scale: float | None = None) -> DataFrame:
