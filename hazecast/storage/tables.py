@@ -20,6 +20,7 @@ from hazecast.operators.columns import empty_table
 from hazecast.operators.dedup import keep_first
 from hazecast.storage.csv_files import read_csv, write_csv
 from hazecast.storage.filesystem import StoragePath
+from hazecast.storage.splits import in_small_splits
 
 logger = logging.getLogger(__name__)
 
@@ -116,21 +117,24 @@ class StoredTable:
     def _scan(self, commit: Commit, partitions: Collection[str]) -> DataFrame:
         """Partitions without deltas are read as they are, and only the others are resolved."""
         schema = StructType.fromJson(commit.schema)
-        settled = self._read_folders(commit, [name for name in partitions if name not in commit.deltas], schema)
+        unchanged = [name for name in partitions if name not in commit.deltas]
+        settled = self._read_folders(self.spark, commit, unchanged, schema)
         changed = [name for name in partitions if name in commit.deltas]
         return settled.unionByName(_resolved(self._all_versions(commit, changed), commit)) if changed else settled
 
     def _all_versions(self, commit: Commit, partitions: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema).add(_VERSION, "integer").add(_REMOVED, "boolean")
-        return self._read_folders(commit, partitions, schema)
+        return in_small_splits(self.spark, lambda reader: self._read_folders(reader, commit, partitions, schema))
 
-    def _read_folders(self, commit: Commit, partitions: Collection[str], schema: StructType) -> DataFrame:
+    def _read_folders(
+        self, spark: SparkSession, commit: Commit, partitions: Collection[str], schema: StructType
+    ) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in commit.folders_of(partitions)]
         if not paths:
-            return empty_table(self.spark, schema)
+            return empty_table(spark, schema)
         if commit.file_format == "csv":
-            return read_csv(self.spark, paths, schema)
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+            return read_csv(spark, paths, schema)
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
     def _knows_newest(self) -> bool:
         """Whether nothing was written since this object's own last write, which spares a stream all listing."""

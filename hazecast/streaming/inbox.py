@@ -20,6 +20,7 @@ from hazecast.sources.inputs import read_table, table_path, without_nan
 from hazecast.storage.filesystem import StoragePath, fingerprint_of
 from hazecast.storage.output import OutputFolder
 from hazecast.storage.scratch import staging_scope
+from hazecast.storage.splits import in_small_splits
 from hazecast.storage.tables import StoredTable
 
 REPLAY_BATCHES = 3
@@ -34,8 +35,12 @@ def read_inbox(
     ignored: Collection[str] = (),
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, but for those with ``ignored`` names, as a stream."""
-    files = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    return without_nan(files.where(~F.col("_metadata.file_name").isin(*ignored)) if ignored else files)
+
+    def read(reader: SparkSession) -> DataFrame:
+        files = reader.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        return files.where(~F.col("_metadata.file_name").isin(*ignored)) if ignored else files
+
+    return without_nan(in_small_splits(spark, read))
 
 
 def replay_table(

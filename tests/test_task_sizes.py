@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazecast.sources.feed import read_feed
+from hazecast.storage.output import OutputFolder
 from hazecast.storage.splits import MAX_SPLIT_BYTES
-from tests.support import arrow_table, plan_of, session_settings
+from hazecast.streaming.inbox import REPLAY_BATCHES, catch_up, merge_batches, replay_table
+from tests.support import arrow_table, plan_of, session_settings, shuffle_sizes
 
 N_FILES = 12
 HOURS_PER_FILE = 24
@@ -43,3 +45,20 @@ def test_a_large_feed_is_read_in_small_tasks_without_a_shuffle_or_a_changed_sett
 def test_a_session_s_even_smaller_splits_are_kept(spark, feed_dir):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
         assert read_feed(spark, feed_dir).rdd.getNumPartitions() > N_FILES
+
+
+def test_a_large_batch_of_a_stream_is_read_in_small_tasks(spark, feed_dir, tmp_path):
+    output, sizes = OutputFolder(spark, str(tmp_path)), []
+    with session_settings(spark, LARGE_FILES):
+        cells = replay_table(output, feed_dir, "hourly_cells", "received_at")
+        catch_up(merge_batches(output, "sizes", cells, lambda batch: sizes.append(largest_task(batch))))
+    assert sizes == [HOURS_PER_FILE] * REPLAY_BATCHES
+
+
+def test_large_deltas_are_not_sorted_together_in_one_task(spark, tmp_path):
+    stored = OutputFolder(spark, str(tmp_path)).keyed_table("hours", "1", ["id"])
+    for _ in range(3):
+        stored.append(spark.range(HOURS_PER_FILE))
+    with session_settings(spark, LARGE_FILES):
+        assert shuffle_sizes(spark, stored.read().collect) == [3 * HOURS_PER_FILE]
+    assert stored.read().count() == HOURS_PER_FILE
