@@ -256,8 +256,10 @@ class KeyedTable(PartitionedTable):
         """The current rows that match ``keys``, a table of some key columns. Only those are resolved."""
         commit = self._required_commit()
         stored = self._all_versions(commit, commit.folders if partitions is None else partitions)
-        wanted = keys.select(F.struct(*keys.columns).alias("_wanted"))
-        return _resolved(stored.join(wanted, F.struct(*keys.columns) == F.col("_wanted"), "left_semi"), commit)
+        wanted = F.struct(*keys.columns).alias("_wanted")
+        found = stored.select("*", wanted).join(keys.select(wanted), "_wanted", "left_semi")
+        # With the join's column in the key, versions are resolved in the tasks to which the join sent them.
+        return _resolved(found, replace(commit, key=["_wanted", *commit.key])).drop("_wanted")
 
     def compact(self, min_deltas: int = 1, rows_of: Callable[[Collection[str]], DataFrame] | None = None) -> None:
         """Rewrite the partitions with at least so many deltas, so that each is plain Parquet again.

@@ -62,3 +62,13 @@ def test_large_deltas_are_not_sorted_together_in_one_task(spark, tmp_path):
     with session_settings(spark, LARGE_FILES):
         assert shuffle_sizes(spark, stored.read().collect) == [3 * HOURS_PER_FILE]
     assert stored.read().count() == HOURS_PER_FILE
+
+
+def test_stored_hours_are_shuffled_once_to_find_and_resolve_the_touched_days(spark, tmp_path):
+    stored = OutputFolder(spark, str(tmp_path)).keyed_table("hours", "1", ["day", "hour"])
+    hours = spark.range(240).selectExpr("nullif(id % 10, 0) AS day", "id AS hour")
+    for aqhi in (1, 2):
+        stored.append(hours.withColumn("aqhi", F.lit(aqhi)))
+    days, found = spark.range(5).selectExpr("nullif(id, 0) AS day"), []
+    assert sorted(shuffle_sizes(spark, lambda: found.extend(stored.rows_for(days).collect()))) == [5, 480]
+    assert sorted(found, key=lambda row: row.hour) == [(no % 10 or None, no, 2) for no in range(240) if no % 10 < 5]
