@@ -52,6 +52,8 @@ class WeatherSeries:
         in_period = F.col("obs_date").between(period.start, period.end)
         # Of a station that fails, only the row that stands for each link is kept.
         self._lines = staged(lines.where(F.when(F.col("status") == "ok", in_period).otherwise(F.isnull("line_no"))))
+        # Aligning several series shuffles them, so it is done once for all the tables that are made of them.
+        self._aligned = {kind.name: staged(self._aligned_measures(kind)) for kind in kinds if len(kind.links) > 1}
 
     def failures(self, kind: WeatherKind) -> DataFrame:
         """The stations that are left out, with the ``reason``."""
@@ -62,6 +64,8 @@ class WeatherSeries:
         if kind is RAIN_KIND:
             measures = rain_columns("value_text")
             days = self._lines_of(kind, kind.main_measure).withColumns(measures)
+        elif kind.name in self._aligned:
+            measures, days = kind.links, self._aligned[kind.name]
         else:
             measures, days = kind.links, self._aligned_measures(kind)
         return days.select(*source_order(kind), "station_name", "obs_date", *measures)
