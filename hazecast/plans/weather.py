@@ -81,12 +81,15 @@ class WeatherSeries:
     def district_days(self, kind: WeatherKind, station_map: DataFrame) -> DataFrame:
         """The first of ``located_days`` for each trimmed district and date, and the ``n_rows`` there are.
 
-        Namesakes share all their districts, so their days and their districts are each reduced before
-        the two meet, and the counts are multiplied instead of the rows.
+        Namesakes share all their districts. Where those are several, the days and the districts are each
+        reduced before the two meet, and the counts are multiplied instead of the rows.
         """
-        key, order = kind.located_by, source_order(kind)
-        per_site = first_and_aggregates(self._measures(kind), [key, "obs_date"], order, F.count("*").alias("n_days"))
+        key, order, days = kind.located_by, source_order(kind), self._measures(kind)
         places = trim_columns(station_map, "district").groupBy(key, "district").agg(F.count("*").alias("n_places"))
+        widespread = staged(places.groupBy(key).count().where(F.col("count") > 1).select(key))
+        n_days = F.count("*").alias("n_days")
+        reduced = first_and_aggregates(days.join(widespread, key, "left_semi"), [key, "obs_date"], order, n_days)
+        per_site = days.join(widespread, key, "left_anti").withColumn("n_days", F.lit(1)).unionByName(reduced)
         n_rows = F.sum(F.col("n_days") * F.coalesce("n_places", F.lit(1))).alias("n_rows")
         per_district = first_and_aggregates(per_site.join(places, key, "left"), DISTRICT_DAY, order, n_rows)
         return per_district.drop("n_days", "n_places")

@@ -111,12 +111,12 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-def shuffle_sizes(spark: SparkSession, action: Callable[[], object]) -> list[int]:
-    """The rows in each shuffle that an action writes when no table is small enough to be broadcast."""
+def shuffle_sizes(spark: SparkSession, action: Callable[[], object], broadcast_limit: str = "-1") -> list[int]:
+    """The rows in each shuffle that an action writes. By default no table is small enough to be broadcast."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
             action()
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)

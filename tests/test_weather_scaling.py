@@ -1,11 +1,13 @@
 """How often the days of weather series are shuffled. All series are made up for the tests."""
 
+from collections import Counter
+
 import pytest
 
 from hazecast.domain import STUDY_PERIOD
 from hazecast.plans.weather import WeatherSeries
 from hazecast.sources.series import TEMP_KIND
-from tests.support import shuffle_sizes, write_tables
+from tests.support import shuffle_sizes, table, write_tables
 
 NAMES = ("Quay", "Quay", "Peak", "Pier", None)
 N_DAYS = 28
@@ -25,3 +27,13 @@ def temperatures(spark, tmp_path_factory) -> WeatherSeries:
 def test_temperatures_are_not_aligned_anew_for_each_table(spark, temperatures):
     assert shuffle_sizes(spark, temperatures.days(TEMP_KIND).collect) == []
     assert temperatures.days(TEMP_KIND).count() == len(NAMES) * N_DAYS
+
+
+def test_only_days_that_serve_several_districts_are_reduced_by_station_first(spark, temperatures):
+    places = [("Quay", "North"), ("Quay", "South"), ("Peak", "North"), ("Pier", "North")]
+    station_map = table(spark, "station_name string, district string", places)
+    days, found = temperatures.district_days(TEMP_KIND, station_map), []
+    sizes = shuffle_sizes(spark, lambda: found.extend(days.collect()), broadcast_limit="10m")
+    assert sorted(sizes)[-2] == N_DAYS
+    expected = dict.fromkeys([("North", 0, 4), ("South", 0, 2), (None, 4, 1)], N_DAYS)
+    assert Counter((row.district, row.daily_mean_temp, row.n_rows) for row in found) == expected
