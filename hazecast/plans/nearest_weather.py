@@ -39,13 +39,20 @@ def weather_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def choose_donors(gaps: DataFrame, nearby: DataFrame, measured: DataFrame) -> DataFrame:
-    """For each district, kind and date in ``gaps``, the nearest ``nearby`` station that ``measured`` that day."""
+    """For each district, kind and date in ``gaps``, the nearest ``nearby`` station that ``measured`` that day.
+
+    A station's or a district's dates travel as one array, which the calendar bounds, and not as a row each.
+    """
     nearest_first = Window.partitionBy("index_right", "kind").orderBy("distance_km", "entry_no")
     ranked = staged(nearby.withColumn("rank_no", F.row_number().over(nearest_first)))
+    sites = staged(measured.groupBy("kind", "entry_no").agg(F.collect_set("obs_date").alias("measured")))
     chosen = []
     for first, last in _RANK_BANDS:
-        offers = gaps.join(ranked.where(F.col("rank_no").between(first, last)), ["index_right", "kind"])
-        usable = offers.join(measured, ["kind", "entry_no", "obs_date"], "left_semi")
+        needs = gaps.groupBy("index_right", "kind").agg(F.collect_set("obs_date").alias("lacked"))
+        offers = needs.join(ranked.where(F.col("rank_no").between(first, last)), ["index_right", "kind"])
+        # Dates compress so well that their stored size must not tempt Spark into broadcasting them.
+        paired = offers.join(sites.hint("merge"), ["kind", "entry_no"])
+        usable = paired.withColumn("obs_date", F.explode(F.array_intersect("measured", "lacked")))
         chosen.append(staged(keep_first(usable, _GAP, ["rank_no"]).select(*_GAP, "entry_no", "distance_km")))
         gaps = gaps.join(chosen[-1], _GAP, "left_anti")
     return union_all(chosen)

@@ -1,10 +1,12 @@
 """How often the days of weather series are shuffled. All series are made up for the tests."""
 
 from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 
 from hazecast.domain import STUDY_PERIOD
+from hazecast.plans.nearest_weather import choose_donors
 from hazecast.plans.weather import WeatherSeries
 from hazecast.sources.series import TEMP_KIND
 from tests.support import shuffle_sizes, table, write_tables
@@ -37,3 +39,16 @@ def test_only_days_that_serve_several_districts_are_reduced_by_station_first(spa
     assert sorted(sizes)[-2] == N_DAYS
     expected = dict.fromkeys([("North", 0, 4), ("South", 0, 2), (None, 4, 1)], N_DAYS)
     assert Counter((row.district, row.daily_mean_temp, row.n_rows) for row in found) == expected
+
+
+def test_donors_near_and_far_are_found_without_shuffling_every_measured_day(spark):
+    dates, ranks, found = [date(2024, 1, 1) + timedelta(no) for no in range(31)], (0, 2, 10, 29), []
+    # Each station has measured for a day longer than the next nearer one, and none on the last day.
+    days = [("rain", no, day) for no in range(30) for day in dates[: no + 1]]
+    sites, lacking = [(1, "rain", no, float(no)) for no in range(30)], [(1, "rain", dates[no]) for no in (*ranks, 30)]
+    measured = table(spark, "kind string, entry_no bigint, obs_date date", days)
+    nearby = table(spark, "index_right bigint, kind string, entry_no bigint, distance_km double", sites)
+    gaps = table(spark, "index_right bigint, kind string, obs_date date", lacking)
+    sizes = shuffle_sizes(spark, lambda: found.extend(choose_donors(gaps, nearby, measured).collect()))
+    assert sum(sizes) < 2 * len(days)
+    assert sorted((row.obs_date, row.entry_no) for row in found) == [(dates[no], no) for no in ranks]
