@@ -157,7 +157,8 @@ def merge_revisions(stored: DataFrame, revisions: DataFrame) -> DataFrame:
 @job
 def current_year_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each rain and wind station's history, then merge its fresher current-year series in."""
-    history = OutputFolder(spark, output_dir).partitioned_table("series_history", "year(obs_date)")
+    # A task writes the series that it parsed. Gathered by year, these tiny rows would fill a task by the millions.
+    history = OutputFolder(spark, output_dir).partitioned_table("series_history", "year(obs_date)", rebalance=False)
     whole_series = read_series_days(spark, data_dir, "all_year_url")
     _, revisions = concurrently(
         spark,

@@ -41,9 +41,9 @@ class OutputFolder:
         """The table of this name, written or not."""
         return StoredTable(self.spark, str(self.path / name))
 
-    def partitioned_table(self, name: str, partition: str) -> PartitionedTable:
+    def partitioned_table(self, name: str, partition: str, rebalance: bool = True) -> PartitionedTable:
         """The table of this name, for updates by partition."""
-        return PartitionedTable(self.spark, str(self.path / name), partition)
+        return PartitionedTable(self.spark, str(self.path / name), partition, rebalance)
 
     def keyed_table(
         self, name: str, partition: str, key: Sequence[str], order_by: Sequence[str] = (), rebalance: bool = True

@@ -7,6 +7,7 @@ import pytest
 
 from hazecast.domain import STUDY_PERIOD
 from hazecast.plans.nearest_weather import choose_donors
+from hazecast.plans.updates import current_year_upsert
 from hazecast.plans.weather import WeatherSeries
 from hazecast.sources.series import TEMP_KIND
 from tests.support import shuffle_sizes, table, write_tables
@@ -52,3 +53,12 @@ def test_donors_near_and_far_are_found_without_shuffling_every_measured_day(spar
     sizes = shuffle_sizes(spark, lambda: found.extend(choose_donors(gaps, nearby, measured).collect()))
     assert sum(sizes) < 2 * len(days)
     assert sorted((row.obs_date, row.entry_no) for row in found) == [(dates[no], no) for no in ranks]
+
+
+def test_histories_are_written_by_the_tasks_that_parsed_them(spark, tmp_path):
+    lines = "".join(f"2024,1,{day + 1},,,,,1\n" for day in range(N_DAYS))
+    files = [{"url": "series", "body": f"\n\n\nYear,Month,Day,,,,,Value\n{lines}"}]
+    entries, found = [{"entry_no": no, "all_year_url": "series"} for no in range(5)], []
+    data_dir = write_tables(tmp_path, rain_stations=entries, series_files=files)
+    assert max(shuffle_sizes(spark, lambda: found.extend(current_year_upsert(spark, data_dir).collect()))) < N_DAYS
+    assert len(found) == len(entries) * N_DAYS
