@@ -1,11 +1,13 @@
 """More hours must make more tasks, not larger ones. All messages are made up for the tests."""
 
+import shutil
 from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from hazecast.plans import feed
 from hazecast.sources.feed import read_feed
 from hazecast.storage.output import OutputFolder
 from hazecast.storage.splits import MAX_SPLIT_BYTES
@@ -29,6 +31,16 @@ def feed_dir(tmp_path_factory) -> str:
     return str(folder.parent)
 
 
+@pytest.fixture(scope="module")
+def repeated_feed_dir(feed_dir, tmp_path_factory) -> str:
+    """One day's messages in every file, so that each task sends exactly that day into the shuffle."""
+    folder = tmp_path_factory.mktemp("repeated") / "hourly_cells.parquet"
+    folder.mkdir()
+    for no in range(N_FILES):
+        shutil.copy(f"{feed_dir}/hourly_cells.parquet/part-0.parquet", folder / f"part-{no}.parquet")
+    return str(folder.parent)
+
+
 def largest_task(df) -> int:
     return max(count for _, count in df.groupBy(F.spark_partition_id()).count().collect())
 
@@ -72,3 +84,10 @@ def test_stored_hours_are_shuffled_once_to_find_and_resolve_the_touched_days(spa
     days, found = spark.range(5).selectExpr("nullif(id, 0) AS day"), []
     assert sorted(shuffle_sizes(spark, lambda: found.extend(stored.rows_for(days).collect()))) == [5, 480]
     assert sorted(found, key=lambda row: row.hour) == [(no % 10 or None, no, 2) for no in range(240) if no % 10 < 5]
+
+
+def test_the_summary_sorts_a_large_feed_split_by_split(spark, repeated_feed_dir):
+    found = []
+    with session_settings(spark, LARGE_FILES):
+        sizes = shuffle_sizes(spark, lambda: found.extend(feed.feed_summary(spark, repeated_feed_dir).collect()))
+    assert sizes[0] == N_FILES * HOURS_PER_FILE and [row.n_rows for row in found] == [HOURS_PER_FILE] * 2
