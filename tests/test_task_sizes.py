@@ -91,3 +91,10 @@ def test_the_summary_sorts_a_large_feed_split_by_split(spark, repeated_feed_dir)
     with session_settings(spark, LARGE_FILES):
         sizes = shuffle_sizes(spark, lambda: found.extend(feed.feed_summary(spark, repeated_feed_dir).collect()))
     assert sizes[0] == N_FILES * HOURS_PER_FILE and [row.n_rows for row in found] == [HOURS_PER_FILE] * 2
+
+
+def test_blank_days_are_sought_in_a_large_feed_split_by_split(spark, repeated_feed_dir):
+    with session_settings(spark, LARGE_FILES):
+        blank = feed.blank_day_hours(spark, repeated_feed_dir)
+        assert shuffle_sizes(spark, blank.collect) == [N_FILES * HOURS_PER_FILE, HOURS_PER_FILE]
+    assert blank.count() == HOURS_PER_FILE
