@@ -148,6 +148,8 @@ class FeatureEncoder:
 
         Only the distinct levels are looked up, so the rows are shuffled once even if nothing can be broadcast.
         """
+        # Spark does not hash into a single partition, and would shuffle that again for the join.
+        n_partitions = max(n_partitions, 2)
         # As structs, a missing station or district still finds itself.
         station, district = F.struct("station").alias("_station"), F.struct("district")
         pairs = self.with_slots(stored.select(*CATEGORICAL_PREDICTORS).distinct()).select("*", station)

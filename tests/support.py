@@ -123,7 +123,9 @@ def shuffle_sizes(spark: SparkSession, action: Callable[[], object], broadcast_l
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return [size for stage in sorted(stages) if (size := store.lastStageAttempt(stage).shuffleWriteRecords())]
+    # A long session forgets skipped stages at once.
+    ran = [stage for stage in sorted(stages) if (info := tracker.getStageInfo(stage)) and info.numCompletedTasks]
+    return [size for stage in ran if (size := store.lastStageAttempt(stage).shuffleWriteRecords())]
 
 
 def area_under_roc(labels, scores) -> float:

@@ -14,7 +14,7 @@ from hazecast.domain import LABEL, SPLIT_DATE
 from hazecast.models import binning, lineup
 from hazecast.models.encoding import FeatureEncoder, rows_of
 from hazecast.models.training import Settings, TrainingSet
-from hazecast.plans import datasets, model_choice, next_day
+from hazecast.plans import datasets, model_choice, modelling, next_day
 from hazecast.sources.records import read_records
 from hazecast.storage.output import OutputFolder
 from hazecast.storage.scratch import shared_folder
@@ -110,3 +110,8 @@ def test_training_and_forecasting_share_one_history(spark, records_dir, tmp_path
     of_job = shuffle_sizes(spark, lambda: next_day.next_day_forecast(spark, records_dir, str(tmp_path)))
     assert of_job.count(records.count()) == len(of_history)
     assert_same_rows(output.read("forecasts"), next_day.Forecaster.load(output).forecast(records))
+
+
+def test_the_coefficients_cost_one_shuffle_of_the_training_rows(spark, records_dir, dataset):
+    sizes = shuffle_sizes(spark, lambda: modelling.logistic_coefficients(spark, records_dir))
+    assert sizes.count(rows_of(dataset, "train").count()) == 1
