@@ -115,3 +115,9 @@ def test_training_and_forecasting_share_one_history(spark, records_dir, tmp_path
 def test_the_coefficients_cost_one_shuffle_of_the_training_rows(spark, records_dir, dataset):
     sizes = shuffle_sizes(spark, lambda: modelling.logistic_coefficients(spark, records_dir))
     assert sizes.count(rows_of(dataset, "train").count()) == 1
+
+
+def test_the_experiment_bins_its_rows_once_for_four_tree_models(spark, records_dir):
+    with patch.object(binning, "learn_thresholds", wraps=binning.learn_thresholds) as learned:
+        ranking = modelling.risk_experiment(spark, records_dir, settings=SMALL_MODELS)
+    assert learned.call_count == 1 and ranking.count() == len(lineup.LINEUP)
