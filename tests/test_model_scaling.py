@@ -121,3 +121,8 @@ def test_the_experiment_bins_its_rows_once_for_four_tree_models(spark, records_d
     with patch.object(binning, "learn_thresholds", wraps=binning.learn_thresholds) as learned:
         ranking = modelling.risk_experiment(spark, records_dir, settings=SMALL_MODELS)
     assert learned.call_count == 1 and ranking.count() == len(lineup.LINEUP)
+
+
+def test_fitted_and_loaded_models_each_share_two_shuffles_of_the_test_rows(spark, records_dir, dataset):
+    sizes = shuffle_sizes(spark, lambda: model_choice.saved_model_scores(spark, records_dir, settings=SMALL_MODELS))
+    assert sizes.count(rows_of(dataset, "test").count()) == 4
