@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hazecast.domain import LABEL, NUMERIC_PREDICTORS
 from hazecast.models.encoding import SLOT_COLUMNS, stacked
+from hazecast.models.packing import unpack_rows
 from hazecast.storage.scratch import checkpointed
 
 N_BINS = 32
@@ -29,18 +30,18 @@ class BinnedRows:
     blocks: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "BinnedRows":
-        """Bin encoded training rows, in two passes over them."""
-        thresholds = learn_thresholds(rows)
-        return cls(thresholds, checkpointed(pack_blocks(rows, thresholds)))
+    def of(cls, packed: DataFrame) -> "BinnedRows":
+        """Bin packed training rows, in two passes over them."""
+        thresholds = learn_thresholds(packed)
+        return cls(thresholds, checkpointed(pack_blocks(packed, thresholds)))
 
 
-def learn_thresholds(rows: DataFrame) -> list[np.ndarray]:
+def learn_thresholds(packed: DataFrame) -> list[np.ndarray]:
     """Per numeric predictor, the ascending values that cut all rows into at most ``N_BINS`` similar parts."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in batched(batches, _BATCHES_PER_BLOCK):
-            for slot, column in enumerate(pa.Table.from_batches(group).columns):
+        for group in batched(unpack_rows(batches), _BATCHES_PER_BLOCK):
+            for slot, column in enumerate(pa.Table.from_batches(group).select(NUMERIC_PREDICTORS).columns):
                 values = np.sort(column.to_numpy() + 0.0)
                 buckets = values.view(np.int64) >> _IGNORED_BITS
                 starts = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
@@ -49,7 +50,7 @@ def learn_thresholds(rows: DataFrame) -> list[np.ndarray]:
                 yield pa.record_batch(list(found), ["slot", "bucket", "low", "high", "n"])
 
     schema = "slot bigint, bucket bigint, low double, high double, n bigint"
-    buckets = rows.select(*NUMERIC_PREDICTORS).mapInArrow(tally, schema).groupBy("slot", "bucket")
+    buckets = packed.mapInArrow(tally, schema).groupBy("slot", "bucket")
     tallied = buckets.agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("n").alias("n"))
     slots, *figures = stacked(tallied.toArrow().sort_by("low"), ("slot", "low", "high", "n"))
     return [_cuts(*(figure[slots == slot] for figure in figures)) for slot in range(len(NUMERIC_PREDICTORS))]
@@ -63,11 +64,11 @@ def _cuts(lows: np.ndarray, highs: np.ndarray, counts: np.ndarray) -> np.ndarray
     return gaps[np.unique(np.interp(wanted, below, np.arange(len(gaps))).round().astype(int))]
 
 
-def pack_blocks(rows: DataFrame, thresholds: Sequence[np.ndarray]) -> DataFrame:
+def pack_blocks(packed: DataFrame, thresholds: Sequence[np.ndarray]) -> DataFrame:
     """Many training rows in each row, so that a pass over them converts nothing row by row."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in batched(batches, _BATCHES_PER_BLOCK):
+        for group in batched(unpack_rows(batches), _BATCHES_PER_BLOCK):
             table = pa.Table.from_batches(group)
             columns = zip(thresholds, NUMERIC_PREDICTORS, strict=True)
             bins = np.stack([np.searchsorted(cuts, table[name].to_numpy()).astype(np.uint8) for cuts, name in columns])
@@ -75,8 +76,7 @@ def pack_blocks(rows: DataFrame, thresholds: Sequence[np.ndarray]) -> DataFrame:
             typed = zip(_BLOCK_TYPES.items(), arrays, strict=True)
             yield pa.record_batch({name: [array.astype(kind).tobytes()] for (name, kind), array in typed})
 
-    needed = rows.select("place", LABEL, *NUMERIC_PREDICTORS, *SLOT_COLUMNS)
-    return needed.mapInArrow(pack, ", ".join(f"{name} binary" for name in _BLOCK_TYPES))
+    return packed.mapInArrow(pack, ", ".join(f"{name} binary" for name in _BLOCK_TYPES))
 
 
 def unpack_block(batch: pa.RecordBatch, at: int) -> tuple[np.ndarray, ...]:

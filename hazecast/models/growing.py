@@ -1,4 +1,4 @@
-"""Growing Gini trees level by level, with one aggregation over the training rows per level.
+"""Growing Gini trees level by level, with one aggregation over the training rows per level for all models.
 
 Tasks count the rows of each class that every candidate split would move, Spark adds the counts up and
 keeps each leaf's best split, and only those come back. An indicator is counted only where it is 1, so
@@ -9,10 +9,11 @@ follow from each row's key, so the same rows give the same trees however they ar
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hazecast.models.binning import N_BINS, BinnedRows, unpack_block
@@ -23,6 +24,7 @@ from hazecast.storage.scratch import checkpointed, staging_scope
 # A candidate split, the rows of each class in its leaf, and those of them above its bin.
 _CANDIDATE = ("tree", "leaf", "slot", "bin", "n0", "n1")
 _MOVED = ("moved0", "moved1")
+_LANE = ("tree", "leaf", "lane")
 
 # How often a row is drawn into a bootstrap sample: the quantiles of a Poisson distribution with mean 1.
 _DRAW_BITS = 16
@@ -34,19 +36,27 @@ _DRAWS = np.searchsorted(
 
 @dataclass(frozen=True)
 class Growth:
-    """What to grow. A ``randomised`` tree has its bootstrap sample and tries the square root of the features."""
+    """What to grow, from rows that weigh ``weights[label]`` each.
+
+    A ``randomised`` tree has its bootstrap sample and tries the square root of the features.
+    """
 
     n_trees: int
     depth: int
     n_features: int
     randomised: bool
     seed: int
+    weights: Sequence[float]
 
 
 @dataclass
 class _Sapling:
-    """A growing tree: the class sizes of its leaves, its splits by bin, and the leaves that may still split."""
+    """A growing tree: the class sizes of its leaves, its splits by bin, and the leaves that may still split.
+
+    ``key`` tells it from all the trees that grow with it, and ``number`` from those of its own forest.
+    """
 
+    key: int
     number: int
     growth: Growth
     sizes: list[tuple[int, int]] = field(default_factory=list)
@@ -83,7 +93,7 @@ class _Sapling:
                 parts.append((np.full(N_BINS, leaf), np.full(N_BINS, slot), np.arange(N_BINS), below[-1] - below))
 
         leaf, slot, bin_no, moved = (np.concatenate(column).astype(np.int64) for column in zip(*parts, strict=True))
-        candidates = [np.full(len(leaf), self.number), leaf, slot, bin_no, *np.array(self.sizes)[leaf].T]
+        candidates = [np.full(len(leaf), self.key), leaf, slot, bin_no, *np.array(self.sizes)[leaf].T]
         return np.stack([*candidates, *moved.T])[:, moved.any(axis=1)]
 
     def split(self, best: Row) -> None:
@@ -94,9 +104,9 @@ class _Sapling:
         self.gains.append(best.gain)
         self.open_leaves += [leaf for leaf in (best.leaf, len(self.splits)) if all(self.sizes[leaf])]
 
-    def finished(self, thresholds: Sequence[np.ndarray], weights: Sequence[float]) -> np.ndarray:
+    def finished(self, thresholds: Sequence[np.ndarray]) -> np.ndarray:
         """The tree as an array of ``LEAF``. One whose sample is empty is undecided."""
-        tree, weighted = np.zeros(len(self.sizes), LEAF), np.array(self.sizes) * weights
+        tree, weighted = np.zeros(len(self.sizes), LEAF), np.array(self.sizes) * self.growth.weights
         for leaf, ((parent, slot, bin_no), gain) in enumerate(zip(self.splits, self.gains, strict=True), 1):
             tree[leaf] = parent, slot, thresholds[slot][bin_no] if slot < N_NUMERIC else 0.5, gain, 0
         tree["prob"] = weighted[:, 1] / weighted.sum(axis=1) if weighted.any() else 0.5
@@ -114,13 +124,16 @@ class _Sapling:
         return np.random.default_rng([self.growth.seed % 2**64, self.number, stage])
 
 
-def grow(rows: BinnedRows, weights: Sequence[float], growth: Growth) -> Forest:
-    """Fit trees to binned training rows, which weigh ``weights[label]`` each."""
+def grow(rows: BinnedRows, growths: Sequence[Growth]) -> list[Forest]:
+    """Fit the trees of each growth to binned training rows. None of them depends on the others."""
     thresholds, blocks = rows.thresholds, rows.blocks
-    saplings = [_Sapling(number, growth) for number in range(growth.n_trees)]
+    numbered = ((number, growth) for growth in growths for number in range(growth.n_trees))
+    saplings = [_Sapling(key, *each) for key, each in enumerate(numbered)]
+    spans = list(pairwise(accumulate((growth.n_trees for growth in growths), initial=0)))
+    weights = [_weight_of(label, growths, spans) for label in (0, 1)]
     # With fewer partitions than cores, several tasks take the same rows and each a share of the trees.
     n_partitions = max(blocks.rdd.getNumPartitions(), 1)
-    n_shares = min(max(blocks.sparkSession.sparkContext.defaultParallelism // n_partitions, 1), growth.n_trees)
+    n_shares = min(max(blocks.sparkSession.sparkContext.defaultParallelism // n_partitions, 1), len(saplings))
     shares = [saplings[first::n_shares] for first in range(n_shares)]
     blocks = blocks.withColumn("share", F.explode(F.lit(list(range(n_shares)))))
 
@@ -128,15 +141,23 @@ def grow(rows: BinnedRows, weights: Sequence[float], growth: Growth) -> Forest:
         blocks = checkpointed(blocks.repartition(n_shares * n_partitions)) if n_shares > 1 else blocks
         for tree, *sizes in _sample_sizes(blocks, shares).collect():
             saplings[tree].sizes, saplings[tree].open_leaves = [tuple(sizes)], [0]
-        for _ in range(growth.depth):
-            best = _best_splits(_candidates(blocks, shares), weights).collect()
-            for sapling in saplings:
+        for level in range(max(growth.depth for growth in growths)):
+            growing = [tree for tree in saplings if tree.open_leaves and level < tree.growth.depth]
+            if not growing:
+                break
+            best = _best_splits(_candidates(blocks, [growing[first::n_shares] for first in range(n_shares)]), weights)
+            for sapling in growing:
                 sapling.open_leaves = []
-            for split in sorted(best):
+            for split in best:
                 saplings[split.tree].split(split)
-            if not any(sapling.open_leaves for sapling in saplings):
-                break
-    return Forest([sapling.finished(thresholds, weights) for sapling in saplings], growth.n_features)
+    trees = [sapling.finished(thresholds) for sapling in saplings]
+    return [Forest(trees[slice(*span)], growth.n_features) for growth, span in zip(growths, spans, strict=True)]
+
+
+def _weight_of(label: int, growths: Sequence[Growth], spans: Sequence[tuple[int, int]]) -> Column:
+    """What a row with this label weighs in a ``tree``, given the span of keys that each growth has."""
+    pairs = zip(growths, spans, strict=True)
+    return F.coalesce(*(F.when(F.col("tree") < end, growth.weights[label]) for growth, (_, end) in pairs))
 
 
 def _blocks_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -150,28 +171,35 @@ def _sample_sizes(blocks: DataFrame, shares: Sequence[Sequence[_Sapling]]) -> Da
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for share, _, _, labels, places in _blocks_in(batches):
-            sizes = [(tree.number, *np.bincount(labels, tree.draws(places), 2)) for tree in shares[share]]
+            sizes = [(tree.key, *np.bincount(labels, tree.draws(places), 2)) for tree in shares[share]]
             yield pa.record_batch(list(np.array(sizes, np.int64).T), ["tree", "n0", "n1"])
 
     return blocks.mapInArrow(count, "tree bigint, n0 bigint, n1 bigint").groupBy("tree").sum("n0", "n1")
 
 
 def _candidates(blocks: DataFrame, shares: Sequence[Sequence[_Sapling]]) -> DataFrame:
-    """Every split that an open leaf tries, with the rows of both classes that it would move."""
+    """Every split that an open leaf tries, with the rows of both classes that it would move.
+
+    A task gets all candidates of a leaf's ``lane``. Only leaves that try every feature have several lanes.
+    """
     names = [*_CANDIDATE, *_MOVED]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for share, bins, slots, labels, places in _blocks_in(batches):
             block = FeatureBlock(bins, slots)
-            counts = [tree.count(block, labels, places) for tree in shares[share] if tree.open_leaves]
+            counts = [tree.count(block, labels, places) for tree in shares[share]]
             if counts:
                 yield pa.record_batch(list(np.hstack(counts)), names)
 
     counted = blocks.mapInArrow(count, ", ".join(f"{name} bigint" for name in names))
-    return counted.groupBy(*_CANDIDATE).agg(*(F.sum(name).alias(name) for name in _MOVED))
+    width = max(blocks.sparkSession.sparkContext.defaultParallelism, 2)
+    tries_all = F.col("tree").isin([tree.key for share in shares for tree in share if not tree.growth.randomised])
+    in_lanes = counted.withColumn("lane", F.col("slot") % F.when(tries_all, width).otherwise(1))
+    grouped = in_lanes.repartition(width, *_LANE).groupBy("lane", *_CANDIDATE)
+    return grouped.agg(*(F.sum(name).alias(name) for name in _MOVED))
 
 
-def _best_splits(candidates: DataFrame, weights: Sequence[float]) -> DataFrame:
+def _best_splits(candidates: DataFrame, weights: Sequence[Column]) -> list[Row]:
     """Each leaf's candidate with the greatest ``gain``, the decrease in weighted Gini impurity, if any has one."""
     n0, n1, moved0, moved1 = map(F.col, ("n0", "n1", *_MOVED))
     moved = moved0 * weights[0] + moved1 * weights[1]
@@ -179,4 +207,7 @@ def _best_splits(candidates: DataFrame, weights: Sequence[float]) -> DataFrame:
     contrast = F.try_divide(moved1 * weights[1], moved) - F.try_divide((n1 - moved1) * weights[1], staying)
     gain = 2 * moved * staying / (moved + staying) * contrast * contrast
     useful = candidates.where(moved0 * n1 != moved1 * n0).withColumn("gain", gain)
-    return keep_first(useful, ["tree", "leaf"], [F.desc("gain"), "slot", "bin"])
+    of_lanes, best = keep_first(useful, _LANE, [F.desc("gain"), "slot", "bin"]).collect(), {}
+    for split in sorted(of_lanes, key=lambda split: (split.tree, split.leaf, -split.gain, split.slot)):
+        best.setdefault((split.tree, split.leaf), split)
+    return list(best.values())

@@ -1,6 +1,7 @@
 """The six classifiers that are compared, and fitting and scoring several at once."""
 
 from collections.abc import Mapping, Sequence
+from contextvars import copy_context
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from hazecast.models.encoding import SLOT_COLUMNS, FeatureEncoder, look_up_all
 from hazecast.models.logistic import LogisticModel
 from hazecast.models.training import DEFAULT_SETTINGS, Settings, TrainingSet
-from hazecast.models.trees import TreeModel
+from hazecast.models.trees import TreeModel, forest_growth, tree_growth
 from hazecast.session import concurrently
 from hazecast.storage.scratch import staging_scope
 
@@ -21,6 +22,7 @@ _FITS = {
     "Decision Tree": TreeModel.fit_tree,
     "Random Forest": TreeModel.fit_forest,
 }
+_GROWTHS = {"Decision Tree": tree_growth, "Random Forest": forest_growth}
 
 
 @dataclass(frozen=True)
@@ -72,22 +74,29 @@ def with_settings(candidates: Sequence[Candidate], settings: Settings) -> list[C
 def fit_each(training: TrainingSet, candidates: Sequence[Candidate]) -> list[RiskModel]:
     """The model of each candidate, in their order.
 
-    Fits run side by side, since a single one leaves cores idle between its steps. All trees and
-    forests grow from one binned copy of the rows, which is removed when the last is finished.
+    The rows are packed once for all. The regressions share their passes, and so do the trees and forests.
+    The two groups run side by side, since one alone leaves cores idle between its steps.
     """
     spark, models = training.rows.sparkSession, {}
     regressions = {place: each for place, each in enumerate(candidates) if each.family == LOGISTIC.family}
     trees = {place: each for place, each in enumerate(candidates) if place not in regressions}
 
-    def fit(group: Mapping[int, Candidate], rows: TrainingSet) -> None:
-        fitted = concurrently(spark, *(partial(candidate.fit, rows) for candidate in group.values()))
-        models.update(zip(group, fitted, strict=True))
-
-    def fit_trees() -> None:
-        with staging_scope():
-            fit(trees, training.with_bins(each.settings.max_train_rows for each in trees.values()))
-
-    concurrently(spark, partial(fit, regressions, training), fit_trees)
+    def fit_regressions(rows: TrainingSet) -> None:
+        choices = [(each.balanced, each.settings) for each in regressions.values()]
+        models.update(zip(regressions, LogisticModel.fit_each(rows, choices), strict=True))
+
+    def fit_trees(max_rows: int | None, rows: TrainingSet) -> None:
+        group = {place: each for place, each in trees.items() if each.settings.max_train_rows == max_rows}
+        growths = [_GROWTHS[each.family](rows, each.balanced, each.settings) for each in group.values()]
+        models.update(zip(group, TreeModel.fit_each(rows, growths, max_rows), strict=True))
+
+    fits = [partial(fit_trees, max_rows) for max_rows in {each.settings.max_train_rows for each in trees.values()}]
+    if regressions:
+        # Their tables of coefficients must outlive the scope below.
+        fits.append(partial(copy_context().run, fit_regressions))
+    with staging_scope():
+        packed = training.with_blocks()
+        concurrently(spark, *(partial(fit, packed) for fit in fits))
     return [models[place] for place in range(len(candidates))]
 
 

@@ -1,17 +1,20 @@
 """Logistic regression: fitted by Newton's method, then scored, explained and saved as plain tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.domain import CATEGORICAL_PREDICTORS, NUMERIC_PREDICTORS
 from hazecast.models.encoding import FeatureEncoder, look_up_all
-from hazecast.models.newton import minimise_log_loss
+from hazecast.models.newton import Objective, minimise_log_losses
 from hazecast.models.training import DEFAULT_SETTINGS, Settings, TrainingSet
-from hazecast.storage.scratch import staged
+from hazecast.session import concurrently
+from hazecast.storage.scratch import staged, staging_scope
 
 _INTERCEPT = "(intercept)"
 
@@ -27,11 +30,22 @@ class LogisticModel:
     @classmethod
     def fit(cls, training: TrainingSet, balanced: bool, settings: Settings = DEFAULT_SETTINGS) -> "LogisticModel":
         """Minimise the weighted sum of log losses plus the penalty, half the sum of squared coefficients."""
-        encoder, (weight_0, weight_1) = training.encoder, training.class_weights(balanced)
-        odds = weight_1 * training.sizes[1] / (weight_0 * training.sizes[0])
-        rows = training.for_regression(balanced)
-        coefficients, intercept = minimise_log_loss(rows, encoder.n_features, 1 / settings.inverse_penalty, odds)
+        return cls.fit_each(training, [(balanced, settings)])[0]
 
+    @classmethod
+    def fit_each(cls, training: TrainingSet, choices: Sequence[tuple[bool, Settings]]) -> list["LogisticModel"]:
+        """``fit`` for each pair of ``balanced`` and ``settings``, in the same passes over the rows."""
+        encoder, objectives = training.encoder, []
+        for balanced, settings in choices:
+            weights = training.class_weights(balanced)
+            odds = weights[1] * training.sizes[1] / (weights[0] * training.sizes[0])
+            objectives.append(Objective(weights, 1 / settings.inverse_penalty, odds))
+        with staging_scope():
+            minima = minimise_log_losses(training.packed(), encoder.n_features, objectives)
+        return concurrently(training.rows.sparkSession, *(partial(cls._of, encoder, *minimum) for minimum in minima))
+
+    @classmethod
+    def _of(cls, encoder: FeatureEncoder, coefficients: np.ndarray, intercept: float) -> "LogisticModel":
         indicators = staged(encoder.indicators.join(encoder.by_feature(coefficients, "coefficient"), "feature"))
         numeric = {name: float(coefficients[slot]) for slot, name in enumerate(NUMERIC_PREDICTORS)}
         return cls(FeatureEncoder(encoder.medians, indicators), intercept, numeric)

@@ -2,11 +2,11 @@
 
 MLlib's solver takes hundreds of passes, in each of which every task sends a number for every station.
 Here a task sends sums only for the stations and districts in its own rows, so all tasks together send
-a small multiple of the model's size.
+a small multiple of the model's size. Several regressions on the same rows share their passes.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from hazecast.domain import LABEL, NUMERIC_PREDICTORS
 from hazecast.models.encoding import SLOT_COLUMNS, stacked
-from hazecast.storage.scratch import checkpointed, staging_scope
+from hazecast.models.packing import unpack_rows
 
 MAX_ITERATIONS = 2000
 TOLERANCE = 1e-8
@@ -24,6 +24,16 @@ TOLERANCE = 1e-8
 _INTERCEPT = -2
 _DENSE = [*range(len(NUMERIC_PREDICTORS)), _INTERCEPT]
 _LOSS_ROUNDING = 1e-12
+_SUMS = ("loss", "gradient", "dense", "groups", "errors", "mixed")
+
+
+@dataclass(frozen=True)
+class Objective:
+    """What to minimise: rows weigh ``weights[label]`` each. The search starts from their weighted ``base_odds``."""
+
+    weights: Sequence[float]
+    penalty: float
+    base_odds: float
 
 
 @dataclass(frozen=True)
@@ -75,66 +85,75 @@ class _Expansion:
         return product
 
 
-def minimise_log_loss(rows: DataFrame, n_features: int, penalty: float, base_odds: float) -> tuple[np.ndarray, float]:
-    """The coefficients and intercept for encoded rows with a ``weight``, starting from their overall odds."""
-    penalties = np.append(np.full(n_features, penalty), [0, 0])
-    start = np.append(np.zeros(n_features), [math.log(base_odds), 0])
-    with staging_scope():
-        point = _descend(checkpointed(_packed(rows)), start, penalties)
-    return point[:n_features], float(point[_INTERCEPT])
-
-
-def _packed(rows: DataFrame) -> DataFrame:
-    """Each batch of rows as one compressed ``block``. Converting rows costs far more than a pass's arithmetic."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block = pa.BufferOutputStream()
-            with pa.ipc.new_stream(block, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-                writer.write(batch)
-            yield pa.record_batch({"block": [block.getvalue().to_pybytes()]})
-
-    return rows.select(*NUMERIC_PREDICTORS, *SLOT_COLUMNS, LABEL, "weight").mapInArrow(pack, "block binary")
-
-
-def _descend(blocks: DataFrame, point: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    """Take Newton steps until they promise no more than ``TOLERANCE``, halving any that overshoots."""
-    here = _expand(blocks, point, penalties)
-    if not np.isfinite(here.dense).all():
-        raise ValueError("logistic regression needs finite predictors")
-    step = here.newton_step()
-    for _ in range(MAX_ITERATIONS):
-        if -here.gradient @ step <= TOLERANCE:
-            break
-        there = _expand(blocks, point + step, penalties)
-        if there.loss <= here.loss * (1 + _LOSS_ROUNDING):
-            point, here, step = point + step, there, there.newton_step()
+class _Descent:
+    """Newton steps for one objective until they promise no more than ``TOLERANCE``, halving any that overshoots."""
+
+    def __init__(self, objective: Objective, n_features: int) -> None:
+        self.weights = np.array(objective.weights)
+        self.penalties = np.append(np.full(n_features, objective.penalty), [0, 0])
+        self.point = np.append(np.zeros(n_features), [math.log(objective.base_odds), 0])
+        self._step = np.zeros_like(self.point)
+        self._here: _Expansion | None = None
+
+    @property
+    def trial(self) -> np.ndarray:
+        """The point to look at next."""
+        return self.point + self._step
+
+    @property
+    def is_finished(self) -> bool:
+        """Whether ``point`` is the minimum."""
+        return self._here is not None and -self._here.gradient @ self._step <= TOLERANCE
+
+    def advance(self, there: _Expansion) -> None:
+        """Move to ``trial`` or shorten the step, given the expansion at that point."""
+        if self._here is None and not np.isfinite(there.dense).all():
+            raise ValueError("logistic regression needs finite predictors")
+        if self._here is None or there.loss <= self._here.loss * (1 + _LOSS_ROUNDING):
+            self.point, self._here, self._step = self.trial, there, there.newton_step()
         else:
-            step = step / 2
-    return point
+            self._step = self._step / 2
+
+
+def minimise_log_losses(
+    packed: DataFrame, n_features: int, objectives: Sequence[Objective]
+) -> list[tuple[np.ndarray, float]]:
+    """The coefficients and intercept that minimise each objective over packed training rows."""
+    descents = going = [_Descent(objective, n_features) for objective in objectives]
+    for _ in range(MAX_ITERATIONS + 1):
+        sums = _add_up(packed, [(descent.trial, descent.weights) for descent in going])
+        for no, descent in enumerate(going):
+            descent.advance(_expansion([sums[f"{name}_{no}"] for name in _SUMS], descent.trial, descent.penalties))
+        if not (going := [descent for descent in going if not descent.is_finished]):
+            break
+    return [(descent.point[:n_features], float(descent.point[_INTERCEPT])) for descent in descents]
 
 
-def _expand(blocks: DataFrame, point: np.ndarray, penalties: np.ndarray) -> _Expansion:
-    """One pass over the rows, in which neighbours with the same indicators are summed together."""
-    width = len(_DENSE)
-    names = ("loss", "gradient", "dense", "groups", "errors", "mixed")
+def _add_up(packed: DataFrame, trials: Sequence[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    """The ``_SUMS`` at each point and class weights, from one pass. Neighbours with the same indicators are merged."""
+    names = [f"{name}_{no}" for no in range(len(trials)) for name in _SUMS]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (block for packed in batches for block in packed["block"]):
-            batch = pa.ipc.open_stream(block.as_py()).read_next_batch()
+        for batch in unpack_rows(batches):
             numbers = np.vstack([stacked(batch, NUMERIC_PREDICTORS), np.ones(len(batch))])
-            slots, (labels, weights) = stacked(batch, SLOT_COLUMNS), stacked(batch, (LABEL, "weight"))
-            margins = point[_DENSE] @ numbers + point[slots].sum(axis=0)
-            loss_if_0, loss_if_1 = np.logaddexp(0, margins), np.logaddexp(0, -margins)
-            errors = weights * (np.exp(-loss_if_1) - labels)
-            bent = numbers * (weights * np.exp(-loss_if_0 - loss_if_1))
+            slots, labels, parts = stacked(batch, SLOT_COLUMNS), batch[LABEL].to_numpy(), []
             starts = np.flatnonzero(np.append(True, np.diff(slots).any(axis=0)))
-            overall = (weights @ np.where(labels, loss_if_1, loss_if_0), numbers @ errors, bent @ numbers.T)
-            grouped = (slots[:, starts].T, np.add.reduceat(errors, starts), np.add.reduceat(bent, starts, axis=1).T)
-            yield pa.record_batch([[np.ravel(part).astype(float)] for part in (*overall, *grouped)], list(names))
+            for point, class_weights in trials:
+                weights = np.where(labels, class_weights[1], class_weights[0])
+                margins = point[_DENSE] @ numbers + point[slots].sum(axis=0)
+                loss_if_0, loss_if_1 = np.logaddexp(0, margins), np.logaddexp(0, -margins)
+                errors = weights * (np.exp(-loss_if_1) - labels)
+                bent = numbers * (weights * np.exp(-loss_if_0 - loss_if_1))
+                parts += (weights @ np.where(labels, loss_if_1, loss_if_0), numbers @ errors, bent @ numbers.T)
+                parts += (slots[:, starts].T, np.add.reduceat(errors, starts), np.add.reduceat(bent, starts, axis=1).T)
+            yield pa.record_batch([[np.ravel(part).astype(float)] for part in parts], names)
+
+    return packed.mapInArrow(add_up, ", ".join(f"{name} array<double>" for name in names)).toArrow()
 
-    sums = blocks.mapInArrow(add_up, ", ".join(f"{name} array<double>" for name in names)).toArrow()
-    loss, overall, dense, groups, errors, mixed = (sums[name].combine_chunks().flatten().to_numpy() for name in names)
+
+def _expansion(sums: Sequence[pa.ChunkedArray], point: np.ndarray, penalties: np.ndarray) -> _Expansion:
+    width = len(_DENSE)
+    loss, overall, dense, groups, errors, mixed = (column.combine_chunks().flatten().to_numpy() for column in sums)
     groups = np.ascontiguousarray(groups.reshape(-1, len(SLOT_COLUMNS)).T, np.int64) % len(point)
     gradient = penalties * point + _by_slot(groups, errors, len(point))
     gradient[_DENSE] += overall.reshape(-1, width).sum(axis=0)

@@ -1,8 +1,8 @@
 """The training rows in encoded form, prepared once for any number of models."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hazecast.domain import CATEGORICAL_PREDICTORS, DAY_KEY, LABEL, NUMERIC_PREDICTORS
 from hazecast.models.binning import BinnedRows
 from hazecast.models.encoding import SLOT_COLUMNS, FeatureEncoder, rows_of
+from hazecast.models.packing import pack_rows
 from hazecast.session import concurrently
 from hazecast.storage.scratch import staged
 
@@ -56,7 +57,7 @@ class TrainingSet:
     encoder: FeatureEncoder
     rows: DataFrame
     sizes: Mapping[int, int]
-    bins: Mapping[int | None, BinnedRows] = field(default_factory=dict)
+    blocks: DataFrame | None = None
 
     @classmethod
     def prepare(
@@ -98,10 +99,6 @@ class TrainingSet:
         """The rows with a ``weight`` that is 1, or that gives both classes the same total."""
         return self.rows.withColumn("weight", balanced_weight(self.sizes) if balanced else F.lit(1.0))
 
-    def for_regression(self, balanced: bool) -> DataFrame:
-        """The weighted rows in well-filled partitions, since each iteration does little per row."""
-        return self.weighted(balanced).coalesce(math.ceil(self.n_rows / _ROWS_PER_PARTITION))
-
     def for_trees(self, balanced: bool, max_rows: int | None = None) -> DataFrame:
         """All weighted rows, or about ``max_rows``, in well-filled partitions, since each counts every split."""
         rows, n_rows = self.weighted(balanced), self.n_rows
@@ -109,10 +106,16 @@ class TrainingSet:
             rows, n_rows = rows.where(F.pmod("place", F.lit(n_rows)) < max_rows), max_rows
         return rows.coalesce(math.ceil(n_rows * len(NUMERIC_PREDICTORS) / _TREE_CELLS_PER_PARTITION))
 
-    def binned(self, max_rows: int | None = None) -> BinnedRows:
-        """The rows of ``for_trees`` in bins. They are binned now, unless ``with_bins`` has done so."""
-        return self.bins.get(max_rows) or BinnedRows.of(self.for_trees(balanced=False, max_rows=max_rows))
+    def packed(self, max_rows: int | None = None) -> DataFrame:
+        """The rows of ``for_trees`` in blocks. They are packed now, unless ``with_blocks`` has done so."""
+        if self.blocks is not None and (max_rows is None or max_rows >= self.n_rows):
+            return self.blocks
+        return pack_rows(self.for_trees(balanced=False, max_rows=max_rows))
 
-    def with_bins(self, row_limits: Iterable[int | None]) -> "TrainingSet":
-        """The same set, binned once for all the trees and forests that have one of these ``max_train_rows``."""
-        return replace(self, bins={max_rows: self.binned(max_rows) for max_rows in set(row_limits)})
+    def with_blocks(self) -> "TrainingSet":
+        """The same set, packed once for all the models that learn from every row."""
+        return replace(self, blocks=self.packed())
+
+    def binned(self, max_rows: int | None = None) -> BinnedRows:
+        """The rows of ``for_trees`` in bins."""
+        return BinnedRows.of(self.packed(max_rows))

@@ -4,6 +4,7 @@ Each model is one fit on all predictors. There is an indicator per station, and
 store every one of them for every row, so these are grown from sparse counts instead.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,18 @@ from hazecast.models.training import DEFAULT_SETTINGS, Settings, TrainingSet
 from hazecast.storage.scratch import staging_scope
 
 
+def tree_growth(training: TrainingSet, balanced: bool, settings: Settings) -> Growth:
+    """What ``TreeModel.fit_tree`` grows."""
+    shape = (1, settings.tree_depth, training.encoder.n_features)
+    return Growth(*shape, randomised=False, seed=settings.seed, weights=training.class_weights(balanced))
+
+
+def forest_growth(training: TrainingSet, balanced: bool, settings: Settings) -> Growth:
+    """What ``TreeModel.fit_forest`` grows."""
+    shape = (settings.forest_trees, settings.forest_depth, training.encoder.n_features)
+    return Growth(*shape, randomised=True, seed=settings.seed, weights=training.class_weights(balanced))
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """A fitted tree or forest with the encoder of its features."""
@@ -28,20 +41,18 @@ class TreeModel:
     @classmethod
     def fit_tree(cls, training: TrainingSet, balanced: bool, settings: Settings = DEFAULT_SETTINGS) -> "TreeModel":
         """Fit one shallow tree that takes the best split among all features at every node."""
-        growth = Growth(1, settings.tree_depth, training.encoder.n_features, randomised=False, seed=settings.seed)
-        return cls._fit(training, balanced, settings, growth)
+        return cls.fit_each(training, [tree_growth(training, balanced, settings)], settings.max_train_rows)[0]
 
     @classmethod
     def fit_forest(cls, training: TrainingSet, balanced: bool, settings: Settings = DEFAULT_SETTINGS) -> "TreeModel":
         """Fit trees on bootstrap samples, trying the square root of the features at each split."""
-        shape = (settings.forest_trees, settings.forest_depth, training.encoder.n_features)
-        return cls._fit(training, balanced, settings, Growth(*shape, randomised=True, seed=settings.seed))
+        return cls.fit_each(training, [forest_growth(training, balanced, settings)], settings.max_train_rows)[0]
 
     @classmethod
-    def _fit(cls, training: TrainingSet, balanced: bool, settings: Settings, growth: Growth) -> "TreeModel":
+    def fit_each(cls, training: TrainingSet, growths: Sequence[Growth], max_rows: int | None) -> list["TreeModel"]:
+        """Fit several trees and forests in the same passes over the rows."""
         with staging_scope():
-            rows = training.binned(settings.max_train_rows)
-            return cls(training.encoder, grow(rows, training.class_weights(balanced), growth))
+            return [cls(training.encoder, fitted) for fitted in grow(training.binned(max_rows), growths)]
 
     def score(self, rows: DataFrame, name: str = "prob") -> DataFrame:
         """Add the chance of high risk. Rows that already have their ``SLOT_COLUMNS`` are not re-encoded."""

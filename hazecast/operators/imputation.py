@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.operators.quantiles import estimate_distinct, exact_medians
+from hazecast.operators.quantiles import MAX_BUFFERED_VALUES, estimate_distinct, exact_medians
 from hazecast.storage.scratch import staged
 
 type Groupings = Sequence[Sequence[str]]
@@ -35,25 +35,25 @@ class MedianCascade:
 
         Every grouping must be a subset of the one before. A row with a null key skips that level.
 
-        The rows are read once, into a tally of equal rows from which every level is learned. A group's
-        fills are all the same value, so they enter the next level as one extra row, weighted by the
-        number of gaps.
+        The rows are read once, into a narrow copy from which every level is learned. A group's fills are
+        all the same value, so they enter the next level as one extra row, weighted by the number of gaps.
         """
         keys = list(groupings[0])
         weights = {name: f"{name}_count" for name in columns}
-        tally = staged(df.groupBy(*keys, *columns).agg(F.count("*").alias("_rows")))
-        pool = tally.withColumns(dict.fromkeys(weights.values(), F.col("_rows")))
+        # With a group's rows together, few tasks keep a buffer for it. Very large groups are still split.
+        narrow = staged(df.select(*keys, *columns).hint("rebalance", *keys))
+        pool = narrow.withColumns(dict.fromkeys(["_rows", *weights.values()], F.lit(1).cast("bigint")))
         # A group's gaps are its original rows less the weight of all values, observed or filled.
         gaps = [F.sum(F.col("_rows") - F.nvl2(name, count, F.lit(0))).alias(count) for name, count in weights.items()]
 
-        *n_values, n_groups = estimate_distinct(tally, [*columns, F.xxhash64(F.lit(1), *keys)])
-        levels = []
+        *n_values, n_groups = estimate_distinct(narrow, [*columns, F.xxhash64(F.lit(1), *keys)])
+        levels, n_distinct = [], sum(n_values)
         for grouping in groupings:
             if not set(grouping) <= set(keys):
                 raise ValueError(f"grouping {list(grouping)} is not a subset of {keys}")
             keys = list(grouping)
-            # Each earlier level has added at most one value per group and column.
-            n_distinct = sum(n_values) + len(levels) * n_groups * len(columns)
+            if levels:
+                n_distinct += _added_values(levels[-1][1], columns, n_groups, MAX_BUFFERED_VALUES - n_distinct)
             eligible = pool.dropna(subset=keys) if keys else pool
             medians = exact_medians(eligible, columns, keys, weights=weights, also=gaps, n_distinct=n_distinct)
             medians = staged(medians) if keys else _single_row(medians)
@@ -89,6 +89,16 @@ class MedianCascade:
         return cls(columns, levels)
 
 
+def _added_values(medians: DataFrame, columns: Sequence[str], n_groups: int, room: int) -> int:
+    """How many distinct values a level's medians may add to those of the next level.
+
+    That is at most one per group and column, but most groups share theirs. So they are counted where
+    the bound alone would exceed the ``room`` and have all rows sorted for nothing.
+    """
+    most = n_groups * len(columns)
+    return most if most <= room else sum(estimate_distinct(medians, columns))
+
+
 def _single_row(aggregate: DataFrame) -> DataFrame:
     """The one row of an ungrouped aggregate, computed now and kept in the plan instead of in a file."""
     return aggregate.sparkSession.createDataFrame(aggregate.toArrow())

@@ -4,7 +4,7 @@ Nothing can be learned from training rows of a single class, and nothing compare
 The jobs then return no rows. ``categorical`` names the predictors that get indicators.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -16,7 +16,7 @@ from hazecast.functions.readings import reaches
 from hazecast.jobs import job
 from hazecast.models import lineup
 from hazecast.models.encoding import FeatureEncoder, rows_of
-from hazecast.models.lineup import BALANCED_FOREST, BALANCED_LOGISTIC, LINEUP, Candidate
+from hazecast.models.lineup import BALANCED_FOREST, BALANCED_LOGISTIC, LINEUP, Candidate, RiskModel
 from hazecast.models.logistic import LogisticModel
 from hazecast.models.store import ModelStore, SavedModel
 from hazecast.models.training import DEFAULT_SETTINGS, Settings, TrainingSet, class_sizes
@@ -113,13 +113,11 @@ def run_experiment(output: OutputFolder, dataset: DataFrame, encoder: FeatureEnc
         if training is None:
             return empty_table(spark, _SCHEMAS["comparison"])
         models = lineup.fit_all(training, lineup.with_settings(LINEUP, settings))
-        concurrently(spark, *(partial(store.save, SavedModel(*fit, DEFAULT_THRESHOLD)) for fit in models.items()))
-        output.write_all(
-            tables={"test_scores": lambda: lineup.score_all(rows_of(dataset, "test"), training.encoder, models)},
-            exports={
-                "forest_importances": lambda: rank_importances(models[BALANCED_FOREST]).orderBy("rank_no"),
-                "logistic_coefficients": lambda: rank_coefficients(models[BALANCED_LOGISTIC]).orderBy("rank_no"),
-            },
+        test = rows_of(dataset, "test")
+        concurrently(
+            spark,
+            partial(output.save, "test_scores", partial(lineup.score_all, test, training.encoder, models)),
+            partial(_save_and_explain, output, store, models),
         )
 
     scored = output.read("test_scores")
@@ -134,6 +132,17 @@ def run_experiment(output: OutputFolder, dataset: DataFrame, encoder: FeatureEnc
     return ranking
 
 
+def _save_and_explain(output: OutputFolder, store: ModelStore, models: Mapping[Candidate, RiskModel]) -> None:
+    """The explanations come last, so a resumed run that finds them knows that all models are saved."""
+    concurrently(output.spark, *(partial(store.save, SavedModel(*fit, DEFAULT_THRESHOLD)) for fit in models.items()))
+    output.write_all(
+        exports={
+            "forest_importances": lambda: rank_importances(models[BALANCED_FOREST]).orderBy("rank_no"),
+            "logistic_coefficients": lambda: rank_coefficients(models[BALANCED_LOGISTIC]).orderBy("rank_no"),
+        }
+    )
+
+
 def _write_comparison(output: OutputFolder, scored: DataFrame, n_train: int) -> DataFrame:
     measured = output.save("measurements", lambda: measure(scored, LINEUP))
     figures = (F.lit(n_train).cast("bigint").alias("n_train"), *measured.drop("model", "threshold").columns)

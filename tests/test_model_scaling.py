@@ -11,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazecast.domain import LABEL, SPLIT_DATE
-from hazecast.models import binning, lineup
+from hazecast.models import binning, growing, lineup, newton, packing
 from hazecast.models.encoding import FeatureEncoder, rows_of
 from hazecast.models.training import Settings, TrainingSet
+from hazecast.operators import quantiles
+from hazecast.operators.imputation import MedianCascade
 from hazecast.plans import datasets, model_choice, modelling, next_day
 from hazecast.sources.records import read_records
 from hazecast.storage.output import OutputFolder
@@ -126,3 +128,27 @@ def test_the_experiment_bins_its_rows_once_for_four_tree_models(spark, records_d
 def test_fitted_and_loaded_models_each_share_two_shuffles_of_the_test_rows(spark, records_dir, dataset):
     sizes = shuffle_sizes(spark, lambda: model_choice.saved_model_scores(spark, records_dir, settings=SMALL_MODELS))
     assert sizes.count(rows_of(dataset, "test").count()) == 4
+
+
+def test_six_models_pack_the_rows_once_share_their_passes_and_equal_those_fitted_alone(dataset, encoder):
+    training = TrainingSet.prepare(dataset, encoder=encoder)
+    candidates = lineup.with_settings(lineup.LINEUP, Settings(tree_depth=2, forest_depth=3, forest_trees=4))
+    with (
+        patch("hazecast.models.training.pack_rows", wraps=packing.pack_rows) as packed,
+        patch.object(growing, "_candidates", wraps=growing._candidates) as levels,
+        patch.object(newton, "_add_up", wraps=newton._add_up) as passes,
+    ):
+        together = lineup.fit_each(training, candidates)
+    assert (packed.call_count, levels.call_count, len(passes.call_args_list[0].args[1])) == (1, 3, 2)
+    regression, *tree_models = (candidate.fit(training) for candidate in candidates[3:])
+    assert_same_rows(together[3].to_table(), regression.to_table())
+    assert [model.fitted.to_arrow() for model in together[4:]] == [model.fitted.to_arrow() for model in tree_models]
+
+
+def test_many_districts_with_few_distinct_medians_need_no_sort_of_all_rows(spark):
+    n_districts = 2 * quantiles.MAX_BUFFERED_VALUES
+    days = spark.range(n_districts).selectExpr("id AS district", "nullif(id % 4, 0) * 1.5D AS wind")
+    with patch.object(quantiles, "_select_by_rank", wraps=quantiles._select_by_rank) as sorts:
+        cascade = MedianCascade.fit(days, ["wind"], [["district"], []])
+    assert not sorts.called
+    assert sorted(cascade.fill(days.where("district < 4")).collect()) == [(0, 3.0), (1, 1.5), (2, 3.0), (3, 4.5)]
