@@ -172,4 +172,4 @@ def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_per_hour(read_messages(spark, data_dir))
+    return first_per_hour(usable_messages(read_feed(spark, data_dir, small_shuffles=True)))

@@ -1,8 +1,8 @@
-"""Reading tables of very small rows in tasks that can hold them."""
+"""Reading and shuffling tables of very small rows in tasks that can hold them."""
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_SPLIT_BYTES = 16 * 2**20
 
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_MERGED_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_WIDTH_SETTING = "spark.sql.shuffle.partitions"
+_PARTITIONS_PER_SPLIT = 2
 
 
 def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
@@ -18,19 +21,43 @@ def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFram
     A scan takes its split size from the session that opened the files, at whatever time it runs. So a
     copy of the session opens them and hands them over as a view, and the caller's settings never change.
     """
-    settings, reader = spark.conf.getAll, spark.newSession()
-    for name, value in settings.items() - reader.conf.getAll.items():
-        reader.conf.set(name, value)
-    reader.conf.set(_SPLIT_SETTING, min(_bytes(spark.conf.get(_SPLIT_SETTING)), MAX_SPLIT_BYTES))
+    reader = _session_copy(spark, {_SPLIT_SETTING: _small_size(spark, _SPLIT_SETTING)})
+    return _handed_over(read(reader), spark)
 
+
+def with_small_shuffles(scan: DataFrame) -> DataFrame:
+    """The scan, such that the tasks behind its shuffles stay as small as its splits however large it is.
+
+    Spark would deal the rows into a fixed number of partitions and merge those up to 64 MB, which are
+    millions of hours. Both are settings of the session that runs a query, so the result and all that is
+    made of it belong to a copy of the session. To use it in the caller's SQL, give it a global view.
+    """
+    spark = scan.sparkSession
+    width = max(int(spark.conf.get(_WIDTH_SETTING)), _PARTITIONS_PER_SPLIT * scan.rdd.getNumPartitions())
+    changes = {_WIDTH_SETTING: width, _MERGED_SIZE_SETTING: _small_size(spark, _MERGED_SIZE_SETTING)}
+    return _handed_over(scan, _session_copy(spark, changes))
+
+
+def _session_copy(spark: SparkSession, changes: Mapping[str, int]) -> SparkSession:
+    settings, copy = spark.conf.getAll, spark.newSession()
+    for name, value in (*(settings.items() - copy.conf.getAll.items()), *changes.items()):
+        copy.conf.set(name, value)
+    return copy
+
+
+def _handed_over(df: DataFrame, spark: SparkSession) -> DataFrame:
     view = f"scan_{uuid.uuid4().hex}"
-    read(reader).createGlobalTempView(view)
+    df.createGlobalTempView(view)
     try:
         return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
         spark.catalog.dropGlobalTempView(view)
 
 
+def _small_size(spark: SparkSession, setting: str) -> int:
+    return min(_bytes(spark.conf.get(setting)), MAX_SPLIT_BYTES)
+
+
 def _bytes(size: str) -> int:
     amount, unit = re.fullmatch(r"([0-9]+)([kmgtp]?)b?", size.strip().lower()).groups()
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

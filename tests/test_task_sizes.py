@@ -18,6 +18,8 @@ N_FILES = 12
 HOURS_PER_FILE = 24
 # Every file counts as a full split, and there are far more of them than cores.
 LARGE_FILES = {"spark.sql.files.openCostInBytes": str(MAX_SPLIT_BYTES), "spark.sql.files.minPartitionNum": "1"}
+# The session has far too few partitions for the feed, and each counts as full.
+NARROW_SHUFFLES = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture(scope="module")
@@ -98,3 +100,13 @@ def test_blank_days_are_sought_in_a_large_feed_split_by_split(spark, repeated_fe
         blank = feed.blank_day_hours(spark, repeated_feed_dir)
         assert shuffle_sizes(spark, blank.collect) == [N_FILES * HOURS_PER_FILE, HOURS_PER_FILE]
     assert blank.count() == HOURS_PER_FILE
+
+
+def test_the_summary_s_hours_are_sorted_in_more_tasks_as_the_feed_grows(spark, feed_dir):
+    with session_settings(spark, LARGE_FILES | NARROW_SHUFFLES):
+        before = spark.conf.getAll
+        hours = feed._first_readings(spark, feed_dir)
+        assert largest_task(hours) <= HOURS_PER_FILE and spark.conf.getAll == before
+        summary = feed.feed_summary(spark, feed_dir)
+    assert summary.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == str(MAX_SPLIT_BYTES)
+    assert summary.where("scope = 'all'").first().n_rows == N_FILES * HOURS_PER_FILE
