@@ -110,3 +110,10 @@ def test_the_summary_s_hours_are_sorted_in_more_tasks_as_the_feed_grows(spark, f
         summary = feed.feed_summary(spark, feed_dir)
     assert summary.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == str(MAX_SPLIT_BYTES)
     assert summary.where("scope = 'all'").first().n_rows == N_FILES * HOURS_PER_FILE
+
+
+def test_blank_days_are_gathered_in_more_tasks_as_the_feed_grows(spark, feed_dir):
+    with session_settings(spark, LARGE_FILES | NARROW_SHUFFLES):
+        blank = feed.blank_day_hours(spark, feed_dir)
+        assert largest_task(blank) <= 3 * HOURS_PER_FILE
+    assert blank.count() == N_FILES * HOURS_PER_FILE
