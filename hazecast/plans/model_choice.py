@@ -63,23 +63,21 @@ def saved_model_scores(
         store.save(SavedModel(candidate, fitted[candidate], threshold))
         return store.load(candidate.key).model
 
-    before, *loaded = concurrently(
-        spark,
-        lambda: staged(lineup.score_all(test, training.encoder, fitted)),
-        *(partial(round_trip, candidate) for candidate in fitted),
-    )
-    fitted_probs = F.create_map(*(part for each in fitted for part in (F.lit(each.name), F.col(each.column))))
-    rows = before.select(*test.columns, fitted_probs.alias("fitted_probs"))
-    scored = staged(lineup.score_all(rows, loaded[-1].encoder, dict(zip(fitted, loaded, strict=True))))
+    loaded = concurrently(spark, *(partial(round_trip, candidate) for candidate in fitted))
+    before = {f"fitted_{each.column}": model for each, model in fitted.items()}
+    rows = lineup.score_each(test, training.encoder, before)
+    rows = lineup.score_all(rows, loaded[-1].encoder, dict(zip(fitted, loaded, strict=True)))
+    scored = staged(rows.select("row_id", *DAY_KEY, LABEL, *before, *(each.column for each in fitted)))
     best = rank_models(measure(scored, LINEUP, [threshold])).where(F.col("rank_no") == 1).first().model
     store.mark_best(next(candidate for candidate in fitted if candidate.name == best))
 
+    fitted_probs = (F.when(F.col("model") == each.name, F.col(f"fitted_{each.column}")) for each in fitted)
     scores = lineup.scores_by_model(scored, LINEUP).select(
         "model",
         "row_id",
         *DAY_KEY,
         LABEL,
-        F.col("fitted_probs")[F.col("model")].alias("fitted_prob"),
+        F.coalesce(*fitted_probs).alias("fitted_prob"),
         "prob",
         reaches("prob", threshold).alias("pred"),
         (F.col("model") == best).alias("is_best"),

@@ -10,7 +10,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from hazecast.domain import LABEL, SPLIT_DATE
+from hazecast.domain import LABEL, NUMERIC_PREDICTORS, SPLIT_DATE
 from hazecast.models import binning, growing, lineup, newton, packing
 from hazecast.models.encoding import FeatureEncoder, rows_of
 from hazecast.models.training import Settings, TrainingSet
@@ -152,3 +152,10 @@ def test_many_districts_with_few_distinct_medians_need_no_sort_of_all_rows(spark
         cascade = MedianCascade.fit(days, ["wind"], [["district"], []])
     assert not sorts.called
     assert sorted(cascade.fill(days.where("district < 4")).collect()) == [(0, 3.0), (1, 1.5), (2, 3.0), (3, 4.5)]
+
+
+def test_scores_before_and_after_saving_are_stored_once_and_without_predictors(spark, records_dir, dataset):
+    with patch.object(model_choice, "staged", wraps=model_choice.staged) as stored:
+        scores = model_choice.saved_model_scores(spark, records_dir, settings=SMALL_MODELS)
+    assert stored.call_count == 1 and not set(stored.call_args.args[0].columns) & set(NUMERIC_PREDICTORS)
+    assert scores.where("prob = fitted_prob").count() == len(lineup.LINEUP) * rows_of(dataset, "test").count()
