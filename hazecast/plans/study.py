@@ -4,7 +4,7 @@ Running again into the same output folder resumes: stages that were finished for
 parameters are kept, and a half-written one is invisible and so is done again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -131,14 +131,7 @@ class Study:
 
     def model_ready(self) -> DataFrame:
         """Write ``model_ready``: the master table with missing weather flagged and filled."""
-        merged = self.master(also=[weather.DAILY])
-        ready, _ = concurrently(
-            self.spark,
-            partial(self.output.save, "model_ready", lambda: build_model_ready(merged)),
-            partial(master.export_master, self.output, merged),
-        )
-        export_model_ready(self.output, ready)
-        return ready
+        return self._from_model_ready(lambda ready: ready)
 
     def profile(self) -> DataFrame:
         """Write the exploratory tables of ``model_ready`` to ``profile/``, and return that of its columns."""
@@ -146,14 +139,30 @@ class Study:
 
     def dataset(self, split_date: date) -> DataFrame:
         """Write ``dataset``: the label and predictors of the days with full history, in two splits."""
-        rows = require_columns(
-            model_rows(self.model_ready(), split_date), ("index_right", *DATASET_COLUMNS), "model rows"
-        )
-        return self.output.restamped(split_date).save("dataset", rows)
+        return self._from_model_ready(partial(self._write_dataset, split_date))
 
     def risk_report(self, split_date: date, categorical: Sequence[str], settings: Settings) -> DataFrame:
         """Write the training and test sets and the findings on them, and return the ranked models."""
-        dataset = self.dataset(split_date)
+        return self._from_model_ready(partial(self._write_risk_report, split_date, categorical, settings))
+
+    def _from_model_ready(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Write ``model_ready`` and apply ``step`` to it. No stage reads the exports, so none waits for them."""
+        merged = self.master(also=[weather.DAILY])
+
+        def fill_and_go_on() -> DataFrame:
+            ready = self.output.save("model_ready", lambda: build_model_ready(merged))
+            return concurrently(self.spark, partial(step, ready), partial(export_model_ready, self.output, ready))[0]
+
+        return concurrently(self.spark, fill_and_go_on, partial(master.export_master, self.output, merged))[0]
+
+    def _write_dataset(self, split_date: date, ready: DataFrame) -> DataFrame:
+        rows = require_columns(model_rows(ready, split_date), ("index_right", *DATASET_COLUMNS), "model rows")
+        return self.output.restamped(split_date).save("dataset", rows)
+
+    def _write_risk_report(
+        self, split_date: date, categorical: Sequence[str], settings: Settings, ready: DataFrame
+    ) -> DataFrame:
+        dataset = self._write_dataset(split_date, ready)
         encoder, output = FeatureEncoder.fit(dataset, categorical), self.output.restamped(
             split_date, sorted(categorical)
         )

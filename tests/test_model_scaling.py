@@ -1,6 +1,7 @@
 """What preparing, fitting and scoring may shuffle, repeat and leave on disk. All records are made up for the tests."""
 
 import re
+import threading
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -16,7 +17,7 @@ from hazecast.models.encoding import FeatureEncoder, rows_of
 from hazecast.models.training import Settings, TrainingSet
 from hazecast.operators import quantiles
 from hazecast.operators.imputation import MedianCascade
-from hazecast.plans import datasets, model_choice, modelling, next_day
+from hazecast.plans import datasets, model_choice, modelling, next_day, study
 from hazecast.sources.records import read_records
 from hazecast.storage.output import OutputFolder
 from hazecast.storage.scratch import shared_folder
@@ -159,3 +160,18 @@ def test_scores_before_and_after_saving_are_stored_once_and_without_predictors(s
         scores = model_choice.saved_model_scores(spark, records_dir, settings=SMALL_MODELS)
     assert stored.call_count == 1 and not set(stored.call_args.args[0].columns) & set(NUMERIC_PREDICTORS)
     assert scores.where("prob = fitted_prob").count() == len(lineup.LINEUP) * rows_of(dataset, "test").count()
+
+
+def test_the_study_s_experiment_does_not_wait_for_the_exports(spark, tmp_path):
+    begun, overlapped = threading.Event(), []
+
+    def export(*_) -> None:
+        overlapped.append(begun.wait(timeout=180))
+
+    with (
+        patch.object(study.master, "export_master", export),
+        patch.object(study, "export_model_ready", export),
+        patch.object(study, "run_experiment", lambda *_: begun.set()),
+    ):
+        study.raw_to_risk_report(spark, write_tables(tmp_path))
+    assert overlapped == [True, True]
