@@ -9,7 +9,7 @@ from hazecast.functions.readings import reading_columns
 from hazecast.functions.text import null_if_empty, trimmed, whole_number
 from hazecast.operators.columns import with_columns_once
 from hazecast.sources.inputs import read_table, spread_small_scan
-from hazecast.storage.splits import in_small_splits, with_small_shuffles
+from hazecast.storage.splits import in_small_tasks, with_small_shuffles
 
 
 def read_feed(spark: SparkSession, data_dir: str, small_shuffles: bool = False) -> DataFrame:
@@ -17,8 +17,8 @@ def read_feed(spark: SparkSession, data_dir: str, small_shuffles: bool = False)
 
     ``small_shuffles`` is for jobs that sort all hours; see ``with_small_shuffles``.
     """
-    cells = in_small_splits(spark, lambda reader: read_table(reader, data_dir, "hourly_cells"))
-    return spread_small_scan(with_small_shuffles(cells) if small_shuffles else cells, "cell_id")
+    cells, loads = in_small_tasks(spark, lambda reader: read_table(reader, data_dir, "hourly_cells"))
+    return spread_small_scan(with_small_shuffles(cells, loads) if small_shuffles else cells, "cell_id")
 
 
 def type_messages(cells: DataFrame, off_scale: float | None = None) -> DataFrame:

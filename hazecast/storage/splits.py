@@ -2,42 +2,82 @@
 
 import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hazecast.storage.scratch import staged
 
 # An hour takes about 6 bytes in Parquet and over 100 in a sort, so Spark's usual 128 MB would fill gigabytes.
 MAX_SPLIT_BYTES = 16 * 2**20
+# A sort of this many hours takes about 170 MB, and the row groups that Arrow writes by default just fit.
+MAX_TASK_ROWS = 2**20
 
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_FILE_COST_SETTING = "spark.sql.files.openCostInBytes"
+_FILE_ROWS_SETTING = "spark.sql.files.maxRecordsPerFile"
 _MERGED_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _WIDTH_SETTING = "spark.sql.shuffle.partitions"
 _PARTITIONS_PER_SPLIT = 2
+_MIN_SPLIT_BYTES = 2**20
 
 
-def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
-    """The batch or stream that ``read`` opens, with at most ``MAX_SPLIT_BYTES`` of its files to a task.
+def in_small_splits(
+    spark: SparkSession, read: Callable[[SparkSession], DataFrame], max_bytes: int = MAX_SPLIT_BYTES
+) -> DataFrame:
+    """The batch or stream that ``read`` opens, with at most ``max_bytes`` of its files to a task.
 
     A scan takes its split size from the session that opened the files, at whatever time it runs. So a
     copy of the session opens them and hands them over as a view, and the caller's settings never change.
     """
-    reader = _session_copy(spark, {_SPLIT_SETTING: _small_size(spark, _SPLIT_SETTING)})
+    reader = _session_copy(spark, {_SPLIT_SETTING: _small_size(spark, _SPLIT_SETTING, max_bytes)})
     return _handed_over(read(reader), spark)
 
 
-def with_small_shuffles(scan: DataFrame) -> DataFrame:
-    """The scan, such that the tasks behind its shuffles stay as small as its splits however large it is.
+def in_small_tasks(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> tuple[DataFrame, list[int]]:
+    """The table that ``read`` opens, with at most ``MAX_TASK_ROWS`` rows to a task, and the loads of its splits.
+
+    A split's load is the number of such tasks that its rows fill. Splits that fill several are cut finer.
+    No split can part a row group, so a table with too large ones is copied to the shared folder in small files.
+    """
+    scan = in_small_splits(spark, read)
+    loads = _loads(scan)
+    if max(loads, default=1) == 1:
+        return scan, loads
+    # Half-full splits leave room for the row groups that reach beyond them.
+    finer = in_small_splits(spark, read, max(MAX_SPLIT_BYTES // (2 * max(loads)), _MIN_SPLIT_BYTES))
+    return (finer if max(_loads(finer)) == 1 else _in_small_files(scan)), loads
+
+
+def with_small_shuffles(scan: DataFrame, loads: Sequence[int]) -> DataFrame:
+    """A scan from ``in_small_tasks``, such that the tasks behind its shuffles stay as small however large it is.
 
     Spark would deal the rows into a fixed number of partitions and merge those up to 64 MB, which are
     millions of hours. Both are settings of the session that runs a query, so the result and all that is
     made of it belong to a copy of the session. To use it in the caller's SQL, give it a global view.
     """
     spark = scan.sparkSession
-    width = max(int(spark.conf.get(_WIDTH_SETTING)), _PARTITIONS_PER_SPLIT * scan.rdd.getNumPartitions())
+    width = max(int(spark.conf.get(_WIDTH_SETTING)), sum(max(load, _PARTITIONS_PER_SPLIT) for load in loads))
     changes = {_WIDTH_SETTING: width, _MERGED_SIZE_SETTING: _small_size(spark, _MERGED_SIZE_SETTING)}
     return _handed_over(scan, _session_copy(spark, changes))
 
 
+def _loads(scan: DataFrame) -> list[int]:
+    """The load of each task that has rows. This reads no column, only the files' row counts."""
+    # The id's lower 33 bits number the rows within a task.
+    starts_a_load = F.monotonically_increasing_id() % 2**33 % MAX_TASK_ROWS == 0
+    return list(Counter(scan.select(F.spark_partition_id()).where(starts_a_load).collect()).values())
+
+
+def _in_small_files(scan: DataFrame) -> DataFrame:
+    """A copy of the scan whose tasks read one small file each. Unlike a wide shuffle, it buffers no whole split."""
+    changes = {_FILE_ROWS_SETTING: MAX_TASK_ROWS, _FILE_COST_SETTING: MAX_SPLIT_BYTES, _SPLIT_SETTING: MAX_SPLIT_BYTES}
+    spark = scan.sparkSession
+    return _handed_over(staged(_handed_over(scan, _session_copy(spark, changes))), spark)
+
+
 def _session_copy(spark: SparkSession, changes: Mapping[str, int]) -> SparkSession:
     settings, copy = spark.conf.getAll, spark.newSession()
     for name, value in (*(settings.items() - copy.conf.getAll.items()), *changes.items()):
@@ -54,8 +94,8 @@ def _handed_over(df: DataFrame, spark: SparkSession) -> DataFrame:
         spark.catalog.dropGlobalTempView(view)
 
 
-def _small_size(spark: SparkSession, setting: str) -> int:
-    return min(_bytes(spark.conf.get(setting)), MAX_SPLIT_BYTES)
+def _small_size(spark: SparkSession, setting: str, max_bytes: int = MAX_SPLIT_BYTES) -> int:
+    return min(_bytes(spark.conf.get(setting)), max_bytes)
 
 
 def _bytes(size: str) -> int:

@@ -3,6 +3,8 @@
 import shutil
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from tests.support import arrow_table, plan_of, session_settings, shuffle_sizes
 
 N_FILES = 12
 HOURS_PER_FILE = 24
+N_REPEATS = 2_200_000
 # Every file counts as a full split, and there are far more of them than cores.
 LARGE_FILES = {"spark.sql.files.openCostInBytes": str(MAX_SPLIT_BYTES), "spark.sql.files.minPartitionNum": "1"}
 # The session has far too few partitions for the feed, and each counts as full.
@@ -43,6 +46,17 @@ def repeated_feed_dir(feed_dir, tmp_path_factory) -> str:
     return str(folder.parent)
 
 
+def with_dense_file(feed_dir: str, data_dir, group_rows: int) -> str:
+    """The feed and a file of one split that repeats one hour. Its last message came first, and alone has no reading."""
+    folder = shutil.copytree(f"{feed_dir}/hourly_cells.parquet", data_dir / "hourly_cells.parquet")
+    hour = {"received_at": datetime(2024, 1, 2), "station": "Busy", "date_text": "2024-01-01", "hour_text": "1"}
+    positions = np.arange(N_REPEATS)[::-1]
+    repeats = arrow_table("hourly_cells", [hour | {"aqhi_raw": "*"}, hour | {"aqhi_raw": "3"}]).take(np.sign(positions))
+    repeats = repeats.set_column(0, "cell_id", pa.array(10_000 + positions))
+    pq.write_table(repeats, folder / "dense.parquet", row_group_size=group_rows)
+    return str(data_dir)
+
+
 def largest_task(df) -> int:
     return max(count for _, count in df.groupBy(F.spark_partition_id()).count().collect())
 
@@ -117,3 +131,29 @@ def test_blank_days_are_gathered_in_more_tasks_as_the_feed_grows(spark, feed_dir
         blank = feed.blank_day_hours(spark, feed_dir)
         assert largest_task(blank) <= 3 * HOURS_PER_FILE
     assert blank.count() == N_FILES * HOURS_PER_FILE
+
+
+@pytest.mark.parametrize(("group_rows", "is_copied"), [(100_000, False), (N_REPEATS, True)])
+def test_a_task_reads_a_bounded_number_of_hours_however_they_are_packed(
+    spark, feed_dir, tmp_path, group_rows, is_copied
+):
+    data_dir = with_dense_file(feed_dir, tmp_path, group_rows)
+    with session_settings(spark, LARGE_FILES):
+        before = spark.conf.getAll
+        cells = read_feed(spark, data_dir)
+        assert cells.sparkSession is spark and spark.conf.getAll == before
+    assert largest_task(cells) <= 2**20
+    assert cells.count() == N_FILES * HOURS_PER_FILE + N_REPEATS
+    assert {data_dir not in path for path in cells.inputFiles()} == {is_copied}
+
+
+def test_blank_days_of_a_large_row_group_are_sorted_and_gathered_in_several_tasks(spark, feed_dir, tmp_path):
+    found = []
+    with session_settings(spark, LARGE_FILES | NARROW_SHUFFLES):
+        blank = feed.blank_day_hours(spark, with_dense_file(feed_dir, tmp_path, N_REPEATS))
+        sizes = shuffle_sizes(spark, lambda: found.extend(blank.collect()))
+    # Each of three tasks sends its own first message of the repeated hour.
+    assert sizes == [N_FILES * HOURS_PER_FILE + 3, N_FILES * HOURS_PER_FILE + 1]
+    assert blank.rdd.getNumPartitions() == 2 * N_FILES + 3
+    assert len(found) == N_FILES * HOURS_PER_FILE + 1
+    assert [row[2:] for row in found if row.station == "Busy"] == [(1, 10_000, "*", True)]
